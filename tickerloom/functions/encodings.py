@@ -1,0 +1,32 @@
+"""Decoding Korean text files."""
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickerloom.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def from_utf8(content: Column) -> Column:
+    """The text of valid UTF-8 bytes, else null."""
+    return F.try_validate_utf8(content.cast("string"))
+
+
+def from_cp949(content: Column) -> Column:
+    """The text of valid Windows code page 949 bytes, which include EUC-KR, else null.
+
+    Spark's ``decode`` does not offer this code page, so the bytes go through Python.
+    """
+    return F.arrow_udf(_decode_cp949, "string")(content)
+
+
+def _decode_cp949(contents: pa.Array) -> pa.Array:
+    def decode(content: bytes | None) -> str | None:
+        try:
+            return None if content is None else content.decode("cp949")
+        except UnicodeDecodeError:
+            return None
+
+    return pa.array(map(decode, contents.to_pylist()), pa.string())

@@ -1,0 +1,99 @@
+"""What the indicator stream remembers about a ticker, and how new bars extend it.
+
+The state has a fixed size: the last date, the values still inside a window, the last known close
+and volume, and where each smoothed series stands. These functions run inside tasks.
+"""
+
+from collections.abc import Iterable, Iterator, Mapping
+
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql.streaming.state import GroupState
+
+from tickerloom.functions.shipping import ship_with_tasks
+from tickerloom.functions.smoothing import AVERAGES, recursive_averages
+
+ship_with_tasks(__name__)
+
+STATE_SCHEMA = (
+    "last_day int, closes array<double>, ranges array<double>, known_close double, "
+    "known_volume double, levels array<double>, nulls_since array<int>"
+)
+
+
+def drop_copies(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out repeated bars before the shuffle, which a stream's ``dropDuplicates`` does not."""
+    for chunk in chunks:
+        yield chunk.drop_duplicates(["ticker", "day"])
+
+
+def extend(
+    key: tuple,
+    chunks: Iterable[pd.DataFrame],
+    state: GroupState,
+    band: int,
+    average_range: int,
+    masses: Mapping[str, float],
+) -> Iterator[pd.DataFrame]:
+    """Yield a ticker's bars after the last one seen, with their lookbacks and smoothed values."""
+    if state.exists:
+        last_day, closes, ranges, known_close, known_volume, levels, nulls_since = state.get
+    else:
+        last_day, known_close, known_volume = -np.inf, np.nan, np.nan
+        closes, ranges = [np.nan] * band, [np.nan] * average_range
+        levels, nulls_since = [np.nan] * len(AVERAGES), [0] * len(AVERAGES)
+
+    arrived = pd.concat(chunks)
+    days, first_copy = np.unique(arrived["day"].to_numpy(), return_index=True)
+    fresh = days > last_day
+    if not fresh.any():
+        return
+    close, spread, volume = (
+        arrived[name].to_numpy(float)[first_copy[fresh]] for name in ("close", "range", "volume")
+    )
+
+    levels, nulls_since = list(levels), list(nulls_since)
+
+    def smooth(name: str, values: np.ndarray) -> np.ndarray:
+        # Starting from the last level and the nulls after it continues the recursion exactly.
+        i = AVERAGES.index(name)
+        series = np.concatenate([[levels[i]], np.full(nulls_since[i], np.nan), values])
+        smoothed = pd.Series(series).ewm(com=masses[name], adjust=False).mean().to_numpy()
+        levels[i], nulls_since[i] = float(smoothed[-1]), int(np.argmax(~np.isnan(series[::-1])))
+        return smoothed[-len(values) :]
+
+    close_windows = sliding_window_view(np.concatenate([closes, close]), band)[1:]
+    range_windows = sliding_window_view(np.concatenate([ranges, spread]), average_range)[1:]
+    known_closes = _carried_forward(known_close, close)
+    known_volumes = _carried_forward(known_volume, volume)
+    columns = {
+        "ticker": key[0],
+        "day": days[fresh],
+        "close": close,
+        "volume": volume,
+        "ma20": close_windows.mean(axis=1),
+        # Measured from one of its own values, a flat window has a deviation of exactly 0.
+        "std20": (close_windows - close_windows[:, :1]).std(axis=1, ddof=1),
+        "atr14": range_windows.mean(axis=1),
+        "previous_close": known_closes[:-1],
+        "previous_volume": known_volumes[:-1],
+        **recursive_averages(close, close - close_windows[:, -2], smooth),
+    }
+    state.update(
+        (
+            int(days[-1]),
+            close_windows[-1].tolist(),
+            range_windows[-1].tolist(),
+            float(known_closes[-1]),
+            float(known_volumes[-1]),
+            levels,
+            nulls_since,
+        )
+    )
+    yield pd.DataFrame(columns)
+
+
+def _carried_forward(before: float, values: np.ndarray) -> np.ndarray:
+    series = np.concatenate([[before], values])
+    return series[np.maximum.accumulate(np.where(np.isnan(series), 0, np.arange(len(series))))]
