@@ -11,8 +11,6 @@ from tickerloom.models.inputs import Profile, examples
 from tickerloom.schemas import require_columns
 from tickerloom.settings import ModelSettings
 
-# The features are nearly collinear, so the objective is flat and MLlib's default stops too early.
-_TOLERANCE = 1e-8
 # With one class the best intercept is infinite; at these log-odds the loss is below 1e-13.
 _CERTAIN = 30.0
 
@@ -53,7 +51,6 @@ def fit(rows: DataFrame, profile: Profile, settings: ModelSettings) -> Logit:
         regParam=1 / (settings.logit_c * profile.n_rows),
         elasticNetParam=settings.logit_l1_ratio,
         maxIter=settings.logit_iterations,
-        tol=_TOLERANCE,
         standardization=False,
         weightCol="weight",
     )

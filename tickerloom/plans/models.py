@@ -141,7 +141,8 @@ def buy_list_as_of(
 ) -> DataFrame:
     """Ticker and weight pairs for a trading host, from what was known by ``as_of``."""
     inputs = Tables(spark, data_dir).raw_inputs()
-    return Strategy(settings, rules).buy_list_as_of(inputs, as_of, source)
+    buy_list = Strategy(settings, rules).buy_list_as_of(inputs, as_of, source)
+    return buy_list.select("ticker", "weight")
 
 
 def score_with_saved_model(

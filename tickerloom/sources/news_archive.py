@@ -14,7 +14,7 @@ from tickerloom.functions.encodings import from_cp949, from_utf8
 from tickerloom.functions.times import DAY_SHAPE, Day, as_date, fully_matches, parse_time
 from tickerloom.operators.partitioning import computed_once, lookup_join
 from tickerloom.schemas import TABLES
-from tickerloom.sources.trees import path_below
+from tickerloom.sources.trees import listed_paths, path_below
 from tickerloom.storage import Location
 from tickerloom.workspace import small_table
 
@@ -34,11 +34,13 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
     base = Location(spark, root)
     if not (base / "data").exists():
         return small_table(spark, [], TABLES["news_files"])
-    return _files_below(base, spark.read)
+    files = _files_below(base, spark.read)
+    without_bytes = listed_paths(files, base).join(files, "path", "left_anti")
+    return files.unionByName(without_bytes.withColumn("content", F.lit(b"")), True)
 
 
 def stream_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The CSV files that land under ``root/data``, as a stream."""
+    """The CSV files that land under ``root/data``, as a stream; empty ones are passed over."""
     # A file copied in with its old modification time must not be taken for one already seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
@@ -194,7 +196,8 @@ def unpack(files: DataFrame, folder_map: DataFrame, ingest_date: Day | None = No
     )
     ingested = F.current_date() if ingest_date is None else F.lit(as_date(ingest_date))
     date_time = (
-        F.when(layout == "canonical", written)
+        F.when(F.col("cells").isNull(), None)
+        .when(layout == "canonical", written)
         .when(layout == "positional", ingested.cast("timestamp_ntz"))
         .otherwise(opening)
     )

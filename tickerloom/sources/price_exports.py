@@ -11,7 +11,7 @@ from tickerloom.functions import csv_text
 from tickerloom.functions.times import Day, parse_day, within
 from tickerloom.operators.partitioning import computed_once, lookup_join
 from tickerloom.schemas import BAR_PRICES, BAR_TYPES, TABLES
-from tickerloom.sources.trees import path_below
+from tickerloom.sources.trees import listed_paths, path_below
 from tickerloom.storage import Location
 from tickerloom.workspace import materialize, small_table
 
@@ -50,14 +50,10 @@ def from_tree(
     base = Location(spark, folder)
     if not base.exists():
         return from_table(small_table(spark, [], TABLES["price_files"]), start, end)
-
-    def scan(source: str, **options: str) -> DataFrame:
-        reader = spark.read.format(source).options(recursiveFileLookup="true", **options)
-        return reader.load(base.pattern).withColumn("path", path_below(base))
-
-    lines = scan("text", pathGlobFilter="*prices.csv")
-    listed = scan("binaryFile").select("path")
-    chosen = _choose(listed.join(_headers(lines), "path", "left"))
+    scan = spark.read.option("recursiveFileLookup", "true").text(base.pattern)
+    may_be_preferred = F.col("_metadata.file_name").endswith("prices.csv")
+    lines = scan.where(may_be_preferred).withColumn("path", path_below(base))
+    chosen = _choose(listed_paths(scan, base).join(_headers(lines), "path", "left"))
     wanted = lookup_join(lines, _accepted(chosen), ["path"], "inner", spread_by=["value"])
     bars = _parse(wanted.withColumnRenamed("value", "record"), start, end)
     return PriceExports(bars, _problems(chosen))

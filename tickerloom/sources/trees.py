@@ -1,14 +1,26 @@
 """Paths of scanned files, relative to the root of their folder tree."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.storage import Location
 
 
-def path_below(root: Location) -> Column:
-    """The path of the file that a row was read from, relative to ``root``."""
+def path_below(root: Location, uri: str = "_metadata.file_path") -> Column:
+    """A file's path relative to ``root``; by default that of the file a row was read from."""
     scheme_and_root = rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{root.depth}}}"
-    encoded = F.regexp_replace("_metadata.file_path", scheme_and_root, "")
+    encoded = F.regexp_replace(uri, scheme_and_root, "")
     # In a path, unlike in a form, a plus sign stands for itself.
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def listed_paths(scan: DataFrame, root: Location) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for ``scan``.
+
+    Unlike the scan itself, this includes files of zero bytes. The listing stays in the JVM.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
+    return listing.repartition("value").select(path_below(root, "value").alias("path"))

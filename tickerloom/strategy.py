@@ -129,7 +129,7 @@ class Strategy:
     def buy_list_as_of(
         self, inputs: Inputs, as_of: Day | None = None, source: str | None = None
     ) -> DataFrame:
-        """``ticker, weight`` for the last usable date up to ``as_of``, from what was known by then.
+        """The buy list of the last usable date up to ``as_of``, from what was known by then.
 
         History is cut before anything is derived from it, so no later bar can leak in by a label.
         """
@@ -139,7 +139,7 @@ class Strategy:
             raise ShortHistoryError(f"there is no usable bar up to {as_of or 'now'}")
         trained = release.train_before(rows, day, self.model, self.folds)
         scored = trained.score(rows.where(F.col("date") == F.lit(day)), self.model.threshold)
-        return self.buy_lists(materialize(scored)).select("ticker", "weight")
+        return self.buy_lists(materialize(scored))
 
     def backfill(self, panel: DataFrame, store: SignalStore, run_time: datetime | str) -> list[int]:
         """Store the buy list of every validation date, with the fold's number as ``model_id``.
