@@ -5,6 +5,7 @@ import io
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows, plan_of, rows_of, table
-from tickerloom.functions import csv_text
+from tickerloom.functions import csv_bytes, csv_text
 from tickerloom.functions.times import parse_time
 from tickerloom.plans import archive
 from tickerloom.plans.inputs import Tables
@@ -146,9 +147,14 @@ def test_time_formats(spark):
 
 
 def split_all(spark, texts):
+    """The records of the texts, which the splitters for text and for bytes must agree on."""
     files = small_table(spark, enumerate(texts), "number int, text string")
     cells = F.transform(csv_text.records(F.col("text")), csv_text.cells)
-    return [rows for _, rows in sorted(rows_of(files.select("number", cells)))]
+    from_text = [rows for _, rows in sorted(rows_of(files.select("number", cells)))]
+    contents = pa.record_batch({"content": [f"a,b,c,d\n{text}".encode() for text in texts]})
+    (from_bytes,) = csv_bytes.split_files([contents])
+    assert from_bytes["records"].to_pylist() == from_text
+    return from_text
 
 
 def test_stray_quotes_and_carriage_returns_are_text(spark):

@@ -14,7 +14,6 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # A quote opens a cell only at the cell's start. One that is left open runs to the end of the text.
 _CELL = rf'(?:"{_IN_QUOTES}"?+)?+{_UNQUOTED}'
-_CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!")){_UNQUOTED}'
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)({_CELL}(?:,{_CELL})*+)"
 _DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)"
 
@@ -29,11 +28,6 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 1)
 
 
-def has_open_quote(record: Column) -> Column:
-    """Whether a quote is left open, which can only happen in a file's last record."""
-    return ~fully_matches(record, f"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
-
-
 def cells(record: Column) -> Column:
     """The unquoted cells of one record."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
@@ -46,9 +40,9 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
 
 
-def position_of(header: Column, name: str) -> Column:
-    """The leftmost position of ``name`` in a header, from 1; null if it is absent."""
-    position = F.array_position(header, name).cast("int")
+def position_of(values: Column, value: str | bool) -> Column:
+    """The leftmost position of ``value`` in an array, from 1; null if it is absent."""
+    position = F.array_position(values, value).cast("int")
     return F.when(position > 0, position)
 
 

@@ -19,6 +19,11 @@ def fully_matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def is_day(text: Column) -> Column:
+    """Whether ``text`` has the shape of a bare day. Long text is ruled out without decoding it."""
+    return (F.octet_length(text) <= len("2024-01-05")) & fully_matches(text, DAY_SHAPE)
+
+
 def _parse(text: Column, shape: str, kind: str) -> Column:
     # A bare cast would also accept "2024", zone suffixes and the year 0.
     well_formed = fully_matches(text, f"(?!0000){shape}")

@@ -20,6 +20,7 @@ _SHALLOW = 10
 
 @dataclass(frozen=True)
 class Forest:
+    profile: Profile
     features: Sequence[str]
     trees: RandomForestClassificationModel
 
@@ -35,7 +36,8 @@ class Forest:
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
 
-def fit(rows: DataFrame, profile: Profile, settings: ModelSettings) -> Forest:
+def fit(rows: DataFrame, settings: ModelSettings) -> Forest:
+    profile = Profile.of(rows)
     depth = DEEPEST if settings.max_depth is None else settings.max_depth
     estimator = RandomForestClassifier(
         numTrees=settings.trees,
@@ -46,4 +48,4 @@ def fit(rows: DataFrame, profile: Profile, settings: ModelSettings) -> Forest:
         cacheNodeIds=depth > _SHALLOW,
     )
     trees = estimator.fit(examples(rows, profile, F.array(*settings.features)))
-    return Forest(settings.features, trees)
+    return Forest(profile, settings.features, trees)

@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.folds import scaling_aggregates
+from tickerloom.operators.folds import feature_statistics
 from tickerloom.schemas import BAR_KEY
+from tickerloom.workspace import materialize
 
 # Solvers pass over the rows hundreds of times, so a task should hold enough to be worth starting.
 _FEWEST_ROWS_PER_TASK = 25_000
@@ -25,30 +26,17 @@ class Profile:
     n_rows: int
     n_gains: int
     means: Mapping[str, float]
-    scales: Mapping[str, float]
-    varying: frozenset[str]
-
-    @staticmethod
-    def aggregates(features: Sequence[str]) -> list[Column]:
-        return [
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("y") == 1).alias("n_gains"),
-            *scaling_aggregates(features),
-        ]
-
-    @classmethod
-    def from_row(cls, row: Row, features: Sequence[str]) -> "Profile":
-        return cls(
-            row["n_rows"],
-            row["n_gains"],
-            dict(zip(features, row["means"])),
-            dict(zip(features, row["scales"])),
-            frozenset(name for name, varies in zip(features, row["varies"]) if varies),
-        )
+    deviations: Mapping[str, float]
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str]) -> "Profile":
-        return cls.from_row(rows.agg(*cls.aggregates(features)).first(), features)
+    def of(cls, rows: DataFrame, scaled: Sequence[str] = ()) -> "Profile":
+        """Measure ``rows`` in one pass, with the statistics of the features to be ``scaled``."""
+        n_gains = F.count_if(F.col("y") == 1).alias("n_gains")
+        if not scaled:
+            return cls(*rows.agg(F.count("*"), n_gains).first(), {}, {})
+        found = feature_statistics(rows.groupBy(), scaled, n_gains).first()
+        means, deviations = (dict(zip(scaled, found[name])) for name in ("means", "deviations"))
+        return cls(found["n_rows"], found["n_gains"], means, deviations)
 
     @property
     def has_both_classes(self) -> bool:
@@ -65,23 +53,22 @@ class Profile:
         return self.n_rows / (2.0 * n_own)
 
     def z_scores(self, features: Sequence[str]) -> list[Column]:
-        return [(F.col(name) - self.means[name]) / self.scales[name] for name in features]
+        return [(F.col(n) - self.means[n]) / (self.deviations[n] or 1.0) for n in features]
 
 
-def examples(
-    rows: DataFrame, profile: Profile, values: Column, weight: Column | None = None
-) -> DataFrame:
-    """``features`` (from the array ``values``), ``label`` and ``weight``, by default the class's.
+def examples(rows: DataFrame, profile: Profile, values: Column) -> DataFrame:
+    """``features`` (from the array ``values``), ``label`` and the class's ``weight``.
 
     MLlib's random draws follow the position of a row. The rows are laid out by key and by their
     number alone, so a fit does not depend on the cluster's size or on rows that it does not use.
+    The checkpoint keeps the plan out of the solver's many small tasks.
     """
-    return (
+    return materialize(
         rows.repartition(profile.tasks, *BAR_KEY)
         .sortWithinPartitions(*BAR_KEY)
         .select(
             array_to_vector(values.cast("array<double>")).alias("features"),
             F.col("y").cast("double").alias("label", metadata=_TWO_CLASSES),
-            (profile.class_weight() if weight is None else weight).alias("weight"),
+            profile.class_weight().alias("weight"),
         )
     )

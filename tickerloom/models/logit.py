@@ -42,8 +42,9 @@ def of_one_class(profile: Profile, settings: ModelSettings) -> Logit:
     return Logit(profile, dict.fromkeys(settings.features, 0.0), intercept, 0.0)
 
 
-def fit(rows: DataFrame, profile: Profile, settings: ModelSettings) -> Logit:
+def fit(rows: DataFrame, settings: ModelSettings) -> Logit:
     """Minimise the summed log loss plus the elastic-net penalty over ``logit_c``."""
+    profile = Profile.of(rows, settings.features)
     if not profile.has_both_classes:
         return of_one_class(profile, settings)
     estimator = LogisticRegression(

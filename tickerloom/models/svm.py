@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tickerloom.models import logit
 from tickerloom.models.inputs import Profile, examples
 from tickerloom.schemas import BAR_KEY, require_columns
 from tickerloom.settings import ModelSettings
+from tickerloom.workspace import materialize
 
 # Directions of the landmarks' kernel matrix that are this much weaker than the strongest are noise.
 _RANK_CUTOFF = 1e-10
@@ -49,15 +51,20 @@ class KernelSpace:
 
 @dataclass(frozen=True)
 class Svm:
+    """The calibrated log-odds of a gain, as a linear function in a kernel space."""
+
     space: KernelSpace
     direction: np.ndarray
-    slope: float
     offset: float
 
+    @property
+    def profile(self) -> Profile:
+        return self.space.profile
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_prob``, a monotone function of the margin."""
         require_columns(rows, self.space.features, "rows to score")
-        log_odds = self.slope * self.space.dot(self.direction) + self.offset
+        log_odds = self.space.dot(self.direction) + self.offset
         return rows.withColumn("pred_prob", logit.sigmoid(log_odds))
 
 
@@ -65,7 +72,7 @@ def kernel_space(rows: DataFrame, profile: Profile, settings: ModelSettings) ->
     """Span a space by the training rows of smallest hash; the linear kernel's is exact."""
     features = settings.features
     # Standardised, a varying feature has variance 1 and a constant one 0.
-    gamma = settings.svm_gamma or 1 / max(1, len(profile.varying.intersection(features)))
+    gamma = settings.svm_gamma or 1 / max(1, sum(profile.deviations[n] > 0 for n in features))
     if settings.svm_kernel == "linear":
         landmarks = np.eye(len(features))
     else:
@@ -82,19 +89,24 @@ def kernel_space(rows: DataFrame, profile: Profile, settings: ModelSettings) ->
     return KernelSpace(profile, features, settings.svm_kernel, gamma, landmarks, basis)
 
 
-def fit(rows: DataFrame, profile: Profile, settings: ModelSettings) -> Svm | logit.Logit:
+def fit(rows: DataFrame, settings: ModelSettings) -> Svm | logit.Logit:
+    profile = Profile.of(rows, settings.features)
     if not profile.has_both_classes:
         return logit.of_one_class(profile, settings)
     space = kernel_space(rows, profile, settings)
+    mapped = examples(rows, profile, space.coordinates())
     machine = LinearSVC(
         # MLlib penalises the mean hinge loss rather than the sum.
         regParam=1 / (settings.svm_c * profile.n_rows),
         maxIter=settings.svm_iterations,
+        tol=settings.svm_tolerance,
         standardization=False,
         weightCol="weight",
-    ).fit(examples(rows, profile, space.coordinates()))
-    direction = machine.coefficients.toArray()
+    ).fit(mapped)
+    margin = array_to_vector(F.slice(vector_to_array("rawPrediction"), 2, 1))
+    margins = materialize(machine.transform(mapped).select(margin.alias("features"), "label"))
     # Unweighted, so that the probabilities reflect how often gains really occur.
-    margins = examples(rows, profile, F.array(space.dot(direction)), weight=F.lit(1.0))
     curve = LogisticRegression(regParam=1 / profile.n_rows).fit(margins)
-    return Svm(space, direction, float(curve.coefficients[0]), curve.intercept)
+    slope = float(curve.coefficients[0])
+    direction = slope * machine.coefficients.toArray()
+    return Svm(space, direction, slope * machine.intercept + curve.intercept)

@@ -15,7 +15,6 @@ from tickerloom.models import forest, logit, svm
 from tickerloom.models.inputs import Profile
 from tickerloom.operators import folds, metrics
 from tickerloom.operators.folds import Fold
-from tickerloom.schemas import FEATURES
 from tickerloom.settings import FoldPlan, ModelSettings
 from tickerloom.workspace import materialize
 
@@ -24,11 +23,13 @@ CONCURRENT_FITS = 8
 
 
 class Model(Protocol):
+    profile: Profile
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_prob``, the probability of a net gain. Needs no labels."""
 
 
-TRAINERS: Mapping[str, Callable[[DataFrame, Profile, ModelSettings], Model]] = {
+TRAINERS: Mapping[str, Callable[[DataFrame, ModelSettings], Model]] = {
     "rf": forest.fit,
     "svm": svm.fit,
     "logit": logit.fit,
@@ -81,12 +82,6 @@ class WalkForward:
                 f"but there are {folds.calendar(self.rows).count()}"
             )
         self._concurrent_fits = concurrent_fits
-        features = [name for name in FEATURES if name in self.rows.columns]
-        training = folds.assign(self.rows, self.folds).where(F.col("role") == "train")
-        self.profiles = {
-            row["fold"]: Profile.from_row(row, features)
-            for row in training.groupBy("fold").agg(*Profile.aggregates(features)).collect()
-        }
 
     def evaluate(self, settings: ModelSettings = ModelSettings()) -> Evaluation:
         return self.evaluate_all([settings])[0]
@@ -107,12 +102,11 @@ class WalkForward:
             pool.shutdown(cancel_futures=True)
 
     def _fit(self, settings: ModelSettings, fold: Fold) -> FoldResult:
-        profile = self.profiles[fold.fold]
-        model = TRAINERS[settings.algorithm](self.rows.where(fold.trains_on()), profile, settings)
+        model = TRAINERS[settings.algorithm](self.rows.where(fold.trains_on()), settings)
         scored = model.score(self.rows.where(fold.validates_on())).withColumns(
             {"fold": F.lit(fold.fold), "pred": metrics.signal(settings.threshold)}
         )
-        return FoldResult(fold.fold, profile.n_rows, model, materialize(scored))
+        return FoldResult(fold.fold, model.profile.n_rows, model, materialize(scored))
 
 
 def side_by_side(evaluations: Mapping[str | int, Evaluation], label: str) -> DataFrame:

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import snap_to_zero
@@ -86,7 +88,7 @@ def assign(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     return rows.select(per_fold, "*").where(F.col("role").isNotNull())
 
 
-def _training_rows(assigned: DataFrame) -> DataFrame:
+def training_rows(assigned: DataFrame) -> DataFrame:
     return assigned.where(F.col("role") == "train")
 
 
@@ -94,39 +96,51 @@ def class_weights(assigned: DataFrame) -> DataFrame:
     """Per fold and class, ``n_rows`` and the ``weight`` that gives both classes equal totals."""
     n_train = F.sum("n_rows").over(Window.partitionBy("fold"))
     return (
-        _training_rows(assigned)
+        training_rows(assigned)
         .groupBy("fold", "y")
         .agg(F.count("*").alias("n_rows"))
         .withColumn("weight", n_train / (2 * F.col("n_rows")))
     )
 
 
-def scaling_aggregates(features: Sequence[str]) -> list[Column]:
-    """Aggregates with an element per feature: ``varies``, ``means`` and ``scales``.
+def feature_statistics(groups: GroupedData, features: Sequence[str], *extras: Column) -> DataFrame:
+    """Per group, ``n_rows`` and arrays of the features' ``means`` and population ``deviations``.
 
-    A scale is the population deviation, or 1 for a constant feature. Constancy is decided from
-    the extremes, since a deviation merged from several tasks need not come out as exactly 0.
+    A deviation merged from several tasks need not come out as exactly 0 for a constant feature,
+    so constancy is decided from the extremes.
     """
-    templates = {
-        "varies": "min(`{0}`) < max(`{0}`)",
-        "means": "if(min(`{0}`) < max(`{0}`), avg(`{0}`), double(min(`{0}`)))",
-        "scales": "if(min(`{0}`) < max(`{0}`), stddev_pop(`{0}`), 1D)",
-    }
-    return [
-        F.expr(f"array({', '.join(map(template.format, features))})").alias(name)
-        for name, template in templates.items()
-    ]
+    figures = ("mean", "variance", "min", "max")
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    summaries = groups.agg(
+        F.count("*").alias("n_rows"),
+        Summarizer.metrics(*figures).summary(vector).alias("summary"),
+        *extras,
+    )
+    each = F.arrays_zip(*[vector_to_array(F.col("summary")[name]).alias(name) for name in figures])
+    to_population = (F.col("n_rows") - 1) / F.col("n_rows")
+
+    def mean(one: Column) -> Column:
+        return F.when(one["min"] < one["max"], one["mean"]).otherwise(one["min"])
+
+    def deviation(one: Column) -> Column:
+        return F.when(one["min"] < one["max"], F.sqrt(one["variance"] * to_population)).otherwise(0)
+
+    return summaries.withColumns(
+        {"means": F.transform(each, mean), "deviations": F.transform(each, deviation)}
+    ).drop("summary")
 
 
 def standardize(assigned: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Turn features into z-scores, by the statistics of each fold's training rows only."""
-    one_row_per_fold = _training_rows(assigned).groupBy("fold").agg(*scaling_aggregates(features))
-    z_scores = {
-        name: snap_to_zero((F.col(name) - F.col("means")[i]) / F.col("scales")[i])
-        for i, name in enumerate(features)
-    }
+    """Turn features into z-scores by each fold's training rows; a constant one is only centred."""
+    statistics = feature_statistics(training_rows(assigned).groupBy("fold"), features)
+    one_row_per_fold = statistics.selectExpr(
+        "fold",
+        *[f"means[{i}] AS _mean{i}" for i in range(len(features))],
+        *[f"coalesce(nullif(deviations[{i}], 0), 1) AS _scale{i}" for i in range(len(features))],
+    )
     return (
         assigned.join(F.broadcast(one_row_per_fold), "fold")
-        .withColumns(z_scores)
-        .drop("varies", "means", "scales")
+        .withColumns({n: F.expr(f"({n} - _mean{i}) / _scale{i}") for i, n in enumerate(features)})
+        .select(*assigned.columns)
+        .withColumns({name: snap_to_zero(F.col(name)) for name in features})
     )

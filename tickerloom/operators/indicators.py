@@ -18,6 +18,7 @@ from tickerloom.settings import Periods, PortfolioRules
 
 # Added to the average loss so that RSI exists without any loss; a flat series gives 0.
 RSI_EPSILON = 1e-12
+INPUTS = (*BAR_KEY, "high", "low", "close", "volume")
 LOOKBACKS = ("ma20", "std20", "atr14", "previous_close", "previous_volume")
 
 
@@ -130,8 +131,7 @@ def with_price_features(
 
 def price_features(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
     """Just the key and the eight features. Spark cannot prune columns through the smoothing."""
-    needed = bars.select(*BAR_KEY, "high", "low", "close", "volume")
-    return with_price_features(needed, periods).select(*BAR_KEY, *PRICE_FEATURES)
+    return with_price_features(bars.select(*INPUTS), periods).select(*BAR_KEY, *PRICE_FEATURES)
 
 
 def with_tradability(

@@ -23,16 +23,19 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """An inner, left, semi or anti join of skewed ``rows`` to a lookup table that may grow.
 
     The lookup is broadcast if it measures at most ``broadcast_bytes``. Otherwise it is replicated
     once per salt, and the rows of each key are spread over the salts by a hash of ``spread_by``.
+    Rows whose keys cannot be hot need no ``spread_by``, and get a plain join.
     """
     if measured_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
+    if not spread_by:
+        return rows.join(lookup, list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")

@@ -56,9 +56,10 @@ class Lexicon:
 
         ``positive`` and ``negative`` are the term's weights, null for a list that lacks it.
         """
+        tokenized = articles.withColumn("_tokens", tokens(*TEXT_COLUMNS)).drop(*TEXT_COLUMNS)
         if self.is_inline:
-            return computed_once(articles, hits=self._inline_hits()).drop(*TEXT_COLUMNS)
-        return self._joined_hits(articles)
+            return computed_once(tokenized, hits=self._inline_hits()).drop("_tokens")
+        return self._joined_hits(tokenized)
 
     def _inline_hits(self) -> Column:
         # Spark searches a map linearly, so the terms are filed under their first character.
@@ -69,19 +70,17 @@ class Lexicon:
             F.lit(json.dumps(by_initial, ensure_ascii=False)),
             "map<string, map<string, struct<term: string, positive: double, negative: double>>>",
         )
-        matching = F.filter(tokens(*TEXT_COLUMNS), lambda token: token.isin(*self._weights))
+        # The terms are tokens, so they hold no quote, and no token is empty.
+        terms = "', '".join(self._weights)
+        matching = F.expr(f"filter(_tokens, token -> token IN ('{terms}'))")
         return F.transform(matching, lambda term: table[term.substr(1, 1)][term])
 
-    def _joined_hits(self, articles: DataFrame) -> DataFrame:
+    def _joined_hits(self, tokenized: DataFrame) -> DataFrame:
         weights = self.entries.groupBy("term").agg(
             *[F.max(F.when(F.col("polarity") == p, F.col("weight"))).alias(p) for p in POLARITIES]
         )
         # Articles need not have a key, and generated ids are stable only once they are stored.
-        numbered = materialize(
-            articles.withColumns(
-                {"_article": F.monotonically_increasing_id(), "_tokens": tokens(*TEXT_COLUMNS)}
-            ).drop(*TEXT_COLUMNS)
-        )
+        numbered = materialize(tokenized.withColumn("_article", F.monotonically_increasing_id()))
         occurrences = numbered.select("_article", F.explode("_tokens").alias("term"))
         hits = (
             lookup_join(occurrences, weights, ["term"], "inner", spread_by=["_article"])

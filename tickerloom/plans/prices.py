@@ -11,7 +11,7 @@ from tickerloom.plans.inputs import Tables
 from tickerloom.sinks import landing
 from tickerloom.sinks.stores import PriceStore, Quarantine
 from tickerloom.sources import price_exports, prices
-from tickerloom.workspace import new_folder
+from tickerloom.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,8 @@ def load_prices_csv(
     report = report or new_folder(spark, "refused-exports")
     exports.problems.write.parquet(report)
     log.info("refused price exports are listed in %s", report)
-    return exports.bars.orderBy("ticker", "date")
+    # A global sort reads its input twice, and parsing is the costly part.
+    return materialize(exports.bars).orderBy("ticker", "date")
 
 
 def load_prices_database(

@@ -94,7 +94,8 @@ class ModelSettings:
     svm_gamma: float | None = None
     svm_kernel: str = "rbf"
     svm_landmarks: int = 128
-    svm_iterations: int = 100
+    svm_iterations: int = 200
+    svm_tolerance: float = 1e-3
     logit_c: float = 1.0
     logit_l1_ratio: float = 0.3
     logit_iterations: int = 500

@@ -21,8 +21,10 @@ from tickerloom.schemas import require_columns
 from tickerloom.storage import Location
 from tickerloom.workspace import materialize, small_table
 
-# Given structs of the stored and the incoming values, the columns that are not simply the incoming.
+# Both take structs of a key's stored and incoming values. A merge gives the columns that are not
+# simply the incoming ones, and a condition says whether the row is to change at all.
 Merge = Callable[[Column, Column], Mapping[str, Column]]
+Condition = Callable[[Column, Column], Column]
 # How much of an ISO date names a period.
 _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
@@ -53,6 +55,8 @@ class KeyedTable:
         self._root = Location(spark, path)
         self._period = period
         self._fields = StructType.fromDDL(self.schema)
+        self._values = [name for name in self._fields.names if name not in self.key]
+        self._casts = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._fields]
 
     def read(self, start: Day | None = None, end: Day | None = None) -> DataFrame:
         """The rows as stored now. With date bounds, the other periods are not even listed."""
@@ -67,16 +71,20 @@ class KeyedTable:
         return self._read_periods(manifest, periods).where(in_bounds)
 
     def upsert(
-        self, batch: DataFrame, merge: Merge | None = None, marks: Mapping[str, int] | None = None
+        self,
+        batch: DataFrame,
+        merge: Merge | None = None,
+        only_if: Condition | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> None:
-        """Insert new keys, and replace or ``merge`` the stored ones. Refuses null or repeated keys.
+        """Insert new keys, and replace or ``merge`` stored ones. Refuses null or repeated keys.
 
         ``marks`` record progress, such as a batch number, in the same step as the rows.
         """
         manifest = self._manifest()
         batch, periods = self._checked(batch, manifest)
         if not periods.isdisjoint(manifest.folders):
-            batch = self._merged(self._read_periods(manifest, periods), batch, merge)
+            batch = self._merged(self._read_periods(manifest, periods), batch, merge, only_if)
         self._commit(manifest, batch, periods, marks)
 
     def replace_dates(self, batch: DataFrame) -> None:
@@ -124,13 +132,17 @@ class KeyedTable:
     def _checked(self, batch: DataFrame, manifest: _Manifest) -> tuple[DataFrame, set[str]]:
         """The batch, computed once and in the table's types, and the periods that it touches."""
         require_columns(batch, self._fields.names, f"batch for {self._root}")
-        batch = materialize(batch.select(*[F.col(f.name).cast(f.dataType) for f in self._fields]))
-        incomplete = F.greatest(*[F.isnull(name) for name in (*self.key, "period")])
+        typed = self._typed(batch)
+        is_null = F.greatest(*[F.isnull(name) for name in (*self.key, self.date_column)])
+        # Most batches come partitioned by their key, and then this aggregate needs no shuffle.
+        counted = materialize(
+            typed.groupBy(*self.key).agg(
+                *[F.first(name).alias(name) for name in self._values], F.count("*").alias("_copies")
+            )
+        )
         per_period = (
-            batch.groupBy(*self.key, self._period_of_row(manifest))
-            .count()
-            .groupBy("period")
-            .agg(F.count_if(incomplete), F.count_if(F.col("count") > 1))
+            counted.groupBy(self._period_of_row(manifest))
+            .agg(F.count_if(is_null), F.count_if(F.col("_copies") > 1))
             .collect()
         )
         n_null, n_repeated = (sum(row[i] for row in per_period) for i in (1, 2))
@@ -138,22 +150,28 @@ class KeyedTable:
             raise BadKeyError(
                 f"batch has {n_null} null and {n_repeated} repeated values of key {list(self.key)}"
             )
-        return batch, {row["period"] for row in per_period}
+        return self._typed(counted), {row["period"] for row in per_period}
 
-    def _merged(self, stored: DataFrame, batch: DataFrame, merge: Merge | None) -> DataFrame:
-        values = [name for name in self._fields.names if name not in self.key]
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self._casts)
+
+    def _merged(
+        self, stored: DataFrame, batch: DataFrame, merge: Merge | None, only_if: Condition | None
+    ) -> DataFrame:
         old, new = F.col("_stored"), F.col("_incoming")
-        both = {name: new[name] for name in values} | dict(merge(old, new) if merge else {})
-        resolved = {
-            name: F.when(new.isNull(), old[name]).when(old.isNull(), new[name]).otherwise(both[name])
-            for name in values
-        }
-        return (
-            stored.select(*self.key, F.struct(*values).alias("_stored"))
-            .join(batch.select(*self.key, F.struct(*values).alias("_incoming")), [*self.key], "full")
-            .withColumns(resolved)
-            .select(*[F.col(f.name).cast(f.dataType) for f in self._fields])
-        )
+        matched = new
+        if merge:
+            merged = merge(old, new)
+            matched = F.struct(*[merged.get(name, new[name]).alias(name) for name in self._values])
+        if only_if:
+            matched = F.when(only_if(old, new), matched).otherwise(old)
+        resolved = F.when(new.isNull(), old).when(old.isNull(), new).otherwise(matched)
+
+        def packed(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(*self.key, F.struct(*self._values).alias(name))
+
+        both = packed(stored, "_stored").join(packed(batch, "_incoming"), list(self.key), "full")
+        return self._typed(both.withColumn("_row", resolved).select(*self.key, "_row.*"))
 
     def _commit(
         self,

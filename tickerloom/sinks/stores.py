@@ -44,13 +44,8 @@ class NewsFeatureStore(KeyedTable):
     def update(self, daily: DataFrame, run_time: datetime | str) -> None:
         """Upsert ``daily``, stamping only new and changed rows. An absent feature is stored as 0."""
         defaults = {name: F.lit(0) for name in NEWS_FEATURES if name not in daily.columns}
-
-        def keep_unchanged(stored: Column, incoming: Column) -> dict[str, Column]:
-            row = F.when(_any_differs(stored, incoming, NEWS_FEATURES), incoming).otherwise(stored)
-            return {name: row[name] for name in (*NEWS_FEATURES, "updated_at")}
-
         stamped = daily.withColumns({**defaults, "updated_at": wall_clock(run_time)})
-        self.upsert(stamped, keep_unchanged)
+        self.upsert(stamped, only_if=lambda old, new: _any_differs(old, new, NEWS_FEATURES))
 
     def rescore(
         self,
@@ -96,7 +91,7 @@ class SignalStore(KeyedTable):
         self.upsert(
             buy_lists.withColumns(added),
             lambda stored, incoming: {"created_at": stored["created_at"]},
-            marks,
+            marks=marks,
         )
 
     def picks(self, day: Day, strategy: str = STRATEGY) -> DataFrame:
@@ -149,5 +144,7 @@ class IndicatorStore(KeyedTable):
         first bar. Only their rows from the earliest change on are upserted.
         """
         since = changed.groupBy("ticker").agg(F.min("date").alias("_since"))
-        revised = indicators.with_price_features(bars.join(since, "ticker"), periods)
+        # The indicators need the bars shuffled by ticker anyway, so this join adds no shuffle.
+        affected = bars.select(*indicators.INPUTS).join(since.hint("shuffle_hash"), "ticker")
+        revised = indicators.with_price_features(affected, periods)
         self.upsert(revised.where(F.col("date") >= F.col("_since")))

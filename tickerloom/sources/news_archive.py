@@ -8,10 +8,9 @@ so the steps need no shuffle and work on streams as well.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions import csv_text
-from tickerloom.functions.csv_text import cell_at, position_of
-from tickerloom.functions.encodings import from_cp949, from_utf8
-from tickerloom.functions.times import DAY_SHAPE, Day, as_date, fully_matches, parse_time
+from tickerloom.functions.csv_bytes import SPLIT_FILE_DDL, split_files
+from tickerloom.functions.csv_text import cell_at, position_of, unless_empty
+from tickerloom.functions.times import Day, as_date, is_day, parse_time
 from tickerloom.operators.partitioning import computed_once, lookup_join
 from tickerloom.schemas import TABLES
 from tickerloom.sources.trees import listed_paths, path_below
@@ -72,56 +71,32 @@ def decode(files: DataFrame, folder_map: DataFrame) -> DataFrame:
     """
     tickers = folder_map.where(F.col("ticker").isNotNull()).select("folder", "ticker")
     mapped = lookup_join(in_folders(files), tickers, ["folder"], "inner", spread_by=["path"])
-
-    as_utf8 = from_utf8(F.col("content"))
-    texts = computed_once(
-        mapped, utf8=as_utf8, cp949=from_cp949(F.when(as_utf8.isNull(), F.col("content")))
-    )
-    lines = computed_once(texts, lines=csv_text.records(F.coalesce("utf8", "cp949")))
-    split = computed_once(lines, rows=F.transform("lines", csv_text.cells))
-
-    first_row, n_rows = F.get("rows", 0), F.size("rows")
-    too_long = F.array_max(F.transform("rows", lambda row: F.size(row))) > F.size(first_row)
-    unclosed = csv_text.has_open_quote(F.try_element_at("lines", F.lit(-1)))
-    status = (
-        F.when(F.col("rows").isNull(), "undecodable")
-        .when(n_rows == 0, "empty")
-        .when(too_long | unclosed, "malformed")
-        .otherwise("ok")
-    )
-    ok = F.col("status") == "ok"
-    header = F.transform(first_row, lambda name: F.regexp_replace(name, r"(?U)\A\s+|\s+\z", ""))
-    encoding = F.when(F.isnotnull("utf8"), "utf-8").when(F.isnotnull("cp949"), "cp949")
-    return computed_once(split, status=status).select(
-        "path",
-        "folder",
-        "ticker",
-        encoding.alias("encoding"),
-        "status",
-        F.when(ok, header).alias("header"),
-        F.when(ok, n_rows - 1).cast("bigint").alias("n_records"),
-        F.when(ok, F.slice("rows", 2, n_rows)).alias("records"),
+    return (
+        mapped.select("path", "folder", "ticker", "content")
+        .mapInArrow(split_files, f"path string, folder string, ticker string, {SPLIT_FILE_DDL}")
+        .withColumn("n_records", F.array_size("records").cast("bigint"))
     )
 
 
-def _date_column() -> Column:
-    """The leftmost column in which more than half of the records hold a bare day."""
+def _day_columns() -> Column:
+    """The positions at which more than half of the records hold a bare day."""
 
     def mostly_days(position: Column) -> Column:
-        days = F.filter("records", lambda row: fully_matches(cell_at(row, position), DAY_SHAPE))
+        days = F.filter("records", lambda row: is_day(cell_at(row, position)))
         return F.size(days) > F.col("n_records") / 2
 
-    return F.get(F.filter(F.sequence(F.lit(1), F.size("header")), mostly_days), 0)
+    return F.filter(F.sequence(F.lit(1), F.size("header")), mostly_days)
 
 
 def _alias_column(aliases: tuple[str, ...]) -> Column:
     # Frames exported with unnamed columns call both "0"; the second stands for "0.1".
     first_zero = F.array_position("header", "0")
-    names = F.transform(
-        "header",
-        lambda name, i: F.when((name == "0") & (i >= first_zero), "0.1").otherwise(F.lower(name)),
-    )
-    return F.least(*[position_of(names, alias) for alias in aliases])
+
+    def is_alias(name: Column, i: Column) -> Column:
+        repeated = (name == "0") & (i >= first_zero)
+        return F.when(repeated, "0.1").otherwise(F.lower(name)).isin(*aliases)
+
+    return position_of(F.transform("header", is_alias), True)
 
 
 def detect_layout(decoded: DataFrame) -> DataFrame:
@@ -131,50 +106,29 @@ def detect_layout(decoded: DataFrame) -> DataFrame:
     title alias and a column of days), ``daily_score`` (date, score), ``positional`` (any two
     columns), else ``none``. Positions count from 1.
     """
-    named = {
-        name: position_of(F.col("header"), name)
-        for name in ("date_time", "ticker", "title", "body", "date", "score")
-    }
+
+    def named(name: str) -> Column:
+        return position_of(F.col("header"), name)
 
     def has(*names: str) -> Column:
-        return F.size(F.array_intersect("header", F.lit(list(names)))) == len(names)
-
-    def layout(name: str, **positions: Column) -> Column:
-        roles = ("time_col", "ticker_col", "title_col", "body_col")
-        found = [positions.get(role, F.lit(None)).cast("int").alias(role) for role in roles]
-        return F.struct(F.lit(name).alias("layout"), *found)
-
-    canonical = has("date_time", "ticker", "title")
-    aliases = computed_once(decoded, _title=_alias_column(TITLE_ALIASES))
-    probed = computed_once(aliases, _day=F.when(~canonical & F.isnotnull("_title"), _date_column()))
-    chosen = (
-        F.when(
-            canonical,
-            layout(
-                "canonical",
-                time_col=named["date_time"],
-                ticker_col=named["ticker"],
-                title_col=named["title"],
-                body_col=named["body"],
-            ),
-        )
-        .when(
-            F.isnotnull("_day"),
-            layout(
-                "aliased",
-                time_col=F.col("_day"),
-                title_col=F.col("_title"),
-                body_col=_alias_column(BODY_ALIASES),
-            ),
-        )
-        .when(
-            has("date", "score"),
-            layout("daily_score", time_col=named["date"], body_col=named["score"]),
-        )
-        .when(F.size("header") >= 2, layout("positional", title_col=F.lit(1), body_col=F.lit(2)))
-        .otherwise(layout("none"))
+        return F.least(*[F.array_contains("header", name) for name in names])
+
+    def layout(name: str, time=None, ticker=None, title=None, body=None) -> Column:
+        positions = {"time_col": time, "ticker_col": ticker, "title_col": title, "body_col": body}
+        fields = [F.lit(position).cast("int").alias(role) for role, position in positions.items()]
+        return F.struct(F.lit(name).alias("layout"), *fields)
+
+    title, body = _alias_column(TITLE_ALIASES), _alias_column(BODY_ALIASES)
+    canonical = layout("canonical", *map(named, ("date_time", "ticker", "title", "body")))
+    aliased = F.transform(_day_columns(), lambda day: layout("aliased", day, None, title, body))
+    first_fit = F.coalesce(
+        F.when(has("date_time", "ticker", "title"), canonical),
+        F.when(title.isNotNull(), F.get(aliased, 0)),
+        F.when(has("date", "score"), layout("daily_score", named("date"), body=named("score"))),
+        F.when(F.size("header") >= 2, layout("positional", title=1, body=2)),
+        layout("none"),
     )
-    return probed.select(*decoded.columns, F.inline(F.array(chosen)))
+    return decoded.select("*", F.inline(F.array(first_fit)))
 
 
 def unpack(files: DataFrame, folder_map: DataFrame, ingest_date: Day | None = None) -> DataFrame:
@@ -202,13 +156,14 @@ def unpack(files: DataFrame, folder_map: DataFrame, ingest_date: Day | None = No
         .otherwise(opening)
     )
     title = F.when(layout == "daily_score", DAILY_SCORE_TITLE).otherwise(cell("title_col"))
-    return laid_out.select("*", F.posexplode_outer("records").alias("index", "cells")).select(
+    records = laid_out.select("*", F.posexplode_outer("records").alias("index", "cells"))
+    return computed_once(records, date_time=date_time).select(
         "folder",
         "status",
         "path",
         (F.col("index") + 1).cast("bigint").alias("row_no"),
-        date_time.alias("date_time"),
-        F.coalesce(csv_text.unless_empty(cell("ticker_col")), "ticker").alias("ticker"),
+        "date_time",
+        F.coalesce(unless_empty(cell("ticker_col")), "ticker").alias("ticker"),
         F.coalesce(title, F.lit("")).alias("title"),
         F.coalesce(cell("body_col"), F.lit("")).alias("body"),
     )

@@ -34,7 +34,7 @@ def from_table(files: DataFrame, start: Day | None = None, end: Day | None = Non
     """Load exports from a table of ``path`` (``ROOT/...``) and text ``content``."""
     header = csv_text.cells(csv_text.first_record(F.col("content")))
     chosen = _choose(files.select("path", header.alias("header")))
-    wanted = lookup_join(files, _accepted(chosen), ["path"], "inner", spread_by=["path"])
+    wanted = lookup_join(files, _accepted(chosen), ["path"], "inner")
     lines = wanted.withColumn("record", F.explode(csv_text.records(F.col("content"))))
     return PriceExports(_parse(lines, start, end), _problems(chosen))
 

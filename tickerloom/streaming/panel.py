@@ -10,6 +10,7 @@ from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import (
     BAR_KEY,
     BAR_KEY_DDL,
+    BAR_VALUES,
     BAR_VALUES_DDL,
     NEWS_FEATURES,
     NEWS_FEATURES_DDL,
@@ -17,7 +18,7 @@ from tickerloom.schemas import (
 from tickerloom.settings import MARKET_CLOSE
 from tickerloom.sinks.keyed_table import KeyedTable
 from tickerloom.streaming import running
-from tickerloom.streaming.bars import later_fetch
+from tickerloom.streaming.bars import is_later_fetch
 
 
 class LivePanel(KeyedTable):
@@ -47,10 +48,8 @@ def maintain_panel(
     A stream-stream outer join would need a bound on lateness and could not revise a row. The two
     streams are therefore read by one query and meet in the table.
     """
-    both = (
-        fetched.select(*feed.FEED_COLUMNS)
-        .unionByName(articles.select("ticker", "date_time", "title", "body"), True)
-    )
+    texts = articles.select("ticker", "date_time", "title", "body")
+    both = fetched.select(*feed.FEED_COLUMNS).unionByName(texts, allowMissingColumns=True)
 
     def reduce_batch(batch: DataFrame) -> DataFrame:
         # Bars have no time and articles no date, so each step passes over the other's rows.
@@ -59,6 +58,8 @@ def maintain_panel(
         return joined.fillna(0, [*NEWS_FEATURES, "n_articles"])
 
     def merge(stored: Column, incoming: Column) -> dict[str, Column]:
-        return later_fetch(stored, incoming) | news_features.pooled(stored, incoming)
+        later = F.when(is_later_fetch(stored, incoming), incoming).otherwise(stored)
+        bar = {name: later[name] for name in (*BAR_VALUES, "fetch_id")}
+        return bar | news_features.pooled(stored, incoming)
 
     return running.accumulate_in(both, reduce_batch, table, merge, checkpoint, every)

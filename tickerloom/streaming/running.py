@@ -48,7 +48,7 @@ def accumulate_in(
         if done is not None and number < done:
             raise RuntimeError(f"the table holds batch {done}, so {checkpoint} must have been reset")
         if number != done:
-            table.upsert(reduce_batch(batch), merge, {mark: number})
+            table.upsert(reduce_batch(batch), merge, marks={mark: number})
 
     return for_each_batch(rows, handle, checkpoint, every)
 
