@@ -45,7 +45,10 @@ def layout_of(header, records):
     def named(name):
         return leftmost(lambda i: header[i] == name)
 
-    days = leftmost(lambda i: 2 * sum(bool(re.fullmatch(_DAY, r[i])) for r in records) > len(records))
+    def mostly_days(i):
+        return 2 * sum(bool(re.fullmatch(_DAY, record[i])) for record in records) > len(records)
+
+    days = leftmost(mostly_days)
     title = leftmost(lambda i: header[i].lower() in ("title", "제목", "0"))
     body = leftmost(
         lambda i: header[i].lower() in ("body", "본문", "content", "0.1")
@@ -171,7 +174,8 @@ def price_features(bars, periods):
         return values.tolist() if len(values) == size and not np.isnan(values).any() else None
 
     for i in range(len(close)):
-        closes, ranges = window(close, i, periods.band), window(high - low, i, periods.average_range)
+        closes = window(close, i, periods.band)
+        ranges = window(high - low, i, periods.average_range)
         reach = periods.band_width * statistics.stdev(closes) if closes else 0
         features = (
             (close[i] - statistics.fmean(closes) + reach) / (2 * reach) if reach else np.nan,

@@ -80,7 +80,8 @@ def assert_rows(frame: DataFrame, expected) -> None:
     floating = [kind == "double" for _, kind in frame.dtypes]
     expected = rows_of(expected) if isinstance(expected, DataFrame) else map(tuple, expected)
     got, wanted = (
-        sorted(rows, key=lambda row: _sort_key(row, floating)) for rows in (rows_of(frame), expected)
+        sorted(rows, key=lambda row: _sort_key(row, floating))
+        for rows in (rows_of(frame), expected)
     )
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"

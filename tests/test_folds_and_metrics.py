@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import NAN, assert_rows, day, plan_of, rows_of, setting, table
+from tests.support import NAN, assert_rows, bars_of, day, plan_of, rows_of, setting, table
 from tickerloom.operators import feature_reports, folds, metrics
 from tickerloom.operators.folds import Fold
 from tickerloom.settings import FoldPlan
@@ -85,11 +85,10 @@ def test_scorecard_by_hand(spark):
 
 def test_only_distinct_candidates_with_a_probability_and_a_bar_are_scored(spark):
     probabilities = [("A", 0.7), ("A", 0.7), ("B", NAN), ("C", None), ("D", 0.5)]
-    candidates = table(spark, "candidates", [(day(0), t, 1, p, 1.0, 1.0, 1.0) for t, p in probabilities])
-    labels = small_table(
-        spark, [(t, day(0), None, 0) for t in "ABC"], "ticker string, date date, ret_net_t1 double, y int"
-    )
-    assert_rows(metrics.with_outcomes(candidates, labels).select("ticker"), [("A",)])
+    rows = [(day(1), ticker, 1, p, 1.0, 1.0, 1.0) for ticker, p in probabilities]
+    bars = bars_of(spark, dict.fromkeys("ABC", [1.0, 2.0, 3.0]))
+    scored = metrics.with_outcomes(table(spark, "candidates", rows), bars)
+    assert_rows(scored.select("ticker", "date", "ret_net_t1", "y"), [("A", day(1), 0.4977, 1)])
 
 
 @pytest.fixture(scope="module")
@@ -142,4 +141,5 @@ def test_the_sweep_agrees_with_each_single_threshold(spark):
 def test_calibration_bands_hold_the_extremes(spark):
     rows = [(1, day(0), p, 0, None) for p in (-0.5, 0.0, 0.3, 1.0, 1e300)]
     bands = metrics.calibration(small_table(spark, rows, SCORED), ["model"])
-    assert_rows(bands.select("band", "n_rows", "mean_ret"), [(0, 2, None), (3, 1, None), (9, 2, None)])
+    expected = [(0, 2, None), (3, 1, None), (9, 2, None)]
+    assert_rows(bands.select("band", "n_rows", "mean_ret"), expected)

@@ -21,7 +21,8 @@ def feature(spark, name, closes, volumes=None):
 
 
 def test_band_position_needs_twenty_closes_that_differ(spark):
-    assert feature(spark, "bb_pct", RISING[:20]) == [None] * 19 + [pytest.approx(0.901448, abs=1e-6)]
+    expected = [None] * 19 + [pytest.approx(0.901448, abs=1e-6)]
+    assert feature(spark, "bb_pct", RISING[:20]) == expected
     assert feature(spark, "bb_pct", [0.1] * 25) == [None] * 25
 
 

@@ -29,9 +29,11 @@ JOBS = {
     news.match_lexicon: news_sql.LEXICON_MATCHES,
     news.score_articles: news_sql.ARTICLE_SCORES,
     news.news_daily_features: news_sql.DAILY_FEATURES,
+    news.point_in_time_news_features: news_sql.FEATURES_AS_RECEIVED,
     news.join_price_news: news_sql.PANEL,
     news.roll_news_to_trading_day: news_sql.ROLLED_FEATURES,
     news.news_without_price_bar: news_sql.NEWS_WITHOUT_BAR,
+    news.misspelled_news_tickers: news_sql.MISSPELLED_TICKERS,
     news.sector_daily_sentiment: news_sql.SECTOR_SENTIMENT,
     news.lexicon_term_report: news_sql.TERM_REPORT,
     news.frequent_unscored_tokens: news_sql.FREQUENT_UNSCORED_TOKENS,

@@ -161,7 +161,8 @@ def test_stray_quotes_and_carriage_returns_are_text(spark):
     assert split_all(spark, ['5" disk,"a"b\nx\ry,z']) == [[['5" disk', "ab"], ["x\ry", "z"]]]
 
 
-_RECORDS = st.lists(st.lists(st.text('a가,"\n\r \\$', max_size=5), min_size=2, max_size=4), max_size=4)
+_CELL = st.text('a가,"\n\r \\$', max_size=5)
+_RECORDS = st.lists(st.lists(_CELL, min_size=2, max_size=4), max_size=4)
 
 
 @settings(max_examples=25, deadline=None, database=None)

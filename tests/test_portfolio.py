@@ -5,11 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.support import NAN, assert_rows, column, day, plan_of, rows_of, table
+from tests.support import NAN, assert_rows, bars_of, column, day, plan_of, rows_of, table
 from tickerloom.errors import MissingColumnsError
 from tickerloom.operators import portfolio, portfolio_reports
 from tickerloom.plans.portfolio import construct_portfolio
-from tickerloom.settings import PortfolioRules
+from tickerloom.settings import Costs, PortfolioRules
 from tickerloom.workspace import small_table
 
 
@@ -94,7 +94,8 @@ def test_absent_inputs_switch_steps_off(field):
     assert portfolio.construct(candidates).count() == 8
     assert portfolio.construct(candidates, sectors.limit(0)).count() == 8
     assert portfolio.explain(candidates, sectors.limit(0)).where("outcome = 'chosen'").count() == 8
-    undated = portfolio.construct(candidates.select("ticker", "pred_prob"), None, PortfolioRules(top_k=2))
+    scores = candidates.select("ticker", "pred_prob")
+    undated = portfolio.construct(scores, None, PortfolioRules(top_k=2))
     assert_rows(undated, [("bank0", 1.0, 0.5), ("unknown", 1.0, 0.5)])
     with pytest.raises(MissingColumnsError, match="pred_prob"):
         portfolio.construct(candidates.drop("pred_prob"))
@@ -103,7 +104,7 @@ def test_absent_inputs_switch_steps_off(field):
 def test_columns_stay_when_nothing_passes(field):
     candidates, sectors, _ = field
     nothing = portfolio.construct(candidates, sectors, PortfolioRules(min_value_traded=1e20))
-    assert nothing.isEmpty() and tuple(nothing.columns) == portfolio.BUY_LIST_COLUMNS
+    assert nothing.isEmpty() and tuple(nothing.columns) == portfolio.LIST_COLUMNS
 
 
 def test_latest_date_is_that_of_the_whole_table(spark):
@@ -119,10 +120,10 @@ def test_both_cuts_are_made_before_their_shuffles(spark, tiny_dir):
 
 def test_returns_and_drawdown(spark):
     picks = [("A", day(0), 0.5), ("B", day(0), 0.5), ("A", day(1), 1.0), ("A", day(2), 1.0)]
-    returns = [("A", day(0), -0.2), ("A", day(1), 0.5), ("A", day(2), None)]
     earned = portfolio_reports.realized_returns(
         small_table(spark, picks, "ticker string, date date, weight double"),
-        small_table(spark, returns, "ticker string, date date, ret_net_t1 double"),
+        bars_of(spark, {"A": [100.0, 80.0, 120.0]}),
+        Costs(0.0, 0.0, 0.0),
     )
     expected = [(2, 1, -0.1, -0.1, -0.1), (1, 1, 0.5, 0.35, 0.0), (1, 0, 0.0, 0.35, 0.0)]
     assert_rows(earned, [(day(i), *row) for i, row in enumerate(expected)])
@@ -130,7 +131,11 @@ def test_returns_and_drawdown(spark):
 
 def test_turnover(spark):
     lists = {0: {"A": 0.7, "B": 0.1}, 7: {"A": 0.3, "C": None}, 8: {"A": 0.3, "C": None}}
-    rows = [(day(d), t, "S", None, None, w, None) for d, held in lists.items() for t, w in held.items()]
+    rows = [
+        (day(on), ticker, "S", None, None, weight, None)
+        for on, held in lists.items()
+        for ticker, weight in held.items()
+    ]
     expected = [
         ("S", day(0), None, 2, 0, 0.4),
         ("S", day(7), day(0), 1, 1, 0.25),

@@ -60,9 +60,8 @@ def load_exports(spark, origin, root, exports, *bounds):
 def test_exports(spark, tmp_path, origin):
     loaded = load_exports(spark, origin, tmp_path, EXPORTS, day(1), "2024-01-05")
     assert_rows(loaded.bars, EXPORTED_BARS)
-    assert_rows(
-        loaded.problems.select("root", "problem"), [("b", "missing_columns"), ("c", "no_price_file")]
-    )
+    problems = [("b", "missing_columns"), ("c", "no_price_file")]
+    assert_rows(loaded.problems.select("root", "problem"), problems)
     refused = loaded.problems.where("root = 'b'").select("path", "missing_columns")
     assert_rows(refused, [("b/data/daily_prices.csv", ["date", "volume"])])
 
@@ -72,7 +71,8 @@ def test_an_empty_preferred_file_is_refused_without_fallback(spark, tmp_path, or
     exports = {"a/data/prices.csv": "", "a/prices.csv": HEADER + "2024-01-02,1,1,1,1,1,1\n"}
     loaded = load_exports(spark, origin, tmp_path, exports)
     assert loaded.bars.isEmpty()
-    assert_rows(loaded.problems.select("path", "problem"), [("a/data/prices.csv", "missing_columns")])
+    problems = loaded.problems.select("path", "problem")
+    assert_rows(problems, [("a/data/prices.csv", "missing_columns")])
 
 
 def test_one_large_export_is_read_by_many_tasks(spark, tmp_path):
@@ -181,5 +181,5 @@ def test_reconciling_covers_only_shared_dates(spark):
 
 def test_gaps_lie_between_closes_and_skip_closed_days(spark):
     history = bars_of(spark, {"A": [None, 1.0, None, None, None, 1.0, None]})
-    without_holiday = history.where(history["date"] != day(3))
-    assert_rows(bars.history_gaps(without_holiday.union(without_holiday)), [("A", day(2), day(4), 2)])
+    open_days = history.where(history["date"] != day(3))
+    assert_rows(bars.history_gaps(open_days.union(open_days)), [("A", day(2), day(4), 2)])

@@ -141,7 +141,8 @@ def test_the_joined_lexicon_agrees_with_brute_force_on_the_crawl(spark, tiny_dir
 @pytest.fixture
 def weekend(spark):
     """Bars of A on a Friday and a Monday and of B on the Friday, with news around them."""
-    bars = bars_of(spark, {"A": [1.0] * 8, "B": [1.0] * 5}).where(F.col("date").isin(day(4), day(7)))
+    bars = bars_of(spark, {"A": [1.0] * 8, "B": [1.0] * 5})
+    bars = bars.where(F.col("date").isin(day(4), day(7)))
     moments = [datetime(2024, 1, d, hour) for d, hour in ((1, 9), (5, 10), (5, 16), (8, 9), (9, 9))]
     rows = [(moment, "A", "수주", None) for moment in moments]
     return bars, articles(spark, *rows, (moments[3], "B", "x", None), (FRIDAY, "C", "x", None))
@@ -165,6 +166,22 @@ def test_lost_news_is_explained(weekend, lexicon):
     assert_rows(lost.select("ticker", "date", "reason"), expected)
 
 
+def test_late_articles_count_when_they_arrive(spark, lexicon):
+    published = [datetime(2024, 1, 2), FRIDAY, datetime(2024, 1, 8)]
+    daily = news_features.features_as_received(
+        articles(spark, *[(moment, "A", "수주", None) for moment in published]), lexicon
+    )
+    assert_rows(daily.select("date", "news_count", "n_late"), [(day(4), 2, 1), (day(7), 1, 0)])
+
+
+def test_misspelled_tickers(spark):
+    spellings = ["660", "660", "000660 ", "000660", "7", "42", "", None]
+    rows = articles(spark, *[(FRIDAY, ticker, "", "") for ticker in spellings])
+    bars = bars_of(spark, dict.fromkeys(["000660", "7", "000007", "000000"], [1.0]))
+    expected = [("660", "000660", 2), ("000660 ", "000660", 1)]
+    assert_rows(news_reports.misspelled_tickers(rows, bars), expected)
+
+
 def test_frequent_tokens_leave_out_every_listed_term(spark):
     rows = articles(spark, (None, None, "aa aa aa bb", "대규모 boom boom boom boom"))
     lexicon_table = table(spark, "lexicon", ENTRIES)

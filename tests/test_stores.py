@@ -53,7 +53,8 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(spark, stored):
     expected = [("A", day(0), None), ("B", day(0), 2), ("A", day(1), 5), ("A", day(40), 3)]
     assert_rows(stored.read(), expected)
     assert stored.read(day(31)).inputFiles() == february and "2024-02" in february[0]
-    assert [folder[-14:] for folder in stored.superseded()] == ["period=2024-01"]
+    unused = [path.rpartition("/")[2] for path in stored.superseded()]
+    assert unused == ["period=2024-01", "000000000001.json"]
     assert_rows(before, [("A", day(0), 1), ("B", day(0), 2), ("A", day(40), 3)])
 
 
@@ -115,10 +116,12 @@ def test_of_two_overlapping_writers_the_later_fails(spark, stored):
 def test_news_features_are_stamped_only_when_they_change(spark, tmp_path):
     store, ddl = NewsFeatureStore(spark, tmp_path), "ticker string, date date, sent_mean double"
     store.update(small_table(spark, [(t, day(0), 0.5) for t in "ABC"], ddl), FIRST)
-    later = small_table(spark, [("A", day(0), 0.5 + 1e-12), ("B", day(0), 0.6), ("D", day(0), 0.0)], ddl)
+    rows = [("A", day(0), 0.5 + 1e-12), ("B", day(0), 0.6), ("D", day(0), 0.0)]
+    later = small_table(spark, rows, ddl)
     store.update(later, SECOND)
     store.update(later, THIRD)
-    expected = [("A", 0.5, 0, FIRST), ("B", 0.6, 0, SECOND), ("C", 0.5, 0, FIRST), ("D", 0.0, 0, SECOND)]
+    expected = [("A", 0.5, 0, FIRST), ("B", 0.6, 0, SECOND)]
+    expected += [("C", 0.5, 0, FIRST), ("D", 0.0, 0, SECOND)]
     assert_rows(store.read().select("ticker", "sent_mean", "pos_hits", "updated_at"), expected)
 
 
@@ -188,7 +191,7 @@ def test_the_buy_list_file_is_ordered_and_replaced(buy_list, tmp_path):
     assert path.read_text() == "ticker,pred_prob,weight\n"
     assert_rows(buy_list_file.publish(buy_list, path), buy_list)
     assert path.read_text().splitlines()[1] == "009,0.9,0.5"
-    assert [entry.name for entry in path.parent.iterdir() if entry.suffix != ".crc"] == ["today.csv"]
+    assert [entry for entry in path.parent.iterdir() if entry.suffix != ".crc"] == [path]
 
 
 def test_a_failed_run_leaves_the_earlier_file(buy_list, tmp_path):

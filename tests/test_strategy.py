@@ -1,6 +1,7 @@
 """The whole runs on the tables: held-out quality, and outputs that agree with one another."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -90,6 +91,21 @@ def test_a_runs_three_outputs_agree(spark, data_dir, roles, tmp_path):
     assert_weighted(picks, latest)
 
 
+def test_the_backtest_compounds_each_days_weighted_picks(spark, data_dir):
+    chosen, panel = Strategy(SAPLINGS, PortfolioRules(top_k=12)), Tables(spark, data_dir).panel()
+    predictions = chosen.run(panel).predictions.toArrow().to_pandas()
+    expected, wealth = [], [1.0]
+    for listed, rows in predictions.groupby("date"):
+        picks = passing(rows).sort_values(["pred_prob", "ticker"], ascending=[False, True])[:12]
+        weights = brute_force.inverse_volatility_weights(list(picks["atr14"] / picks["close"]))
+        earned = (picks["ret_net_t1"] * weights).sum()
+        wealth.append(wealth[-1] * (1 + earned))
+        figures = earned, wealth[-1] - 1, wealth[-1] / max(wealth) - 1, rows["ret_net_t1"].mean()
+        expected.append((listed, len(picks), int(picks["ret_net_t1"].count()), *figures))
+    returns = models.model_buy_list_returns(spark, data_dir, chosen.model, chosen.rules)
+    assert_rows(returns, expected)
+
+
 def test_compared_metrics_follow_from_the_delivered_predictions(spark, tiny_dir, tmp_path):
     metrics = models.compare_algorithms(spark, tiny_dir, output=str(tmp_path / "out"))
     groups = pd.read_parquet(tmp_path / "out").groupby(["algo", "fold"])
@@ -155,8 +171,7 @@ def test_a_backfill_resumes_after_its_last_stored_fold(spark, data_dir, training
 
 def test_without_news_every_news_feature_is_zero(spark, tiny_dir):
     tables = Tables(spark, tiny_dir)
-    no_files = tables["news_files"].limit(0)
-    inputs = Inputs({"database": tables.database()}, no_files, tables["folder_map"], tables["lexicon"])
+    inputs = replace(tables.raw_inputs(), news_files=tables["news_files"].limit(0))
     panel = strategy.build_panel(inputs)
     assert panel.rows.count() == tables.bars().count() and panel.rejected_files.isEmpty()
     assert rows_of(panel.rows.select("news_count", "sent_mean").distinct()) == [(0, 0.0)]
@@ -168,7 +183,8 @@ def test_measured_liquidity_and_sectors_are_optional(spark, data_dir):
     strict = Strategy(SAPLINGS, rules, sectors=tables["sectors"], measure_traded_value=True)
     picks = strict.run(tables.panel()).buy_list.toArrow().to_pandas()
     measured = picks.merge(frame_of(features_sql.TRADABILITY, data_dir), on=["ticker", "date"])
-    assert len(measured) == len(picks) > 0 and measured["liquid"].all() and picks["sector"].is_unique
+    assert len(measured) == len(picks) > 0
+    assert measured["liquid"].all() and picks["sector"].is_unique
     assert np.allclose(measured["value_traded_ma20_x"], measured["value_traded_ma20_y"])
 
 

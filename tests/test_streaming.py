@@ -62,9 +62,10 @@ def drain_with_a_stop(monkeypatch):
         raise RuntimeError("stopped")
 
     def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(KeyedTable, "_commit", commit_then_die)
-            drain(start())
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                drain(start())
         drain(start())
 
     return run
@@ -73,7 +74,7 @@ def drain_with_a_stop(monkeypatch):
 def test_files_landing_in_a_tree_are_loaded_once(spark, tmp_path):
     folder_map = table(spark, "folder_map", archive_cases.FOLDERS)
     files = list(archive_cases.FILES.items())
-    out, progress = tmp_path / "out", tmp_path / "progress"
+    out, progress = tmp_path / "out", tmp_path / "log"
     for delivery in (files[::2], files[1::2], []):
         archive_cases.write_tree(tmp_path / "root", dict(delivery))
         stream = news_archive.stream_tree(spark, tmp_path / "root", files_per_batch=5)
@@ -86,7 +87,7 @@ def test_files_landing_in_a_tree_are_loaded_once(spark, tmp_path):
 def test_article_signals(spark, tables, tmp_path):
     inbox, lexicon = Inbox(tables, "news_articles", tmp_path), tables.lexicon()
     while inbox.deliver():
-        drain(news.publish_signals(inbox.stream, lexicon, tmp_path / "out", tmp_path / "progress"))
+        drain(news.publish_signals(inbox.stream, lexicon, tmp_path / "out", tmp_path / "log"))
     published = spark.read.schema(news.ARTICLE_SIGNALS_SCHEMA).parquet(str(tmp_path / "out"))
     assert_rows(published, tables.scored_articles().where("has_signal").select(*published.columns))
 
@@ -98,7 +99,7 @@ def test_no_article_counts_twice(spark, tables, tmp_path, drain_with_a_stop, inl
     live = news.LiveNewsFeatures(spark, tmp_path / "out", period="year")
     while inbox.deliver():
         drain_with_a_stop(
-            lambda: news.maintain_features(inbox.stream, lexicon, live, tmp_path / "progress")
+            lambda: news.maintain_features(inbox.stream, lexicon, live, tmp_path / "log")
         )
     assert_rows(live.features(), tables.daily_news())
 
@@ -109,7 +110,7 @@ def test_latest_bars(spark, tables, tmp_path, drain_with_a_stop):
     latest, held = bars.LatestBars(spark, tmp_path / "out"), Quarantine(spark, tmp_path / "held")
     while inbox.deliver():
         drain_with_a_stop(
-            lambda: bars.maintain_latest(inbox.stream, latest, held, tmp_path / "progress")
+            lambda: bars.maintain_latest(inbox.stream, latest, held, tmp_path / "log")
         )
     assert_rows(latest.read(), feed.accepted_bars(tables["feed_bars"]))
     assert_rows(held.read(), feed.validate(tables["feed_bars"]).where("problem <> 'superseded'"))
@@ -122,7 +123,7 @@ def test_panel_whichever_stream_comes_first(spark, tables, tmp_path, drain_with_
     live, lexicon = panel.LivePanel(spark, tmp_path / "out", period="year"), tables.lexicon()
     delivered = inboxes[first].deliver() and inboxes[first].deliver()
     while delivered:
-        drain_with_a_stop(lambda: panel.maintain_panel(*streams, lexicon, live, tmp_path / "progress"))
+        drain_with_a_stop(lambda: panel.maintain_panel(*streams, lexicon, live, tmp_path / "log"))
         delivered = any([inbox.deliver() for inbox in inboxes.values()])
     accepted = feed.accepted_bars(tables["feed_bars"]).drop("fetch_id")
     assert_rows(live.panel(), news_features.attach_news(accepted, tables.daily_news()))
@@ -134,7 +135,7 @@ def test_late_candidates_displace_picks(spark, data_dir, tmp_path, drain_with_a_
     live = buy_lists.LiveBuyLists(spark, tmp_path / "out")
     while inbox.deliver():
         drain_with_a_stop(
-            lambda: buy_lists.maintain_lists(inbox.stream, sectors, live, tmp_path / "progress", rules)
+            lambda: buy_lists.maintain_lists(inbox.stream, sectors, live, tmp_path / "log", rules)
         )
         totals = [total for _, total in rows_of(live.lists().groupBy("date").sum("weight"))]
         assert totals == pytest.approx([1.0] * len(totals))
@@ -146,7 +147,7 @@ def test_indicators_continue_across_restarts_and_ignore_repeats(spark, tables, t
     inbox.pending.insert(2, inbox.pending[0])
     arriving = conform(inbox.stream, DATABASE_COLUMNS)
     while inbox.deliver():
-        drain(indicators.extend_indicators(arriving, tmp_path / "out", tmp_path / "progress"))
+        drain(indicators.extend_indicators(arriving, tmp_path / "out", tmp_path / "log"))
     stored = spark.read.schema(indicators.INDICATORS_SCHEMA).parquet(str(tmp_path / "out"))
     assert_rows(stored, batch_indicators.price_features(tables.bars()))
 
@@ -165,7 +166,7 @@ def test_indicators_with_nulls_at_every_batch_boundary(spark, tmp_path):
     for start, end in ((0, 1), (1, 5), (5, 6), (6, 12)):
         delivery = [row for row in rows if day(start) <= row[1] < day(end)]
         small_table(spark, delivery * 2, BARS_DDL).write.parquet(str(tmp_path / "in"), "append")
-        drain(indicators.extend_indicators(arriving, tmp_path / "out", tmp_path / "progress", periods))
+        drain(indicators.extend_indicators(arriving, tmp_path / "out", tmp_path / "log", periods))
     expected = batch_indicators.price_features(small_table(spark, rows, BARS_DDL), periods)
     assert_rows(spark.read.parquet(str(tmp_path / "out")), expected)
 
@@ -179,5 +180,5 @@ def test_equal_scores_pool_to_a_deviation_of_zero(spark, tmp_path):
         delivery = table(spark, "news_articles", [(0, moment, "A", "up", None, moment)] * count)
         delivery.write.parquet(str(tmp_path / "in"), "append")
         arriving = stream_table(spark, tmp_path / "in", "news_articles")
-        drain(news.maintain_features(arriving, lexicon, live, tmp_path / "progress"))
+        drain(news.maintain_features(arriving, lexicon, live, tmp_path / "log"))
     assert rows_of(live.features().select("news_count", "sent_std")) == [(7, 0.0)]

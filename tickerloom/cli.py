@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--jdbc-options", help="YAML file of JDBC options, such as user and password")
     data.add_argument("--feed", help="Parquet files of the broker feed")
     data.add_argument("--export", help="a folder with a CSV export of daily bars")
-    data.add_argument("--source", choices=("database", "feed", "export"), help="the one to try first")
+    data.add_argument("--source", choices=("database", "feed", "export"), help="which to try first")
     news = run.add_argument_group("news")
     news.add_argument("--news-root", required=True, help="the folder that holds data/FOLDER/")
     news.add_argument("--folder-map", required=True, help="YAML file mapping folders to tickers")

@@ -18,7 +18,7 @@ ship_with_tasks(__name__)
 
 # Tried in this order. Windows code page 949 includes EUC-KR.
 ENCODINGS = ("utf-8", "cp949")
-SPLIT_FILE_DDL = "encoding string, status string, header array<string>, records array<array<string>>"
+SPLIT_DDL = "encoding string, status string, header array<string>, records array<array<string>>"
 
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 # The csv module would end a record at a lone carriage return, so meanwhile a surrogate, which no
@@ -27,7 +27,7 @@ _STAND_IN = "\ud800"
 
 
 def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``content`` by those of ``SPLIT_FILE_DDL``."""
+    """Replace the column ``content`` by those of ``SPLIT_DDL``."""
     csv.field_size_limit(2**31 - 1)
     cells = pa.list_(pa.string())
     kinds = {"encoding": pa.string(), "status": pa.string(), "header": cells}

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 TOKEN = "[가-힣A-Za-z0-9]{2,}"
 
 
-def tokens(*texts: Column | str) -> Column:
-    """The tokens of the texts, in order and with repeats; null text has none.
+def tokens_sql(*columns: str) -> str:
+    """``tokens`` as SQL text, for use inside a larger SQL expression."""
+    return f"regexp_extract_all(concat_ws(' ', {', '.join(columns)}), '{TOKEN}', 0)"
+
+
+def tokens(*columns: str) -> Column:
+    """The tokens of the text columns, in order and with repeats; null text has none.
 
     Nothing is case-folded or stemmed, so a noun with a particle attached is another token.
     """
-    return F.regexp_extract_all(F.concat_ws(" ", *texts), F.lit(TOKEN), 0)
+    return F.expr(tokens_sql(*columns))

@@ -47,5 +47,5 @@ def fit(rows: DataFrame, settings: ModelSettings) -> Forest:
         seed=settings.seed,
         cacheNodeIds=depth > _SHALLOW,
     )
-    trees = estimator.fit(examples(rows, profile, F.array(*settings.features)))
-    return Forest(profile, settings.features, trees)
+    with examples(rows, profile, F.array(*settings.features)) as training:
+        return Forest(profile, settings.features, estimator.fit(training))

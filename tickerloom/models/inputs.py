@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.folds import feature_statistics
 from tickerloom.schemas import BAR_KEY
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialized_for_now
 
 # Solvers pass over the rows hundreds of times, so a task should hold enough to be worth starting.
 _FEWEST_ROWS_PER_TASK = 25_000
@@ -56,14 +57,16 @@ class Profile:
         return [(F.col(n) - self.means[n]) / (self.deviations[n] or 1.0) for n in features]
 
 
-def examples(rows: DataFrame, profile: Profile, values: Column) -> DataFrame:
+def examples(
+    rows: DataFrame, profile: Profile, values: Column
+) -> AbstractContextManager[DataFrame]:
     """``features`` (from the array ``values``), ``label`` and the class's ``weight``.
 
     MLlib's random draws follow the position of a row. The rows are laid out by key and by their
     number alone, so a fit does not depend on the cluster's size or on rows that it does not use.
     The checkpoint keeps the plan out of the solver's many small tasks.
     """
-    return materialize(
+    return materialized_for_now(
         rows.repartition(profile.tasks, *BAR_KEY)
         .sortWithinPartitions(*BAR_KEY)
         .select(

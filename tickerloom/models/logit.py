@@ -55,6 +55,7 @@ def fit(rows: DataFrame, settings: ModelSettings) -> Logit:
         standardization=False,
         weightCol="weight",
     )
-    model = estimator.fit(examples(rows, profile, F.array(*profile.z_scores(settings.features))))
+    with examples(rows, profile, F.array(*profile.z_scores(settings.features))) as training:
+        model = estimator.fit(training)
     coefficients = dict(zip(settings.features, model.coefficients.toArray().tolist()))
     return Logit(profile, coefficients, model.intercept, model.summary.objectiveHistory[-1])

@@ -20,7 +20,7 @@ from tickerloom.models import logit
 from tickerloom.models.inputs import Profile, examples
 from tickerloom.schemas import BAR_KEY, require_columns
 from tickerloom.settings import ModelSettings
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialized_for_now
 
 # Directions of the landmarks' kernel matrix that are this much weaker than the strongest are noise.
 _RANK_CUTOFF = 1e-10
@@ -82,7 +82,8 @@ def kernel_space(rows: DataFrame, profile: Profile, settings: ModelSettings) ->
             .select(*profile.z_scores(features))
         )
         landmarks = np.array(drawn.collect(), dtype=float)
-    strengths, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks, settings.svm_kernel, gamma))
+    among_landmarks = kernel_matrix(landmarks, landmarks, settings.svm_kernel, gamma)
+    strengths, axes = np.linalg.eigh(among_landmarks)
     strengths = np.maximum(strengths, np.finfo(float).eps)
     kept = strengths >= _RANK_CUTOFF * strengths.max()
     basis = axes[:, kept] / np.sqrt(strengths[kept])
@@ -94,19 +95,23 @@ def fit(rows: DataFrame, settings: ModelSettings) -> Svm | logit.Logit:
     if not profile.has_both_classes:
         return logit.of_one_class(profile, settings)
     space = kernel_space(rows, profile, settings)
-    mapped = examples(rows, profile, space.coordinates())
-    machine = LinearSVC(
+    estimator = LinearSVC(
         # MLlib penalises the mean hinge loss rather than the sum.
         regParam=1 / (settings.svm_c * profile.n_rows),
         maxIter=settings.svm_iterations,
         tol=settings.svm_tolerance,
         standardization=False,
         weightCol="weight",
-    ).fit(mapped)
+    )
+    with examples(rows, profile, space.coordinates()) as training:
+        machine = estimator.fit(training)
+        slope, shift = _calibrate(machine.transform(training), profile)
+    return Svm(space, slope * machine.coefficients.toArray(), slope * machine.intercept + shift)
+
+
+def _calibrate(scored: DataFrame, profile: Profile) -> tuple[float, float]:
+    """The slope and shift from margins to log-odds; unweighted, to reflect the real gain share."""
     margin = array_to_vector(F.slice(vector_to_array("rawPrediction"), 2, 1))
-    margins = materialize(machine.transform(mapped).select(margin.alias("features"), "label"))
-    # Unweighted, so that the probabilities reflect how often gains really occur.
-    curve = LogisticRegression(regParam=1 / profile.n_rows).fit(margins)
-    slope = float(curve.coefficients[0])
-    direction = slope * machine.coefficients.toArray()
-    return Svm(space, direction, slope * machine.intercept + curve.intercept)
+    with materialized_for_now(scored.select(margin.alias("features"), "label")) as margins:
+        curve = LogisticRegression(regParam=1 / profile.n_rows).fit(margins)
+    return float(curve.coefficients[0]), curve.intercept

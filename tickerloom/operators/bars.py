@@ -56,6 +56,15 @@ def unique_bars(bars: DataFrame) -> DataFrame:
     return bars.dropDuplicates(BAR_KEY)
 
 
+def join_ticker_days(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join two large tables on ticker and date, never by broadcast.
+
+    Both sides usually come partitioned by that key, so the join needs no shuffle. Left to itself,
+    Spark would go by the size of well-compressed files and broadcast millions of rows.
+    """
+    return left.join(right.hint("merge"), BAR_KEY, how)
+
+
 def market_days(bars: DataFrame) -> DataFrame:
     """The dates with any bar, with ``day_index`` from 0, ``previous_day`` and ``next_day``.
 

@@ -35,13 +35,9 @@ def calendar(rows: DataFrame) -> DataFrame:
 
     Here and in ``splits``, the unpartitioned window sees one row per date.
     """
-    return (
-        rows.groupBy("date")
-        .agg(F.count("*").alias("n_tickers"))
-        .select(
-            "date", (F.row_number().over(Window.orderBy("date")) - 1).alias("day_index"), "n_tickers"
-        )
-    )
+    day_index = (F.row_number().over(Window.orderBy("date")) - 1).alias("day_index")
+    days = rows.groupBy("date").agg(F.count("*").alias("n_tickers"))
+    return days.select("date", day_index, "n_tickers")
 
 
 def splits(days: DataFrame, plan: FoldPlan = FoldPlan()) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import clamp, compounded, flag, nan_to_null
-from tickerloom.operators.training_set import is_gain
+from tickerloom.operators.bars import join_ticker_days, restrict
+from tickerloom.operators.training_set import is_gain, next_net_return
 from tickerloom.schemas import BAR_KEY
-from tickerloom.settings import SIGNAL_THRESHOLD
+from tickerloom.settings import SIGNAL_THRESHOLD, Costs
 
 SWEEP_PERCENTS = tuple(range(50, 71))
 # Total costs in basis points: free, fees only, the default, and twice the default.
@@ -20,10 +21,21 @@ COST_LEVELS_BP = (0, 3, 23, 46)
 _OUTCOMES = ("tp", "fp", "fn", "tn")
 
 
-def with_outcomes(candidates: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scored rows: each candidate that has a probability and a bar, once, with the bar's labels."""
-    scored = candidates.where(nan_to_null("pred_prob").isNotNull())
-    return scored.dropDuplicates(BAR_KEY).join(labels, BAR_KEY)
+def with_outcomes(candidates: DataFrame, bars: DataFrame, costs: Costs = Costs()) -> DataFrame:
+    """Scored rows: each candidate that has a probability and a bar, once, with the bar's labels.
+
+    Labels only look ahead, so bars before the first candidate are not read. The candidates join
+    the unique bars before these are shuffled by ticker, while both are still partitioned alike.
+    """
+    first_day = candidates.agg(F.min("date")).first()[0]
+    closes = restrict(bars, start=first_day).select(*BAR_KEY, "close")
+    scored = candidates.where(nan_to_null("pred_prob").isNotNull()).dropDuplicates(BAR_KEY)
+    return (
+        join_ticker_days(closes, scored.drop("close"), "left")
+        .withColumn("ret_net_t1", next_net_return(costs))
+        .where(F.col("pred_prob").isNotNull())
+        .withColumn("y", is_gain())
+    )
 
 
 def signal(threshold: float | Column = SIGNAL_THRESHOLD) -> Column:
@@ -152,7 +164,8 @@ def scorecard(
     """``n_valid, auc, f1, acc, cumret`` per model. Reads ``scored`` twice."""
     signals = _over_all_days(_per_day(scored, by, threshold), by)
     n_valid = (F.col("n_pos") + F.col("n_neg")).alias("n_valid")
-    return auc(scored, by).join(signals, list(by)).select(*by, n_valid, "auc", "f1", "acc", "cumret")
+    both = auc(scored, by).join(signals, list(by))
+    return both.select(*by, n_valid, "auc", "f1", "acc", "cumret")
 
 
 def sweep_thresholds(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import flag, snap_to_zero
 from tickerloom.functions.times import session_date
 from tickerloom.operators import sentiment
-from tickerloom.operators.bars import market_days
+from tickerloom.operators.bars import join_ticker_days, market_days
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import BAR_KEY, NEWS_FEATURES
 from tickerloom.settings import MARKET_CLOSE
@@ -54,6 +54,21 @@ def daily_features(
     return summarize(scored_sessions(articles, lexicon, market_close))
 
 
+def features_as_received(
+    articles: DataFrame, lexicon: Lexicon, market_close: str = MARKET_CLOSE
+) -> DataFrame:
+    """``daily_features`` as a live system would have had them, with a count ``n_late``.
+
+    An article that the crawler delivered after its session had closed counts for the session in
+    which it arrived. Dated by publication, it would let a model learn from news not yet in hand.
+    """
+    arrival = session_date("received_at", market_close)
+    scored = scored_sessions(articles, lexicon, market_close).withColumns(
+        {"_late": arrival > F.col("date"), "date": F.greatest(arrival, "date")}
+    )
+    return summarize(scored, F.count_if("_late").alias("n_late"))
+
+
 def poolable_features(
     articles: DataFrame, lexicon: Lexicon, market_close: str = MARKET_CLOSE
 ) -> DataFrame:
@@ -92,7 +107,7 @@ def attach_news(bars: DataFrame, daily: DataFrame) -> DataFrame:
 
     News for a day without a bar, such as a Saturday, is left out; see ``roll_to_market_days``.
     """
-    return bars.join(daily, BAR_KEY, "left").fillna(0, NEWS_FEATURES)
+    return join_ticker_days(bars, daily, "left").fillna(0, NEWS_FEATURES)
 
 
 def roll_to_market_days(bars: DataFrame, scored: DataFrame) -> DataFrame:

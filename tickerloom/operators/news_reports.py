@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import snap_to_zero
 from tickerloom.functions.text import tokens
-from tickerloom.functions.times import session_date
+from tickerloom.functions.times import fully_matches, session_date
+from tickerloom.operators.bars import join_ticker_days
 from tickerloom.operators.news_features import in_sessions
 from tickerloom.operators.sectors import UNKNOWN_SECTOR, with_sector
 from tickerloom.operators.sentiment import TEXT_COLUMNS, Lexicon, match_terms
@@ -15,6 +16,7 @@ from tickerloom.workspace import materialize
 
 # A sketch of 2^15 registers has a relative standard error of about 0.6%.
 SKETCH_BITS = 15
+TICKER_DIGITS = 6
 
 
 def without_bar(daily: DataFrame, bars: DataFrame) -> DataFrame:
@@ -22,23 +24,45 @@ def without_bar(daily: DataFrame, bars: DataFrame) -> DataFrame:
 
     That is ``unknown_ticker``, else ``market_closed`` if nothing traded that day, else ``no_bar``.
     """
-    keys = bars.select(*BAR_KEY).distinct()
-    tickers = bars.select("ticker", F.lit(True).alias("_listed")).distinct()
-    one_row_per_date = bars.select("date", F.lit(True).alias("_open")).distinct()
+
+    def known(mark: str, *columns: str) -> DataFrame:
+        return bars.select(*columns).distinct().withColumn(mark, F.lit(True))
+
+    one_row_per_date = known("_open", "date")
     reason = (
         F.when(F.col("_listed").isNull(), "unknown_ticker")
         .when(F.col("_open").isNull(), "market_closed")
         .otherwise("no_bar")
     )
     return (
-        daily.join(keys.withColumn("_bar", F.lit(True)), BAR_KEY, "left")
+        join_ticker_days(daily, known("_bar", *BAR_KEY), "left")
         .where(F.col("_bar").isNull())
-        .join(tickers, "ticker", "left")
+        .join(known("_listed", "ticker"), "ticker", "left")
         .join(F.broadcast(one_row_per_date), "date", "left")
         .select(*daily.columns, reason.alias("reason"))
     )
 
 
+def misspelled_tickers(articles: DataFrame, bars: DataFrame) -> DataFrame:
+    """The article tickers without bars that would match ``listed_as`` if trimmed and zero-padded.
+
+    Tickers compare exactly everywhere else, so ``n_articles`` is the news that a fix would recover.
+    """
+    listed = bars.select("ticker").distinct().withColumn("_listed", F.lit(True))
+    trimmed = F.trim("ticker")
+    is_short = fully_matches(trimmed, f"[0-9]{{1,{TICKER_DIGITS}}}")
+    repaired = F.when(is_short, F.lpad(trimmed, TICKER_DIGITS, "0")).otherwise(trimmed)
+    return (
+        articles.groupBy("ticker")
+        .agg(F.count("*").alias("n_articles"))
+        .join(listed, "ticker", "left")
+        .where(F.col("_listed").isNull())
+        .withColumn("listed_as", repaired)
+        .join(listed.select(F.col("ticker").alias("listed_as")), "listed_as")
+        .select("ticker", "listed_as", "n_articles")
+    )
+
+
 def sector_sentiment(scored: DataFrame, sectors: DataFrame) -> DataFrame:
     """News volume and tone per sector and session date; every article weighs the same.
 
@@ -68,11 +92,13 @@ def term_report(
     """Per lexicon entry, how often it hits and what its ticker-days went on to earn."""
     entry = ["polarity", "term"]
     dated = articles.withColumn("date", session_date("date_time", market_close))
-    usage = (
+    ticker_days = (
         match_terms(dated, lexicon)
         .groupBy(*entry, *BAR_KEY)
         .agg(F.sum("hits").alias("hits"), F.count("*").alias("n_articles"))
-        .join(labels.where(F.col("ret_net_t1").isNotNull()), BAR_KEY, "left")
+    )
+    usage = (
+        join_ticker_days(ticker_days, labels.where(F.col("ret_net_t1").isNotNull()), "left")
         .groupBy(*entry)
         .agg(
             F.sum("hits").alias("hits"),

@@ -13,7 +13,7 @@ from tickerloom.operators.sectors import with_sector
 from tickerloom.schemas import require_columns
 from tickerloom.settings import PortfolioRules
 
-BUY_LIST_COLUMNS = ("date", "ticker", "pred_prob", "weight", "atr_pct", "value_traded_ma20", "sector")
+LIST_COLUMNS = ("date", "ticker", "pred_prob", "weight", "atr_pct", "value_traded_ma20", "sector")
 # Where traded value is not measured, this many shares are assumed to trade each day.
 ASSUMED_DAILY_SHARES = 1_000_000
 
@@ -106,7 +106,7 @@ def weigh(picks: DataFrame, weight_cap: float = PortfolioRules.weight_cap) -> Da
 
 def as_buy_list(weighted: DataFrame) -> DataFrame:
     """Keep whichever of the buy-list columns exist, in their usual order."""
-    return weighted.select(*[name for name in BUY_LIST_COLUMNS if name in weighted.columns])
+    return weighted.select(*[name for name in LIST_COLUMNS if name in weighted.columns])
 
 
 def construct(
@@ -123,23 +123,25 @@ def explain(
 ) -> DataFrame:
     """Every dated candidate's ``sector``, ``sector_rank`` and ``outcome`` under ``construct``."""
     rows = _distinct(without_nan(candidates))
-    failure = F.when(
-        _is_liquid(rows, rules), F.when(_is_calm(rows, rules), None).otherwise("volatile")
-    ).otherwise("illiquid")
-    screened = with_sector(
-        rows.select("date", "ticker", "pred_prob", failure.alias("outcome")), sectors
+    liquid, calm = (test(rows, rules).eqNullSafe(True) for test in (_is_liquid, _is_calm))
+    failure = F.when(~liquid, "illiquid").when(~calm, "volatile").alias("failure")
+    screened = with_sector(rows.select("date", "ticker", "pred_prob", failure), sectors)
+    passes = F.col("failure").isNull()
+    ranked = running_sums(screened, ["date", "sector"], best_first(), {"rank": passes.cast("int")})
+    chosen = pick(candidates, sectors, rules).select("date", "ticker", "pick_no")
+    sector_full = (F.col("rank") > rules.per_sector_cap) & F.lit(not sectors.isEmpty())
+    outcome = (
+        F.when(~passes, F.col("failure"))
+        .when(F.col("pick_no").isNotNull(), "chosen")
+        .when(sector_full, "sector_full")
+        .otherwise("below_top_k")
     )
-    passes = F.col("outcome").isNull()
-    ranked = running_sums(
-        screened, ["date", "sector"], best_first(), {"sector_rank": passes.cast("int")}
-    ).withColumn("sector_rank", F.when(passes, F.col("sector_rank").cast("int")))
-    if not sectors.isEmpty():
-        full = F.when(F.col("sector_rank") > rules.per_sector_cap, "sector_full")
-        ranked = ranked.withColumn("outcome", F.coalesce("outcome", full))
-    chosen = first_per_group(ranked.where(passes), ["date"], best_first(), rules.top_k, "pick_no")
-    cut = F.when(F.col("pick_no").isNull(), "below_top_k").otherwise("chosen")
-    return ranked.join(chosen.select("date", "ticker", "pick_no"), ["date", "ticker"], "left").select(
-        "date", "ticker", "sector", "sector_rank", F.coalesce("outcome", cut).alias("outcome")
+    return ranked.join(chosen, ["date", "ticker"], "left").select(
+        "date",
+        "ticker",
+        "sector",
+        F.when(passes, F.col("rank").cast("int")).alias("sector_rank"),
+        outcome.alias("outcome"),
     )
 
 

@@ -2,12 +2,13 @@
 
 import json
 import re
+import zlib
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import clamp, snap_to_zero
-from tickerloom.functions.text import TOKEN, tokens
+from tickerloom.functions.text import TOKEN, tokens, tokens_sql
 from tickerloom.operators.partitioning import computed_once, lookup_join
 from tickerloom.workspace import materialize
 
@@ -15,6 +16,7 @@ POLARITIES = ("positive", "negative")
 TEXT_COLUMNS = ("title", "body")
 # A lexicon of up to this many terms travels inside the plan; a larger one is joined.
 INLINE_TERMS = 20_000
+_HIT = "struct<term: string, positive: double, negative: double>"
 
 
 def entries_in_force(lexicon: DataFrame) -> DataFrame:
@@ -56,26 +58,25 @@ class Lexicon:
 
         ``positive`` and ``negative`` are the term's weights, null for a list that lacks it.
         """
-        tokenized = articles.withColumn("_tokens", tokens(*TEXT_COLUMNS)).drop(*TEXT_COLUMNS)
         if self.is_inline:
-            return computed_once(tokenized, hits=self._inline_hits()).drop("_tokens")
-        return self._joined_hits(tokenized)
+            return computed_once(articles, hits=self._inline_hits()).drop(*TEXT_COLUMNS)
+        return self._joined_hits(articles)
 
     def _inline_hits(self) -> Column:
-        # Spark searches a map linearly, so the terms are filed under their first character.
-        by_initial: dict[str, dict] = {}
-        for term, weights in self._weights.items():
-            by_initial.setdefault(term[0], {})[term] = {"term": term, **weights}
-        table = F.from_json(
-            F.lit(json.dumps(by_initial, ensure_ascii=False)),
-            "map<string, map<string, struct<term: string, positive: double, negative: double>>>",
-        )
         # The terms are tokens, so they hold no quote, and no token is empty.
         terms = "', '".join(self._weights)
-        matching = F.expr(f"filter(_tokens, token -> token IN ('{terms}'))")
-        return F.transform(matching, lambda term: table[term.substr(1, 1)][term])
+        matching = F.expr(f"filter({tokens_sql(*TEXT_COLUMNS)}, token -> token IN ('{terms}'))")
+        # Spark searches a map linearly, so the weights are hashed into many small maps.
+        buckets: list[dict] = [{} for _ in range(len(self._weights) + 1)]
+        for term, weights in self._weights.items():
+            buckets[zlib.crc32(term.encode()) % len(buckets)][term] = {"term": term, **weights}
+        table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {_HIT}>>")
+        return F.transform(
+            matching, lambda term: table[F.crc32(term.cast("binary")) % len(buckets)][term]
+        )
 
-    def _joined_hits(self, tokenized: DataFrame) -> DataFrame:
+    def _joined_hits(self, articles: DataFrame) -> DataFrame:
+        tokenized = articles.withColumn("_tokens", tokens(*TEXT_COLUMNS)).drop(*TEXT_COLUMNS)
         weights = self.entries.groupBy("term").agg(
             *[F.max(F.when(F.col("polarity") == p, F.col("weight"))).alias(p) for p in POLARITIES]
         )
@@ -127,18 +128,22 @@ def score(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     The score is half the mean weight of the hits, limited to [-1, 1], and 0 without hits. An
     article has a signal as soon as it has a hit, even if the weights cancel.
     """
-    positive, negative = (F.array_compact(F.col("hits")[p]) for p in POLARITIES)
-    total = F.aggregate(F.concat(positive, negative), F.lit(0.0), lambda sum_, one: sum_ + one)
-    titled = articles.withColumn("has_title", F.col("title").isNotNull())
-    counted = lexicon.find_hits(titled).withColumns(
-        {
-            "pos_hits": F.size(positive).cast("bigint"),
-            "neg_hits": F.size(negative).cast("bigint"),
-            "_total": total,
-        }
-    )
+
+    def tally(so_far: Column, hit: Column) -> Column:
+        positive, negative = hit["positive"], hit["negative"]
+        return F.struct(
+            (so_far["pos_hits"] + positive.isNotNull().cast("bigint")).alias("pos_hits"),
+            (so_far["neg_hits"] + negative.isNotNull().cast("bigint")).alias("neg_hits"),
+            (so_far["_sum"] + F.coalesce(positive + negative, positive, negative)).alias("_sum"),
+        )
+
+    nothing = F.expr("struct(0L AS pos_hits, 0L AS neg_hits, 0D AS _sum)")
     n_hits = F.col("pos_hits") + F.col("neg_hits")
-    half_mean = F.col("_total") / F.greatest(n_hits, F.lit(1)) / 2
-    return counted.withColumns(
-        {"sent_score": snap_to_zero(clamp(half_mean, -1.0, 1.0)), "has_signal": n_hits > 0}
-    ).drop("hits", "_total")
+    half_mean = F.col("_sum") / F.greatest(n_hits, F.lit(1)) / 2
+    return (
+        lexicon.find_hits(articles.withColumn("has_title", F.col("title").isNotNull()))
+        .select("*", F.inline(F.array(F.aggregate("hits", nothing, tally))))
+        .withColumn("sent_score", clamp(half_mean, -1.0, 1.0))
+        .withColumns({"sent_score": snap_to_zero(F.col("sent_score")), "has_signal": n_hits > 0})
+        .drop("hits", "_sum")
+    )

@@ -35,8 +35,10 @@ def _totals(scored: str) -> str:
     return f"""
     WITH scored AS MATERIALIZED ({scored}), counts AS (
         SELECT model_id, threshold_pct, cost_bp,
-               count(*) FILTER (pred = 1 AND y = 1) AS tp, count(*) FILTER (pred = 1 AND y = 0) AS fp,
-               count(*) FILTER (pred = 0 AND y = 1) AS fn, count(*) FILTER (pred = 0 AND y = 0) AS tn,
+               count(*) FILTER (pred = 1 AND y = 1) AS tp,
+               count(*) FILTER (pred = 1 AND y = 0) AS fp,
+               count(*) FILTER (pred = 0 AND y = 1) AS fn,
+               count(*) FILTER (pred = 0 AND y = 0) AS tn,
                avg((pred = y)::INTEGER) AS acc, avg(y) AS gain_share
         FROM scored GROUP BY 1, 2, 3
     ), days AS (
@@ -67,7 +69,8 @@ SELECT model_id, cost_bp, gain_share, cumret FROM ({_totals(_scored(costs="[0, 3
 """
 
 DAILY_RETURNS = f"""
-SELECT *, product(1 + coalesce(daily_ret, 0)) OVER (PARTITION BY model_id ORDER BY date) - 1 AS cumret
+SELECT *,
+       product(1 + coalesce(daily_ret, 0)) OVER (PARTITION BY model_id ORDER BY date) - 1 AS cumret
 FROM (
     SELECT model_id, date, sum(pred)::BIGINT AS n_signals, avg(ret_net_t1 * pred) AS daily_ret
     FROM ({_scored()}) GROUP BY model_id, date

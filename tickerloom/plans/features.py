@@ -35,8 +35,8 @@ def refresh_indicators(spark: SparkSession, data_dir: str, output: str | None =
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "indicators")
     history = PriceStore(spark, f"{output}/prices")
     stored = IndicatorStore(spark, f"{output}/indicators")
-    history.load(tables.bars(), "database")
-    stored.rebuild(tables.bars())
+    history.load(tables.bar_rows(), "database")
+    stored.rebuild(history.read())
     changed = history.merge_feed(tables["feed_bars"], Quarantine(spark, f"{output}/quarantine"))
     stored.refresh(history.read(), changed)
     return stored.read()

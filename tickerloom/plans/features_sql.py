@@ -30,12 +30,15 @@ def _lookbacks(bars: str) -> str:
 
 def _step(level: str, value: str, alpha: str, nulls: str) -> str:
     kept = f"pow(1 - {alpha}, {nulls} + 1)"
-    return f"coalesce(({kept} * {level} + {alpha} * {value}) / ({kept} + {alpha}), {level}, {value})"
+    blend = f"({kept} * {level} + {alpha} * {value}) / ({kept} + {alpha})"
+    return f"coalesce({blend}, {level}, {value})"
 
 
 def _smoothed(bars: str) -> str:
     fast = _step("s.ema12", "b.close", "(2 / 13)", "s.null_closes")
     slow = _step("s.ema26", "b.close", "(2 / 27)", "s.null_closes")
+    gain = _step("s.avg_gain", "((abs(b.change) + b.change) / 2)", "(1 / 14)", "s.null_changes")
+    loss = _step("s.avg_loss", "((abs(b.change) - b.change) / 2)", "(1 / 14)", "s.null_changes")
     return f"""
     WITH RECURSIVE numbered AS MATERIALIZED (
         SELECT ticker, date, close, close - lag(close) OVER history AS change,
@@ -50,9 +53,7 @@ def _smoothed(bars: str) -> str:
         SELECT b.ticker, b.date, b.position,
                CASE WHEN b.close IS NULL THEN s.null_closes + 1 ELSE 0 END,
                CASE WHEN b.change IS NULL THEN s.null_changes + 1 ELSE 0 END,
-               {fast}, {slow},
-               {_step("s.avg_gain", "((abs(b.change) + b.change) / 2)", "(1 / 14)", "s.null_changes")},
-               {_step("s.avg_loss", "((abs(b.change) - b.change) / 2)", "(1 / 14)", "s.null_changes")},
+               {fast}, {slow}, {gain}, {loss},
                {_step("s.macd_sig", f"({fast} - {slow})", "(2 / 10)", "0")}
         FROM smoothed s JOIN numbered b ON b.ticker = s.ticker AND b.position = s.position + 1
     )
@@ -125,7 +126,8 @@ def _assigned(rows: str) -> str:
 FOLD_ROLES = f"SELECT fold, ticker, date, role FROM ({_assigned(_USABLE)})"
 
 CLASS_WEIGHTS = f"""
-SELECT fold, y, count(*) AS n_rows, sum(count(*)) OVER (PARTITION BY fold) / (2 * count(*)) AS weight
+SELECT fold, y, count(*) AS n_rows,
+       sum(count(*)) OVER (PARTITION BY fold) / (2 * count(*)) AS weight
 FROM ({_assigned(_USABLE)}) WHERE role = 'train' GROUP BY fold, y
 """
 

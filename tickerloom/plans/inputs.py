@@ -57,7 +57,7 @@ class Tables:
         return training_set.build(self.panel())
 
     def scored_candidates(self, costs: Costs = Costs()) -> DataFrame:
-        return metrics.with_outcomes(self["candidates"], self.labels(costs))
+        return metrics.with_outcomes(self["candidates"], self.bars(), costs)
 
     def raw_inputs(self) -> Inputs:
         """The database with the feed as its fallback, and the archive of news files."""

@@ -36,8 +36,8 @@ def _study(spark: SparkSession, data_dir: str) -> WalkForward:
     return WalkForward(Tables(spark, data_dir).training_set())
 
 
-def _predict(spark: SparkSession, data_dir: str, settings: ModelSettings, costs: Costs) -> DataFrame:
-    rows = Strategy(settings, costs=costs).training_set(Tables(spark, data_dir).panel())
+def _predict(tables: Tables, settings: ModelSettings, costs: Costs) -> DataFrame:
+    rows = Strategy(settings, costs=costs).training_set(tables.panel())
     return WalkForward(rows).evaluate(settings).predictions.select(*PREDICTION_COLUMNS)
 
 
@@ -48,21 +48,21 @@ def walk_forward_forest(
     costs: Costs = Costs(),
 ) -> DataFrame:
     """Out-of-sample probabilities of a net gain, from a fresh random forest per fold."""
-    return _predict(spark, data_dir, replace(settings, algorithm="rf"), costs)
+    return _predict(Tables(spark, data_dir), replace(settings, algorithm="rf"), costs)
 
 
 def walk_forward_svm(
     spark: SparkSession, data_dir: str, settings: ModelSettings = SVM, costs: Costs = Costs()
 ) -> DataFrame:
     """Out-of-sample probabilities from a calibrated kernel support vector machine per fold."""
-    return _predict(spark, data_dir, replace(settings, algorithm="svm"), costs)
+    return _predict(Tables(spark, data_dir), replace(settings, algorithm="svm"), costs)
 
 
 def walk_forward_logit(
     spark: SparkSession, data_dir: str, settings: ModelSettings = LOGIT, costs: Costs = Costs()
 ) -> DataFrame:
     """Out-of-sample probabilities from an elastic-net logistic regression per fold."""
-    return _predict(spark, data_dir, replace(settings, algorithm="logit"), costs)
+    return _predict(Tables(spark, data_dir), replace(settings, algorithm="logit"), costs)
 
 
 def logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +117,16 @@ def run_strategy(
     return outcome.metrics
 
 
+def model_buy_list_returns(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ModelSettings = LIGHT_FOREST,
+    rules: PortfolioRules = PortfolioRules(),
+) -> DataFrame:
+    """What the model's own weighted lists earned on each validation date, next to the market."""
+    return Strategy(settings, rules).backtest(Tables(spark, data_dir).panel())
+
+
 def daily_buy_list(
     spark: SparkSession,
     data_dir: str,
@@ -152,7 +162,7 @@ def score_with_saved_model(
     settings: ModelSettings = LIGHT_FOREST,
     output: str | None = None,
 ) -> DataFrame:
-    """Train a forest once, save it, and score the days from ``first_day`` on with the loaded copy."""
+    """Train a forest once, save it, and score from ``first_day`` on with the loaded copy."""
     rows = materialize(Tables(spark, data_dir).training_set())
     output = output or new_folder(spark, "model")
     release.train_before(rows, first_day, settings).save(spark, output)

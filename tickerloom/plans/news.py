@@ -39,6 +39,12 @@ def news_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).daily_news()
 
 
+def point_in_time_news_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily features with late articles moved to the session in which they were received."""
+    tables = Tables(spark, data_dir)
+    return news_features.features_as_received(tables["news_articles"], tables.lexicon())
+
+
 def join_price_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily bar with the features of that day's crawled articles, or zeros."""
     return Tables(spark, data_dir).panel()
@@ -58,6 +64,13 @@ def news_without_price_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_reports.without_bar(daily, tables.bar_rows())
 
 
+def misspelled_news_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers whose news is lost to a stray space or to missing leading zeros."""
+    tables = Tables(spark, data_dir)
+    articles = spark.read.parquet(tables.path("news_articles"))
+    return news_reports.misspelled_tickers(articles, tables.bar_rows())
+
+
 def sector_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """News volume and tone per sector and session date."""
     tables = Tables(spark, data_dir)

@@ -42,7 +42,8 @@ SCORED_SESSIONS = f"SELECT * FROM ({_SESSIONS}) JOIN ({ARTICLE_SCORES}) USING (a
 
 _FEATURES = """
 count(title) AS news_count, avg(sent_score) AS sent_mean,
-avg((sent_score > 1e-9)::INTEGER) AS sent_pos_ratio, coalesce(stddev_samp(sent_score), 0) AS sent_std,
+avg((sent_score > 1e-9)::INTEGER) AS sent_pos_ratio,
+coalesce(stddev_samp(sent_score), 0) AS sent_std,
 count(*) FILTER (has_signal) AS sig_count,
 sum(pos_hits)::BIGINT AS pos_hits, sum(neg_hits)::BIGINT AS neg_hits
 """
@@ -51,6 +52,15 @@ FEATURES_OR_ZERO = ", ".join(f"coalesce({name}, 0) AS {name}" for name in NEWS_F
 
 DAILY_FEATURES = f"SELECT ticker, date, {_FEATURES} FROM ({SCORED_SESSIONS}) GROUP BY ticker, date"
 
+FEATURES_AS_RECEIVED = f"""
+SELECT ticker, known_on AS date, {_FEATURES}, count(*) FILTER (known_on > session) AS n_late
+FROM (
+    SELECT * EXCLUDE (date), date AS session, greatest(date_time, received_at) AS known_at,
+           known_at::DATE + (known_at::TIME >= TIME '15:31:00')::INTEGER AS known_on
+    FROM ({SCORED_SESSIONS})
+) GROUP BY ticker, known_on
+"""
+
 PANEL = f"""
 SELECT bars.*, {FEATURES_OR_ZERO}
 FROM ({BARS}) bars LEFT JOIN ({DAILY_FEATURES}) USING (ticker, date)
@@ -75,6 +85,16 @@ SELECT ticker, date, news_count, sig_count,
 FROM ({DAILY_FEATURES}) ANTI JOIN ohlcv_daily ON ticker = code AND date = trade_date
 """
 
+MISSPELLED_TICKERS = """
+SELECT ticker,
+       if(regexp_full_match(trim(ticker), '[0-9]{1,6}'), lpad(trim(ticker), 6, '0'), trim(ticker))
+           AS listed_as,
+       count(*) AS n_articles
+FROM news_articles
+WHERE ticker NOT IN (SELECT code FROM ohlcv_daily) AND listed_as IN (SELECT code FROM ohlcv_daily)
+GROUP BY 1, 2
+"""
+
 TICKER_SECTORS = "SELECT ticker, min(sector) AS sector FROM sectors GROUP BY ticker"
 
 SECTOR_SENTIMENT = f"""
@@ -90,7 +110,8 @@ WITH matches AS ({LEXICON_MATCHES}), usage AS (
     SELECT polarity, term, sum(hits)::BIGINT AS hits, count(*) AS n_articles
     FROM matches GROUP BY polarity, term
 ), outcomes AS (
-    SELECT polarity, term, count(*) AS n_ticker_days, avg(ret_net_t1) AS mean_ret, avg(y) AS win_rate
+    SELECT polarity, term, count(*) AS n_ticker_days,
+           avg(ret_net_t1) AS mean_ret, avg(y) AS win_rate
     FROM (SELECT DISTINCT polarity, term, ticker, date
           FROM matches JOIN ({_SESSIONS}) USING (article_id))
     JOIN ({LABELS}) USING (ticker, date)
@@ -124,6 +145,7 @@ WITH earlier AS (
     WHERE received_at < TIMESTAMP '2024-08-01' GROUP BY ticker, date
 )
 SELECT latest.*,
-       CASE WHEN {_UNCHANGED} THEN TIMESTAMP '2024-08-01' ELSE TIMESTAMP '2024-11-01' END AS updated_at
+       CASE WHEN {_UNCHANGED} THEN TIMESTAMP '2024-08-01'
+            ELSE TIMESTAMP '2024-11-01' END AS updated_at
 FROM ({DAILY_FEATURES}) latest LEFT JOIN earlier USING (ticker, date)
 """

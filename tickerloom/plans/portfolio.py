@@ -49,7 +49,7 @@ def export_latest_buy_list(
 def buy_list_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the weighted buy lists earned after costs: daily, compounded and in drawdown."""
     buy_lists = construct_portfolio(spark, data_dir)
-    return portfolio_reports.realized_returns(buy_lists, Tables(spark, data_dir).labels())
+    return portfolio_reports.realized_returns(buy_lists, Tables(spark, data_dir).bar_rows())
 
 
 def upsert_signals(
@@ -62,7 +62,8 @@ def upsert_signals(
     tables = Tables(spark, data_dir)
     store = SignalStore(spark, output or new_folder(spark, "signals"))
     store.upsert(tables["signals"])
-    store.publish(portfolio.weigh(portfolio.pick(tables["candidates"], tables["sectors"])), run_time)
+    picks = portfolio.pick(tables["candidates"], tables["sectors"])
+    store.publish(portfolio.weigh(picks), run_time)
     return store.read()
 
 

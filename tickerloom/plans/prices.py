@@ -74,7 +74,7 @@ def merge_feed_into_prices(
     """Store the database's bars, merge the feed's accepted ones in, and give the stored history."""
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "price-history")
     history = PriceStore(spark, f"{output}/prices")
-    history.load(tables.bars(), "database")
+    history.load(tables.bar_rows(), "database")
     history.merge_feed(tables["feed_bars"], Quarantine(spark, f"{output}/quarantine"))
     return history.read()
 

@@ -47,7 +47,8 @@ WITH preferred AS (
         regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+'),
         lambda line: list_transform(
             regexp_extract_all(',' || line, ',((?:"[^"]*"|[^",])*)', 1),
-            lambda cell: replace(regexp_replace(cell, '^"(.*)"$', '\1', 's'), '""', '"'))) AS records
+            lambda cell: replace(regexp_replace(cell, '^"(.*)"$', '\1', 's'), '""', '"'))
+    ) AS records
     FROM preferred
 ), cells AS (
     SELECT root, list_transform(
@@ -65,7 +66,8 @@ WITH preferred AS (
     FROM cells
 )
 SELECT root, date, ticker, number[1] AS open, number[2] AS high, number[3] AS low,
-       number[4] AS close, CASE WHEN number[5] = floor(number[5]) THEN number[5]::BIGINT END AS volume
+       number[4] AS close,
+       CASE WHEN number[5] = floor(number[5]) THEN number[5]::BIGINT END AS volume
 FROM typed WHERE date BETWEEN '2021-07-01' AND '2024-09-13'
 """
 
@@ -78,7 +80,8 @@ COLLECTED_BARS = f"""
 SELECT * FROM (
     SELECT 'feed_up' AS request, 'feed' AS source, * EXCLUDE (fetch_id) FROM ({_FEED})
     UNION ALL
-    SELECT 'feed_down', 'database', trade_date, code, open, high, low, close, volume FROM ohlcv_daily
+    SELECT 'feed_down', 'database', trade_date, code, open, high, low, close, volume
+    FROM ohlcv_daily
 ) WHERE date >= '2024-08-01' AND ticker IN (SELECT ticker FROM sectors)
 """
 

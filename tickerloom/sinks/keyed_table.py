@@ -19,7 +19,7 @@ from tickerloom.errors import BadKeyError
 from tickerloom.functions.times import Day, as_date, within
 from tickerloom.schemas import require_columns
 from tickerloom.storage import Location
-from tickerloom.workspace import materialize, small_table
+from tickerloom.workspace import materialized_for_now, small_table
 
 # Both take structs of a key's stored and incoming values. A merge gives the columns that are not
 # simply the incoming ones, and a condition says whether the row is to change at all.
@@ -76,46 +76,58 @@ class KeyedTable:
         merge: Merge | None = None,
         only_if: Condition | None = None,
         marks: Mapping[str, int] | None = None,
+        known_unique: bool = False,
     ) -> None:
         """Insert new keys, and replace or ``merge`` stored ones. Refuses null or repeated keys.
 
-        ``marks`` record progress, such as a batch number, in the same step as the rows.
+        ``marks`` record progress, such as a batch number, in the same step as the rows. A batch
+        that is ``known_unique``, such as an aggregate by key, is spared the shuffle of its keys.
         """
         manifest = self._manifest()
-        batch, periods = self._checked(batch, manifest)
-        if not periods.isdisjoint(manifest.folders):
-            batch = self._merged(self._read_periods(manifest, periods), batch, merge, only_if)
-        self._commit(manifest, batch, periods, marks)
+        with materialized_for_now(self._typed(batch)) as rows:
+            periods = self._checked_periods(rows, manifest, known_unique)
+            if not periods.isdisjoint(manifest.folders):
+                rows = self._merged(self._read_periods(manifest, periods), rows, merge, only_if)
+            self._commit(manifest, rows, periods, marks)
 
-    def replace_dates(self, batch: DataFrame) -> None:
+    def replace_dates(self, batch: DataFrame, known_unique: bool = False) -> None:
         """Store the batch in place of all rows of the dates that occur in it."""
         manifest = self._manifest()
-        batch, periods = self._checked(batch, manifest)
-        one_row_per_date = F.broadcast(batch.select(self.date_column).distinct())
-        stored = self._read_periods(manifest, periods)
-        kept = stored.join(one_row_per_date, self.date_column, "left_anti")
-        self._commit(manifest, batch.unionByName(kept), periods, None)
+        with materialized_for_now(self._typed(batch)) as rows:
+            periods = self._checked_periods(rows, manifest, known_unique)
+            one_row_per_date = F.broadcast(rows.select(self.date_column).distinct())
+            stored = self._read_periods(manifest, periods)
+            kept = stored.join(one_row_per_date, self.date_column, "left_anti")
+            self._commit(manifest, rows.unionByName(kept), periods, None)
 
     def mark(self, name: str) -> int | None:
         """The progress that an earlier upsert recorded under ``name``."""
         return self._manifest().marks.get(name)
 
     def superseded(self) -> list[str]:
-        """Data folders that are no longer part of the table, for a retention job to remove.
+        """The folders and manifests that are no longer in use, for a retention job to remove.
 
         Call it while no writer is running, since an unfinished write is listed too.
         """
-        current = set(self._manifest().folders.values())
-        writes = [name for name in self._root.names() if name.startswith("write-")]
-        folders = [f"{write}/{name}" for write in writes for name in (self._root / write).names()]
-        return [str(self._root / f) for f in sorted(folders) if "/period=" in f and f not in current]
+        written = {
+            f"{write}/{name}"
+            for write in self._root.names()
+            if write.startswith("write-")
+            for name in (self._root / write).names()
+            if name.startswith("period=")
+        }
+        unused = sorted(written.difference(self._manifest().folders.values()))
+        return [str(self._root / name) for name in (*unused, *self._manifest_names()[:-1])]
+
+    def _manifest_names(self) -> list[str]:
+        names = (self._root / "manifests").names()
+        return sorted(f"manifests/{name}" for name in names if name.endswith(".json"))
 
     def _manifest(self) -> _Manifest:
-        folder = self._root / "manifests"
-        names = [name for name in folder.names() if name.endswith(".json")]
+        names = self._manifest_names()
         if not names:
             return _Manifest(self._period)
-        return _Manifest(**json.loads((folder / max(names)).read_text()))
+        return _Manifest(**json.loads((self._root / names[-1]).read_text()))
 
     def _period_of_row(self, manifest: _Manifest) -> Column:
         day = F.col(self.date_column).cast("date").cast("string")
@@ -123,26 +135,23 @@ class KeyedTable:
 
     def _read_periods(self, manifest: _Manifest, periods: Collection[str]) -> DataFrame:
         root = self._root.pattern
-        folders = [f"{root}/{manifest.folders[p]}" for p in sorted(periods) if p in manifest.folders]
+        folders = [f"{root}/{path}" for name, path in manifest.folders.items() if name in periods]
         if not folders:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self._fields).option("recursiveFileLookup", "true")
         return reader.parquet(*folders)
 
-    def _checked(self, batch: DataFrame, manifest: _Manifest) -> tuple[DataFrame, set[str]]:
-        """The batch, computed once and in the table's types, and the periods that it touches."""
-        require_columns(batch, self._fields.names, f"batch for {self._root}")
-        typed = self._typed(batch)
-        is_null = F.greatest(*[F.isnull(name) for name in (*self.key, self.date_column)])
-        # Most batches come partitioned by their key, and then this aggregate needs no shuffle.
-        counted = materialize(
-            typed.groupBy(*self.key).agg(
-                *[F.first(name).alias(name) for name in self._values], F.count("*").alias("_copies")
-            )
-        )
+    def _checked_periods(self, rows: DataFrame, manifest: _Manifest, unique: bool) -> set[str]:
+        """The periods that a batch touches, provided that its keys are sound."""
+        keys = rows.select(*self.key, self._period_of_row(manifest))
+        if unique:
+            counted = keys.withColumn("count", F.lit(1))
+        else:
+            counted = keys.groupBy(*keys.columns).count()
+        is_null = F.greatest(*map(F.isnull, keys.columns))
         per_period = (
-            counted.groupBy(self._period_of_row(manifest))
-            .agg(F.count_if(is_null), F.count_if(F.col("_copies") > 1))
+            counted.groupBy("period")
+            .agg(F.count_if(is_null), F.count_if(F.col("count") > 1))
             .collect()
         )
         n_null, n_repeated = (sum(row[i] for row in per_period) for i in (1, 2))
@@ -150,9 +159,10 @@ class KeyedTable:
             raise BadKeyError(
                 f"batch has {n_null} null and {n_repeated} repeated values of key {list(self.key)}"
             )
-        return self._typed(counted), {row["period"] for row in per_period}
+        return {row["period"] for row in per_period}
 
     def _typed(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, self._fields.names, f"batch for {self._root}")
         return rows.selectExpr(*self._casts)
 
     def _merged(

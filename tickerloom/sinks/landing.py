@@ -42,7 +42,7 @@ def read_news(spark: SparkSession, path: str) -> NewsTables:
 
 
 def write_feed(validated: DataFrame, path: str) -> DataFrame:
-    """Store checked bars under ``verdict=accepted`` or ``verdict=quarantined``; returns them all."""
+    """Store checked bars under ``verdict=accepted`` or ``verdict=quarantined``; gives all."""
     verdict = F.when(F.col("problem").isNull(), "accepted").otherwise("quarantined")
     rows = validated.withColumn("verdict", verdict)
     rows.write.partitionBy("verdict").parquet(str(path))

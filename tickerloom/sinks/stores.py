@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import differs
 from tickerloom.functions.times import Day, wall_clock
 from tickerloom.operators import feed, indicators, news_features
+from tickerloom.operators.bars import unique_bars
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import (
     BAR_KEY,
@@ -42,7 +43,7 @@ class NewsFeatureStore(KeyedTable):
     key = BAR_KEY
 
     def update(self, daily: DataFrame, run_time: datetime | str) -> None:
-        """Upsert ``daily``, stamping only new and changed rows. An absent feature is stored as 0."""
+        """Upsert ``daily``, stamping only new and changed rows. An absent feature becomes 0."""
         defaults = {name: F.lit(0) for name in NEWS_FEATURES if name not in daily.columns}
         stamped = daily.withColumns({**defaults, "updated_at": wall_clock(run_time)})
         self.upsert(stamped, only_if=lambda old, new: _any_differs(old, new, NEWS_FEATURES))
@@ -114,7 +115,8 @@ class PriceStore(KeyedTable):
     key = BAR_KEY
 
     def load(self, bars: DataFrame, source: str) -> None:
-        self.upsert(bars.withColumn("source", F.lit(source)))
+        """Store bars in place of earlier ones; rows of one ticker and date must be copies."""
+        self.upsert(unique_bars(bars).withColumn("source", F.lit(source)), known_unique=True)
 
     def merge_feed(self, fetched: DataFrame, quarantine: Quarantine) -> DataFrame:
         """Store the accepted bars in place of earlier ones, and quarantine all other rows.
@@ -124,7 +126,7 @@ class PriceStore(KeyedTable):
         checked = materialize(feed.validate(fetched))
         accepted = checked.where(F.col("problem").isNull())
         quarantine.upsert(checked.where(F.col("problem").isNotNull()))
-        self.load(accepted, "feed")
+        self.upsert(accepted.withColumn("source", F.lit("feed")), known_unique=True)
         return accepted
 
 
@@ -135,7 +137,8 @@ class IndicatorStore(KeyedTable):
     key = BAR_KEY
 
     def rebuild(self, bars: DataFrame, periods: Periods = Periods()) -> None:
-        self.upsert(indicators.price_features(bars, periods))
+        """Store the features of all of ``bars``, which must be unique."""
+        self.upsert(indicators.price_features(bars, periods), known_unique=True)
 
     def refresh(self, bars: DataFrame, changed: DataFrame, periods: Periods = Periods()) -> None:
         """Catch up with ``bars``, of which those in ``changed`` are new or corrected.
@@ -147,4 +150,4 @@ class IndicatorStore(KeyedTable):
         # The indicators need the bars shuffled by ticker anyway, so this join adds no shuffle.
         affected = bars.select(*indicators.INPUTS).join(since.hint("shuffle_hash"), "ticker")
         revised = indicators.with_price_features(affected, periods)
-        self.upsert(revised.where(F.col("date") >= F.col("_since")))
+        self.upsert(revised.where(F.col("date") >= F.col("_since")), known_unique=True)

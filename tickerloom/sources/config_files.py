@@ -11,7 +11,7 @@ _YAML_NULLS = ("", "~", "null", "Null", "NULL")
 
 
 def read_yaml(spark: SparkSession, path: str) -> dict:
-    """A YAML mapping with every value as text, so that a ticker like 000660 is not read as octal."""
+    """A YAML mapping with all values as text, so a ticker like 000660 is not read as octal."""
     try:
         import yaml
     except ImportError as error:

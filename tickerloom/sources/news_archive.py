@@ -8,7 +8,7 @@ so the steps need no shuffle and work on streams as well.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.csv_bytes import SPLIT_FILE_DDL, split_files
+from tickerloom.functions.csv_bytes import SPLIT_DDL, split_files
 from tickerloom.functions.csv_text import cell_at, position_of, unless_empty
 from tickerloom.functions.times import Day, as_date, is_day, parse_time
 from tickerloom.operators.partitioning import computed_once, lookup_join
@@ -73,7 +73,7 @@ def decode(files: DataFrame, folder_map: DataFrame) -> DataFrame:
     mapped = lookup_join(in_folders(files), tickers, ["folder"], "inner", spread_by=["path"])
     return (
         mapped.select("path", "folder", "ticker", "content")
-        .mapInArrow(split_files, f"path string, folder string, ticker string, {SPLIT_FILE_DDL}")
+        .mapInArrow(split_files, f"path string, folder string, ticker string, {SPLIT_DDL}")
         .withColumn("n_records", F.array_size("records").cast("bigint"))
     )
 

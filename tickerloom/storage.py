@@ -80,7 +80,7 @@ class Location:
         context.rename(self._path, target._path, options)
 
     def discard(self) -> None:
-        """Remove a ``scratch_sibling`` and what it holds. Refuses any other path."""
-        if not self._path.getName().startswith("_staging-"):
-            raise ValueError(f"{self} is not a staging folder")
+        """Remove a ``scratch_sibling`` or a checkpoint that this run made. Refuses other paths."""
+        if not re.fullmatch(r"_staging-[0-9a-f]{32}|rdd-\d+", self._path.getName()):
+            raise ValueError(f"{self} is neither a staging folder nor a checkpoint")
         self._fs.delete(self._path, True)

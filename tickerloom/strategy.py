@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from tickerloom.errors import ShortHistoryError
 from tickerloom.functions.times import Day
 from tickerloom.models import release
-from tickerloom.models.walk_forward import WalkForward
-from tickerloom.operators import news_features, portfolio, sentiment, training_set
+from tickerloom.models.walk_forward import TRAINERS, WalkForward
+from tickerloom.operators import (
+    news_features,
+    portfolio,
+    portfolio_reports,
+    sentiment,
+    training_set,
+)
 from tickerloom.operators.bars import unique_bars
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.settings import (
@@ -74,7 +80,8 @@ def build_panel(inputs: Inputs, source: str | None = None, until: Day | None = N
 
 
 def _report(rejected: DataFrame) -> None:
-    for reason, count, example in rejected.groupBy("reason").agg(F.count("*"), F.min("path")).collect():
+    per_reason = rejected.groupBy("reason").agg(F.count("*"), F.min("path"))
+    for reason, count, example in per_reason.collect():
         log.warning("skipped %d %s news files, such as %s", count, reason, example)
 
 
@@ -122,6 +129,18 @@ class Strategy:
         latest = last_fold.where(F.col("date") == F.lit(study.folds[-1].val_end))
         return Outcome(evaluation.metrics, evaluation.predictions, self.buy_lists(latest))
 
+    def backtest(self, panel: DataFrame) -> DataFrame:
+        """What the weighted buy lists would have earned on every validation date, after costs.
+
+        The fold metrics measure the threshold's signals instead, without filters or weights.
+        ``market_ret`` is the mean net return of all scored tickers, for comparison.
+        """
+        study = WalkForward(self.training_set(panel), self.folds)
+        predictions = study.evaluate(self.model).predictions
+        market = predictions.groupBy("date").agg(F.avg("ret_net_t1").alias("market_ret"))
+        earned = portfolio_reports.earnings(self.buy_lists(predictions), predictions)
+        return earned.join(market, "date")
+
     def daily_buy_list(self, inputs: Inputs, output: str, source: str | None = None) -> DataFrame:
         """Run on the raw inputs, write the buy list to the CSV file ``output`` and return it."""
         return buy_list_file.publish(self.run(build_panel(inputs, source).rows).buy_list, output)
@@ -137,9 +156,9 @@ class Strategy:
         day = rows.agg(F.max("date")).first()[0]
         if day is None:
             raise ShortHistoryError(f"there is no usable bar up to {as_of or 'now'}")
-        trained = release.train_before(rows, day, self.model, self.folds)
-        scored = trained.score(rows.where(F.col("date") == F.lit(day)), self.model.threshold)
-        return self.buy_lists(materialize(scored))
+        known, _ = release.rows_before(rows, day, self.folds)
+        model = TRAINERS[self.model.algorithm](known, self.model)
+        return self.buy_lists(materialize(model.score(rows.where(F.col("date") == F.lit(day)))))
 
     def backfill(self, panel: DataFrame, store: SignalStore, run_time: datetime | str) -> list[int]:
         """Store the buy list of every validation date, with the fold's number as ``model_id``.

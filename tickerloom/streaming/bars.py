@@ -33,7 +33,8 @@ def maintain_latest(
     """Quarantine each batch's faulty rows and upsert its sound ones; both steps are repeatable."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        quarantine.upsert(feed.with_faults(batch).where(F.col("problem").isNotNull()).distinct())
-        table.upsert(feed.accepted_bars(batch), only_if=is_later_fetch)
+        faulty = feed.with_faults(batch).where(F.col("problem").isNotNull())
+        quarantine.upsert(faulty.dropDuplicates(["fetch_id"]), known_unique=True)
+        table.upsert(feed.accepted_bars(batch), only_if=is_later_fetch, known_unique=True)
 
     return running.for_each_batch(fetched, handle, checkpoint, every)

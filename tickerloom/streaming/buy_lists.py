@@ -48,6 +48,6 @@ def maintain_lists(
         holders = table.read(min(dates), max(dates)).where(F.col("date").isin(dates))
         contest = holders.select(*_CANDIDATE).unionByName(batch.select(*_CANDIDATE))
         picks = portfolio.pick(contest, sectors, rules)
-        table.replace_dates(portfolio.weigh(picks, rules.weight_cap))
+        table.replace_dates(portfolio.weigh(picks, rules.weight_cap), known_unique=True)
 
     return running.for_each_batch(candidates, handle, checkpoint, every)

@@ -46,9 +46,9 @@ def accumulate_in(
     def handle(batch: DataFrame, number: int) -> None:
         done = table.mark(mark)
         if done is not None and number < done:
-            raise RuntimeError(f"the table holds batch {done}, so {checkpoint} must have been reset")
+            raise RuntimeError(f"the table holds batch {done}, so {checkpoint} has been reset")
         if number != done:
-            table.upsert(reduce_batch(batch), merge, marks={mark: number})
+            table.upsert(reduce_batch(batch), merge, marks={mark: number}, known_unique=True)
 
     return for_each_batch(rows, handle, checkpoint, every)
 

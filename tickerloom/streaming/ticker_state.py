@@ -23,9 +23,20 @@ STATE_SCHEMA = (
 
 
 def drop_copies(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out repeated bars before the shuffle, which a stream's ``dropDuplicates`` does not."""
+    """Send each of a task's bars once; a stream's ``dropDuplicates`` would shuffle every copy."""
+    thinned = [chunk.drop_duplicates(["ticker", "day"]) for chunk in chunks]
+    if thinned:
+        yield pd.concat(thinned).drop_duplicates(["ticker", "day"])
+
+
+def _new_bars(chunks: Iterable[pd.DataFrame], last_day: float) -> np.ndarray:
+    """Day, close, range and volume after ``last_day``: in date order, and never a day twice."""
+    bars = np.empty((4, 0))
     for chunk in chunks:
-        yield chunk.drop_duplicates(["ticker", "day"])
+        values = [chunk[name].to_numpy(float) for name in ("day", "close", "range", "volume")]
+        bars = np.hstack([bars, values])
+        bars = bars[:, np.unique(bars[0], return_index=True)[1]]
+    return bars[:, bars[0] > last_day]
 
 
 def extend(
@@ -44,15 +55,9 @@ def extend(
         closes, ranges = [np.nan] * band, [np.nan] * average_range
         levels, nulls_since = [np.nan] * len(AVERAGES), [0] * len(AVERAGES)
 
-    arrived = pd.concat(chunks)
-    days, first_copy = np.unique(arrived["day"].to_numpy(), return_index=True)
-    fresh = days > last_day
-    if not fresh.any():
+    days, close, spread, volume = _new_bars(chunks, last_day)
+    if len(days) == 0:
         return
-    close, spread, volume = (
-        arrived[name].to_numpy(float)[first_copy[fresh]] for name in ("close", "range", "volume")
-    )
-
     levels, nulls_since = list(levels), list(nulls_since)
 
     def smooth(name: str, values: np.ndarray) -> np.ndarray:
@@ -69,7 +74,7 @@ def extend(
     known_volumes = _carried_forward(known_volume, volume)
     columns = {
         "ticker": key[0],
-        "day": days[fresh],
+        "day": days.astype(np.int32),
         "close": close,
         "volume": volume,
         "ma20": close_windows.mean(axis=1),

@@ -3,13 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickerloom.storage import Location
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -38,8 +41,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def materialized_for_now(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one ``with`` block, after which that checkpoint is removed."""
+    stored = materialize(frame)
+    own_folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    try:
+        yield stored
+    finally:
+        Location(frame.sparkSession, own_folder).discard()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A few rows, such as coefficients, held in the plan itself so that reading them runs no task."""
+    """A few rows, such as coefficients, held in the plan so that reading them runs no task."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
