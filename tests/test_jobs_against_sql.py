@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tests import odd_tables
 from tests.support import assert_matches_sql, rows_of, run_sql
 from tickerloom.plans import (
     evaluation,
@@ -74,6 +75,16 @@ def test_job_equals_its_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    return odd_tables.write_tables(spark, tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_equals_its_sql_on_odd_rows(spark, odd_dir, job):
+    assert_matches_sql(job(spark, odd_dir), JOBS[job], odd_dir)
+
+
 def test_monthly_auc_is_within_its_tolerance(spark, data_dir):
     exact = sorted(run_sql(evaluation_sql.EXACT_MONTHLY_AUC, data_dir)[1])
     estimated = sorted(rows_of(evaluation.approx_model_auc(spark, data_dir)))

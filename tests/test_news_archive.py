@@ -211,6 +211,13 @@ class TestWholeArchive:
         assert sorted(loaded) == sorted(articles)
         assert [row[2] for row in loaded] == sorted(row[2] for row in articles)
 
+    def test_a_folder_tree_gives_the_same_articles(self, spark, stored, articles, tmp_path):
+        write_tree(tmp_path, {path: content for path, _, content in stored[0]})
+        folder_map = table(spark, "folder_map", stored[1].items())
+        files = news_archive.read_tree(spark, tmp_path)
+        loaded = news_archive.articles(news_archive.unpack(files, folder_map, INGESTED))
+        assert_rows(loaded, articles)
+
     def test_audit_adds_up(self, spark, data_dir, articles):
         audit = archive.news_ingest_audit(spark, data_dir).where("n_articles > 0")
         per_folder = Counter(path.split("/")[1] for path, *_ in articles)

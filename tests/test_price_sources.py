@@ -8,6 +8,7 @@ from tests.support import NAN, assert_rows, bars_of, day, plan_of, rows_of, sett
 from tickerloom.errors import MissingColumnsError, NoPriceSourceError
 from tickerloom.operators import bars, feed
 from tickerloom.plans import prices as price_jobs
+from tickerloom.plans.inputs import Tables
 from tickerloom.sinks import database, landing
 from tickerloom.sources import price_exports, prices
 from tickerloom.sources.price_exports import ExportedPrices
@@ -75,6 +76,13 @@ def test_an_empty_preferred_file_is_refused_without_fallback(spark, tmp_path, or
     assert_rows(problems, [("a/data/prices.csv", "missing_columns")])
 
 
+def test_all_exports_load_alike_from_the_table_and_from_a_tree(spark, data_dir, tmp_path):
+    files = Tables(spark, data_dir)["price_files"]
+    from_tree = price_exports.from_tree(spark, write_exports(tmp_path, dict(rows_of(files))))
+    for left, right in zip(from_tree, price_exports.from_table(files)):
+        assert_rows(left, right)
+
+
 def test_one_large_export_is_read_by_many_tasks(spark, tmp_path):
     lines = "".join(f"2024-01-02,{i:06d},1,2,1,2,{i}\n" for i in range(5_000))
     write_exports(tmp_path, {"big/prices.csv": HEADER + lines})

@@ -15,7 +15,8 @@ _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # A quote opens a cell only at the cell's start. One that is left open runs to the end of the text.
 _CELL = rf'(?:"{_IN_QUOTES}"?+)?+{_UNQUOTED}'
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)({_CELL}(?:,{_CELL})*+)"
-_DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)"
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_WHOLE = r"[+-]?(?:\d+(?:\.0*)?|\.0+)"
 
 
 def records(text: Column) -> Column:
@@ -62,5 +63,4 @@ def decimal_number(cell: Column) -> Column:
 
 def whole_number(cell: Column) -> Column:
     """A whole number, also if written like ``1200.0``, without passing through a double."""
-    digits = F.regexp_extract(cell, r"\A([+-]?\d+)(?:\.0*)?\z", 1)
-    return unless_empty(digits).try_cast("bigint")
+    return F.when(fully_matches(cell, _WHOLE), cell.try_cast("decimal(19, 0)").try_cast("bigint"))

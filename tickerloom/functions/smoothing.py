@@ -1,9 +1,10 @@
 """Exponential smoothing, the one indicator step that no window frame can express exactly.
 
-These functions run inside tasks, on bars that Spark has partitioned by ticker and sorted.
+This code runs inside tasks, on bars that Spark has partitioned by ticker and sorted.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -16,57 +17,58 @@ ship_with_tasks(__name__)
 AVERAGES = ("ema12", "ema26", "avg_gain", "avg_loss", "macd_sig")
 
 
-def recursive_averages(
-    close: np.ndarray, change: np.ndarray, smooth: Callable[[str, np.ndarray], np.ndarray]
-) -> dict[str, np.ndarray]:
-    """The five smoothed series behind MACD and RSI, each made by ``smooth(name, input)``."""
-    inputs = {
-        "ema12": close,
-        "ema26": close,
-        "avg_gain": np.maximum(change, 0),
-        "avg_loss": np.maximum(-change, 0) + 0.0,
-    }
-    averages = {name: smooth(name, values) for name, values in inputs.items()}
-    averages["macd_sig"] = smooth("macd_sig", averages["ema12"] - averages["ema26"])
-    return averages
+@dataclass
+class Smoother:
+    """The series behind MACD and RSI, fed piece by piece; alpha is ``1 / (1 + mass)``.
 
-
-def smooth_partition(
-    batches: Iterator[pa.RecordBatch], masses: Mapping[str, float]
-) -> Iterator[pa.RecordBatch]:
-    """Append ``AVERAGES`` to bars sorted by ticker and date; alpha is ``1 / (1 + mass)``.
-
-    All tickers of an Arrow batch are smoothed in one vectorised call. The last ticker may continue
-    in the next batch, so its bars are held back until then.
+    Between pieces it keeps only the last close and, per series, the last level and the number of
+    null inputs since, during which that level has gone on losing weight.
     """
-    held = None
-    for batch in batches:
-        bars = pa.Table.from_batches([batch])
-        if held is not None:
-            bars = pa.concat_tables([held, bars])
-        series = _series_numbers(bars)
-        complete = int(np.searchsorted(series, series.max(initial=0)))
-        yield from _smooth_tickers(bars.slice(0, complete), masses)
-        held = bars.slice(complete)
-    if held is not None:
-        yield from _smooth_tickers(held, masses)
-
 
-def _series_numbers(bars: pa.Table) -> np.ndarray:
-    return bars["ticker"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    masses: Mapping[str, float]
+    last_close: float = np.nan
+    levels: list[float] = field(default_factory=lambda: [np.nan] * len(AVERAGES))
+    nulls_since: list[int] = field(default_factory=lambda: [0] * len(AVERAGES))
+
+    def extend(self, close: np.ndarray, ticker: np.ndarray) -> dict[str, np.ndarray]:
+        """``AVERAGES`` for further closes. ``ticker`` numbers ascend; 0 is the one seen last."""
+        continues = np.diff(ticker, prepend=0) == 0
+        change = np.where(continues, np.diff(close, prepend=self.last_close), np.nan)
+        self.last_close = float(close[-1])
+        inputs = {
+            "ema12": close,
+            "ema26": close,
+            "avg_gain": np.maximum(change, 0),
+            "avg_loss": np.abs(np.minimum(change, 0)),
+        }
+        averages = {name: self._smooth(name, values, ticker) for name, values in inputs.items()}
+        macd = averages["ema12"] - averages["ema26"]
+        return {**averages, "macd_sig": self._smooth("macd_sig", macd, ticker)}
+
+    def _smooth(self, name: str, values: np.ndarray, ticker: np.ndarray) -> np.ndarray:
+        i = AVERAGES.index(name)
+        # Starting from the last level and the nulls after it continues the recursion exactly.
+        resumed = np.concatenate([[self.levels[i]], np.full(self.nulls_since[i], np.nan), values])
+        series = pd.Series(resumed)
+        if ticker[-1] > 0:
+            series = series.groupby(np.pad(ticker, (len(resumed) - len(values), 0)))
+        smoothed = series.ewm(com=self.masses[name], adjust=False).mean().to_numpy()
+        self.levels[i] = float(smoothed[-1])
+        self.nulls_since[i] = int(np.argmax(~np.isnan(resumed[::-1])))
+        return smoothed[-len(values) :]
 
 
-def _smooth_tickers(bars: pa.Table, masses: Mapping[str, float]) -> list[pa.RecordBatch]:
-    if bars.num_rows == 0:
-        return []
-    series = _series_numbers(bars)
-    close = bars["close"].to_numpy().astype(float)
-    change = np.where(np.diff(series, prepend=-1) == 0, np.diff(close, prepend=np.nan), np.nan)
-
-    def smooth(name: str, values: np.ndarray) -> np.ndarray:
-        per_ticker = pd.Series(values).groupby(series)
-        return per_ticker.ewm(com=masses[name], adjust=False).mean().to_numpy()
-
-    for name, values in recursive_averages(close, change, smooth).items():
-        bars = bars.append_column(name, pa.array(values, from_pandas=True))
-    return bars.combine_chunks().to_batches()
+def smooth_partition(
+    batches: Iterator[pa.RecordBatch], masses: Mapping[str, float]
+) -> Iterator[pa.RecordBatch]:
+    """Append ``AVERAGES`` to bars sorted by ticker and date, holding one Arrow batch at a time."""
+    smoother, last_ticker = Smoother(masses), None
+    for bars in filter(len, batches):
+        tickers = bars["ticker"]
+        numbers = tickers.dictionary_encode("encode").indices.to_numpy()
+        numbers = numbers + (tickers[0].as_py() != last_ticker)
+        last_ticker = tickers[-1].as_py()
+        close = bars["close"].to_numpy(zero_copy_only=False).astype(float)
+        for name, values in smoother.extend(close, numbers).items():
+            bars = bars.append_column(name, pa.array(values, from_pandas=True))
+        yield bars

@@ -42,6 +42,7 @@ def fit(rows: DataFrame, settings: ModelSettings) -> Forest:
     estimator = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=depth,
+        minInstancesPerNode=max(1, profile.n_rows // settings.max_leaves),
         featureSubsetStrategy="sqrt",
         weightCol="weight",
         seed=settings.seed,

@@ -15,8 +15,9 @@ from tickerloom.workspace import materialized_for_now
 
 # Solvers pass over the rows hundreds of times, so a task should hold enough to be worth starting.
 _FEWEST_ROWS_PER_TASK = 25_000
-_MOST_ROWS_PER_TASK = 500_000
-_USUAL_TASKS = 32
+_MOST_ROWS_PER_TASK = 250_000
+_FEWEST_TASKS = 3
+_USUAL_TASKS = 16
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -46,7 +47,7 @@ class Profile:
     @property
     def tasks(self) -> int:
         usual = min(_USUAL_TASKS, math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK))
-        return max(1, usual, math.ceil(self.n_rows / _MOST_ROWS_PER_TASK))
+        return max(_FEWEST_TASKS, usual, math.ceil(self.n_rows / _MOST_ROWS_PER_TASK))
 
     def class_weight(self) -> Column:
         """The row weight that gives each class half of the total."""

@@ -26,7 +26,8 @@ def entries_in_force(lexicon: DataFrame) -> DataFrame:
     negations are not scored.
     """
     return (
-        lexicon.where(F.col("polarity").isin(*POLARITIES) & F.col("weight").isNotNull())
+        lexicon.where(F.col("polarity").isin(*POLARITIES))
+        .dropna(subset=["term", "weight"])
         .groupBy("polarity", "term")
         .agg(F.max_by("weight", "entry_no").alias("weight"))
     )

@@ -1,17 +1,18 @@
 """The results of ``plans.evaluation`` in DuckDB SQL."""
 
-from tickerloom.plans.prices_sql import BARS
+from tickerloom.plans.prices_sql import BARS, without_nan
 
 
 def _scored(thresholds: str = "[58]", costs: str = "[23]") -> str:
     return f"""
     WITH scored AS (
         SELECT *, unnest({thresholds})::INTEGER AS threshold_pct
-        FROM (SELECT DISTINCT * FROM candidates WHERE NOT isnan(pred_prob))
+        FROM (SELECT DISTINCT date, ticker, model_id, {without_nan("pred_prob")} FROM candidates)
         JOIN (SELECT ticker, date,
                      lead(close) OVER (PARTITION BY ticker ORDER BY date) / nullif(close, 0) - 1
                          AS gross
               FROM ({BARS})) USING (ticker, date)
+        WHERE pred_prob IS NOT NULL
     )
     SELECT *, gross - cost_bp / 10000 AS ret_net_t1, coalesce(ret_net_t1 > 0, false)::INTEGER AS y,
            (pred_prob >= threshold_pct / 100)::INTEGER AS pred

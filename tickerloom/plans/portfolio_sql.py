@@ -1,16 +1,16 @@
 """The results of ``plans.portfolio`` in DuckDB SQL."""
 
 from tickerloom.plans.news_sql import TICKER_SECTORS
-from tickerloom.plans.prices_sql import LABELS
+from tickerloom.plans.prices_sql import LABELS, without_nan
 
 _BEST_FIRST = "ORDER BY pred_prob DESC NULLS LAST, ticker"
 
-_CANDIDATES = """
-SELECT DISTINCT date, ticker, model_id, if(isnan(pred_prob), NULL, pred_prob) AS pred_prob,
-       if(isnan(close), NULL, close) AS close,
-       if(isnan(value_traded_ma20), NULL, value_traded_ma20) AS value_traded_ma20,
-       if(isnan(atr14 + close), NULL, atr14 / nullif(close, 0)) AS range_share
-FROM candidates
+_CANDIDATES = f"""
+SELECT DISTINCT *, atr14 / nullif(close, 0) AS range_share
+FROM (
+    SELECT date, ticker, model_id, {without_nan("pred_prob", "close", "atr14", "value_traded_ma20")}
+    FROM candidates
+)
 """
 
 _OUTCOMES = f"""
@@ -21,13 +21,14 @@ WITH screened AS (
 ), ranked AS (
     SELECT *, CASE WHEN failure IS NULL THEN
         (row_number() OVER (PARTITION BY date, sector, failure {_BEST_FIRST}))::INTEGER
-    END AS sector_rank
+    END AS sector_rank,
+    sector_rank > if(EXISTS (FROM sectors), 3, sector_rank) AS over_cap
     FROM screened
 )
 SELECT *, CASE
     WHEN failure IS NOT NULL THEN failure
-    WHEN sector_rank > 3 THEN 'sector_full'
-    WHEN row_number() OVER (PARTITION BY date, sector_rank <= 3 {_BEST_FIRST}) > 50
+    WHEN over_cap THEN 'sector_full'
+    WHEN row_number() OVER (PARTITION BY date, over_cap {_BEST_FIRST}) > 50
     THEN 'below_top_k' ELSE 'chosen' END AS outcome
 FROM ranked
 """

@@ -1,15 +1,18 @@
 """The results of ``plans.prices`` in DuckDB SQL."""
 
+from tickerloom.schemas import BAR_PRICES
+
+
+def without_nan(*names: str) -> str:
+    """Columns with null for NaN. DuckDB's ``isnan`` trusts Parquet statistics, which omit it."""
+    return ", ".join(f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in names)
+
+
 BARS = """
 SELECT DISTINCT code AS ticker, trade_date AS date, open, high, low, close, volume FROM ohlcv_daily
 """
 
-_FEED = """
-SELECT fetch_id, date, ticker,
-       if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
-       if(isnan(low), NULL, low) AS low, if(isnan(close), NULL, close) AS close, volume
-FROM feed_bars
-"""
+_FEED = f"SELECT fetch_id, date, ticker, {without_nan(*BAR_PRICES)}, volume FROM feed_bars"
 
 _CHECKED_FEED = f"""
 WITH faults AS (

@@ -80,8 +80,10 @@ class PortfolioRules:
 class ModelSettings:
     """Which classifier is fitted, and how.
 
-    ``max_depth=None`` grows trees as deep as MLlib allows. ``svm_gamma=None`` derives the kernel
-    width from the training data, and ``svm_landmarks`` is the rank of the kernel approximation.
+    ``max_depth=None`` grows trees as deep as MLlib allows. A leaf must hold about one in
+    ``max_leaves`` of the training rows, which keeps a forest from growing with the data.
+    ``svm_gamma=None`` derives the kernel width from the training data, and ``svm_landmarks`` is
+    the rank of the kernel approximation.
     """
 
     algorithm: str = "rf"
@@ -90,6 +92,7 @@ class ModelSettings:
     seed: int = 42
     trees: int = 300
     max_depth: int | None = None
+    max_leaves: int = 10_000
     svm_c: float = 2.0
     svm_gamma: float | None = None
     svm_kernel: str = "rbf"

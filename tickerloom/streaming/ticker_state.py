@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql.streaming.state import GroupState
 
 from tickerloom.functions.shipping import ship_with_tasks
-from tickerloom.functions.smoothing import AVERAGES, recursive_averages
+from tickerloom.functions.smoothing import Smoother
 
 ship_with_tasks(__name__)
 
@@ -50,23 +50,15 @@ def extend(
     """Yield a ticker's bars after the last one seen, with their lookbacks and smoothed values."""
     if state.exists:
         last_day, closes, ranges, known_close, known_volume, levels, nulls_since = state.get
+        smoother = Smoother(masses, closes[-1], list(levels), list(nulls_since))
     else:
         last_day, known_close, known_volume = -np.inf, np.nan, np.nan
         closes, ranges = [np.nan] * band, [np.nan] * average_range
-        levels, nulls_since = [np.nan] * len(AVERAGES), [0] * len(AVERAGES)
+        smoother = Smoother(masses)
 
     days, close, spread, volume = _new_bars(chunks, last_day)
     if len(days) == 0:
         return
-    levels, nulls_since = list(levels), list(nulls_since)
-
-    def smooth(name: str, values: np.ndarray) -> np.ndarray:
-        # Starting from the last level and the nulls after it continues the recursion exactly.
-        i = AVERAGES.index(name)
-        series = np.concatenate([[levels[i]], np.full(nulls_since[i], np.nan), values])
-        smoothed = pd.Series(series).ewm(com=masses[name], adjust=False).mean().to_numpy()
-        levels[i], nulls_since[i] = float(smoothed[-1]), int(np.argmax(~np.isnan(series[::-1])))
-        return smoothed[-len(values) :]
 
     close_windows = sliding_window_view(np.concatenate([closes, close]), band)[1:]
     range_windows = sliding_window_view(np.concatenate([ranges, spread]), average_range)[1:]
@@ -83,7 +75,7 @@ def extend(
         "atr14": range_windows.mean(axis=1),
         "previous_close": known_closes[:-1],
         "previous_volume": known_volumes[:-1],
-        **recursive_averages(close, close - close_windows[:, -2], smooth),
+        **smoother.extend(close, np.zeros(len(close), int)),
     }
     state.update(
         (
@@ -92,8 +84,8 @@ def extend(
             range_windows[-1].tolist(),
             float(known_closes[-1]),
             float(known_volumes[-1]),
-            levels,
-            nulls_since,
+            smoother.levels,
+            smoother.nulls_since,
         )
     )
     yield pd.DataFrame(columns)
