@@ -232,3 +232,23 @@ def best_logit(x, y):
                 shrunk = np.sign(pull) * max(abs(pull) - 0.3 * penalised[j], 0)
                 beta[j] = shrunk / (curvature[j, j] + 0.7 * penalised[j])
     return beta[:-1], beta[-1]
+
+
+def exact_svm_margins(x, y, unseen, gamma, cost=2.0):
+    """The margins of ``unseen`` under the full-kernel machine, by ascent on pairs of weights."""
+
+    def kernel(left):
+        return np.exp(-gamma * ((left[:, None] - x[None]) ** 2).sum(axis=2))
+
+    gram, signs, limits = kernel(x), 2.0 * y - 1, cost * len(y) / (2 * np.bincount(y)[y])
+    low, high = np.minimum(signs * limits, 0), np.maximum(signs * limits, 0)
+    weights, slopes = np.zeros(len(y)), signs.copy()
+    while True:
+        up = np.argmax(np.where(weights < high, slopes, -np.inf))
+        down = np.argmin(np.where(weights > low, slopes, np.inf))
+        if slopes[up] - slopes[down] < 1e-3:
+            return kernel(unseen) @ weights
+        best = (slopes[up] - slopes[down]) / (2 - 2 * gram[up, down])
+        step = min(best, high[up] - weights[up], weights[down] - low[down])
+        weights[[up, down]] += step, -step
+        slopes -= step * (gram[up] - gram[down])

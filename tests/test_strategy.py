@@ -121,6 +121,13 @@ def test_daily_buy_list(spark, data_dir, training_rows, roles):
     assert_weighted(picks, latest)
 
 
+def test_the_daily_list_is_that_of_a_full_run(spark, data_dir, tmp_path):
+    chosen = Strategy(SAPLINGS, PortfolioRules(top_k=7))
+    inputs = Tables(spark, data_dir).raw_inputs()
+    written = chosen.daily_buy_list(inputs, tmp_path / "list.csv")
+    assert_rows(written, chosen.run(strategy.build_panel(inputs).rows).buy_list)
+
+
 def test_the_list_as_of_a_day_ignores_later_bars(spark, data_dir, training_rows, tmp_path):
     rules, tables = PortfolioRules(top_k=12), Tables(spark, data_dir)
     picks = models.buy_list_as_of(spark, data_dir, "2024-09-15", rules=rules)

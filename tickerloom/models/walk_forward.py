@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from typing import NamedTuple, Protocol
 
 from pyspark import inheritable_thread_target
@@ -87,21 +88,23 @@ class WalkForward:
         return self.evaluate_all([settings])[0]
 
     def evaluate_all(self, choices: Sequence[ModelSettings]) -> list[Evaluation]:
-        results = self.fit_each([(settings, fold) for settings in choices for fold in self.folds])
-        return [Evaluation(settings, [next(results) for _ in self.folds]) for settings in choices]
+        results = list(self.fit_each(list(product(choices, self.folds))))
+        n = len(self.folds)
+        return [Evaluation(one, results[i * n : (i + 1) * n]) for i, one in enumerate(choices)]
 
     def fit_each(self, work: Sequence[tuple[ModelSettings, Fold]]) -> Iterator[FoldResult]:
         """Fit several models at a time, each on the whole cluster, and yield them in order."""
         in_callers_job_group = inheritable_thread_target(self.rows.sparkSession)
         pool = ThreadPoolExecutor(self._concurrent_fits)
         try:
-            pending = [pool.submit(in_callers_job_group(self._fit), *task) for task in work]
+            pending = [pool.submit(in_callers_job_group(self.fit), *task) for task in work]
             for future in pending:
                 yield future.result()
         finally:
             pool.shutdown(cancel_futures=True)
 
-    def _fit(self, settings: ModelSettings, fold: Fold) -> FoldResult:
+    def fit(self, settings: ModelSettings, fold: Fold) -> FoldResult:
+        """Fit one fold's model on its training rows, and score its validation rows."""
         model = TRAINERS[settings.algorithm](self.rows.where(fold.trains_on()), settings)
         scored = model.score(self.rows.where(fold.validates_on())).withColumns(
             {"fold": F.lit(fold.fold), "pred": metrics.signal(settings.threshold)}

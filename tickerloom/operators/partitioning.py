@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tickerloom.workspace import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 32
+# A stream's keys cannot be counted beforehand, so all of them get this many salts.
+STREAM_SALTS = 32
+# Salts land on tasks at random, so several small ones balance better than one that fills a task.
+_SALTS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -28,17 +31,39 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of skewed ``rows`` to a lookup table that may grow.
 
-    The lookup is broadcast if it measures at most ``broadcast_bytes``. Otherwise it is replicated
-    once per salt, and the rows of each key are spread over the salts by a hash of ``spread_by``.
+    The lookup is broadcast if it measures at most ``broadcast_bytes``. Otherwise the rows of hot
+    keys are salted by a hash of ``spread_by``, and those keys' lookup rows are repeated per salt.
     Rows whose keys cannot be hot need no ``spread_by``, and get a plain join.
     """
     if measured_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
     if not spread_by:
         return rows.join(lookup, list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on]).alias("_key")
+    hot_keys = None if rows.isStreaming else _hot_keys(rows, key)
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        if hot_keys is None:
+            return side.withColumn("_salts", F.lit(STREAM_SALTS).cast("bigint"))
+        marked = side.select("*", key).join(F.broadcast(hot_keys), "_key", "left")
+        return marked.fillna(1, ["_salts"]).drop("_key")
+
+    own_salt = F.pmod(F.xxhash64(*spread_by), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    salted = with_salts(rows).withColumn("_salt", own_salt).drop("_salts")
+    repeated = with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """The hash of each key with more than a task's share of the rows, and the salts it needs.
+
+    There are fewer such keys than shuffle partitions, so the result is safe to broadcast.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(rows.groupBy(key).count())
+    shares = F.col("count") * tasks / (counts.agg(F.sum("count")).first()[0] or 1)
+    return counts.where(shares > 1).select("_key", F.ceil(shares * _SALTS_PER_TASK).alias("_salts"))
 
 
 def running_sums(

@@ -10,6 +10,7 @@ from tickerloom.operators import news_features, news_reports, sentiment
 from tickerloom.plans.inputs import Tables
 from tickerloom.schemas import BAR_KEY
 from tickerloom.sinks.stores import NewsFeatureStore
+from tickerloom.sources.tables import read_table
 from tickerloom.workspace import materialize, new_folder
 
 
@@ -66,9 +67,8 @@ def news_without_price_bar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misspelled_news_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers whose news is lost to a stray space or to missing leading zeros."""
-    tables = Tables(spark, data_dir)
-    articles = spark.read.parquet(tables.path("news_articles"))
-    return news_reports.misspelled_tickers(articles, tables.bar_rows())
+    articles = read_table(spark, data_dir, "news_articles", spread=False)
+    return news_reports.misspelled_tickers(articles, Tables(spark, data_dir).bar_rows())
 
 
 def sector_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,13 +29,17 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files at any depth under ``root/data``; no rows if that folder does not exist."""
+    """The CSV files at any depth under ``root/data``; no rows if that folder does not exist.
+
+    As in every Spark scan, files and folders whose name starts with ``_`` or ``.`` are hidden.
+    """
     base = Location(spark, root)
     if not (base / "data").exists():
         return small_table(spark, [], TABLES["news_files"])
     files = _files_below(base, spark.read)
     without_bytes = listed_paths(files, base).join(files, "path", "left_anti")
-    return files.unionByName(without_bytes.withColumn("content", F.lit(b"")), True)
+    empty = without_bytes.withColumn("content", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def stream_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

@@ -12,15 +12,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one of ``TABLES`` with its declared schema.
 
     Text compresses so well that a small table of it can leave most cores idle, so such a table is
-    spread over them. One with enough splits of its own is never shuffled here.
+    ``spread`` over them. One with enough splits of its own is never shuffled here.
     """
     table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
-    if name in _TEXT_TABLES and table.rdd.getNumPartitions() < cores // 2:
+    if spread and name in _TEXT_TABLES and table.rdd.getNumPartitions() < cores // 2:
         return table.repartition(cores, _TEXT_TABLES[name])
     return table
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickerloom.errors import ShortHistoryError
 from tickerloom.functions.times import Day
 from tickerloom.models import release
-from tickerloom.models.walk_forward import TRAINERS, WalkForward
+from tickerloom.models.walk_forward import TRAINERS, FoldResult, WalkForward
 from tickerloom.operators import (
     news_features,
     portfolio,
@@ -72,7 +72,11 @@ def build_panel(inputs: Inputs, source: str | None = None, until: Day | None = N
     spark = inputs.news_files.sparkSession
     bars = prices.collect(spark, inputs.price_sources, prefer=source, end=until).bars
     unpacked = news_archive.unpack(inputs.news_files, inputs.folder_map, inputs.ingest_date)
-    scored = materialize(sentiment.score(unpacked, Lexicon(inputs.lexicon)))
+    scored = materialize(
+        sentiment.score(unpacked.drop("folder", "row_no"), Lexicon(inputs.lexicon)).withColumn(
+            "path", F.when(news_archive.is_reject(), F.col("path"))
+        )
+    )
     rejected = news_archive.rejects(scored)
     _report(rejected)
     daily = news_features.summarize(news_features.in_sessions(scored, inputs.market_close))
@@ -125,9 +129,12 @@ class Strategy:
         """
         study = WalkForward(self.training_set(panel), self.folds)
         evaluation = study.evaluate(self.model)
-        last_fold = evaluation.results[-1].predictions
-        latest = last_fold.where(F.col("date") == F.lit(study.folds[-1].val_end))
-        return Outcome(evaluation.metrics, evaluation.predictions, self.buy_lists(latest))
+        buy_list = self._closing_list(study, evaluation.results[-1])
+        return Outcome(evaluation.metrics, evaluation.predictions, buy_list)
+
+    def _closing_list(self, study: WalkForward, last: FoldResult) -> DataFrame:
+        closing_day = F.lit(study.folds[-1].val_end)
+        return self.buy_lists(last.predictions.where(F.col("date") == closing_day))
 
     def backtest(self, panel: DataFrame) -> DataFrame:
         """What the weighted buy lists would have earned on every validation date, after costs.
@@ -142,8 +149,13 @@ class Strategy:
         return earned.join(market, "date")
 
     def daily_buy_list(self, inputs: Inputs, output: str, source: str | None = None) -> DataFrame:
-        """Run on the raw inputs, write the buy list to the CSV file ``output`` and return it."""
-        return buy_list_file.publish(self.run(build_panel(inputs, source).rows).buy_list, output)
+        """Write the buy list of ``run`` to the CSV file ``output``, and return it as read back.
+
+        Folds are fitted independently and the list comes from the last, so only that one is fitted.
+        """
+        study = WalkForward(self.training_set(build_panel(inputs, source).rows), self.folds)
+        last = study.fit(self.model, study.folds[-1])
+        return buy_list_file.publish(self._closing_list(study, last), output)
 
     def buy_list_as_of(
         self, inputs: Inputs, as_of: Day | None = None, source: str | None = None
