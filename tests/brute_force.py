@@ -24,7 +24,8 @@ def decode_file(content: bytes):
     else:
         return None, "undecodable", None, None
     try:
-        rows = [row for row in csv.reader(io.StringIO(text, newline=""), strict=True) if row]
+        rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
+        rows = [row for row in rows if ",".join(row).strip()]
     except csv.Error:
         return encoding, "malformed", None, None
     if not rows:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import odd_tables
 from tickerloom.session import build_session
 
 
@@ -40,3 +41,11 @@ def tiny_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module", params=["given", "odd"])
+def any_dir(request, spark, data_dir, tmp_path_factory) -> str:
+    """The given tables, and then small ones of odd rows."""
+    if request.param == "given":
+        return data_dir
+    return odd_tables.write_tables(spark, tmp_path_factory.mktemp("odd"), seed=1)

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 
+from tests.odd_archive import FILES, FOLDERS, NINE
 from tests.support import NAN, table
 from tickerloom.sources.tables import table_path
 
@@ -73,8 +74,9 @@ def _rows(draw: random.Random) -> dict[str, list[tuple]]:
             (i, mostly(moment(), None), one(None, *TICKERS), text(), text(), moment())
             for i in range(-5, 1500)
         ],
-        "news_files": [("data/a/b.csv", moment(), b"title,day\nup,2024-07-01\n")],
-        "folder_map": [("a", ""), ("b", None)],
+        "news_files": [(path, NINE, content) for path, content in FILES.items()]
+        + [("data/acme/hits.csv", NINE, b"title,day\nup Up down both,2024-07-01\nx,2024-07-01")],
+        "folder_map": [*FOLDERS[1:], ("acme", "000200")],
         "lexicon": [(i, one(*lists), one(*WORDS, ""), one(*weights)) for i in range(-5, 40)],
         "sectors": [(one(*many), one(None, "UNKNOWN", *TICKERS, *WORDS)) for _ in range(220)],
         "candidates": with_copies(

@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import date, timedelta
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -41,6 +42,12 @@ def bars_of(spark, closes: dict[str, list], volumes: list | None = None) -> Data
     return small_table(spark, rows, BARS_DDL)
 
 
+def write_tree(root: Path, files: dict[str, bytes]) -> None:
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from tests import odd_tables
 from tests.support import assert_matches_sql, rows_of, run_sql
 from tickerloom.plans import (
     evaluation,
@@ -71,39 +70,29 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+def test_job_equals_its_sql(spark, any_dir, job):
+    assert_matches_sql(job(spark, any_dir), JOBS[job], any_dir)
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return odd_tables.write_tables(spark, tmp_path_factory.mktemp("odd"), seed=1)
-
-
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_equals_its_sql_on_odd_rows(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), JOBS[job], odd_dir)
-
-
-def test_monthly_auc_is_within_its_tolerance(spark, data_dir):
-    exact = sorted(run_sql(evaluation_sql.EXACT_MONTHLY_AUC, data_dir)[1])
-    estimated = sorted(rows_of(evaluation.approx_model_auc(spark, data_dir)))
+def test_monthly_auc_is_within_its_tolerance(spark, any_dir):
+    exact = sorted(run_sql(evaluation_sql.EXACT_MONTHLY_AUC, any_dir)[1])
+    estimated = sorted(rows_of(evaluation.approx_model_auc(spark, any_dir)))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
     assert [row[4] for row in estimated] == pytest.approx([row[4] for row in exact], abs=0.005)
 
 
-def test_coverage_is_within_five_percent(spark, data_dir):
-    exact = sorted(run_sql(news_sql.EXACT_MONTHLY_COVERAGE, data_dir)[1])
-    estimated = sorted(rows_of(news.approx_news_coverage(spark, data_dir)))
+def test_coverage_is_within_five_percent(spark, any_dir):
+    exact = sorted(run_sql(news_sql.EXACT_MONTHLY_COVERAGE, any_dir)[1])
+    estimated = sorted(rows_of(news.approx_news_coverage(spark, any_dir)))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for got, wanted in zip(estimated, exact):
         assert got[2:] == pytest.approx(wanted[2:], rel=0.05, abs=2)
 
 
-def test_quantiles_are_within_their_rank_error(spark, data_dir):
-    rows = features.build_training_set(spark, data_dir).toArrow().to_pandas()
+def test_quantiles_are_within_their_rank_error(spark, any_dir):
+    rows = features.build_training_set(spark, any_dir).toArrow().to_pandas()
     quarters = rows["date"].map(lambda d: d.replace(month=d.month - (d.month - 1) % 3, day=1))
-    estimates = rows_of(features.approx_feature_quantiles(spark, data_dir))
+    estimates = rows_of(features.approx_feature_quantiles(spark, any_dir))
     assert len(estimates) == quarters.nunique() * 15 * 7
     by_quarter = dict(list(rows.groupby(quarters)))
     for quarter, feature, pct, n_rows, estimate in estimates:

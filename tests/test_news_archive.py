@@ -1,4 +1,4 @@
-"""Loading news files. The files here are made up for the tests, some of them corrupt on purpose."""
+"""Loading news files. The files here are made up for the tests."""
 
 import csv
 import io
@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, plan_of, rows_of, table
+from tests.odd_archive import ARTICLES, FILES, FOLDERS, INGESTED, NINE, REJECTS
+from tests.support import assert_rows, plan_of, rows_of, table, write_tree
 from tickerloom.functions import csv_bytes, csv_text
 from tickerloom.functions.times import parse_time
 from tickerloom.plans import archive
@@ -21,67 +22,11 @@ from tickerloom.sinks import landing
 from tickerloom.sources import news_archive
 from tickerloom.workspace import small_table
 
-INGESTED = datetime(2024, 9, 30)
-NINE = datetime(2024, 1, 5, 9)
-FOLDERS = [("acme", "000100"), ("가나 [old] 100%+", "000200"), ("muted", None), ("idle", "000300")]
-CANONICAL = (
-    " date_time , ticker,title ,body\r\n"
-    '2024-01-05 09:30:00,007,"a, ""b""","two\r\nlines"\r\n'
-    "\r\n"
-    "2024-02-30 09:30:00,007,impossible,x\r\n"
-    "2024/1/5,,short\r\n"
-)
-FILES = {
-    "data/acme/canonical.csv": CANONICAL.encode("utf-8-sig"),
-    "data/acme/deep/er/nobody.csv": b"date_time,ticker,title\n2024-01-05T9:05,1,t",
-    "data/가나 [old] 100%+/korean.csv": "날짜,제목,본문\n2024/1/5,똠방,각하\n".encode("cp949"),
-    "data/acme/zeros.csv": b"0,0,day\nt,b,2024-01-05\nu,c,2024-1-5\nv,d,2024-01-05 17:00\n",
-    "data/acme/half.csv": b"title,day\nt,2024-01-05\nu,soon\n",
-    "data/acme/score.csv": b"score,date\n0.50,2024-01-05\n",
-    "data/acme/memo.csv": b"memo\nalone\n",
-    "data/acme/header.csv": b"a,b\n",
-    "data/acme/blank.csv": b"\xef\xbb\xbf\n \r\n",
-    "data/acme/void.csv": b"",
-    "data/acme/wide.csv": "a,b\n1,2\n".encode("utf-16"),
-    "data/acme/open.csv": b'a,b\n1,"2""\n3,4\n',
-    "data/acme/long.csv": b"a,b\n1,2\n1,2,\n",
-    "data/acme/upper.CSV": b"a,b\n1,2\n",
-    "data/muted/skipped.csv": b"a,b\n1,2\n",
-    "data/stray/skipped.csv": b"a,b\n1,2\n",
-    "data/loose.csv": b"a,b\n1,2\n",
-    "old/data/acme/elsewhere.csv": b"a,b\n1,2\n",
-}
-ARTICLES = [
-    ("data/acme/canonical.csv", 1, datetime(2024, 1, 5, 9, 30), "007", 'a, "b"', "two\r\nlines"),
-    ("data/acme/canonical.csv", 3, datetime(2024, 1, 5), "000100", "short", ""),
-    ("data/acme/deep/er/nobody.csv", 1, datetime(2024, 1, 5, 9, 5), "1", "t", ""),
-    ("data/가나 [old] 100%+/korean.csv", 1, NINE, "000200", "똠방", "각하"),
-    ("data/acme/zeros.csv", 1, NINE, "000100", "t", "b"),
-    ("data/acme/zeros.csv", 2, NINE, "000100", "u", "c"),
-    ("data/acme/zeros.csv", 3, NINE, "000100", "v", "d"),
-    ("data/acme/half.csv", 1, INGESTED, "000100", "t", "2024-01-05"),
-    ("data/acme/half.csv", 2, INGESTED, "000100", "u", "soon"),
-    ("data/acme/score.csv", 1, NINE, "000100", "Daily score", "0.50"),
-]
-REJECTS = [
-    ("data/acme/blank.csv", "000100", "empty"),
-    ("data/acme/void.csv", "000100", "empty"),
-    ("data/acme/wide.csv", "000100", "undecodable"),
-    ("data/acme/open.csv", "000100", "malformed"),
-    ("data/acme/long.csv", "000100", "malformed"),
-]
-
 
 def file_table(spark, files):
     return table(spark, "news_files", [(path, NINE, content) for path, content in files.items()])
 
 
-def write_tree(root, files):
-    for path, content in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
-
-
 @pytest.fixture
 def folder_map(spark):
     return table(spark, "folder_map", FOLDERS)
@@ -184,61 +129,65 @@ def test_unpacking_shuffles_no_content(spark, data_dir):
     assert "Exchange hashpartitioning" not in plan and "BatchEvalPython" not in plan
 
 
-class TestWholeArchive:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def stored(spark, data_dir):
-        tables = Tables(spark, data_dir)
-        return rows_of(tables["news_files"]), dict(rows_of(tables["folder_map"]))
-
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def articles(stored):
-        return list(brute_force.archive_articles(*stored, INGESTED))
-
-    def test_decoding_and_layouts(self, spark, data_dir, stored):
-        decoded, layouts = [], []
-        for path, _, ticker, content in brute_force.mapped_files(*stored):
-            encoding, status, header, records = brute_force.decode_file(content)
-            decoded.append((path, ticker, encoding, status, header, header and len(records)))
-            if status == "ok":
-                layouts.append((path, *brute_force.layout_of(header, records)))
-        assert_rows(archive.decode_news_files(spark, data_dir), decoded)
-        assert_rows(archive.detect_news_layout(spark, data_dir), layouts)
-
-    def test_articles_come_in_time_order(self, spark, data_dir, articles):
-        loaded = rows_of(archive.load_news_corpus(spark, data_dir))
-        assert sorted(loaded) == sorted(articles)
-        assert [row[2] for row in loaded] == sorted(row[2] for row in articles)
-
-    def test_a_folder_tree_gives_the_same_articles(self, spark, stored, articles, tmp_path):
-        write_tree(tmp_path, {path: content for path, _, content in stored[0]})
-        folder_map = table(spark, "folder_map", stored[1].items())
-        files = news_archive.read_tree(spark, tmp_path)
-        loaded = news_archive.articles(news_archive.unpack(files, folder_map, INGESTED))
-        assert_rows(loaded, articles)
-
-    def test_audit_adds_up(self, spark, data_dir, articles):
-        audit = archive.news_ingest_audit(spark, data_dir).where("n_articles > 0")
-        per_folder = Counter(path.split("/")[1] for path, *_ in articles)
-        assert_rows(audit.select("folder", "n_articles"), per_folder.items())
-
-    def test_panel(self, spark, data_dir, articles):
-        tables = Tables(spark, data_dir)
-        daily = brute_force.daily_features([a[2:] for a in articles], rows_of(tables["lexicon"]))
-        expected = [(*bar, *daily.get(bar[:2], [0] * 7)) for bar in _distinct_bars(tables)]
-        assert_rows(archive.build_panel(spark, data_dir), expected)
-
-    def test_combined_features(self, spark, data_dir, articles):
-        tables = Tables(spark, data_dir)
-        lexicon, archived = rows_of(tables["lexicon"]), [a[2:] for a in articles]
-        crawled = [row[1:5] for row in rows_of(tables["news_articles"])]
-        from_files = brute_force.daily_features(archived, lexicon)
-        expected = [
-            (*key, *values, from_files.get(key, [0])[0])
-            for key, values in brute_force.daily_features(archived + crawled, lexicon).items()
-        ]
-        assert_rows(archive.combined_news_features(spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def stored(spark, any_dir):
+    tables = Tables(spark, any_dir)
+    return rows_of(tables["news_files"]), dict(rows_of(tables["folder_map"]))
+
+
+@pytest.fixture(scope="module")
+def articles(stored):
+    return list(brute_force.archive_articles(*stored, INGESTED))
+
+
+def test_decoding_and_layouts(spark, any_dir, stored):
+    decoded, layouts = [], []
+    for path, _, ticker, content in brute_force.mapped_files(*stored):
+        encoding, status, header, records = brute_force.decode_file(content)
+        decoded.append((path, ticker, encoding, status, header, header and len(records)))
+        if status == "ok":
+            layouts.append((path, *brute_force.layout_of(header, records)))
+    assert_rows(archive.decode_news_files(spark, any_dir), decoded)
+    assert_rows(archive.detect_news_layout(spark, any_dir), layouts)
+
+
+def test_articles_come_in_time_order(spark, any_dir, articles):
+    loaded = rows_of(archive.load_news_corpus(spark, any_dir))
+    assert sorted(loaded) == sorted(articles)
+    assert [row[2] for row in loaded] == sorted(row[2] for row in articles)
+
+
+def test_a_folder_tree_gives_the_same_articles(spark, stored, articles, tmp_path):
+    write_tree(tmp_path, {path: content for path, _, content in stored[0]})
+    folder_map = table(spark, "folder_map", stored[1].items())
+    files = news_archive.read_tree(spark, tmp_path)
+    loaded = news_archive.articles(news_archive.unpack(files, folder_map, INGESTED))
+    assert_rows(loaded, articles)
+
+
+def test_audit_adds_up(spark, any_dir, articles):
+    audit = archive.news_ingest_audit(spark, any_dir).where("n_articles > 0")
+    per_folder = Counter(path.split("/")[1] for path, *_ in articles)
+    assert_rows(audit.select("folder", "n_articles"), per_folder.items())
+
+
+def test_panel(spark, any_dir, articles):
+    tables = Tables(spark, any_dir)
+    daily = brute_force.daily_features([a[2:] for a in articles], rows_of(tables["lexicon"]))
+    expected = [(*bar, *daily.get(bar[:2], [0] * 7)) for bar in _distinct_bars(tables)]
+    assert_rows(archive.build_panel(spark, any_dir), expected)
+
+
+def test_combined_features(spark, any_dir, articles):
+    tables = Tables(spark, any_dir)
+    lexicon, archived = rows_of(tables["lexicon"]), [a[2:] for a in articles]
+    crawled = [row[1:5] for row in rows_of(tables["news_articles"])]
+    from_files = brute_force.daily_features(archived, lexicon)
+    expected = [
+        (*key, *values, from_files.get(key, [0])[0])
+        for key, values in brute_force.daily_features(archived + crawled, lexicon).items()
+    ]
+    assert_rows(archive.combined_news_features(spark, any_dir), expected)
 
 
 def _distinct_bars(tables):

@@ -4,8 +4,18 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import NAN, assert_rows, bars_of, day, plan_of, rows_of, setting, table
-from tickerloom.errors import MissingColumnsError, NoPriceSourceError
+from tests.support import (
+    NAN,
+    assert_rows,
+    bars_of,
+    day,
+    plan_of,
+    rows_of,
+    setting,
+    table,
+    write_tree,
+)
+from tickerloom.errors import BadKeyError, MissingColumnsError, NoPriceSourceError
 from tickerloom.operators import bars, feed
 from tickerloom.plans import prices as price_jobs
 from tickerloom.plans.inputs import Tables
@@ -45,9 +55,7 @@ FETCHED = datetime(2024, 1, 2)
 
 
 def write_exports(root, exports):
-    for path, text in exports.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(text.encode())
+    write_tree(root, {path: text.encode() for path, text in exports.items()})
     return root
 
 
@@ -175,6 +183,14 @@ def test_feed_problems(spark, tmp_path):
         feed.validate(twice.drop("low", "volume"))
 
 
+def test_copies_of_a_bar_are_fine_but_versions_are_refused(spark):
+    history = bars_of(spark, {"A": [1.0, None], None: [1.0]})
+    assert_rows(bars.unique_bars(history.union(history)), history.where("ticker = 'A'"))
+    bars.require_copies(history.union(history))
+    with pytest.raises(BadKeyError, match="'A' on 2024-01-02 has 2 different bars"):
+        bars.require_copies(history.union(bars_of(spark, {"A": [1.0, 2.0]})))
+
+
 def test_reconciling_covers_only_shared_dates(spark):
     stored = bars_of(spark, {"A": [1.0, None, 1.0], "B": [1.0]})
     fetched = bars_of(spark, {"A": [1.0, 1.0], "C": [1.0]})

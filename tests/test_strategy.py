@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, rows_of, run_sql
-from tests.test_news_archive import write_tree
+from tests.support import assert_rows, rows_of, run_sql, write_tree
 from tickerloom import cli, strategy
 from tickerloom.errors import ShortHistoryError
-from tickerloom.plans import features_sql, models
+from tickerloom.plans import features_sql, models, prices_sql
 from tickerloom.plans.inputs import Tables
+from tickerloom.schemas import FEATURES, PRICE_FEATURES
 from tickerloom.settings import ModelSettings, PortfolioRules
 from tickerloom.sinks.stores import SignalStore
 from tickerloom.sources import config_files
@@ -113,6 +113,22 @@ def test_compared_metrics_follow_from_the_delivered_predictions(spark, tiny_dir,
     assert_rows(metrics, [(algo, int(fold), *metrics_of(rows)) for (algo, fold), rows in groups])
 
 
+def test_logit_jobs_agree_with_the_exact_minimiser(spark, tiny_dir):
+    scaled = frame_of(features_sql.STANDARDIZED_FEATURES, tiny_dir).query("fold == 5")
+    rows = scaled.merge(frame_of(prices_sql.LABELS, tiny_dir), on=["ticker", "date"])
+    train, valid = (rows[rows["role"] == role] for role in ("train", "valid"))
+    ablation = models.news_ablation(spark, tiny_dir).where("fold = 5").orderBy("feature_set")
+    without_news, with_news = rows_of(ablation.select("n_valid", "auc"))
+    for features, (n_valid, auc) in ((PRICE_FEATURES, without_news), (FEATURES, with_news)):
+        x, y = train[features].to_numpy(), train["y"].to_numpy()
+        best = brute_force.best_logit(x, y)
+        exact = brute_force.auc(valid[features] @ best[0], valid["y"])
+        assert (n_valid, auc) == (len(valid), pytest.approx(exact, abs=0.005))
+    published = models.logit_coefficients(spark, tiny_dir).where("fold = 5").select("objective")
+    lowest = brute_force.logit_objective(x, y, *best)
+    assert rows_of(published) == [(pytest.approx(lowest, rel=1e-4),)] * 16
+
+
 def test_daily_buy_list(spark, data_dir, training_rows, roles):
     picks = models.daily_buy_list(spark, data_dir).toArrow().to_pandas()
     latest = training_rows[training_rows["date"] == roles["date"].max()]

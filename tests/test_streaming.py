@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import test_news_archive as archive_cases
-from tests.support import BARS_DDL, assert_rows, day, rows_of, table
+from tests import odd_archive
+from tests.support import BARS_DDL, assert_rows, day, rows_of, table, write_tree
 from tickerloom.operators import feed, news_features, portfolio
 from tickerloom.operators import indicators as batch_indicators
 from tickerloom.operators.bars import conform
@@ -72,16 +72,16 @@ def drain_with_a_stop(monkeypatch):
 
 
 def test_files_landing_in_a_tree_are_loaded_once(spark, tmp_path):
-    folder_map = table(spark, "folder_map", archive_cases.FOLDERS)
-    files = list(archive_cases.FILES.items())
+    folder_map = table(spark, "folder_map", odd_archive.FOLDERS)
+    files = list(odd_archive.FILES.items())
     out, progress = tmp_path / "out", tmp_path / "log"
     for delivery in (files[::2], files[1::2], []):
-        archive_cases.write_tree(tmp_path / "root", dict(delivery))
+        write_tree(tmp_path / "root", dict(delivery))
         stream = news_archive.stream_tree(spark, tmp_path / "root", files_per_batch=5)
-        drain(news.load_files(stream, folder_map, out, progress, archive_cases.INGESTED))
+        drain(news.load_files(stream, folder_map, out, progress, odd_archive.INGESTED))
     stored = landing.read_news(spark, out)
-    assert_rows(stored.articles, archive_cases.ARTICLES)
-    assert_rows(stored.rejects, [r for r in archive_cases.REJECTS if archive_cases.FILES[r[0]]])
+    assert_rows(stored.articles, odd_archive.ARTICLES)
+    assert_rows(stored.rejects, [r for r in odd_archive.REJECTS if odd_archive.FILES[r[0]]])
 
 
 def test_article_signals(spark, tables, tmp_path):

@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--feed", help="Parquet files of the broker feed")
     data.add_argument("--export", help="a folder with a CSV export of daily bars")
     data.add_argument("--source", choices=("database", "feed", "export"), help="which to try first")
+    data.add_argument("--check-bars", action="store_true", help="refuse conflicting bars")
     news = run.add_argument_group("news")
     news.add_argument("--news-root", required=True, help="the folder that holds data/FOLDER/")
     news.add_argument("--folder-map", required=True, help="YAML file mapping folders to tickers")
@@ -111,6 +112,7 @@ def _write_buy_list(spark: SparkSession, options: argparse.Namespace) -> None:
         news_archive.read_tree(spark, options.news_root),
         config_files.read_folder_map(spark, options.folder_map),
         config_files.read_lexicon(spark, options.lexicon),
+        check_bars=options.check_bars,
     )
     model = ModelSettings(
         options.algo, options.threshold, trees=options.trees, max_depth=options.max_depth

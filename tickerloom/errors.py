@@ -20,4 +20,4 @@ class ShortHistoryError(ValueError):
 
 
 class BadKeyError(ValueError):
-    """A batch for a keyed table has a null or repeated key."""
+    """Rows that must be identified by a key have a null or repeated one."""

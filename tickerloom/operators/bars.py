@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerloom.errors import BadKeyError
 from tickerloom.functions.numbers import without_nan
 from tickerloom.functions.times import Day, within
 from tickerloom.operators.partitioning import lookup_join
@@ -52,8 +53,16 @@ def unique_bars(bars: DataFrame) -> DataFrame:
     """One row per ticker and date, from a source whose rows of one key are copies.
 
     This is a partial aggregate, so a bar repeated any number of times is shuffled once per task.
+    Rows without a ticker or date are left out.
     """
-    return bars.dropDuplicates(BAR_KEY)
+    return bars.where(F.isnotnull("ticker") & F.isnotnull("date")).dropDuplicates(BAR_KEY)
+
+
+def require_copies(bars: DataFrame) -> None:
+    """Fail if rows of one ticker and date differ, as ``unique_bars`` would keep any one of them."""
+    versions = bars.dropna(subset=BAR_KEY).distinct().groupBy(*BAR_KEY).count()
+    if conflict := versions.where(F.col("count") > 1).first():
+        raise BadKeyError("ticker {!r} on {} has {} different bars".format(*conflict))
 
 
 def join_ticker_days(left: DataFrame, right: DataFrame, how: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tickerloom.operators import (
     sentiment,
     training_set,
 )
-from tickerloom.operators.bars import unique_bars
+from tickerloom.operators.bars import require_copies, unique_bars
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.settings import (
     MARKET_CLOSE,
@@ -42,7 +42,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where a run gets its data. Price sources are tried in the order given."""
+    """Where a run gets its data. Price sources are tried in the order given.
+
+    ``check_bars`` spends a pass on making sure that no ticker has two different bars on one date.
+    """
 
     price_sources: Mapping[str, PriceSource]
     news_files: DataFrame
@@ -50,6 +53,7 @@ class Inputs:
     lexicon: DataFrame
     ingest_date: Day | None = None
     market_close: str = MARKET_CLOSE
+    check_bars: bool = False
 
 
 class Panel(NamedTuple):
@@ -71,6 +75,8 @@ def build_panel(inputs: Inputs, source: str | None = None, until: Day | None = N
     """
     spark = inputs.news_files.sparkSession
     bars = prices.collect(spark, inputs.price_sources, prefer=source, end=until).bars
+    if inputs.check_bars:
+        require_copies(bars)
     unpacked = news_archive.unpack(inputs.news_files, inputs.folder_map, inputs.ingest_date)
     scored = materialize(
         sentiment.score(unpacked.drop("folder", "row_no"), Lexicon(inputs.lexicon)).withColumn(
