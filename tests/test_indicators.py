@@ -1,5 +1,7 @@
 """Indicators, labels and the training set."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +10,7 @@ from tests import brute_force
 from tests.support import BARS_DDL, assert_rows, bars_of, column, day, plan_of, rows_of, setting
 from tickerloom.operators import indicators, training_set
 from tickerloom.plans.inputs import Tables
-from tickerloom.schemas import NEWS_FEATURES
+from tickerloom.schemas import BAR_KEY_DDL, NEWS_FEATURES
 from tickerloom.settings import Costs, Periods
 from tickerloom.workspace import small_table
 
@@ -65,6 +67,35 @@ def test_features_equal_brute_force_across_arrow_batches(spark, histories):
         assert_rows(indicators.price_features(bars, SHORT), expected)
 
 
+@pytest.mark.parametrize("periods", [SHORT, Periods(band=2, average_range=5)])
+def test_resumed_features_equal_those_over_the_whole_history(spark, periods):
+    draw = random.Random(2)
+
+    def number(*choices):
+        return None if draw.random() < 0.08 else draw.choice(choices)
+
+    rows = [
+        (str(ticker), day(i), None, *(number(0.0, 9.5, 10.0, 14.0) for _ in "hlc"), number(0, 4, 9))
+        for ticker in range(120)
+        for i in range(30)
+        if draw.random() < 0.9
+    ]
+    bars = small_table(spark, rows, BARS_DDL)
+    since = small_table(spark, [(str(i), day(i // 3)) for i in range(100)], BAR_KEY_DDL)
+    whole = indicators.resumable_features(bars.select(*indicators.INPUTS), periods)
+    resumed = indicators.resumed_features(bars, since, whole, periods).select(*whole.columns)
+    wanted = whole.join(since.toDF("ticker", "since"), "ticker").where("date >= since")
+    assert_rows(resumed, wanted.drop("since"))
+
+
+def test_resuming_needs_only_the_last_window_of_bars(spark):
+    bars = bars_of(spark, {"A": [10.0 + i * i % 7 for i in range(70)]})
+    whole = indicators.resumable_features(bars.select(*indicators.INPUTS))
+    since = small_table(spark, [("A", day(60))], BAR_KEY_DDL)
+    resumed = indicators.resumed_features(bars.where(bars["date"] >= day(40)), since, whole)
+    assert_rows(resumed.select(*whole.columns), whole.where(whole["date"] >= day(60)))
+
+
 def test_later_bars_never_change_earlier_features(spark, tiny_dir):
     bars, earlier = Tables(spark, tiny_dir).bars(), "date <= '2023-03-15'"
     whole = indicators.price_features(bars).where(earlier)

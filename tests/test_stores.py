@@ -108,7 +108,7 @@ def test_of_two_overlapping_writers_the_later_fails(spark, stored):
         stored.upsert(values(spark, ("B", day(0), 20)))
         return {}
 
-    with pytest.raises(Exception, match="already exists"):
+    with pytest.raises(FileExistsError):
         stored.upsert(values(spark, ("A", day(0), 10)), interfere)
     assert_rows(stored.read(end=day(0)).select("value"), [(1,), (20,)])
 
@@ -173,7 +173,7 @@ def test_refreshed_indicators_equal_a_rebuild(spark, tmp_path):
     for _ in range(2):
         changed = history.merge_feed(fetched, quarantine)
         stored.refresh(history.read(), changed)
-        assert_rows(stored.read(), indicators.price_features(history.read()))
+        assert_rows(stored.features(), indicators.price_features(history.read()))
     assert history.read().where("source = 'feed'").count() == 2
     assert_rows(quarantine.read().select("fetch_id", "problem"), [(3, "bad_sign")])
     assert stored.read(end=day(30)).inputFiles() == january

@@ -30,22 +30,29 @@ class Smoother:
     levels: list[float] = field(default_factory=lambda: [np.nan] * len(AVERAGES))
     nulls_since: list[int] = field(default_factory=lambda: [0] * len(AVERAGES))
 
-    def extend(self, close: np.ndarray, ticker: np.ndarray) -> dict[str, np.ndarray]:
-        """``AVERAGES`` for further closes. ``ticker`` numbers ascend; 0 is the one seen last."""
+    def extend(
+        self, close: np.ndarray, ticker: np.ndarray, seeds: pa.StructArray | None = None
+    ) -> dict[str, np.ndarray]:
+        """``AVERAGES`` for further closes. ``ticker`` numbers ascend; 0 is the one seen last.
+
+        Where a row has ``seeds``, they replace the series' inputs. A series starts at its first
+        input, so seeding a stored level, and nulls before it, continues from that level.
+        """
         continues = np.diff(ticker, prepend=0) == 0
         change = np.where(continues, np.diff(close, prepend=self.last_close), np.nan)
         self.last_close = float(close[-1])
-        inputs = {
-            "ema12": close,
-            "ema26": close,
-            "avg_gain": np.maximum(change, 0),
-            "avg_loss": np.abs(np.minimum(change, 0)),
-        }
-        averages = {name: self._smooth(name, values, ticker) for name, values in inputs.items()}
-        macd = averages["ema12"] - averages["ema26"]
-        return {**averages, "macd_sig": self._smooth("macd_sig", macd, ticker)}
-
-    def _smooth(self, name: str, values: np.ndarray, ticker: np.ndarray) -> np.ndarray:
+
+        def smooth(name: str, values: np.ndarray) -> np.ndarray:
+            if seeds is not None:
+                values = np.where(seeds.is_valid(), seeds.field(name), values)
+            return self._continued(name, values, ticker)
+
+        fast, slow = smooth("ema12", close), smooth("ema26", close)
+        gain = smooth("avg_gain", np.maximum(change, 0))
+        loss = smooth("avg_loss", np.abs(np.minimum(change, 0)))
+        return dict(zip(AVERAGES, (fast, slow, gain, loss, smooth("macd_sig", fast - slow))))
+
+    def _continued(self, name: str, values: np.ndarray, ticker: np.ndarray) -> np.ndarray:
         i = AVERAGES.index(name)
         # Starting from the last level and the nulls after it continues the recursion exactly.
         resumed = np.concatenate([[self.levels[i]], np.full(self.nulls_since[i], np.nan), values])
@@ -69,6 +76,7 @@ def smooth_partition(
         numbers = numbers + (tickers[0].as_py() != last_ticker)
         last_ticker = tickers[-1].as_py()
         close = bars["close"].to_numpy(zero_copy_only=False).astype(float)
-        for name, values in smoother.extend(close, numbers).items():
+        seeds = bars["seeds"] if "seeds" in bars.column_names else None
+        for name, values in smoother.extend(close, numbers, seeds).items():
             bars = bars.append_column(name, pa.array(values, from_pandas=True))
         yield bars

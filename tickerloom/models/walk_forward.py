@@ -94,10 +94,10 @@ class WalkForward:
 
     def fit_each(self, work: Sequence[tuple[ModelSettings, Fold]]) -> Iterator[FoldResult]:
         """Fit several models at a time, each on the whole cluster, and yield them in order."""
-        in_callers_job_group = inheritable_thread_target(self.rows.sparkSession)
-        pool = ThreadPoolExecutor(self._concurrent_fits)
+        spark, pool = self.rows.sparkSession, ThreadPoolExecutor(self._concurrent_fits)
         try:
-            pending = [pool.submit(in_callers_job_group(self.fit), *task) for task in work]
+            # Each fit gets its own copy of the caller's job group and other local properties.
+            pending = [pool.submit(inheritable_thread_target(spark)(self.fit), *w) for w in work]
             for future in pending:
                 yield future.result()
         finally:

@@ -55,7 +55,7 @@ def validate(feed: DataFrame) -> DataFrame:
     problem = F.coalesce("problem", F.when(F.col("_accepted").isNull(), "superseded"))
     return (
         with_faults(feed.distinct())
-        .join(winners, "fetch_id", "left")
+        .join(winners.hint("merge"), "fetch_id", "left")
         .withColumn("problem", problem)
         .drop("_accepted")
     )

@@ -13,13 +13,16 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tickerloom.functions.numbers import floor_at_zero, relative_change, snap_to_zero
 from tickerloom.functions.smoothing import AVERAGES, smooth_partition
 from tickerloom.operators.bars import history
+from tickerloom.operators.partitioning import lookup_join
 from tickerloom.schemas import BAR_KEY, PRICE_FEATURES
 from tickerloom.settings import Periods, PortfolioRules
+from tickerloom.workspace import materialize
 
 # Added to the average loss so that RSI exists without any loss; a flat series gives 0.
 RSI_EPSILON = 1e-12
 INPUTS = (*BAR_KEY, "high", "low", "close", "volume")
 LOOKBACKS = ("ma20", "std20", "atr14", "previous_close", "previous_volume")
+RESUME_TYPE = f"struct<window_start: date, {', '.join(f'{name}: double' for name in AVERAGES)}>"
 
 
 def _over_full_window(aggregate, value: Column, bars: int) -> Column:
@@ -134,6 +137,49 @@ def price_features(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
     return with_price_features(bars.select(*INPUTS), periods).select(*BAR_KEY, *PRICE_FEATURES)
 
 
+def resumable_features(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """Add the price features, and as ``resume`` what it takes to continue from each row.
+
+    That is the smoothed levels and the date on which the row's longest window starts. It is null
+    unless that window has every close and volume, since nulls reach back further.
+    """
+    longest = max(periods.band, periods.average_range)
+    complete_on = F.when(F.isnotnull("close") & F.isnotnull("volume"), F.col("date"))
+    windowed = with_lookbacks(bars.repartition("ticker"), periods).withColumn(
+        "window_start", _over_full_window(F.min, complete_on, longest)
+    )
+    resume = F.when(F.isnotnull("window_start"), F.struct("window_start", *AVERAGES))
+    marked = _smoothed(windowed, periods).withColumn("resume", resume).drop("window_start")
+    return to_price_features(marked, periods)
+
+
+def resumed_features(
+    bars: DataFrame, since: DataFrame, earlier: DataFrame, periods: Periods = Periods()
+) -> DataFrame:
+    """The ``resumable_features`` of the bars from each ticker's date in ``since`` on.
+
+    A ticker continues from its last resumable row in ``earlier`` before that date, so only its
+    recent bars are shuffled and smoothed. One without such a row starts from its first bar.
+    """
+    since = since.select("ticker", F.col("date").alias("_since"))
+    last_rows = (
+        lookup_join(earlier, since, ["ticker"], "inner")
+        .where((F.col("date") < F.col("_since")) & F.isnotnull("resume"))
+        .groupBy("ticker")
+        .agg(F.max("date").alias("_on"), F.max_by("resume", "date").alias("_from"))
+    )
+    starts = materialize(since.join(last_rows, "ticker", "left"))
+    levels = [F.when(F.col("date") == F.col("_on"), F.col("_from")[n]).alias(n) for n in AVERAGES]
+    seeds = F.when(F.col("date") <= F.col("_on"), F.struct(*levels)).alias("seeds")
+    needed = (
+        lookup_join(bars, starts, ["ticker"], "inner")
+        .where(F.isnull("_on") | (F.col("date") >= F.col("_from.window_start")))
+        .select(*INPUTS, "_since", seeds)
+    )
+    revised = resumable_features(needed, periods).where(F.col("date") >= F.col("_since"))
+    return revised.drop("_since", "seeds")
+
+
 def with_tradability(
     bars: DataFrame, rules: PortfolioRules = PortfolioRules(), periods: Periods = Periods()
 ) -> DataFrame:

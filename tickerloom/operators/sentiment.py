@@ -109,18 +109,24 @@ def match_terms(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per article and lexicon entry that it hits, with ``polarity, term, weight, hits``."""
     found = lexicon.find_hits(articles)
     carried = [name for name in found.columns if name != "hits"]
-    terms = F.col("hits.term")
-    occurrences = F.size(terms) - F.size(F.array_remove(terms, F.col("_hit.term")))
-    lists = [
-        F.struct(F.lit(p).alias("polarity"), F.col("_hit")[p].alias("weight")) for p in POLARITIES
-    ]
-    return (
-        found.withColumn("_hit", F.explode(F.array_distinct("hits")))
-        .withColumn("hits", occurrences.cast("bigint"))
-        .select(*carried, "_hit.term", "hits", F.inline(F.array(*lists)))
-        .where(F.col("weight").isNotNull())
-        .select(*carried, "polarity", "term", "weight", "hits")
-    )
+
+    # Sorted, an article's hits form one run per term, so they are counted without a shuffle.
+    def run_end(hit: Column, i: Column) -> Column:
+        return F.when(~hit["term"].eqNullSafe(F.get("_sorted", i + 1)["term"]), i)
+
+    def entries(end: Column, run: Column) -> Column:
+        hit, before = F.get("_sorted", end), F.coalesce(F.get("_ends", run - 1), F.lit(-1))
+        term, count = hit["term"].alias("term"), (end - before).cast("bigint").alias("hits")
+        per_list = [
+            F.struct(F.lit(name).alias("polarity"), term, hit[name].alias("weight"), count)
+            for name in POLARITIES
+        ]
+        return F.array(*per_list)
+
+    ordered = computed_once(found, _sorted=F.sort_array("hits"))
+    runs = computed_once(ordered, _ends=F.array_compact(F.transform("_sorted", run_end)))
+    matches = runs.select(*carried, F.inline(F.flatten(F.transform("_ends", entries))))
+    return matches.where(F.col("weight").isNotNull())
 
 
 def score(articles: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -39,7 +39,7 @@ def refresh_indicators(spark: SparkSession, data_dir: str, output: str | None =
     stored.rebuild(history.read())
     changed = history.merge_feed(tables["feed_bars"], Quarantine(spark, f"{output}/quarantine"))
     stored.refresh(history.read(), changed)
-    return stored.read()
+    return stored.features()
 
 
 def label_net_return(spark: SparkSession, data_dir: str, costs: Costs = Costs()) -> DataFrame:

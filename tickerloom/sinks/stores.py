@@ -4,7 +4,7 @@ Every update can be repeated: applying the same batch again leaves the table as
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import differs
 from tickerloom.functions.times import Day, wall_clock
 from tickerloom.operators import feed, indicators, news_features
-from tickerloom.operators.bars import unique_bars
+from tickerloom.operators.bars import join_ticker_days, unique_bars
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import (
     BAR_KEY,
@@ -30,6 +30,8 @@ from tickerloom.sinks.keyed_table import KeyedTable
 from tickerloom.workspace import materialize
 
 TONE_FEATURES = ("sent_mean", "sent_pos_ratio", "sent_std")
+# How far before a change a stored row to continue from is looked for. This affects only speed.
+_RESUME_SEARCH = timedelta(days=45)
 
 
 def _any_differs(left: Column, right: Column, names: Sequence[str]) -> Column:
@@ -61,12 +63,12 @@ class NewsFeatureStore(KeyedTable):
         """
         revised = news_features.daily_features(articles, lexicon, market_close)
         old, new = F.col("old"), F.col("new")
-        changed = materialize(
-            self.read()
-            .select(*BAR_KEY, F.struct(*NEWS_FEATURES).alias("old"))
-            .join(revised.select(*BAR_KEY, F.struct(*NEWS_FEATURES).alias("new")), BAR_KEY)
-            .where(_any_differs(old, new, NEWS_FEATURES))
-        )
+        sides = [
+            daily.select(*BAR_KEY, F.struct(*NEWS_FEATURES).alias(age))
+            for daily, age in ((self.read(), "old"), (revised, "new"))
+        ]
+        compared = join_ticker_days(*sides, "inner")
+        changed = materialize(compared.where(_any_differs(old, new, NEWS_FEATURES)))
         self.update(changed.select(*BAR_KEY, "new.*"), run_time)
         both = [F.col(age)[n].alias(f"{age}_{n}") for n in TONE_FEATURES for age in ("old", "new")]
         return changed.where(_any_differs(old, new, TONE_FEATURES)).select(*BAR_KEY, *both)
@@ -125,29 +127,34 @@ class PriceStore(KeyedTable):
         """
         checked = materialize(feed.validate(fetched))
         accepted = checked.where(F.col("problem").isNull())
-        quarantine.upsert(checked.where(F.col("problem").isNotNull()))
+        quarantine.upsert(checked.where(F.col("problem").isNotNull()), known_unique=True)
         self.upsert(accepted.withColumn("source", F.lit("feed")), known_unique=True)
         return accepted
 
 
 class IndicatorStore(KeyedTable):
-    """The eight price features of every bar."""
+    """The eight price features of every bar, with what it takes to continue from each."""
 
-    schema = f"{BAR_KEY_DDL}, {PRICE_FEATURES_DDL}"
+    schema = f"{BAR_KEY_DDL}, {PRICE_FEATURES_DDL}, resume {indicators.RESUME_TYPE}"
     key = BAR_KEY
 
+    def features(self, start: Day | None = None, end: Day | None = None) -> DataFrame:
+        return self.read(start, end).drop("resume")
+
     def rebuild(self, bars: DataFrame, periods: Periods = Periods()) -> None:
         """Store the features of all of ``bars``, which must be unique."""
-        self.upsert(indicators.price_features(bars, periods), known_unique=True)
+        rows = indicators.resumable_features(bars.select(*indicators.INPUTS), periods)
+        self.upsert(rows, known_unique=True)
 
     def refresh(self, bars: DataFrame, changed: DataFrame, periods: Periods = Periods()) -> None:
         """Catch up with ``bars``, of which those in ``changed`` are new or corrected.
 
-        Smoothing has no limit on its lookback, so the changed tickers are computed from their
-        first bar. Only their rows from the earliest change on are upserted.
+        Only the rows from each ticker's earliest change on are upserted. They continue from stored
+        ones, so ``periods`` must be those of the last rebuild.
         """
-        since = changed.groupBy("ticker").agg(F.min("date").alias("_since"))
-        # The indicators need the bars shuffled by ticker anyway, so this join adds no shuffle.
-        affected = bars.select(*indicators.INPUTS).join(since.hint("shuffle_hash"), "ticker")
-        revised = indicators.with_price_features(affected, periods)
-        self.upsert(revised.where(F.col("date") >= F.col("_since")), known_unique=True)
+        since = materialize(changed.groupBy("ticker").agg(F.min("date").alias("date")))
+        first, last = since.agg(F.min("date"), F.max("date")).first()
+        if first is not None:
+            earlier = self.read(first - _RESUME_SEARCH, last)
+            revised = indicators.resumed_features(bars, since, earlier, periods)
+            self.upsert(revised, known_unique=True)

@@ -1,5 +1,6 @@
 """Small-file operations on any file system that Spark can reach."""
 
+import copy
 import re
 import uuid
 
@@ -24,8 +25,8 @@ class Location:
         return self._at(self._hadoop.Path(self._path, name))
 
     def _at(self, path) -> "Location":
-        other = object.__new__(Location)
-        vars(other).update(vars(self), _path=path)
+        other = copy.copy(self)
+        other._path = path
         return other
 
     @property
@@ -73,9 +74,19 @@ class Location:
 
     def rename_to(self, target: "Location", replace: bool = False) -> None:
         """Give this file its final name; an existing file is replaced only if ``replace``."""
+        if not target.exists():
+            if not self._fs.rename(self._path, target._path):
+                raise OSError(f"cannot rename {self} to {target}")
+        elif replace:
+            self._rename_over(target)
+        else:
+            raise FileExistsError(f"{target} already exists")
+
+    def _rename_over(self, target: "Location") -> None:
+        # Only Hadoop's FileContext can replace a file in one step.
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE if replace else rename.NONE
+        options[0] = rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._path.toUri(), self._conf)
         context.rename(self._path, target._path, options)
 
