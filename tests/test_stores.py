@@ -82,6 +82,13 @@ def test_null_and_repeated_keys_are_refused(spark, stored, batch):
     assert_rows(stored.read(), before)
 
 
+def test_a_first_load_is_refused_for_a_null_key_too(spark, tmp_path):
+    store = Values(spark, tmp_path)
+    with pytest.raises(BadKeyError):
+        store.upsert(values(spark, ("A", day(0), 1), (None, day(0), 1)), known_unique=True)
+    assert store.read().isEmpty()
+
+
 def test_a_batch_must_have_every_column(spark, stored):
     with pytest.raises(MissingColumnsError, match="value"):
         stored.upsert(values(spark).drop("value"))

@@ -1,6 +1,7 @@
 """Whatever the batches, order or stops, a drained stream equals its batch job."""
 
 import random
+import shutil
 from datetime import datetime
 
 import pyarrow as pa
@@ -84,11 +85,22 @@ def test_files_landing_in_a_tree_are_loaded_once(spark, tmp_path):
     assert_rows(stored.rejects, [r for r in odd_archive.REJECTS if odd_archive.FILES[r[0]]])
 
 
-def test_article_signals(spark, tables, tmp_path):
-    inbox, lexicon = Inbox(tables, "news_articles", tmp_path), tables.lexicon()
+@pytest.mark.parametrize("inline_terms", [1_000, 0])
+def test_article_signals(spark, tables, tmp_path, inline_terms):
+    inbox = Inbox(tables, "news_articles", tmp_path)
+    lexicon = Lexicon(tables["lexicon"], inline_terms)
     while inbox.deliver():
         drain(news.publish_signals(inbox.stream, lexicon, tmp_path / "out", tmp_path / "log"))
-    published = spark.read.schema(news.ARTICLE_SIGNALS_SCHEMA).parquet(str(tmp_path / "out"))
+    # A copy of the checkpoint without its last commit is what a stop during that batch leaves.
+    shutil.copytree(
+        tmp_path / "log",
+        tmp_path / "stopped",
+        ignore=lambda folder, names: ["2", ".2.crc"] if folder.endswith("commits") else [],
+    )
+    resumed = news.publish_signals(inbox.stream, lexicon, tmp_path / "out", tmp_path / "stopped")
+    drain(resumed)
+    assert resumed.recentProgress[0]["batchId"] == 2
+    published = news.read_signals(spark, tmp_path / "out")
     assert_rows(published, tables.scored_articles().where("has_signal").select(*published.columns))
 
 

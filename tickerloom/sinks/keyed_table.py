@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ Merge = Callable[[Column, Column], Mapping[str, Column]]
 Condition = Callable[[Column, Column], Column]
 # How much of an ISO date names a period.
 _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
+# Stands for the period of a row with a null in its key.
+_NO_KEY = "none"
 
 
 @dataclass
@@ -83,22 +86,11 @@ class KeyedTable:
         ``marks`` record progress, such as a batch number, in the same step as the rows. A batch
         that is ``known_unique``, such as an aggregate by key, is spared the shuffle of its keys.
         """
-        manifest = self._manifest()
-        with materialized_for_now(self._typed(batch)) as rows:
-            periods = self._checked_periods(rows, manifest, known_unique)
-            if not periods.isdisjoint(manifest.folders):
-                rows = self._merged(self._read_periods(manifest, periods), rows, merge, only_if)
-            self._commit(manifest, rows, periods, marks)
+        self._apply(batch, partial(self._merged, merge=merge, only_if=only_if), known_unique, marks)
 
     def replace_dates(self, batch: DataFrame, known_unique: bool = False) -> None:
         """Store the batch in place of all rows of the dates that occur in it."""
-        manifest = self._manifest()
-        with materialized_for_now(self._typed(batch)) as rows:
-            periods = self._checked_periods(rows, manifest, known_unique)
-            one_row_per_date = F.broadcast(rows.select(self.date_column).distinct())
-            stored = self._read_periods(manifest, periods)
-            kept = stored.join(one_row_per_date, self.date_column, "left_anti")
-            self._commit(manifest, rows.unionByName(kept), periods, None)
+        self._apply(batch, self._with_dates_replaced, known_unique)
 
     def mark(self, name: str) -> int | None:
         """The progress that an earlier upsert recorded under ``name``."""
@@ -109,16 +101,15 @@ class KeyedTable:
 
         Call it while no writer is running, since an unfinished write is listed too.
         """
-        written = {
-            f"{write}/{name}"
-            for write in self._root.names()
-            if write.startswith("write-")
-            for name in (self._root / write).names()
-            if name.startswith("period=")
-        }
+        writes = [name for name in self._root.names() if name.startswith("write-")]
+        written = {folder for write in writes for folder in self._periods_in(write).values()}
         unused = sorted(written.difference(self._manifest().folders.values()))
         return [str(self._root / name) for name in (*unused, *self._manifest_names()[:-1])]
 
+    def _periods_in(self, write: str) -> dict[str, str]:
+        names = [name for name in (self._root / write).names() if name.startswith("period=")]
+        return {name.removeprefix("period="): f"{write}/{name}" for name in names}
+
     def _manifest_names(self) -> list[str]:
         names = (self._root / "manifests").names()
         return sorted(f"manifests/{name}" for name in names if name.endswith(".json"))
@@ -131,7 +122,9 @@ class KeyedTable:
 
     def _period_of_row(self, manifest: _Manifest) -> Column:
         day = F.col(self.date_column).cast("date").cast("string")
-        return day.substr(1, _PERIOD_LENGTHS[manifest.period]).alias("period")
+        period = day.substr(1, _PERIOD_LENGTHS[manifest.period])
+        lacks_key = F.greatest(*map(F.isnull, (*self.key, self.date_column)))
+        return F.when(lacks_key, _NO_KEY).otherwise(period).alias("period")
 
     def _read_periods(self, manifest: _Manifest, periods: Collection[str]) -> DataFrame:
         root = self._root.pattern
@@ -141,25 +134,39 @@ class KeyedTable:
         reader = self.spark.read.schema(self._fields).option("recursiveFileLookup", "true")
         return reader.parquet(*folders)
 
+    def _apply(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        known_unique: bool,
+        marks: Mapping[str, int] | None = None,
+    ) -> None:
+        """Store ``combine(stored, batch)`` in place of the periods that the batch touches."""
+        manifest = self._manifest()
+        if known_unique and not manifest.folders:
+            # With nothing to check or combine, a first load is read once and needs no checkpoint.
+            self._commit(manifest, self._typed(batch), marks)
+            return
+        with materialized_for_now(self._typed(batch)) as rows:
+            periods = self._checked_periods(rows, manifest, known_unique)
+            if not periods.isdisjoint(manifest.folders):
+                rows = combine(self._read_periods(manifest, periods), rows)
+            self._commit(manifest, rows, marks)
+
     def _checked_periods(self, rows: DataFrame, manifest: _Manifest, unique: bool) -> set[str]:
         """The periods that a batch touches, provided that its keys are sound."""
         keys = rows.select(*self.key, self._period_of_row(manifest))
         if unique:
-            counted = keys.withColumn("count", F.lit(1))
+            found = keys.select("period", F.lit(1).alias("copies")).distinct().collect()
         else:
             counted = keys.groupBy(*keys.columns).count()
-        is_null = F.greatest(*map(F.isnull, keys.columns))
-        per_period = (
-            counted.groupBy("period")
-            .agg(F.count_if(is_null), F.count_if(F.col("count") > 1))
-            .collect()
-        )
-        n_null, n_repeated = (sum(row[i] for row in per_period) for i in (1, 2))
-        if n_null or n_repeated:
-            raise BadKeyError(
-                f"batch has {n_null} null and {n_repeated} repeated values of key {list(self.key)}"
-            )
-        return {row["period"] for row in per_period}
+            found = counted.groupBy("period").agg(F.max("count").alias("copies")).collect()
+        if any(row["period"] == _NO_KEY or row["copies"] > 1 for row in found):
+            raise self._refusal()
+        return {row["period"] for row in found}
+
+    def _refusal(self) -> BadKeyError:
+        return BadKeyError(f"batch for {self._root} has a null or repeated key {list(self.key)}")
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self._fields.names, f"batch for {self._root}")
@@ -183,27 +190,24 @@ class KeyedTable:
         both = packed(stored, "_stored").join(packed(batch, "_incoming"), list(self.key), "full")
         return self._typed(both.withColumn("_row", resolved).select(*self.key, "_row.*"))
 
-    def _commit(
-        self,
-        manifest: _Manifest,
-        rows: DataFrame,
-        periods: Collection[str],
-        marks: Mapping[str, int] | None,
-    ) -> None:
-        if not periods and not marks:
-            return
+    def _with_dates_replaced(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        one_row_per_date = F.broadcast(batch.select(self.date_column).distinct())
+        return batch.unionByName(stored.join(one_row_per_date, self.date_column, "left_anti"))
+
+    def _commit(self, manifest: _Manifest, rows: DataFrame, marks: Mapping | None) -> None:
         write = f"write-{uuid.uuid4().hex}"
-        if periods:
-            # Rebalancing splits a large period over tasks, and gathers a small one in one file.
-            (
-                rows.select("*", self._period_of_row(manifest))
-                .hint("rebalance", "period")
-                .sortWithinPartitions("period", self.date_column, *self.key)
-                .write.partitionBy("period")
-                .parquet(str(self._root / write))
-            )
+        # Rebalancing splits a large period over tasks, and gathers a small one in one file.
+        laid_out = (
+            rows.select("*", self._period_of_row(manifest))
+            .hint("rebalance", "period")
+            .sortWithinPartitions("period", self.date_column, *self.key)
+        )
+        laid_out.write.partitionBy("period").parquet(str(self._root / write))
+        written = self._periods_in(write)
+        if _NO_KEY in written:
+            raise self._refusal()
         manifest.version += 1
-        manifest.folders.update({period: f"{write}/period={period}" for period in periods})
+        manifest.folders.update(written)
         manifest.marks.update(marks or {})
         target = self._root / f"manifests/{manifest.version:012d}.json"
         target.create_text(json.dumps(asdict(manifest), indent=1, sort_keys=True))

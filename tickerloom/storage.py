@@ -73,7 +73,7 @@ class Location:
         draft.rename_to(self)
 
     def rename_to(self, target: "Location", replace: bool = False) -> None:
-        """Give this file its final name; an existing file is replaced only if ``replace``."""
+        """Give this its final name; an existing file is replaced only if ``replace``."""
         if not target.exists():
             if not self._fs.rename(self._path, target._path):
                 raise OSError(f"cannot rename {self} to {target}")

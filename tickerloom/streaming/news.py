@@ -1,6 +1,6 @@
 """News as it arrives: files into articles, articles into signals and daily features."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.times import Day
@@ -13,10 +13,15 @@ from tickerloom.sinks.keyed_table import KeyedTable
 from tickerloom.sources import news_archive
 from tickerloom.streaming import running
 
-ARTICLE_SIGNALS_SCHEMA = (
-    "article_id bigint, ticker string, date_time timestamp_ntz, date date, "
-    "pos_hits bigint, neg_hits bigint, sent_score double"
-)
+_SIGNAL_TYPES = {
+    "article_id": "bigint",
+    "ticker": "string",
+    "date_time": "timestamp_ntz",
+    "date": "date",
+    "pos_hits": "bigint",
+    "neg_hits": "bigint",
+    "sent_score": "double",
+}
 
 
 class LiveNewsFeatures(KeyedTable):
@@ -50,15 +55,25 @@ def publish_signals(
     market_close: str = MARKET_CLOSE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the articles that hit the lexicon, with their score and the session they bear on."""
-    if not lexicon.is_inline:
-        raise ValueError("scoring row by row needs the whole lexicon inline; raise inline_terms")
-    signals = (
-        news_features.scored_sessions(articles, lexicon, market_close)
-        .where("has_signal")
-        .select("article_id", "ticker", "date_time", "date", "pos_hits", "neg_hits", "sent_score")
-    )
-    return running.append_to(signals, path, checkpoint, every)
+    """Append the articles that hit the lexicon, with their score and the session they bear on.
+
+    A lexicon too large to inline is joined, which needs an aggregate and so is done per batch.
+    Use a new ``path`` when a lexicon crosses that size.
+    """
+
+    def signals(arrived: DataFrame) -> DataFrame:
+        scored = news_features.scored_sessions(arrived, lexicon, market_close)
+        return scored.where("has_signal").select(*_SIGNAL_TYPES)
+
+    if lexicon.is_inline:
+        return running.append_to(signals(articles), path, checkpoint, every)
+    return running.append_per_batch(articles, signals, path, checkpoint, every)
+
+
+def read_signals(spark: SparkSession, path: str) -> DataFrame:
+    """What ``publish_signals`` has stored so far."""
+    schema = ", ".join(map(" ".join, _SIGNAL_TYPES.items()))
+    return spark.read.schema(schema).parquet(str(path)).select(*_SIGNAL_TYPES)
 
 
 def maintain_features(

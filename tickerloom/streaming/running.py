@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerloom.sinks.keyed_table import KeyedTable, Merge
+from tickerloom.storage import Location
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -28,6 +29,28 @@ def for_each_batch(
     return _start(rows.writeStream.foreachBatch(handle), checkpoint, every)
 
 
+def append_per_batch(
+    rows: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    path: str,
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Like ``append_to``, for a ``transform`` that only batches support.
+
+    A batch's folder takes its name once it is complete, so a repeated batch is recognised.
+    """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        folder = Location(batch.sparkSession, path) / f"batch={number}"
+        if not folder.exists():
+            staging = folder.scratch_sibling()
+            transform(batch).write.parquet(str(staging))
+            staging.rename_to(folder)
+
+    return for_each_batch(rows, handle, checkpoint, every)
+
+
 def accumulate_in(
     rows: DataFrame,
     reduce_batch: Callable[[DataFrame], DataFrame],
