@@ -1,8 +1,11 @@
 """Price sources, failover and feed checks. The files and bars here are made up for the tests."""
 
+import uuid
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     NAN,
@@ -117,21 +120,33 @@ def extract(spark):
     return table(spark, "ohlcv_daily", rows)
 
 
-def test_jdbc_reads_in_parallel_and_pushes_the_bounds_down(spark, extract, tmp_path):
-    # The database is embedded in this process and lives in memory; it opens no port.
+@pytest.fixture
+def url(spark, tmp_path):
+    """A database that is embedded in this process and lives in memory; it opens no port."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:prices;create=true"
-    database.export(extract, url, "ohlcv_daily", {"createTableColumnTypes": "code VARCHAR(16)"})
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.mark.parametrize("date_type", ["date", "timestamp_ntz"])
+def test_jdbc_reads_in_parallel_and_limits_dates_at_the_source(spark, extract, url, date_type):
+    stored = extract.withColumn("trade_date", extract["trade_date"].cast(date_type))
+    database.export(stored, url, "ohlcv_daily", {"createTableColumnTypes": "code VARCHAR(16)"})
     source = JdbcPrices(url, connections=4)
     assert_rows(source.read(spark), extract)
-    bounded = source.read(spark, day(10), day(29))
-    assert bounded.count() == 40 and bounded.rdd.getNumPartitions() == 4
-    assert "GreaterThanOrEqual(trade_date" in plan_of(bounded)
+    assert source.read(spark, day(10), day(29)).count() == 40
+    scan = source.scan(spark, day(10), day(29))
+    assert rows_of(scan.groupBy(F.spark_partition_id()).count().select("count")) == [(10,)] * 4
     assert source.read(spark, start=day(100)).isEmpty()
     with pytest.raises(MissingColumnsError, match="'day', 'ticker'"):
         JdbcPrices(url, columns={"date": "day"}).read(spark)
 
 
+def test_exported_signals_come_back_unchanged(spark, tiny_dir, url):
+    signals = Tables(spark, tiny_dir)["signals"]
+    database.export(signals, url, "signals")
+    assert_rows(spark.read.jdbc(url, "signals", properties={"preferTimestampNTZ": "true"}), signals)
+
+
 def test_database_job_pushes_the_bounds_down_and_sorts(spark, tiny_dir):
     loaded = price_jobs.load_prices_database(spark, tiny_dir)
     assert "GreaterThanOrEqual(trade_date" in plan_of(loaded)
@@ -139,6 +154,16 @@ def test_database_job_pushes_the_bounds_down_and_sorts(spark, tiny_dir):
     assert keys == sorted(keys)
 
 
+def test_the_table_and_its_columns_come_from_configuration(spark, extract, url, tmp_path):
+    config = Path(__file__).parents[1] / "examples" / "price_table.yml"
+    renamed = extract.withColumnsRenamed({"trade_date": "session_day", "code": "symbol"})
+    renamed.write.parquet(str(tmp_path / "daily_bars.parquet"))
+    database.export(renamed, url, "daily_bars")
+    for jdbc_url in (None, url):
+        loaded = price_jobs.load_prices_database(spark, tmp_path, None, None, config, jdbc_url)
+        assert_rows(loaded, extract)
+
+
 def test_failover(spark, extract, tmp_path):
     extract.write.parquet(str(tmp_path / "database"))
     (tmp_path / "corrupt").write_bytes(b"not Parquet")

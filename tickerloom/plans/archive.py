@@ -28,11 +28,19 @@ def detect_news_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_news_corpus(
-    spark: SparkSession, data_dir: str, ingest_date: Day = INGEST_DATE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    ingest_date: Day = INGEST_DATE,
+    output: str | None = None,
+    tree: str | None = None,
 ) -> DataFrame:
-    """Store the archive's articles and its rejected files, and give the articles by time."""
+    """Store the archive's articles and its rejected files, and give the articles by time.
+
+    The archive is the table of files, or the folder ``tree``.
+    """
     tables = Tables(spark, data_dir)
-    unpacked = news_archive.unpack(tables["news_files"], tables["folder_map"], ingest_date)
+    files = news_archive.read_tree(spark, tree) if tree else tables["news_files"]
+    unpacked = news_archive.unpack(files, tables["folder_map"], ingest_date)
     stored = landing.write_news(unpacked, output or new_folder(spark, "news-corpus"))
     return stored.articles.orderBy("date_time", "path", "row_no")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators import metrics, news_features, training_set
 from tickerloom.operators.bars import conform, unique_bars
 from tickerloom.operators.sentiment import Lexicon
-from tickerloom.settings import Costs
+from tickerloom.settings import MARKET_CLOSE, Costs
 from tickerloom.sources.prices import DATABASE_COLUMNS, DATABASE_TABLE, AcceptedFeed, StoredPrices
 from tickerloom.sources.tables import read_table, table_path
 from tickerloom.strategy import Inputs
@@ -46,8 +46,8 @@ class Tables:
     def scored_articles(self) -> DataFrame:
         return news_features.scored_sessions(self["news_articles"], self.lexicon())
 
-    def daily_news(self) -> DataFrame:
-        return news_features.daily_features(self["news_articles"], self.lexicon())
+    def daily_news(self, market_close: str = MARKET_CLOSE) -> DataFrame:
+        return news_features.daily_features(self["news_articles"], self.lexicon(), market_close)
 
     def panel(self) -> DataFrame:
         """The bars with the features of the crawled articles."""

@@ -9,6 +9,7 @@ from tickerloom.functions.times import wall_clock
 from tickerloom.operators import news_features, news_reports, sentiment
 from tickerloom.plans.inputs import Tables
 from tickerloom.schemas import BAR_KEY
+from tickerloom.settings import MARKET_CLOSE
 from tickerloom.sinks.stores import NewsFeatureStore
 from tickerloom.sources.tables import read_table
 from tickerloom.workspace import materialize, new_folder
@@ -35,9 +36,11 @@ def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.score(_texts(tables), tables.lexicon()).drop("has_title")
 
 
-def news_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_daily_features(
+    spark: SparkSession, data_dir: str, market_close: str = MARKET_CLOSE
+) -> DataFrame:
     """The seven news features per ticker and session date."""
-    return Tables(spark, data_dir).daily_news()
+    return Tables(spark, data_dir).daily_news(market_close)
 
 
 def point_in_time_news_features(spark: SparkSession, data_dir: str) -> DataFrame:

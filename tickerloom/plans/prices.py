@@ -1,6 +1,7 @@
 """Loading, checking and reconciling daily bars."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tickerloom.operators import bars, feed
 from tickerloom.plans.inputs import Tables
 from tickerloom.sinks import landing
 from tickerloom.sinks.stores import PriceStore, Quarantine
-from tickerloom.sources import price_exports, prices
+from tickerloom.sources import config_files, price_exports, prices
 from tickerloom.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -25,12 +26,17 @@ def load_prices_csv(
     start: Day | None = LOAD_START,
     end: Day | None = LOAD_END,
     report: str | None = None,
+    tree: str | None = None,
 ) -> DataFrame:
     """The bars of each export's preferred CSV file, by ticker and date.
 
-    Exports without a price file and files that lack columns are listed in the table ``report``.
+    The exports are those of the table, or those in the folder ``tree``. Exports without a price
+    file and files that lack columns are listed in the table ``report``.
     """
-    exports = price_exports.from_table(Tables(spark, data_dir)["price_files"], start, end)
+    if tree:
+        exports = price_exports.from_tree(spark, tree, start, end)
+    else:
+        exports = price_exports.from_table(Tables(spark, data_dir)["price_files"], start, end)
     report = report or new_folder(spark, "refused-exports")
     exports.problems.write.parquet(report)
     log.info("refused price exports are listed in %s", report)
@@ -39,10 +45,25 @@ def load_prices_csv(
 
 
 def load_prices_database(
-    spark: SparkSession, data_dir: str, start: Day | None = LOAD_START, end: Day | None = LOAD_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Day | None = LOAD_START,
+    end: Day | None = LOAD_END,
+    config: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The price database's rows under the common column names, by ticker and date."""
-    return Tables(spark, data_dir).database().read(spark, start, end).orderBy("ticker", "date")
+    """The price table's rows under the common column names, by ticker and date.
+
+    The YAML file ``config`` names the table and maps its columns. The table is read from the
+    database at ``jdbc_url`` if that is given, else from its extract in ``data_dir``.
+    """
+    table, columns = config_files.read_price_table(spark, config)
+    if jdbc_url:
+        source = prices.JdbcPrices(jdbc_url, table, columns, jdbc_options or {})
+    else:
+        source = prices.StoredPrices(Tables(spark, data_dir).path(table), columns)
+    return source.read(spark, start, end).orderBy("ticker", "date")
 
 
 def collect_prices(spark: SparkSession, data_dir: str, start: Day = "2024-08-01") -> DataFrame:

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +15,7 @@ from tickerloom.errors import MissingColumnsError, NoPriceSourceError
 from tickerloom.functions.times import Day, as_date
 from tickerloom.operators.bars import conform, restrict
 from tickerloom.operators.feed import accepted_bars
+from tickerloom.schemas import BAR_TYPES, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -73,34 +76,33 @@ class JdbcPrices:
     def read(
         self, spark: SparkSession, start: Day | None = None, end: Day | None = None
     ) -> DataFrame:
-        bars = conform(self._load(spark, dbtable=self.table), self.columns)
-        date_column = self.columns.get("date", "date")
-        first, last = self._extent(spark, date_column)
-        if first is not None:
-            # These bounds only balance the tasks; rows are limited by the pushed-down filter.
-            low = max(as_date(first), as_date(start or first))
-            high = max(low, min(as_date(last), as_date(end or last)))
-            in_ranges = self._load(
-                spark,
-                dbtable=self.table,
-                partitionColumn=date_column,
-                lowerBound=str(low),
-                upperBound=str(high),
-                numPartitions=self.connections,
-            )
-            bars = conform(in_ranges, self.columns)
-        return restrict(bars, start, end)
-
-    def _load(self, spark: SparkSession, **options) -> DataFrame:
-        defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
-        settings = {**defaults, **self.options, "url": self.url, **options}
-        return spark.read.format("jdbc").options(**settings).load()
-
-    def _extent(self, spark: SparkSession, column: str):
+        return restrict(conform(self.scan(spark, start, end), self.columns), start, end)
+
+    def scan(self, spark: SparkSession, start: Day | None, end: Day | None) -> DataFrame:
+        """The table under its own column names, split into even ranges of the wanted dates."""
+        whole = self._load(spark, self.table)
+        needed = [self.columns.get(name, name) for name in BAR_TYPES]
+        require_columns(whole, needed, f"table {self.table}")
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        name = dialect.quoteIdentifier(column)
-        query = f"SELECT MIN({name}) AS earliest, MAX({name}) AS latest FROM {self.table}"
-        return self._load(spark, query=query).first()
+        day = dialect.quoteIdentifier(self.columns.get("date", "date"))
+        extent = f"(SELECT MIN({day}) AS earliest, MAX({day}) AS latest FROM {self.table}) extent"
+        first, last = self._load(spark, extent).first()
+        if first is None:
+            return whole
+        low = max(as_date(first), as_date(start or first))
+        n_days = (min(as_date(last), as_date(end or last)) - low).days + 1
+        if n_days < 1:
+            return whole.limit(0)
+        n_ranges = min(self.connections, n_days)
+        midnight = " 00:00:00" if isinstance(first, datetime) else ""
+        offsets = [timedelta(i * n_days // n_ranges) for i in range(n_ranges + 1)]
+        edges = [f"{low + offset}{midnight}" for offset in offsets]
+        ranges = [f"{day} >= '{since}' AND {day} < '{until}'" for since, until in pairwise(edges)]
+        return self._load(spark, self.table, [f"({ranges[0]} OR {day} IS NULL)", *ranges[1:]])
+
+    def _load(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
 
 class CollectedPrices(NamedTuple):
