@@ -104,10 +104,10 @@ def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, stored, mon
         patch.setattr(Location, "rename_to", stop)
         stored.upsert(batch, marks={"job": 1})
     assert_rows(stored.read(), before)
-    assert stored.mark("job") is None
+    assert stored.marks() == {}
     stored.upsert(batch, marks={"job": 1})
     assert_rows(stored.read().select("value"), [(7,), (2,), (3,), (8,)])
-    assert stored.mark("job") == 1
+    assert stored.marks() == {"job": 1}
 
 
 def test_of_two_overlapping_writers_the_later_fails(spark, stored):

@@ -129,6 +129,16 @@ def test_logit_jobs_agree_with_the_exact_minimiser(spark, tiny_dir):
     assert rows_of(published) == [(pytest.approx(lowest, rel=1e-4),)] * 16
 
 
+def test_importances_and_tuning_find_the_last_move_and_the_deeper_forest(spark, data_dir):
+    grove = replace(SAPLINGS, trees=15)
+    importances = models.forest_feature_importance(spark, data_dir, grove)
+    leaders = importances.where("rank = 1").select("fold", "feature")
+    assert importances.count() == 5 * 15
+    assert_rows(leaders, [(fold, "ret1") for fold in range(1, 6)])
+    report = models.tune_model_settings(spark, data_dir, [replace(grove, max_depth=0), grove])
+    assert_rows(report.select("rank", "max_depth"), [(1, 3), (2, 0)])
+
+
 def test_daily_buy_list(spark, data_dir, training_rows, roles):
     picks = models.daily_buy_list(spark, data_dir).toArrow().to_pandas()
     latest = training_rows[training_rows["date"] == roles["date"].max()]

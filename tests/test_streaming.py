@@ -116,6 +116,17 @@ def test_no_article_counts_twice(spark, tables, tmp_path, drain_with_a_stop, inl
     assert_rows(live.features(), tables.daily_news())
 
 
+def test_a_fresh_checkpoint_cannot_count_articles_again(spark, tables, tmp_path):
+    inbox, lexicon = Inbox(tables, "news_articles", tmp_path), tables.lexicon()
+    live = news.LiveNewsFeatures(spark, tmp_path / "out", period="year")
+    inbox.deliver()
+    drain(news.maintain_features(inbox.stream, lexicon, live, tmp_path / "log"))
+    before = live.read()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        drain(news.maintain_features(inbox.stream, lexicon, live, tmp_path / "fresh"))
+    assert_rows(live.read(), before)
+
+
 def test_latest_bars(spark, tables, tmp_path, drain_with_a_stop):
     inbox = Inbox(tables, "feed_bars", tmp_path)
     inbox.pending.append(inbox.pending[0])

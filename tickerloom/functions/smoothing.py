@@ -15,6 +15,8 @@ from tickerloom.functions.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 AVERAGES = ("ema12", "ema26", "avg_gain", "avg_loss", "macd_sig")
+# An optional struct column with a field per average; see ``Smoother.extend``.
+SEEDS = "_seeds"
 
 
 @dataclass
@@ -76,7 +78,7 @@ def smooth_partition(
         numbers = numbers + (tickers[0].as_py() != last_ticker)
         last_ticker = tickers[-1].as_py()
         close = bars["close"].to_numpy(zero_copy_only=False).astype(float)
-        seeds = bars["seeds"] if "seeds" in bars.column_names else None
+        seeds = bars[SEEDS] if SEEDS in bars.column_names else None
         for name, values in smoother.extend(close, numbers, seeds).items():
             bars = bars.append_column(name, pa.array(values, from_pandas=True))
         yield bars

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickerloom.functions.numbers import floor_at_zero, relative_change, snap_to_zero
-from tickerloom.functions.smoothing import AVERAGES, smooth_partition
+from tickerloom.functions.smoothing import AVERAGES, SEEDS, smooth_partition
 from tickerloom.operators.bars import history
 from tickerloom.operators.partitioning import lookup_join
 from tickerloom.schemas import BAR_KEY, PRICE_FEATURES
@@ -170,14 +170,14 @@ def resumed_features(
     )
     starts = materialize(since.join(last_rows, "ticker", "left"))
     levels = [F.when(F.col("date") == F.col("_on"), F.col("_from")[n]).alias(n) for n in AVERAGES]
-    seeds = F.when(F.col("date") <= F.col("_on"), F.struct(*levels)).alias("seeds")
+    seeds = F.when(F.col("date") <= F.col("_on"), F.struct(*levels)).alias(SEEDS)
     needed = (
         lookup_join(bars, starts, ["ticker"], "inner")
         .where(F.isnull("_on") | (F.col("date") >= F.col("_from.window_start")))
         .select(*INPUTS, "_since", seeds)
     )
     revised = resumable_features(needed, periods).where(F.col("date") >= F.col("_since"))
-    return revised.drop("_since", "seeds")
+    return revised.drop("_since", SEEDS)
 
 
 def with_tradability(

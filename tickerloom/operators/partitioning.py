@@ -85,16 +85,9 @@ def running_sums(
         .orderBy("_slice._number")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-        .select(
-            "_slice",
-            F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in sums]).alias(
-                "_offset"
-            ),
-        )
-    )
+    slices = sliced.groupBy("_slice").agg(*[F.sum(term).alias(name) for name, term in sums.items()])
+    offset = F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in sums])
+    offsets = slices.select("_slice", offset.alias("_offset"))
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {
         name: F.sum(value).over(so_far) + F.coalesce(F.col("_offset")[name], F.lit(0))

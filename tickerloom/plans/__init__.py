@@ -1,5 +1,5 @@
 """Ready-made jobs of ``(spark, data_dir)`` over a folder of Parquet tables.
 
-``tickerloom.schemas.TABLES`` lists the tables. Beside each module, a ``*_sql`` module states the
-same results in DuckDB SQL, as an independent definition that the tests compare the jobs with.
+``tickerloom.schemas.TABLES`` lists the tables. Where SQL can state a module's results, a ``*_sql``
+module beside it does so for DuckDB, as an independent definition that the tests compare with.
 """

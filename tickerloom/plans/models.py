@@ -16,7 +16,7 @@ from tickerloom.models import release, studies
 from tickerloom.models.walk_forward import WalkForward
 from tickerloom.plans.inputs import Tables
 from tickerloom.schemas import BAR_KEY
-from tickerloom.settings import Costs, ModelSettings, PortfolioRules
+from tickerloom.settings import Costs, FoldPlan, ModelSettings, PortfolioRules
 from tickerloom.sinks import buy_list_file
 from tickerloom.sinks.stores import SignalStore
 from tickerloom.strategy import Strategy
@@ -165,7 +165,7 @@ def score_with_saved_model(
     """Train a forest once, save it, and score from ``first_day`` on with the loaded copy."""
     rows = materialize(Tables(spark, data_dir).training_set())
     output = output or new_folder(spark, "model")
-    release.train_before(rows, first_day, settings).save(spark, output)
+    release.train_before(rows, first_day, settings, FoldPlan(first_train=1)).save(spark, output)
     later = rows.where(within(F.col("date"), first_day))
     scored = release.Release.load(spark, output).score(later, settings.threshold)
     return scored.select(*BAR_KEY, "y", "pred_prob", "pred")

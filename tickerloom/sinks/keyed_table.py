@@ -26,6 +26,7 @@ from tickerloom.workspace import materialized_for_now, small_table
 # simply the incoming ones, and a condition says whether the row is to change at all.
 Merge = Callable[[Column, Column], Mapping[str, Column]]
 Condition = Callable[[Column, Column], Column]
+Marks = Mapping[str, int | str]
 # How much of an ISO date names a period.
 _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 # Stands for the period of a row with a null in its key.
@@ -37,7 +38,7 @@ class _Manifest:
     period: str
     version: int = 0
     folders: dict[str, str] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int | str] = field(default_factory=dict)
 
 
 class KeyedTable:
@@ -78,7 +79,7 @@ class KeyedTable:
         batch: DataFrame,
         merge: Merge | None = None,
         only_if: Condition | None = None,
-        marks: Mapping[str, int] | None = None,
+        marks: Marks | None = None,
         known_unique: bool = False,
     ) -> None:
         """Insert new keys, and replace or ``merge`` stored ones. Refuses null or repeated keys.
@@ -92,9 +93,9 @@ class KeyedTable:
         """Store the batch in place of all rows of the dates that occur in it."""
         self._apply(batch, self._with_dates_replaced, known_unique)
 
-    def mark(self, name: str) -> int | None:
-        """The progress that an earlier upsert recorded under ``name``."""
-        return self._manifest().marks.get(name)
+    def marks(self) -> Marks:
+        """The progress that earlier upserts have recorded."""
+        return self._manifest().marks
 
     def superseded(self) -> list[str]:
         """The folders and manifests that are no longer in use, for a retention job to remove.
@@ -139,7 +140,7 @@ class KeyedTable:
         batch: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         known_unique: bool,
-        marks: Mapping[str, int] | None = None,
+        marks: Marks | None = None,
     ) -> None:
         """Store ``combine(stored, batch)`` in place of the periods that the batch touches."""
         manifest = self._manifest()
@@ -194,7 +195,7 @@ class KeyedTable:
         one_row_per_date = F.broadcast(batch.select(self.date_column).distinct())
         return batch.unionByName(stored.join(one_row_per_date, self.date_column, "left_anti"))
 
-    def _commit(self, manifest: _Manifest, rows: DataFrame, marks: Mapping | None) -> None:
+    def _commit(self, manifest: _Manifest, rows: DataFrame, marks: Marks | None) -> None:
         write = f"write-{uuid.uuid4().hex}"
         # Rebalancing splits a large period over tasks, and gathers a small one in one file.
         laid_out = (

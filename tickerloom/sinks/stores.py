@@ -3,7 +3,7 @@
 Every update can be repeated: applying the same batch again leaves the table as it is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -26,7 +26,7 @@ from tickerloom.schemas import (
     TABLES,
 )
 from tickerloom.settings import MARKET_CLOSE, STRATEGY, Periods
-from tickerloom.sinks.keyed_table import KeyedTable
+from tickerloom.sinks.keyed_table import KeyedTable, Marks
 from tickerloom.workspace import materialize
 
 TONE_FEATURES = ("sent_mean", "sent_pos_ratio", "sent_std")
@@ -85,7 +85,7 @@ class SignalStore(KeyedTable):
         buy_lists: DataFrame,
         run_time: datetime | str,
         strategy: str = STRATEGY,
-        marks: Mapping[str, int] | None = None,
+        marks: Marks | None = None,
     ) -> None:
         """Upsert the picks. Earlier picks that were not chosen again stay."""
         added = {"strategy": F.lit(strategy), "created_at": wall_clock(run_time)}

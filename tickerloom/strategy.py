@@ -186,7 +186,7 @@ class Strategy:
         """
         study = WalkForward(self.training_set(panel), replace(self.folds, max_folds=None))
         mark = f"backfill {self.name}"
-        finished = store.mark(mark) or 0
+        finished = store.marks().get(mark, 0)
         missing = [fold for fold in study.folds if fold.fold > finished]
         for result in study.fit_each([(self.model, fold) for fold in missing]):
             lists = self.buy_lists(result.predictions).withColumn("model_id", F.lit(result.fold))

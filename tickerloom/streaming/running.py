@@ -1,5 +1,6 @@
 """Starting and draining the streaming jobs."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -62,16 +63,18 @@ def accumulate_in(
     """Reduce each batch to one row per key, and merge it into ``table`` exactly once.
 
     The table is the only state. So there is no watermark for a row to be late for, and no state
-    store that grows with history. The batch number is stored together with the rows.
+    store that grows with history. The stream's id and the batch number are stored together with the
+    rows. A table refuses any other stream, which would count the same input a second time.
     """
-    mark = f"stream {checkpoint}"
 
     def handle(batch: DataFrame, number: int) -> None:
-        done = table.mark(mark)
-        if done is not None and number < done:
-            raise RuntimeError(f"the table holds batch {done}, so {checkpoint} has been reset")
-        if number != done:
-            table.upsert(reduce_batch(batch), merge, marks={mark: number}, known_unique=True)
+        stream = json.loads((Location(table.spark, checkpoint) / "metadata").read_text())["id"]
+        marks = table.marks()
+        if marks.get("stream", stream) != stream:
+            raise RuntimeError(f"the table was built from another checkpoint than {checkpoint}")
+        if number > marks.get("batch", -1):
+            progress = {"stream": stream, "batch": number}
+            table.upsert(reduce_batch(batch), merge, marks=progress, known_unique=True)
 
     return for_each_batch(rows, handle, checkpoint, every)
 
