@@ -1,9 +1,11 @@
 """Every job whose result SQL can state gives that result, and the estimates keep their bounds."""
 
+import re
+
 import numpy as np
 import pytest
 
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, plan_of, rows_of, run_sql
 from tickerloom.plans import (
     evaluation,
     evaluation_sql,
@@ -71,7 +73,9 @@ JOBS = {
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_equals_its_sql(spark, any_dir, job):
-    assert_matches_sql(job(spark, any_dir), JOBS[job], any_dir)
+    result = job(spark, any_dir)
+    assert_matches_sql(result, JOBS[job], any_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 def test_monthly_auc_is_within_its_tolerance(spark, any_dir):

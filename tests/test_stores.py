@@ -58,6 +58,14 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(spark, stored):
     assert_rows(before, [("A", day(0), 1), ("B", day(0), 2), ("A", day(40), 3)])
 
 
+def test_a_period_without_a_real_change_is_not_rewritten(spark, stored):
+    january = stored.read(end=day(30)).inputFiles()
+    batch = values(spark, ("A", day(0), 0), ("A", day(40), 4), ("B", day(40), 0))
+    stored.upsert(batch, only_if=lambda old, new: new["value"] > old["value"])
+    assert_rows(stored.read().select("value"), [(1,), (2,), (4,), (0,)])
+    assert stored.read(end=day(30)).inputFiles() == january
+
+
 def test_a_table_keeps_the_period_it_was_created_with(spark, tmp_path):
     Values(spark, tmp_path, period="day").upsert(values(spark, ("A", day(0), 1), ("A", day(1), 2)))
     reopened = Values(spark, tmp_path)

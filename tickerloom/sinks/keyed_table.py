@@ -8,9 +8,9 @@ not disturbed. A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,14 +84,33 @@ class KeyedTable:
     ) -> None:
         """Insert new keys, and replace or ``merge`` stored ones. Refuses null or repeated keys.
 
-        ``marks`` record progress, such as a batch number, in the same step as the rows. A batch
-        that is ``known_unique``, such as an aggregate by key, is spared the shuffle of its keys.
+        Stored rows that fail ``only_if`` stay as they are, and a period without any change is not
+        rewritten. ``marks`` record progress, such as a batch number, in the same step as the rows.
+        A batch that is ``known_unique``, like an aggregate by key, is spared a shuffle of its keys.
         """
-        self._apply(batch, partial(self._merged, merge=merge, only_if=only_if), known_unique, marks)
+        manifest = self._manifest()
+        if known_unique and not manifest.folders:
+            # With nothing to check or merge, a first load is read once and needs no checkpoint.
+            self._commit(manifest, self._typed(batch), marks)
+            return
+        with ExitStack() as cleanup:
+            rows, stored = cleanup.enter_context(self._staged(batch, manifest, known_unique))
+            if stored is not None and only_if:
+                changes = self._changes(stored, rows, only_if)
+                rows, stored = cleanup.enter_context(self._staged(changes, manifest, True))
+            if stored is not None:
+                rows = self._merged(stored, rows, merge)
+            self._commit(manifest, rows, marks)
 
     def replace_dates(self, batch: DataFrame, known_unique: bool = False) -> None:
         """Store the batch in place of all rows of the dates that occur in it."""
-        self._apply(batch, self._with_dates_replaced, known_unique)
+        manifest = self._manifest()
+        with self._staged(batch, manifest, known_unique) as (rows, stored):
+            if stored is not None:
+                one_row_per_date = F.broadcast(rows.select(self.date_column).distinct())
+                kept = stored.join(one_row_per_date, self.date_column, "left_anti")
+                rows = rows.unionByName(kept)
+            self._commit(manifest, rows, None)
 
     def marks(self) -> Marks:
         """The progress that earlier upserts have recorded."""
@@ -135,24 +154,14 @@ class KeyedTable:
         reader = self.spark.read.schema(self._fields).option("recursiveFileLookup", "true")
         return reader.parquet(*folders)
 
-    def _apply(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        known_unique: bool,
-        marks: Marks | None = None,
-    ) -> None:
-        """Store ``combine(stored, batch)`` in place of the periods that the batch touches."""
-        manifest = self._manifest()
-        if known_unique and not manifest.folders:
-            # With nothing to check or combine, a first load is read once and needs no checkpoint.
-            self._commit(manifest, self._typed(batch), marks)
-            return
+    @contextmanager
+    def _staged(
+        self, batch: DataFrame, manifest: _Manifest, known_unique: bool
+    ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+        """The batch, computed once and checked, and the stored rows of its periods, if any."""
         with materialized_for_now(self._typed(batch)) as rows:
-            periods = self._checked_periods(rows, manifest, known_unique)
-            if not periods.isdisjoint(manifest.folders):
-                rows = combine(self._read_periods(manifest, periods), rows)
-            self._commit(manifest, rows, marks)
+            periods = self._checked_periods(rows, manifest, known_unique) & manifest.folders.keys()
+            yield rows, self._read_periods(manifest, periods) if periods else None
 
     def _checked_periods(self, rows: DataFrame, manifest: _Manifest, unique: bool) -> set[str]:
         """The periods that a batch touches, provided that its keys are sound."""
@@ -173,27 +182,26 @@ class KeyedTable:
         require_columns(rows, self._fields.names, f"batch for {self._root}")
         return rows.selectExpr(*self._casts)
 
-    def _merged(
-        self, stored: DataFrame, batch: DataFrame, merge: Merge | None, only_if: Condition | None
-    ) -> DataFrame:
+    def _paired(self, stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+        """Per key, the values of each side as the structs ``_incoming`` and ``_stored``."""
+        incoming = batch.select(*self.key, F.struct(*self._values).alias("_incoming"))
+        earlier = stored.select(*self.key, F.struct(*self._values).alias("_stored"))
+        return incoming.join(earlier.hint("merge"), list(self.key), how)
+
+    def _changes(self, stored: DataFrame, batch: DataFrame, only_if: Condition) -> DataFrame:
         old, new = F.col("_stored"), F.col("_incoming")
-        matched = new
+        changed = self._paired(stored, batch, "left").where(old.isNull() | only_if(old, new))
+        return changed.select(*self.key, "_incoming.*")
+
+    def _merged(self, stored: DataFrame, batch: DataFrame, merge: Merge | None) -> DataFrame:
+        old, new = F.col("_stored"), F.col("_incoming")
+        resolved = F.coalesce(new, old)
         if merge:
             merged = merge(old, new)
-            matched = F.struct(*[merged.get(name, new[name]).alias(name) for name in self._values])
-        if only_if:
-            matched = F.when(only_if(old, new), matched).otherwise(old)
-        resolved = F.when(new.isNull(), old).when(old.isNull(), new).otherwise(matched)
-
-        def packed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(*self.key, F.struct(*self._values).alias(name))
-
-        both = packed(stored, "_stored").join(packed(batch, "_incoming"), list(self.key), "full")
-        return self._typed(both.withColumn("_row", resolved).select(*self.key, "_row.*"))
-
-    def _with_dates_replaced(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        one_row_per_date = F.broadcast(batch.select(self.date_column).distinct())
-        return batch.unionByName(stored.join(one_row_per_date, self.date_column, "left_anti"))
+            both = F.struct(*[merged.get(name, new[name]).alias(name) for name in self._values])
+            resolved = F.when(old.isNotNull() & new.isNotNull(), both).otherwise(resolved)
+        rows = self._paired(stored, batch, "full").withColumn("_row", resolved)
+        return self._typed(rows.select(*self.key, "_row.*"))
 
     def _commit(self, manifest: _Manifest, rows: DataFrame, marks: Marks | None) -> None:
         write = f"write-{uuid.uuid4().hex}"

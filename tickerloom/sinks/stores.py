@@ -69,7 +69,8 @@ class NewsFeatureStore(KeyedTable):
         ]
         compared = join_ticker_days(*sides, "inner")
         changed = materialize(compared.where(_any_differs(old, new, NEWS_FEATURES)))
-        self.update(changed.select(*BAR_KEY, "new.*"), run_time)
+        stamped = changed.select(*BAR_KEY, "new.*", wall_clock(run_time).alias("updated_at"))
+        self.upsert(stamped, known_unique=True)
         both = [F.col(age)[n].alias(f"{age}_{n}") for n in TONE_FEATURES for age in ("old", "new")]
         return changed.where(_any_differs(old, new, TONE_FEATURES)).select(*BAR_KEY, *both)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.operators import feed
-from tickerloom.schemas import BAR_KEY, BAR_KEY_DDL, BAR_VALUES_DDL
+from tickerloom.schemas import BAR_KEY, BAR_KEY_DDL, BAR_VALUES, BAR_VALUES_DDL
 from tickerloom.sinks.keyed_table import KeyedTable
 from tickerloom.sinks.stores import Quarantine
 from tickerloom.streaming import running
@@ -18,9 +18,11 @@ class LatestBars(KeyedTable):
     key = BAR_KEY
 
 
-def is_later_fetch(stored: Column, incoming: Column) -> Column:
-    """Whether the incoming bar is the newer one. A row without a ``fetch_id`` has no bar."""
-    return stored["fetch_id"].isNull() | (incoming["fetch_id"] > stored["fetch_id"])
+def later_fetch(stored: Column, incoming: Column) -> dict[str, Column]:
+    """The bar of whichever row has the higher ``fetch_id``; a row without one has no bar."""
+    is_newer = stored["fetch_id"].isNull() | (incoming["fetch_id"] > stored["fetch_id"])
+    later = F.when(is_newer, incoming).otherwise(stored)
+    return {name: later[name] for name in (*BAR_VALUES, "fetch_id")}
 
 
 def maintain_latest(
@@ -35,6 +37,6 @@ def maintain_latest(
     def handle(batch: DataFrame, number: int) -> None:
         faulty = feed.with_faults(batch).where(F.col("problem").isNotNull())
         quarantine.upsert(faulty.dropDuplicates(["fetch_id"]), known_unique=True)
-        table.upsert(feed.accepted_bars(batch), only_if=is_later_fetch, known_unique=True)
+        table.upsert(feed.accepted_bars(batch), later_fetch, known_unique=True)
 
     return running.for_each_batch(fetched, handle, checkpoint, every)
