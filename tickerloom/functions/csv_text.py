@@ -1,7 +1,7 @@
 """Splitting CSV text that is held in a column.
 
 Spark's CSV reader applies one header to every file and ``from_csv`` needs a fixed schema, while
-these archives have a header per file. The patterns are possessive throughout, so they run in
+price exports have a header per file. The patterns are possessive throughout, so they run in
 linear time and constant stack on cells of any length.
 """
 

@@ -49,6 +49,15 @@ def restrict(
     return kept.select(*bars.columns)
 
 
+def in_order(stored: DataFrame) -> DataFrame:
+    """Bars read from storage, sorted by ticker and date.
+
+    The input split breaks ties, so that very many copies of one bar are not sorted by one task.
+    """
+    with_split = stored.withColumn("_split", F.spark_partition_id())
+    return with_split.orderBy(*BAR_KEY, "_split").drop("_split")
+
+
 def unique_bars(bars: DataFrame) -> DataFrame:
     """One row per ticker and date, from a source whose rows of one key are copies.
 
@@ -79,15 +88,15 @@ def market_days(bars: DataFrame) -> DataFrame:
 
     The unpartitioned window sees one row per date.
     """
-    in_order = Window.orderBy("date")
+    by_date = Window.orderBy("date")
     return (
         bars.select("date")
         .distinct()
         .withColumns(
             {
-                "day_index": F.row_number().over(in_order) - 1,
-                "previous_day": F.lag("date").over(in_order),
-                "next_day": F.lead("date").over(in_order),
+                "day_index": F.row_number().over(by_date) - 1,
+                "previous_day": F.lag("date").over(by_date),
+                "next_day": F.lead("date").over(by_date),
             }
         )
     )

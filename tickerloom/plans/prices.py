@@ -41,7 +41,7 @@ def load_prices_csv(
     exports.problems.write.parquet(report)
     log.info("refused price exports are listed in %s", report)
     # A global sort reads its input twice, and parsing is the costly part.
-    return materialize(exports.bars).orderBy("ticker", "date")
+    return bars.in_order(materialize(exports.bars))
 
 
 def load_prices_database(
@@ -63,7 +63,7 @@ def load_prices_database(
         source = prices.JdbcPrices(jdbc_url, table, columns, jdbc_options or {})
     else:
         source = prices.StoredPrices(Tables(spark, data_dir).path(table), columns)
-    return source.read(spark, start, end).orderBy("ticker", "date")
+    return bars.in_order(source.read(spark, start, end))
 
 
 def collect_prices(spark: SparkSession, data_dir: str, start: Day = "2024-08-01") -> DataFrame:

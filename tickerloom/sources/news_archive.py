@@ -13,6 +13,7 @@ from tickerloom.functions.csv_text import cell_at, position_of, unless_empty
 from tickerloom.functions.times import Day, as_date, is_day, parse_time
 from tickerloom.operators.partitioning import computed_once, lookup_join
 from tickerloom.schemas import TABLES
+from tickerloom.sources.tables import arriving_files
 from tickerloom.sources.trees import listed_paths, path_below
 from tickerloom.storage import Location
 from tickerloom.workspace import small_table
@@ -44,11 +45,7 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The CSV files that land under ``root/data``, as a stream; empty ones are passed over."""
-    # A file copied in with its old modification time must not be taken for one already seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _files_below(Location(spark, root), reader)
+    return _files_below(Location(spark, root), arriving_files(spark, files_per_batch))
 
 
 def _files_below(base: Location, reader) -> DataFrame:

@@ -1,6 +1,7 @@
 """The folder of Parquet tables that the ready-made jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tickerloom.schemas import TABLES
 
@@ -25,11 +26,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return table
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for files as they land, oldest first."""
+    # A file copied in with its old modification time must not be taken for one already seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, oldest first, as a stream of table ``name``."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    """The Parquet files that land in ``folder``, as a stream of table ``name``."""
+    return arriving_files(spark, files_per_batch).schema(TABLES[name]).parquet(str(folder))
