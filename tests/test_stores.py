@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, bars_of, day, table
+from tests.support import assert_rows, bars_of, day, setting, table
 from tickerloom.errors import BadKeyError, MissingColumnsError
 from tickerloom.operators import indicators, news_features
 from tickerloom.operators.sentiment import Lexicon
@@ -66,6 +66,18 @@ def test_a_period_without_a_real_change_is_not_rewritten(spark, stored):
     assert stored.read(end=day(30)).inputFiles() == january
 
 
+def test_a_large_period_is_written_by_several_tasks(spark, tmp_path):
+    one_day = spark.range(40_000).select(
+        F.md5(F.col("id").cast("string")).alias("ticker"),
+        F.lit(day(0)).alias("date"),
+        F.col("id").alias("value"),
+    )
+    store = Values(spark, tmp_path)
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k"):
+        store.upsert(one_day.repartition(8, "ticker"))
+    assert len(store.read().inputFiles()) >= 4 and store.read().count() == 40_000
+
+
 def test_a_table_keeps_the_period_it_was_created_with(spark, tmp_path):
     Values(spark, tmp_path, period="day").upsert(values(spark, ("A", day(0), 1), ("A", day(1), 2)))
     reopened = Values(spark, tmp_path)
