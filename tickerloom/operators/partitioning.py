@@ -31,14 +31,23 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of skewed ``rows`` to a lookup table that may grow.
 
-    The lookup is broadcast if it measures at most ``broadcast_bytes``. Otherwise the rows of hot
-    keys are salted by a hash of ``spread_by``, and those keys' lookup rows are repeated per salt.
-    Rows whose keys cannot be hot need no ``spread_by``, and get a plain join.
+    The lookup is broadcast if it measures at most ``broadcast_bytes``. Otherwise this is a
+    ``salted_join``. Rows whose keys cannot be hot need no ``spread_by``, and get a plain join.
     """
     if measured_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
     if not spread_by:
         return rows.join(lookup, list(on), how)
+    return salted_join(rows, lookup, on, how, spread_by)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """A shuffle join that spreads the rows of hot keys over tasks by a hash of ``spread_by``.
+
+    Only the lookup rows of those keys are repeated, once per salt.
+    """
     key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on]).alias("_key")
     hot_keys = None if rows.isStreaming else _hot_keys(rows, key)
 

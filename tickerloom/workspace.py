@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from tickerloom.storage import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -52,6 +54,23 @@ def materialized_for_now(frame: DataFrame) -> Iterator[DataFrame]:
         Location(frame.sparkSession, own_folder).discard()
 
 
+def write_and_reread(frame: DataFrame, path: str) -> DataFrame:
+    """``frame`` as a new Parquet table, whose readers can skip columns and row groups."""
+    spark = frame.sparkSession
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(Location(spark, path).pattern)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``write_and_reread`` into the shared folder, whose tables go when the block ends."""
+    folder = (Location(spark, shared_folder(spark)) / "tables").scratch_sibling()
+    try:
+        yield lambda frame: write_and_reread(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        folder.discard()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows, such as coefficients, held in the plan so that reading them runs no task."""
     schema = StructType.fromDDL(ddl)
