@@ -5,16 +5,22 @@
 - ``benchmark``: ``item_id`` and ``text`` of the test items that must stay out of training.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.llm import decontamination, language, near_duplicates
+from tickerloom.llm.line_templates import TemplateTree
 from tickerloom.llm.mixing import Mixture, cyclic_weights
+from tickerloom.llm.quality import CoTraining
+from tickerloom.llm.segmentation import Vocabulary
 from tickerloom.llm.token_files import read_tokens, write_tokens
+from tickerloom.llm.toxicity import ToxicityTrainer
 from tickerloom.llm.words import tokenizer_file
 from tickerloom.sources.tables import table_path
 from tickerloom.workspace import new_folder
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +33,56 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores) if docs.rdd.getNumPartitions() <= cores // 2 else docs
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is in one fold of a split that any other tool can reproduce."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(False))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share three quarters of their five-word shingles."""
+    return near_duplicates.find_groups(documents(spark, data_dir))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, co-trained from the labelled ones."""
+    return CoTraining().score(documents(spark, data_dir), read(spark, data_dir, "labels"))
+
+
+def fit_languages(docs: DataFrame) -> language.LanguageModel:
+    return language.fit(docs, Vocabulary.from_ranks(tokenizer_file(LANGUAGE_PIECES)))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third that is ``held_out``."""
+    docs, held_out = documents(spark, data_dir), _in_fold(1, of=3)
+    identified = fit_languages(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the fifth that is ``held_out``."""
+    docs, held_out = documents(spark, data_dir), _in_fold(0, of=5)
+    model = ToxicityTrainer().fit(docs, read(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(docs: DataFrame, data_dir: str) -> DataFrame:
+    items = decontamination.items_from_texts(read(docs.sparkSession, data_dir, "benchmark"))
+    return decontamination.find_leaks(docs, items)
+
+
+def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and the item that it matches best."""
+    docs = documents(spark, data_dir)
+    return decontamination.flag_leaks(docs, benchmark_leaks(docs, data_dir))
+
+
+def drop_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs in five or more documents."""
+    docs = documents(spark, data_dir)
+    return TemplateTree().find(docs).remove_from(docs)
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 1, 2, 3 in turn, up to three epochs."""
     docs = documents(spark, data_dir)

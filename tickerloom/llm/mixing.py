@@ -1,14 +1,15 @@
 """Mixing sources to target weights by capped water-filling, in built-in functions only.
 
 Sources share a budget of words by weight. A source's target stops at ``max_epochs`` times its size,
-and the excess goes to the others by weight, again and again, until no target is above its cap. Every
-document is then repeated for each whole epoch of its source. The remaining fraction of an epoch is
-filled with documents in a seeded random order, which misses the target by half a document at most.
-
-A null source is a source like any other. A null or empty text has size 0, and a source without words
-or without a positive weight gets nothing. Repeated rows count each time and are drawn together, as
-one larger document. Null ids are allowed. If the caps add up to less than the budget, every source
-stops at its cap.
+and the excess goes to the others by weight, again and again, until no target is above its cap.
+Every document is then repeated for each whole epoch of its source. The remaining fraction of an
+epoch is filled with documents in a seeded random order, which misses the target by half a document
+at most.
+
+A null source is a source like any other. A null or empty text has size 0, and a source without
+words or without a positive weight gets nothing. Repeated rows count each time and are drawn
+together, as one larger document. Null ids are allowed. If the caps add up to less than the budget,
+every source stops at its cap.
 """
 
 from dataclasses import dataclass
@@ -47,7 +48,7 @@ class Mixture:
     seed: int = 42
 
     def plan(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, ``copies``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``copies``."""
         measured = self._measure(docs)
         planned = self._with_copies(measured, self._quotas(measured))
         return planned.select("doc_id", "size", "source_size", "target", "copies")

@@ -80,7 +80,7 @@ def anchors(text: Column | str, k: int = K, s: int = S, symbol: str = WORDS) ->
 
 
 def as_text(found: Column) -> Column:
-    """Anchors as one string, with eight hexadecimal digits of each hash in the order of the text."""
+    """Anchors as one string, with eight hexadecimal digits of each hash in turn."""
     return F.array_join(F.transform(found["hash"], lambda value: F.lpad(F.hex(value), 8, "0")), "")
 
 
@@ -108,7 +108,9 @@ def aligned_passages(pairs: DataFrame, prints: DataFrame, min_anchors: int = 2)
         own = prints.select(F.col("doc_id").alias(f"{side}_id"), F.col("anchors").alias(side))
         joined = salted_join(joined, own, [f"{side}_id"], "inner", [f"{other}_id"])
     listed = joined.select(
-        "left_id", "right_id", F.size("left").alias("n_left"), F.posexplode(F.concat("left", "right"))
+        "left_id", "right_id", F.size("left").alias("n_left"), F.posexplode(
+            F.concat("left", "right")
+        )
     )
 
     def only_position(on_side: Column) -> Column:

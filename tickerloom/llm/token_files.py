@@ -1,7 +1,7 @@
 """A corpus as range-coded token ids, in files.
 
-A folder of token files holds two Parquet tables, so Spark's commit protocol keeps the output of lost
-tasks out of it on any file system:
+A folder of token files holds two Parquet tables, so Spark's commit protocol keeps the output of
+lost tasks out of it on any file system:
 
 - ``blocks``: a row per block, with its ``part`` and its ``offset`` in ids within the part, the
   ``doc_ids`` and ``lengths`` of its documents, and the bytes of ``range_coder`` as ``coded``;
@@ -52,7 +52,9 @@ def write_tokens(
                 sizes = ids.value_lengths().to_numpy().astype(np.int64) + 1
                 own = {name: batch[name][part] for name in ("part", "doc_id")}
                 held = pa.concat_tables([*waiting, pa.table({**own, "ids": ids, "size": sizes})])
-                while len(held) and (reached := held["size"].to_numpy().cumsum())[-1] >= block_tokens:
+                while len(held) and (
+                    reached := held["size"].to_numpy().cumsum()
+                )[-1] >= block_tokens:
                     cut = int(np.searchsorted(reached, block_tokens)) + 1
                     yield held[:cut]
                     held = held[cut:]
@@ -111,7 +113,9 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
                     "n_tokens": lengths.values,
                     "ids_crc32": pa.array(map(checksum, np.split(ids, offsets[1:-1])), pa.int64()),
                 }
-                yield pa.record_batch(columns | ({"ids": to_lists(ids, offsets)} if with_ids else {}))
+                yield pa.record_batch(
+                    columns | ({"ids": to_lists(ids, offsets)} if with_ids else {})
+                )
 
     blocks, parts = _read(spark, folder, "blocks", BLOCKS), _read(spark, folder, "parts", PARTS)
     placed = lookup_join(blocks, parts, ["part"], "inner").select(
