@@ -13,8 +13,9 @@ from tests import brute_force
 from tests.support import assert_rows, rows_of, run_sql, write_tree
 from tickerloom import cli, strategy
 from tickerloom.errors import ShortHistoryError
-from tickerloom.plans import features_sql, models, prices_sql
+from tickerloom.plans import features_sql, light_models, models, prices_sql
 from tickerloom.plans.inputs import Tables
+from tickerloom.plans.light_models import LIGHT_FOREST
 from tickerloom.schemas import FEATURES, PRICE_FEATURES
 from tickerloom.settings import ModelSettings, PortfolioRules
 from tickerloom.sinks.stores import SignalStore
@@ -65,7 +66,7 @@ def metrics_of(rows):
 
 
 @pytest.mark.parametrize(
-    "job", [models.walk_forward_forest, models.walk_forward_svm, models.walk_forward_logit]
+    "job", [light_models.walk_forward_forest, models.walk_forward_svm, models.walk_forward_logit]
 )
 def test_predictions_cover_the_validation_rows_and_beat_chance(spark, data_dir, roles, job):
     predictions = job(spark, data_dir)
@@ -78,7 +79,7 @@ def test_predictions_cover_the_validation_rows_and_beat_chance(spark, data_dir,
 
 
 def test_a_runs_three_outputs_agree(spark, data_dir, roles, tmp_path):
-    metrics = models.run_strategy(spark, data_dir, rules=PortfolioRules(top_k=5), output=tmp_path)
+    metrics = models.run_strategy(spark, data_dir, LIGHT_FOREST, PortfolioRules(top_k=5), tmp_path)
     predictions = pd.read_parquet(tmp_path / "predictions")
     n_train = Counter(roles[roles["role"] == "train"]["fold"])
     by_fold = predictions.groupby("fold")
@@ -107,7 +108,7 @@ def test_the_backtest_compounds_each_days_weighted_picks(spark, data_dir):
 
 
 def test_compared_metrics_follow_from_the_delivered_predictions(spark, tiny_dir, tmp_path):
-    metrics = models.compare_algorithms(spark, tiny_dir, output=str(tmp_path / "out"))
+    metrics = models.compare_algorithms(spark, tiny_dir, LIGHT_FOREST, str(tmp_path / "out"))
     groups = pd.read_parquet(tmp_path / "out").groupby(["algo", "fold"])
     assert len(groups) == 15
     assert_rows(metrics, [(algo, int(fold), *metrics_of(rows)) for (algo, fold), rows in groups])
@@ -140,7 +141,7 @@ def test_importances_and_tuning_find_the_last_move_and_the_deeper_forest(spark,
 
 
 def test_daily_buy_list(spark, data_dir, training_rows, roles):
-    picks = models.daily_buy_list(spark, data_dir).toArrow().to_pandas()
+    picks = light_models.daily_buy_list(spark, data_dir).toArrow().to_pandas()
     latest = training_rows[training_rows["date"] == roles["date"].max()]
     assert set(picks["date"]) == {roles["date"].max()}
     assert len(picks) == min(50, len(passing(latest)))
@@ -156,7 +157,7 @@ def test_the_daily_list_is_that_of_a_full_run(spark, data_dir, tmp_path):
 
 def test_the_list_as_of_a_day_ignores_later_bars(spark, data_dir, training_rows, tmp_path):
     rules, tables = PortfolioRules(top_k=12), Tables(spark, data_dir)
-    picks = models.buy_list_as_of(spark, data_dir, "2024-09-15", rules=rules)
+    picks = models.buy_list_as_of(spark, data_dir, "2024-09-15", settings=LIGHT_FOREST, rules=rules)
     friday = training_rows[training_rows["date"] == date(2024, 9, 13)]
     assert picks.count() == 12 < len(passing(friday))
     assert_weighted(picks.toArrow().to_pandas(), friday)
@@ -165,7 +166,7 @@ def test_the_list_as_of_a_day_ignores_later_bars(spark, data_dir, training_rows,
     tables["ohlcv_daily"].withColumn("close", boom).write.parquet(str(tmp_path / "bars"))
     sources = {"other": StoredPrices(tmp_path / "bars", DATABASE_COLUMNS)}
     inputs = Inputs(sources, tables["news_files"], tables["folder_map"], tables["lexicon"])
-    again = Strategy(models.LIGHT_FOREST, rules).buy_list_as_of(inputs, "2024-09-15")
+    again = Strategy(LIGHT_FOREST, rules).buy_list_as_of(inputs, "2024-09-15")
     assert_rows(again.select("ticker", "weight"), picks)
 
 
@@ -176,7 +177,7 @@ def test_a_day_without_enough_history_is_refused(spark, tiny_dir, as_of):
 
 
 def test_the_saved_model_scores_every_later_row(spark, data_dir, training_rows):
-    scored = models.score_with_saved_model(spark, data_dir).toArrow().to_pandas()
+    scored = light_models.score_with_saved_model(spark, data_dir).toArrow().to_pandas()
     assert len(scored) == (training_rows["date"] >= date(2024, 7, 1)).sum()
     assert 0.55 < brute_force.auc(scored["pred_prob"], scored["y"]) < 0.80
 
@@ -193,6 +194,8 @@ def test_a_backfill_resumes_after_its_last_stored_fold(spark, data_dir, training
         Strategy(SAPLINGS).backfill(panel, StoppingStore(spark, tmp_path), "2024-10-01")
     assert Strategy(SAPLINGS).backfill(panel, store, "2024-10-02") == [3, 4, 5, 6]
     assert Strategy(SAPLINGS).backfill(panel, store, "2024-10-03") == []
+    with pytest.raises(ValueError, match="begun with other settings"):
+        Strategy(replace(SAPLINGS, trees=6)).backfill(panel, store, "2024-10-04")
 
     lists = store.read().toArrow().to_pandas().groupby("date")
     assert len(lists) == 6 * 63
@@ -268,3 +271,19 @@ def test_the_command_line_falls_back_to_the_database(spark, tiny_dir, config):
 def test_the_command_line_runs_a_job_by_name(spark, tiny_dir, tmp_path):
     cli.main(["job", "walk_forward_splits", "--data-dir", tiny_dir, "--output", f"{tmp_path}/out"])
     assert sorted(pd.read_parquet(tmp_path / "out")["fold"]) == [1, 2, 3, 4, 5]
+
+
+def test_the_command_line_sets_a_jobs_forest_which_is_the_full_one_by_default(spark, monkeypatch):
+    seen = []
+
+    def note_settings(strategy, *arguments):
+        seen.append(strategy.model)
+        return spark.range(0)
+
+    monkeypatch.setattr(Tables, "raw_inputs", lambda tables: None)
+    monkeypatch.setattr(Strategy, "daily_buy_list", note_settings)
+    cli.main(["job", "daily_buy_list", "--data-dir", "unread"])
+    cli.main(["job", "daily_buy_list", "--data-dir", "unread", "--trees", "5", "--max-depth", "3"])
+    assert seen == [ModelSettings(trees=300, max_depth=None), SAPLINGS]
+    with pytest.raises(SystemExit, match="takes neither"):
+        cli.main(["job", "model_auc", "--data-dir", "unread", "--trees", "5"])

@@ -5,6 +5,8 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -65,8 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     model = run.add_argument_group("model and list")
     model.add_argument("--algo", choices=ALGORITHMS, default=ModelSettings.algorithm)
     model.add_argument("--threshold", type=float, default=ModelSettings.threshold)
-    model.add_argument("--trees", type=int, default=ModelSettings.trees)
-    model.add_argument("--max-depth", type=int, default=ModelSettings.max_depth)
+    _add_forest_options(model)
     model.add_argument("--top-k", type=int, default=PortfolioRules.top_k)
     model.add_argument(
         "--as-of", type=as_date, help="list this day, rather than the last validation date"
@@ -86,9 +87,15 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(jobs()), metavar="NAME")
     job.add_argument("--data-dir", required=True, help="the folder of Parquet tables")
     job.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
+    _add_forest_options(job.add_argument_group("jobs that fit one kind of forest"))
     return parser
 
 
+def _add_forest_options(group) -> None:
+    group.add_argument("--trees", type=int, default=ModelSettings.trees)
+    group.add_argument("--max-depth", type=int, default=ModelSettings.max_depth)
+
+
 def _price_sources(spark: SparkSession, options: argparse.Namespace) -> dict[str, PriceSource]:
     sources: dict[str, PriceSource] = {}
     if options.database:
@@ -127,7 +134,12 @@ def _write_buy_list(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = jobs()[options.name](spark, options.data_dir)
+    job, forest = jobs()[options.name], {"trees": options.trees, "max_depth": options.max_depth}
+    if settings := inspect.signature(job).parameters.get("settings"):
+        job = partial(job, settings=replace(settings.default, **forest))
+    elif ModelSettings(**forest) != ModelSettings():
+        raise SystemExit(f"{options.name} takes neither --trees nor --max-depth")
+    result = job(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.models.inputs import Profile, examples
+from tickerloom.models.inputs import Profile, Training
 from tickerloom.schemas import require_columns
 from tickerloom.settings import ModelSettings
 
@@ -36,17 +36,16 @@ class Forest:
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
 
-def fit(rows: DataFrame, settings: ModelSettings) -> Forest:
-    profile = Profile.of(rows)
+def fit(training: Training, settings: ModelSettings) -> Forest:
     depth = DEEPEST if settings.max_depth is None else settings.max_depth
     estimator = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=depth,
-        minInstancesPerNode=max(1, profile.n_rows // settings.max_leaves),
+        minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="sqrt",
         weightCol="weight",
         seed=settings.seed,
         cacheNodeIds=depth > _SHALLOW,
     )
-    with examples(rows, profile, F.array(*settings.features)) as training:
-        return Forest(profile, settings.features, estimator.fit(training))
+    examples = training.examples(F.array(*settings.features), ("raw", *settings.features))
+    return Forest(training.profile, settings.features, estimator.fit(examples))

@@ -1,15 +1,16 @@
 """Training rows in the form that MLlib takes, and the statistics by which they are scaled."""
 
 import math
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Hashable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
-from tickerloom.operators.folds import feature_statistics
+from tickerloom.operators.folds import Fold, assign, feature_statistics, training_rows
 from tickerloom.schemas import BAR_KEY
 from tickerloom.workspace import materialized_for_now
 
@@ -33,12 +34,22 @@ class Profile:
     @classmethod
     def of(cls, rows: DataFrame, scaled: Sequence[str] = ()) -> "Profile":
         """Measure ``rows`` in one pass, with the statistics of the features to be ``scaled``."""
-        n_gains = F.count_if(F.col("y") == 1).alias("n_gains")
-        if not scaled:
-            return cls(*rows.agg(F.count("*"), n_gains).first(), {}, {})
-        found = feature_statistics(rows.groupBy(), scaled, n_gains).first()
-        means, deviations = (dict(zip(scaled, found[name])) for name in ("means", "deviations"))
-        return cls(found["n_rows"], found["n_gains"], means, deviations)
+        return cls._from(_measured(rows.groupBy(), scaled).first(), scaled)
+
+    @classmethod
+    def per_fold(
+        cls, rows: DataFrame, folds: Sequence[Fold], scaled: Sequence[str] = ()
+    ) -> dict[int, "Profile"]:
+        """The profiles of all folds' training rows, from one pass."""
+        groups = training_rows(assign(rows.where(max(folds).trains_on()), folds)).groupBy("fold")
+        return {row["fold"]: cls._from(row, scaled) for row in _measured(groups, scaled).collect()}
+
+    @classmethod
+    def _from(cls, row: Row, scaled: Sequence[str]) -> "Profile":
+        scales = [
+            dict(zip(scaled, row[name])) if scaled else {} for name in ("means", "deviations")
+        ]
+        return cls(row["n_rows"], row["n_gains"], *scales)
 
     @property
     def has_both_classes(self) -> bool:
@@ -58,21 +69,36 @@ class Profile:
         return [(F.col(n) - self.means[n]) / (self.deviations[n] or 1.0) for n in features]
 
 
-def examples(
-    rows: DataFrame, profile: Profile, values: Column
-) -> AbstractContextManager[DataFrame]:
-    """``features`` (from the array ``values``), ``label`` and the class's ``weight``.
-
-    MLlib's random draws follow the position of a row. The rows are laid out by key and by their
-    number alone, so a fit does not depend on the cluster's size or on rows that it does not use.
-    The checkpoint keeps the plan out of the solver's many small tasks.
-    """
-    return materialized_for_now(
-        rows.repartition(profile.tasks, *BAR_KEY)
-        .sortWithinPartitions(*BAR_KEY)
-        .select(
-            array_to_vector(values.cast("array<double>")).alias("features"),
-            F.col("y").cast("double").alias("label", metadata=_TWO_CLASSES),
-            profile.class_weight().alias("weight"),
-        )
-    )
+def _measured(groups: GroupedData, scaled: Sequence[str]) -> DataFrame:
+    n_gains = F.count_if(F.col("y") == 1).alias("n_gains")
+    if scaled:
+        return feature_statistics(groups, scaled, n_gains)
+    return groups.agg(F.count("*").alias("n_rows"), n_gains)
+
+
+class Training(ExitStack):
+    """The ``rows`` that one or more models learn from. Closing it removes the stored examples."""
+
+    def __init__(self, rows: DataFrame, profile: Profile):
+        super().__init__()
+        self.rows, self.profile = rows, profile
+        self._examples: dict[Hashable, DataFrame] = {}
+        self._lock = Lock()
+
+    def examples(self, values: Column, key: Hashable) -> DataFrame:
+        """``features`` (from the array ``values``), ``label`` and the class's ``weight``.
+
+        They are stored once for all models that give the same ``key``. MLlib's random draws follow
+        the position of a row. The rows are laid out by ticker and date and by their number alone,
+        so a fit does not depend on the cluster's size or on rows that it does not use.
+        """
+        with self._lock:
+            if key not in self._examples:
+                laid_out = self.rows.repartition(self.profile.tasks, *BAR_KEY)
+                examples = laid_out.sortWithinPartitions(*BAR_KEY).select(
+                    array_to_vector(values.cast("array<double>")).alias("features"),
+                    F.col("y").cast("double").alias("label", metadata=_TWO_CLASSES),
+                    self.profile.class_weight().alias("weight"),
+                )
+                self._examples[key] = self.enter_context(materialized_for_now(examples))
+            return self._examples[key]

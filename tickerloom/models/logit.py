@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.models.inputs import Profile, examples
+from tickerloom.models.inputs import Profile, Training
 from tickerloom.schemas import require_columns
 from tickerloom.settings import ModelSettings
 
@@ -42,9 +42,9 @@ def of_one_class(profile: Profile, settings: ModelSettings) -> Logit:
     return Logit(profile, dict.fromkeys(settings.features, 0.0), intercept, 0.0)
 
 
-def fit(rows: DataFrame, settings: ModelSettings) -> Logit:
+def fit(training: Training, settings: ModelSettings) -> Logit:
     """Minimise the summed log loss plus the elastic-net penalty over ``logit_c``."""
-    profile = Profile.of(rows, settings.features)
+    profile = training.profile
     if not profile.has_both_classes:
         return of_one_class(profile, settings)
     estimator = LogisticRegression(
@@ -55,7 +55,7 @@ def fit(rows: DataFrame, settings: ModelSettings) -> Logit:
         standardization=False,
         weightCol="weight",
     )
-    with examples(rows, profile, F.array(*profile.z_scores(settings.features))) as training:
-        model = estimator.fit(training)
+    z_scores = F.array(*profile.z_scores(settings.features))
+    model = estimator.fit(training.examples(z_scores, ("scaled", *settings.features)))
     coefficients = dict(zip(settings.features, model.coefficients.toArray().tolist()))
     return Logit(profile, coefficients, model.intercept, model.summary.objectiveHistory[-1])

@@ -6,6 +6,7 @@ MLlib's linear machine learns from all rows at a cost linear in their number. A
 fitted to the training margins (Platt, 1999) turns margins into probabilities.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.kernels import kernel_matrix, kernel_projection
 from tickerloom.models import logit
-from tickerloom.models.inputs import Profile, examples
+from tickerloom.models.inputs import Profile, Training
 from tickerloom.schemas import BAR_KEY, require_columns
 from tickerloom.settings import ModelSettings
 from tickerloom.workspace import materialized_for_now
 
+log = logging.getLogger(__name__)
+
 # Directions of the landmarks' kernel matrix that are this much weaker than the strongest are noise.
 _RANK_CUTOFF = 1e-10
 
@@ -56,6 +59,7 @@ class Svm:
     space: KernelSpace
     direction: np.ndarray
     offset: float
+    converged: bool
 
     @property
     def profile(self) -> Profile:
@@ -90,11 +94,11 @@ def kernel_space(rows: DataFrame, profile: Profile, settings: ModelSettings) ->
     return KernelSpace(profile, features, settings.svm_kernel, gamma, landmarks, basis)
 
 
-def fit(rows: DataFrame, settings: ModelSettings) -> Svm | logit.Logit:
-    profile = Profile.of(rows, settings.features)
+def fit(training: Training, settings: ModelSettings) -> Svm | logit.Logit:
+    profile = training.profile
     if not profile.has_both_classes:
         return logit.of_one_class(profile, settings)
-    space = kernel_space(rows, profile, settings)
+    space = kernel_space(training.rows, profile, settings)
     estimator = LinearSVC(
         # MLlib penalises the mean hinge loss rather than the sum.
         regParam=1 / (settings.svm_c * profile.n_rows),
@@ -103,10 +107,15 @@ def fit(rows: DataFrame, settings: ModelSettings) -> Svm | logit.Logit:
         standardization=False,
         weightCol="weight",
     )
-    with examples(rows, profile, space.coordinates()) as training:
-        machine = estimator.fit(training)
-        slope, shift = _calibrate(machine.transform(training), profile)
-    return Svm(space, slope * machine.coefficients.toArray(), slope * machine.intercept + shift)
+    key = (space.kernel, space.gamma, settings.svm_landmarks, settings.seed, *space.features)
+    examples = training.examples(space.coordinates(), key)
+    machine = estimator.fit(examples)
+    converged = machine.summary().totalIterations < settings.svm_iterations
+    if not converged:
+        log.warning("the SVM has not converged after %d iterations", settings.svm_iterations)
+    slope, shift = _calibrate(machine.transform(examples), profile)
+    direction = slope * machine.coefficients.toArray()
+    return Svm(space, direction, slope * machine.intercept + shift, converged)
 
 
 def _calibrate(scored: DataFrame, profile: Profile) -> tuple[float, float]:

@@ -1,10 +1,11 @@
 """Out-of-sample evaluation: a fresh model per fold, scored on the dates that follow its gap."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
 from typing import NamedTuple, Protocol
 
 from pyspark import inheritable_thread_target
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.errors import ShortHistoryError
 from tickerloom.models import forest, logit, svm
-from tickerloom.models.inputs import Profile
+from tickerloom.models.inputs import Profile, Training
 from tickerloom.operators import folds, metrics
 from tickerloom.operators.folds import Fold
 from tickerloom.settings import FoldPlan, ModelSettings
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, scratch_tables
 
 # A fit is a long chain of short jobs, so several fits at once keep the executors busy.
 CONCURRENT_FITS = 8
@@ -30,13 +31,24 @@ class Model(Protocol):
         """Add ``pred_prob``, the probability of a net gain. Needs no labels."""
 
 
-TRAINERS: Mapping[str, Callable[[DataFrame, ModelSettings], Model]] = {
+TRAINERS: Mapping[str, Callable[[Training, ModelSettings], Model]] = {
     "rf": forest.fit,
     "svm": svm.fit,
     "logit": logit.fit,
 }
 
 
+def _scaled(choices: Iterable[ModelSettings]) -> list[str]:
+    """The features that any of these models standardises."""
+    return sorted({name for one in choices if one.algorithm != "rf" for name in one.features})
+
+
+def fit_model(rows: DataFrame, settings: ModelSettings) -> Model:
+    """One model, trained on all of ``rows``."""
+    with Training(rows, Profile.of(rows, _scaled([settings]))) as training:
+        return TRAINERS[settings.algorithm](training, settings)
+
+
 class FoldResult(NamedTuple):
     """A fold's model, and its validation rows with ``fold``, ``pred_prob`` and ``pred``."""
 
@@ -66,8 +78,12 @@ class Evaluation:
         return scores.select("fold", n_train, *scores.columns[1:])
 
 
-class WalkForward:
-    """A training set cut into folds once, for evaluating any number of settings on them."""
+class WalkForward(ExitStack):
+    """A training set cut into folds once, for evaluating any number of settings on them.
+
+    The set is stored in files sorted by date, so a fold reads only its own dates and the columns
+    it needs. Closing the study removes those files; its results stay usable.
+    """
 
     def __init__(
         self,
@@ -75,37 +91,57 @@ class WalkForward:
         plan: FoldPlan = FoldPlan(),
         concurrent_fits: int = CONCURRENT_FITS,
     ):
-        self.rows = materialize(training_set)
-        self.folds = folds.plan_folds(self.rows, plan)
-        if not self.folds:
-            raise ShortHistoryError(
-                f"one fold needs {plan.dates_needed} dates with a usable row, "
-                f"but there are {folds.calendar(self.rows).count()}"
-            )
+        super().__init__()
+        with ExitStack() as unless_ready:
+            store = unless_ready.enter_context(scratch_tables(training_set.sparkSession))
+            self.rows = store(training_set.sortWithinPartitions("date"))
+            self.folds = folds.plan_folds(self.rows, plan)
+            if not self.folds:
+                raise ShortHistoryError(
+                    f"one fold needs {plan.dates_needed} dates with a usable row, "
+                    f"but there are {folds.calendar(self.rows).count()}"
+                )
+            self.push(unless_ready.pop_all())
         self._concurrent_fits = concurrent_fits
 
     def evaluate(self, settings: ModelSettings = ModelSettings()) -> Evaluation:
         return self.evaluate_all([settings])[0]
 
     def evaluate_all(self, choices: Sequence[ModelSettings]) -> list[Evaluation]:
-        results = list(self.fit_each(list(product(choices, self.folds))))
-        n = len(self.folds)
-        return [Evaluation(one, results[i * n : (i + 1) * n]) for i, one in enumerate(choices)]
+        results = list(self.fit_each([(one, fold) for fold in self.folds for one in choices]))
+        return [Evaluation(one, results[i :: len(choices)]) for i, one in enumerate(choices)]
+
+    def fit(self, settings: ModelSettings, fold: Fold) -> FoldResult:
+        """Fit one fold's model on its training rows, and score its validation rows."""
+        (result,) = self.fit_each([(settings, fold)])
+        return result
 
     def fit_each(self, work: Sequence[tuple[ModelSettings, Fold]]) -> Iterator[FoldResult]:
         """Fit several models at a time, each on the whole cluster, and yield them in order."""
-        spark, pool = self.rows.sparkSession, ThreadPoolExecutor(self._concurrent_fits)
-        try:
-            # Each fit gets its own copy of the caller's job group and other local properties.
-            pending = [pool.submit(inheritable_thread_target(spark)(self.fit), *w) for w in work]
-            for future in pending:
+        fits_left = Counter(fold for _, fold in work)
+        if not fits_left:
+            return
+        profiles = Profile.per_fold(self.rows, list(fits_left), _scaled(one for one, _ in work))
+        with ExitStack() as cleanup:
+            training = {
+                fold: cleanup.push(Training(self.rows.where(fold.trains_on()), profiles[fold.fold]))
+                for fold in fits_left
+            }
+            pool = ThreadPoolExecutor(self._concurrent_fits)
+            cleanup.callback(pool.shutdown, cancel_futures=True)
+            pending = []
+            for settings, fold in work:
+                # Each fit gets its own copy of the caller's job group and other local properties.
+                fit = inheritable_thread_target(self.rows.sparkSession)(self._fit)
+                pending.append((fold, pool.submit(fit, settings, fold, training[fold])))
+            for fold, future in pending:
                 yield future.result()
-        finally:
-            pool.shutdown(cancel_futures=True)
+                fits_left[fold] -= 1
+                if not fits_left[fold]:
+                    training[fold].close()
 
-    def fit(self, settings: ModelSettings, fold: Fold) -> FoldResult:
-        """Fit one fold's model on its training rows, and score its validation rows."""
-        model = TRAINERS[settings.algorithm](self.rows.where(fold.trains_on()), settings)
+    def _fit(self, settings: ModelSettings, fold: Fold, training: Training) -> FoldResult:
+        model = TRAINERS[settings.algorithm](training, settings)
         scored = model.score(self.rows.where(fold.validates_on())).withColumns(
             {"fold": F.lit(fold.fold), "pred": metrics.signal(settings.threshold)}
         )

@@ -1,7 +1,6 @@
 """Training and evaluating the classifiers, and the runs that end in a buy list.
 
-These jobs default to ``LIGHT_FOREST``, 40 trees of depth 7, to keep a run short. Pass
-``settings=ModelSettings()`` for the full forest of 300 trees without a depth limit.
+The default forest has 300 trees without a depth limit; ``light_models`` has quicker runs.
 """
 
 from collections.abc import Sequence
@@ -22,13 +21,10 @@ from tickerloom.sinks.stores import SignalStore
 from tickerloom.strategy import Strategy
 from tickerloom.workspace import materialize, new_folder
 
-LIGHT_FOREST = ModelSettings(trees=40, max_depth=7)
 SVM = ModelSettings(algorithm="svm")
 LOGIT = ModelSettings(algorithm="logit")
-SEARCH = (
-    *studies.grid(LIGHT_FOREST, trees=(20, 40), max_depth=(4, 7)),
-    *studies.grid(SVM, svm_c=(0.5, 2.0), svm_gamma=(1 / 60, 1 / 15)),
-)
+SVM_SEARCH = studies.grid(SVM, svm_c=(0.5, 2.0), svm_gamma=(1 / 60, 1 / 15))
+SEARCH = (*studies.grid(ModelSettings(), trees=(100, 300), max_depth=(7, 14, None)), *SVM_SEARCH)
 PREDICTION_COLUMNS = [*BAR_KEY, "fold", "y", "ret_net_t1", "pred_prob", "pred"]
 
 
@@ -38,13 +34,14 @@ def _study(spark: SparkSession, data_dir: str) -> WalkForward:
 
 def _predict(tables: Tables, settings: ModelSettings, costs: Costs) -> DataFrame:
     rows = Strategy(settings, costs=costs).training_set(tables.panel())
-    return WalkForward(rows).evaluate(settings).predictions.select(*PREDICTION_COLUMNS)
+    with WalkForward(rows) as study:
+        return study.evaluate(settings).predictions.select(*PREDICTION_COLUMNS)
 
 
 def walk_forward_forest(
     spark: SparkSession,
     data_dir: str,
-    settings: ModelSettings = LIGHT_FOREST,
+    settings: ModelSettings = ModelSettings(),
     costs: Costs = Costs(),
 ) -> DataFrame:
     """Out-of-sample probabilities of a net gain, from a fresh random forest per fold."""
@@ -67,29 +64,33 @@ def walk_forward_logit(
 
 def logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's logistic coefficients on the standardised scale: what drives the signal."""
-    return studies.logit_coefficients(_study(spark, data_dir))
+    with _study(spark, data_dir) as study:
+        return studies.logit_coefficients(study)
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = LIGHT_FOREST
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """The 15 features ranked by how much each fold's forest relies on them."""
-    return studies.forest_importances(_study(spark, data_dir), settings)
+    with _study(spark, data_dir) as study:
+        return studies.forest_importances(study, settings)
 
 
 def news_ablation(spark: SparkSession, data_dir: str, settings: ModelSettings = LOGIT) -> DataFrame:
     """What the news adds: each fold's AUC with and without the news features."""
-    return studies.news_ablation(_study(spark, data_dir), settings)
+    with _study(spark, data_dir) as study:
+        return studies.news_ablation(study, settings)
 
 
 def compare_algorithms(
     spark: SparkSession,
     data_dir: str,
-    settings: ModelSettings = LIGHT_FOREST,
+    settings: ModelSettings = ModelSettings(),
     output: str | None = None,
 ) -> DataFrame:
     """The three algorithms' metrics on identical folds; their predictions go to ``output``."""
-    comparison = studies.compare_algorithms(_study(spark, data_dir), settings)
+    with _study(spark, data_dir) as study:
+        comparison = studies.compare_algorithms(study, settings)
     predictions = comparison.predictions.select("algo", *PREDICTION_COLUMNS)
     predictions.hint("rebalance").write.parquet(output or new_folder(spark, "comparison"))
     return comparison.metrics
@@ -99,13 +100,14 @@ def tune_model_settings(
     spark: SparkSession, data_dir: str, candidates: Sequence[ModelSettings] = SEARCH
 ) -> DataFrame:
     """Tree count, depth, SVM cost and kernel width ranked by AUC, each with its best threshold."""
-    return studies.tune(_study(spark, data_dir), candidates)
+    with _study(spark, data_dir) as study:
+        return studies.tune(study, candidates)
 
 
 def run_strategy(
     spark: SparkSession,
     data_dir: str,
-    settings: ModelSettings = LIGHT_FOREST,
+    settings: ModelSettings = ModelSettings(),
     rules: PortfolioRules = PortfolioRules(),
     output: str | None = None,
 ) -> DataFrame:
@@ -120,7 +122,7 @@ def run_strategy(
 def model_buy_list_returns(
     spark: SparkSession,
     data_dir: str,
-    settings: ModelSettings = LIGHT_FOREST,
+    settings: ModelSettings = ModelSettings(),
     rules: PortfolioRules = PortfolioRules(),
 ) -> DataFrame:
     """What the model's own weighted lists earned on each validation date, next to the market."""
@@ -131,7 +133,7 @@ def daily_buy_list(
     spark: SparkSession,
     data_dir: str,
     source: str = "database",
-    settings: ModelSettings = LIGHT_FOREST,
+    settings: ModelSettings = ModelSettings(),
     rules: PortfolioRules = PortfolioRules(),
     output: str | None = None,
 ) -> DataFrame:
@@ -146,7 +148,7 @@ def buy_list_as_of(
     data_dir: str,
     as_of: Day = "2024-09-15",
     source: str = "database",
-    settings: ModelSettings = LIGHT_FOREST,
+    settings: ModelSettings = ModelSettings(),
     rules: PortfolioRules = PortfolioRules(),
 ) -> DataFrame:
     """Ticker and weight pairs for a trading host, from what was known by ``as_of``."""
@@ -159,7 +161,7 @@ def score_with_saved_model(
     spark: SparkSession,
     data_dir: str,
     first_day: Day = "2024-07-01",
-    settings: ModelSettings = LIGHT_FOREST,
+    settings: ModelSettings = ModelSettings(),
     output: str | None = None,
 ) -> DataFrame:
     """Train a forest once, save it, and score from ``first_day`` on with the loaded copy."""
@@ -174,7 +176,7 @@ def score_with_saved_model(
 def backfill_model_signals(
     spark: SparkSession,
     data_dir: str,
-    settings: ModelSettings = LIGHT_FOREST,
+    settings: ModelSettings = ModelSettings(),
     output: str | None = None,
 ) -> DataFrame:
     """Store an out-of-sample buy list for every validation date; resumes on the same ``output``."""

@@ -80,8 +80,7 @@ class PortfolioRules:
 class ModelSettings:
     """Which classifier is fitted, and how.
 
-    ``max_depth=None`` grows trees as deep as MLlib allows. A leaf must hold about one in
-    ``max_leaves`` of the training rows, which keeps a forest from growing with the data.
+    ``max_depth=None`` grows trees as deep as MLlib allows. A leaf holds at least ``min_leaf_rows``.
     ``svm_gamma=None`` derives the kernel width from the training data, and ``svm_landmarks`` is
     the rank of the kernel approximation.
     """
@@ -92,13 +91,13 @@ class ModelSettings:
     seed: int = 42
     trees: int = 300
     max_depth: int | None = None
-    max_leaves: int = 10_000
+    min_leaf_rows: int = 1
     svm_c: float = 2.0
     svm_gamma: float | None = None
     svm_kernel: str = "rbf"
     svm_landmarks: int = 128
-    svm_iterations: int = 200
-    svm_tolerance: float = 1e-3
+    svm_iterations: int = 2_000
+    svm_tolerance: float = 1e-6
     logit_c: float = 1.0
     logit_l1_ratio: float = 0.3
     logit_iterations: int = 500

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tickerloom.errors import ShortHistoryError
 from tickerloom.functions.times import Day
 from tickerloom.models import release
-from tickerloom.models.walk_forward import TRAINERS, FoldResult, WalkForward
+from tickerloom.models.walk_forward import FoldResult, WalkForward, fit_model
 from tickerloom.operators import (
     news_features,
     portfolio,
@@ -133,8 +134,8 @@ class Strategy:
         All three come from the same fitted models. Folds are cut from the start of history, so
         with a limit on their number that date is not the newest; see ``buy_list_as_of``.
         """
-        study = WalkForward(self.training_set(panel), self.folds)
-        evaluation = study.evaluate(self.model)
+        with WalkForward(self.training_set(panel), self.folds) as study:
+            evaluation = study.evaluate(self.model)
         buy_list = self._closing_list(study, evaluation.results[-1])
         return Outcome(evaluation.metrics, evaluation.predictions, buy_list)
 
@@ -148,8 +149,8 @@ class Strategy:
         The fold metrics measure the threshold's signals instead, without filters or weights.
         ``market_ret`` is the mean net return of all scored tickers, for comparison.
         """
-        study = WalkForward(self.training_set(panel), self.folds)
-        predictions = study.evaluate(self.model).predictions
+        with WalkForward(self.training_set(panel), self.folds) as study:
+            predictions = study.evaluate(self.model).predictions
         market = predictions.groupBy("date").agg(F.avg("ret_net_t1").alias("market_ret"))
         earned = portfolio_reports.earnings(self.buy_lists(predictions), predictions)
         return earned.join(market, "date")
@@ -159,8 +160,8 @@ class Strategy:
 
         Folds are fitted independently and the list comes from the last, so only that one is fitted.
         """
-        study = WalkForward(self.training_set(build_panel(inputs, source).rows), self.folds)
-        last = study.fit(self.model, study.folds[-1])
+        with WalkForward(self.training_set(build_panel(inputs, source).rows), self.folds) as study:
+            last = study.fit(self.model, study.folds[-1])
         return buy_list_file.publish(self._closing_list(study, last), output)
 
     def buy_list_as_of(
@@ -175,20 +176,29 @@ class Strategy:
         if day is None:
             raise ShortHistoryError(f"there is no usable bar up to {as_of or 'now'}")
         known, _ = release.rows_before(rows, day, self.folds)
-        model = TRAINERS[self.model.algorithm](known, self.model)
+        model = fit_model(known, self.model)
         return self.buy_lists(materialize(model.score(rows.where(F.col("date") == F.lit(day)))))
 
     def backfill(self, panel: DataFrame, store: SignalStore, run_time: datetime | str) -> list[int]:
         """Store the buy list of every validation date, with the fold's number as ``model_id``.
 
         A fold is stored together with a mark, so after a stop, or once history has grown, only the
-        missing folds are fitted. Returns their numbers.
+        missing folds are fitted. Returns their numbers. A backfill that was begun with other
+        settings is refused, since its lists would come from different models.
         """
-        study = WalkForward(self.training_set(panel), replace(self.folds, max_folds=None))
-        mark = f"backfill {self.name}"
-        finished = store.marks().get(mark, 0)
-        missing = [fold for fold in study.folds if fold.fold > finished]
-        for result in study.fit_each([(self.model, fold) for fold in missing]):
-            lists = self.buy_lists(result.predictions).withColumn("model_id", F.lit(result.fold))
-            store.publish(lists, run_time, self.name, {mark: result.fold})
+        plan = replace(self.folds, max_folds=None)
+        options = {"sectors": self.sectors is not None, "measured": self.measure_traded_value}
+        settings = repr((self.model, self.rules, self.costs, plan, self.periods, options))
+        progress, begun_with = f"backfill {self.name}", f"settings {self.name}"
+        marks = store.marks()
+        if marks.get(begun_with, settings) != settings:
+            raise ValueError(f"{self.name} was begun with other settings: {marks[begun_with]}")
+        with WalkForward(self.training_set(panel), plan) as study:
+            missing = [fold for fold in study.folds if fold.fold > marks.get(progress, 0)]
+            with closing(study.fit_each([(self.model, fold) for fold in missing])) as results:
+                for fold, _, _, predictions in results:
+                    lists = self.buy_lists(predictions).withColumn("model_id", F.lit(fold))
+                    store.publish(
+                        lists, run_time, self.name, {progress: fold, begun_with: settings}
+                    )
         return [fold.fold for fold in missing]
