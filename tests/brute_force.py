@@ -6,6 +6,7 @@ import re
 import statistics
 from collections import defaultdict
 from datetime import datetime, time, timedelta
+from itertools import chain
 
 import numpy as np
 
@@ -24,8 +25,10 @@ def decode_file(content: bytes):
     else:
         return None, "undecodable", None, None
     try:
-        rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
-        rows = [row for row in rows if ",".join(row).strip()]
+        lines = io.StringIO(text, newline="")
+        rows = [
+            next(csv.reader(chain([line], lines), strict=True)) for line in lines if line.strip()
+        ]
     except csv.Error:
         return encoding, "malformed", None, None
     if not rows:

@@ -8,7 +8,6 @@ import csv
 import io
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import pyarrow as pa
 
@@ -57,9 +56,12 @@ def _split(content: bytes) -> tuple:
 def _rows(text: str) -> list[list[str]] | None:
     """The records that are not blank; None if a quote is left open."""
     text, n_lone = _LONE_RETURN.subn(_STAND_IN, text)
+    lines = [*io.StringIO(text, newline=""), "\n"]
+    reader = csv.reader(lines)
     # The added blank line comes back as an empty record unless an open quote swallows it.
-    *rows, added = csv.reader(chain(io.StringIO(text, newline=""), ["\n"]))
+    *records, (added, _) = [(row, reader.line_num) for row in reader]
     if added:
         return None
-    rows = [row for row in rows if len(row) > 1 or (row and not row[0].isspace())]
+    # Blankness is judged on the line as written, so a quoted space is a record.
+    rows = [row for row, last_line in records if not lines[last_line - 1].isspace()]
     return [[cell.replace(_STAND_IN, "\r") for cell in row] for row in rows] if n_lone else rows
