@@ -15,10 +15,14 @@ _SALTS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 64
 
 
+def row_bytes(*columns: str) -> Column:
+    """About how much memory these columns of a row take in a broadcast."""
+    return F.octet_length(F.to_csv(F.struct(*columns))) + _ROW_OVERHEAD_BYTES
+
+
 def measured_bytes(frame: DataFrame) -> int:
     """The uncompressed size of ``frame``, measured rather than estimated from its files."""
-    size = F.octet_length(F.to_csv(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return frame.agg(F.sum(size)).first()[0] or 0
+    return frame.agg(F.sum(row_bytes("*"))).first()[0] or 0
 
 
 def lookup_join(

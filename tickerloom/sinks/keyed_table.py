@@ -1,7 +1,7 @@
 """Upserts by key on plain Parquet.
 
-An upsert joins the batch with the stored months that it touches and writes those months anew, into
-a fresh folder. One small manifest then names the current folder of every month. Nothing stored is
+An upsert joins the batch with the stored dates that it touches and writes those dates anew, into
+a fresh folder. One small manifest then names the current write of every date. Nothing stored is
 overwritten, so a run that stops at any point leaves the table as it was, and running readers are
 not disturbed. A table takes one writer at a time.
 """
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.errors import BadKeyError
 from tickerloom.functions.times import Day, as_date, within
+from tickerloom.operators.partitioning import BROADCAST_BYTES, row_bytes
 from tickerloom.schemas import require_columns
 from tickerloom.storage import Location
 from tickerloom.workspace import materialized_for_now, small_table
@@ -29,7 +31,7 @@ Condition = Callable[[Column, Column], Column]
 Marks = Mapping[str, int | str]
 # How much of an ISO date names a period.
 _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
-# Stands for the period of a row with a null in its key.
+# Stands for the date of a row with a null in its key.
 _NO_KEY = "none"
 
 
@@ -37,15 +39,27 @@ _NO_KEY = "none"
 class _Manifest:
     period: str
     version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    writes: dict[str, str] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
 
+    def folder(self, day: str) -> str:
+        return f"{self.writes[day]}/period={day[: _PERIOD_LENGTHS[self.period]]}"
+
+
+class _Staged(NamedTuple):
+    """A checked batch, its dates, their stored rows if any, and whether its keys are few."""
+
+    rows: DataFrame
+    days: set[str]
+    stored: DataFrame | None
+    is_small: bool
+
 
 class KeyedTable:
     """A stored table with one row per ``key``; subclasses declare ``schema`` and ``key``.
 
-    ``period`` is the unit in which a new table is rewritten: ``year``, ``month`` or, for very
-    large tables, ``day``. A key must determine its ``date_column``.
+    ``period`` says which dates of a write share their files: those of a ``year``, a ``month`` or,
+    for very large tables, a ``day``. A key must determine its ``date_column``.
     """
 
     schema: str
@@ -65,14 +79,13 @@ class KeyedTable:
     def read(self, start: Day | None = None, end: Day | None = None) -> DataFrame:
         """The rows as stored now. With date bounds, the other periods are not even listed."""
         manifest = self._manifest()
-        periods = [
-            period
-            for period in manifest.folders
-            if (start is None or period >= str(as_date(start))[: len(period)])
-            and (end is None or period <= str(as_date(end)))
+        days = [
+            day
+            for day in manifest.writes
+            if (start is None or day >= str(as_date(start)))
+            and (end is None or day <= str(as_date(end)))
         ]
-        in_bounds = within(F.col(self.date_column).cast("date"), start, end)
-        return self._read_periods(manifest, periods).where(in_bounds)
+        return self._read_days(manifest, days)
 
     def upsert(
         self,
@@ -84,33 +97,35 @@ class KeyedTable:
     ) -> None:
         """Insert new keys, and replace or ``merge`` stored ones. Refuses null or repeated keys.
 
-        Stored rows that fail ``only_if`` stay as they are, and a period without any change is not
+        Stored rows that fail ``only_if`` stay as they are, and a date without any change is not
         rewritten. ``marks`` record progress, such as a batch number, in the same step as the rows.
         A batch that is ``known_unique``, like an aggregate by key, is spared a shuffle of its keys.
         """
         manifest = self._manifest()
-        if known_unique and not manifest.folders:
+        if known_unique and not manifest.writes:
             # With nothing to check or merge, a first load is read once and needs no checkpoint.
-            self._commit(manifest, self._typed(batch), marks)
+            self._commit(manifest, self._typed(batch), None, marks)
             return
         with ExitStack() as cleanup:
-            rows, stored = cleanup.enter_context(self._staged(batch, manifest, known_unique))
-            if stored is not None and only_if:
-                changes = self._changes(stored, rows, only_if)
-                rows, stored = cleanup.enter_context(self._staged(changes, manifest, True))
-            if stored is not None:
-                rows = self._merged(stored, rows, merge)
-            self._commit(manifest, rows, marks)
+            staged = cleanup.enter_context(self._staged(batch, manifest, known_unique))
+            if staged.stored is not None and only_if:
+                changes = self._changes(self._split(staged)[0], staged.rows, only_if)
+                staged = cleanup.enter_context(self._staged(changes, manifest, True))
+            rows = staged.rows
+            if staged.stored is not None:
+                touched, untouched = self._split(staged)
+                rows = self._merged(touched, rows, merge).unionByName(untouched)
+            self._commit(manifest, rows, staged.days, marks)
 
     def replace_dates(self, batch: DataFrame, known_unique: bool = False) -> None:
         """Store the batch in place of all rows of the dates that occur in it."""
         manifest = self._manifest()
-        with self._staged(batch, manifest, known_unique) as (rows, stored):
+        with self._staged(batch, manifest, known_unique) as (rows, days, stored, _):
             if stored is not None:
                 one_row_per_date = F.broadcast(rows.select(self.date_column).distinct())
                 kept = stored.join(one_row_per_date, self.date_column, "left_anti")
                 rows = rows.unionByName(kept)
-            self._commit(manifest, rows, None)
+            self._commit(manifest, rows, days, None)
 
     def marks(self) -> Marks:
         """The progress that earlier upserts have recorded."""
@@ -122,13 +137,14 @@ class KeyedTable:
         Call it while no writer is running, since an unfinished write is listed too.
         """
         writes = [name for name in self._root.names() if name.startswith("write-")]
-        written = {folder for write in writes for folder in self._periods_in(write).values()}
-        unused = sorted(written.difference(self._manifest().folders.values()))
+        written = {folder for write in writes for folder in self._folders_of(write)}
+        manifest = self._manifest()
+        unused = sorted(written.difference(map(manifest.folder, manifest.writes)))
         return [str(self._root / name) for name in (*unused, *self._manifest_names()[:-1])]
 
-    def _periods_in(self, write: str) -> dict[str, str]:
-        names = [name for name in (self._root / write).names() if name.startswith("period=")]
-        return {name.removeprefix("period="): f"{write}/{name}" for name in names}
+    def _folders_of(self, write: str) -> list[str]:
+        names = (self._root / write).names()
+        return [f"{write}/{name}" for name in names if name.startswith("period=")]
 
     def _manifest_names(self) -> list[str]:
         names = (self._root / "manifests").names()
@@ -140,40 +156,52 @@ class KeyedTable:
             return _Manifest(self._period)
         return _Manifest(**json.loads((self._root / names[-1]).read_text()))
 
-    def _period_of_row(self, manifest: _Manifest) -> Column:
+    def _day_of_row(self) -> Column:
         day = F.col(self.date_column).cast("date").cast("string")
-        period = day.substr(1, _PERIOD_LENGTHS[manifest.period])
         lacks_key = F.greatest(*map(F.isnull, (*self.key, self.date_column)))
-        return F.when(lacks_key, _NO_KEY).otherwise(period).alias("period")
+        return F.when(lacks_key, _NO_KEY).otherwise(day).alias("day")
 
-    def _read_periods(self, manifest: _Manifest, periods: Collection[str]) -> DataFrame:
-        root = self._root.pattern
-        folders = [f"{root}/{path}" for name, path in manifest.folders.items() if name in periods]
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        schema, root = f"{self.schema}, _write string", self._root.pattern
         if not folders:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self._fields).option("recursiveFileLookup", "true")
-        return reader.parquet(*folders)
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*[f"{root}/{folder}" for folder in sorted(folders)])
+
+    def _read_days(self, manifest: _Manifest, days: Collection[str]) -> DataFrame:
+        """The current rows of some dates. Their files may also hold dates written anew since."""
+        rows = self._read_folders({manifest.folder(day) for day in days})
+        if days:
+            day = f"CAST({self.date_column} AS date)"
+            current = ", ".join(f"'{one}{manifest.writes[one]}'" for one in days)
+            in_bounds = within(F.expr(day), min(days), max(days))
+            rows = rows.where(in_bounds & F.expr(f"concat({day}, _write) IN ({current})"))
+        return rows.drop("_write")
 
     @contextmanager
-    def _staged(
-        self, batch: DataFrame, manifest: _Manifest, known_unique: bool
-    ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
-        """The batch, computed once and checked, and the stored rows of its periods, if any."""
+    def _staged(self, batch: DataFrame, manifest: _Manifest, unique: bool) -> Iterator[_Staged]:
+        """The batch, computed once, provided that its keys are sound."""
         with materialized_for_now(self._typed(batch)) as rows:
-            periods = self._checked_periods(rows, manifest, known_unique) & manifest.folders.keys()
-            yield rows, self._read_periods(manifest, periods) if periods else None
-
-    def _checked_periods(self, rows: DataFrame, manifest: _Manifest, unique: bool) -> set[str]:
-        """The periods that a batch touches, provided that its keys are sound."""
-        keys = rows.select(*self.key, self._period_of_row(manifest))
-        if unique:
-            found = keys.select("period", F.lit(1).alias("copies")).distinct().collect()
-        else:
-            counted = keys.groupBy(*keys.columns).count()
-            found = counted.groupBy("period").agg(F.max("count").alias("copies")).collect()
-        if any(row["period"] == _NO_KEY or row["copies"] > 1 for row in found):
-            raise self._refusal()
-        return {row["period"] for row in found}
+            keys = rows.select(*self.key, self._day_of_row())
+            counted = keys.withColumn("count", F.lit(1)) if unique else keys.groupBy(
+                keys.columns
+            ).count()
+            found = counted.groupBy("day").agg(
+                F.max("count"), F.sum(row_bytes(*self.key))
+            ).collect()
+            if any(day == _NO_KEY or copies > 1 for day, copies, _ in found):
+                raise self._refusal()
+            days = {day for day, _, _ in found}
+            known = days & manifest.writes.keys()
+            stored = self._read_days(manifest, known) if known else None
+            yield _Staged(rows, days, stored, sum(size for *_, size in found) <= BROADCAST_BYTES)
+
+    def _split(self, staged: _Staged) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that have to meet the batch, and those that are just carried over."""
+        if not staged.is_small:
+            return staged.stored, staged.stored.limit(0)
+        keys, on = F.broadcast(staged.rows.select(*self.key)), list(self.key)
+        return staged.stored.join(keys, on, "left_semi"), staged.stored.join(keys, on, "left_anti")
 
     def _refusal(self) -> BadKeyError:
         return BadKeyError(f"batch for {self._root} has a null or repeated key {list(self.key)}")
@@ -203,20 +231,27 @@ class KeyedTable:
         rows = self._paired(stored, batch, "full").withColumn("_row", resolved)
         return self._typed(rows.select(*self.key, "_row.*"))
 
-    def _commit(self, manifest: _Manifest, rows: DataFrame, marks: Marks | None) -> None:
-        write = f"write-{uuid.uuid4().hex}"
+    def _commit(
+        self, manifest: _Manifest, rows: DataFrame, days: set[str] | None, marks: Marks | None
+    ) -> None:
+        """Make ``rows`` the content of their dates, which are read back unless given."""
+        write = f"write-{uuid.uuid4().hex[:12]}"
+        period = self._day_of_row().substr(1, _PERIOD_LENGTHS[manifest.period])
         # Rebalancing splits a large period over tasks, and gathers a small one in one file.
         laid_out = (
-            rows.select("*", self._period_of_row(manifest))
+            rows.withColumn("period", period)
             .hint("rebalance", "period")
             .sortWithinPartitions("period", self.date_column, *self.key)
+            .withColumn("_write", F.lit(write))
         )
         laid_out.write.partitionBy("period").parquet(str(self._root / write))
-        written = self._periods_in(write)
-        if _NO_KEY in written:
+        if days is None:
+            written = self._read_folders(self._folders_of(write))
+            days = {day for (day,) in written.select(self._day_of_row()).distinct().collect()}
+        if _NO_KEY in days:
             raise self._refusal()
         manifest.version += 1
-        manifest.folders.update(written)
+        manifest.writes.update(dict.fromkeys(days, write))
         manifest.marks.update(marks or {})
         target = self._root / f"manifests/{manifest.version:012d}.json"
         target.create_text(json.dumps(asdict(manifest), indent=1, sort_keys=True))
