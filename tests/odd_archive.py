@@ -5,6 +5,7 @@ from datetime import datetime
 INGESTED = datetime(2024, 9, 30)
 NINE = datetime(2024, 1, 5, 9)
 FOLDERS = [("acme", "000100"), ("가나 [old] 100%+", "000200"), ("muted", None), ("idle", "000300")]
+FOLDERS += [("_quiet", "000400")]
 CANONICAL = (
     " date_time , ticker,title ,body\r\n"
     '2024-01-05 09:30:00,007,"a, ""b""","two\r\nlines"\r\n'
@@ -26,6 +27,8 @@ FILES = {
     "data/acme/wide.csv": "a,b\n1,2\n".encode("utf-16"),
     "data/acme/open.csv": b'a,b\n1,"2""\n3,4\n',
     "data/acme/long.csv": b"a,b\n1,2\n1,2,\n",
+    "data/_quiet/_a.csv": b"a,b\n1,2\n",
+    "data/_quiet/.old/_2023/.b.csv": b'a,b\n" "\n \n3,4\n',
     "data/acme/upper.CSV": b"a,b\n1,2\n",
     "data/muted/skipped.csv": b"a,b\n1,2\n",
     "data/stray/skipped.csv": b"a,b\n1,2\n",
@@ -43,6 +46,9 @@ ARTICLES = [
     ("data/acme/half.csv", 1, INGESTED, "000100", "t", "2024-01-05"),
     ("data/acme/half.csv", 2, INGESTED, "000100", "u", "soon"),
     ("data/acme/score.csv", 1, NINE, "000100", "Daily score", "0.50"),
+    ("data/_quiet/_a.csv", 1, INGESTED, "000400", "1", "2"),
+    ("data/_quiet/.old/_2023/.b.csv", 1, INGESTED, "000400", " ", ""),
+    ("data/_quiet/.old/_2023/.b.csv", 2, INGESTED, "000400", "3", "4"),
 ]
 REJECTS = [
     ("data/acme/blank.csv", "000100", "empty"),

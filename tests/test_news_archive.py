@@ -51,6 +51,37 @@ def test_a_missing_or_empty_archive_gives_an_empty_table(spark, folder_map, tmp_
     assert stored.articles.isEmpty() and stored.rejects.isEmpty()
 
 
+def test_only_mapped_folders_are_opened_and_no_path_enters_the_plan(spark, folder_map, tmp_path):
+    write_tree(tmp_path, FILES)
+    files = news_archive.read_tree(spark, tmp_path, folder_map)
+    folders = {path.split("/")[1] for path, *_ in rows_of(files)}
+    assert folders == {"acme", "가나 [old] 100%+", "_quiet"}
+    assert "LocalTableScan" not in plan_of(files) and not files.inputFiles()
+
+
+def test_further_time_formats_are_optional_and_tried_in_order(spark, folder_map):
+    cells = {
+        "2024-01-05 09:30": datetime(2024, 1, 5, 9, 30),
+        # This time does not exist in the session's time zone.
+        "2024.03.10 02:30": datetime(2024, 3, 10, 2, 30),
+        "2024-01-05T14:30:07.250": datetime(2024, 1, 5, 14, 30, 7, 250_000),
+        "01/05/2024": datetime(2024, 1, 5),
+        "13/05/2024": datetime(2024, 5, 13),
+        **dict.fromkeys(["2024.02.30 14:30", "2024.01.05 09:30 ", "0000.01.05 09:30", ""]),
+    }
+    formats = ["yyyy.MM.dd HH:mm", "yyyy-MM-dd'T'HH:mm:ss.SSS", "MM/dd/yyyy", "dd/MM/yyyy"]
+    text = "date_time,ticker,title\n" + "".join(f"{cell},1,{cell}\n" for cell in cells)
+    files = file_table(spark, {"data/acme/a.csv": text.encode()})
+    unpacked = news_archive.unpack(files, folder_map, time_formats=formats)
+    assert_rows(unpacked.select("title", "date_time"), cells.items())
+    assert news_archive.articles(news_archive.unpack(files, folder_map)).count() == 1
+    tried = news_archive.try_time_formats(
+        small_table(spark, zip(cells), "time_text string"), formats
+    )
+    statuses = ["default", *["recovered"] * 4, *["dropped"] * 4]
+    assert_rows(tried, zip(cells, cells.values(), statuses))
+
+
 def test_files_without_times_are_dated_today_by_default(spark, folder_map):
     files = file_table(spark, {"data/acme/a.csv": b"a,b\n1,2"})
     ((stamp,),) = rows_of(news_archive.unpack(files, folder_map).select("date_time"))
@@ -74,6 +105,7 @@ def test_audit(spark, folder_map):
         ("muted", None, 1, 0, 0, 0),
         ("stray", None, 1, 0, 0, 0),
         ("idle", "000300", 0, 0, 0, 0),
+        ("_quiet", "000400", 2, 0, 3, 3),
     ]
     assert_rows(news_archive.audit(file_table(spark, FILES), folder_map), expected)
 

@@ -104,6 +104,24 @@ def test_one_large_export_is_read_by_many_tasks(spark, tmp_path):
             assert_rows(loaded.select("volume"), [(i,) for i in range(5_000)])
 
 
+@pytest.mark.parametrize("origin", ["table", "tree"])
+@pytest.mark.parametrize("split_bytes", ["40", "1m"])
+def test_hidden_names_and_quoted_line_breaks(spark, tmp_path, origin, split_bytes):
+    note = "two\n" + "2024-01-09,x,not a bar,1,1,1,1,1\n" * 3
+    exports = {
+        "_s/prices.csv": f'date,note,{HEADER[5:]}2024-01-02,"{note}",007,1,2,1,2,10\n',
+        ".t/prices.csv": "\n" * 90 + HEADER + '2024-01-02,5" disk,1,2,1,2,10\n' * 3,
+        "_u/.keep": "",
+    }
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        loaded = load_exports(spark, origin, tmp_path, exports)
+    owners = [("_s", "007"), *[(".t", '5" disk')] * 3]
+    assert_rows(
+        loaded.bars, [(root, day(1), code, 1.0, 2.0, 1.0, 2.0, 10) for root, code in owners]
+    )
+    assert_rows(loaded.problems.select("root", "problem"), [("_u", "no_price_file")])
+
+
 def test_a_single_export_fails_clearly(spark, tmp_path):
     write_exports(tmp_path, EXPORTS)
     loaded = ExportedPrices(tmp_path / "a").read(spark, end=day(4))

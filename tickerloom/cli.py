@@ -60,10 +60,13 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--export", help="a folder with a CSV export of daily bars")
     data.add_argument("--source", choices=("database", "feed", "export"), help="which to try first")
     data.add_argument("--check-bars", action="store_true", help="refuse conflicting bars")
+    data.add_argument("--start", type=as_date, help="use only the bars from this day on")
+    data.add_argument("--tickers", nargs="+", help="use only the bars of these tickers")
     news = run.add_argument_group("news")
     news.add_argument("--news-root", required=True, help="the folder that holds data/FOLDER/")
     news.add_argument("--folder-map", required=True, help="YAML file mapping folders to tickers")
     news.add_argument("--lexicon", required=True, help="YAML file of weighted terms")
+    news.add_argument("--time-formats", nargs="+", default=(), help="such as 'yyyy.MM.dd HH:mm'")
     model = run.add_argument_group("model and list")
     model.add_argument("--algo", choices=ALGORITHMS, default=ModelSettings.algorithm)
     model.add_argument("--threshold", type=float, default=ModelSettings.threshold)
@@ -114,12 +117,16 @@ def _price_sources(spark: SparkSession, options: argparse.Namespace) -> dict[str
 
 
 def _write_buy_list(spark: SparkSession, options: argparse.Namespace) -> None:
+    folder_map = config_files.read_folder_map(spark, options.folder_map)
     inputs = Inputs(
         _price_sources(spark, options),
-        news_archive.read_tree(spark, options.news_root),
-        config_files.read_folder_map(spark, options.folder_map),
+        news_archive.read_tree(spark, options.news_root, folder_map),
+        folder_map,
         config_files.read_lexicon(spark, options.lexicon),
         check_bars=options.check_bars,
+        start=options.start,
+        tickers=options.tickers,
+        time_formats=options.time_formats,
     )
     model = ModelSettings(
         options.algo, options.threshold, trees=options.trees, max_depth=options.max_depth

@@ -1,5 +1,6 @@
 """Dates and wall-clock times. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -35,9 +36,21 @@ def parse_day(text: Column) -> Column:
     return _parse(text, DAY_SHAPE, "date")
 
 
-def parse_time(text: Column) -> Column:
-    """A timestamp from a day and an optional time of day; null for anything else."""
-    return _parse(text, f"{DAY_SHAPE}(?:{TIME_SHAPE})?", "timestamp_ntz")
+def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A timestamp from a day and an optional time of day; null for anything else.
+
+    Other text is read by the first of ``formats`` that fits all of it. Those are Spark's datetime
+    patterns without a zone, such as ``yyyy.MM.dd HH:mm``.
+    """
+    usual = _parse(text, f"{DAY_SHAPE}(?:{TIME_SHAPE})?", "timestamp_ntz")
+    return F.coalesce(usual, *[_parse_as(text, pattern) for pattern in formats])
+
+
+def _parse_as(text: Column, pattern: str) -> Column:
+    # The only parser that gives null for bad text yields instants, so the text is read as UTC.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    written = F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock("1970-01-01"))
+    return F.when(F.year(written).between(1, 9999), written)
 
 
 def session_date(published: Column | str, market_close: str = MARKET_CLOSE) -> Column:

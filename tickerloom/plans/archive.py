@@ -1,5 +1,7 @@
 """Loading the archive of news files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,17 @@ def load_news_corpus(
     ingest_date: Day = INGEST_DATE,
     output: str | None = None,
     tree: str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Store the archive's articles and its rejected files, and give the articles by time.
 
-    The archive is the table of files, or the folder ``tree``.
+    The archive is the table of files, or the folder ``tree``. ``time_formats`` are further
+    patterns by which times are read.
     """
     tables = Tables(spark, data_dir)
-    files = news_archive.read_tree(spark, tree) if tree else tables["news_files"]
-    unpacked = news_archive.unpack(files, tables["folder_map"], ingest_date)
+    folder_map = tables["folder_map"]
+    files = news_archive.read_tree(spark, tree, folder_map) if tree else tables["news_files"]
+    unpacked = news_archive.unpack(files, folder_map, ingest_date, time_formats)
     stored = landing.write_news(unpacked, output or new_folder(spark, "news-corpus"))
     return stored.articles.orderBy("date_time", "path", "row_no")
 

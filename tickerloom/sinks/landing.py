@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.sources import news_archive
@@ -17,12 +17,21 @@ _NEWS_SCHEMA = (
 class NewsTables(NamedTuple):
     articles: DataFrame
     rejects: DataFrame
+    paths: DataFrame
+
+
+def _is_first_row() -> Column:
+    return F.col("row_no").isNull() | (F.col("row_no") == 1)
 
 
 def by_kind(unpacked: DataFrame) -> DataFrame:
-    """The rows of ``news_archive.unpack`` worth storing, with ``kind`` article or reject."""
-    kind = F.when(news_archive.is_reject(), "reject").otherwise("article")
-    kept = unpacked.where(news_archive.is_article() | news_archive.is_reject())
+    """The rows of ``news_archive.unpack`` worth storing, with ``kind`` article or reject.
+
+    So that every file leaves a trace, its first row is kept in any case, if need be as ``other``.
+    """
+    is_reject, is_article = news_archive.is_reject(), news_archive.is_article()
+    kind = F.when(is_reject, "reject").when(is_article, "article").otherwise("other")
+    kept = unpacked.where(is_article | _is_first_row())
     return kept.select("status", *news_archive.ARTICLE_COLUMNS, kind.alias("kind"))
 
 
@@ -38,6 +47,7 @@ def read_news(spark: SparkSession, path: str) -> NewsTables:
     return NewsTables(
         news_archive.articles(stored.where(F.col("kind") == "article")),
         news_archive.rejects(stored.where(F.col("kind") == "reject")),
+        stored.where(_is_first_row()).select("path"),
     )
 
 

@@ -5,6 +5,8 @@ one from a folder. Each file is decoded, split, classified and unpacked in the t
 so the steps need no shuffle and work on streams as well.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,7 @@ from tickerloom.functions.csv_bytes import SPLIT_DDL, split_files
 from tickerloom.functions.csv_text import cell_at, position_of, unless_empty
 from tickerloom.functions.times import Day, as_date, is_day, parse_time
 from tickerloom.operators.partitioning import computed_once, lookup_join
-from tickerloom.schemas import TABLES
-from tickerloom.sources.tables import arriving_files
-from tickerloom.sources.trees import listed_paths, path_below
-from tickerloom.storage import Location
-from tickerloom.workspace import small_table
+from tickerloom.sources.trees import Tree
 
 # Header names, in lower case, that stand for an article's title and body.
 TITLE_ALIASES = ("title", "제목", "0")
@@ -26,36 +24,22 @@ OPENING_HOUR = 9
 DAILY_SCORE_TITLE = "Daily score"
 
 ARTICLE_COLUMNS = ["path", "row_no", "date_time", "ticker", "title", "body"]
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files at any depth under ``root/data``; no rows if that folder does not exist.
+def list_tree(tree: Tree, folder_map: DataFrame | None = None) -> DataFrame:
+    """The CSV files under ``data/``, if it exists. Given a map, only its folders are opened."""
+    folders = tree.entries("data").where("is_folder")
+    if folder_map is not None:
+        mapped = folder_map.where(F.col("ticker").isNotNull())
+        wanted = mapped.select(F.concat(F.lit("data/"), "folder").alias("path"))
+        folders = lookup_join(folders, wanted, ["path"], "left_semi")
+    return tree.files_below(folders).where(F.col("path").endswith(".csv"))
 
-    As in every Spark scan, files and folders whose name starts with ``_`` or ``.`` are hidden.
-    """
-    base = Location(spark, root)
-    if not (base / "data").exists():
-        return small_table(spark, [], TABLES["news_files"])
-    files = _files_below(base, spark.read)
-    without_bytes = listed_paths(files, base).join(files, "path", "left_anti")
-    empty = without_bytes.withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
-
-
-def stream_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The CSV files that land under ``root/data``, as a stream; empty ones are passed over."""
-    return _files_below(Location(spark, root), arriving_files(spark, files_per_batch))
-
-
-def _files_below(base: Location, reader) -> DataFrame:
-    at_any_depth = reader.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
-    files = at_any_depth.format("binaryFile").schema(_BINARY_FILE).load((base / "data").pattern)
-    return files.select(
-        path_below(base).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+
+def read_tree(spark: SparkSession, root: str, folder_map: DataFrame | None = None) -> DataFrame:
+    """The files of ``list_tree``, as a table of ``path``, ``modified_at`` and ``content``."""
+    tree = Tree(spark, root)
+    return tree.read(list_tree(tree, folder_map)).select("path", "modified_at", "content")
 
 
 def in_folders(files: DataFrame) -> DataFrame:
@@ -132,12 +116,17 @@ def detect_layout(decoded: DataFrame) -> DataFrame:
     return decoded.select("*", F.inline(F.array(first_fit)))
 
 
-def unpack(files: DataFrame, folder_map: DataFrame, ingest_date: Day | None = None) -> DataFrame:
+def unpack(
+    files: DataFrame,
+    folder_map: DataFrame,
+    ingest_date: Day | None = None,
+    time_formats: Sequence[str] = (),
+) -> DataFrame:
     """Every record of the mapped files, and one row without ``row_no`` for a file that has none.
 
     One pass thus yields both the ``articles`` and the ``rejects``. ``date_time`` is null where a
     record cannot become an article. Files without any time are dated ``ingest_date``, by default
-    today.
+    today. Times that are not written in the usual way are tried with ``time_formats`` in turn.
     """
     laid_out = detect_layout(decode(files, folder_map))
     layout = F.col("layout")
@@ -145,7 +134,7 @@ def unpack(files: DataFrame, folder_map: DataFrame, ingest_date: Day | None = No
     def cell(role: str) -> Column:
         return cell_at("cells", F.col(role))
 
-    written = parse_time(cell("time_col"))
+    written = parse_time(cell("time_col"), time_formats)
     opening = F.timestamp_add(
         "HOUR", F.lit(OPENING_HOUR), written.cast("date").cast("timestamp_ntz")
     )
@@ -170,6 +159,21 @@ def unpack(files: DataFrame, folder_map: DataFrame, ingest_date: Day | None = No
     )
 
 
+def try_time_formats(cells: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """Add each ``time_text`` as ``unpack`` would read it, to see what further formats would save.
+
+    The ``status`` of the ``parsed_time`` is ``default``, ``recovered`` by a format, or ``dropped``.
+    """
+    text = F.col("time_text")
+    status = (
+        F.when(F.col("parsed_time").isNull(), "dropped")
+        .when(parse_time(text).isNull(), "recovered")
+        .otherwise("default")
+    )
+    parsed = cells.withColumn("parsed_time", parse_time(text, time_formats))
+    return parsed.withColumn("status", status)
+
+
 def is_article() -> Column:
     return F.col("date_time").isNotNull()
 

@@ -10,10 +10,9 @@ from tickerloom.errors import MissingColumnsError
 from tickerloom.functions import csv_text
 from tickerloom.functions.times import Day, parse_day, within
 from tickerloom.operators.partitioning import computed_once, lookup_join
-from tickerloom.schemas import BAR_PRICES, BAR_TYPES, TABLES
-from tickerloom.sources.trees import listed_paths, path_below
-from tickerloom.storage import Location
-from tickerloom.workspace import materialize, small_table
+from tickerloom.schemas import BAR_PRICES, BAR_TYPES
+from tickerloom.sources.trees import Tree
+from tickerloom.workspace import materialize
 
 # Where an export keeps its bars, in order of preference.
 PRICE_FILES = ("data/prices.csv", "data/daily_prices.csv", "prices.csv")
@@ -35,28 +34,23 @@ def from_table(files: DataFrame, start: Day | None = None, end: Day | None = Non
     header = csv_text.cells(csv_text.first_record(F.col("content")))
     chosen = _choose(files.select("path", header.alias("header")))
     wanted = lookup_join(files, _accepted(chosen), ["path"], "inner")
-    lines = wanted.withColumn("record", F.explode(csv_text.records(F.col("content"))))
-    return PriceExports(_parse(lines, start, end), _problems(chosen))
+    return PriceExports(_parse(wanted, start, end), _problems(chosen))
 
 
 def from_tree(
     spark: SparkSession, folder: str, start: Day | None = None, end: Day | None = None
 ) -> PriceExports:
-    """Load the exports that lie directly in ``folder``.
+    """Load the exports that lie directly in ``folder``, opening only their preferred files.
 
-    Files are read line by line, so even one huge export is split over many tasks. A record must
-    therefore not contain a line break.
+    A huge export is split over many tasks, unless a split would fall inside a quoted cell.
     """
-    base = Location(spark, folder)
-    if not base.exists():
-        return from_table(small_table(spark, [], TABLES["price_files"]), start, end)
-    scan = spark.read.option("recursiveFileLookup", "true").text(base.pattern)
-    may_be_preferred = F.col("_metadata.file_name").endswith("prices.csv")
-    lines = scan.where(may_be_preferred).withColumn("path", path_below(base))
-    chosen = _choose(listed_paths(scan, base).join(_headers(lines), "path", "left"))
-    wanted = lookup_join(lines, _accepted(chosen), ["path"], "inner", spread_by=["value"])
-    bars = _parse(wanted.withColumnRenamed("value", "record"), start, end)
-    return PriceExports(bars, _problems(chosen))
+    tree = Tree(spark, folder)
+    files = tree.files_below(tree.entries("").where("is_folder"))
+    unread = _choose(files.withColumn("header", F.lit(None).cast("array<string>")))
+    inspected = _inspect(tree, files.join(unread, "path", "left_semi"))
+    chosen = _choose(files.join(inspected.select("path", "header"), "path", "left"))
+    wanted = inspected.join(_accepted(chosen), "path")
+    return PriceExports(_parse(_texts(tree, wanted), start, end), _problems(chosen))
 
 
 @dataclass(frozen=True)
@@ -68,32 +62,38 @@ class ExportedPrices:
     def read(
         self, spark: SparkSession, start: Day | None = None, end: Day | None = None
     ) -> DataFrame:
-        places = (Location(spark, self.root) / name for name in PRICE_FILES)
-        file = next((place for place in places if place.exists()), None)
+        tree = Tree(spark, self.root)
+        preference = F.array_position(F.lit(list(PRICE_FILES)), F.col("path"))
+        files = tree.entries("", "data").where(~F.col("is_folder") & (preference > 0))
+        inspected = _inspect(tree, files.orderBy(preference).limit(1))
+        file = inspected.first()
         if file is None:
             raise FileNotFoundError(f"{self.root} holds none of {PRICE_FILES}")
-        lines = spark.read.text(file.pattern).withColumn("path", F.lit(str(file)))
-        found = _headers(lines).first()
-        header = found["header"] if found else []
-        if missing := [name for name in BAR_TYPES if name not in header]:
-            raise MissingColumnsError(str(file), missing)
-        records = lines.select(
-            F.lit(str(self.root)).alias("root"),
-            _positions(F.lit(header)).alias("positions"),
-            F.col("value").alias("record"),
+        if missing := [name for name in BAR_TYPES if name not in (file["header"] or ())]:
+            raise MissingColumnsError(f"{self.root}/{file['path']}", missing)
+        known = {"root": F.lit(str(self.root)), "positions": _positions(F.col("header"))}
+        return _parse(_texts(tree, inspected.withColumns(known)), start, end).drop("root")
+
+
+def _texts(tree: Tree, files: DataFrame) -> DataFrame:
+    pieces = tree.read(files, F.col("piece_bytes"))
+    return pieces.withColumn("content", F.col("content").cast("string"))
+
+
+def _inspect(tree: Tree, files: DataFrame) -> DataFrame:
+    """Each file's ``header``, and the ``piece_bytes`` in which it can be read record by record."""
+    content, split_bytes = F.col("content"), F.lit(tree.split_bytes)
+    # Pieces start at a record as long as none before them has ended inside quotes.
+    is_last = F.col("offset") + split_bytes >= F.col("size")
+    unsplittable = F.bool_or(~is_last & csv_text.ends_in_quotes(content))
+    first = csv_text.unless_empty(csv_text.first_record(content))
+    pieces = computed_once(_texts(tree, files.withColumn("piece_bytes", split_bytes)), first=first)
+    header = F.min_by("first", F.when(F.isnotnull("first"), F.col("offset")))
+    return materialize(
+        pieces.groupBy("path", "size").agg(
+            csv_text.cells(header).alias("header"),
+            F.when(unsplittable, F.col("size")).otherwise(split_bytes).alias("piece_bytes"),
         )
-        return _parse(records, start, end).drop("root")
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line that is not blank. Only a file's first split is looked at."""
-    line = F.regexp_replace("value", r"\A\uFEFF", "")
-    return (
-        lines.where((F.col("_metadata.file_block_start") == 0) & line.rlike(r"[^ \t]"))
-        .select("path", line.alias("line"), F.monotonically_increasing_id().alias("order"))
-        .groupBy("path")
-        .agg(F.min_by("line", "order").alias("line"))
-        .select("path", csv_text.cells(F.col("line")).alias("header"))
     )
 
 
@@ -130,12 +130,14 @@ def _problems(chosen: DataFrame) -> DataFrame:
     )
 
 
-def _parse(records: DataFrame, start: Day | None, end: Day | None) -> DataFrame:
+def _parse(texts: DataFrame, start: Day | None, end: Day | None) -> DataFrame:
     """Typed bars. A record without a valid date is dropped, and with it the header line."""
 
     def cell(name: str) -> Column:
         return csv_text.cell_at("cells", F.col("positions")[name])
 
+    record = F.explode(csv_text.records(F.col("content"))).alias("record")
+    records = texts.select("root", "positions", record)
     split = computed_once(records, cells=csv_text.cells(F.col("record")))
     return (
         computed_once(split, date=parse_day(cell("date")))

@@ -1,26 +1,122 @@
-"""Paths of scanned files, relative to the root of their folder tree."""
+"""Listing and reading folder trees on the executors.
 
-from pyspark.sql import Column, DataFrame
+Spark's own file sources list on the driver, and pass over empty files and over names that start
+with ``_`` or ``.``. Archives have all of those, so tasks use Arrow's file systems instead: a folder
+that every executor mounts, HDFS, S3, Google Cloud Storage or Azure.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.shipping import ship_with_tasks
 from tickerloom.storage import Location
+from tickerloom.workspace import materialize, small_table
+
+ship_with_tasks(__name__)
+
+_ENTRY = "path string, is_folder boolean, size bigint, modified_at timestamp_ntz"
+_BATCH_BYTES = 16 << 20
+# Opening a file takes about as long as reading this much.
+_OPENING_BYTES = 64 << 10
+
+
+@dataclass(frozen=True)
+class Tree:
+    """A root folder. Every ``path`` is relative to it."""
+
+    spark: SparkSession
+    root: str
+
+    @property
+    def split_bytes(self) -> int:
+        return self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    def entries(self, *folders: str) -> DataFrame:
+        """``path, is_folder, size, modified_at`` of what lies directly in those that exist."""
+        return self._children(small_table(self.spark, zip(folders), "path string"))
+
+    def files_below(self, folders: DataFrame) -> DataFrame:
+        """The ``entries`` of all files at any depth in ``folders``; each level is spread anew."""
+        levels = []
+        while not levels or not folders.isEmpty():
+            tasks = self.spark.sparkContext.defaultParallelism
+            levels.append(self._children(folders.select("path").repartition(tasks, "path")))
+            folders = levels[-1].where("is_folder")
+        return reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+
+    def read(self, files: DataFrame, piece_bytes: Column | None = None) -> DataFrame:
+        """Add the binary ``content`` of ``files``, and the ``offset`` of the piece that it is.
+
+        A file is one piece unless it exceeds ``piece_bytes``; then a piece holds the lines that
+        start within its bytes.
+        """
+        step = F.greatest(F.col("size") if piece_bytes is None else piece_bytes, F.lit(1))
+        offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), step)
+        pieces = files.withColumn("offset", F.explode(offsets))
+        work = files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+        tasks = max(self.spark.sparkContext.defaultParallelism, work // self.split_bytes)
+        spread = pieces.withColumn("length", step).repartition(tasks, "path", "offset")
+        schema = pieces.withColumn("content", F.lit(b"")).schema
+        return spread.mapInArrow(partial(_read, self._uri()), schema)
+
+    def _children(self, folders: DataFrame) -> DataFrame:
+        return materialize(folders.mapInArrow(partial(_list, self._uri()), _ENTRY))
+
+    def _uri(self) -> str:
+        scheme, _, rest = str(Location(self.spark, self.root)).partition(":")
+        if scheme == "file":
+            return rest
+        return f"{'s3' if scheme.startswith('s3') else scheme}:{quote(rest, safe='/:@')}"
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    system, root = (fs.LocalFileSystem(), uri) if uri[0] == "/" else fs.FileSystem.from_uri(uri)
+    return system, f"{root.rstrip('/')}/"
+
 
+def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = _open(uri)
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            if system.get_file_info(root + folder).type != fs.FileType.Directory:
+                continue
+            found = [
+                (info.path[len(root) :], not info.is_file, info.size, (info.mtime_ns or 0) // 1000)
+                for info in system.get_file_info(fs.FileSelector(root + folder))
+                if info.type in (fs.FileType.File, fs.FileType.Directory)
+            ]
+            fields = {"path": "string", "is_folder": "bool", "size": "int64"}
+            kind = pa.struct({**fields, "modified_at": pa.timestamp("us")})
+            yield pa.RecordBatch.from_struct_array(pa.array(found, kind))
 
-def path_below(root: Location, uri: str = "_metadata.file_path") -> Column:
-    """A file's path relative to ``root``; by default that of the file a row was read from."""
-    scheme_and_root = rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{root.depth}}}"
-    encoded = F.regexp_replace(uri, scheme_and_root, "")
-    # In a path, unlike in a form, a plus sign stands for itself.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
+def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = _open(uri)
+    for batch in batches:
+        contents, held = [], 0
+        for done, piece in enumerate(batch.select(["path", "offset", "length"]).to_pylist(), 1):
+            with system.open_input_file(root + piece["path"]) as file:
+                start, stop = (_line_start(file, piece["offset"] + n) for n in (0, piece["length"]))
+                contents.append(file.read_at(stop - start, start))
+            held += stop - start
+            if held >= _BATCH_BYTES or done == len(batch):
+                rows = batch[done - len(contents) : done].drop_columns("length")
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
 
-def listed_paths(scan: DataFrame, root: Location) -> DataFrame:
-    """The ``path`` of every file that Spark has listed for ``scan``.
 
-    Unlike the scan itself, this includes files of zero bytes. The listing stays in the JVM.
-    """
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
-    return listing.repartition("value").select(path_below(root, "value").alias("path"))
+def _line_start(file: pa.NativeFile, at: int) -> int:
+    """The first position from ``at`` on at which a line starts, or else the end of the file."""
+    while 0 < at < file.size():
+        ahead = file.read_at(4096, at - 1)
+        if b"\n" in ahead:
+            return at + ahead.index(b"\n")
+        at += len(ahead)
+    return min(at, file.size())

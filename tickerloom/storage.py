@@ -34,11 +34,6 @@ class Location:
         """The path with glob characters escaped, since Spark's readers take patterns."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self))
 
-    @property
-    def depth(self) -> int:
-        """The number of names in the absolute path."""
-        return self._path.depth()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

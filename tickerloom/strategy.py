@@ -1,7 +1,7 @@
 """The whole strategy: from prices and raw news files, through a classifier, to a buy list."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -46,6 +46,7 @@ class Inputs:
     """Where a run gets its data. Price sources are tried in the order given.
 
     ``check_bars`` spends a pass on making sure that no ticker has two different bars on one date.
+    Whichever source serves, only the bars from ``start`` on and of ``tickers`` are used, if given.
     """
 
     price_sources: Mapping[str, PriceSource]
@@ -55,6 +56,9 @@ class Inputs:
     ingest_date: Day | None = None
     market_close: str = MARKET_CLOSE
     check_bars: bool = False
+    start: Day | None = None
+    tickers: DataFrame | Collection[str] | None = None
+    time_formats: Sequence[str] = ()
 
 
 class Panel(NamedTuple):
@@ -75,10 +79,14 @@ def build_panel(inputs: Inputs, source: str | None = None, until: Day | None = N
     articles are scored straight away, and only the scores and the rejects are kept.
     """
     spark = inputs.news_files.sparkSession
-    bars = prices.collect(spark, inputs.price_sources, prefer=source, end=until).bars
+    _, bars = prices.collect(
+        spark, inputs.price_sources, source, inputs.start, until, inputs.tickers
+    )
     if inputs.check_bars:
         require_copies(bars)
-    unpacked = news_archive.unpack(inputs.news_files, inputs.folder_map, inputs.ingest_date)
+    unpacked = news_archive.unpack(
+        inputs.news_files, inputs.folder_map, inputs.ingest_date, inputs.time_formats
+    )
     scored = materialize(
         sentiment.score(unpacked.drop("folder", "row_no"), Lexicon(inputs.lexicon)).withColumn(
             "path", F.when(news_archive.is_reject(), F.col("path"))

@@ -1,5 +1,7 @@
 """News as it arrives: files into articles, articles into signals and daily features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +13,10 @@ from tickerloom.settings import MARKET_CLOSE
 from tickerloom.sinks import landing
 from tickerloom.sinks.keyed_table import KeyedTable
 from tickerloom.sources import news_archive
+from tickerloom.sources.trees import Tree
+from tickerloom.storage import Location
 from tickerloom.streaming import running
+from tickerloom.workspace import materialized_for_now
 
 _SIGNAL_TYPES = {
     "article_id": "bigint",
@@ -41,12 +46,40 @@ def load_files(
     checkpoint: str,
     ingest_date: Day | None = None,
     every: str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append each arriving file's articles, or its rejection; ``landing.read_news`` reads both."""
-    rows = landing.by_kind(news_archive.unpack(files, folder_map, ingest_date))
+    rows = landing.by_kind(news_archive.unpack(files, folder_map, ingest_date, time_formats))
     return running.append_to(rows, path, checkpoint, every, "kind")
 
 
+def load_new_files(root: str, folder_map: DataFrame, path: str, **reading) -> None:
+    """Like ``load_files``, for the files in a folder tree that the table at ``path`` lacks.
+
+    The table itself records what has been loaded, so this can be stopped and repeated at will.
+    ``reading`` are the options of ``news_archive.unpack``.
+    """
+    spark = folder_map.sparkSession
+    tree, table = Tree(spark, root), Location(spark, path)
+    files = news_archive.list_tree(tree, folder_map)
+    if n_loads := sum(name.startswith("batch=") for name in table.names()):
+        files = files.join(landing.read_news(spark, path).paths, "path", "left_anti")
+    with materialized_for_now(files) as new_files:
+        if not new_files.isEmpty():
+            unpacked = news_archive.unpack(tree.read(new_files), folder_map, **reading)
+            running.write_once(landing.by_kind(unpacked), table / f"batch={n_loads}", "kind")
+
+
+def watch_tree(
+    root: str, folder_map: DataFrame, path: str, checkpoint: str, every: str, **reading
+) -> StreamingQuery:
+    """Run ``load_new_files`` at an interval. Spark's own file stream would miss some files."""
+    ticks = folder_map.sparkSession.readStream.format("rate").load()
+    return running.for_each_batch(
+        ticks, lambda *_: load_new_files(root, folder_map, path, **reading), checkpoint, every
+    )
+
+
 def publish_signals(
     articles: DataFrame,
     lexicon: Lexicon,
@@ -57,23 +90,20 @@ def publish_signals(
 ) -> StreamingQuery:
     """Append the articles that hit the lexicon, with their score and the session they bear on.
 
-    A lexicon too large to inline is joined, which needs an aggregate and so is done per batch.
-    Use a new ``path`` when a lexicon crosses that size.
+    A restart may bring another lexicon, of any size; it applies to the articles from then on.
     """
 
     def signals(arrived: DataFrame) -> DataFrame:
         scored = news_features.scored_sessions(arrived, lexicon, market_close)
         return scored.where("has_signal").select(*_SIGNAL_TYPES)
 
-    if lexicon.is_inline:
-        return running.append_to(signals(articles), path, checkpoint, every)
     return running.append_per_batch(articles, signals, path, checkpoint, every)
 
 
 def read_signals(spark: SparkSession, path: str) -> DataFrame:
     """What ``publish_signals`` has stored so far."""
     schema = ", ".join(map(" ".join, _SIGNAL_TYPES.items()))
-    return spark.read.schema(schema).parquet(str(path)).select(*_SIGNAL_TYPES)
+    return running.read_batches(spark, path, schema)
 
 
 def maintain_features(

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerloom.sinks.keyed_table import KeyedTable, Merge
@@ -37,21 +37,30 @@ def append_per_batch(
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Like ``append_to``, for a ``transform`` that only batches support.
-
-    A batch's folder takes its name once it is complete, so a repeated batch is recognised.
-    """
+    """Like ``append_to``, for a ``transform`` that only batches support; see ``read_batches``."""
+    folder = Location(rows.sparkSession, path)
+    if (folder / "_spark_metadata").exists():
+        raise FileExistsError(f"{folder} has the log of a file sink, which would hide new batches")
 
     def handle(batch: DataFrame, number: int) -> None:
-        folder = Location(batch.sparkSession, path) / f"batch={number}"
-        if not folder.exists():
-            staging = folder.scratch_sibling()
-            transform(batch).write.parquet(str(staging))
-            staging.rename_to(folder)
+        write_once(transform(batch), folder / f"batch={number}")
 
     return for_each_batch(rows, handle, checkpoint, every)
 
 
+def write_once(rows: DataFrame, folder: Location, *partition_by: str) -> None:
+    """Write a folder unless it exists. It takes its name only once it is complete."""
+    if not folder.exists():
+        staging = folder.scratch_sibling()
+        rows.write.partitionBy(*partition_by).parquet(str(staging))
+        staging.rename_to(folder)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all complete ``batch=`` folders."""
+    return spark.read.schema(schema).parquet(Location(spark, path).pattern).drop("batch")
+
+
 def accumulate_in(
     rows: DataFrame,
     reduce_batch: Callable[[DataFrame], DataFrame],
