@@ -1,6 +1,7 @@
 """Indicators, labels and the training set."""
 
 import random
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.support import BARS_DDL, assert_rows, bars_of, column, day, plan_of, rows_of, setting
 from tickerloom.operators import indicators, training_set
+from tickerloom.operators.bars import restrict
 from tickerloom.plans.inputs import Tables
 from tickerloom.schemas import BAR_KEY_DDL, NEWS_FEATURES
 from tickerloom.settings import Costs, Periods
@@ -83,7 +85,9 @@ def test_resumed_features_equal_those_over_the_whole_history(spark, periods):
     bars = small_table(spark, rows, BARS_DDL)
     since = small_table(spark, [(str(i), day(i // 3)) for i in range(100)], BAR_KEY_DDL)
     whole = indicators.resumable_features(bars.select(*indicators.INPUTS), periods)
-    resumed = indicators.resumed_features(bars, since, whole, periods).select(*whole.columns)
+    resumed = indicators.resumed_features(partial(restrict, bars), since, whole, periods).select(
+        *whole.columns
+    )
     wanted = whole.join(since.toDF("ticker", "since"), "ticker").where("date >= since")
     assert_rows(resumed, wanted.drop("since"))
 
@@ -92,7 +96,8 @@ def test_resuming_needs_only_the_last_window_of_bars(spark):
     bars = bars_of(spark, {"A": [10.0 + i * i % 7 for i in range(70)]})
     whole = indicators.resumable_features(bars.select(*indicators.INPUTS))
     since = small_table(spark, [("A", day(60))], BAR_KEY_DDL)
-    resumed = indicators.resumed_features(bars.where(bars["date"] >= day(40)), since, whole)
+    recent = partial(restrict, bars.where(bars["date"] >= day(40)))
+    resumed = indicators.resumed_features(recent, since, whole)
     assert_rows(resumed.select(*whole.columns), whole.where(whole["date"] >= day(60)))
 
 

@@ -9,7 +9,8 @@ from tests.support import assert_rows, bars_of, day, setting, table
 from tickerloom.errors import BadKeyError, MissingColumnsError
 from tickerloom.operators import indicators, news_features
 from tickerloom.operators.sentiment import Lexicon
-from tickerloom.sinks import buy_list_file
+from tickerloom.plans import news
+from tickerloom.sinks import buy_list_file, keyed_table
 from tickerloom.sinks.keyed_table import KeyedTable
 from tickerloom.sinks.stores import (
     IndicatorStore,
@@ -58,6 +59,28 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(spark, stored):
     assert_rows(before, [("A", day(0), 1), ("B", day(0), 2), ("A", day(40), 3)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
+def test_a_one_row_upsert_rewrites_only_its_date(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(keyed_table, "BROADCAST_BYTES", broadcast_bytes)
+    store, rows = Values(spark, tmp_path), {(t, day(i)): 0 for t in "ABC" for i in range(31)}
+    store.upsert(values(spark, *[(*key, value) for key, value in rows.items()]))
+    for offset in (9, 0, 9):
+        before = set(store.read().inputFiles())
+        store.upsert(
+            values(spark, ("B", day(offset), 5)), lambda old, new: {"value": old.value + new.value}
+        )
+        rows["B", day(offset)] += 5
+        written = spark.read.parquet(*set(store.read().inputFiles()) - before)
+        assert_rows(written.select("ticker", "date"), [(t, day(offset)) for t in "ABC"])
+    assert_rows(store.read(), [(*key, value) for key, value in rows.items()])
+
+
+def test_repeating_the_feature_job_later_changes_nothing(spark, tiny_dir, tmp_path):
+    first = news.upsert_news_features(spark, tiny_dir, output=tmp_path)
+    again = news.upsert_news_features(spark, tiny_dir, run_time="2024-12-01", output=tmp_path)
+    assert_rows(again, first)
+
+
 def test_a_period_without_a_real_change_is_not_rewritten(spark, stored):
     january = stored.read(end=day(30)).inputFiles()
     batch = values(spark, ("A", day(0), 0), ("A", day(40), 4), ("B", day(40), 0))
@@ -199,13 +222,34 @@ def test_refreshed_indicators_equal_a_rebuild(spark, tmp_path):
     fetched = table(spark, "feed_bars", [(*f, f[3], f[3], f[3], 5, FIRST) for f in fetches])
     for _ in range(2):
         changed = history.merge_feed(fetched, quarantine)
-        stored.refresh(history.read(), changed)
+        stored.refresh(history, changed)
         assert_rows(stored.features(), indicators.price_features(history.read()))
     assert history.read().where("source = 'feed'").count() == 2
     assert_rows(quarantine.read().select("fetch_id", "problem"), [(3, "bad_sign")])
     assert stored.read(end=day(30)).inputFiles() == january
 
 
+def test_a_refresh_opens_old_months_only_for_tickers_that_need_them(spark, tmp_path, monkeypatch):
+    closes = [10.0 + i * i % 7 for i in range(120)]
+    bars = bars_of(spark, {"A": closes, "B": [None if i % 9 == 0 else 5.0 + i for i in range(120)]})
+    history, stored = PriceStore(spark, tmp_path / "bars"), IndicatorStore(spark, tmp_path / "ta")
+    history.load(bars, "database")
+    stored.rebuild(history.read(end=day(118)))
+    read, opened = history.read, []
+
+    def noting_files(*bounds):
+        opened.extend(read(*bounds).inputFiles())
+        return read(*bounds)
+
+    monkeypatch.setattr(history, "read", noting_files)
+    for ticker, n_months in (("A", 1), ("B", 4)):
+        opened.clear()
+        stored.refresh(history, values(spark, (ticker, day(119), 0)))
+        assert len(opened) == n_months
+    stored.refresh(history, values(spark, ("A", day(119), 0), ("B", day(119), 0)))
+    assert_rows(stored.features(), indicators.price_features(bars))
+
+
 @pytest.fixture
 def buy_list(spark):
     rows = [("007 ", None, 0.1), ('0,"8', 0.2, 1 / 3), ("009", 0.9, 0.5), ("", 0.1, 0.0)]

@@ -3,6 +3,7 @@
 import random
 import shutil
 from datetime import datetime
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,7 +21,6 @@ from tickerloom.settings import Periods, PortfolioRules
 from tickerloom.sinks import landing
 from tickerloom.sinks.keyed_table import KeyedTable
 from tickerloom.sinks.stores import Quarantine
-from tickerloom.sources import news_archive
 from tickerloom.sources.prices import DATABASE_COLUMNS
 from tickerloom.sources.tables import stream_table
 from tickerloom.streaming import bars, buy_lists, indicators, news, panel
@@ -75,14 +75,31 @@ def drain_with_a_stop(monkeypatch):
 def test_files_landing_in_a_tree_are_loaded_once(spark, tmp_path):
     folder_map = table(spark, "folder_map", odd_archive.FOLDERS)
     files = list(odd_archive.FILES.items())
-    out, progress = tmp_path / "out", tmp_path / "log"
-    for delivery in (files[::2], files[1::2], []):
-        write_tree(tmp_path / "root", dict(delivery))
-        stream = news_archive.stream_tree(spark, tmp_path / "root", files_per_batch=5)
-        drain(news.load_files(stream, folder_map, out, progress, odd_archive.INGESTED))
+    root, out = tmp_path / "root", tmp_path / "out"
+    for delivery in (files[::2], []):
+        write_tree(root, dict(delivery))
+        news.load_new_files(root, folder_map, out, ingest_date=odd_archive.INGESTED)
+    write_tree(root, dict(files[1::2]))
+    watching = news.watch_tree(
+        root, folder_map, out, tmp_path / "log", "1 hour", ingest_date=odd_archive.INGESTED
+    )
+    while not watching.recentProgress:
+        watching.awaitTermination(1)
+    watching.stop()
     stored = landing.read_news(spark, out)
     assert_rows(stored.articles, odd_archive.ARTICLES)
-    assert_rows(stored.rejects, [r for r in odd_archive.REJECTS if odd_archive.FILES[r[0]]])
+    assert_rows(stored.rejects, odd_archive.REJECTS)
+    assert sorted(folder.name for folder in out.iterdir()) == ["batch=0", "batch=1"]
+
+
+def test_signals_survive_a_lexicon_that_outgrows_the_plan_and_shrinks(spark, tables, tmp_path):
+    inbox = Inbox(tables, "news_articles", tmp_path)
+    for inline_terms in (1_000, 0, 1_000):
+        inbox.deliver()
+        lexicon = Lexicon(tables["lexicon"], inline_terms)
+        drain(news.publish_signals(inbox.stream, lexicon, tmp_path / "out", tmp_path / "log"))
+    published = news.read_signals(spark, tmp_path / "out")
+    assert_rows(published, tables.scored_articles().where("has_signal").select(*published.columns))
 
 
 @pytest.mark.parametrize("inline_terms", [1_000, 0])
@@ -171,11 +188,12 @@ def test_indicators_continue_across_restarts_and_ignore_repeats(spark, tables, t
     arriving = conform(inbox.stream, DATABASE_COLUMNS)
     while inbox.deliver():
         drain(indicators.extend_indicators(arriving, tmp_path / "out", tmp_path / "log"))
-    stored = spark.read.schema(indicators.INDICATORS_SCHEMA).parquet(str(tmp_path / "out"))
+    stored = indicators.read_indicators(spark, tmp_path / "out")
     assert_rows(stored, batch_indicators.price_features(tables.bars()))
 
 
-def test_indicators_with_nulls_at_every_batch_boundary(spark, tmp_path):
+@pytest.mark.parametrize("cuts", [(0, 1, 5, 6, 12), range(13)])
+def test_indicators_with_nulls_at_every_batch_boundary(spark, tmp_path, cuts):
     draw, periods = random.Random(5), Periods(band=3, average_range=2)
     prices = [None, None, 0.0, 0.1, 0.1, 0.1, 7.0]
     rows = [
@@ -186,12 +204,12 @@ def test_indicators_with_nulls_at_every_batch_boundary(spark, tmp_path):
     ]
     (tmp_path / "in").mkdir()
     arriving = spark.readStream.schema(BARS_DDL).parquet(str(tmp_path / "in"))
-    for start, end in ((0, 1), (1, 5), (5, 6), (6, 12)):
+    for start, end in pairwise(cuts):
         delivery = [row for row in rows if day(start) <= row[1] < day(end)]
         small_table(spark, delivery * 2, BARS_DDL).write.parquet(str(tmp_path / "in"), "append")
         drain(indicators.extend_indicators(arriving, tmp_path / "out", tmp_path / "log", periods))
     expected = batch_indicators.price_features(small_table(spark, rows, BARS_DDL), periods)
-    assert_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+    assert_rows(indicators.read_indicators(spark, tmp_path / "out"), expected)
 
 
 def test_equal_scores_pool_to_a_deviation_of_zero(spark, tmp_path):

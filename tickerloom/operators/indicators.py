@@ -4,6 +4,8 @@ Lookbacks count a ticker's rows, not calendar days, and never look ahead. The ``
 functions keep the columns that they are given.
 """
 
+from collections.abc import Callable
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +14,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickerloom.functions.numbers import floor_at_zero, relative_change, snap_to_zero
 from tickerloom.functions.smoothing import AVERAGES, SEEDS, smooth_partition
-from tickerloom.operators.bars import history
+from tickerloom.operators.bars import history, restrict
 from tickerloom.operators.partitioning import lookup_join
-from tickerloom.schemas import BAR_KEY, PRICE_FEATURES
+from tickerloom.schemas import BAR_KEY, BAR_KEY_DDL, PRICE_FEATURES
 from tickerloom.settings import Periods, PortfolioRules
 from tickerloom.workspace import materialize
 
@@ -22,7 +24,15 @@ from tickerloom.workspace import materialize
 RSI_EPSILON = 1e-12
 INPUTS = (*BAR_KEY, "high", "low", "close", "volume")
 LOOKBACKS = ("ma20", "std20", "atr14", "previous_close", "previous_volume")
-RESUME_TYPE = f"struct<window_start: date, {', '.join(f'{name}: double' for name in AVERAGES)}>"
+_LEVELS = ", ".join(f"{name}: double" for name in AVERAGES)
+RESUME_TYPE = f"struct<window_start: date, {_LEVELS}>"
+TAIL_DDL = (
+    f"{BAR_KEY_DDL}, high double, low double, close double, volume bigint, "
+    f"{SEEDS} struct<{_LEVELS}>"
+)
+
+# Gives the unique bars between two optional dates, like ``PriceStore.read``.
+BarReader = Callable[[date | None, date | None], DataFrame]
 
 
 def _over_full_window(aggregate, value: Column, bars: int) -> Column:
@@ -154,12 +164,12 @@ def resumable_features(bars: DataFrame, periods: Periods = Periods()) -> DataFra
 
 
 def resumed_features(
-    bars: DataFrame, since: DataFrame, earlier: DataFrame, periods: Periods = Periods()
+    read_bars: BarReader, since: DataFrame, earlier: DataFrame, periods: Periods = Periods()
 ) -> DataFrame:
     """The ``resumable_features`` of the bars from each ticker's date in ``since`` on.
 
     A ticker continues from its last resumable row in ``earlier`` before that date, so only its
-    recent bars are shuffled and smoothed. One without such a row starts from its first bar.
+    recent bars are read and smoothed. Older ones are read only if some ticker has no such row.
     """
     since = since.select("ticker", F.col("date").alias("_since"))
     last_rows = (
@@ -169,17 +179,55 @@ def resumed_features(
         .agg(F.max("date").alias("_on"), F.max_by("resume", "date").alias("_from"))
     )
     starts = materialize(since.join(last_rows, "ticker", "left"))
-    levels = [F.when(F.col("date") == F.col("_on"), F.col("_from")[n]).alias(n) for n in AVERAGES]
-    seeds = F.when(F.col("date") <= F.col("_on"), F.struct(*levels)).alias(SEEDS)
+    first_day, n_unresumable = starts.agg(
+        F.min("_from.window_start"), F.count_if(F.isnull("_on"))
+    ).first()
+    bars = read_bars(first_day, None)
+    if first_day and n_unresumable:
+        older = read_bars(None, first_day - timedelta(days=1))
+        bars = bars.unionByName(restrict(older, tickers=starts.where(F.isnull("_on"))))
     needed = (
         lookup_join(bars, starts, ["ticker"], "inner")
         .where(F.isnull("_on") | (F.col("date") >= F.col("_from.window_start")))
-        .select(*INPUTS, "_since", seeds)
+        .select(*INPUTS, "_since", _seeds())
     )
     revised = resumable_features(needed, periods).where(F.col("date") >= F.col("_since"))
     return revised.drop("_since", SEEDS)
 
 
+def _seeds() -> Column:
+    """What makes the smoothing continue ``_from`` the levels that it had reached ``_on`` a date."""
+    levels = [F.when(F.col("date") == F.col("_on"), F.col("_from")[n]).alias(n) for n in AVERAGES]
+    return F.when(F.col("date") <= F.col("_on"), F.struct(*levels)).alias(SEEDS)
+
+
+def tails(features: DataFrame) -> DataFrame:
+    """Of ``resumable_features``, the bars that later ones depend on, in the form ``TAIL_DDL``.
+
+    That is one window per ticker, and any bars after it while nulls keep a window incomplete.
+    """
+    own, resumable_on = Window.partitionBy("ticker"), F.when(F.isnotnull("resume"), F.col("date"))
+    last = {"_on": F.max(resumable_on), "_from": F.max_by("resume", resumable_on)}
+    return (
+        features.withColumns({name: value.over(own) for name, value in last.items()})
+        .where(F.isnull("_on") | (F.col("date") >= F.col("_from.window_start")))
+        .select(*INPUTS, _seeds())
+    )
+
+
+def extended_features(
+    earlier: DataFrame, bars: DataFrame, periods: Periods = Periods()
+) -> DataFrame:
+    """``resumable_features`` of ``earlier`` tails and, marked ``is_new``, of later bars."""
+    both = earlier.withColumn("is_new", F.lit(False)).unionByName(
+        bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+    last_seen = F.max(F.when(~F.col("is_new"), F.col("date"))).over(Window.partitionBy("ticker"))
+    is_repeat = F.coalesce(F.col("is_new") & (F.col("date") <= last_seen), F.lit(False))
+    fresh = both.withColumn("_is_repeat", is_repeat).where(~F.col("_is_repeat"))
+    return resumable_features(fresh.drop("_is_repeat"), periods).drop(SEEDS)
+
+
 def with_tradability(
     bars: DataFrame, rules: PortfolioRules = PortfolioRules(), periods: Periods = Periods()
 ) -> DataFrame:

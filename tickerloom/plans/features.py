@@ -38,7 +38,7 @@ def refresh_indicators(spark: SparkSession, data_dir: str, output: str | None =
     history.load(tables.bar_rows(), "database")
     stored.rebuild(history.read())
     changed = history.merge_feed(tables["feed_bars"], Quarantine(spark, f"{output}/quarantine"))
-    stored.refresh(history.read(), changed)
+    stored.refresh(history, changed)
     return stored.features()
 
 

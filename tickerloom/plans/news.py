@@ -1,6 +1,7 @@
 """Scoring the crawled articles, and reporting on them."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,13 +107,16 @@ def upsert_news_features(
 ) -> DataFrame:
     """Bring the stored daily features up to date, and give the table with its ``updated_at``.
 
-    Each of ``earlier_runs`` is made up for first, with the articles received before it. The run at
-    ``run_time`` sees all articles. They are scored once for all runs.
+    Each of ``earlier_runs`` is made up for first, with the articles received before it, unless the
+    store has had that run or a later one. The run at ``run_time`` sees all articles. They are
+    scored once for all runs.
     """
     store = NewsFeatureStore(spark, output or new_folder(spark, "news-features"))
     scored = materialize(Tables(spark, data_dir).scored_articles().drop("article_id", "date_time"))
+    last_run = datetime.fromisoformat(store.marks().get("last run", str(datetime.min)))
     for moment in earlier_runs:
-        received = scored.where(F.col("received_at") < wall_clock(moment))
-        store.update(news_features.summarize(received), moment)
-    store.update(news_features.summarize(scored), run_time)
+        if datetime.fromisoformat(moment) > last_run:
+            received = scored.where(F.col("received_at") < wall_clock(moment))
+            store.update(news_features.summarize(received), moment, {"last run": moment})
+    store.update(news_features.summarize(scored), run_time, {"last run": run_time})
     return store.read()

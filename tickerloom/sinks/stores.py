@@ -44,11 +44,15 @@ class NewsFeatureStore(KeyedTable):
     schema = f"{BAR_KEY_DDL}, {NEWS_FEATURES_DDL}, updated_at timestamp_ntz"
     key = BAR_KEY
 
-    def update(self, daily: DataFrame, run_time: datetime | str) -> None:
+    def update(
+        self, daily: DataFrame, run_time: datetime | str, marks: Marks | None = None
+    ) -> None:
         """Upsert ``daily``, stamping only new and changed rows. An absent feature becomes 0."""
         defaults = {name: F.lit(0) for name in NEWS_FEATURES if name not in daily.columns}
         stamped = daily.withColumns({**defaults, "updated_at": wall_clock(run_time)})
-        self.upsert(stamped, only_if=lambda old, new: _any_differs(old, new, NEWS_FEATURES))
+        self.upsert(
+            stamped, only_if=lambda old, new: _any_differs(old, new, NEWS_FEATURES), marks=marks
+        )
 
     def rescore(
         self,
@@ -99,7 +103,7 @@ class SignalStore(KeyedTable):
         )
 
     def picks(self, day: Day, strategy: str = STRATEGY) -> DataFrame:
-        """One list. Only its period is opened, and the files are sorted by date and strategy."""
+        """One list. Only one folder is opened, and the files are sorted by date and strategy."""
         return self.read(day, day).where(F.col("strategy") == strategy)
 
 
@@ -147,8 +151,10 @@ class IndicatorStore(KeyedTable):
         rows = indicators.resumable_features(bars.select(*indicators.INPUTS), periods)
         self.upsert(rows, known_unique=True)
 
-    def refresh(self, bars: DataFrame, changed: DataFrame, periods: Periods = Periods()) -> None:
-        """Catch up with ``bars``, of which those in ``changed`` are new or corrected.
+    def refresh(
+        self, history: PriceStore, changed: DataFrame, periods: Periods = Periods()
+    ) -> None:
+        """Catch up with ``history``, in which the bars of ``changed`` are new or corrected.
 
         Only the rows from each ticker's earliest change on are upserted. They continue from stored
         ones, so ``periods`` must be those of the last rebuild.
@@ -157,5 +163,5 @@ class IndicatorStore(KeyedTable):
         first, last = since.agg(F.min("date"), F.max("date")).first()
         if first is not None:
             earlier = self.read(first - _RESUME_SEARCH, last)
-            revised = indicators.resumed_features(bars, since, earlier, periods)
+            revised = indicators.resumed_features(history.read, since, earlier, periods)
             self.upsert(revised, known_unique=True)

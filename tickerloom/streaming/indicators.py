@@ -1,55 +1,15 @@
-"""Indicators that are extended bar by bar, from a small state per ticker."""
+"""Indicators that are extended batch by batch, from a short tail of bars per ticker."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tickerloom.functions.smoothing import AVERAGES
-from tickerloom.operators.indicators import LOOKBACKS, smoothing_masses, to_price_features
+from tickerloom.operators import indicators
+from tickerloom.operators.bars import unique_bars
 from tickerloom.schemas import BAR_KEY, BAR_KEY_DDL, PRICE_FEATURES, PRICE_FEATURES_DDL
 from tickerloom.settings import Periods
-from tickerloom.streaming import running, ticker_state
-
-INDICATORS_SCHEMA = f"{BAR_KEY_DDL}, {PRICE_FEATURES_DDL}"
-
-
-def price_features(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
-    """The eight price features of a stream of bars, as the batch operator would give them.
-
-    A ticker's bars must come in date order from batch to batch. One that is not after the ticker's
-    last is taken for a repeat and ignored; corrections are for ``IndicatorStore.refresh``. State
-    never times out, since a halted ticker resumes where it was.
-    """
-    inputs = bars.select(
-        "ticker",
-        F.unix_date("date").alias("day"),
-        "close",
-        (F.col("high") - F.col("low")).alias("range"),
-        F.col("volume").cast("double"),
-    )
-    extend = partial(
-        ticker_state.extend,
-        band=periods.band,
-        average_range=periods.average_range,
-        masses=smoothing_masses(periods),
-    )
-    numbers = ", ".join(f"{name} double" for name in ("close", "volume", *LOOKBACKS, *AVERAGES))
-    extended = (
-        inputs.mapInPandas(ticker_state.drop_copies, inputs.schema)
-        .groupBy("ticker")
-        .applyInPandasWithState(
-            extend,
-            f"ticker string, day int, {numbers}",
-            ticker_state.STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        .withColumn("date", F.date_from_unix_date("day"))
-    )
-    return to_price_features(extended, periods).select(*BAR_KEY, *PRICE_FEATURES)
+from tickerloom.storage import Location
+from tickerloom.streaming import running
+from tickerloom.workspace import materialized_for_now, small_table
 
 
 def extend_indicators(
@@ -59,5 +19,31 @@ def extend_indicators(
     periods: Periods = Periods(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the features of arriving bars to a Parquet table; a written row never changes."""
-    return running.append_to(price_features(bars, periods), path, checkpoint, every)
+    """Append the eight price features of arriving bars, as the batch operator would give them.
+
+    A ticker's bars must come in date order from batch to batch. One that is not after the ticker's
+    last is taken for a repeat and ignored, so a written row never changes; corrections are for
+    ``IndicatorStore.refresh``. A halted ticker resumes where it was, however long the pause.
+
+    Each batch leaves its tails in ``checkpoint/tails``. Only the last two of those are needed.
+    """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        before, after = (Location(spark, checkpoint) / f"tails/{n}" for n in (number - 1, number))
+        if number == 0:
+            tails = small_table(spark, [], indicators.TAIL_DDL)
+        else:
+            tails = spark.read.schema(indicators.TAIL_DDL).parquet(before.pattern)
+        extended = indicators.extended_features(tails, unique_bars(batch), periods)
+        with materialized_for_now(extended) as rows:
+            features = rows.where("is_new").select(*BAR_KEY, *PRICE_FEATURES)
+            running.write_once(features, Location(spark, path) / f"batch={number}")
+            running.write_once(indicators.tails(rows), after)
+
+    return running.for_each_batch(bars.select(*indicators.INPUTS), handle, checkpoint, every)
+
+
+def read_indicators(spark: SparkSession, path: str) -> DataFrame:
+    """What ``extend_indicators`` has stored so far."""
+    return running.read_batches(spark, path, f"{BAR_KEY_DDL}, {PRICE_FEATURES_DDL}")
