@@ -68,6 +68,16 @@ def salted_join(
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def splittable_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A stored shuffle join, whose hot keys of ``rows`` adaptive execution splits over tasks.
+
+    It does that only if both sides are shuffled just for the join, and nothing after it relies on
+    the partitioning. So the lookup and the result are checkpointed, and ``rows`` must not come
+    partitioned by the key. Nothing is measured, and nothing passes through the driver.
+    """
+    return materialize(rows.join(materialize(lookup).hint("merge"), on, how))
+
+
 def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
     """The hash of each key with more than a task's share of the rows, and the salts it needs.
 
