@@ -4,15 +4,16 @@ The kernel of two sentences is the sum of the ``SubsequenceKernel`` over their p
 insult with a letter added, dropped or swapped stays close to the plain one. Nyström landmarks make
 the machine linear; a sentence's margin is then a sum of one number per word.
 
-Labels may be on single sentences or on whole documents. All sentences of a clean text are clean,
-and at least one of a toxic text is toxic, so the sentences are labelled as in multiple-instance
-learning (Andrews et al., 2002): first by the words that set toxic texts apart, then by the machine
-itself.
+Labels may be on single sentences or on whole documents, whose sentences are then labelled as in
+multiple-instance learning (Andrews et al., 2002). The toxic ones are those with the words that set
+toxic texts apart. The clean ones are those of clean texts that the machine so far finds hardest.
 """
 
+import random
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,23 @@ from tickerloom.llm.labels import agreed_labels
 from tickerloom.llm.linear import Linear, fit_linear, logistic_loss, sigmoid, squared_hinge_loss
 from tickerloom.llm.sentences import split_sentences
 from tickerloom.llm.string_kernel import Landmarks, SubsequenceKernel
-from tickerloom.llm.tasks import chunks, in_chunks, over_texts, remembering
+from tickerloom.llm.tasks import in_chunks, over_texts, remembering
+from tickerloom.llm.words import Words, split_words
 from tickerloom.operators.partitioning import first_per_group
 from tickerloom.workspace import materialize, materialized_for_now
 
 _WORD_BYTES_AT_ONCE = 1 << 12
 _STEM_LETTERS = 5
 _MAX_CUES = 20_000
-_SENTENCES_PER_TEXT = 2
+# The most examples taken from one text in a round.
+_TOXIC_SENTENCES, _CLEAN_SENTENCES = 8, 2
+_CLOSE = 0.7
+# From about this length on, a text gathers some evidence by chance.
+_LONG_TEXT_WORDS = 500
 _MAX_EXAMPLE_WORD = 64
+_EXAMPLE_WORDS_AT_ONCE = 1024
+# No word has this character, so it stands for any inserted one.
+_STRAY_LETTER = "_"
 
 WordScores = Callable[[pa.Array], np.ndarray]
 
@@ -56,18 +65,18 @@ class SentenceMachine:
         return lambda words: recall(words).to_numpy()
 
     def evidence(self) -> Callable[[pa.Array], np.ndarray]:
-        """A function for tasks: per text its top margin, its margins' excess over that of a clean
-        sentence, and its number of sentences; the last two as logarithms.
-        """
+        """A function for tasks: per text, the logarithms of its toxic margins and of its length."""
         word_scores, intercept = self.word_scores(), self.svm.intercept
 
         def of_texts(texts: pa.Array) -> np.ndarray:
             found = split_sentences(texts)
             scores = word_scores(found.distinct)[found.codes]
-            excess = np.maximum(ragged.per_list(np.add, scores, found.offsets) + intercept + 1, 0)
-            top = ragged.per_list(np.maximum, excess, found.of_text)
-            total = ragged.per_list(np.add, excess**2, found.of_text)
-            return np.column_stack([top, np.log1p(total), np.log1p(np.diff(found.of_text))])
+            excess = ragged.per_list(np.add, scores, found.offsets) + intercept + 1
+            # Squared up to the margin of a toxic sentence, so that near misses count little.
+            weights = np.clip(excess, 0, 2) * np.clip(excess, 0, 4)
+            total = ragged.per_list(np.add, weights, found.of_text)
+            length = np.diff(found.offsets[found.of_text]) / _LONG_TEXT_WORDS
+            return np.log1p(np.column_stack([total, length]))
 
         return of_texts
 
@@ -100,7 +109,7 @@ class ToxicityTrainer:
     n_landmarks: int = 384
     rounds: int = 3
     penalty: float = 1.0
-    max_texts: int = 4_000
+    max_texts: int = 2_000
     seed: int = 42
 
     def fit(self, docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
@@ -110,105 +119,110 @@ class ToxicityTrainer:
         """
         with materialized_for_now(self._sample(docs, labels, label)) as sample:
             examples = _telling_sentences(sample, _cue_scores(sample), np.maximum)
-            machine = self._fit_machine(examples)
+            clean = sample.where(F.col("label") == 0)
             for _ in range(1, self.rounds):
-                found = _telling_sentences(sample, machine.word_scores(), np.add)
-                # The clean sentences that came closest pile up; the toxic ones are chosen anew.
-                examples = pa.concat_tables([examples.filter(pc.field("label") == 0), found])
-                machine = self._fit_machine(examples)
-            evidence = machine.evidence()
-            rows = over_texts(
-                lambda texts: ragged.rows_to_lists(evidence(texts)), "text", "array<double>"
-            )
-            measured = sample.select(
-                "doc_id", "label", rows.alias("evidence")
-            ).toArrow().sort_by("doc_id")
-        features = pc.list_flatten(measured["evidence"]).to_numpy().reshape(-1, 3)
-        return ToxicityModel(
-            machine, fit_linear(features, measured["label"].to_numpy(), logistic_loss, 1.0)
-        )
+                hardest = _telling_sentences(
+                    clean, self._fit_machine(examples).word_scores(), np.add
+                )
+                examples = pa.concat_tables([examples, hardest])
+            blind = [
+                self._fit_machine(examples.filter(pc.field("half") != half)) for half in (0, 1)
+            ]
+            return ToxicityModel(self._fit_machine(examples), _calibration(sample, blind))
 
     def _sample(self, docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-        known = agreed_labels(labels, "doc_id", label).join(
-            docs.select("doc_id"), "doc_id", "left_semi"
+        agreed, draw = agreed_labels(labels, "doc_id", label), F.xxhash64(
+            F.lit(self.seed), "doc_id"
         )
-        known, draw = materialize(known), F.xxhash64(F.lit(self.seed), "doc_id")
+        known = materialize(agreed.join(docs.select("doc_id"), "doc_id", "left_semi"))
         clean, toxic = (
             known.where(F.col("label") == own).orderBy(draw).limit(self.max_texts) for own in (0, 1)
         )
         chosen = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-        one_per_id = first_per_group(chosen, ["doc_id"], [F.xxhash64("text")], 1, "rank")
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        by_text = one_per_id.withColumn("rank", F.xxhash64("text", "label")).repartition(
-            cores, "rank"
+        content = F.xxhash64("text", "label")
+        chosen = chosen.withColumns({"content": content, "half": F.pmod(content, F.lit(2))})
+        one_per_id = first_per_group(chosen, ["doc_id"], [F.col("content")], 1, "rank")
+        spread = one_per_id.repartition(
+            docs.sparkSession.sparkContext.defaultParallelism, "content"
         )
-        return first_per_group(by_text, ["rank"], [F.col("doc_id")], 1, "copy").drop("rank", "copy")
+        return first_per_group(spread, ["content"], [F.col("doc_id")], 1, "rank")
+
+    def _with_disguises(self, examples: pa.Table) -> list[tuple[str, int]]:
+        """The distinct examples, and half of the toxic ones with a letter in their top word."""
+        distinct = sorted(set(zip(*(examples[name].to_pylist() for name in ("sentence", "label")))))
+        draw, disguised = random.Random(self.seed), []
+        for sentence in [sentence for sentence, label in distinct if label][::2]:
+            at = draw.randint(1, max(1, len(sentence.partition(" ")[0]) - 1))
+            disguised.append((sentence[:at] + _STRAY_LETTER + sentence[at:], 1))
+        return distinct + disguised
 
     def _fit_machine(self, examples: pa.Table) -> SentenceMachine:
-        distinct = sorted(set(zip(examples["sentence"].to_pylist(), examples["label"].to_pylist())))
-        sentences = pc.split_pattern(
-            pa.array([sentence for sentence, _ in distinct], pa.string()), " "
-        )
-        truth = np.array([label for _, label in distinct])
-        words = sentences.flatten().dictionary_encode()
-        codes, offsets = words.indices.to_numpy(), sentences.offsets.to_numpy()
-        landmarks = Landmarks(
-            self.kernel, self._landmark_words(words.dictionary, codes, offsets, truth)
-        )
+        labelled = self._with_disguises(examples)
+        truth = np.array([label for _, label in labelled])
+        words = split_words(pa.array([sentence for sentence, _ in labelled], pa.string()))
+        landmarks = Landmarks(self.kernel, self._landmark_words(words, truth))
         whitening = landmarks.whitening()
         features = np.zeros((len(truth), whitening.shape[1]))
-        for some in ragged.portions(np.diff(offsets), 4096):
-            own = offsets[some.start : some.stop + 1]
-            needed, inverse = np.unique(codes[own[0] : own[-1]], return_inverse=True)
-            needed = words.dictionary.take(needed)
-            rows = [
-                landmarks.similarities(needed[few]) for few in chunks(needed, _WORD_BYTES_AT_ONCE)
-            ]
-            features[some] = ragged.per_list(
-                np.add, np.vstack(rows)[inverse], own - own[0]
-            ) @ whitening
+        for some in ragged.portions(np.diff(words.offsets), _EXAMPLE_WORDS_AT_ONCE):
+            offsets = words.offsets[some.start : some.stop + 1]
+            needed, inverse = np.unique(words.codes[offsets[0] : offsets[-1]], return_inverse=True)
+            per_word = landmarks.similarities(words.distinct.take(needed))[inverse]
+            features[some] = ragged.per_list(np.add, per_word, offsets - offsets[0]) @ whitening
         weights, intercept = fit_linear(features, truth, squared_hinge_loss, self.penalty)
         return SentenceMachine(landmarks, Linear(whitening @ weights, intercept))
 
-    def _landmark_words(
-        self, words: pa.Array, codes: np.ndarray, offsets: np.ndarray, truth: np.ndarray
-    ) -> list[str]:
-        """Half are the leading words of toxic sentences, the rest of clean ones, or just common."""
-        leading = codes[offsets[:-1]]
-        chosen = {}
-        for votes, share in ((leading[truth == 1], 0.5), (leading[truth == 0], 0.85), (codes, 1)):
+    def _landmark_words(self, words: Words, truth: np.ndarray) -> list[str]:
+        """Half are the top words of toxic sentences, the rest of clean ones, or just common."""
+        leading, chosen = words.codes[words.offsets[:-1]], {}
+        voters = {0.5: leading[truth == 1], 0.85: leading[truth == 0], 1: words.codes}
+        for share, votes in voters.items():
             for code, _ in Counter(votes.tolist()).most_common():
                 if len(chosen) >= share * self.n_landmarks:
                     break
-                chosen[code] = words[code].as_py()
+                if _STRAY_LETTER not in (word := words.distinct[code].as_py()):
+                    chosen[code] = word
         return list(chosen.values())
 
 
+def _calibration(sample: DataFrame, blind: list[SentenceMachine]) -> Linear:
+    """A logistic curve from evidence to label (Platt, 1999), on each machine's unseen half."""
+
+    def measure(half: int) -> pa.Table:
+        evidence = blind[half].evidence()
+        lists = over_texts(
+            lambda some: ragged.rows_to_lists(evidence(some)), "text", "array<double>"
+        )
+        own = sample.where(F.col("half") == half).select("doc_id", "label", lists.alias("evidence"))
+        return own.toArrow().sort_by("doc_id")
+
+    measured = pa.concat_tables([measure(0), measure(1)])
+    features = pc.list_flatten(measured["evidence"]).to_numpy().reshape(-1, 2)
+    return fit_linear(features, measured["label"].to_numpy(), logistic_loss, penalty=1.0)
+
+
 def _cues(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     """Words, and their stems marked with a hyphen; the stems pool rare forms of one word."""
-    return words, pc.binary_join_element_wise(
-        pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), "-", ""
-    )
+    stems = pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
+    return words, pc.binary_join_element_wise(stems, "-", "")
 
 
-def _cue_scores(sample: DataFrame) -> WordScores:
-    """How surely a word sets toxic texts apart: Wilson's lower bound on its texts' toxic share."""
+def _cue_lists(texts: pa.Array) -> pa.Array:
+    found = split_sentences(texts)
+    cues = pa.concat_arrays(_cues(found.distinct)).dictionary_encode()
+    text = ragged.owners(found.offsets[found.of_text])
+    both = cues.indices.to_numpy().reshape(2, -1)[:, found.codes]
+    text, codes, _ = ragged.distinct_pairs(np.tile(text, 2), both.ravel())
+    offsets = ragged.offsets_of(np.bincount(text, minlength=len(texts)))
+    return ragged.to_lists(cues.dictionary.take(codes), offsets)
 
-    def listed(texts: pa.Array) -> pa.Array:
-        found = split_sentences(texts)
-        cues = pa.concat_arrays(_cues(found.distinct)).dictionary_encode()
-        text = ragged.owners(found.offsets[found.of_text])
-        both = cues.indices.to_numpy().reshape(2, -1)[:, found.codes]
-        text, codes, _ = ragged.distinct_pairs(np.tile(text, 2), both.ravel())
-        offsets = ragged.offsets_of(np.bincount(text, minlength=len(texts)))
-        return ragged.to_lists(cues.dictionary.take(codes), offsets)
 
+def _cue_scores(sample: DataFrame) -> WordScores:
+    """How surely a word sets toxic texts apart: Wilson's lower bound on its texts' toxic share."""
     toxic, n = F.sum("label"), F.count("*")
     bound = (toxic + 2 - 2 * F.sqrt(toxic * (n - toxic) / n + 1)) / (n + 4)
+    cue = F.explode_outer(over_texts(_cue_lists, "text", "array<string>"))
     best = (
-        sample.select(
-            "label", F.explode_outer(over_texts(listed, "text", "array<string>")).alias("cue")
-        )
+        sample.select("label", cue.alias("cue"))
         .groupBy("cue")
         .agg(bound.alias("bound"))
         .where(F.length("cue") <= _MAX_EXAMPLE_WORD)
@@ -219,35 +233,38 @@ def _cue_scores(sample: DataFrame) -> WordScores:
     known, bounds = best["cue"].combine_chunks(), np.append(best["bound"].to_numpy(), 0.0)
 
     def scores(words: pa.Array) -> np.ndarray:
-        return np.maximum(
-            *[bounds[pc.index_in(cue, known).fill_null(-1).to_numpy()] for cue in _cues(words)]
-        )
+        places = [pc.index_in(cue, known).fill_null(-1).to_numpy() for cue in _cues(words)]
+        return bounds[places].max(axis=0)
 
     return scores
 
 
-def _telling_sentences(sample: DataFrame, word_scores: WordScores, pooling: np.ufunc) -> pa.Table:
-    """The highest-scoring sentences of each text with its label; their top word comes first."""
-
-    def of_texts(texts: pa.Array) -> pa.Array:
-        found = split_sentences(texts)
-        scores = word_scores(found.distinct)[found.codes]
-        pooled = ragged.per_list(pooling, scores, found.offsets)
-        counts = np.minimum(np.diff(found.of_text), _SENTENCES_PER_TEXT)
-        ranked = np.lexsort((-pooled, ragged.owners(found.of_text)))
-        chosen = ranked[ragged.ranges(found.of_text[:-1], counts)]
-        lengths = np.diff(found.offsets)[chosen]
-        offsets, at = ragged.offsets_of(lengths), ragged.ranges(found.offsets[chosen], lengths)
-        at = at[np.lexsort((-scores[at], ragged.owners(offsets)))]
-        words = pc.utf8_slice_codeunits(found.distinct.take(found.codes[at]), 0, _MAX_EXAMPLE_WORD)
-        sentences = pc.binary_join(ragged.to_lists(words, offsets), " ")
-        return ragged.to_lists(
-            ragged.to_structs(sentence=sentences, score=pooled[chosen]), ragged.offsets_of(counts)
-        )
+def _top_sentences(word_scores: WordScores, pooling: np.ufunc, texts: pa.Array) -> pa.Array:
+    """Each text's highest-scoring sentences, with their words in descending order of score."""
+    found = split_sentences(texts)
+    scores = word_scores(found.distinct)[found.codes]
+    pooled = ragged.per_list(pooling, scores, found.offsets)
+    counts = np.minimum(np.diff(found.of_text), _TOXIC_SENTENCES)
+    ranked = np.lexsort((-pooled, ragged.owners(found.of_text)))
+    chosen = ranked[ragged.ranges(found.of_text[:-1], counts)]
+    lengths = np.diff(found.offsets)[chosen]
+    offsets, at = ragged.offsets_of(lengths), ragged.ranges(found.offsets[chosen], lengths)
+    at = at[np.lexsort((-scores[at], ragged.owners(offsets)))]
+    words = pc.utf8_slice_codeunits(found.distinct.take(found.codes[at]), 0, _MAX_EXAMPLE_WORD)
+    sentences = pc.binary_join(ragged.to_lists(words, offsets), " ")
+    scored = ragged.to_structs(sentence=sentences, score=pooled[chosen])
+    return ragged.to_lists(scored, ragged.offsets_of(counts))
 
+
+def _telling_sentences(sample: DataFrame, word_scores: WordScores, pooling: np.ufunc) -> pa.Table:
+    """A few of each text's ``_top_sentences``, with its label."""
+    of_texts = partial(_top_sentences, word_scores, pooling)
     top = over_texts(of_texts, "text", "array<struct<sentence string, score double>>")
-    listed = sample.select("label", top.alias("top")).select("*", F.posexplode_outer("top"))
-    # A toxic text need not have a second toxic sentence, so that one must be nearly as telling.
-    is_telling = F.col("col.score") >= 0.7 * F.get("top", 0)["score"]
-    kept = listed.where((F.col("pos") == 0) | (F.col("label") == 0) | is_telling)
-    return kept.select("label", "col.sentence").dropna().toArrow()
+    listed = sample.select("label", "half", top.alias("top")).select("*", F.posexplode_outer("top"))
+    # A toxic text need not have a second toxic sentence, so others must be nearly as telling.
+    is_close = F.col("col.score") >= _CLOSE * F.get("top", 0)["score"]
+    place = F.col("pos")
+    is_kept = F.when(F.col("label") == 1, (place == 0) | is_close).otherwise(
+        place < _CLEAN_SENTENCES
+    )
+    return listed.where(is_kept).select("label", "half", "col.sentence").dropna().toArrow()
