@@ -256,3 +256,31 @@ def exact_svm_margins(x, y, unseen, gamma, cost=2.0):
         step = min(best, high[up] - weights[up], weights[down] - low[down])
         weights[[up, down]] += step, -step
         slopes -= step * (gram[up] - gram[down])
+
+
+def held_portfolios(signals, bars):
+    """``(strategy, date, bought, sold, wealth)``, by trading quantities one day after the other."""
+    closes, lists = defaultdict(dict), defaultdict(lambda: defaultdict(dict))
+    for when, ticker, close in bars:
+        closes[when].update({ticker: close} if (close or 0) > 0 else {})
+    for when, ticker, strategy, weight in signals:
+        lists[strategy][when][ticker] = weight or 0
+    for strategy, own in lists.items():
+        prices, held, cash = {}, {}, 1.0
+        for when in sorted({*closes, *own}):
+            prices.update(closes.get(when, {}))
+            wealth, moves = cash + sum(n * prices[ticker] for ticker, n in held.items()), []
+            if when in own:
+                weights = {t: w for t, w in own[when].items() if w > 0 and t in prices}
+                targets = {t: w / sum(weights.values()) for t, w in weights.items()}
+                moves = [
+                    targets.get(t, 0) - held.get(t, 0) * prices[t] / wealth
+                    for t in {*held, *targets}
+                ]
+            bought, sold = sum(max(m, 0) for m in moves), sum(max(-m, 0) for m in moves)
+            wealth *= 1 - 0.00015 * bought - 0.00215 * sold
+            if when in own:
+                held = {t: wealth * share / prices[t] for t, share in targets.items()}
+                cash = 0 if held else wealth
+            if when >= min(own):
+                yield strategy, when, bought, sold, wealth

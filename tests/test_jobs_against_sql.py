@@ -5,7 +5,8 @@ import re
 import numpy as np
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, rows_of, run_sql
+from tests import brute_force
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql
 from tickerloom.plans import (
     evaluation,
     evaluation_sql,
@@ -39,6 +40,8 @@ JOBS = {
     news.sector_daily_sentiment: news_sql.SECTOR_SENTIMENT,
     news.lexicon_term_report: news_sql.TERM_REPORT,
     news.frequent_unscored_tokens: news_sql.FREQUENT_UNSCORED_TOKENS,
+    news.learn_lexicon: features_sql.TERM_EVIDENCE,
+    news.news_event_study: news_sql.RETURNS_AROUND_NEWS,
     news.upsert_news_features: news_sql.STAMPED_FEATURES,
     features.rolling_mean_std: features_sql.BOLLINGER_BANDS,
     features.exponential_averages: features_sql.EXPONENTIAL_AVERAGES,
@@ -78,6 +81,13 @@ def test_job_equals_its_sql(spark, any_dir, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
+def test_the_backtest_equals_trading_day_by_day(spark, any_dir):
+    _, signals = run_sql("SELECT date, ticker, strategy, weight FROM signals", any_dir)
+    _, bars = run_sql("SELECT trade_date, code, close FROM ohlcv_daily", any_dir)
+    replayed = portfolio.backtest_stored_signals(spark, any_dir)
+    assert_rows(replayed, brute_force.held_portfolios(signals, bars))
+
+
 def test_monthly_auc_is_within_its_tolerance(spark, any_dir):
     exact = sorted(run_sql(evaluation_sql.EXACT_MONTHLY_AUC, any_dir)[1])
     estimated = sorted(rows_of(evaluation.approx_model_auc(spark, any_dir)))

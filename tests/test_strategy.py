@@ -205,6 +205,39 @@ def test_a_backfill_resumes_after_its_last_stored_fold(spark, data_dir, training
         assert_weighted(picks, by_date.get_group(listed))
 
 
+def test_the_nightly_run_covers_the_new_dates_and_can_be_repeated(spark, data_dir, tmp_path):
+    first = models.end_of_day_signals(spark, data_dir, settings=SAPLINGS, output=tmp_path)
+    kept = f"""SELECT * FROM ({prices_sql.MERGED_BARS})
+        WHERE date >= '2021-07-01' AND ticker IN (SELECT ticker FROM sectors)"""
+    usable = frame_of(features_sql.TRAINING_SET.replace(prices_sql.BARS, kept), data_dir)
+    given = Tables(spark, data_dir)["signals"]
+    ((covered,),) = rows_of(given.where("strategy = 'ML_NEWS_RF'").agg(F.max("date")))
+    new_rows = usable[usable["date"] > covered]
+    assert_rows(
+        first.select("date", "ticker", "y"), new_rows[["date", "ticker", "y"]].values.tolist()
+    )
+    picked = first.dropna().toArrow().to_pandas()
+    for listed, rows in new_rows.groupby("date"):
+        assert_weighted(picked[picked["date"] == listed], rows)
+
+    stored = SignalStore(spark, tmp_path / "signals").read()
+    assert given.subtract(stored).isEmpty() and stored.count() == given.count() + len(picked)
+    assert_rows(
+        models.end_of_day_signals(spark, data_dir, settings=SAPLINGS, output=tmp_path), first
+    )
+    assert_rows(SignalStore(spark, tmp_path / "signals").read(), stored)
+
+
+@pytest.mark.parametrize("source", ["database", "feed"])
+def test_start_and_tickers_apply_to_every_price_source(spark, tiny_dir, source):
+    inputs = Tables(spark, tiny_dir).raw_inputs()
+    keys = set(rows_of(inputs.price_sources[source].read(spark).select("date", "ticker")))
+    start, ticker = date(2024, 9, 10), max(keys)[1]
+    panel = strategy.build_panel(replace(inputs, start=start, tickers=[ticker]), source)
+    expected = [key for key in keys if key[0] >= start and key[1] == ticker]
+    assert_rows(panel.rows.select("date", "ticker"), expected)
+
+
 def test_without_news_every_news_feature_is_zero(spark, tiny_dir):
     tables = Tables(spark, tiny_dir)
     inputs = replace(tables.raw_inputs(), news_files=tables["news_files"].limit(0))

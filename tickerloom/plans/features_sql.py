@@ -1,6 +1,6 @@
 """The results of ``plans.features`` in DuckDB SQL."""
 
-from tickerloom.plans.news_sql import PANEL
+from tickerloom.plans.news_sql import PANEL, SESSIONS, TOKENS
 from tickerloom.plans.prices_sql import BARS, LABELS, MERGED_BARS
 from tickerloom.schemas import FEATURES, PRICE_FEATURES
 
@@ -154,3 +154,25 @@ FROM (
     FROM ({TRAINING_SET}) WHERE ret_net_t1 IS NOT NULL
 ) GROUP BY 1, 2
 """
+
+TERM_EVIDENCE = f"""
+WITH cases AS (
+    SELECT fold, y, list_distinct(flatten(list(tokens))) AS terms
+    FROM (SELECT fold, ticker, date FROM ({FOLD_ROLES}) WHERE role = 'train')
+    JOIN ({LABELS}) USING (ticker, date)
+    JOIN ({SESSIONS}) USING (ticker, date) JOIN ({TOKENS}) USING (article_id)
+    GROUP BY fold, ticker, date, y
+),
+totals AS (SELECT fold, sum(y) AS gains, sum(1 - y) AS rest FROM cases GROUP BY fold),
+cells AS (
+    SELECT fold, term, sum(y)::BIGINT AS n_gain, sum(1 - y)::BIGINT AS n_other,
+           n_gain + 0.5::DOUBLE AS a, n_other + 0.5::DOUBLE AS b,
+           gains - n_gain + 0.5::DOUBLE AS c, rest - n_other + 0.5::DOUBLE AS d
+    FROM (SELECT fold, y, unnest(terms) AS term FROM cases) JOIN totals USING (fold)
+    GROUP BY fold, term, gains, rest
+)
+SELECT fold, term, n_gain, n_other, ln(a * d / (b * c)) AS weight,
+       weight / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS z,
+       CASE WHEN z >= 3 THEN 'positive' WHEN z <= -3 THEN 'negative' END AS polarity
+FROM cells
+"""

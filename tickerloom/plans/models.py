@@ -3,7 +3,7 @@
 The default forest has 300 trees without a depth limit; ``light_models`` has quicker runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tickerloom.functions.times import Day, within
 from tickerloom.models import release, studies
 from tickerloom.models.walk_forward import WalkForward
+from tickerloom.operators.bars import restrict
+from tickerloom.operators.news_features import attach_news
 from tickerloom.plans.inputs import Tables
 from tickerloom.schemas import BAR_KEY
 from tickerloom.settings import Costs, FoldPlan, ModelSettings, PortfolioRules
 from tickerloom.sinks import buy_list_file
-from tickerloom.sinks.stores import SignalStore
+from tickerloom.sinks.stores import PriceStore, Quarantine, ScoreStore, SignalStore
 from tickerloom.strategy import Strategy
 from tickerloom.workspace import materialize, new_folder
 
@@ -183,3 +185,37 @@ def backfill_model_signals(
     store = SignalStore(spark, output or new_folder(spark, "backfill"))
     Strategy(settings).backfill(Tables(spark, data_dir).panel(), store, datetime.now())
     return store.read().drop("created_at")
+
+
+def end_of_day_signals(
+    spark: SparkSession,
+    data_dir: str,
+    start: Day | None = "2021-07-01",
+    tickers: DataFrame | Collection[str] | None = None,
+    settings: ModelSettings = ModelSettings(),
+    output: str | None = None,
+) -> DataFrame:
+    """The nightly run: take in the feed, retrain, and store picks for the days not yet covered.
+
+    Only the bars from ``start`` on and of ``tickers``, by default those in ``sectors``, are used.
+    Prices, quarantine, scores and a copy of ``signals`` are kept under ``output``; every step is an
+    upsert, so a run can be repeated. Gives each new row's probability and its weight, if picked.
+    """
+    tables, output = Tables(spark, data_dir), output or new_folder(spark, "end-of-day")
+    history, strategy = PriceStore(spark, f"{output}/prices"), Strategy(settings)
+    history.load(tables.bar_rows(), "database")
+    history.merge_feed(tables["feed_bars"], Quarantine(spark, f"{output}/quarantine"))
+    universe = tables["sectors"] if tickers is None else tickers
+    bars = restrict(history.read(start).drop("source"), tickers=universe)
+    is_own = F.col("strategy") == strategy.name
+    covered_until = tables["signals"].where(is_own).agg(F.max("date")).first()[0]
+    scored = strategy.score_after(attach_news(bars, tables.daily_news()), covered_until)
+
+    scores, signals = ScoreStore(spark, f"{output}/scores"), SignalStore(spark, f"{output}/signals")
+    scores.upsert(scored.withColumn("strategy", F.lit(strategy.name)), known_unique=True)
+    signals.upsert(tables["signals"])
+    signals.publish(strategy.buy_lists(scored), datetime.now(), strategy.name)
+    weights = signals.read(covered_until).where(is_own).select(*BAR_KEY, "weight")
+    return scored.join(weights, BAR_KEY, "left").select(
+        "date", "ticker", "y", "pred_prob", "weight"
+    )

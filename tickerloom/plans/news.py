@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import wall_clock
-from tickerloom.operators import news_features, news_reports, sentiment
+from tickerloom.operators import (
+    folds,
+    news_features,
+    news_reports,
+    news_studies,
+    sentiment,
+    training_set,
+)
 from tickerloom.plans.inputs import Tables
 from tickerloom.schemas import BAR_KEY
 from tickerloom.settings import MARKET_CLOSE
@@ -93,6 +100,32 @@ def frequent_unscored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_reports.frequent_unscored(tables["news_articles"], tables["lexicon"])
 
 
+def learn_lexicon(
+    spark: SparkSession,
+    data_dir: str,
+    z_limit: float = news_studies.Z_LIMIT,
+    output: str | None = None,
+) -> DataFrame:
+    """Per fold, how each token went with gains; the clear ones become a lexicon in ``output``."""
+    tables = Tables(spark, data_dir)
+    # News features are never null, so the usable rows follow from the bars alone.
+    labelled = materialize(training_set.build(tables.bars()).select(*BAR_KEY, "y"))
+    evidence = news_studies.term_evidence(
+        tables["news_articles"], labelled, folds.plan_folds(labelled), z_limit
+    )
+    lexicons = news_studies.as_lexicons(evidence).hint("rebalance", "fold")
+    lexicons.write.partitionBy("fold").parquet(str(output or new_folder(spark, "lexicons")))
+    return evidence
+
+
+def news_event_study(
+    spark: SparkSession, data_dir: str, offsets: tuple[int, int] = news_studies.EVENT_OFFSETS
+) -> DataFrame:
+    """How prices move against the market on the days around good, bad and neutral news."""
+    tables = Tables(spark, data_dir)
+    return news_studies.event_study(tables.bars(), tables.daily_news(), offsets)
+
+
 def approx_news_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tickers, ticker-days and tokens per month, to spot crawler outages."""
     return news_reports.monthly_coverage(Tables(spark, data_dir)["news_articles"])

@@ -33,12 +33,12 @@ FROM news_articles LEFT JOIN ({LEXICON_MATCHES}) USING (article_id)
 GROUP BY article_id
 """
 
-_SESSIONS = """
+SESSIONS = """
 SELECT *, date_time::DATE + (date_time::TIME >= TIME '15:31:00')::INTEGER AS date
 FROM news_articles WHERE ticker IS NOT NULL AND date_time IS NOT NULL
 """
 
-SCORED_SESSIONS = f"SELECT * FROM ({_SESSIONS}) JOIN ({ARTICLE_SCORES}) USING (article_id)"
+SCORED_SESSIONS = f"SELECT * FROM ({SESSIONS}) JOIN ({ARTICLE_SCORES}) USING (article_id)"
 
 _FEATURES = """
 count(title) AS news_count, avg(sent_score) AS sent_mean,
@@ -113,7 +113,7 @@ WITH matches AS ({LEXICON_MATCHES}), usage AS (
     SELECT polarity, term, count(*) AS n_ticker_days,
            avg(ret_net_t1) AS mean_ret, avg(y) AS win_rate
     FROM (SELECT DISTINCT polarity, term, ticker, date
-          FROM matches JOIN ({_SESSIONS}) USING (article_id))
+          FROM matches JOIN ({SESSIONS}) USING (article_id))
     JOIN ({LABELS}) USING (ticker, date)
     WHERE ret_net_t1 IS NOT NULL GROUP BY polarity, term
 )
@@ -134,7 +134,7 @@ EXACT_MONTHLY_COVERAGE = f"""
 SELECT date_trunc('month', date)::DATE AS month_start, count(*) AS n_articles,
        count(DISTINCT ticker) AS n_tickers, count(DISTINCT (ticker, date)) AS n_ticker_days,
        len(list_distinct(flatten(list(tokens)))) AS n_tokens
-FROM ({_SESSIONS}) JOIN ({TOKENS}) USING (article_id) GROUP BY 1
+FROM ({SESSIONS}) JOIN ({TOKENS}) USING (article_id) GROUP BY 1
 """
 
 _UNCHANGED = " AND ".join(f"abs(latest.{name} - earlier.{name}) <= 1e-9" for name in NEWS_FEATURES)
@@ -149,3 +149,25 @@ SELECT latest.*,
             ELSE TIMESTAMP '2024-11-01' END AS updated_at
 FROM ({DAILY_FEATURES}) latest LEFT JOIN earlier USING (ticker, date)
 """
+
+RETURNS_AROUND_NEWS = f"""
+WITH bars AS ({BARS}),
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM (SELECT DISTINCT date FROM bars)),
+closes AS (SELECT ticker, n, close FROM bars JOIN days USING (date) WHERE close > 0),
+moves AS (
+    SELECT b.ticker, b.n,
+           b.close / a.close - avg(b.close / a.close) OVER (PARTITION BY b.n) AS excess
+    FROM closes a JOIN closes b ON a.ticker = b.ticker AND a.n + 1 = b.n
+),
+news AS (
+    SELECT ticker, n, unnest(range(-5, 21))::INTEGER AS day_offset,
+           CASE WHEN sent_mean > 1e-9 THEN 'positive'
+                WHEN sent_mean < -1e-9 THEN 'negative' ELSE 'neutral' END AS tone
+    FROM ({DAILY_FEATURES}) JOIN days USING (date) WHERE sig_count > 0
+)
+SELECT tone, day_offset, count(*) AS n_events, avg(excess) AS mean_excess,
+       stddev_samp(excess) AS std_excess,
+       sum(avg(excess)) OVER (PARTITION BY tone ORDER BY day_offset) AS cum_excess
+FROM news JOIN moves ON news.ticker = moves.ticker AND news.n + day_offset = moves.n
+GROUP BY tone, day_offset
+"""

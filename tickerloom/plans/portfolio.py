@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import portfolio, portfolio_reports
+from tickerloom.operators import holdings, portfolio, portfolio_reports
 from tickerloom.plans.inputs import Tables
-from tickerloom.settings import PortfolioRules
+from tickerloom.settings import Costs, PortfolioRules
 from tickerloom.sinks import buy_list_file
 from tickerloom.sinks.stores import SignalStore
 from tickerloom.workspace import new_folder
@@ -67,6 +67,14 @@ def upsert_signals(
     return store.read()
 
 
+def backtest_stored_signals(
+    spark: SparkSession, data_dir: str, costs: Costs = Costs()
+) -> DataFrame:
+    """Each strategy's daily wealth if it held its stored picks and paid only for its trades."""
+    tables = Tables(spark, data_dir)
+    return holdings.replay(tables["signals"], tables.bar_rows(), costs)
+
+
 def signal_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each strategy's stored picks change from one list to the next."""
     return portfolio_reports.turnover(Tables(spark, data_dir)["signals"])

@@ -107,6 +107,13 @@ class SignalStore(KeyedTable):
         return self.read(day, day).where(F.col("strategy") == strategy)
 
 
+class ScoreStore(KeyedTable):
+    """The probability that a strategy's model gave each ticker, whether picked or not."""
+
+    schema = f"{BAR_KEY_DDL}, strategy string, y int, pred_prob double"
+    key = ("date", "strategy", "ticker")
+
+
 class Quarantine(KeyedTable):
     """Feed rows that were not accepted, with their ``problem``."""
 

@@ -4,14 +4,14 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.errors import ShortHistoryError
-from tickerloom.functions.times import Day
+from tickerloom.functions.times import Day, as_date, within
 from tickerloom.models import release
 from tickerloom.models.walk_forward import FoldResult, WalkForward, fit_model
 from tickerloom.operators import (
@@ -36,7 +36,7 @@ from tickerloom.sinks import buy_list_file
 from tickerloom.sinks.stores import SignalStore
 from tickerloom.sources import news_archive, prices
 from tickerloom.sources.prices import PriceSource
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -179,13 +179,22 @@ class Strategy:
 
         History is cut before anything is derived from it, so no later bar can leak in by a label.
         """
-        rows = materialize(self.training_set(build_panel(inputs, source, until=as_of).rows))
-        day = rows.agg(F.max("date")).first()[0]
-        if day is None:
-            raise ShortHistoryError(f"there is no usable bar up to {as_of or 'now'}")
-        known, _ = release.rows_before(rows, day, self.folds)
-        model = fit_model(known, self.model)
-        return self.buy_lists(materialize(model.score(rows.where(F.col("date") == F.lit(day)))))
+        return self.buy_lists(self.score_after(build_panel(inputs, source, until=as_of).rows))
+
+    def score_after(self, panel: DataFrame, covered_until: Day | None = None) -> DataFrame:
+        """The usable rows after a day, by default those of the last one, with ``pred_prob``.
+
+        One model learns from all earlier dates but for the gap.
+        """
+        with scratch_tables(panel.sparkSession) as store:
+            rows = store(self.training_set(panel).sortWithinPartitions("date"))
+            last_day = rows.agg(F.max("date")).first()[0]
+            if last_day is None:
+                raise ShortHistoryError("there is no usable bar")
+            first_day = as_date(covered_until) + timedelta(days=1) if covered_until else last_day
+            known, _ = release.rows_before(rows, first_day, self.folds)
+            new_rows = rows.where(within(F.col("date"), first_day))
+            return materialize(fit_model(known, self.model).score(new_rows))
 
     def backfill(self, panel: DataFrame, store: SignalStore, run_time: datetime | str) -> list[int]:
         """Store the buy list of every validation date, with the fold's number as ``model_id``.
