@@ -1,10 +1,12 @@
 """Texts to token ids with a tokenizer of the ``tokenizers`` library."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tickerloom.llm.ragged import offsets_of, to_lists
@@ -13,7 +15,7 @@ from tickerloom.llm.words import matches, split_words
 
 _ID_LISTS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 64
-_PROBE = " It's 12 words,  or\tso:\n\nÜber naïve ΟΔΟΣ (x) - - 한국어 .\r\nend "
+_PROBE = " It's 12 WORDS. Words,  or\tso:\n\nÜber naïve ΟΔΟΣ (x) - - 한국어 .\r\nend "
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -21,6 +23,19 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _simplified(words: pa.Array) -> pa.Array:
+    """Words of letters with A to Z lowered, and a space before a final stop or comma."""
+    lowered = pc.ascii_lower(words)
+    spaced = pc.replace_substring(pc.replace_substring(lowered, ".", " ."), ",", " ,")
+    return pc.if_else(matches(words, r"^\pL+[.,]?$"), spaced, words)
+
+
+def _word_by_word(of_words: ArrayFunction, texts: pa.Array) -> pa.Array:
+    words = split_words(texts)
+    ids = of_words(words.distinct).take(words.codes)
+    return to_lists(ids.values, ids.offsets.to_numpy()[words.offsets])
+
+
 class TextEncoder:
     """The tokenizer in a JSON file. The file is read here, so executors do not need it."""
 
@@ -32,7 +47,8 @@ class TextEncoder:
         vocabulary = tokenizer.get_vocab()
         self.vocabulary_size = max(vocabulary.values()) + 1
         suffix = json.loads(self.definition)["model"].get("end_of_word_suffix")
-        word_by_word = [token for word in _PROBE.split() for token in _ids(tokenizer, word)]
+        words = " ".join(_simplified(pa.array(_PROBE.split())).to_pylist()).split()
+        word_by_word = [token for word in words for token in _ids(tokenizer, word)]
         self.by_word = bool(suffix) and word_by_word == _ids(tokenizer, _PROBE)
         self.ends_word = np.zeros(self.vocabulary_size, bool)
         if self.by_word:
@@ -41,8 +57,8 @@ class TextEncoder:
     def for_tasks(self) -> ArrayFunction:
         """A function from an array of texts to their lists of ids, without special tokens added.
 
-        A tokenizer that marks word ends and drops white space gives a word the same ids wherever
-        it stands. It is then shown each word only once, which is many times faster.
+        A tokenizer that marks word ends, drops white space and ignores case gives a word the same
+        ids wherever it stands. It is then shown each word only once, which is many times faster.
         """
         definition, ends_word = self.definition, self.ends_word
         tokenizer = once_per_worker(lambda: Tokenizer.from_str(definition))
@@ -71,10 +87,4 @@ class TextEncoder:
         if not self.by_word:
             return one_by_one
         recall = remembering(of_words)
-
-        def of_texts(texts: pa.Array) -> pa.Array:
-            words = split_words(texts)
-            ids = recall(words.distinct).take(words.codes)
-            return to_lists(ids.values, ids.offsets.to_numpy()[words.offsets])
-
-        return of_texts
+        return partial(_word_by_word, lambda words: _word_by_word(recall, _simplified(words)))
