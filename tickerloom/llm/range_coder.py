@@ -24,19 +24,20 @@ import numpy as np
 from tickerloom.llm.ragged import offsets_of
 
 LANE_TOKENS = 500
-MAX_VOCABULARY = 1 << 19
+MAX_VOCABULARY = 1 << 18
 
 _HEADER = "<4sBIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _MAGIC, _VERSION = b"TLRC", 1
-_COUNT_BITS, _WEIGHT_BITS = 20, 10
+_COUNT_BITS, _WEIGHT_BITS = 19, 10
 _TOTAL_BITS = np.uint64(_COUNT_BITS + _WEIGHT_BITS)
 _WORD_BITS, _WORD_LIMIT = np.uint64(32), np.uint64(1 << 32)
 _ORDER2_SLOTS = 1 << 17
 _RECORD_BITS = 4
 _STATES = 2 << 2 * _RECORD_BITS
-# Steps between two lessons for the weights, and between two recounts of all shares.
-_LESSON_STEPS, _REFRESH_STEPS = 8, 128
+# Predictions and weights learn from each of a block's first ids, and then from every few steps.
+_EAGER_IDS, _LESSON_STEPS = 1 << 17, 7
+_REFRESH_STEPS = 128
 
 
 class CorruptBlock(ValueError):
@@ -57,7 +58,7 @@ class _Guess(NamedTuple):
 
 
 class _Model:
-    """The mixed distribution of every lane's next id, in whole numbers that add up to 2**30."""
+    """The mixed distribution of every lane's next id, in whole numbers that add up to 2**29."""
 
     def __init__(self, vocabulary_size: int, lanes: int):
         self.counts = np.zeros(vocabulary_size, np.int64)
@@ -95,7 +96,8 @@ class _Model:
     def find(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``points``."""
         if self.id_at is None:
-            self.id_at = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+            all_ids = np.arange(len(self.sizes), dtype=np.min_scalar_type(len(self.sizes)))
+            self.id_at = np.repeat(all_ids, self.sizes)
         # A prediction's mass opens its id's interval. With the part of each mass that lies below
         # the point taken away, what is left is a point of the order-0 distribution.
         first, second = self.guesses
@@ -112,20 +114,12 @@ class _Model:
         wide = ids.astype(np.intp)
         start = self.base_weight * self.starts.take(wide)
         size = self.base_weight * self.sizes.take(wide)
-        earned = []
-        for table, guess, mass in zip(self.tables, self.guesses, self.masses):
-            right = (guess.ids == ids).astype(np.int32)
-            earned.append(mass * right)
+        earned = [mass * (guess.ids == ids) for guess, mass in zip(self.guesses, self.masses)]
+        for guess, mass, own in zip(self.guesses, self.masses, earned):
             start += mass * (guess.ids < ids)
-            size += earned[-1]
-            # A prediction without a recent hit gives way to the id just seen.
-            kept = guess.ids + (guess.record == 0) * (ids - guess.ids)
-            table[guess.slots] = (kept << 1 | right) << (_RECORD_BITS - 1) | guess.record >> 1
-        if self.steps % _LESSON_STEPS == 0:
-            # Online expectation-maximisation: a weight is its order's mean share of the mixture.
-            self.uses += np.bincount(self.state, minlength=_STATES)
-            for credit, mass in zip(self.credit, earned):
-                credit += np.bincount(self.state, mass / size, _STATES)
+            size += own
+        if self.steps % _LESSON_STEPS == 0 or self.steps * len(ids) < _EAGER_IDS:
+            self._learn(ids, [own / size for own in earned])
         self.before_last, self.last = self.last, wide
         self.uncounted.append(wide)
         self.steps += 1
@@ -136,6 +130,16 @@ class _Model:
         self._predict()
         return start.astype(np.uint64), size.astype(np.uint64)
 
+    def _learn(self, ids: np.ndarray, shares: list[np.ndarray]) -> None:
+        # Online expectation-maximisation: a weight is its order's mean share of the mixture.
+        self.uses += np.bincount(self.state, minlength=_STATES)
+        for table, guess, credit, share in zip(self.tables, self.guesses, self.credit, shares):
+            credit += np.bincount(self.state, share, _STATES)
+            # A prediction without a recent hit gives way to the id just seen.
+            kept = guess.ids + (guess.record == 0) * (ids - guess.ids)
+            newest = kept << 1 | (guess.ids == ids)
+            table[guess.slots] = newest << (_RECORD_BITS - 1) | guess.record >> 1
+
 
 def _shape(n_ids: int) -> tuple[int, int]:
     """The lanes of a block, and the ids in each; the last lane is filled up with zeros."""
