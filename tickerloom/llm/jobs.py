@@ -13,7 +13,7 @@ from tickerloom.llm.line_templates import TemplateTree
 from tickerloom.llm.mixing import Mixture, cyclic_weights
 from tickerloom.llm.quality import CoTraining
 from tickerloom.llm.segmentation import Vocabulary
-from tickerloom.llm.token_files import read_tokens, write_tokens
+from tickerloom.llm.token_files import holds_id_ranges, read_tokens, write_tokens
 from tickerloom.llm.toxicity import ToxicityTrainer
 from tickerloom.llm.words import tokenizer_file
 from tickerloom.sources.tables import table_path
@@ -91,13 +91,16 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
-def write_and_verify_tokens(docs: DataFrame, output: str | None = None) -> DataFrame:
+def write_and_verify_tokens(
+    docs: DataFrame, output: str | None = None, in_id_ranges: bool = False
+) -> DataFrame:
     """Write token files, and report each document's place and checksum as read back from them."""
     output = output or new_folder(docs.sparkSession, "tokens")
-    write_tokens(docs, output, tokenizer_file(TOKENIZER), END_ID)
+    write_tokens(docs, output, tokenizer_file(TOKENIZER), END_ID, in_id_ranges=in_id_ranges)
     return read_tokens(docs.sparkSession, output, with_ids=False)
 
 
 def encode_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as range-coded token ids to ``output``, and verify the files."""
-    return write_and_verify_tokens(read(spark, data_dir, "documents"), output)
+    docs = read(spark, data_dir, "documents")
+    return write_and_verify_tokens(docs, output, holds_id_ranges(docs))

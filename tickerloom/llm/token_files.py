@@ -5,7 +5,7 @@ lost tasks out of it on any file system:
 
 - ``blocks``: a row per block, with its ``part`` and its ``offset`` in ids within the part, the
   ``doc_ids`` and ``lengths`` of its documents, and the bytes of ``range_coder`` as ``coded``;
-- ``parts``: the ``part_start`` in ids of every part. It is written last.
+- ``parts``: the ``part_start`` in ids of every part, which puts them in order. It is written last.
 
 A block holds whole documents and is decoded without any other. Documents are in ascending order of
 ``doc_id``, null first; those with the same id are in the order of a hash of their texts. Repeated
@@ -17,7 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.ragged import offsets_of, to_lists
@@ -34,12 +34,26 @@ _CHUNK_BYTES = 6 << 20
 _ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
+def holds_id_ranges(docs: DataFrame) -> bool:
+    """Whether the partitions of ``docs`` are disjoint ranges of ids, enough to occupy the cores."""
+    spans = docs.groupBy(F.spark_partition_id().alias("part")).agg(*_span("doc_id", "doc_id"))
+    n_parts, overlaps = _in_order(spans).agg(F.count("*"), F.count_if("overlaps")).first()
+    return not overlaps and n_parts > docs.sparkSession.sparkContext.defaultParallelism // 2
+
+
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer: str | Path, end_id: int, block_tokens: int = 1 << 22
+    docs: DataFrame,
+    folder: str,
+    tokenizer: str | Path,
+    end_id: int,
+    block_tokens: int = 1 << 22,
+    in_id_ranges: bool = False,
 ) -> None:
     """Encode every text, append ``end_id`` and write the ids to a new ``folder``.
 
     A block ends with the document that fills it to ``block_tokens``, however long that one is.
+    Documents that are ``in_id_ranges`` already (see ``holds_id_ranges``) are not shuffled. If that
+    turns out to be untrue, this raises and leaves the folder without its ``parts``.
     """
     encoder = TextEncoder(tokenizer)
     encode, vocabulary_size = encoder.for_tasks(), max(encoder.vocabulary_size, end_id + 1)
@@ -79,19 +93,21 @@ def write_tokens(
             offset += len(ids)
 
     order = ["doc_id", F.xxhash64("text")]
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     ordered = (
-        docs.select(F.col("doc_id").cast("bigint"), "text")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(F.spark_partition_id().alias("part"), "doc_id", readable("text").alias("text"))
-    )
-    blocks = ordered.mapInArrow(to_blocks, BLOCKS)
+        texts if in_id_ranges else texts.repartitionByRange(*order)
+    ).sortWithinPartitions(*order)
+    numbered = ordered.select(F.spark_partition_id(), "doc_id", readable("text"))
+    blocks = numbered.toDF("part", "doc_id", "text").mapInArrow(to_blocks, BLOCKS)
     blocks.write.options(**_ROW_GROUPS).parquet(f"{folder}/blocks", compression="uncompressed")
+
     n_tokens = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, size: total + size)
+    span = _span(F.element_at("doc_ids", 1), F.element_at("doc_ids", -1))
     written = _read(docs.sparkSession, folder, "blocks", BLOCKS)
-    parts = written.groupBy("part").agg(F.sum(n_tokens).alias("size"))
-    # This window sees one row per task of the write.
-    start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    parts = _in_order(written.groupBy("part").agg(F.sum(n_tokens).alias("size"), *span))
+    if in_id_ranges and not parts.where("overlaps").isEmpty():
+        raise ValueError("the partitions of the documents are not disjoint ranges of ids")
+    start = F.sum("size").over(Window.orderBy("first", "part")) - F.col("size")
     parts.select("part", start.alias("part_start")).write.parquet(f"{folder}/parts")
 
 
@@ -125,5 +141,16 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
     return placed.mapInArrow(to_documents, schema + (", ids array<int>" if with_ids else ""))
 
 
+def _span(first_id: Column | str, last_id: Column | str) -> tuple[Column, Column]:
+    # In an array, a null id is the lowest value rather than no value.
+    return F.min(F.array(first_id)).alias("first"), F.max(F.array(last_id)).alias("last")
+
+
+def _in_order(spans: DataFrame) -> DataFrame:
+    """Add whether a part ``overlaps`` the one before. The window sees one row per partition."""
+    previous = F.lag("last").over(Window.orderBy("first", "part"))
+    return spans.withColumn("overlaps", previous >= F.col("first"))
+
+
 def _read(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet((Location(spark, folder) / table).pattern)
