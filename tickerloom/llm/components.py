@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.partitioning import lookup_join
+from tickerloom.operators.partitioning import splittable_join
 from tickerloom.workspace import materialize
 
 _BATCHES_AT_ONCE = 100
@@ -47,21 +47,21 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield stars.filter(nodes != nodes[roots])
 
 
-def _with_lowest(edges: DataFrame, of: str, other: str) -> DataFrame:
+def _with_lowest(edges: DataFrame, of: str) -> DataFrame:
     """Add the ``lowest`` among the end ``of`` each edge and that end's neighbours."""
     lowest = edges.groupBy(F.col("node").alias(of)).agg(F.min("component").alias("lowest"))
-    joined = lookup_join(edges, materialize(lowest), [of], "left", [other])
+    joined = splittable_join(edges, lowest, of, "left")
     return joined.withColumn("lowest", F.coalesce("lowest", of))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    moved = _with_lowest(edges, "component", "node")
+    moved = _with_lowest(edges, "component")
     return moved.select("node", F.col("lowest").alias("component"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     both_ends = F.explode(F.array("node", "component")).alias("node")
-    return _with_lowest(edges, "node", "component").select(both_ends, "lowest").toDF(*edges.columns)
+    return _with_lowest(edges, "node").select(both_ends, "lowest").toDF(*edges.columns)
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.minhash import SKETCH, MinHash
 from tickerloom.llm.tasks import over_texts
-from tickerloom.operators.partitioning import first_per_group, lookup_join, salted_join
+from tickerloom.operators.partitioning import (
+    first_per_group,
+    lookup_join,
+    salted_join,
+    splittable_join,
+)
 from tickerloom.workspace import Store, materialize, scratch_tables
 
 _PIVOT_GROWTH, _MAX_PIVOTS = 32, 512
@@ -41,9 +46,9 @@ def find_groups(docs: DataFrame, threshold: float = 0.75, scheme: MinHash = MinH
         groups = _Search(scheme, Fraction(threshold).limit_denominator(10_000), store).run(
             texts, sketches.where((F.col("n_shingles") > 0) & F.col("node").isNotNull())
         )
-        placed = _with_component(sketches.select("node", "n_shingles"), groups, "n_shingles")
-        result = placed.withColumn("kept", F.col("node").eqNullSafe(F.col("component")))
-        return materialize(result.toDF("doc_id", "n_shingles", "component_id", "kept"))
+        placed = _with_component(sketches.select("node", "n_shingles"), groups)
+    result = placed.withColumn("kept", F.col("node").eqNullSafe(F.col("component")))
+    return result.toDF("doc_id", "n_shingles", "component_id", "kept")
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -57,39 +62,59 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return single.select("row.*").union(first.select("row.*"))
 
 
-def _with_component(rows: DataFrame, groups: DataFrame, spread_by: str) -> DataFrame:
-    joined = lookup_join(rows.drop("component"), groups, ["node"], "left", [spread_by])
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = splittable_join(rows.drop("component"), groups, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    mixed = members.groupBy("bucket").agg(is_mixed).where("is_mixed")
+    return splittable_join(members, mixed, "bucket", "left_semi")
+
+
 class _Search:
     """The rounds. A *member* is a ``node`` in a ``bucket``, with its ``component`` so far, its
-    ``size`` in shingles, and the most that it can have ``shared`` with a node of another component.
+    ``size`` in shingles, the most of them ``shared`` with any node of another component, and its
+    ``signature``.
     """
 
     def __init__(self, scheme: MinHash, threshold: Fraction, store: Store):
         self.scheme, self.threshold, self.store = scheme, threshold, store
+        self.as_pivot = F.struct("size", "node", "component", "shared", "signature")
 
     def run(self, texts: DataFrame, sketches: DataFrame) -> DataFrame:
-        groups, originals = self._collapse_copies(sketches)
-        members = originals.select(
-            "node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket")
+        originals, groups = self._collapse_copies(sketches)
+        node, size = F.col("node"), F.col("n_shingles")
+        listed = _in_mixed_buckets(
+            originals.select(node, node.alias("component"), F.explode("buckets").alias("bucket"))
+        )
+        details = originals.select(node, size.alias("size"), size.alias("shared"), "signature")
+        members = materialize(listed.join(details, "node"))
+        candidates = lookup_join(
+            texts, materialize(listed.select(node).distinct()), ["node"], "left_semi"
         )
-        members = self._in_mixed_buckets(members.withColumn("component", F.col("node")))
-        candidates = materialize(members.select("node").distinct())
-        signatures = self._of(candidates, sketches, F.col("signature"))
         shingles = over_texts(self.scheme.shingle_sets, "text", "array<bigint>")
-        sets = self._of(candidates, texts, shingles)
-        members, n_pivots = members.withColumn("shared", F.col("size")), 1
-        while not (facing := self._facing_pivots(members, n_pivots)).isEmpty():
-            groups = connected_components(groups.union(self._links(facing, signatures, sets)))
-            staying = facing.where(~F.array_contains("pivots.node", F.col("node"))).drop("pivots")
-            members = self._in_mixed_buckets(_with_component(staying, groups, "bucket"))
+        sets = self.store(candidates.select(node, shingles.alias("shingles")).distinct())
+
+        pivots = members.groupBy("bucket").agg(F.array(F.min(self.as_pivot)).alias("pivots"))
+        n_pivots = 1
+        while True:
+            facing = splittable_join(members, pivots, "bucket")
+            groups = connected_components(
+                groups.union(self._confirm(self._likely_pairs(facing), sets))
+            )
+            staying = facing.where(~F.array_contains("pivots", self.as_pivot)).drop("pivots")
+            members = _in_mixed_buckets(_with_component(staying, groups))
             if members.isEmpty():
-                break
-            members = self._with_tighter_bound(members, sets)
+                return groups
+            members, outsiders = self._still_hopeful(self._with_tighter_bound(members, sets))
+            if outsiders.isEmpty():
+                return groups
             n_pivots = min(n_pivots * _PIVOT_GROWTH, _MAX_PIVOTS)
-        return groups
+            # The smallest documents go first: they are closest to what all have in common.
+            chosen = first_per_group(outsiders, ["bucket"], [F.col("size"), node], n_pivots, "rank")
+            pivots = chosen.groupBy("bucket").agg(F.collect_list(self.as_pivot).alias("pivots"))
 
     def _enough(self, common: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes with ``common`` shingles in common reach the threshold."""
@@ -97,83 +122,44 @@ class _Search:
         return common * self.threshold.denominator >= union * self.threshold.numerator
 
     def _collapse_copies(self, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The groups of equal sets, and the sketches of the first document with each set."""
-        per_set = sketches.groupBy("digest").agg(
-            F.min("node").alias("first"), F.count("*").alias("n")
-        )
-        repeated = materialize(per_set.where(F.col("n") > 1).drop("n"))
-        marked = lookup_join(sketches, repeated, ["digest"], "left", ["node"])
-        originals = marked.where(F.coalesce("first", "node") == F.col("node"))
-        return marked.select("node", "first").transform(connected_components), originals
-
-    def _of(self, nodes: DataFrame, table: DataFrame, value: Column) -> DataFrame:
-        """The distinct ``value`` of the rows of ``table`` that belong to ``nodes``."""
-        own = lookup_join(table, nodes, ["node"], "left_semi")
-        return self.store(own.select("node", value.alias("value")).distinct())
-
-    def _in_mixed_buckets(self, members: DataFrame) -> DataFrame:
-        is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-        mixed = materialize(
-            members.groupBy("bucket").agg(is_mixed).where("is_mixed").select("bucket")
-        )
-        return materialize(
-            lookup_join(members, mixed, ["bucket"], "left_semi", ["node"]).distinct()
-        )
-
-    def _facing_pivots(self, members: DataFrame, n_pivots: int) -> DataFrame:
-        """The members that may yet be linked in their bucket, each with the bucket's ``pivots``.
-
-        Pivots come from outside the bucket's largest group, whose members then never need to be
-        pivots. The smallest documents go first: they are closest to what all have in common.
-        """
-        parts = members.groupBy("bucket", "component").agg(
-            F.count("*").alias("n"), F.min("size").alias("size")
-        )
-        buckets = parts.groupBy("bucket").agg(
-            F.max(F.struct("n", "size", "component"))["component"].alias("largest"),
-            F.min("size").alias("smallest"),
-        )
-        hopeful = lookup_join(members, materialize(buckets), ["bucket"], "inner", ["node"]).where(
-            self._enough(F.col("shared"), F.col("size"), F.col("smallest"))
-        )
-        outsiders = hopeful.where(F.col("component") != F.col("largest"))
-        chosen = first_per_group(
-            outsiders, ["bucket"], [F.col("size"), F.col("node")], n_pivots, "rank"
+        """The sketch of the first document with each set, and the links of the others to it."""
+        same_in_all = [F.first(name).alias(name) for name in ("n_shingles", "buckets", "signature")]
+        originals = self.store(
+            sketches.groupBy("digest").agg(
+                F.min("node").alias("node"), F.max("node").alias("last"), *same_in_all
+            )
         )
-        pivot = F.struct("node", "component", "size", "shared")
-        pivots = materialize(chosen.groupBy("bucket").agg(F.collect_list(pivot).alias("pivots")))
-        return lookup_join(hopeful.select(members.columns), pivots, ["bucket"], "inner", ["node"])
-
-    def _links(self, facing: DataFrame, signatures: DataFrame, sets: DataFrame) -> DataFrame:
-        def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-            own = pairs.join(values.toDF("node", "own"), "node")
-            return salted_join(own, values.toDF("pivot", "other"), ["pivot"], "inner", ["node"])
-
-        pairs = (
+        copied = originals.where(F.col("node") < F.col("last")).select("digest", "node")
+        copies = sketches.select("digest", F.col("node").alias("copy"))
+        return originals, splittable_join(copies, copied, "digest").drop("digest")
+
+    def _likely_pairs(self, facing: DataFrame) -> DataFrame:
+        """The members and pivots of different groups whose sizes and signatures allow a link."""
+        pivot = F.col("pivot")
+        estimate = self.scheme.estimate(F.col("signature"), pivot["signature"])
+        return (
             facing.withColumn("pivot", F.explode("pivots"))
-            .where(F.col("pivot.component") != F.col("component"))
-            .where(
-                self._enough(F.least("shared", "pivot.shared"), F.col("size"), F.col("pivot.size"))
-            )
-            .select("node", F.col("pivot.node").alias("pivot"))
+            .where(pivot["component"] != F.col("component"))
+            .where(self._enough(F.least("shared", pivot["shared"]), F.col("size"), pivot["size"]))
+            .where(estimate >= self.scheme.lowest_estimate(float(self.threshold)))
+            .select("node", pivot["node"].alias("pivot"))
             .distinct()
         )
-        own, other = F.col("own"), F.col("other")
-        likely = with_both(materialize(pairs), signatures).where(
-            self.scheme.estimate(own, other) >= self.scheme.lowest_estimate(float(self.threshold))
-        )
+
+    def _confirm(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        own = materialize(pairs).join(sets.toDF("node", "own").hint("merge"), "node")
+        both = salted_join(own, sets.toDF("pivot", "other"), ["pivot"], "inner", ["node"])
         sizes = [
-            F.size(part).cast("bigint") for part in (F.array_intersect(own, other), own, other)
+            F.size(part).cast("bigint")
+            for part in (F.array_intersect("own", "other"), "own", "other")
         ]
-        compared = with_both(materialize(likely.select("node", "pivot")), sets)
-        return compared.where(self._enough(*sizes)).select("node", "pivot")
+        return both.where(self._enough(*sizes)).select("node", "pivot")
 
     def _with_tighter_bound(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Limit ``shared`` to the shingles that a member's component shares with any other."""
-        nodes = materialize(members.select("node", "component").distinct())
         held = (
-            lookup_join(sets, nodes, ["node"], "inner")
-            .select("component", F.explode("value").alias("shingle"))
+            sets.join(members.select("node", "component").distinct().hint("merge"), "node")
+            .select("component", F.explode("shingles").alias("shingle"))
             .distinct()
         )
         holders = held.groupBy("shingle").agg(
@@ -181,11 +167,27 @@ class _Search:
         )
         private = holders.where(F.col("n") == 1).select("component", F.lit(-1))
         tally = held.select("component", F.lit(1).alias("n")).union(private)
-        exposed = materialize(tally.groupBy("component").agg(F.sum("n").alias("exposed")))
-        size = F.col("size")
-        return materialize(
-            lookup_join(members, exposed, ["component"], "inner", ["node"])
-            .withColumn("shared", F.least("shared", "exposed"))
-            .where(self._enough(F.col("shared"), size, F.col("shared")))
+        exposed = tally.groupBy("component").agg(F.sum("n").alias("exposed"))
+        shared = F.col("shared")
+        return (
+            splittable_join(members, exposed, "component")
+            .withColumn("shared", F.least(shared, "exposed"))
+            .where(self._enough(shared, F.col("size"), shared))
             .drop("exposed")
         )
+
+    def _still_hopeful(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members that may yet be linked in their bucket, and those outside its largest group.
+
+        Every open pair has an end outside that group, so only such members need to be pivots.
+        """
+        parts = members.groupBy("bucket", "component").agg(
+            F.count("*").alias("n"), F.min("size").alias("size")
+        )
+        buckets = parts.groupBy("bucket").agg(
+            F.max_by("component", "n").alias("largest"), F.min("size").alias("smallest")
+        )
+        hopeful = splittable_join(members, buckets, "bucket").where(
+            self._enough(F.col("shared"), F.col("size"), F.col("smallest"))
+        )
+        return hopeful.select(members.columns), hopeful.where("component <> largest")
