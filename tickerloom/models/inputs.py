@@ -85,18 +85,19 @@ class Training(ExitStack):
         self._examples: dict[Hashable, DataFrame] = {}
         self._lock = Lock()
 
-    def examples(self, values: Column, key: Hashable) -> DataFrame:
+    def examples(self, values: Column, key: Hashable, as_vector: bool = True) -> DataFrame:
         """``features`` (from the array ``values``), ``label`` and the class's ``weight``.
 
         They are stored once for all models that give the same ``key``. MLlib's random draws follow
         the position of a row. The rows are laid out by ticker and date and by their number alone,
         so a fit does not depend on the cluster's size or on rows that it does not use.
         """
+        values = values.cast("array<double>")
         with self._lock:
             if key not in self._examples:
                 laid_out = self.rows.repartition(self.profile.tasks, *BAR_KEY)
                 examples = laid_out.sortWithinPartitions(*BAR_KEY).select(
-                    array_to_vector(values.cast("array<double>")).alias("features"),
+                    (array_to_vector(values) if as_vector else values).alias("features"),
                     F.col("y").cast("double").alias("label", metadata=_TWO_CLASSES),
                     self.profile.class_weight().alias("weight"),
                 )

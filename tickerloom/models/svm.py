@@ -2,7 +2,7 @@
 
 An exact kernel machine needs the kernel of every pair of rows. Here each row is mapped into the
 span of a fixed number of landmark rows (the Nystroem method; Williams and Seeger, 2001), where
-MLlib's linear machine learns from all rows at a cost linear in their number. A logistic curve
+a linear machine learns from all rows at a cost linear in their number. A logistic curve
 fitted to the training margins (Platt, 1999) turns margins into probabilities.
 """
 
@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.kernels import kernel_matrix, kernel_projection
-from tickerloom.models import logit
+from tickerloom.models import logit, max_margin
 from tickerloom.models.inputs import Profile, Training
 from tickerloom.schemas import BAR_KEY, require_columns
 from tickerloom.settings import ModelSettings
@@ -99,28 +99,24 @@ def fit(training: Training, settings: ModelSettings) -> Svm | logit.Logit:
     if not profile.has_both_classes:
         return logit.of_one_class(profile, settings)
     space = kernel_space(training.rows, profile, settings)
-    estimator = LinearSVC(
-        # MLlib penalises the mean hinge loss rather than the sum.
-        regParam=1 / (settings.svm_c * profile.n_rows),
-        maxIter=settings.svm_iterations,
-        tol=settings.svm_tolerance,
-        standardization=False,
-        weightCol="weight",
-    )
     key = (space.kernel, space.gamma, settings.svm_landmarks, settings.seed, *space.features)
-    examples = training.examples(space.coordinates(), key)
-    machine = estimator.fit(examples)
-    converged = machine.summary().totalIterations < settings.svm_iterations
-    if not converged:
+    examples = training.examples(space.coordinates(), key, as_vector=False)
+    limits = settings.svm_tolerance, settings.svm_iterations
+    plane = max_margin.fit(examples, space.basis.shape[1], profile.tasks, settings.svm_c, *limits)
+    if not plane.converged:
         log.warning("the SVM has not converged after %d iterations", settings.svm_iterations)
-    slope, shift = _calibrate(machine.transform(examples), profile)
-    direction = slope * machine.coefficients.toArray()
-    return Svm(space, direction, slope * machine.intercept + shift, converged)
+    slope, shift = _calibrate(examples, plane, profile)
+    return Svm(space, slope * plane.weights, slope * plane.intercept + shift, plane.converged)
 
 
-def _calibrate(scored: DataFrame, profile: Profile) -> tuple[float, float]:
+def _calibrate(
+    examples: DataFrame, plane: max_margin.Hyperplane, profile: Profile
+) -> tuple[float, float]:
     """The slope and shift from margins to log-odds; unweighted, to reflect the real gain share."""
-    margin = array_to_vector(F.slice(vector_to_array("rawPrediction"), 2, 1))
-    with materialized_for_now(scored.select(margin.alias("features"), "label")) as margins:
+    weights = F.from_json(F.lit(str(plane.weights.tolist())), "array<double>")
+    terms = F.zip_with("features", weights, lambda value, weight: value * weight)
+    margin = F.aggregate(terms, F.lit(plane.intercept), lambda total, term: total + term)
+    scored = examples.select(array_to_vector(F.array(margin)).alias("features"), "label")
+    with materialized_for_now(scored) as margins:
         curve = LogisticRegression(regParam=1 / profile.n_rows).fit(margins)
     return float(curve.coefficients[0]), curve.intercept
