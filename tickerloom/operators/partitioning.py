@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, materialize_packed
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 # A stream's keys cannot be counted beforehand, so all of them get this many salts.
@@ -75,7 +75,7 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inn
     the partitioning. So the lookup and the result are checkpointed, and ``rows`` must not come
     partitioned by the key. Nothing is measured, and nothing passes through the driver.
     """
-    return materialize(rows.join(materialize(lookup).hint("merge"), on, how))
+    return materialize_packed(rows.join(materialize_packed(lookup).hint("merge"), on, how))
 
 
 def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from tickerloom.functions.times import Day, parse_day, within
 from tickerloom.operators.partitioning import computed_once, lookup_join
 from tickerloom.schemas import BAR_PRICES, BAR_TYPES
 from tickerloom.sources.trees import Tree
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, split_bytes
 
 # Where an export keeps its bars, in order of preference.
 PRICE_FILES = ("data/prices.csv", "data/daily_prices.csv", "prices.csv")
@@ -82,17 +82,17 @@ def _texts(tree: Tree, files: DataFrame) -> DataFrame:
 
 def _inspect(tree: Tree, files: DataFrame) -> DataFrame:
     """Each file's ``header``, and the ``piece_bytes`` in which it can be read record by record."""
-    content, split_bytes = F.col("content"), F.lit(tree.split_bytes)
+    content, usual = F.col("content"), F.lit(split_bytes(tree.spark))
     # Pieces start at a record as long as none before them has ended inside quotes.
-    is_last = F.col("offset") + split_bytes >= F.col("size")
+    is_last = F.col("offset") + usual >= F.col("size")
     unsplittable = F.bool_or(~is_last & csv_text.ends_in_quotes(content))
     first = csv_text.unless_empty(csv_text.first_record(content))
-    pieces = computed_once(_texts(tree, files.withColumn("piece_bytes", split_bytes)), first=first)
+    pieces = computed_once(_texts(tree, files.withColumn("piece_bytes", usual)), first=first)
     header = F.min_by("first", F.when(F.isnotnull("first"), F.col("offset")))
     return materialize(
         pieces.groupBy("path", "size").agg(
             csv_text.cells(header).alias("header"),
-            F.when(unsplittable, F.col("size")).otherwise(split_bytes).alias("piece_bytes"),
+            F.when(unsplittable, F.col("size")).otherwise(usual).alias("piece_bytes"),
         )
     )
 

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.shipping import ship_with_tasks
 from tickerloom.storage import Location
-from tickerloom.workspace import materialize, small_table
+from tickerloom.workspace import materialize, small_table, split_bytes
 
 ship_with_tasks(__name__)
 
 _ENTRY = "path string, is_folder boolean, size bigint, modified_at timestamp_ntz"
 _BATCH_BYTES = 16 << 20
-# Opening a file takes about as long as reading this much.
-_OPENING_BYTES = 64 << 10
+_FILES_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -34,10 +33,6 @@ class Tree:
     spark: SparkSession
     root: str
 
-    @property
-    def split_bytes(self) -> int:
-        return self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
     def entries(self, *folders: str) -> DataFrame:
         """``path, is_folder, size, modified_at`` of what lies directly in those that exist."""
         return self._children(small_table(self.spark, zip(folders), "path string"))
@@ -60,8 +55,9 @@ class Tree:
         step = F.greatest(F.col("size") if piece_bytes is None else piece_bytes, F.lit(1))
         offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), step)
         pieces = files.withColumn("offset", F.explode(offsets))
-        work = files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, work // self.split_bytes)
+        share_of_task = F.col("size") / split_bytes(self.spark) + 1 / _FILES_PER_TASK
+        work = files.agg(F.sum(share_of_task)).first()[0]
+        tasks = max(self.spark.sparkContext.defaultParallelism, int(work or 0))
         spread = pieces.withColumn("length", step).repartition(tasks, "path", "offset")
         schema = pieces.withColumn("content", F.lit(b"")).schema
         return spread.mapInArrow(partial(_read, self._uri()), schema)

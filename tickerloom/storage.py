@@ -40,6 +40,10 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names directly in this folder; none if it does not exist."""
         if not self.exists():

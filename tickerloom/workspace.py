@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tickerloom.storage import Location
 
 Store = Callable[[DataFrame], DataFrame]
+_FEWEST_BYTES_PER_TASK = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,15 +44,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_packed(frame: DataFrame) -> DataFrame:
+    """``materialize``, with small partitions read together as small files are in a scan."""
+    spark, stored = frame.sparkSession, materialize(frame)
+    size = _checkpoint_of(stored).size()
+    per_core = max(size / spark.sparkContext.defaultParallelism, _FEWEST_BYTES_PER_TASK)
+    return stored.coalesce(int(size / min(per_core, split_bytes(spark))) + 1)
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of its input one task is meant to read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _checkpoint_of(stored: DataFrame) -> Location:
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    return Location(stored.sparkSession, folder)
+
+
 @contextmanager
 def materialized_for_now(frame: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for one ``with`` block, after which that checkpoint is removed."""
     stored = materialize(frame)
-    own_folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
     try:
         yield stored
     finally:
-        Location(frame.sparkSession, own_folder).discard()
+        _checkpoint_of(stored).discard()
 
 
 def write_and_reread(frame: DataFrame, path: str) -> DataFrame:
