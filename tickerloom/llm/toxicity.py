@@ -37,6 +37,8 @@ _MAX_CUES = 20_000
 # The most examples taken from one text in a round.
 _TOXIC_SENTENCES, _CLEAN_SENTENCES = 8, 2
 _CLOSE = 0.7
+# A sentence earns points between these margins. Nearly clean ones earn none, however many they are.
+_MARGINS, _POINTS = (-0.6, 3.0), (0, 10)
 # From about this length on, a text gathers some evidence by chance.
 _LONG_TEXT_WORDS = 500
 _MAX_EXAMPLE_WORD = 64
@@ -65,16 +67,14 @@ class SentenceMachine:
         return lambda words: recall(words).to_numpy()
 
     def evidence(self) -> Callable[[pa.Array], np.ndarray]:
-        """A function for tasks: per text, the logarithms of its toxic margins and of its length."""
+        """A function for tasks: per text, the logarithms of its points and of its length."""
         word_scores, intercept = self.word_scores(), self.svm.intercept
 
         def of_texts(texts: pa.Array) -> np.ndarray:
             found = split_sentences(texts)
             scores = word_scores(found.distinct)[found.codes]
-            excess = ragged.per_list(np.add, scores, found.offsets) + intercept + 1
-            # Squared up to the margin of a toxic sentence, so that near misses count little.
-            weights = np.clip(excess, 0, 2) * np.clip(excess, 0, 4)
-            total = ragged.per_list(np.add, weights, found.of_text)
+            margins = ragged.per_list(np.add, scores, found.offsets) + intercept
+            total = ragged.per_list(np.add, np.interp(margins, _MARGINS, _POINTS), found.of_text)
             length = np.diff(found.offsets[found.of_text]) / _LONG_TEXT_WORDS
             return np.log1p(np.column_stack([total, length]))
 
@@ -148,13 +148,16 @@ class ToxicityTrainer:
         return first_per_group(spread, ["content"], [F.col("doc_id")], 1, "rank")
 
     def _with_disguises(self, examples: pa.Table) -> list[tuple[str, int]]:
-        """The distinct examples, and half of the toxic ones with a letter in their top word."""
+        """The distinct examples, and the top word of each toxic one with a letter put in."""
         distinct = sorted(set(zip(*(examples[name].to_pylist() for name in ("sentence", "label")))))
         draw, disguised = random.Random(self.seed), []
-        for sentence in [sentence for sentence, label in distinct if label][::2]:
-            at = draw.randint(1, max(1, len(sentence.partition(" ")[0]) - 1))
-            disguised.append((sentence[:at] + _STRAY_LETTER + sentence[at:], 1))
-        return distinct + disguised
+        for word in [sentence.partition(" ")[0] for sentence, label in distinct if label]:
+            at = draw.randint(1, max(1, len(word) - 1))
+            disguised.append((word[:at] + _STRAY_LETTER + word[at:], 1))
+        # Blank examples make clean the default. Otherwise harmless words would have to argue for
+        # it, and enough of them could outweigh an insult.
+        n_blank = sum(not label for _, label in distinct) // 10
+        return distinct + disguised + [(_STRAY_LETTER, 0)] * n_blank
 
     def _fit_machine(self, examples: pa.Table) -> SentenceMachine:
         labelled = self._with_disguises(examples)
