@@ -92,5 +92,5 @@ def test_components_of_long_chains_spread_over_partitions(spark):
     chains = nodes[:100], nodes[100:]
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [(5, 5), (None, 7)]
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        found = connected_components(small_table(spark, links, "one bigint, other bigint"))
+        found = connected_components(small_table(spark, links, "one bigint, other bigint"), 30)
     assert_rows(found, [(node, min(chain)) for chain in chains for node in sorted(chain)[1:]])

@@ -9,28 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.partitioning import splittable_join
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, materialize_packed
 
-_BATCHES_AT_ONCE = 100
+_BATCHES_AT_ONCE = 50
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     """The smallest ``component`` id reachable from each ``node`` that is not itself that smallest.
 
-    ``links`` has two columns of ids. The rounds needed grow with the logarithm of a component's
-    size. Each is checkpointed, and no task holds a node's neighbours.
+    ``links`` has two columns of ids. The steps needed grow with the logarithm of a component's
+    size, and each is checkpointed. After a step every task contracts its own share of the links;
+    none needs all the neighbours of a node.
     """
     ends = [pick(*links.columns).cast("bigint") for pick in (F.greatest, F.least)]
-    edges = _stored(links.select(*ends).toDF("node", "component"))
-    steps = cycle((_large_star, _small_star))
-    while not _are_stars(edges):
-        edges = _stored(next(steps)(edges))
-    return edges
-
-
-def _stored(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("node") != F.col("component")).distinct()
-    return materialize(proper.mapInArrow(_local_stars, "node bigint, component bigint"))
+    edges = materialize_packed(links.select(*ends).toDF("node", "component"))
+    tasks = edges.count() // links_per_task + 1
+    for step in cycle((_large_star, _small_star)):
+        proper = edges.where(F.col("node") != F.col("component")).distinct().coalesce(tasks)
+        edges = materialize(proper.mapInArrow(_local_stars, "node bigint, component bigint"))
+        if _are_stars(edges):
+            return edges
+        edges = step(edges)
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,9 +24,9 @@ from tickerloom.operators.partitioning import (
     salted_join,
     splittable_join,
 )
-from tickerloom.workspace import Store, materialize, scratch_tables
+from tickerloom.workspace import Store, materialize, materialize_packed, scratch_tables
 
-_PIVOT_GROWTH, _MAX_PIVOTS = 32, 512
+_PIVOT_GROWTH, _MAX_PIVOTS = 16, 512
 
 
 def find_groups(docs: DataFrame, threshold: float = 0.75, scheme: MinHash = MinHash()) -> DataFrame:
@@ -75,47 +75,56 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 class _Search:
     """The rounds. A *member* is a ``node`` in a ``bucket``, with its ``component`` so far, its
-    ``size`` in shingles, the most of them ``shared`` with any node of another component, and its
-    ``signature``.
+    ``signature``, its ``size`` in shingles, the most of them ``shared`` with any node of another
+    component, and the summed sizes of its buckets as its ``company``.
+
+    Members with the most company become pivots first; they are closest to what all have in common.
     """
 
     def __init__(self, scheme: MinHash, threshold: Fraction, store: Store):
         self.scheme, self.threshold, self.store = scheme, threshold, store
-        self.as_pivot = F.struct("size", "node", "component", "shared", "signature")
+        self.as_pivot = F.struct("company", "node", "size", "component", "shared", "signature")
 
     def run(self, texts: DataFrame, sketches: DataFrame) -> DataFrame:
         originals, groups = self._collapse_copies(sketches)
-        node, size = F.col("node"), F.col("n_shingles")
-        listed = _in_mixed_buckets(
-            originals.select(node, node.alias("component"), F.explode("buckets").alias("bucket"))
-        )
-        details = originals.select(node, size.alias("size"), size.alias("shared"), "signature")
-        members = materialize(listed.join(details, "node"))
-        candidates = lookup_join(
-            texts, materialize(listed.select(node).distinct()), ["node"], "left_semi"
-        )
-        shingles = over_texts(self.scheme.shingle_sets, "text", "array<bigint>")
-        sets = self.store(candidates.select(node, shingles.alias("shingles")).distinct())
-
-        pivots = members.groupBy("bucket").agg(F.array(F.min(self.as_pivot)).alias("pivots"))
+        candidates = self._candidates(originals)
+        shingles = over_texts(self.scheme.shingle_sets, "text", "array<bigint>").alias("shingles")
+        texts = lookup_join(texts, candidates.select("node"), ["node"], "left_semi")
+        sets = self.store(texts.select("node", shingles).distinct())
+        members = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        pivots = members.groupBy("bucket").agg(F.array(F.max(self.as_pivot)).alias("pivots"))
         n_pivots = 1
         while True:
             facing = splittable_join(members, pivots, "bucket")
-            groups = connected_components(
-                groups.union(self._confirm(self._likely_pairs(facing), sets))
-            )
+            links = self._confirm(self._likely_pairs(facing), sets)
+            groups = connected_components(groups.union(links))
             staying = facing.where(~F.array_contains("pivots", self.as_pivot)).drop("pivots")
             members = _in_mixed_buckets(_with_component(staying, groups))
             if members.isEmpty():
                 return groups
+            nodes = materialize_packed(members.select("node", "component").distinct())
+            sets = self.store(lookup_join(sets.drop("component"), nodes, ["node"], "inner"))
             members, outsiders = self._still_hopeful(self._with_tighter_bound(members, sets))
             if outsiders.isEmpty():
                 return groups
             n_pivots = min(n_pivots * _PIVOT_GROWTH, _MAX_PIVOTS)
-            # The smallest documents go first: they are closest to what all have in common.
-            chosen = first_per_group(outsiders, ["bucket"], [F.col("size"), node], n_pivots, "rank")
+            order = [F.desc("company"), F.desc("node")]
+            chosen = first_per_group(outsiders, ["bucket"], order, n_pivots, "rank")
             pivots = chosen.groupBy("bucket").agg(F.collect_list(self.as_pivot).alias("pivots"))
 
+    def _candidates(self, originals: DataFrame) -> DataFrame:
+        """The nodes that share some ``buckets`` with others, and what a member needs of them."""
+        node, size = F.col("node"), F.col("n_shingles")
+        listed = originals.select(node, F.explode("buckets").alias("bucket"))
+        shared = listed.groupBy("bucket").count().where(F.col("count") > 1)
+        details = {"component": node, "size": size, "shared": size}
+        return self.store(
+            splittable_join(listed, shared, "bucket")
+            .groupBy(node)
+            .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
+            .join(originals.withColumns(details).select(node, *details, "signature"), "node")
+        )
+
     def _enough(self, common: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes with ``common`` shingles in common reach the threshold."""
         union = size + other_size - common
@@ -135,19 +144,22 @@ class _Search:
 
     def _likely_pairs(self, facing: DataFrame) -> DataFrame:
         """The members and pivots of different groups whose sizes and signatures allow a link."""
-        pivot = F.col("pivot")
-        estimate = self.scheme.estimate(F.col("signature"), pivot["signature"])
-        return (
-            facing.withColumn("pivot", F.explode("pivots"))
-            .where(pivot["component"] != F.col("component"))
-            .where(self._enough(F.least("shared", pivot["shared"]), F.col("size"), pivot["size"]))
+
+        def is_open(pivot: Column) -> Column:
+            fits = self._enough(F.least("shared", pivot["shared"]), F.col("size"), pivot["size"])
+            return (pivot["component"] != F.col("component")) & fits
+
+        estimate = self.scheme.estimate(F.col("signature"), F.col("pivot.signature"))
+        return materialize_packed(
+            facing.withColumn("pivot", F.explode(F.filter("pivots", is_open)))
             .where(estimate >= self.scheme.lowest_estimate(float(self.threshold)))
-            .select("node", pivot["node"].alias("pivot"))
+            .select("node", F.col("pivot.node").alias("pivot"))
             .distinct()
         )
 
     def _confirm(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        own = materialize(pairs).join(sets.toDF("node", "own").hint("merge"), "node")
+        sets = sets.select("node", "shingles")
+        own = pairs.join(sets.toDF("node", "own").hint("merge"), "node")
         both = salted_join(own, sets.toDF("pivot", "other"), ["pivot"], "inner", ["node"])
         sizes = [
             F.size(part).cast("bigint")
@@ -157,11 +169,7 @@ class _Search:
 
     def _with_tighter_bound(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Limit ``shared`` to the shingles that a member's component shares with any other."""
-        held = (
-            sets.join(members.select("node", "component").distinct().hint("merge"), "node")
-            .select("component", F.explode("shingles").alias("shingle"))
-            .distinct()
-        )
+        held = sets.select("component", F.explode("shingles").alias("shingle")).distinct()
         holders = held.groupBy("shingle").agg(
             F.min("component").alias("component"), F.count("*").alias("n")
         )
