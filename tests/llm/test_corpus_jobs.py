@@ -9,8 +9,8 @@ import corpus_pipeline
 from tests import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.llm.test_near_duplicates import groups_by_all_pairs
-from tests.support import rows_of
-from tickerloom.llm import jobs
+from tests.support import assert_matches_sql, rows_of
+from tickerloom.llm import jobs, jobs_sql
 from tickerloom.llm.quality import CoTraining
 from tickerloom.sources.tables import table_path
 from tickerloom.workspace import materialize
@@ -24,6 +24,11 @@ def with_truth(result, data_dir, name):
     return result.toArrow().to_pandas().merge(given(data_dir, name), on="doc_id")
 
 
+def test_near_duplicate_groups_equal_their_sql(spark, data_dir):
+    groups = jobs.group_near_duplicates(spark, data_dir)
+    assert_matches_sql(groups, jobs_sql.NEAR_DUPLICATE_GROUPS, data_dir)
+
+
 def test_held_out_languages(spark, data_dir):
     rows = with_truth(jobs.identify_languages(spark, data_dir), data_dir, "documents")
     unseen = rows[rows["held_out"]]
