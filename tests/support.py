@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tickerloom.schemas import BAR_KEY_DDL, BAR_VALUES_DDL, TABLES
-from tickerloom.sources.tables import table_path
 from tickerloom.workspace import small_table
 
 BARS_DDL = f"{BAR_KEY_DDL}, {BAR_VALUES_DDL}"
@@ -98,8 +97,8 @@ def assert_rows(frame: DataFrame, expected) -> None:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 
