@@ -56,10 +56,17 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert kept.columns == docs.columns and kept.subtract(docs).isEmpty()
 
 
-def test_copies_and_boilerplate_cost_comparisons_in_proportion(spark, monkeypatch):
+def test_copies_near_misses_and_boilerplate_cost_comparisons_in_proportion(spark, monkeypatch):
     base, compared = words(0, 150), []
     texts = [edited(base, seed, 1) for seed in range(600)] + [prose(1, 90)] * 600
     texts += [f"{prose(2, 70)} {prose(100 + n, 30)}" for n in range(600)]
+    for places in random.Random(0).sample(list(combinations(range(5, 145, 5), 5)), 600):
+        texts.append(
+            " ".join(
+                f"typo{sum(places) % 40}" if at in places else word
+                for at, word in enumerate(words(3, 150))
+            )
+        )
     join = near_duplicates.salted_join
 
     def counting(pairs, *arguments):
@@ -69,6 +76,7 @@ def test_copies_and_boilerplate_cost_comparisons_in_proportion(spark, monkeypatc
     monkeypatch.setattr(near_duplicates, "salted_join", counting)
     groups = find_groups(documents(spark, enumerate(texts)))
     expected = [(n, n if n >= 1200 else n - n % 600) for n in range(1800)]
+    expected += [(n, own) for n, _, own, _ in groups_by_all_pairs(list(enumerate(texts))[1800:])]
     assert_rows(groups.select("doc_id", "component_id"), expected)
     assert sum(compared) < 30 * len(texts)
 

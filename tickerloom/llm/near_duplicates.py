@@ -3,16 +3,17 @@
 Documents that share a band of their sketches are candidates. A pair is screened by the similarity
 that its packed signatures estimate, and linked if its full shingle sets confirm it.
 
-A band's bucket may hold a third of the corpus, so its pairs are never listed. In each round a few
-*pivots* of every bucket meet the members that are not yet in their group, and then leave. One pivot
-settles a bucket of near copies. A bucket that exists because its members share some boilerplate
-empties by an exact bound: a document has too little in common with all other groups together. The
-rounds go on, with more pivots, until no bucket holds two groups, so no candidate is left out.
+A band's bucket may hold a third of the corpus, so its pairs are never listed. Its members meet one
+*pivot*, the most central of them, which settles most buckets. The others hold near misses, or
+documents with some boilerplate in common. Their members are bucketed anew by their rarest shingles,
+an exact filter (Xiao et al., 2008) that few of them pass. In each further round more pivots meet
+the members outside their group and then leave, until no bucket holds two groups. No candidate is
+left out.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.components import connected_components
@@ -67,53 +68,64 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def _is_mixed() -> Column:
+    return (F.min("component") < F.max("component")).alias("is_mixed")
+
+
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    mixed = members.groupBy("bucket").agg(is_mixed).where("is_mixed")
+    mixed = members.groupBy("bucket").agg(_is_mixed()).where("is_mixed")
     return splittable_join(members, mixed, "bucket", "left_semi")
 
 
 class _Search:
     """The rounds. A *member* is a ``node`` in a ``bucket``, with its ``component`` so far, its
-    ``signature``, its ``size`` in shingles, the most of them ``shared`` with any node of another
-    component, and the summed sizes of its buckets as its ``company``.
-
-    Members with the most company become pivots first; they are closest to what all have in common.
+    ``signature``, its ``size`` in shingles, and the most of them ``shared`` with a partner there.
     """
 
     def __init__(self, scheme: MinHash, threshold: Fraction, store: Store):
         self.scheme, self.threshold, self.store = scheme, threshold, store
-        self.as_pivot = F.struct("company", "node", "size", "component", "shared", "signature")
+        self.as_pivot = F.struct("node", "component", "signature", "size", "shared")
 
     def run(self, texts: DataFrame, sketches: DataFrame) -> DataFrame:
-        originals, groups = self._collapse_copies(sketches)
+        originals, copies = self._collapse_copies(sketches)
         candidates = self._candidates(originals)
         shingles = over_texts(self.scheme.shingle_sets, "text", "array<bigint>").alias("shingles")
         texts = lookup_join(texts, candidates.select("node"), ["node"], "left_semi")
         sets = self.store(texts.select("node", shingles).distinct())
+
         members = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
-        pivots = members.groupBy("bucket").agg(F.array(F.max(self.as_pivot)).alias("pivots"))
-        n_pivots = 1
-        while True:
-            facing = splittable_join(members, pivots, "bucket")
-            links = self._confirm(self._likely_pairs(facing), sets)
-            groups = connected_components(groups.union(links))
-            staying = facing.where(~F.array_contains("pivots", self.as_pivot)).drop("pivots")
-            members = _in_mixed_buckets(_with_component(staying, groups))
-            if members.isEmpty():
-                return groups
-            nodes = materialize_packed(members.select("node", "component").distinct())
-            sets = self.store(lookup_join(sets.drop("component"), nodes, ["node"], "inner"))
-            members, outsiders = self._still_hopeful(self._with_tighter_bound(members, sets))
-            if outsiders.isEmpty():
-                return groups
+        central = F.max_by(self.as_pivot, F.struct("company", "node"))
+        pivots = members.groupBy("bucket").agg(F.array(central).alias("pivots"))
+        groups, members = self._round(copies, members.drop("company"), pivots, sets)
+        if members.isEmpty():
+            return groups
+
+        nodes = materialize_packed(members.drop("bucket", "shared").distinct())
+        sets = self.store(lookup_join(sets, nodes.select("node", "component"), ["node"], "inner"))
+        members, n_pivots = self._by_rare_shingles(nodes, sets), 1
+        while not members.isEmpty():
+            members = self._still_hopeful(members)
+            if members.where("is_outsider").isEmpty():
+                break
             n_pivots = min(n_pivots * _PIVOT_GROWTH, _MAX_PIVOTS)
-            order = [F.desc("company"), F.desc("node")]
-            chosen = first_per_group(outsiders, ["bucket"], order, n_pivots, "rank")
+            eligible = members.where("is_outsider OR is_smallest")
+            order = [F.col("size"), F.col("node")]
+            chosen = first_per_group(eligible, ["bucket"], order, n_pivots, "rank")
             pivots = chosen.groupBy("bucket").agg(F.collect_list(self.as_pivot).alias("pivots"))
+            groups, members = self._round(groups, members, pivots, sets)
+        return groups
+
+    def _round(
+        self, groups: DataFrame, members: DataFrame, pivots: DataFrame, sets: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The groups once the members have met their ``pivots``, and the unsettled members."""
+        facing = splittable_join(members, pivots, "bucket")
+        groups = connected_components(groups.union(self._confirm(self._likely_pairs(facing), sets)))
+        staying = facing.where(~F.array_contains("pivots", self.as_pivot)).drop("pivots")
+        return groups, _in_mixed_buckets(_with_component(staying, groups))
 
     def _candidates(self, originals: DataFrame) -> DataFrame:
-        """The nodes that share some ``buckets`` with others, and what a member needs of them."""
+        """The nodes that share some ``buckets`` with others; ``company`` sums their sizes."""
         node, size = F.col("node"), F.col("n_shingles")
         listed = originals.select(node, F.explode("buckets").alias("bucket"))
         shared = listed.groupBy("bucket").count().where(F.col("count") > 1)
@@ -167,35 +179,49 @@ class _Search:
         ]
         return both.where(self._enough(*sizes)).select("node", "pivot")
 
-    def _with_tighter_bound(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Limit ``shared`` to the shingles that a member's component shares with any other."""
-        held = sets.select("component", F.explode("shingles").alias("shingle")).distinct()
-        holders = held.groupBy("shingle").agg(
-            F.min("component").alias("component"), F.count("*").alias("n")
+    def _by_rare_shingles(self, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+        """Members in a bucket per shingle that could be the rarest one shared with a partner.
+
+        The overlap is then limited to that shingle and the node's commoner ones. Shingles that no
+        other component has do not count at all.
+        """
+        size, shared = F.col("size"), F.col("shared")
+        held = sets.select(
+            "node",
+            "component",
+            F.size("shingles").alias("size"),
+            F.explode("shingles").alias("bucket"),
         )
-        private = holders.where(F.col("n") == 1).select("component", F.lit(-1))
-        tally = held.select("component", F.lit(1).alias("n")).union(private)
-        exposed = tally.groupBy("component").agg(F.sum("n").alias("exposed"))
-        shared = F.col("shared")
-        return (
-            splittable_join(members, exposed, "component")
-            .withColumn("shared", F.least(shared, "exposed"))
-            .where(self._enough(shared, F.col("size"), shared))
-            .drop("exposed")
+        holders = held.groupBy("bucket").agg(F.count("*").alias("holders"), _is_mixed())
+        commonest_first = Window.partitionBy("node", size).orderBy(F.desc("holders"), "bucket")
+        return materialize_packed(
+            splittable_join(held, holders.where("is_mixed"), "bucket")
+            .select(
+                "node",
+                size,
+                "bucket",
+                F.row_number().over(commonest_first).cast("bigint").alias("shared"),
+            )
+            .where(self._enough(shared, size, shared))
+            .join(nodes, ["node", "size"])
         )
 
-    def _still_hopeful(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The members that may yet be linked in their bucket, and those outside its largest group.
+    def _still_hopeful(self, members: DataFrame) -> DataFrame:
+        """The members that could at least be linked with the smallest in their bucket.
 
-        Every open pair has an end outside that group, so only such members need to be pivots.
+        Every open pair has an end that ``is_outsider`` to the bucket's largest group, so only those
+        need to be pivots. The one that ``is_smallest`` helps, as it needs the least overlap.
         """
         parts = members.groupBy("bucket", "component").agg(
-            F.count("*").alias("n"), F.min("size").alias("size")
+            F.count("*").alias("n"), F.min(F.struct("size", "node")).alias("smallest")
         )
         buckets = parts.groupBy("bucket").agg(
-            F.max_by("component", "n").alias("largest"), F.min("size").alias("smallest")
+            F.max_by("component", "n").alias("largest"), F.min("smallest").alias("smallest")
         )
-        hopeful = splittable_join(members, buckets, "bucket").where(
-            self._enough(F.col("shared"), F.col("size"), F.col("smallest"))
+        return (
+            splittable_join(members, buckets, "bucket")
+            .where(self._enough(F.col("shared"), F.col("size"), F.col("smallest.size")))
+            .withColumn("is_outsider", F.col("component") != F.col("largest"))
+            .withColumn("is_smallest", F.col("node") == F.col("smallest.node"))
+            .drop("largest", "smallest")
         )
-        return hopeful.select(members.columns), hopeful.where("component <> largest")
