@@ -93,7 +93,7 @@ class LanguageModel:
 def fit(docs: DataFrame, vocabulary: Vocabulary, iterations: int = 4) -> LanguageModel:
     """Learn from the ``text`` of all rows with a ``lang``. Repeated rows count each time.
 
-    The texts are read once, into word counts. Only expected piece counts reach the driver.
+    The texts are read once, into word counts. Only expected piece counts are collected.
     """
     labelled = docs.select("lang", "text").dropna()
     found = docs.select("lang").dropna().distinct().limit(MAX_LANGUAGES + 1).collect()

@@ -87,12 +87,9 @@ class TemplateTree:
             spread = members.groupBy("seed").agg(F.count_distinct("document").alias("n_documents"))
             recurring = materialize(spread.where(F.col("n_documents") >= self.min_documents))
             dropped = lookup_join(members, recurring, ["seed"], "left_semi", ["document"])
-            return Boilerplate(
-                materialize(_templates(recurring, groups, tokens)),
-                materialize(
-                    dropped.groupBy("document").agg(F.collect_set("number").alias("dropped"))
-                ),
-            )
+            numbers = dropped.groupBy("document").agg(F.collect_set("number").alias("dropped"))
+            templates = _templates(recurring, groups, tokens)
+            return Boilerplate(materialize(templates), materialize(numbers))
 
     @property
     def _keys(self) -> list[str]:
@@ -125,12 +122,9 @@ class TemplateTree:
     def _seed_offers(self, forms: DataFrame) -> DataFrame:
         """For each ``form``, the other forms that are the ``seed`` of one of its keys."""
         # Commoner forms have a higher standing; the hash settles ties.
-        standing = F.shiftleft("n", 24).bitwiseOR(
-            F.shiftrightunsigned("form", 40)
-        ).alias("standing")
-        keyed = forms.select(
-            "form", standing, F.explode(F.array(*self._keys)).alias("key")
-        ).dropna()
+        standing = F.shiftleft("n", 24).bitwiseOR(F.shiftrightunsigned("form", 40))
+        key = F.explode(F.array(*self._keys)).alias("key")
+        keyed = forms.select("form", standing.alias("standing"), key).dropna()
         seeds = keyed.groupBy("key").agg(
             F.max_by("form", "standing").alias("seed"),
             F.max("standing").alias("standing"),
@@ -177,9 +171,8 @@ class TemplateTree:
 
 def _masked_tokens(line: Column) -> Column:
     masked = F.regexp_replace(line, rf"(?<!\S)\S*?(?:{_VARIABLE_SIGN})\S*", VARIABLE)
-    return F.array_remove(
-        F.split(F.when(line.rlike(_VARIABLE_SIGN), masked).otherwise(line), r"\s"), ""
-    )
+    text = F.when(line.rlike(_VARIABLE_SIGN), masked).otherwise(line)
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def _templates(recurring: DataFrame, groups: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -94,9 +94,8 @@ def write_tokens(
 
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    ordered = (
-        texts if in_id_ranges else texts.repartitionByRange(*order)
-    ).sortWithinPartitions(*order)
+    ranged = texts if in_id_ranges else texts.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     numbered = ordered.select(F.spark_partition_id(), "doc_id", readable("text"))
     blocks = numbered.toDF("part", "doc_id", "text").mapInArrow(to_blocks, BLOCKS)
     blocks.write.options(**_ROW_GROUPS).parquet(f"{folder}/blocks", compression="uncompressed")

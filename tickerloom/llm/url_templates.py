@@ -53,9 +53,8 @@ def apply_rules(urls: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     table = small_table(urls.sparkSession, listed, "domain string, rule string, verdict string")
     depth = max((domain.count(".") + 1 for domain, _, _ in listed), default=1)
     domains = [F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)]
-    hosts = urls.select("host").distinct().withColumn(
-        "domain", F.explode(F.array_distinct(F.array(*domains)))
-    )
+    domain = F.explode(F.array_distinct(F.array(*domains)))
+    hosts = urls.select("host").distinct().withColumn("domain", domain)
     prefix = F.substr("rule", F.length("domain") + 1).alias("prefix")
     of_host = lookup_join(hosts, table, ["domain"], "inner", ["host"]).groupBy("host")
     of_host = of_host.agg(
@@ -100,9 +99,8 @@ class TemplateFilter:
             .agg(F.count("label").alias("n"), F.count_if(F.col("label") == 1).alias("bad"))
         )
         ruled = apply_rules(urls, rules or {})
-        placed = lookup_join(
-            ruled, self._grow(materialize(shapes)), ["host", "shape"], "inner", ["page_id"]
-        )
+        leaves = self._grow(materialize(shapes))
+        placed = lookup_join(ruled, leaves, ["host", "shape"], "inner", ["page_id"])
         learned = F.when(F.col("purity") >= self.block_from, BLOCK).otherwise(ALLOW)
         verdict = F.coalesce("verdict", learned).alias("verdict")
         return placed.select("page_id", "host", "path", "rule", verdict, "template", "purity")
@@ -117,24 +115,20 @@ class TemplateFilter:
 
     def _grow(self, shapes: DataFrame) -> DataFrame:
         """The ``template`` and ``purity`` of each ``host`` and ``shape``, a level at a time."""
-        levels, overall = shapes.agg(
-            F.max(F.size("shape")), F.try_divide(F.sum("bad"), F.sum("n"))
-        ).first()
+        bad_share = F.try_divide(F.sum("bad"), F.sum("n"))
+        levels, overall = shapes.agg(F.max(F.size("shape")), bad_share).first()
         hosts = shapes.groupBy("host").agg(self._smoothed(F.lit(overall or 0.0)).alias("purity"))
         shapes = lookup_join(shapes, materialize(hosts), ["host"], "inner", ["shape"])
         shapes = shapes.withColumn("template", F.lit(""))
         for level in range(levels or 0):
             shapes = shapes.withColumn("segment", F.get("shape", level))
             steps = self._steps(shapes.where(F.col("segment").isNotNull()))
-            moved = lookup_join(
-                shapes, steps, [*_PARENT, "segment"], "left", ["shape"]
-            ).withColumns(
-                {
-                    "template": F.concat_ws("/", "template", "name"),
-                    "purity": F.coalesce("next_purity", "purity"),
-                }
+            shapes = materialize(
+                lookup_join(shapes, steps, [*_PARENT, "segment"], "left", ["shape"])
+                .withColumn("template", F.concat_ws("/", "template", "name"))
+                .withColumn("purity", F.coalesce("next_purity", "purity"))
+                .drop("segment", "name", "next_purity")
             )
-            shapes = materialize(moved.drop("segment", "name", "next_purity"))
         return shapes.select("host", "shape", "template", "purity")
 
     def _steps(self, shapes: DataFrame) -> DataFrame:
@@ -170,16 +164,13 @@ class TemplateFilter:
             pooled * (1 - pooled) * (F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), other_n))
         )
         differs = F.coalesce((gap > self.tolerance) & (gap > self.z * error), F.lit(False))
-        leaders = branches.groupBy(*_PARENT).agg(
-            F.max(F.struct("n", "bad", "branch")).alias("best")
-        )
+        best = F.max(F.struct("n", "bad", "branch")).alias("best")
+        leaders = materialize(branches.groupBy(*_PARENT).agg(best))
         compared = materialize(
-            lookup_join(branches, materialize(leaders), _PARENT, "inner", ["branch"]).withColumn(
-                "differs", differs
-            )
-        )
-        settled = compared.where(~F.col("differs")).select(
-            *branches.columns, F.col("best.branch").alias("leader")
+            lookup_join(branches, leaders, _PARENT, "inner", ["branch"])
+            .withColumn("differs", differs)
+            .withColumn("leader", F.col("best.branch"))
         )
+        settled = compared.where(~F.col("differs")).select(*branches.columns, "leader")
         rest = compared.where("differs").select(branches.columns)
         return settled if rest.isEmpty() else settled.union(self._with_leaders(rest))

@@ -78,9 +78,8 @@ class BlockMaxIndex:
             on_pivot = np.flatnonzero(
                 (at < ends) & (self.entries.take(at, mode="clip") == pivots[lane_of])
             )
-            scores = np.bincount(
-                lane_of[on_pivot], self.impacts[at[on_pivot]], len(pivots)
-            ).round(9)
+            impacts = self.impacts[at[on_pivot]]
+            scores = np.bincount(lane_of[on_pivot], impacts, len(pivots)).round(9)
             hits = np.flatnonzero(scores >= threshold)
             yield lanes[offsets[hits]], pivots[hits], scores[hits]
             at[on_pivot] += 1
