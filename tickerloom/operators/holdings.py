@@ -44,9 +44,8 @@ def replay(signals: DataFrame, bars: DataFrame, costs: Costs = Costs()) -> DataF
             _summed_rises(-F.col("change")).alias("sold"),
         )
     )
-    after_costs = 1 - costs.buy_fee * F.col("bought") - (
-        costs.sell_fee + costs.sell_tax
-    ) * F.col("sold")
+    sale_costs = costs.sell_fee + costs.sell_tax
+    after_costs = 1 - costs.buy_fee * F.col("bought") - sale_costs * F.col("sold")
     invested = F.product(F.when(F.col("is_list"), F.col("growth") * after_costs)).over(_so_far())
     wealth = invested * F.when(F.col("is_list"), 1).otherwise(F.col("growth"))
     return (

@@ -179,9 +179,8 @@ def resumed_features(
         .agg(F.max("date").alias("_on"), F.max_by("resume", "date").alias("_from"))
     )
     starts = materialize(since.join(last_rows, "ticker", "left"))
-    first_day, n_unresumable = starts.agg(
-        F.min("_from.window_start"), F.count_if(F.isnull("_on"))
-    ).first()
+    reach = F.min("_from.window_start"), F.count_if(F.isnull("_on"))
+    first_day, n_unresumable = starts.agg(*reach).first()
     bars = read_bars(first_day, None)
     if first_day and n_unresumable:
         older = read_bars(None, first_day - timedelta(days=1))

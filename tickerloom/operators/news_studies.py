@@ -32,13 +32,11 @@ def term_evidence(
     rows = labelled.select(*BAR_KEY, "y", first_fold.alias("fold")).where(F.col("fold") > 0)
     texts = in_sessions(articles.select("article_id", "ticker", "date_time", "title", "body"))
     # Every case also holds the empty term, whose counts are thus those of all cases.
-    terms = F.explode_outer(
-        F.array_union(tokens("title", "body"), F.array(F.lit("")))
-    ).alias("term")
+    terms = F.array_union(tokens("title", "body"), F.array(F.lit("")))
     later_folds = F.explode(F.sequence("fold", F.lit(len(folds))))
     counts = materialize(
         lookup_join(texts, rows, BAR_KEY, "inner", spread_by=["article_id"])
-        .select(*rows.columns, terms)
+        .select(*rows.columns, F.explode_outer(terms).alias("term"))
         .distinct()
         .groupBy("fold", "term")
         .agg(F.sum("y").alias("n_gain"), F.sum(1 - F.col("y")).alias("n_other"))

@@ -73,7 +73,7 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inn
 
     It does that only if both sides are shuffled just for the join, and nothing after it relies on
     the partitioning. So the lookup and the result are checkpointed, and ``rows`` must not come
-    partitioned by the key. Nothing is measured, and nothing passes through the driver.
+    partitioned by the key. Nothing is measured or broadcast.
     """
     return materialize_packed(rows.join(materialize_packed(lookup).hint("merge"), on, how))
 

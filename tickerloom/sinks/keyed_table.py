@@ -183,12 +183,10 @@ class KeyedTable:
         """The batch, computed once, provided that its keys are sound."""
         with materialized_for_now(self._typed(batch)) as rows:
             keys = rows.select(*self.key, self._day_of_row())
-            counted = keys.withColumn("count", F.lit(1)) if unique else keys.groupBy(
-                keys.columns
-            ).count()
-            found = counted.groupBy("day").agg(
-                F.max("count"), F.sum(row_bytes(*self.key))
-            ).collect()
+            if not unique:
+                keys = keys.groupBy(keys.columns).count()
+            most_copies = F.lit(1) if unique else F.max("count")
+            found = keys.groupBy("day").agg(most_copies, F.sum(row_bytes(*self.key))).collect()
             if any(day == _NO_KEY or copies > 1 for day, copies, _ in found):
                 raise self._refusal()
             days = {day for day, _, _ in found}

@@ -1,6 +1,6 @@
 """Listing and reading folder trees on the executors.
 
-Spark's own file sources list on the driver, and pass over empty files and over names that start
+Spark's own file sources list in one process, and pass over empty files and over names that start
 with ``_`` or ``.``. Archives have all of those, so tasks use Arrow's file systems instead: a folder
 that every executor mounts, HDFS, S3, Google Cloud Storage or Azure.
 """
