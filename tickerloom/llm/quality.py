@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.labels import agreed_labels
@@ -21,6 +21,7 @@ from tickerloom.workspace import materialize, scratch_tables
 
 VIEWS = ("content", "metadata")
 _CALIBRATION_FOLDS = 4
+_GRADES_PER_UNIT = 200
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class CoTraining:
             known = materialize(agreed_labels(labels, "doc_id", label))
             rows = lookup_join(features, known, ["doc_id"], "left")
             rows = rows.withColumn("draw", F.xxhash64(F.lit(self.seed), "doc_id", *VIEWS))
-            sample = rows.dropna(subset="label").orderBy("draw").limit(self.max_labelled).toArrow()
+            sample = self._sample(rows.dropna(subset="label"))
             if len(sample):
                 models, combiner = self.fit(sample, rows.where(F.col("label").isNull()))
                 logits = {view: _margin(models[view], F.col(view)) for view in VIEWS}
@@ -64,6 +65,12 @@ class CoTraining:
             )
             return materialize(scored.withColumn("kept", F.col("score") >= 0.5))
 
+    def _sample(self, labelled: DataFrame) -> pa.Table:
+        """The rows of lowest ``draw``. Those far too high are not even sorted."""
+        share = (1.2 * self.max_labelled + 100) / max(1, labelled.count())
+        low = labelled.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+        return low.orderBy("draw").limit(self.max_labelled).toArrow()
+
     def fit(self, sample: pa.Table, unlabelled: DataFrame) -> tuple[dict[str, Linear], Linear]:
         """Each view's calibrated classifier, and the combiner of their two log odds."""
         taught = dict.fromkeys(VIEWS, sample[:0])
@@ -106,9 +113,15 @@ class CoTraining:
             .where(_probability(F.abs("margin")) >= self.confidence)
             .withColumn("label", (F.col("margin") > 0).cast("int"))
         )
-        order = [F.abs("margin").desc(), F.col("draw")]
-        chosen = first_per_group(sure, ["pupil", "label"], order, per_class, "rank").toArrow()
-        chosen = chosen.sort_by("draw")
+        group, certainty = ["pupil", "label"], F.abs("margin")
+        # A histogram shows how sure the best rows are, so that tasks send on little else.
+        graded = sure.withColumn("grade", F.floor(F.log1p(certainty) * _GRADES_PER_UNIT))
+        so_far = F.sum("count").over(Window.partitionBy(*group).orderBy(F.desc("grade")))
+        grades = graded.groupBy(*group, "grade").count().withColumn("so_far", so_far)
+        few_grades = F.broadcast(grades.where(F.col("so_far") - F.col("count") < per_class))
+        best = graded.join(few_grades, [*group, "grade"], "left_semi")
+        chosen = first_per_group(best, group, [certainty.desc(), F.col("draw")], per_class, "rank")
+        chosen = chosen.toArrow().sort_by("draw")
         return {view: chosen.filter(chosen["pupil"].to_numpy() == view) for view in VIEWS}
 
 
