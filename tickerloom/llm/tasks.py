@@ -18,8 +18,11 @@ T = TypeVar("T")
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices that hold about ``limit`` bytes of whole texts."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    """Slices of about ``limit`` bytes of whole texts. Memory is handed back after large ones."""
+    for part in portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit):
+        yield part
+        if limit >= CHUNK_BYTES:
+            release_memory()
 
 
 def in_chunks(function: ArrayFunction, texts: pa.Array, limit: int = CHUNK_BYTES) -> pa.Array:
@@ -28,6 +31,12 @@ def in_chunks(function: ArrayFunction, texts: pa.Array, limit: int = CHUNK_BYTES
     return pa.concat_arrays([function(texts[part]) for part in parts])
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy would each keep their peak for a worker's life."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def readable(text: Column | str) -> Column:
     """A text as tasks get it: null becomes empty, and invalid UTF-8 is replaced."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.ragged import offsets_of, to_lists
 from tickerloom.llm.range_coder import checksum, decode_block, encode_block
-from tickerloom.llm.tasks import chunks, readable
+from tickerloom.llm.tasks import chunks, readable, release_memory
 from tickerloom.llm.tokenizing import TextEncoder
 from tickerloom.operators.partitioning import lookup_join
 from tickerloom.storage import Location
@@ -91,6 +91,8 @@ def write_tokens(
                 }
             )
             offset += len(ids)
+            del load, text_ids, ids
+            release_memory()
 
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
