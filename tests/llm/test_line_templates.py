@@ -1,8 +1,14 @@
 """Lines of recurring templates go, and all other text stays as it is."""
 
-from tests.llm.corpora import ODD_ROWS, documents, prose
+import random
+from collections import Counter
+
+import pytest
+
+from tests.llm.corpora import ODD_ROWS, documents, prose, words
 from tests.support import assert_rows
 from tickerloom.llm.line_templates import TemplateTree
+from tickerloom.workspace import small_table
 
 NAMES = ["ann", "bob", "cy", "dee", "eve", "flo"]
 
@@ -35,3 +41,48 @@ def test_an_empty_table_has_no_templates(spark):
     docs = documents(spark, [])
     found = TemplateTree().find(docs)
     assert found.templates.isEmpty() and found.remove_from(docs).isEmpty()
+
+
+def test_a_template_may_have_fields_all_along_the_line(spark):
+    line = "Sent by {0} from {0} to {0} and {0} by the evening post"
+    spread = "Kind regards {0} of the {0} desk at {0} and the {0} head office"
+    docs = documents(spark, enumerate(f"{line}\n{spread}".format(name) for name in NAMES))
+    expected = [(template.format("<*>"), 6) for template in (line, spread)]
+    assert_rows(TemplateTree().find(docs).templates, expected)
+
+
+def dropped_by_comparing_all(spark, lines):
+    """Whether each line goes, if it is a document of its own and its only number is 7."""
+    forms = [line.replace("7", "<*>") for line in lines]
+    counts = Counter(forms)
+    table = small_table(spark, zip(counts), "form string")
+    hashes = dict(table.selectExpr("form", "xxhash64(split(form, ' '))").collect())
+    ranked = sorted(counts, key=lambda form: (counts[form], hashes[form] % 2**64), reverse=True)
+
+    def alike(one, other):
+        agreed = [token for token, theirs in zip(one, other) if token == theirs]
+        in_one_leaf = len(one) == len(other) and one[:2] == other[:2]
+        is_close = len(agreed) >= 0.6 * len(one) and len(agreed) - agreed.count("<*>") >= 4
+        return one == other or in_one_leaf and is_close
+
+    seeds = {form: next(s for s in ranked if alike(form.split(), s.split())) for form in counts}
+    sizes = Counter(map(seeds.get, forms))
+    return [sizes[seeds[form]] >= 5 for form in forms]
+
+
+@pytest.mark.parametrize("options", [{}, {"crowded_tokens": 0}])
+def test_the_result_is_that_of_comparing_whole_leaves(spark, options):
+    draw = random.Random(8)
+    # The frequent line shares the only stretch without a field, and resembles nothing.
+    lines = [f"Sent by {who} of the {who} desk at {who} and the big head office" for who in NAMES]
+    lines += ["Sent by a b c d e f g h i big head office"] * 20
+    lines += [" ".join(["In", "all", *draw.choices("abcd7", k=11)]) for _ in range(250)]
+    for seed in range(20):
+        base = words(seed, draw.choice([3, 8, 30]))
+        for _ in range(8):
+            edited = [w if draw.random() < 0.75 else draw.choice([*NAMES, "7"]) for w in base]
+            lines.append(" ".join(["Read", "on", *edited]))
+    docs = documents(spark, enumerate(lines))
+    cleaned = TemplateTree(**options).find(docs).remove_from(docs)
+    expected = enumerate(map(int, dropped_by_comparing_all(spark, lines)))
+    assert_rows(cleaned.select("doc_id", "n_dropped"), list(expected))

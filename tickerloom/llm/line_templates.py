@@ -4,10 +4,8 @@ As in Drain (He et al., 2017), tokens with a digit or an address are masked, a l
 by its number of tokens and its leading ones, and there it joins a seed line that it resembles
 position by position. The template of a group has ``<*>`` wherever its lines differ.
 
-Drain meets lines one at a time, and searches the whole leaf. Here the result does not depend on any
-order, and no task sees a whole leaf: the rest of a line is cut into a few stretches, and the line
-is compared only with the commonest line of its leaf that has the same tokens in each stretch. A
-line with fewer variable fields than stretches always shares one with the others of its template.
+Drain meets lines one at a time. Here the result does not depend on any order: a line's seed is the
+commonest line of its whole leaf that it resembles, which may be the line itself.
 """
 
 from dataclasses import dataclass
@@ -15,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.line_seeds import VARIABLE, SeedSearch, compared, n_constants
 from tickerloom.llm.tasks import document_key
-from tickerloom.operators.partitioning import computed_once, lookup_join, salted_join
-from tickerloom.workspace import Store, materialize, scratch_tables
+from tickerloom.operators.partitioning import computed_once, lookup_join
+from tickerloom.workspace import materialize, materialize_packed, scratch_tables
 
-VARIABLE = "<*>"
 _VARIABLE_SIGN = r"[0-9@]|://"
 
 
@@ -54,14 +52,15 @@ class TemplateTree:
     """A template recurs if lines of ``min_documents`` documents fit it.
 
     A line joins a seed if they agree in the share ``similarity`` of their tokens, and in at least
-    ``min_constants`` tokens that are not masked.
+    ``min_constants`` tokens that are not masked. A leaf whose distinct lines have more than
+    ``crowded_tokens`` in all is searched by many tasks instead of one, with the same result.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
-    stretches: int = 4
     similarity: float = 0.6
     min_constants: int = 4
+    crowded_tokens: int = 1 << 16
 
     def find(self, docs: DataFrame) -> Boilerplate:
         """Search all lines. Blank lines, and lines of only masked tokens, fit no template.
@@ -69,17 +68,17 @@ class TemplateTree:
         Rows with the same id and text are one document, also if the id is null.
         """
         with scratch_tables(docs.sparkSession) as store:
-            # A form is a line after masking. Only hashes are shuffled until few forms are left.
+            # A form is a line after masking. Most are alone in their leaf, and stay mere hashes.
             lines = store(self._hashed_lines(docs))
-            forms = store(
-                lines.groupBy("form", *self._keys)
-                .agg(F.count("*").alias("n"), F.min("place").alias("place"))
+            forms = store(self._read_forms(docs, self._examples(store(_counted_forms(lines)))))
+            search, is_crowded = SeedSearch(self.similarity, self.min_constants), F.col("crowded")
+            seeds = materialize_packed(
+                search.in_small_leaves(forms.where(~is_crowded)).union(
+                    search.in_crowded_leaves(forms.where(is_crowded))
+                )
             )
-            offers = materialize(self._seed_offers(forms))
-            involved = offers.select(F.explode(F.array("form", "seed")).alias("form"))
-            involved = involved.union(forms.where(F.col("n") >= self.min_documents).select("form"))
-            tokens = self._tokens(docs, lines, forms.join(involved.distinct(), "form"), store)
-            groups = materialize(self._groups(offers, tokens))
+            involved = materialize_packed(self._involved(forms, seeds))
+            groups = materialize(_groups(seeds, involved))
             members = lookup_join(
                 lines, groups.select("form", "seed"), ["form"], "inner", ["place"]
             )
@@ -88,85 +87,80 @@ class TemplateTree:
             recurring = materialize(spread.where(F.col("n_documents") >= self.min_documents))
             dropped = lookup_join(members, recurring, ["seed"], "left_semi", ["document"])
             numbers = dropped.groupBy("document").agg(F.collect_set("number").alias("dropped"))
-            templates = _templates(recurring, groups, tokens)
+            templates = _templates(recurring, groups, involved)
             return Boilerplate(materialize(templates), materialize(numbers))
 
-    @property
-    def _keys(self) -> list[str]:
-        return [f"key{stretch}" for stretch in range(self.stretches)]
+    def _leaf(self, tokens: Column) -> Column:
+        """Null for a line with too few constants to resemble any other."""
+        leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
+        return F.when(n_constants(tokens) >= self.min_constants, leaf).alias("leaf")
 
     def _hashed_lines(self, docs: DataFrame) -> DataFrame:
-        """Each line's ``form``, and per stretch a key for its leaf and its tokens there."""
+        """Each line's ``form``, its ``leaf`` and its ``size`` in tokens."""
         listed = docs.select(document_key(), F.split("text", "\n").alias("lines"))
         listed = listed.select("document", F.posexplode_outer("lines").alias("number", "line"))
-        tokens, lead = F.col("tokens"), self.leading_tokens
-        rest = F.greatest(F.size(tokens) - lead, F.lit(0))
-        cuts = [
-            F.floor(rest * part / self.stretches).cast("int") for part in range(self.stretches + 1)
-        ]
-        leaf = [F.size(tokens), F.slice(tokens, 1, lead)]
-        keys = [
-            F.when(
-                stop > start,
-                F.xxhash64(*leaf, start, F.slice(tokens, lead + 1 + start, stop - start)),
-            ).alias(name)
-            for name, start, stop in zip(self._keys, cuts, cuts[1:])
-        ]
-        place = F.xxhash64("document", "number").alias("place")
+        tokens = F.col("tokens")
+        form, size = F.xxhash64(tokens).alias("form"), F.size(tokens).alias("size")
         return (
             computed_once(listed, tokens=_masked_tokens(F.col("line")))
-            .where(F.size(F.array_remove(tokens, VARIABLE)) > 0)
-            .select("document", "number", place, F.xxhash64(tokens).alias("form"), *keys)
+            .where(n_constants(tokens) > 0)
+            .select("document", "number", form, self._leaf(tokens), size)
         )
 
-    def _seed_offers(self, forms: DataFrame) -> DataFrame:
-        """For each ``form``, the other forms that are the ``seed`` of one of its keys."""
-        # Commoner forms have a higher standing; the hash settles ties.
-        standing = F.shiftleft("n", 24).bitwiseOR(F.shiftrightunsigned("form", 40))
-        key = F.explode(F.array(*self._keys)).alias("key")
-        keyed = forms.select("form", standing.alias("standing"), key).dropna()
-        seeds = keyed.groupBy("key").agg(
-            F.max_by("form", "standing").alias("seed"),
-            F.max("standing").alias("standing"),
-            F.count("*").alias("n_forms"),
+    def _examples(self, forms: DataFrame) -> DataFrame:
+        """Per document, its ``examples`` of the forms that share a leaf or may recur alone.
+
+        Whether a leaf is ``crowded`` is null if there is nothing to search in it.
+        """
+        leaves = forms.dropna(subset="leaf").groupBy("leaf").agg(
+            F.count("*").alias("n_forms"), (F.sum("size") > self.crowded_tokens).alias("crowded")
         )
-        shared = materialize(seeds.where(F.col("n_forms") > 1).drop("n_forms"))
-        offers = lookup_join(keyed.drop("standing"), shared, ["key"], "inner", ["form"])
-        return offers.where(F.col("form") != F.col("seed")).drop("key").distinct()
-
-    @staticmethod
-    def _tokens(docs: DataFrame, lines: DataFrame, forms: DataFrame, store: Store) -> DataFrame:
-        """The ``tokens`` of some forms, read from one line of each."""
-        places = materialize(forms.select("form", "place"))
-        examples = lookup_join(lines, places, ["form", "place"], "left_semi")
-        wanted = examples.groupBy("document").agg(F.collect_set("number").alias("numbers"))
-        holders = lookup_join(
-            docs.select(document_key(), "text"), materialize(wanted), ["document"], "inner"
+        shared = materialize_packed(leaves.where(F.col("n_forms") > 1).drop("n_forms"))
+        wanted = lookup_join(forms, shared, ["leaf"], "left", ["form"]).where(
+            F.col("crowded").isNotNull() | (F.col("n") >= self.min_documents)
         )
-        split = computed_once(holders, lines=F.split("text", "\n"))
-        picked = split.select(
-            F.explode(F.transform("numbers", lambda number: F.get("lines", number)))
+        return wanted.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
+            F.collect_list(F.struct("number", "n", "crowded")).alias("examples")
         )
-        tokens = picked.select(_masked_tokens(F.col("col")).alias("tokens")).distinct()
-        return store(tokens.select(F.xxhash64("tokens").alias("form"), "tokens"))
-
-    def _groups(self, offers: DataFrame, tokens: DataFrame) -> DataFrame:
-        """Each ``form`` with the ``seed`` it joins, maybe itself, and where they ``differ``."""
-        own = offers.join(tokens, "form")
-        pairs = salted_join(own, tokens.toDF("seed", "seed_tokens"), ["seed"], "inner", ["form"])
-        agreed = F.zip_with("tokens", "seed_tokens", lambda one, other: F.when(one == other, one))
-        differ = F.array_compact(
-            F.transform("agreed", lambda token, at: F.when(token.isNull(), at))
+
+    def _read_forms(self, docs: DataFrame, examples: DataFrame) -> DataFrame:
+        """The examples as ``SeedSearch`` takes them. Repeated rows give repeated forms."""
+        holders = lookup_join(
+            docs.select(document_key(), "text"), materialize_packed(examples), ["document"], "inner"
         )
-        alike = computed_once(pairs, agreed=agreed).where(
-            (F.size(F.array_compact("agreed")) >= self.similarity * F.size("agreed"))
-            & (F.size(F.array_remove(F.array_compact("agreed"), VARIABLE)) >= self.min_constants)
+        with_lines = F.transform(
+            "examples", lambda one: one.withField("line", F.get("lines", one["number"]))
         )
-        best = alike.groupBy("form").agg(
-            F.max(F.struct("standing", "seed", differ.alias("differ"))).alias("best")
+        picked = computed_once(holders, lines=F.split("text", "\n")).select(F.inline(with_lines))
+        tokens = F.col("tokens")
+        form, masked = F.xxhash64(tokens).alias("form"), F.array_join(tokens, " ").alias("masked")
+        # Commoner forms have a higher standing; the hash settles ties.
+        standing = F.struct("n", F.shiftrightunsigned(form, 40).alias("draw"), form)
+        return computed_once(picked, tokens=_masked_tokens(F.col("line"))).select(
+            form, self._leaf(tokens), "n", "crowded", standing.alias("standing"), masked
         )
-        placed = tokens.select("form").join(best, "form", "left")
-        return placed.select("form", F.coalesce("best.seed", "form").alias("seed"), "best.differ")
+
+    def _involved(self, forms: DataFrame, seeds: DataFrame) -> DataFrame:
+        """The forms that join a seed, are one, or may recur alone."""
+        linked = seeds.select(F.explode(F.array("form", "seed")).alias("form"))
+        common = forms.where(F.col("n") >= self.min_documents).select("form")
+        wanted = materialize_packed(linked.union(common).distinct())
+        return lookup_join(forms.select("form", "masked"), wanted, ["form"], "left_semi").distinct()
+
+
+def _counted_forms(lines: DataFrame) -> DataFrame:
+    """Each form with the number ``n`` of its lines, and where one of them stands."""
+    placed = lines.select("*", "document.*", F.xxhash64("document", "number").alias("place"))
+    example = [F.min_by(name, "place").alias(name) for name in ("doc_id", "text_hash", "number")]
+    return placed.groupBy("form", "leaf", "size").agg(F.count("*").alias("n"), *example)
+
+
+def _groups(seeds: DataFrame, forms: DataFrame) -> DataFrame:
+    """Each ``form`` with the ``seed`` it joins, maybe itself, and where they ``differ``."""
+    differ = F.array_compact(F.transform("agreed", lambda token, at: F.when(token.isNull(), at)))
+    joined = compared(seeds, forms).select("form", "seed", differ.alias("differ"))
+    placed = forms.select("form").join(joined, "form", "left")
+    return placed.select("form", F.coalesce("seed", "form").alias("seed"), "differ")
 
 
 def _masked_tokens(line: Column) -> Column:
@@ -175,7 +169,8 @@ def _masked_tokens(line: Column) -> Column:
     return F.array_remove(F.split(text, r"\s"), "")
 
 
-def _templates(recurring: DataFrame, groups: DataFrame, tokens: DataFrame) -> DataFrame:
+def _templates(recurring: DataFrame, groups: DataFrame, forms: DataFrame) -> DataFrame:
+    tokens = forms.select("form", F.split("masked", " "))
     fields = groups.select("seed", F.explode("differ").alias("at")).groupBy("seed")
     joined = recurring.join(tokens.toDF("seed", "tokens"), "seed").join(
         fields.agg(F.collect_set("at").alias("fields")), "seed", "left"
