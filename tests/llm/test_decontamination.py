@@ -1,6 +1,7 @@
 """Retrieval equals scoring every entry, and leaks are told from chance."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -32,6 +33,15 @@ def test_block_max_wand_finds_exactly_the_scores_from_the_threshold_up(block_siz
     ]
 
 
+def test_each_entry_may_have_its_own_threshold():
+    draw = np.random.default_rng(0)
+    impacts = draw.integers(1, 5, (40, 50)) / 4 * (draw.random((40, 50)) < 0.2)
+    asks, thresholds = draw.random((500, 40)) < 0.25, draw.integers(1, 12, 50) / 4
+    index = BlockMaxIndex(*impacts.nonzero(), impacts[impacts > 0])
+    found = [hit[:2] for hits in index.search(*asks.nonzero(), thresholds) for hit in zip(*hits)]
+    assert sorted(found) == list(zip(*(asks @ impacts >= thresholds).nonzero()))
+
+
 def bm25_share(query, item_id):
     """The score of a short item against its own, with the long item cut into seven entries."""
     entries = [f"{question} {answer}".split() for _, question, answer in ITEMS[:31] + ODD_ITEMS[3:]]
@@ -75,6 +85,47 @@ def test_leaks_are_found_anywhere_and_lookalikes_are_not(spark, shard_words):
     assert kept.count() + len(expected) == flagged.count() == docs.count()
 
 
+def leaks_around_any_passage(text, parts):
+    margin = sum(map(len, parts))
+    for start in range(0, max(1, len(text) - 64), 64):
+        around, found = f" {' '.join(text[max(0, start - margin) : start + 128 + margin])} ", []
+        for part in parts:
+            width = min(3, len(part))
+            runs = [range(at, at + width) for at in range(len(part) - width + 1)]
+            held = [run for run in runs if f" {' '.join(part[run.start : run.stop])} " in around]
+            if (covered := len(set().union(*held))) >= 0.6 * len(part):
+                found.append(covered)
+        if sum(found) >= (5 if len(found) == len(parts) else 13):
+            return True
+    return False
+
+
+def test_retrieval_loses_nothing_against_checking_every_item(spark):
+    draw = random.Random(7)
+    sizes = [(40, 13), (45, 19), (13, 50), (20, 8), (9, 2), (6, 1), (30, 0), (150, 14), (20, 100)]
+    items = [(words(f"q{n}", q), words(f"a{n}", a)) for n, (q, a) in enumerate(sizes)]
+    texts = []
+    for question, answer in items:
+        whole = question + answer
+        for piece in (question, answer, whole[: len(whole) // 2], whole[len(whole) // 4 :]):
+            for step, gap in ((len(whole), 0), (3, 1), (4, 25), (5, 90), (7, 180), (2, 1)):
+                text = words(draw.random(), draw.randrange(150))
+                for at in range(0, len(piece), step):
+                    text += piece[at : at + step] + ["and"] * gap
+                texts.append(text)
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, parts in enumerate(items)
+        if leaks_around_any_passage(text, parts)
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    rows = [(n, *map(" ".join, parts)) for n, parts in enumerate(items)]
+    leaks = find_leaks(docs, small_table(spark, rows, ITEMS_DDL))
+    assert 40 < len(expected) < len(texts)
+    assert_rows(leaks.select("document.doc_id", "item_id"), expected)
+
+
 def test_single_texts_are_split_into_question_and_answer(spark):
     texts = ["Why? Or how? So.", "Why? Answer: so", "a b\nc d e f g", "one", None]
     items = items_from_texts(small_table(spark, enumerate(texts), "item_id bigint, text string"))

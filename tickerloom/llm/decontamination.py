@@ -2,14 +2,16 @@
 
 The items are indexed; a long one is cut into several entries. Every document is cut into
 overlapping passages, so that any entry fits whole into one of them, and each passage is a query.
-All entries above a threshold are retrieved. Question and answer are then compared with the words
-around the passage. Case and punctuation play no part.
+An entry is retrieved from the least score that a leak of its item can have. Question and answer are
+then compared with the words around the passage. Such scores are low, so a document is searched only
+for the items with which, taken whole, it shares enough runs of words. Neither step loses a leak.
+Case and punctuation play no part.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm import ragged
 from tickerloom.llm.tasks import document_key, over_texts
 from tickerloom.llm.wand import BlockMaxIndex
+from tickerloom.llm.word_runs import RunIndex
 from tickerloom.llm.words import split_terms
 from tickerloom.operators.partitioning import lookup_join
 from tickerloom.workspace import materialize, scratch_tables
@@ -38,20 +41,22 @@ _MATCHES = (
     " passage_start bigint>>"
 )
 _PARTS = ("question", "answer")
+# Scores are rounded to nine places.
+_SCORE_STEP = 1e-9
+_REMEMBERED_CHECKS = 1 << 16
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When a passage retrieves an entry, and when the item then counts as leaked.
+    """When an item counts as leaked, and how passages are scored.
 
-    ``min_score`` is the BM25 score as a share of the score that the entry's own text gets. The
-    overlap of a question or answer is the share of its words that lie in runs of ``run_words``, or
-    of all its words if fewer, that the document has too. Parts with ``min_overlap`` are *found*.
+    A score is the BM25 score as a share of the score that the entry's own text gets. The overlap
+    of a question or answer is the share of its words that lie in runs of ``run_words``, or of all
+    its words if fewer, that the document has too. Parts with ``min_overlap`` are *found*.
     An item has leaked if all its parts are found, with ``min_words`` words matched, or if one part
     is, with ``conclusive_words`` matched. So a short question alone, or a stock answer, is no leak.
     """
 
-    min_score: float = 0.5
     min_overlap: float = 0.6
     run_words: int = 3
     min_words: int = 5
@@ -60,6 +65,12 @@ class LeakRules:
     k1: float = 1.2
     b: float = 0.75
 
+    def is_leak(self, covered: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Judge by the words ``covered`` in parts of these ``sizes``, along the last axis."""
+        found = covered >= self.min_overlap * sizes
+        needed = np.where(found.all(-1), self.min_words, self.conclusive_words)
+        return (covered * found).sum(-1) >= np.minimum(needed, self.conclusive_words)
+
 
 def items_from_texts(benchmark: DataFrame) -> DataFrame:
     """``item_id``, ``question`` and ``answer`` of items that come as a single ``text``.
@@ -162,41 +173,100 @@ class _Shard:
     def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
         self.rules, self.item_ids = rules, items["item_id"].to_pylist()
         self.terms = pc.unique(postings["term"]).cast(pa.string())
-        self.parts = []
-        for name in _PARTS:
-            offsets = ragged.offsets_of(pc.list_value_length(items[name]).to_numpy())
-            self.parts.append((self._numbers(pc.list_flatten(items[name])), offsets))
+        # Each item's question is followed by its answer.
+        parts = pa.chunked_array([items[name].combine_chunks() for name in _PARTS])
+        parts = parts.take(np.arange(len(parts)).reshape(len(_PARTS), len(items)).T.ravel())
+        sizes = pc.list_value_length(parts).to_numpy()
+        self.words, self.offsets = self._numbers(pc.list_flatten(parts)), ragged.offsets_of(sizes)
+        self.sizes = sizes.reshape(len(items), len(_PARTS))
+        # An item has as many entries as the strides by which its check reaches beyond a passage.
+        self.reach = -(-self.sizes.sum(1) // rules.entry_words)
         item = pc.index_in(postings["item"], items["item"]).to_numpy().astype(np.int64)
         keys, entries = np.unique(item << 32 | postings["entry"].to_numpy(), return_inverse=True)
         self.item_of_entry = keys >> 32
         terms, impacts = self._numbers(postings["term"]), postings["impact"].to_numpy()
         self.index = BlockMaxIndex(terms, entries, impacts) if len(postings) else None
+        if self.index:
+            self.runs = RunIndex(self.words, self.offsets, rules.run_words)
+            shares = self._word_shares(impacts[np.lexsort((terms, entries))])
+            least = [self._least_score(item, shares) for item in range(len(items))]
+            self.thresholds = np.array(least)[self.item_of_entry] - _SCORE_STEP
 
     def _numbers(self, words: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return pc.index_in(words, self.terms).fill_null(-1).to_numpy()
 
+    def _per_part(self, item: int, per_word: np.ndarray) -> list[np.ndarray]:
+        own = range(item * len(_PARTS), (item + 1) * len(_PARTS))
+        return [per_word[self.offsets[part] : self.offsets[part + 1]] for part in own]
+
+    def _word_shares(self, impacts: np.ndarray) -> np.ndarray:
+        """The ``impacts``, in order of entry and term, shared out among each term's occurrences."""
+        lengths = self.sizes.sum(1)
+        item = ragged.owners(ragged.offsets_of(lengths))
+        entry = ragged.ranges(0, lengths) * self.reach[item] // lengths[item]
+        entry += ragged.offsets_of(self.reach)[item]
+        _, posting, counts = np.unique(
+            entry << 32 | self.words, return_inverse=True, return_counts=True
+        )
+        return (impacts / counts)[posting]
+
+    def _least_score(self, item: int, shares: np.ndarray) -> float:
+        """A score that some entry of the item gets from some passage within reach of any leak."""
+        rules, reach = self.rules, self.reach[item]
+        together, alone = 0.0, []
+        for cheapest in map(np.sort, self._per_part(item, shares)):
+            needed = math.ceil(rules.min_overlap * len(cheapest))
+            together += cheapest[:needed].sum()
+            if len(cheapest) >= rules.conclusive_words:
+                alone.append(cheapest[: max(needed, rules.conclusive_words)].sum())
+        # The words may be scattered over all entries, and over the passages that one check spans.
+        return min([together, *alone]) / max(1, reach * (reach + 1))
+
     def match(self, texts: pa.Array) -> pa.Array:
         """Per text, the list of its leaked items, each with the passage that holds most of it."""
         words, stride = split_terms(texts), self.rules.entry_words
         terms = self._numbers(words.distinct)[words.codes]
-        best = [{} for _ in range(len(texts))]
-        for text, passage, item, score in self._retrieve(terms, words.offsets):
+        n_passages = np.maximum(1, (np.diff(words.offsets) - 1) // stride)
+
+        @lru_cache(_REMEMBERED_CHECKS)
+        def verify(text: int, item: int, passage: int) -> tuple[int, list] | None:
             own = terms[words.offsets[text] : words.offsets[text + 1]]
-            if verified := self._verify(item, own, passage * stride):
-                matched, overlaps = verified
+            return self._verify(item, own, passage * stride)
+
+        best = [{} for _ in range(len(texts))]
+        for text, passage, item, score in self._retrieve(terms, words.offsets, n_passages):
+            reach = self.reach[item]
+            nearby = range(max(0, passage - reach), min(n_passages[text], passage + reach + 1))
+            if verified := [found for near in nearby if (found := verify(text, item, near))]:
+                matched, overlaps = max(verified)
                 match = (self.item_ids[item], score, *overlaps, passage * stride)
                 rank = (matched, score, -passage)
                 if item not in best[text] or rank > best[text][item][0]:
                     best[text][item] = rank, match
         return pa.array([[match for _, match in own.values()] for own in best], pa.list_(MATCH))
 
-    def _retrieve(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+    def _suspects(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """``text << 32 | item`` wherever the item would count as leaked in the text taken whole."""
+        suspects = [np.zeros(0, np.int64)]
+        for texts, parts, n_words in self.runs.covered(terms, offsets):
+            items, part = np.divmod(parts, len(_PARTS))
+            pairs, pair = np.unique(texts << 32 | items, return_inverse=True)
+            covered = np.zeros((len(pairs), len(_PARTS)), np.int64)
+            covered[pair, part] = n_words
+            suspects.append(pairs[self.rules.is_leak(covered, self.sizes[pairs & 0xFFFFFFFF])])
+        return np.concatenate(suspects)
+
+    def _retrieve(
+        self, terms: np.ndarray, offsets: np.ndarray, n_passages: np.ndarray
+    ) -> Iterator[tuple]:
         """Text, passage number, item and score of every hit. Passage p is strides p and p + 1."""
         if self.index is None:
             return
-        stride, lengths = self.rules.entry_words, np.diff(offsets)
-        first_passage = ragged.offsets_of(np.maximum(1, (lengths - 1) // stride))
-        known = np.flatnonzero(terms >= 0)
+        stride, first_passage = self.rules.entry_words, ragged.offsets_of(n_passages)
+        suspects = self._suspects(terms, offsets)
+        searched = np.unique(suspects >> 32)
+        known = ragged.ranges(offsets[searched], np.diff(offsets)[searched])
+        known = known[terms[known] >= 0]
         text = ragged.owners(offsets)[known]
         own = first_passage[text] + (known - offsets[text]) // stride
         both = [
@@ -205,24 +275,24 @@ class _Shard:
         queries, query_terms, _ = ragged.distinct_pairs(
             np.concatenate(both), np.tile(terms[known], 2)
         )
-        for passages, entries, scores in self.index.search(
-            queries, query_terms, self.rules.min_score
-        ):
+        for passages, entries, scores in self.index.search(queries, query_terms, self.thresholds):
             texts = np.searchsorted(first_passage, passages, "right") - 1
-            hits = (texts, passages - first_passage[texts], self.item_of_entry[entries], scores)
-            yield from zip(*(column.tolist() for column in hits))
+            items = self.item_of_entry[entries]
+            pairs = texts << 32 | items
+            is_suspect = suspects.take(np.searchsorted(suspects, pairs), mode="clip") == pairs
+            hits = (texts, passages - first_passage[texts], items, scores)
+            yield from zip(*(column[is_suspect].tolist() for column in hits))
 
     def _verify(self, item: int, text: np.ndarray, start: int) -> tuple[int, list] | None:
         """The words matched and both overlaps, if the item leaked near the word ``start``."""
         rules = self.rules
-        parts = [terms[offsets[item] : offsets[item + 1]].tolist() for terms, offsets in self.parts]
+        parts = [part.tolist() for part in self._per_part(item, self.words)]
         margin = sum(map(len, parts))
         around = text[max(0, start - margin) : start + 2 * rules.entry_words + margin].tolist()
         widths = {min(rules.run_words, len(part)) for part in parts if part}
         present = {run for width in widths for run in _runs(around, width)}
         covered = [_covered(part, min(rules.run_words, len(part)), present) for part in parts]
-        found = [n for n, part in zip(covered, parts) if n >= rules.min_overlap * len(part)]
-        if sum(found) < (rules.min_words if len(found) == len(parts) else rules.conclusive_words):
+        if not rules.is_leak(np.array(covered), self.sizes[item]):
             return None
         return sum(covered), [n / len(part) if part else None for n, part in zip(covered, parts)]
 

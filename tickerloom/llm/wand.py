@@ -34,11 +34,17 @@ class BlockMaxIndex:
         self.run_maximum = ragged.per_list(np.maximum, self.impacts, self.runs)
         self.runs_of_term = ragged.offsets_of(np.bincount(terms[self.runs[:-1]]))
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hits]:
+    def search(
+        self, queries: np.ndarray, terms: np.ndarray, threshold: float | np.ndarray
+    ) -> Iterator[Hits]:
         """Every query, entry and score with a score of at least ``threshold``, which is above 0.
 
         Query ``queries[i]`` has the term ``terms[i]``; the pairs are distinct and sorted by query.
+        The threshold is one for all entries, or one for each.
         """
+        least = np.full(self.n_entries + 1, np.inf)
+        least[: self.entries.max() + 1] = threshold
+        least_of_run = least[:-1].reshape(self.n_blocks, -1).min(1)[self.run_block]
         offsets = ragged.run_offsets(queries)
         first_runs = self.runs_of_term[terms]
         n_runs = self.runs_of_term[terms + 1] - first_runs
@@ -51,12 +57,14 @@ class BlockMaxIndex:
                 np.arange(some.stop - some.start) * self.n_blocks, runs_per_query[some]
             )
             lanes += self.run_block[runs]
-            is_live = np.bincount(lanes, self.run_maximum[runs]) >= threshold - _ROUNDING
-            live = np.flatnonzero(is_live[lanes])
-            for lane, entry, score in self._traverse(lanes[live], runs[live], threshold):
+            bounds = np.bincount(lanes, self.run_maximum[runs])
+            live = np.flatnonzero(bounds[lanes] >= least_of_run[runs] - _ROUNDING)
+            for lane, entry, score in self._traverse(lanes[live], runs[live], least, least_of_run):
                 yield queries[offsets[some.start + lane // self.n_blocks]], entry, score
 
-    def _traverse(self, lanes: np.ndarray, runs: np.ndarray, threshold: float) -> Iterator[Hits]:
+    def _traverse(
+        self, lanes: np.ndarray, runs: np.ndarray, least: np.ndarray, least_of_run: np.ndarray
+    ) -> Iterator[Hits]:
         """WAND in all lanes at once, with a cursor ``at`` a posting of each run."""
         at = self.runs[runs]
         while len(at):
@@ -66,7 +74,7 @@ class BlockMaxIndex:
             lane_of = ragged.owners(offsets)
             # The pivot is the first entry at which the cursors so far could reach the threshold.
             bounds = np.append(0, np.cumsum(self.run_maximum[runs]))
-            could_reach = bounds[1:] - bounds[offsets[lane_of]] >= threshold - _ROUNDING
+            could_reach = bounds[1:] - bounds[offsets[lane_of]] >= least_of_run[runs] - _ROUNDING
             pivots = ragged.per_list(
                 np.minimum, np.where(could_reach, entries, self.n_entries), offsets
             )
@@ -80,7 +88,7 @@ class BlockMaxIndex:
             )
             impacts = self.impacts[at[on_pivot]]
             scores = np.bincount(lane_of[on_pivot], impacts, len(pivots)).round(9)
-            hits = np.flatnonzero(scores >= threshold)
+            hits = np.flatnonzero(scores >= least[pivots])
             yield lanes[offsets[hits]], pivots[hits], scores[hits]
             at[on_pivot] += 1
             left = np.flatnonzero(at < ends)
