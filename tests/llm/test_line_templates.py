@@ -86,3 +86,19 @@ def test_the_result_is_that_of_comparing_whole_leaves(spark, options):
     cleaned = TemplateTree(**options).find(docs).remove_from(docs)
     expected = enumerate(map(int, dropped_by_comparing_all(spark, lines)))
     assert_rows(cleaned.select("doc_id", "n_dropped"), list(expected))
+
+
+def test_a_long_line_of_two_documents_stays_only_once(spark):
+    pair, triple, own, common, dated = (prose(seed, 51) for seed in range(5))
+    short, figures = prose(9, 50), " ".join(map(str, range(51)))
+    cases = [
+        (1, [pair, short, pair, figures], [pair, short, figures]),
+        (2, [short, pair, triple, figures], [short]),
+        *[(None, [triple], [triple])] * 2,
+        *[(3, [own, own, triple], [own, own])] * 2,
+        *[(n, [f"{dated} {n}"], [f"{dated} {n}"]) for n in (4, 5)],
+        *[(n, [common], []) for n in range(10, 15)],
+    ]
+    docs = documents(spark, [(n, "\n".join(lines)) for n, lines, _ in cases])
+    cleaned = TemplateTree().find(docs).remove_from(docs)
+    assert_rows(cleaned.select("doc_id", "text"), [(n, "\n".join(kept)) for n, _, kept in cases])

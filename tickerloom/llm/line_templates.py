@@ -23,7 +23,7 @@ _VARIABLE_SIGN = r"[0-9@]|://"
 
 @dataclass(frozen=True)
 class Boilerplate:
-    """The recurring ``templates`` (``template``, ``n_documents``) and their ``lines``."""
+    """The recurring ``templates`` (``template``, ``n_documents``) and the ``lines`` to drop."""
 
     templates: DataFrame
     lines: DataFrame
@@ -54,12 +54,16 @@ class TemplateTree:
     A line joins a seed if they agree in the share ``similarity`` of their tokens, and in at least
     ``min_constants`` tokens that are not masked. A leaf whose distinct lines have more than
     ``crowded_tokens`` in all is searched by many tasks instead of one, with the same result.
+
+    A line of over ``long_words`` words recurs as soon as two documents have it verbatim. Unless it
+    fits a recurring template, its first occurrence stays: that of the smallest id, null first.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.6
     min_constants: int = 4
+    long_words: int = 50
     crowded_tokens: int = 1 << 16
 
     def find(self, docs: DataFrame) -> Boilerplate:
@@ -69,7 +73,8 @@ class TemplateTree:
         """
         with scratch_tables(docs.sparkSession) as store:
             # A form is a line after masking. Most are alone in their leaf, and stay mere hashes.
-            lines = store(self._hashed_lines(docs))
+            hashed = store(self._hashed_lines(docs))
+            lines = hashed.dropna(subset="form")
             forms = store(self._read_forms(docs, self._examples(store(_counted_forms(lines)))))
             search, is_crowded = SeedSearch(self.similarity, self.min_constants), F.col("crowded")
             seeds = materialize_packed(
@@ -80,12 +85,13 @@ class TemplateTree:
             involved = materialize_packed(self._involved(forms, seeds))
             groups = materialize(_groups(seeds, involved))
             members = lookup_join(
-                lines, groups.select("form", "seed"), ["form"], "inner", ["place"]
+                lines, groups.select("form", "seed"), ["form"], "inner", ["document", "number"]
             )
             members = materialize(members.select("seed", "document", "number"))
             spread = members.groupBy("seed").agg(F.count_distinct("document").alias("n_documents"))
             recurring = materialize(spread.where(F.col("n_documents") >= self.min_documents))
             dropped = lookup_join(members, recurring, ["seed"], "left_semi", ["document"])
+            dropped = dropped.select("document", "number").union(_later_copies(hashed))
             numbers = dropped.groupBy("document").agg(F.collect_set("number").alias("dropped"))
             templates = _templates(recurring, groups, involved)
             return Boilerplate(materialize(templates), materialize(numbers))
@@ -96,15 +102,17 @@ class TemplateTree:
         return F.when(n_constants(tokens) >= self.min_constants, leaf).alias("leaf")
 
     def _hashed_lines(self, docs: DataFrame) -> DataFrame:
-        """Each line's ``form``, its ``leaf`` and its ``size`` in tokens."""
+        """Each line's ``form``, ``leaf`` and ``size``; a long one has a ``verbatim`` hash too."""
         listed = docs.select(document_key(), F.split("text", "\n").alias("lines"))
         listed = listed.select("document", F.posexplode_outer("lines").alias("number", "line"))
         tokens = F.col("tokens")
-        form, size = F.xxhash64(tokens).alias("form"), F.size(tokens).alias("size")
+        form = F.when(n_constants(tokens) > 0, F.xxhash64(tokens)).alias("form")
+        verbatim = F.when(F.size(tokens) > self.long_words, F.xxhash64("line")).alias("verbatim")
+        size = F.size(tokens).alias("size")
         return (
             computed_once(listed, tokens=_masked_tokens(F.col("line")))
-            .where(n_constants(tokens) > 0)
-            .select("document", "number", form, self._leaf(tokens), size)
+            .where(F.size(tokens) > 0)
+            .select("document", "number", form, self._leaf(tokens), size, verbatim)
         )
 
     def _examples(self, forms: DataFrame) -> DataFrame:
@@ -155,6 +163,22 @@ def _counted_forms(lines: DataFrame) -> DataFrame:
     return placed.groupBy("form", "leaf", "size").agg(F.count("*").alias("n"), *example)
 
 
+def _later_copies(lines: DataFrame) -> DataFrame:
+    """All but the first occurrence of each long line that several documents have."""
+    long = lines.dropna(subset="verbatim").select(
+        "verbatim", F.struct("document", "number").alias("place")
+    )
+    repeated = materialize_packed(long.groupBy("verbatim").count().where(F.col("count") > 1))
+    copies = materialize_packed(lookup_join(long, repeated, ["verbatim"], "left_semi", ["place"]))
+    spans = copies.groupBy("verbatim").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    in_several = F.col("first.document") != F.col("last.document")
+    shared = materialize_packed(spans.where(in_several).drop("last"))
+    placed = lookup_join(copies, shared, ["verbatim"], "inner", ["place"])
+    return placed.where(F.col("place") != F.col("first")).select("place.*")
+
+
 def _groups(seeds: DataFrame, forms: DataFrame) -> DataFrame:
     """Each ``form`` with the ``seed`` it joins, maybe itself, and where they ``differ``."""
     differ = F.array_compact(F.transform("agreed", lambda token, at: F.when(token.isNull(), at)))
