@@ -28,15 +28,16 @@ MAX_VOCABULARY = 1 << 18
 
 _HEADER = "<4sBIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_MAGIC, _VERSION = b"TLRC", 1
+_MAGIC, _VERSION = b"TLRC", 2
 _COUNT_BITS, _WEIGHT_BITS = 19, 10
 _TOTAL_BITS = np.uint64(_COUNT_BITS + _WEIGHT_BITS)
 _WORD_BITS, _WORD_LIMIT = np.uint64(32), np.uint64(1 << 32)
 _ORDER2_SLOTS = 1 << 17
 _RECORD_BITS = 4
 _STATES = 2 << 2 * _RECORD_BITS
-# Predictions and weights learn from each of a block's first ids, and then from every few steps.
-_EAGER_IDS, _LESSON_STEPS = 1 << 17, 7
+# Steps between two lessons for predictions and weights, by version. Stored blocks of version 1
+# learned from each of their first ids and then from every seventh step, and must be decoded so.
+_EAGER_IDS, _LESSON_STEPS = 1 << 17, {1: 7, 2: 1}
 _REFRESH_STEPS = 128
 
 
@@ -60,7 +61,8 @@ class _Guess(NamedTuple):
 class _Model:
     """The mixed distribution of every lane's next id, in whole numbers that add up to 2**29."""
 
-    def __init__(self, vocabulary_size: int, lanes: int):
+    def __init__(self, vocabulary_size: int, lanes: int, version: int):
+        self.lesson_steps = _LESSON_STEPS[version]
         self.counts = np.zeros(vocabulary_size, np.int64)
         self.tables = [np.zeros(vocabulary_size, np.int32), np.zeros(_ORDER2_SLOTS, np.int32)]
         self.uses = np.full(_STATES, 4.0)
@@ -118,7 +120,7 @@ class _Model:
         for guess, mass, own in zip(self.guesses, self.masses, earned):
             start += mass * (guess.ids < ids)
             size += own
-        if self.steps % _LESSON_STEPS == 0 or self.steps * len(ids) < _EAGER_IDS:
+        if self.steps % self.lesson_steps == 0 or self.steps * len(ids) < _EAGER_IDS:
             self._learn(ids, [own / size for own in earned])
         self.before_last, self.last = self.last, wide
         self.uncounted.append(wide)
@@ -156,7 +158,7 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
     lanes, steps = _shape(len(ids))
     padded = np.zeros(lanes * steps, np.int32)
     padded[: len(ids)] = ids
-    model = _Model(vocabulary_size, lanes)
+    model = _Model(vocabulary_size, lanes, _VERSION)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     # A carry out of ``low`` rides above the 32 bits of the lane's next word until the end.
     carry = np.zeros(lanes, bool)
@@ -195,12 +197,12 @@ def decode_block(block: bytes) -> np.ndarray:
     if len(body) < _HEADER_BYTES or zlib.crc32(body) != int.from_bytes(block[-4:], "little"):
         raise CorruptBlock("the block's bytes do not match their checksum")
     magic, version, n_ids, vocabulary_size, expected = struct.unpack_from(_HEADER, body)
-    if (magic, version) != (_MAGIC, _VERSION):
-        raise CorruptBlock(f"not a token block of version {_VERSION}")
+    if magic != _MAGIC or version not in _LESSON_STEPS:
+        raise CorruptBlock(f"not a token block of version {_VERSION} or earlier")
     lanes, steps = _shape(n_ids)
     lengths = np.frombuffer(body, "<u2", lanes, _HEADER_BYTES).astype(np.int64)
     words = np.frombuffer(body, "<u4", offset=_HEADER_BYTES + 2 * lanes).astype(np.uint64)
-    model = _Model(vocabulary_size, lanes)
+    model = _Model(vocabulary_size, lanes, version)
     next_word = offsets_of(lengths)[:-1] + 2
     above_low = words[next_word - 2] << _WORD_BITS | words[next_word - 1]
     width = np.full(lanes, 2**64 - 1, np.uint64)
