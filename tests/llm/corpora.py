@@ -11,7 +11,8 @@ DOCS_DDL = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "anchors bucket component copies count document draw guess key kept label lines n node part "
-    "rank row score size target text_hash tokens weight"
+    "rank row score size target text_hash tokens weight a cell failed found id is_content links "
+    "phrase"
 ).split()
 
 

@@ -8,19 +8,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import decontamination, language, near_duplicates
+from tickerloom.llm import collocations, decontamination, language, near_duplicates, token_alignment
 from tickerloom.llm.line_templates import TemplateTree
 from tickerloom.llm.mixing import Mixture, cyclic_weights
 from tickerloom.llm.quality import CoTraining
+from tickerloom.llm.quality_rules import LabellerTrainer, QualityRules
 from tickerloom.llm.segmentation import Vocabulary
+from tickerloom.llm.token_bytes import ByteLevelTokenizer, PieceTokenizer
 from tickerloom.llm.token_files import holds_id_ranges, read_tokens, write_tokens
 from tickerloom.llm.toxicity import ToxicityTrainer
 from tickerloom.llm.words import tokenizer_file
 from tickerloom.sources.tables import table_path
-from tickerloom.workspace import new_folder
+from tickerloom.workspace import materialize, new_folder, scratch_tables
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,3 +110,35 @@ def encode_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write all documents as range-coded token ids to ``output``, and verify the files."""
     docs = read(spark, data_dir, "documents")
     return write_and_verify_tokens(docs, output, holds_id_ranges(docs))
+
+
+def summarize_alignment(docs: DataFrame) -> DataFrame:
+    """Per row, how a byte-level and a piece tokenizer line up, and how usual its links are."""
+    a = ByteLevelTokenizer(tokenizer_file(BYTE_TOKENIZER))
+    b = PieceTokenizer(tokenizer_file(PIECE_TOKENIZER))
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts", "n_links": "links"}
+    sizes = [F.size(array).cast("bigint").alias(name) for name, array in counted.items()]
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    with scratch_tables(docs.sparkSession) as store:
+        aligned = token_alignment.align(docs, a, b)
+        links = store(aligned.select("doc_id", *sizes, digest.alias("groups_sha256"), "links"))
+        rated = token_alignment.rate_links(links, token_alignment.count_links(links))
+        return materialize(rated.select("doc_id", *counted, "n_best", "count_sum", "groups_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``summarize_alignment`` of all documents."""
+    return summarize_alignment(documents(spark, data_dir))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more."""
+    counts = collocations.PhraseMiner().count(documents(spark, data_dir))
+    return collocations.best_per_language(collocations.score(counts))
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base counts, its share of content lines, and whether it is ``kept``."""
+    docs, trainer = documents(spark, data_dir), LabellerTrainer()
+    examples = trainer.examples_from_documents(docs, read(spark, data_dir, "labels"))
+    return QualityRules(trainer.fit(examples)).assess(docs).drop("is_content")
