@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
@@ -59,6 +60,13 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(
+        frame._jdf.queryExecution(), "formatted"
+    )
+    return set(re.findall(r"(\w+)#", "".join(re.findall(r"\) Exchange\n(.*)", plan))))
+
+
 @contextmanager
 def setting(spark, name: str, value):
     before = spark.conf.get(name)

@@ -8,6 +8,7 @@ import csv
 import io
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import pyarrow as pa
 
@@ -19,6 +20,7 @@ ship_with_tasks(__name__)
 ENCODINGS = ("utf-8", "cp949")
 SPLIT_DDL = "encoding string, status string, header array<string>, records array<array<string>>"
 
+_CELLS = pa.list_(pa.string())
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 # The csv module would end a record at a lone carriage return, so meanwhile a surrogate, which no
 # decoded text contains, stands in for it.
@@ -26,23 +28,50 @@ _STAND_IN = "\ud800"
 
 
 def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``content`` by those of ``SPLIT_DDL``."""
+    """Replace the column ``content`` by those of ``SPLIT_DDL``.
+
+    A row with a ``piece`` is part of a file, of which all but the records is known already.
+    """
     csv.field_size_limit(2**31 - 1)
-    cells = pa.list_(pa.string())
-    kinds = {"encoding": pa.string(), "status": pa.string(), "header": cells}
-    kinds["records"] = pa.list_(cells)
+    kinds = {"encoding": pa.string(), "status": pa.string(), "header": _CELLS}
+    kinds["records"] = pa.list_(_CELLS)
     for batch in batches:
-        files = [_split(content or b"") for content in batch["content"].to_pylist()]
+        pieces = batch["piece"].to_pylist() if "piece" in batch.column_names else repeat(None)
+        files = [
+            _split_piece(content, piece) if piece else _split(content or b"")
+            for content, piece in zip(batch["content"].to_pylist(), pieces)
+        ]
         batch = batch.drop_columns("content")
         for i, (name, kind) in enumerate(kinds.items()):
             batch = batch.append_column(name, pa.array([file[i] for file in files], kind))
         yield batch
 
 
+def split_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a ``content`` of whole records, from byte ``start`` in ``encoding``, by ``rows``."""
+    csv.field_size_limit(2**31 - 1)
+    for batch in batches:
+        ranges = batch.select(["content", "encoding", "start"]).to_pylist()
+        rows = pa.array([_range_rows(**one) for one in ranges], pa.list_(_CELLS))
+        yield batch.drop_columns("content").append_column("rows", rows)
+
+
+def _split_piece(content: bytes, piece: dict) -> tuple:
+    if piece["status"] != "ok":
+        return piece["encoding"], piece["status"], None, None
+    records = _range_rows(content, piece["encoding"], piece["start"])[piece["holds_header"] :]
+    return piece["encoding"], "ok", [name.strip() for name in piece["header"]], records
+
+
+def _range_rows(content: bytes, encoding: str | None, start: int) -> list[list[str]] | None:
+    text = content.decode(encoding) if content else ""
+    return _rows(text if start else text.removeprefix("\N{BYTE ORDER MARK}"))
+
+
 def _split(content: bytes) -> tuple:
     for encoding in ENCODINGS:
         try:
-            rows = _rows(content.decode(encoding).removeprefix("\N{BYTE ORDER MARK}"))
+            rows = _range_rows(content, encoding, start=0)
         except UnicodeDecodeError:
             continue
         if rows == []:

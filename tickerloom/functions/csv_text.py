@@ -29,12 +29,6 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 1)
 
 
-def ends_in_quotes(text: Column) -> Column:
-    """Whether a quoted cell is still open at the end, so that it would swallow a further line."""
-    last = F.element_at(records(F.concat(text, F.lit("\nmore"))), -1)
-    return text.contains('"') & (last != "more")
-
-
 def cells(record: Column) -> Column:
     """The unquoted cells of one record."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)

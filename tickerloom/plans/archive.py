@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tickerloom import strategy
 from tickerloom.functions.times import Day
 from tickerloom.operators import news_features
-from tickerloom.plans.inputs import INGEST_DATE, Tables
+from tickerloom.plans.inputs import INGEST_DATE, PIECE_BYTES, Tables
 from tickerloom.sinks import landing
-from tickerloom.sources import news_archive
-from tickerloom.workspace import new_folder
+from tickerloom.sources import news_archive, news_pieces
+from tickerloom.sources.pieces import HeldFiles
+from tickerloom.workspace import materialize, new_folder
 
 
 def decode_news_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,20 +37,35 @@ def load_news_corpus(
     output: str | None = None,
     tree: str | None = None,
     time_formats: Sequence[str] = (),
+    piece_bytes: int | None = None,
 ) -> DataFrame:
     """Store the archive's articles and its rejected files, and give the articles by time.
 
     The archive is the table of files, or the folder ``tree``. ``time_formats`` are further
-    patterns by which times are read.
+    patterns by which times are read. A file of over ``piece_bytes`` is read by many tasks; without
+    that limit, only the large files of a tree are.
     """
     tables = Tables(spark, data_dir)
     folder_map = tables["folder_map"]
-    files = news_archive.read_tree(spark, tree, folder_map) if tree else tables["news_files"]
+    if tree:
+        files = news_archive.read_tree(spark, tree, folder_map, piece_bytes)
+    elif piece_bytes:
+        held = HeldFiles(tables["news_files"])
+        files = news_pieces.read_files(held, materialize(held.listing()), piece_bytes)
+    else:
+        files = tables["news_files"]
     unpacked = news_archive.unpack(files, folder_map, ingest_date, time_formats)
     stored = landing.write_news(unpacked, output or new_folder(spark, "news-corpus"))
     return stored.articles.orderBy("date_time", "path", "row_no")
 
 
+def load_news_in_pieces(
+    spark: SparkSession, data_dir: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """``load_news_corpus`` for files of uneven size: a large one is decoded by many tasks."""
+    return load_news_corpus(spark, data_dir, piece_bytes=piece_bytes)
+
+
 def news_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive folder: files found and skipped, and how many records became articles."""
     tables = Tables(spark, data_dir)

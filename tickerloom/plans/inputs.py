@@ -12,6 +12,8 @@ from tickerloom.strategy import Inputs
 
 # The day on which the archive was taken in; articles from files without any time are dated to it.
 INGEST_DATE = "2024-09-30"
+# About twice the usual file in the tables. For archives of larger files, pass a few megabytes.
+PIECE_BYTES = 2 << 10
 
 
 class Tables:

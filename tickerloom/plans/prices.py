@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.times import Day
 from tickerloom.operators import bars, feed
-from tickerloom.plans.inputs import Tables
+from tickerloom.plans.inputs import PIECE_BYTES, Tables
 from tickerloom.sinks import landing
 from tickerloom.sinks.stores import PriceStore, Quarantine
 from tickerloom.sources import config_files, price_exports, prices
@@ -27,6 +27,7 @@ def load_prices_csv(
     end: Day | None = LOAD_END,
     report: str | None = None,
     tree: str | None = None,
+    piece_bytes: int | None = None,
 ) -> DataFrame:
     """The bars of each export's preferred CSV file, by ticker and date.
 
@@ -34,9 +35,10 @@ def load_prices_csv(
     file and files that lack columns are listed in the table ``report``.
     """
     if tree:
-        exports = price_exports.from_tree(spark, tree, start, end)
+        exports = price_exports.from_tree(spark, tree, start, end, piece_bytes)
     else:
-        exports = price_exports.from_table(Tables(spark, data_dir)["price_files"], start, end)
+        files = Tables(spark, data_dir)["price_files"]
+        exports = price_exports.from_table(files, start, end, piece_bytes)
     report = report or new_folder(spark, "refused-exports")
     exports.problems.write.parquet(report)
     log.info("refused price exports are listed in %s", report)
@@ -44,6 +46,13 @@ def load_prices_csv(
     return bars.in_order(materialize(exports.bars))
 
 
+def load_prices_in_pieces(
+    spark: SparkSession, data_dir: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """``load_prices_csv`` for exports of uneven size: a large one is parsed by many tasks."""
+    return load_prices_csv(spark, data_dir, piece_bytes=piece_bytes)
+
+
 def load_prices_database(
     spark: SparkSession,
     data_dir: str,

@@ -2,7 +2,8 @@
 
 The archive is a table of ``path`` (``data/FOLDER/...``) and binary ``content``; ``read_tree`` makes
 one from a folder. Each file is decoded, split, classified and unpacked in the task that read it,
-so the steps need no shuffle and work on streams as well.
+so the steps need no shuffle and work on streams as well. A large file may come as several rows with
+a ``piece``, which ``news_pieces`` makes.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from tickerloom.functions.csv_bytes import SPLIT_DDL, split_files
 from tickerloom.functions.csv_text import cell_at, position_of, unless_empty
 from tickerloom.functions.times import Day, as_date, is_day, parse_time
 from tickerloom.operators.partitioning import computed_once, lookup_join
+from tickerloom.sources.news_pieces import PIECE_TYPE, count_days, read_files
 from tickerloom.sources.trees import Tree
 
 # Header names, in lower case, that stand for an article's title and body.
@@ -36,10 +38,15 @@ def list_tree(tree: Tree, folder_map: DataFrame | None = None) -> DataFrame:
     return tree.files_below(folders).where(F.col("path").endswith(".csv"))
 
 
-def read_tree(spark: SparkSession, root: str, folder_map: DataFrame | None = None) -> DataFrame:
-    """The files of ``list_tree``, as a table of ``path``, ``modified_at`` and ``content``."""
+def read_tree(
+    spark: SparkSession,
+    root: str,
+    folder_map: DataFrame | None = None,
+    piece_bytes: int | None = None,
+) -> DataFrame:
+    """The files of ``list_tree`` as a table; one of over ``piece_bytes`` is read by many tasks."""
     tree = Tree(spark, root)
-    return tree.read(list_tree(tree, folder_map)).select("path", "modified_at", "content")
+    return read_files(tree, list_tree(tree, folder_map), piece_bytes)
 
 
 def in_folders(files: DataFrame) -> DataFrame:
@@ -48,29 +55,48 @@ def in_folders(files: DataFrame) -> DataFrame:
     return files.withColumn("folder", folder).where(F.col("folder") != "")
 
 
+def mapped(files: DataFrame, folder_map: DataFrame) -> DataFrame:
+    """The files ``in_folders`` to which ``folder_map`` gives a ``ticker``."""
+    tickers = folder_map.where(F.col("ticker").isNotNull()).select("folder", "ticker")
+    rows = in_folders(_with_piece(files))
+    return lookup_join(rows, tickers, ["folder"], "inner", spread_by=["path", "piece.start"])
+
+
+def _with_piece(files: DataFrame) -> DataFrame:
+    if "piece" in files.columns:
+        return files
+    return files.withColumn("piece", F.lit(None).cast(PIECE_TYPE))
+
+
+def _records_before() -> Column:
+    return F.zeroifnull("piece.records_before")
+
+
 def decode(files: DataFrame, folder_map: DataFrame) -> DataFrame:
     """Decode and split the files of the folders that ``folder_map`` gives a ticker.
 
     ``status`` is ``ok``, ``undecodable``, ``empty`` or ``malformed`` (an open quote, or a record
     longer than the header). Only ``ok`` files have a ``header``, ``records`` and ``n_records``.
+    A piece has its own records, and all else from its whole file.
     """
-    tickers = folder_map.where(F.col("ticker").isNotNull()).select("folder", "ticker")
-    mapped = lookup_join(in_folders(files), tickers, ["folder"], "inner", spread_by=["path"])
+    carried = f"path string, folder string, ticker string, piece {PIECE_TYPE}"
+    n_records = F.coalesce("piece.n_records", F.array_size("records"))
     return (
-        mapped.select("path", "folder", "ticker", "content")
-        .mapInArrow(split_files, f"path string, folder string, ticker string, {SPLIT_DDL}")
-        .withColumn("n_records", F.array_size("records").cast("bigint"))
+        mapped(files, folder_map)
+        .select("path", "folder", "ticker", "piece", "content")
+        .mapInArrow(split_files, f"{carried}, {SPLIT_DDL}")
+        .withColumn("n_records", F.when(~is_reject(), n_records))
     )
 
 
 def _day_columns() -> Column:
-    """The positions at which more than half of the records hold a bare day."""
+    """The positions at which more than half of the file's records hold a bare day."""
 
     def mostly_days(position: Column) -> Column:
-        days = F.filter("records", lambda row: is_day(cell_at(row, position)))
-        return F.size(days) > F.col("n_records") / 2
+        return count_days("records", position) > F.col("n_records") / 2
 
-    return F.filter(F.sequence(F.lit(1), F.size("header")), mostly_days)
+    counted = F.filter(F.sequence(F.lit(1), F.size("header")), mostly_days)
+    return F.coalesce("piece.day_columns", counted)
 
 
 def _alias_column(aliases: tuple[str, ...]) -> Column:
@@ -151,7 +177,7 @@ def unpack(
         "folder",
         "status",
         "path",
-        (F.col("index") + 1).cast("bigint").alias("row_no"),
+        (_records_before() + F.col("index") + 1).alias("row_no"),
         "date_time",
         F.coalesce(unless_empty(cell("ticker_col")), "ticker").alias("ticker"),
         F.coalesce(title, F.lit("")).alias("title"),
@@ -194,7 +220,8 @@ def rejects(unpacked: DataFrame) -> DataFrame:
 
 def audit(files: DataFrame, folder_map: DataFrame) -> DataFrame:
     """Per folder that has files or is mapped: files found and rejected, records and articles."""
-    found = in_folders(files).groupBy("folder").agg(F.count("*").alias("n_files"))
+    n_files = F.count_if(_records_before() == 0).alias("n_files")
+    found = in_folders(_with_piece(files)).groupBy("folder").agg(n_files)
     loaded = (
         unpack(files, folder_map)
         .groupBy("folder")

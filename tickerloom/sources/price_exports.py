@@ -11,6 +11,7 @@ from tickerloom.functions import csv_text
 from tickerloom.functions.times import Day, parse_day, within
 from tickerloom.operators.partitioning import computed_once, lookup_join
 from tickerloom.schemas import BAR_PRICES, BAR_TYPES
+from tickerloom.sources.pieces import FileReader, HeldFiles, record_ranges
 from tickerloom.sources.trees import Tree
 from tickerloom.workspace import materialize, split_bytes
 
@@ -29,8 +30,19 @@ class PriceExports(NamedTuple):
     problems: DataFrame
 
 
-def from_table(files: DataFrame, start: Day | None = None, end: Day | None = None) -> PriceExports:
-    """Load exports from a table of ``path`` (``ROOT/...``) and text ``content``."""
+def from_table(
+    files: DataFrame,
+    start: Day | None = None,
+    end: Day | None = None,
+    piece_bytes: int | None = None,
+) -> PriceExports:
+    """Load exports from a table of ``path`` (``ROOT/...``) and text ``content``.
+
+    A file is parsed where it is read, or, given ``piece_bytes``, by a task for each such piece.
+    """
+    if piece_bytes:
+        held = HeldFiles(files)
+        return _in_pieces(held, materialize(held.listing()), start, end, piece_bytes)
     header = csv_text.cells(csv_text.first_record(F.col("content")))
     chosen = _choose(files.select("path", header.alias("header")))
     wanted = lookup_join(files, _accepted(chosen), ["path"], "inner")
@@ -38,19 +50,29 @@ def from_table(files: DataFrame, start: Day | None = None, end: Day | None = Non
 
 
 def from_tree(
-    spark: SparkSession, folder: str, start: Day | None = None, end: Day | None = None
+    spark: SparkSession,
+    folder: str,
+    start: Day | None = None,
+    end: Day | None = None,
+    piece_bytes: int | None = None,
 ) -> PriceExports:
     """Load the exports that lie directly in ``folder``, opening only their preferred files.
 
-    A huge export is split over many tasks, unless a split would fall inside a quoted cell.
+    A huge export is split over many tasks, whatever line breaks its quoted cells hold.
     """
     tree = Tree(spark, folder)
     files = tree.files_below(tree.entries("").where("is_folder"))
+    return _in_pieces(tree, files, start, end, piece_bytes or split_bytes(spark))
+
+
+def _in_pieces(
+    reader: FileReader, files: DataFrame, start: Day | None, end: Day | None, piece_bytes: int
+) -> PriceExports:
     unread = _choose(files.withColumn("header", F.lit(None).cast("array<string>")))
-    inspected = _inspect(tree, files.join(unread, "path", "left_semi"))
-    chosen = _choose(files.join(inspected.select("path", "header"), "path", "left"))
-    wanted = inspected.join(_accepted(chosen), "path")
-    return PriceExports(_parse(_texts(tree, wanted), start, end), _problems(chosen))
+    ranges = record_ranges(reader, files.join(unread, "path", "left_semi"), piece_bytes)
+    chosen = _choose(files.join(_headers(reader, ranges), "path", "left"))
+    wanted = materialize(ranges.join(_accepted(chosen), "path"))
+    return PriceExports(_parse(_texts(reader, wanted), start, end), _problems(chosen))
 
 
 @dataclass(frozen=True)
@@ -58,6 +80,7 @@ class ExportedPrices:
     """One export folder as a price source, which fails if it has no sound price file."""
 
     root: str
+    piece_bytes: int | None = None
 
     def read(
         self, spark: SparkSession, start: Day | None = None, end: Day | None = None
@@ -65,36 +88,28 @@ class ExportedPrices:
         tree = Tree(spark, self.root)
         preference = F.array_position(F.lit(list(PRICE_FILES)), F.col("path"))
         files = tree.entries("", "data").where(~F.col("is_folder") & (preference > 0))
-        inspected = _inspect(tree, files.orderBy(preference).limit(1))
-        file = inspected.first()
+        preferred = files.orderBy(preference).limit(1)
+        ranges = record_ranges(tree, preferred, self.piece_bytes or split_bytes(spark))
+        file = _headers(tree, ranges).first()
         if file is None:
             raise FileNotFoundError(f"{self.root} holds none of {PRICE_FILES}")
         if missing := [name for name in BAR_TYPES if name not in (file["header"] or ())]:
             raise MissingColumnsError(f"{self.root}/{file['path']}", missing)
-        known = {"root": F.lit(str(self.root)), "positions": _positions(F.col("header"))}
-        return _parse(_texts(tree, inspected.withColumns(known)), start, end).drop("root")
+        known = {"root": F.lit(str(self.root)), "positions": _positions(F.lit(file["header"]))}
+        return _parse(_texts(tree, ranges.withColumns(known)), start, end).drop("root")
 
 
-def _texts(tree: Tree, files: DataFrame) -> DataFrame:
-    pieces = tree.read(files, F.col("piece_bytes"))
-    return pieces.withColumn("content", F.col("content").cast("string"))
+def _texts(reader: FileReader, ranges: DataFrame) -> DataFrame:
+    # After a blank line, a later range's first character cannot be taken for a byte-order mark.
+    lead = F.when(F.col("start") > 0, "\n").otherwise("")
+    text = F.concat(lead, F.col("content").cast("string"))
+    return reader.read_ranges(ranges).withColumn("content", text)
 
 
-def _inspect(tree: Tree, files: DataFrame) -> DataFrame:
-    """Each file's ``header``, and the ``piece_bytes`` in which it can be read record by record."""
-    content, usual = F.col("content"), F.lit(split_bytes(tree.spark))
-    # Pieces start at a record as long as none before them has ended inside quotes.
-    is_last = F.col("offset") + usual >= F.col("size")
-    unsplittable = F.bool_or(~is_last & csv_text.ends_in_quotes(content))
-    first = csv_text.unless_empty(csv_text.first_record(content))
-    pieces = computed_once(_texts(tree, files.withColumn("piece_bytes", usual)), first=first)
-    header = F.min_by("first", F.when(F.isnotnull("first"), F.col("offset")))
-    return materialize(
-        pieces.groupBy("path", "size").agg(
-            csv_text.cells(header).alias("header"),
-            F.when(unsplittable, F.col("size")).otherwise(usual).alias("piece_bytes"),
-        )
-    )
+def _headers(reader: FileReader, ranges: DataFrame) -> DataFrame:
+    first = csv_text.first_record(F.col("content"))
+    records = computed_once(_texts(reader, ranges.where("is_first")), first=first)
+    return records.select("path", csv_text.cells(F.col("first")).alias("header"))
 
 
 def _choose(files: DataFrame) -> DataFrame:

@@ -12,18 +12,19 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.byte_ranges import lines_starting_in
 from tickerloom.functions.shipping import ship_with_tasks
+from tickerloom.sources.pieces import tasks_for
 from tickerloom.storage import Location
-from tickerloom.workspace import materialize, small_table, split_bytes
+from tickerloom.workspace import materialize, small_table
 
 ship_with_tasks(__name__)
 
 _ENTRY = "path string, is_folder boolean, size bigint, modified_at timestamp_ntz"
 _BATCH_BYTES = 16 << 20
-_FILES_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,15 @@ class Tree:
             folders = levels[-1].where("is_folder")
         return reduce(DataFrame.union, levels).where(~F.col("is_folder"))
 
-    def read(self, files: DataFrame, piece_bytes: Column | None = None) -> DataFrame:
-        """Add the binary ``content`` of ``files``, and the ``offset`` of the piece that it is.
-
-        A file is one piece unless it exceeds ``piece_bytes``; then a piece holds the lines that
-        start within its bytes.
-        """
-        step = F.greatest(F.col("size") if piece_bytes is None else piece_bytes, F.lit(1))
-        offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), step)
-        pieces = files.withColumn("offset", F.explode(offsets))
-        share_of_task = F.col("size") / split_bytes(self.spark) + 1 / _FILES_PER_TASK
-        work = files.agg(F.sum(share_of_task)).first()[0]
-        tasks = max(self.spark.sparkContext.defaultParallelism, int(work or 0))
-        spread = pieces.withColumn("length", step).repartition(tasks, "path", "offset")
-        schema = pieces.withColumn("content", F.lit(b"")).schema
+    def read(self, files: DataFrame) -> DataFrame:
+        """Add the binary ``content`` of ``files``."""
+        whole = files.withColumns({"start": F.lit(0), "stop": F.col("size")})
+        return self.read_ranges(whole).drop("start", "stop")
+
+    def read_ranges(self, ranges: DataFrame) -> DataFrame:
+        """Add as ``content`` the lines of ``path`` that begin from ``start`` up to ``stop``."""
+        schema = ranges.withColumn("content", F.lit(b"")).schema
+        spread = ranges.repartition(tasks_for(ranges), "path", "start")
         return spread.mapInArrow(partial(_read, self._uri()), schema)
 
     def _children(self, folders: DataFrame) -> DataFrame:
@@ -97,22 +93,11 @@ def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     system, root = _open(uri)
     for batch in batches:
         contents, held = [], 0
-        for done, piece in enumerate(batch.select(["path", "offset", "length"]).to_pylist(), 1):
-            with system.open_input_file(root + piece["path"]) as file:
-                start, stop = (_line_start(file, piece["offset"] + n) for n in (0, piece["length"]))
-                contents.append(file.read_at(stop - start, start))
-            held += stop - start
+        for done, one in enumerate(batch.select(["path", "start", "stop"]).to_pylist(), 1):
+            with system.open_input_file(root + one["path"]) as file:
+                contents.append(lines_starting_in(file, one["start"], one["stop"]))
+            held += len(contents[-1])
             if held >= _BATCH_BYTES or done == len(batch):
-                rows = batch[done - len(contents) : done].drop_columns("length")
+                rows = batch[done - len(contents) : done]
                 yield rows.append_column("content", pa.array(contents, pa.binary()))
                 contents, held = [], 0
-
-
-def _line_start(file: pa.NativeFile, at: int) -> int:
-    """The first position from ``at`` on at which a line starts, or else the end of the file."""
-    while 0 < at < file.size():
-        ahead = file.read_at(4096, at - 1)
-        if b"\n" in ahead:
-            return at + ahead.index(b"\n")
-        at += len(ahead)
-    return min(at, file.size())
