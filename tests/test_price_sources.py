@@ -1,6 +1,5 @@
 """Price sources, failover and feed checks. The files and bars here are made up for the tests."""
 
-import uuid
 from datetime import datetime
 from pathlib import Path
 
@@ -138,13 +137,6 @@ def extract(spark):
     return table(spark, "ohlcv_daily", rows)
 
 
-@pytest.fixture
-def url(spark, tmp_path):
-    """A database that is embedded in this process and lives in memory; it opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 @pytest.mark.parametrize("date_type", ["date", "timestamp_ntz"])
 def test_jdbc_reads_in_parallel_and_limits_dates_at_the_source(spark, extract, url, date_type):
     stored = extract.withColumn("trade_date", extract["trade_date"].cast(date_type))

@@ -1,8 +1,49 @@
-"""Copying stored features or signals into a database, for hosts that read them there."""
+"""Copying stored features or signals into a database, for hosts that read them there.
 
-from collections.abc import Mapping
+Spark can only insert, and each task commits on its own. A keyed export therefore fills a staging
+table from all tasks, and then has the database merge that in one statement. Readers see all of an
+export or none of it, and repeating one changes nothing.
+"""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack, closing
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickerloom.errors import BadKeyError
+from tickerloom.schemas import require_columns
+from tickerloom.sinks.stores import NewsFeatureStore, SignalStore
+from tickerloom.workspace import materialized_for_now
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table with a primary ``key``. Columns that are ``set_once`` keep their first value.
+
+    ``widths`` gives the most characters of each text column.
+    """
+
+    name: str
+    schema: str
+    key: Sequence[str]
+    set_once: Sequence[str] = ()
+    widths: Mapping[str, int] = field(default_factory=dict)
+
+
+NEWS_FEATURES_TABLE = DatabaseTable(
+    "news_daily_features", NewsFeatureStore.schema, ("ticker", "date"), widths={"ticker": 16}
+)
+SIGNALS_TABLE = DatabaseTable(
+    "signals",
+    SignalStore.schema,
+    ("date", "ticker", "strategy"),
+    set_once=("created_at",),
+    widths={"ticker": 16, "strategy": 32},
+)
 
 
 def export(
@@ -13,11 +54,130 @@ def export(
     connections: int = 8,
     append: bool = False,
 ) -> None:
-    """Write ``rows`` over at most ``connections`` JDBC connections, into a new table by default.
-
-    Spark can only insert, and each task commits on its own. To upsert, export into a staging table
-    and merge it with the database's own statement.
-    """
+    """Insert ``rows`` over at most ``connections`` JDBC connections, into a new table by default."""
     settings = {"batchsize": "10000", **(options or {}), "url": url, "dbtable": table}
     writer = rows.write.format("jdbc").options(**settings).option("numPartitions", connections)
     writer.mode("append" if append else "errorifexists").save()
+
+
+def upsert(
+    rows: DataFrame,
+    url: str,
+    table: DatabaseTable,
+    options: Mapping[str, str] | None = None,
+    connections: int = 8,
+) -> None:
+    """Insert new keys and update the rows that differ; the table is created if need be.
+
+    Null and repeated keys are refused before anything is written. Databases compare text without
+    its trailing spaces, so keys that differ only in those count as repeated.
+    """
+    fields = StructType.fromDDL(table.schema)
+    require_columns(rows, fields.names, f"rows for {table.name}")
+    typed = rows.select(*[F.col(one.name).cast(one.dataType) for one in fields])
+    with ExitStack() as cleanup:
+        batch = cleanup.enter_context(materialized_for_now(typed))
+        n_rows = _count_sound_keys(batch, table)
+        session = cleanup.enter_context(closing(_Session(rows.sparkSession, url, table, options)))
+
+        def new_staging_table() -> str:
+            name = f"{table.name}_stage_{uuid.uuid4().hex[:12]}"
+            session.create(name)
+            cleanup.callback(session.run, f"DROP TABLE {name}")
+            return name
+
+        staged = new_staging_table()
+        export(batch, url, staged, options, connections, append=True)
+        if session.count(staged) > n_rows:
+            # A task that was retried after its commit has inserted its rows twice.
+            doubled, staged = staged, new_staging_table()
+            session.run(f"INSERT INTO {staged} SELECT DISTINCT * FROM {doubled}")
+        if not session.has_table():
+            session.create(table.name, table.key)
+        session.run(merge_statement(url, table, staged))
+
+
+def merge_statement(url: str, table: DatabaseTable, staged: str) -> str:
+    """The standard ``MERGE``, or for MySQL and MariaDB their keyed insert."""
+    names = StructType.fromDDL(table.schema).names
+    updated = [name for name in names if name not in (*table.key, *table.set_once)]
+
+    def listed(pattern: str, columns: Sequence[str], between: str = ", ") -> str:
+        return between.join(pattern.format(_quoted(url, name)) for name in columns)
+
+    if _is_mysql(url):
+        return (
+            f"INSERT INTO {table.name} ({listed('{}', names)})"
+            f" SELECT {listed('s.{}', names)} FROM {staged} s ON DUPLICATE KEY UPDATE"
+            f" {listed(table.name + '.{0} = s.{0}', updated or table.key)}"
+        )
+    differs = "t.{0} <> s.{0} OR t.{0} IS NULL AND s.{0} IS NOT NULL"
+    differs += " OR t.{0} IS NOT NULL AND s.{0} IS NULL"
+    update = (
+        f" WHEN MATCHED AND ({listed(differs, updated, ' OR ')})"
+        f" THEN UPDATE SET {listed('{0} = s.{0}', updated)}"
+    )
+    return (
+        f"MERGE INTO {table.name} t USING {staged} s"
+        f" ON {listed('t.{0} = s.{0}', table.key, ' AND ')}{update if updated else ''}"
+        f" WHEN NOT MATCHED THEN INSERT ({listed('{}', names)}) VALUES ({listed('s.{}', names)})"
+    )
+
+
+def _is_mysql(url: str) -> bool:
+    return url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+
+
+def _quoted(url: str, name: str) -> str:
+    return f"`{name}`" if _is_mysql(url) else f'"{name}"'
+
+
+def _count_sound_keys(batch: DataFrame, table: DatabaseTable) -> int:
+    key = [F.rtrim(name).alias(name) if name in table.widths else name for name in table.key]
+    n_rows = batch.count()
+    if batch.select(*key).dropna().distinct().count() < n_rows:
+        raise BadKeyError(f"rows for {table.name} have a null or repeated key {list(table.key)}")
+    return n_rows
+
+
+class _Session:
+    """One connection, opened with Spark's own JDBC settings, for the statements that Spark lacks."""
+
+    def __init__(
+        self, spark: SparkSession, url: str, table: DatabaseTable, options: Mapping[str, str] | None
+    ):
+        sql, self._url = spark._jvm.org.apache.spark.sql, url
+        settings = {**(options or {}), "url": url, "dbtable": table.name}
+        if widths := [f"{name} VARCHAR({width})" for name, width in table.widths.items()]:
+            settings["createTableColumnTypes"] = ", ".join(widths)
+        as_text = spark._jvm.PythonUtils.toScalaMap({n: str(one) for n, one in settings.items()})
+        self._options = sql.execution.datasources.jdbc.JdbcOptionsInWrite(as_text)
+        self._helpers = sql.execution.datasources.jdbc.JdbcUtils
+        dialect = sql.jdbc.JdbcDialects.get(url)
+        self._columns = self._helpers.schemaString(
+            dialect,
+            sql.types.StructType.fromDDL(table.schema),
+            False,
+            self._options.createTableColumnTypes(),
+        )
+        self._connection = dialect.createConnectionFactory(self._options).apply(-1)
+
+    def has_table(self) -> bool:
+        return self._helpers.tableExists(self._connection, self._options)
+
+    def create(self, name: str, key: Sequence[str] = ()) -> None:
+        primary = f", PRIMARY KEY ({', '.join(_quoted(self._url, one) for one in key)})"
+        self.run(f"CREATE TABLE {name} ({self._columns}{primary if key else ''})")
+
+    def count(self, name: str) -> int:
+        with closing(self._connection.createStatement()) as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {name}")
+            result.next()
+            return result.getLong(1)
+
+    def run(self, sql: str) -> None:
+        with closing(self._connection.createStatement()) as statement:
+            statement.executeUpdate(sql)
+
+    def close(self) -> None:
+        self._connection.close()
