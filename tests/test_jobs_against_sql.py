@@ -22,6 +22,7 @@ from tickerloom.plans import (
 
 JOBS = {
     prices.load_prices_csv: prices_sql.EXPORTED_BARS,
+    prices.load_prices_in_pieces: prices_sql.EXPORTED_BARS,
     prices.load_prices_database: prices_sql.DATABASE_BARS,
     prices.collect_prices: prices_sql.COLLECTED_BARS,
     prices.validate_price_feed: prices_sql.FEED_PROBLEMS,
@@ -66,6 +67,7 @@ JOBS = {
     portfolio.equal_weight_top_k: portfolio_sql.EQUAL_WEIGHT_LISTS,
     portfolio.explain_buy_list: portfolio_sql.CANDIDATE_OUTCOMES,
     portfolio.hard_capped_weights: portfolio_sql.HARD_CAPPED_WEIGHTS,
+    portfolio.target_portfolio_volatility: portfolio_sql.VOLATILITY_TARGETS,
     portfolio.export_latest_buy_list: portfolio_sql.LATEST_BUY_LIST,
     portfolio.buy_list_returns: portfolio_sql.REALIZED_RETURNS,
     portfolio.upsert_signals: portfolio_sql.SIGNALS_AFTER_UPSERT,

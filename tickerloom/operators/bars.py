@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.errors import BadKeyError
-from tickerloom.functions.numbers import without_nan
+from tickerloom.functions.numbers import relative_change, without_nan
 from tickerloom.functions.times import Day, within
 from tickerloom.operators.partitioning import lookup_join
 from tickerloom.schemas import BAR_KEY, BAR_TYPES, require_columns
@@ -102,6 +102,14 @@ def market_days(bars: DataFrame) -> DataFrame:
     )
 
 
+def market_returns(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """``ticker, day_index, ret`` where unique bars close above 0 on two ``market_days`` in a row."""
+    day, previous = F.col("day_index"), F.lag(F.struct("day_index", "close")).over(history())
+    change = F.when(previous["day_index"] == day - 1, relative_change("close", previous["close"]))
+    priced = bars.where(F.col("close") > 0).join(F.broadcast(days), "date")
+    return priced.select("ticker", day, change.alias("ret")).dropna()
+
+
 def history_gaps(bars: DataFrame) -> DataFrame:
     """Each run of market days on which a ticker has no close, between two on which it has one.
 

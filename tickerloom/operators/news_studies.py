@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import relative_change, snap_to_zero
+from tickerloom.functions.numbers import snap_to_zero
 from tickerloom.functions.text import tokens
-from tickerloom.operators.bars import history, market_days
+from tickerloom.operators.bars import market_days, market_returns
 from tickerloom.operators.folds import Fold
 from tickerloom.operators.news_features import in_sessions
 from tickerloom.operators.partitioning import lookup_join
@@ -80,10 +80,7 @@ def event_study(
     """
     first, last = offsets
     one_row_per_date = F.broadcast(materialize(market_days(bars).select("date", "day_index")))
-    day, previous = F.col("day_index"), F.lag(F.struct("day_index", "close")).over(history())
-    change = F.when(previous["day_index"] == day - 1, relative_change("close", previous["close"]))
-    priced = bars.where(F.col("close") > 0).join(one_row_per_date, "date")
-    returns = materialize(priced.select("ticker", day, change.alias("ret")).dropna())
+    day, returns = F.col("day_index"), materialize(market_returns(bars, one_row_per_date))
     market = F.broadcast(returns.groupBy(day).agg(F.avg("ret").alias("market")))
     excess = returns.join(market, "day_index").select(
         "ticker", day, (F.col("ret") - F.col("market")).alias("excess")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import holdings, portfolio, portfolio_reports
+from tickerloom.operators import holdings, portfolio, portfolio_reports, risk
 from tickerloom.plans.inputs import Tables
 from tickerloom.settings import Costs, PortfolioRules
 from tickerloom.sinks import buy_list_file
@@ -37,6 +37,17 @@ def hard_capped_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return capped.select("date", "ticker", "soft_weight", "weight")
 
 
+def target_portfolio_volatility(
+    spark: SparkSession,
+    data_dir: str,
+    target: float = risk.TARGET_VOLATILITY,
+    window_days: int = risk.WINDOW_DAYS,
+) -> DataFrame:
+    """Each buy list's daily volatility, its picks' shares of it, and weights that meet a target."""
+    buy_lists, bars = construct_portfolio(spark, data_dir), Tables(spark, data_dir).bar_rows()
+    return risk.scale_to_volatility(buy_lists, bars, target, window_days)
+
+
 def export_latest_buy_list(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of ``plans.portfolio`` in DuckDB SQL."""
 
 from tickerloom.plans.news_sql import TICKER_SECTORS
-from tickerloom.plans.prices_sql import LABELS, without_nan
+from tickerloom.plans.prices_sql import BARS, LABELS, without_nan
 
 _BEST_FIRST = "ORDER BY pred_prob DESC NULLS LAST, ticker"
 
@@ -96,6 +96,31 @@ SELECT date, ticker, soft_weight,
 FROM passes WHERE pass = 11 WINDOW day AS (PARTITION BY date)
 """
 
+VOLATILITY_TARGETS = f"""
+WITH days AS (
+    SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM ({BARS}))
+), closes AS (
+    SELECT ticker, day, close FROM ({BARS}) JOIN days USING (date) WHERE close > 0
+), returns AS (
+    SELECT now.ticker, now.day, now.close / before.close - 1 AS ret
+    FROM closes now JOIN closes before ON before.ticker = now.ticker AND before.day = now.day - 1
+), picks AS (
+    SELECT date, ticker, weight FROM ({_PICKS})
+), windows AS (
+    SELECT lists.date, day
+    FROM (SELECT DISTINCT date FROM picks) lists JOIN days ON days.date <= lists.date
+    QUALIFY row_number() OVER (PARTITION BY lists.date ORDER BY day DESC) <= 63
+), moves AS (
+    SELECT date, ticker, weight, coalesce(ret, 0) AS own,
+           sum(weight * own) OVER (PARTITION BY date, day) AS whole
+    FROM picks LEFT JOIN windows USING (date) LEFT JOIN returns USING (ticker, day)
+)
+SELECT date, ticker, weight, if(stddev_samp(whole) <= 1e-9, 0, stddev_samp(whole)) AS port_vol,
+       weight * covar_samp(own, whole) / nullif(port_vol, 0) ** 2 AS risk_share,
+       coalesce(weight * 0.01::DOUBLE / nullif(port_vol, 0), weight) AS target_weight
+FROM moves GROUP BY date, ticker, weight
+"""
+
 REALIZED_RETURNS = f"""
 WITH days AS (
     SELECT date, count(*) AS n_picks, count(ret_net_t1) AS n_priced,
