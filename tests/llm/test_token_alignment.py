@@ -93,7 +93,7 @@ def test_byte_level_entries_are_decoded_like_the_library_encodes_them(pair):
     text = "".join(map(chr, range(0x800))) + "한😀"
     ((shown, _),) = pre_tokenizers.ByteLevel(False, use_regex=False).pre_tokenize_str(text)
     ids = map(plain_tokenizers()[0].token_to_id, shown)
-    assert b"".join(pair[0].token_bytes[one] for one in ids) == text.encode()
+    assert b"".join(pair[0].token_bytes[one].as_py() for one in ids) == text.encode()
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:2], [*enumerate(TRICKY), *ODD_ROWS]])
@@ -126,7 +126,7 @@ def test_cuts_and_links_of_random_texts(spark, pair, monkeypatch, by_word):
             for ids, cuts in ((a_ids, a_cuts), (b_ids, b_cuts))
         ]
         assert list(zip(*sides)) == groups_of(texts[doc_id])
-        assert links == [{"a_id": a[-1], "b_id": b[-1]} for a, b in zip(*sides)]
+        assert links == [a[-1] << 32 | b[-1] for a, b in zip(*sides)]
 
 
 def test_links_can_be_rated_by_the_counts_of_another_corpus(spark, pair):

@@ -34,7 +34,7 @@ from tickerloom.llm.words import Words, utf8_bytes
 
 _ALIGNED = (
     "doc_id bigint, a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>,"
-    " links array<struct<a_id int, b_id int>>, groups string"
+    " links array<bigint>, groups string"
 )
 # The first bytes of characters that are surely not white space.
 _WORD_STARTS = bytes({*range(0x21, 0x7F), *range(0xC3, 0xF5)} - {0xE1, 0xE2, 0xE3})
@@ -42,8 +42,11 @@ _SPANS_WORDS = re.compile(b"[^ ] (?:[%s]|\\Z)" % re.escape(_WORD_STARTS))
 _PROBE = " It's 12  words,\n\n or  so: \tüber 한국어 's (x)  "
 # A long document enters the merge in stretches of this many words, so that it holds up no batch.
 _LANE_WORDS = 256
-_WORD_BYTES_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE = 1 << 16
+_WORD_BYTES_AT_ONCE = 1 << 13
+_REMEMBERED_BYTES = 24 << 20
 _LINKS_AT_ONCE = 1 << 20
+_ID_BITS = 32
 
 
 class Tokens(NamedTuple):
@@ -55,7 +58,7 @@ class Tokens(NamedTuple):
 
 def merge_in_lockstep(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """The places in A and in B of the tokens that end together, in ascending order."""
-    partners = np.full(len(a.ends), -1)
+    partners = np.full(len(a.ends), -1, np.int32)
     state = np.stack([a.lanes[:-1], b.lanes[:-1], a.lanes[1:]])
     while (state := state.compress(state[0] < state[2], axis=1)).size:
         in_a, in_b, _ = state
@@ -72,23 +75,27 @@ def align(docs: DataFrame, a: SpellingTokenizer, b: SpellingTokenizer) -> DataFr
     """Align a space and the text of every row, with no shuffle.
 
     A row gives its ``doc_id``, its tokens ``a_ids`` and ``b_ids``, and per group an element each of
-    ``a_cuts`` and ``b_cuts`` (the tokens up to its end) and of ``links`` (the two ids that end it).
-    ``groups`` writes the groups out, as in ``a1,a2|b1;a3|b2,b3``.
+    ``a_cuts`` and ``b_cuts`` (the tokens up to its end) and of ``links`` (the two ids that end it,
+    A's in the upper 32 bits). ``groups`` writes the groups out, as in ``a1,a2|b1;a3|b2,b3``.
 
     A null or empty text has no tokens, and neither has one that either tokenizer does not spell
-    exactly. Repeated rows and null ids stay, and an empty table gives an empty one. A very long text
-    is aligned whole, in about forty times its size of memory.
+    exactly. Repeated rows and null ids stay, and an empty table gives an empty one. A very long
+    text is aligned whole, in about forty times its size of memory.
     """
     by_word = _keeps_words_apart(a) and _keeps_words_apart(b)
     encode = _encoder(a, b)
-    sizes = [np.array([len(token) for token in one.token_bytes]) for one in (a, b)]
+    sizes = [pc.binary_length(one.token_bytes).to_numpy() for one in (a, b)]
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch["text"]):
                 words = _spaced_words(batch["text"][part].cast(pa.string()), by_word)
-                columns = _aligned(words, encode(words.distinct), sizes)
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], **columns})
+                encoded = encode(words.distinct)
+                for some in ragged.portions(np.diff(words.offsets), _WORDS_AT_ONCE):
+                    offsets = words.offsets[some.start : some.stop + 1]
+                    codes = words.codes[offsets[0] : offsets[-1]]
+                    columns = _aligned(codes, offsets - offsets[0], encoded, sizes)
+                    yield pa.record_batch({"doc_id": batch["doc_id"][part][some], **columns})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     return texts.mapInArrow(in_task, _ALIGNED)
@@ -99,7 +106,14 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     Pairs that tie for the highest count are all best. The window sees a row per id of A at most.
     """
-    counts = aligned.select(F.inline("links")).groupBy("a_id", "b_id").count()
+    link = F.col("link")
+    ids = {"a_id": F.shiftright(link, _ID_BITS), "b_id": link % (1 << _ID_BITS)}
+    counts = (
+        aligned.select(F.explode("links").alias("link"))
+        .groupBy(link)
+        .count()
+        .select(*[own.cast("int").alias(name) for name, own in ids.items()], "count")
+    )
     highest = F.max("count").over(Window.partitionBy("b_id"))
     return counts.withColumn("is_best", F.col("count") == highest)
 
@@ -112,14 +126,14 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     That makes the counts safe to send to every task.
     """
     known = counts.select("a_id", "b_id", "count", "is_best").toArrow()
-    pairs = pa.array(_packed(known["a_id"], known["b_id"]))
+    pairs = pa.array(_packed(known["a_id"].to_numpy(), known["b_id"].to_numpy()))
     values = {
         total: np.append(known[name].to_numpy(), 0).astype(np.int64)
         for total, name in (("n_best", "is_best"), ("count_sum", "count"))
     }
 
     def of_some(links: pa.Array) -> pa.Array:
-        found = pc.index_in(_packed(*links.flatten().flatten()), pairs).fill_null(-1).to_numpy()
+        found = pc.index_in(links.flatten(), pairs).fill_null(-1).to_numpy()
         offsets = ragged.offsets_of(links.value_lengths().to_numpy())
         return ragged.to_structs(
             **{name: ragged.per_list(np.add, own[found], offsets) for name, own in values.items()}
@@ -133,15 +147,15 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     return aligned.withColumns({name: rating("links")[name] for name in values})
 
 
-def _packed(a_ids: pa.Array, b_ids: pa.Array) -> np.ndarray:
-    return a_ids.to_numpy().astype(np.int64) << 32 | b_ids.to_numpy()
+def _packed(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
+    return a_ids.astype(np.int64) << _ID_BITS | b_ids
 
 
 def _keeps_words_apart(tokenizer: SpellingTokenizer) -> bool:
     """Whether a word gets the same tokens wherever it stands, so that it is encoded only once."""
     encode, words = tokenizer.load(), _spaced_words(pa.array([_PROBE]), by_word=True)
     one_by_one = sum(encode(words.distinct.take(words.codes).to_pylist()), [])
-    spanning = any(map(_SPANS_WORDS.search, tokenizer.token_bytes))
+    spanning = any(map(_SPANS_WORDS.search, tokenizer.token_bytes.to_pylist()))
     return not spanning and [one_by_one] == encode([f" {_PROBE}"])
 
 
@@ -162,7 +176,7 @@ def _spaced_words(texts: pa.Array, by_word: bool) -> Words:
 
 def _encoder(a: SpellingTokenizer, b: SpellingTokenizer) -> ArrayFunction:
     """For tasks: the ids of words in ``a`` and ``b``, and whether both spell them ``exactly``."""
-    loaded = once_per_worker(lambda: [(one.load(), pa.array(one.token_bytes)) for one in (a, b)])
+    loaded = once_per_worker(lambda: [(one.load(), one.token_bytes) for one in (a, b)])
 
     def of_few(words: pa.Array) -> pa.Array:
         listed, exactly, sides = words.to_pylist(), pa.scalar(True), []
@@ -174,22 +188,24 @@ def _encoder(a: SpellingTokenizer, b: SpellingTokenizer) -> ArrayFunction:
             sides.append(ids)
         return pa.StructArray.from_arrays([*sides, exactly], ["a", "b", "exactly"])
 
-    return remembering(partial(in_chunks, of_few, limit=_WORD_BYTES_AT_ONCE), max_bytes=32 << 20)
+    return remembering(partial(in_chunks, of_few, limit=_WORD_BYTES_AT_ONCE), _REMEMBERED_BYTES)
 
 
-def _aligned(words: Words, encoded: pa.Array, sizes: list[np.ndarray]) -> dict[str, pa.Array]:
-    exactly = encoded.field("exactly").to_numpy(zero_copy_only=False)[words.codes]
-    is_spelled = ragged.per_list(np.logical_and, exactly, words.offsets)
-    codes = words.codes[np.repeat(is_spelled, np.diff(words.offsets))]
-    first_words = ragged.offsets_of(np.diff(words.offsets) * is_spelled)
+def _aligned(
+    codes: np.ndarray, offsets: np.ndarray, encoded: pa.Array, sizes: list[np.ndarray]
+) -> dict[str, pa.Array]:
+    """The columns of ``align`` for texts that are given as numbers of ``encoded`` words."""
+    exactly = encoded.field("exactly").to_numpy(zero_copy_only=False)[codes]
+    is_spelled = ragged.per_list(np.logical_and, exactly, offsets)
+    codes = codes[np.repeat(is_spelled, np.diff(offsets))]
+    first_words = ragged.offsets_of(np.diff(offsets) * is_spelled)
     lanes = np.union1d(first_words, np.arange(0, len(codes), _LANE_WORDS))
 
     sides = [encoded.field(name).take(codes) for name in "ab"]
     ids = [side.values.to_numpy() for side in sides]
     of_word = [side.offsets.to_numpy() for side in sides]
-    linked = merge_in_lockstep(
-        *[Tokens(size[own].cumsum(), at[lanes]) for size, own, at in zip(sizes, ids, of_word)]
-    )
+    ends = [size[own].cumsum(dtype=np.int32) for size, own in zip(sizes, ids)]
+    linked = merge_in_lockstep(*[Tokens(own, at[lanes]) for own, at in zip(ends, of_word)])
     first_tokens = [at[first_words] for at in of_word]
     first_groups = np.searchsorted(linked[0], first_tokens[0])
 
@@ -200,7 +216,7 @@ def _aligned(words: Words, encoded: pa.Array, sizes: list[np.ndarray]) -> dict[s
         cuts.append(ragged.to_lists(in_text.astype(np.int32), first_groups))
         per_group = ragged.to_lists(pa.array(own).cast(pa.string()), np.append(0, places + 1))
         written.append(pc.binary_join(per_group, ","))
-    links = ragged.to_structs(a_id=ids[0][linked[0]], b_id=ids[1][linked[1]])
+    links = _packed(ids[0][linked[0]], ids[1][linked[1]])
     groups = ragged.to_lists(pc.binary_join_element_wise(*written, "|"), first_groups)
     return {
         **dict(zip(("a_ids", "b_ids", "a_cuts", "b_cuts"), tokens + cuts)),

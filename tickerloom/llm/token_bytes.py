@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pathlib import Path
 from typing import Protocol
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -19,7 +20,7 @@ _SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 class SpellingTokenizer(Protocol):
-    token_bytes: list[bytes]
+    token_bytes: pa.BinaryArray
 
     def load(self) -> Encode:
         """A function from texts that start with the added space to ids, none of them special."""
@@ -36,7 +37,8 @@ class ByteLevelTokenizer:
         hidden = sorted(set(range(0x100)).difference(_VISIBLE_BYTES))
         to_latin = {0x100 + number: byte for number, byte in enumerate(hidden)}
         entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        self.token_bytes = [one.translate(to_latin).encode("latin-1", "replace") for one in entries]
+        spelled = [one.translate(to_latin).encode("latin-1", "replace") for one in entries]
+        self.token_bytes = pa.array(spelled)
 
     def load(self) -> Encode:
         # The other cores belong to other tasks.
@@ -54,12 +56,13 @@ class PieceTokenizer:
     def __init__(self, path: str | Path):
         self._model = Path(path).read_bytes()
         pieces = SentencePieceProcessor(model_proto=self._model)
-        self.token_bytes = [
+        spelled = [
             bytes.fromhex(piece[3:-1])
             if pieces.is_byte(number)
             else piece.replace(_SPACE_SIGN, " ").encode()
             for number, piece in enumerate(map(pieces.id_to_piece, range(len(pieces))))
         ]
+        self.token_bytes = pa.array(spelled)
 
     def load(self) -> Encode:
         pieces = SentencePieceProcessor(model_proto=self._model)
