@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, words
 from tests.support import assert_rows, rows_of
+from tickerloom.llm import decontamination, word_runs
 from tickerloom.llm.decontamination import drop_leaks, find_leaks, flag_leaks, items_from_texts
 from tickerloom.llm.wand import BlockMaxIndex
 from tickerloom.workspace import small_table
@@ -17,6 +19,7 @@ ITEMS_DDL = "item_id bigint, question string, answer string"
 ITEMS = [(n, prose(f"q{n}", 20), prose(f"a{n}", 8)) for n in range(30)]
 ITEMS += [(30, "which river runs through this town", "the slow one"), (31, prose("q", 400), None)]
 ODD_ITEMS = [ITEMS[0], (None, None, None), (40, "", "?!"), (41, "row", "twice")]
+ODD_ITEMS += [(42, f"{'so on and ' * 3} which river runs {prose(42, 10)}", "")]
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 64])
@@ -42,17 +45,23 @@ def test_each_entry_may_have_its_own_threshold():
     assert sorted(found) == list(zip(*(asks @ impacts >= thresholds).nonzero()))
 
 
-def bm25_share(query, item_id):
-    """The score of a short item against its own, with the long item cut into seven entries."""
-    entries = [f"{question} {answer}".split() for _, question, answer in ITEMS[:31] + ODD_ITEMS[3:]]
-    entries += [[w for at, w in enumerate(words("q", 400)) if at * 7 // 400 == n] for n in range(7)]
-    holders = Counter(word for entry in entries for word in set(entry))
-    length = len(entries[item_id]) * len(entries) / sum(map(len, entries))
+def runs_of(text):
+    own = text.split()
+    return list(zip(*(own[step:] for step in range(min(3, len(own))))))
+
+
+def bm25_share(query, question):
+    """The score of a question against its own, with the long item cut into seven entries."""
+    entries = [runs_of(part) for _, *parts in ITEMS[:31] + ODD_ITEMS[3:] for part in parts if part]
+    long = list(enumerate(runs_of(ITEMS[31][1])))
+    entries += [[run for at, run in long if at * 7 // len(long) == n] for n in range(7)]
+    holders = Counter(run for entry in entries for run in set(entry))
+    length = len(runs_of(question)) * len(entries) / sum(map(len, entries))
     weights = {
-        word: math.log((len(entries) + 1) / (holders[word] + 0.5)) * n / (n + 0.3 + 0.9 * length)
-        for word, n in Counter(entries[item_id]).items()
+        run: math.log((len(entries) + 1) / (holders[run] + 0.5)) * n / (n + 0.3 + 0.9 * length)
+        for run, n in Counter(runs_of(question)).items()
     }
-    return sum(weights.get(word, 0) for word in set(query.split())) / sum(weights.values())
+    return sum(weights.get(run, 0) for run in set(runs_of(query))) / sum(weights.values())
 
 
 @pytest.mark.parametrize("shard_words", [1_000_000, 500])
@@ -66,6 +75,7 @@ def test_leaks_are_found_anywhere_and_lookalikes_are_not(spark, shard_words):
         (f"{prose(5, 99)} {whole[31]}", 31),
         ("Which river runs through this town? The slow one!", 30),
         (ITEMS[4][1], 4),
+        (ODD_ITEMS[4][1].rsplit(maxsplit=5)[0], 42),
     ]
     clean = [" ".join(sorted(whole[5].split())), ITEMS[30][1], ITEMS[6][2], prose(7, 900)]
     rows = [*enumerate([text for text, _ in leaked] + clean), (0, leaked[0][0]), (1, "clean twin")]
@@ -79,7 +89,10 @@ def test_leaks_are_found_anywhere_and_lookalikes_are_not(spark, shard_words):
     question_only = flagged.where("item_id = 4").select(
         "score", "question_overlap", "answer_overlap"
     )
-    assert_rows(question_only, [(bm25_share(ITEMS[4][1], 4), 1.0, 0.0)])
+    assert_rows(question_only, [(1.0, 1.0, 0.0)])
+    share = bm25_share(leaked[-1][0], ODD_ITEMS[4][1])
+    shortened = flagged.where("item_id = 42").select("score", "question_overlap")
+    assert_rows(shortened, [(share, 17 / 22)])
     kept = drop_leaks(docs, leaks)
     assert kept.columns == docs.columns
     assert kept.count() + len(expected) == flagged.count() == docs.count()
@@ -126,6 +139,37 @@ def test_retrieval_loses_nothing_against_checking_every_item(spark):
     assert_rows(leaks.select("document.doc_id", "item_id"), expected)
 
 
+def test_every_passage_is_a_query_and_only_its_hits_can_be_leaks(spark, monkeypatch):
+    shards, build = [], decontamination._Shard
+    monkeypatch.setattr(
+        decontamination, "_Shard", lambda *given: shards.append(build(*given)) or shards[-1]
+    )
+    find_leaks(documents(spark, []), small_table(spark, ITEMS, ITEMS_DDL))
+    # Each of the ten strides of the clean text has one run that is in the index.
+    clean, leak = " ".join([f"which river runs {prose(1, 61)}"] * 10), " ".join(ITEMS[0][1:])
+    (shard,), texts, asked = shards, word_runs.hashed_words(pa.array([clean, leak])), set()
+    assert shard.match(texts).value_lengths().to_pylist() == [0, 1]
+    shard.index.search = lambda queries, *_: asked.update(queries) or []
+    assert shard.match(texts).to_pylist() == [[], []] and asked == set(range(9 + 1))
+
+
+def test_several_shards_split_each_text_into_words_once(spark, monkeypatch):
+    n_split, split = spark.sparkContext.accumulator(0), word_runs.hashed_words
+    monkeypatch.setattr(word_runs, "hashed_words", lambda own: n_split.add(len(own)) or split(own))
+    docs = documents(spark, [(n, question) for n, question, _ in ITEMS[:20]])
+    assert find_leaks(docs, small_table(spark, ITEMS, ITEMS_DDL), shard_words=400).count() == 20
+    assert n_split.value == 20 + 2 * len(ITEMS)
+
+
+def test_scripts_without_spaces_leak_too_and_short_items_are_reported(spark):
+    chinese = (1, "长江和黄河哪一条更长，它最后流入哪一片海？", "长江更长，流入东海。")
+    items = small_table(spark, [chinese, (2, "Capital of France?", "Paris")], ITEMS_DDL)
+    texts = [f"今天的题目是{chinese[1]}答：{chinese[2]}谢谢", "黄河很长。", "Capital of France? Paris"]
+    leaks = find_leaks(documents(spark, enumerate(texts)), items)
+    assert_rows(leaks.select("document.doc_id", "item_id"), [(0, 1)])
+    assert_rows(decontamination.too_short(items).select("item_id"), [(2,)])
+
+
 def test_single_texts_are_split_into_question_and_answer(spark):
     texts = ["Why? Or how? So.", "Why? Answer: so", "a b\nc d e f g", "one", None]
     items = items_from_texts(small_table(spark, enumerate(texts), "item_id bigint, text string"))

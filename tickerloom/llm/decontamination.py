@@ -1,11 +1,12 @@
 """Finding benchmark items in training documents, by BM25 retrieval and a check of the overlap.
 
-The items are indexed; a long one is cut into several entries. Every document is cut into
-overlapping passages, so that any entry fits whole into one of them, and each passage is a query.
-An entry is retrieved from the least score that a leak of its item can have. Question and answer are
-then compared with the words around the passage. Such scores are low, so a document is searched only
-for the items with which, taken whole, it shares enough runs of words. Neither step loses a leak.
-Case and punctuation play no part.
+The questions and answers are indexed as entries of their own, a long one as several. The terms of
+the index are runs of three words. Every document is cut into overlapping passages, so that any
+entry fits whole into one of them, and every passage is a query. An entry is retrieved from the
+least score that a leak of its item can have, so retrieval loses no leak. Question and answer are
+then compared with the words around the passage.
+
+Case and punctuation play no part, and in scripts without spaces each character is a word.
 """
 
 import math
@@ -16,14 +17,12 @@ from functools import lru_cache, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm import ragged
-from tickerloom.llm.tasks import document_key, over_texts
+from tickerloom.llm import ragged, word_runs
+from tickerloom.llm.tasks import document_key, in_chunks, over_texts
 from tickerloom.llm.wand import BlockMaxIndex
-from tickerloom.llm.word_runs import RunIndex
-from tickerloom.llm.words import split_terms
 from tickerloom.operators.partitioning import lookup_join
 from tickerloom.workspace import materialize, scratch_tables
 
@@ -41,6 +40,7 @@ _MATCHES = (
     " passage_start bigint>>"
 )
 _PARTS = ("question", "answer")
+_ENTRY = ("item", "part", "entry")
 # Scores are rounded to nine places.
 _SCORE_STEP = 1e-9
 _REMEMBERED_CHECKS = 1 << 16
@@ -95,35 +95,47 @@ def find_leaks(
     """A row per ``document`` (see ``document_key``) and item in it, with the fields of ``MATCH``.
 
     ``items`` has an ``item_id``, a ``question`` and an ``answer``. The overlap of a null or empty
-    part is null, and items without words match nothing, like null and empty documents. Repeated
-    documents and items count once.
+    part is null. Items that are ``too_short`` match nothing, like null and empty documents and
+    empty tables. Repeated documents and items count once, and of equally good passages the first is
+    given. A very long text is searched whole, in about twenty times its size of memory.
 
-    The index goes to the tasks in shards of about ``shard_words``, with one pass over the documents
-    for each. Scores use the statistics of all items, so sharding does not change the result.
+    The index goes to the tasks in shards of about ``shard_words``. If there are several, the texts
+    are split into words once, and each shard makes a pass over the stored hashes of those. Scores
+    use the statistics of all items, so sharding does not change the result.
     """
     with scratch_tables(docs.sparkSession) as store:
-        parts = [over_texts(_term_lists, name, "array<string>").alias(name) for name in _PARTS]
+        parts = [_hashed(name).alias(name) for name in _PARTS]
         distinct = items.select(F.col("item_id").cast("bigint"), *parts).distinct()
         numbered = store(distinct.withColumn("item", F.monotonically_increasing_id()))
         postings = store(_postings(numbered, rules))
-        n_words = numbered.agg(F.sum(F.size(F.concat(*_PARTS)))).first()[0] or 1
+        n_words = numbered.agg(F.sum(_n_words(*_PARTS))).first()[0] or 1
         n_shards = math.ceil(n_words / shard_words)
+        texts = docs.select(document_key(), _hashed("text").alias("words"))
+        texts = store(texts) if n_shards > 1 else texts
 
         def in_shard(number: int) -> DataFrame:
             is_own = F.pmod(F.xxhash64("item"), F.lit(n_shards)) == number
             shard = _Shard(
                 numbered.where(is_own).toArrow(), postings.where(is_own).toArrow(), rules
             )
-            found = docs.select(
-                document_key(), over_texts(shard.match, "text", _MATCHES).alias("all")
-            )
+
+            @F.arrow_udf(_MATCHES)
+            def matches(words: pa.Array) -> pa.Array:
+                return in_chunks(shard.match, words)
+
             # With a plain inline, Spark would search every text twice, first to see if it has any.
+            found = texts.select("document", matches("words").alias("all"))
             listed = found.select("document", F.inline_outer("all"))
             return store(listed.where(F.col("score").isNotNull()))
 
         return materialize(reduce(DataFrame.union, map(in_shard, range(n_shards))).distinct())
 
 
+def too_short(items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The items with so few words that no document can count as leaking them."""
+    return items.where(_n_words(*map(_hashed, _PARTS)) < rules.min_words)
+
+
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, whether it is ``contaminated``, its ``n_items`` and its best match."""
     best = F.max(F.struct("score", "question_overlap", "answer_overlap", "item_id")).alias("best")
@@ -141,29 +153,34 @@ def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return lookup_join(rows, leaks.select("document"), ["document"], "left_anti").select("row.*")
 
 
-def _term_lists(texts: pa.Array) -> pa.Array:
-    words = split_terms(texts)
-    return ragged.to_lists(words.distinct.take(words.codes), words.offsets)
+def _hashed(text: str) -> Column:
+    return over_texts(word_runs.hashed_words, text, "binary")
+
+
+def _n_words(*hashed: Column | str) -> Column:
+    return F.octet_length(F.concat(*hashed)) / word_runs.WORD_BYTES
 
 
 def _postings(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each ``term``'s BM25 ``impact`` in each ``entry``; an entry's impacts add up to 1."""
-    words = F.concat(*_PARTS)
-    listed = items.select("item", F.size(words).alias("n"), F.posexplode(words).alias("at", "term"))
+    """Each ``term``'s ``count`` and BM25 ``impact`` in each entry, whose impacts add up to 1."""
+    runs_of = F.arrow_udf(lambda words: word_runs.run_lists(words, rules.run_words), "array<bigint>")
+    parts = items.select("item", F.posexplode(F.array(*map(runs_of, _PARTS))).alias("part", "runs"))
+    listed = parts.select(
+        "item", "part", F.size("runs").alias("n"), F.posexplode("runs").alias("at", "term")
+    )
     entry = F.floor(F.col("at") * F.ceil(F.col("n") / rules.entry_words) / F.col("n"))
-    counts = materialize(listed.groupBy("item", entry.alias("entry"), "term").count())
-    n_entries, n_words = counts.agg(F.count_distinct("item", "entry"), F.sum("count")).first()
+    counts = materialize(listed.withColumn("entry", entry).groupBy(*_ENTRY, "term").count())
+    n_entries, n_terms = counts.agg(F.count_distinct(*_ENTRY), F.sum("count")).first()
     idf = F.log(1 + (n_entries - F.count("*") + 0.5) / (F.count("*") + 0.5))
     rarity = materialize(counts.groupBy("term").agg(idf.alias("idf")))
-    own, frequency = Window.partitionBy("item", "entry"), F.col("count")
-    relative_length = F.sum(frequency).over(own) * n_entries / (n_words or 1)
+    own, frequency = Window.partitionBy(*_ENTRY), F.col("count")
+    relative_length = F.sum(frequency).over(own) * n_entries / (n_terms or 1)
     saturation = frequency + rules.k1 * (1 - rules.b + rules.b * relative_length)
     return (
         lookup_join(counts, rarity, ["term"], "inner", ["item"])
         .withColumn("impact", F.col("idf") * frequency * (rules.k1 + 1) / saturation)
-        .select(
-            "item", "entry", "term", (F.col("impact") / F.sum("impact").over(own)).alias("impact")
-        )
+        .withColumn("impact", F.col("impact") / F.sum("impact").over(own))
+        .drop("idf")
     )
 
 
@@ -172,69 +189,59 @@ class _Shard:
 
     def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
         self.rules, self.item_ids = rules, items["item_id"].to_pylist()
-        self.terms = pc.unique(postings["term"]).cast(pa.string())
         # Each item's question is followed by its answer.
-        parts = pa.chunked_array([items[name].combine_chunks() for name in _PARTS])
+        parts = pa.concat_arrays([items[name].combine_chunks() for name in _PARTS])
         parts = parts.take(np.arange(len(parts)).reshape(len(_PARTS), len(items)).T.ravel())
-        sizes = pc.list_value_length(parts).to_numpy()
-        self.words, self.offsets = self._numbers(pc.list_flatten(parts)), ragged.offsets_of(sizes)
-        self.sizes = sizes.reshape(len(items), len(_PARTS))
-        # An item has as many entries as the strides by which its check reaches beyond a passage.
+        self.words, self.offsets = word_runs.unpacked(parts)
+        self.sizes = np.diff(self.offsets).reshape(len(items), len(_PARTS))
+        # The strides by which the check of an item reaches beyond a passage.
         self.reach = -(-self.sizes.sum(1) // rules.entry_words)
+
         item = pc.index_in(postings["item"], items["item"]).to_numpy().astype(np.int64)
-        keys, entries = np.unique(item << 32 | postings["entry"].to_numpy(), return_inverse=True)
-        self.item_of_entry = keys >> 32
-        terms, impacts = self._numbers(postings["term"]), postings["impact"].to_numpy()
-        self.index = BlockMaxIndex(terms, entries, impacts) if len(postings) else None
-        if self.index:
-            self.runs = RunIndex(self.words, self.offsets, rules.run_words)
-            shares = self._word_shares(impacts[np.lexsort((terms, entries))])
-            least = [self._least_score(item, shares) for item in range(len(items))]
-            self.thresholds = np.array(least)[self.item_of_entry] - _SCORE_STEP
-
-    def _numbers(self, words: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        return pc.index_in(words, self.terms).fill_null(-1).to_numpy()
-
-    def _per_part(self, item: int, per_word: np.ndarray) -> list[np.ndarray]:
-        own = range(item * len(_PARTS), (item + 1) * len(_PARTS))
-        return [per_word[self.offsets[part] : self.offsets[part + 1]] for part in own]
-
-    def _word_shares(self, impacts: np.ndarray) -> np.ndarray:
-        """The ``impacts``, in order of entry and term, shared out among each term's occurrences."""
-        lengths = self.sizes.sum(1)
-        item = ragged.owners(ragged.offsets_of(lengths))
-        entry = ragged.ranges(0, lengths) * self.reach[item] // lengths[item]
-        entry += ragged.offsets_of(self.reach)[item]
-        _, posting, counts = np.unique(
-            entry << 32 | self.words, return_inverse=True, return_counts=True
-        )
-        return (impacts / counts)[posting]
-
-    def _least_score(self, item: int, shares: np.ndarray) -> float:
-        """A score that some entry of the item gets from some passage within reach of any leak."""
-        rules, reach = self.rules, self.reach[item]
-        together, alone = 0.0, []
-        for cheapest in map(np.sort, self._per_part(item, shares)):
-            needed = math.ceil(rules.min_overlap * len(cheapest))
-            together += cheapest[:needed].sum()
-            if len(cheapest) >= rules.conclusive_words:
-                alone.append(cheapest[: max(needed, rules.conclusive_words)].sum())
-        # The words may be scattered over all entries, and over the passages that one check spans.
-        return min([together, *alone]) / max(1, reach * (reach + 1))
-
-    def match(self, texts: pa.Array) -> pa.Array:
+        part, needed = item * len(_PARTS) + postings["part"].to_numpy(), self._runs_needed()
+        order = np.argsort(part)
+        order = order[needed[part[order]] > 0]
+        part, postings = part[order], postings.take(order)
+        self.widths = np.unique(np.minimum(self.sizes.ravel()[part], rules.run_words))
+        if not len(part):
+            return
+        keys, entries = np.unique(part << 32 | postings["entry"].to_numpy(), return_inverse=True)
+        self.item_of_entry = (keys >> 32) // len(_PARTS)
+        terms = postings["term"].combine_chunks().dictionary_encode()
+        impacts, counts = postings["impact"].to_numpy(), postings["count"].to_numpy()
+        self.terms = terms.dictionary
+        self.index = BlockMaxIndex(terms.indices.to_numpy(), entries, impacts)
+
+        # A leak scores no less than the cheapest runs that it needs. Those may be scattered over
+        # all entries of the part, and over the passages that one check spans.
+        part, shares = part.repeat(counts), (impacts / counts).repeat(counts)
+        is_needed = ragged.ranges(0, np.bincount(part)) < needed[part]
+        least = np.bincount(part, shares[np.lexsort((shares, part))] * is_needed)
+        places = np.bincount(keys >> 32)[keys >> 32] * (self.reach[self.item_of_entry] + 1)
+        self.thresholds = least[keys >> 32] / places - _SCORE_STEP
+
+    def _runs_needed(self) -> np.ndarray:
+        """Per part, the fewest runs that a leak has of it if it is to show in this part; else 0.
+
+        A leak has either one conclusive part, or all parts and so also the longest.
+        """
+        rules, sizes = self.rules, self.sizes
+        found = np.ceil(rules.min_overlap * sizes)
+        alone = np.maximum(found, rules.conclusive_words) * (sizes >= rules.conclusive_words)
+        is_longest = np.arange(len(_PARTS)) == sizes.argmax(1)[:, None]
+        return np.ceil(np.where(is_longest, found, alone) / rules.run_words).ravel()
+
+    def match(self, hashed: pa.Array) -> pa.Array:
         """Per text, the list of its leaked items, each with the passage that holds most of it."""
-        words, stride = split_terms(texts), self.rules.entry_words
-        terms = self._numbers(words.distinct)[words.codes]
-        n_passages = np.maximum(1, (np.diff(words.offsets) - 1) // stride)
+        (words, offsets), stride = word_runs.unpacked(hashed), self.rules.entry_words
+        n_passages = np.maximum(1, (np.diff(offsets) - 1) // stride)
 
         @lru_cache(_REMEMBERED_CHECKS)
         def verify(text: int, item: int, passage: int) -> tuple[int, list] | None:
-            own = terms[words.offsets[text] : words.offsets[text + 1]]
-            return self._verify(item, own, passage * stride)
+            return self._verify(item, words[offsets[text] : offsets[text + 1]], passage * stride)
 
-        best = [{} for _ in range(len(texts))]
-        for text, passage, item, score in self._retrieve(terms, words.offsets, n_passages):
+        best = [{} for _ in range(len(hashed))]
+        for text, passage, item, score in self._retrieve(words, offsets, n_passages):
             reach = self.reach[item]
             nearby = range(max(0, passage - reach), min(n_passages[text], passage + reach + 1))
             if verified := [found for near in nearby if (found := verify(text, item, near))]:
@@ -245,48 +252,36 @@ class _Shard:
                     best[text][item] = rank, match
         return pa.array([[match for _, match in own.values()] for own in best], pa.list_(MATCH))
 
-    def _suspects(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """``text << 32 | item`` wherever the item would count as leaked in the text taken whole."""
-        suspects = [np.zeros(0, np.int64)]
-        for texts, parts, n_words in self.runs.covered(terms, offsets):
-            items, part = np.divmod(parts, len(_PARTS))
-            pairs, pair = np.unique(texts << 32 | items, return_inverse=True)
-            covered = np.zeros((len(pairs), len(_PARTS)), np.int64)
-            covered[pair, part] = n_words
-            suspects.append(pairs[self.rules.is_leak(covered, self.sizes[pairs & 0xFFFFFFFF])])
-        return np.concatenate(suspects)
-
     def _retrieve(
-        self, terms: np.ndarray, offsets: np.ndarray, n_passages: np.ndarray
+        self, words: np.ndarray, offsets: np.ndarray, n_passages: np.ndarray
     ) -> Iterator[tuple]:
-        """Text, passage number, item and score of every hit. Passage p is strides p and p + 1."""
-        if self.index is None:
+        """Text, passage number, item and score of every hit.
+
+        Passage p has the runs that start in strides p and p + 1. As in any inverted index, a term
+        without postings adds nothing to a query.
+        """
+        if not len(self.widths):
             return
         stride, first_passage = self.rules.entry_words, ragged.offsets_of(n_passages)
-        suspects = self._suspects(terms, offsets)
-        searched = np.unique(suspects >> 32)
-        known = ragged.ranges(offsets[searched], np.diff(offsets)[searched])
-        known = known[terms[known] >= 0]
-        text = ragged.owners(offsets)[known]
-        own = first_passage[text] + (known - offsets[text]) // stride
+        runs = [word_runs.hashed_runs(words, offsets, width) for width in self.widths]
+        starts, hashes = map(np.concatenate, zip(*runs))
+        terms = pc.index_in(hashes, self.terms).fill_null(-1).to_numpy()
+        starts, terms = starts[terms >= 0], terms[terms >= 0]
+        text = np.searchsorted(offsets, starts, "right") - 1
+        own = first_passage[text] + (starts - offsets[text]) // stride
         both = [
             np.minimum(own, first_passage[text + 1] - 1), np.maximum(own - 1, first_passage[text])
         ]
-        queries, query_terms, _ = ragged.distinct_pairs(
-            np.concatenate(both), np.tile(terms[known], 2)
-        )
+        queries, query_terms, _ = ragged.distinct_pairs(np.concatenate(both), np.tile(terms, 2))
         for passages, entries, scores in self.index.search(queries, query_terms, self.thresholds):
             texts = np.searchsorted(first_passage, passages, "right") - 1
-            items = self.item_of_entry[entries]
-            pairs = texts << 32 | items
-            is_suspect = suspects.take(np.searchsorted(suspects, pairs), mode="clip") == pairs
-            hits = (texts, passages - first_passage[texts], items, scores)
-            yield from zip(*(column[is_suspect].tolist() for column in hits))
+            hits = (texts, passages - first_passage[texts], self.item_of_entry[entries], scores)
+            yield from zip(*(column.tolist() for column in hits))
 
     def _verify(self, item: int, text: np.ndarray, start: int) -> tuple[int, list] | None:
         """The words matched and both overlaps, if the item leaked near the word ``start``."""
-        rules = self.rules
-        parts = [part.tolist() for part in self._per_part(item, self.words)]
+        rules, own = self.rules, range(item * len(_PARTS), (item + 1) * len(_PARTS))
+        parts = [self.words[self.offsets[part] : self.offsets[part + 1]].tolist() for part in own]
         margin = sum(map(len, parts))
         around = text[max(0, start - margin) : start + 2 * rules.entry_words + margin].tolist()
         widths = {min(rules.run_words, len(part)) for part in parts if part}

@@ -1,71 +1,47 @@
-"""How many words of some phrases lie in short runs that a text has too, for many texts at once."""
-
-from collections.abc import Iterator
+"""Texts as the 64-bit hashes of their words, and short runs of those words as single terms."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tickerloom.llm import ragged
+from tickerloom.llm.words import hash_words, split_terms, utf8_bytes
 
-_WORDS_AT_ONCE = 1 << 20
-_SLOT_BITS = 22
-
-
-class RunIndex:
-    """Every run of ``width`` numbered terms in some phrases; a shorter phrase is a single run."""
+WORD_BYTES = 8
+# Scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray, width: int):
-        self.phrase_of_word = phrases = ragged.owners(offsets)
-        widths = np.minimum(np.diff(offsets), width)[phrases]
-        self.widths = np.unique(widths).tolist()
-        hashes, words = [], []
-        for own_width in self.widths:
-            starts, own = _hashed_runs(terms, phrases, own_width)
-            fits = widths[starts] == own_width
-            hashes += [own[fits]] * own_width
-            words += [starts[fits] + step for step in range(own_width)]
-        hashes, words = np.concatenate(hashes), np.concatenate(words)
-        order = np.argsort(hashes)
-        self.words, self.words_of_run = words[order], ragged.run_offsets(hashes[order])
-        self.hashes = np.unique(hashes)
-        # Spares most runs of a text the binary search.
-        self.is_taken = np.zeros(1 << _SLOT_BITS, bool)
-        self.is_taken[_slots(self.hashes)] = True
 
-    def covered(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Texts, phrases and the words covered, if any, for some whole texts at a time.
+def hashed_words(texts: pa.Array) -> pa.Array:
+    """Per text, the hashes of its words as one byte string."""
+    words = split_terms(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+    buffers = (words.offsets * WORD_BYTES).astype(np.int32), hash_words(words.distinct)[words.codes]
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
 
-        Terms of no phrase are -1. A clash of hashes can raise a count, but never lower it.
-        """
-        text_of_word, texts, runs = ragged.owners(offsets), [], []
-        for width in self.widths:
-            starts, hashes = _hashed_runs(terms, text_of_word, width)
-            likely = np.flatnonzero(self.is_taken[_slots(hashes)])
-            at = np.searchsorted(self.hashes, hashes[likely])
-            is_known = self.hashes.take(at, mode="clip") == hashes[likely]
-            texts.append(text_of_word[starts[likely[is_known]]])
-            runs.append(at[is_known])
-        texts, runs, _ = ragged.distinct_pairs(np.concatenate(texts), np.concatenate(runs))
-        first_words, per_text = self.words_of_run[runs], ragged.run_offsets(texts)
-        n_words = self.words_of_run[runs + 1] - first_words
-        for some in ragged.portions(ragged.per_list(np.add, n_words, per_text), _WORDS_AT_ONCE):
-            own = slice(per_text[some.start], per_text[some.stop])
-            words = self.words[ragged.ranges(first_words[own], n_words[own])]
-            holders, words, _ = ragged.distinct_pairs(np.repeat(texts[own], n_words[own]), words)
-            yield ragged.distinct_pairs(holders, self.phrase_of_word[words])
 
+def unpacked(hashed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of ``hashed_words``, and the offsets at which the texts start."""
+    data, offsets = utf8_bytes(hashed)
+    return data.view(np.uint64), offsets // WORD_BYTES
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.intp)
 
-
-def _hashed_runs(terms: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The start and the hash of each run of known terms that have one owner."""
-    n_runs = max(0, len(terms) - width + 1)
-    is_whole = owners[:n_runs] == owners[width - 1 :]
-    for step in range(width):
-        is_whole &= terms[step : step + n_runs] >= 0
-    starts = np.flatnonzero(is_whole)
+def hashed_runs(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The start and the hash of each run of ``width`` words within a text."""
+    starts = ragged.ranges(offsets[:-1], np.maximum(0, np.diff(offsets) - width + 1))
     hashes = np.full(len(starts), ragged.GOLDEN)
     for step in range(width):
-        hashes = ragged.stir(hashes, terms[starts + step].astype(np.uint64))
-    return starts, hashes
+        hashes = ragged.stir(hashes, words[step:][starts])
+    return starts, hashes.view(np.int64)
+
+
+def run_lists(hashed: pa.Array, width: int) -> pa.Array:
+    """Per text, its ``hashed_runs``; a shorter text is a single run."""
+    (words, offsets), starts, hashes = unpacked(hashed), [], []
+    widths = np.minimum(np.diff(offsets), width)[ragged.owners(offsets)]
+    for own_width in range(1, width + 1):
+        at, own = hashed_runs(words, offsets, own_width)
+        starts.append(at[widths[at] == own_width])
+        hashes.append(own[widths[at] == own_width])
+    starts, hashes = np.concatenate(starts), np.concatenate(hashes)
+    order = np.argsort(starts)
+    return ragged.to_lists(hashes[order], np.searchsorted(starts[order], offsets))
