@@ -26,7 +26,7 @@ def test_recurring_templates_are_dropped_and_nothing_else(spark):
     rows = [(n, "\n".join([extra[0], *own[n], *extra[1:]])) for n, extra in enumerate(boilerplate)]
     expected = [(n, "\n".join(lines), 7, 3) for n, lines in enumerate(own)]
     rows += [(None, "Home"), (0, "Home\nHome\n")]
-    expected += [(None, "", 1, 1), (0, "", 3, 2)]
+    expected += [(None, "Home", 1, 0), (0, "", 3, 2)]
     untouched = [(10, "said often in one text\n" * 9), *[(11, "a row five times")] * 5, *ODD_ROWS]
     untouched += [(20 + n, "only in four documents") for n in range(4)]
     expected += [(n, text, 0 if text is None else text.count("\n") + 1, 0) for n, text in untouched]
@@ -66,8 +66,8 @@ def dropped_by_comparing_all(spark, lines):
         return one == other or in_one_leaf and is_close
 
     seeds = {form: next(s for s in ranked if alike(form.split(), s.split())) for form in counts}
-    sizes = Counter(map(seeds.get, forms))
-    return [sizes[seeds[form]] >= 5 for form in forms]
+    groups = [seeds[form] for form in forms]
+    return [groups.count(seed) >= 5 and groups.index(seed) < at for at, seed in enumerate(groups)]
 
 
 @pytest.mark.parametrize("options", [{}, {"crowded_tokens": 0}])
@@ -92,13 +92,22 @@ def test_a_long_line_of_two_documents_stays_only_once(spark):
     pair, triple, own, common, dated = (prose(seed, 51) for seed in range(5))
     short, figures = prose(9, 50), " ".join(map(str, range(51)))
     cases = [
-        (1, [pair, short, pair, figures], [pair, short, figures]),
-        (2, [short, pair, triple, figures], [short]),
+        (1, [pair, short, pair, figures], [pair, short, pair, figures]),
+        (2, [short, pair, triple, figures], [short, figures]),
         *[(None, [triple], [triple])] * 2,
         *[(3, [own, own, triple], [own, own])] * 2,
-        *[(n, [f"{dated} {n}"], [f"{dated} {n}"]) for n in (4, 5)],
-        *[(n, [common], []) for n in range(10, 15)],
+        *[(n, [f"{dated} {n}"], [f"{dated} {n}"] * (n == 4)) for n in (4, 5)],
+        *[(n, [common], [common] * (n == 10)) for n in range(10, 15)],
     ]
     docs = documents(spark, [(n, "\n".join(lines)) for n, lines, _ in cases])
     cleaned = TemplateTree().find(docs).remove_from(docs)
     assert_rows(cleaned.select("doc_id", "text"), [(n, "\n".join(kept)) for n, _, kept in cases])
+
+
+def test_a_much_copied_text_keeps_one_whole_copy_and_boilerplate_none(spark):
+    footer, lines = "Follow us for more stories", [prose(f"line {n}", 8) for n in range(5)]
+    own = [(n, prose(n, 30)) for n in range(5)]
+    copies = [(n, "\n".join(lines) + f" {n % 3}") for n in range(10, 35)]
+    docs = documents(spark, [(n, f"{text}\n{footer}") for n, text in own + copies])
+    cleaned = TemplateTree().find(docs).remove_from(docs)
+    assert_rows(cleaned.where("text <> ''").select("doc_id", "text"), [*own, copies[0]])

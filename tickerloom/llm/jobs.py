@@ -83,7 +83,7 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose template recurs in five or more documents.
 
-    Of any other line of over 50 words that several documents share, only the first copy stays.
+    For a line of over 50 words two suffice. A copied text or passage stays in its first document.
     """
     docs = documents(spark, data_dir)
     return TemplateTree().find(docs).remove_from(docs)

@@ -8,6 +8,7 @@ none is left that could be a better seed. So a large group of near copies needs
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,8 @@ class SeedSearch:
     def in_small_leaves(self, forms: DataFrame) -> DataFrame:
         ranked = F.sort_array(F.collect_set(F.struct("standing", "masked")), asc=False)
         leaves = forms.groupBy("leaf").agg(ranked.alias("ranked"))
-        seeds = over_texts(self._first_alike, F.array_join("ranked.masked", "\n"), "array<int>")
+        first_alike = partial(_first_alike, self.similarity, self.min_constants)
+        seeds = over_texts(first_alike, F.array_join("ranked.masked", "\n"), "array<int>")
         searched = leaves.select(F.col("ranked.standing.form").alias("forms"), seeds.alias("seeds"))
         return (
             searched.select("forms", F.posexplode_outer("seeds").alias("own", "first"))
@@ -78,23 +80,6 @@ class SeedSearch:
                 tried, depth = depth, depth * _BATCH_GROWTH
         return found.groupBy("form").agg(F.max("offer")["form"].alias("seed"))
 
-    def _first_alike(self, leaves: pa.Array) -> pa.Array:
-        """Per line of each leaf, the number of the first line that it resembles, or its own."""
-        words = split_words(leaves)
-        is_constant = pc.not_equal(words.distinct, VARIABLE).to_numpy(zero_copy_only=False)
-        sizes = pc.count_substring(leaves, "\n").to_numpy() + 1
-        seeds, offsets = ragged.ranges(0, sizes).astype(np.int32), ragged.offsets_of(sizes)
-        for leaf, size in enumerate(sizes):
-            lines = words.codes[words.offsets[leaf] : words.offsets[leaf + 1]].reshape(size, -1)
-            for number in range(1, size):
-                line = lines[number]
-                agreed = lines[:number] == line
-                for other in np.flatnonzero(agreed.sum(1) >= self.similarity * len(line)):
-                    if is_constant[line[agreed[other]]].sum() >= self.min_constants:
-                        seeds[offsets[leaf] + number] = other
-                        break
-        return ragged.to_lists(seeds, offsets)
-
     def _rarest_keys(self, forms: DataFrame) -> DataFrame:
         """Each form's standing as an ``offer`` under every shared ``key`` of its prefix."""
         size = F.size("tokens")
@@ -129,6 +114,24 @@ class SeedSearch:
         return alike.groupBy("form").agg(F.max("offer").alias("offer"))
 
 
+def _first_alike(similarity: float, min_constants: int, leaves: pa.Array) -> pa.Array:
+    """Per line of each leaf, the number of the first line that it resembles, or its own."""
+    words = split_words(leaves)
+    is_constant = pc.not_equal(words.distinct, VARIABLE).to_numpy(zero_copy_only=False)
+    sizes = pc.count_substring(leaves, "\n").to_numpy() + 1
+    seeds, offsets = ragged.ranges(0, sizes).astype(np.int32), ragged.offsets_of(sizes)
+    for leaf, size in enumerate(sizes):
+        lines = words.codes[words.offsets[leaf] : words.offsets[leaf + 1]].reshape(size, -1)
+        for number in range(1, size):
+            line = lines[number]
+            agreed = lines[:number] == line
+            for other in np.flatnonzero(agreed.sum(1) >= similarity * len(line)):
+                if is_constant[line[agreed[other]]].sum() >= min_constants:
+                    seeds[offsets[leaf] + number] = other
+                    break
+    return ragged.to_lists(seeds, offsets)
+
+
 def _still_waiting(waiting: DataFrame, accepted: DataFrame, last: DataFrame) -> DataFrame:
     """The keys under which a holder after the ``last`` one tried could beat a form's best seed."""
     raised = waiting.join(accepted, "form", "left").select(

@@ -49,14 +49,15 @@ class Boilerplate:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """A template recurs if lines of ``min_documents`` documents fit it.
+    """A template recurs in ``min_documents`` documents, or in two if it exceeds ``long_words``.
 
     A line joins a seed if they agree in the share ``similarity`` of their tokens, and in at least
     ``min_constants`` tokens that are not masked. A leaf whose distinct lines have more than
     ``crowded_tokens`` in all is searched by many tasks instead of one, with the same result.
 
-    A line of over ``long_words`` words recurs as soon as two documents have it verbatim. Unless it
-    fits a recurring template, its first occurrence stays: that of the smallest id, null first.
+    The lines of recurring templates go. But a template is *at home* in its first document, that of
+    the smallest id with null first, and the lines at home in a document stay if they come to over
+    ``long_words`` words or over half of its text. So a much-copied text or passage keeps one copy.
     """
 
     min_documents: int = 5
@@ -69,12 +70,12 @@ class TemplateTree:
     def find(self, docs: DataFrame) -> Boilerplate:
         """Search all lines. Blank lines, and lines of only masked tokens, fit no template.
 
-        Rows with the same id and text are one document, also if the id is null.
+        Rows with the same id and text are one document, also if the id is null. An empty table has
+        no templates, and the lines of a very long text are spread over tasks like any others.
         """
         with scratch_tables(docs.sparkSession) as store:
             # A form is a line after masking. Most are alone in their leaf, and stay mere hashes.
-            hashed = store(self._hashed_lines(docs))
-            lines = hashed.dropna(subset="form")
+            lines = store(self._hashed_lines(docs))
             forms = store(self._read_forms(docs, self._examples(store(_counted_forms(lines)))))
             search, is_crowded = SeedSearch(self.similarity, self.min_constants), F.col("crowded")
             seeds = materialize_packed(
@@ -87,14 +88,26 @@ class TemplateTree:
             members = lookup_join(
                 lines, groups.select("form", "seed"), ["form"], "inner", ["document", "number"]
             )
-            members = materialize(members.select("seed", "document", "number"))
-            spread = members.groupBy("seed").agg(F.count_distinct("document").alias("n_documents"))
-            recurring = materialize(spread.where(F.col("n_documents") >= self.min_documents))
-            dropped = lookup_join(members, recurring, ["seed"], "left_semi", ["document"])
-            dropped = dropped.select("document", "number").union(_later_copies(hashed))
-            numbers = dropped.groupBy("document").agg(F.collect_set("number").alias("dropped"))
+            members = materialize(members.select("seed", "document", "number", "size", "share"))
+            spread = members.groupBy("seed", "size").agg(
+                F.count_distinct("document").alias("n_documents"), F.min("document").alias("home")
+            )
+            recurring = materialize(spread.where(self._recurs("n_documents")).drop("size"))
+            found = lookup_join(members, recurring, ["seed"], "inner", ["document"])
             templates = _templates(recurring, groups, involved)
-            return Boilerplate(materialize(templates), materialize(numbers))
+            return Boilerplate(materialize(templates), materialize(self._dropped(found)))
+
+    def _recurs(self, count: str) -> Column:
+        is_long = (F.col("size") > self.long_words) & (F.col(count) > 1)
+        return is_long | (F.col(count) >= self.min_documents)
+
+    def _dropped(self, recurring_lines: DataFrame) -> DataFrame:
+        is_home, number = F.col("document") == F.col("home"), F.col("number")
+        words, share = (F.sum(F.when(is_home, F.col(name))) for name in ("size", "share"))
+        away = F.collect_set(F.when(~is_home, number))
+        dropped = F.when((words > self.long_words) | (share > 0.5), away)
+        per_document = recurring_lines.distinct().groupBy("document")
+        return per_document.agg(dropped.otherwise(F.collect_set(number)).alias("dropped"))
 
     def _leaf(self, tokens: Column) -> Column:
         """Null for a line with too few constants to resemble any other."""
@@ -102,17 +115,16 @@ class TemplateTree:
         return F.when(n_constants(tokens) >= self.min_constants, leaf).alias("leaf")
 
     def _hashed_lines(self, docs: DataFrame) -> DataFrame:
-        """Each line's ``form``, ``leaf`` and ``size``; a long one has a ``verbatim`` hash too."""
-        listed = docs.select(document_key(), F.split("text", "\n").alias("lines"))
-        listed = listed.select("document", F.posexplode_outer("lines").alias("number", "line"))
-        tokens = F.col("tokens")
-        form = F.when(n_constants(tokens) > 0, F.xxhash64(tokens)).alias("form")
-        verbatim = F.when(F.size(tokens) > self.long_words, F.xxhash64("line")).alias("verbatim")
-        size = F.size(tokens).alias("size")
+        """Each line's ``form``, ``leaf``, ``size`` in tokens and ``share`` of its text's bytes."""
+        whole = F.octet_length("text").alias("whole")
+        listed = docs.select(document_key(), whole, F.split("text", "\n").alias("lines"))
+        listed = listed.select("*", F.posexplode_outer("lines").alias("number", "line"))
+        tokens, share = F.col("tokens"), (F.octet_length("line") / F.col("whole")).cast("float")
+        form, size = F.xxhash64(tokens).alias("form"), F.size(tokens).alias("size")
         return (
             computed_once(listed, tokens=_masked_tokens(F.col("line")))
-            .where(F.size(tokens) > 0)
-            .select("document", "number", form, self._leaf(tokens), size, verbatim)
+            .where(n_constants(tokens) > 0)
+            .select("document", "number", form, self._leaf(tokens), size, share.alias("share"))
         )
 
     def _examples(self, forms: DataFrame) -> DataFrame:
@@ -125,10 +137,10 @@ class TemplateTree:
         )
         shared = materialize_packed(leaves.where(F.col("n_forms") > 1).drop("n_forms"))
         wanted = lookup_join(forms, shared, ["leaf"], "left", ["form"]).where(
-            F.col("crowded").isNotNull() | (F.col("n") >= self.min_documents)
+            F.col("crowded").isNotNull() | self._recurs("n")
         )
         return wanted.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
-            F.collect_list(F.struct("number", "n", "crowded")).alias("examples")
+            F.collect_list(F.struct("number", "n", "size", "crowded")).alias("examples")
         )
 
     def _read_forms(self, docs: DataFrame, examples: DataFrame) -> DataFrame:
@@ -145,13 +157,13 @@ class TemplateTree:
         # Commoner forms have a higher standing; the hash settles ties.
         standing = F.struct("n", F.shiftrightunsigned(form, 40).alias("draw"), form)
         return computed_once(picked, tokens=_masked_tokens(F.col("line"))).select(
-            form, self._leaf(tokens), "n", "crowded", standing.alias("standing"), masked
+            form, self._leaf(tokens), "n", "size", "crowded", standing.alias("standing"), masked
         )
 
     def _involved(self, forms: DataFrame, seeds: DataFrame) -> DataFrame:
         """The forms that join a seed, are one, or may recur alone."""
         linked = seeds.select(F.explode(F.array("form", "seed")).alias("form"))
-        common = forms.where(F.col("n") >= self.min_documents).select("form")
+        common = forms.where(self._recurs("n")).select("form")
         wanted = materialize_packed(linked.union(common).distinct())
         return lookup_join(forms.select("form", "masked"), wanted, ["form"], "left_semi").distinct()
 
@@ -163,22 +175,6 @@ def _counted_forms(lines: DataFrame) -> DataFrame:
     return placed.groupBy("form", "leaf", "size").agg(F.count("*").alias("n"), *example)
 
 
-def _later_copies(lines: DataFrame) -> DataFrame:
-    """All but the first occurrence of each long line that several documents have."""
-    long = lines.dropna(subset="verbatim").select(
-        "verbatim", F.struct("document", "number").alias("place")
-    )
-    repeated = materialize_packed(long.groupBy("verbatim").count().where(F.col("count") > 1))
-    copies = materialize_packed(lookup_join(long, repeated, ["verbatim"], "left_semi", ["place"]))
-    spans = copies.groupBy("verbatim").agg(
-        F.min("place").alias("first"), F.max("place").alias("last")
-    )
-    in_several = F.col("first.document") != F.col("last.document")
-    shared = materialize_packed(spans.where(in_several).drop("last"))
-    placed = lookup_join(copies, shared, ["verbatim"], "inner", ["place"])
-    return placed.where(F.col("place") != F.col("first")).select("place.*")
-
-
 def _groups(seeds: DataFrame, forms: DataFrame) -> DataFrame:
     """Each ``form`` with the ``seed`` it joins, maybe itself, and where they ``differ``."""
     differ = F.array_compact(F.transform("agreed", lambda token, at: F.when(token.isNull(), at)))
