@@ -68,6 +68,17 @@ def test_unseen_and_disguised_insults_are_caught_and_clean_texts_are_not(spark,
     assert_rows(scored.where("predicted = 1").select("doc_id"), zip(range(len(toxic))))
 
 
+@pytest.mark.parametrize("inserted", [" ", "qz"])
+def test_insults_with_a_space_or_two_more_letters_are_caught(spark, model, inserted):
+    draw, disguised = random.Random(inserted), []
+    for word in INSULTS * 10:
+        for character in inserted:
+            at = draw.randrange(1, len(word))
+            word = word[:at] + character + word[at:]
+        disguised.append(text_with(draw.random(), word))
+    assert model.score(documents(spark, enumerate(disguised))).where("predicted = 1").count() >= 36
+
+
 def test_odd_rows_and_empty_tables_are_clean(spark, model):
     scored = model.score(documents(spark, ODD_ROWS))
     assert_rows(scored.where("score >= 0 AND predicted = 0").select("doc_id"), ODD_IDS)

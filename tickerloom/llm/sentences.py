@@ -1,6 +1,7 @@
 """Texts as sentences of plain words, with the common disguises of a word undone."""
 
 import re
+from collections.abc import Collection
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tickerloom.llm import ragged
-from tickerloom.llm.words import matches, split_words
+from tickerloom.llm.words import Words, matches, split_words
 
 MAX_WORDS = 32
 _SPACED_OUT = r"(?:\S ){3,}\S"
@@ -23,11 +24,12 @@ class Sentences(NamedTuple):
     of_text: np.ndarray
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
+def split_sentences(texts: pa.Array, sought: Collection[str] = ()) -> Sentences:
     """Sentences end at line breaks and final punctuation, and after ``MAX_WORDS`` words.
 
     Words are lowered and lose all marks, and four or more single characters in a row are one word.
-    So "W.o-r*d" and "w o r d" both read "word". Sentences without a word are left out.
+    So "W.o-r*d" and "w o r d" both read "word". A sentence with "wo rd" has that word too, if it is
+    among the ``sought`` ones. Sentences without a word are left out.
     """
     broken = pc.replace_substring_regex(pc.utf8_lower(texts), r"[.!?]\s|[。！？]", "\n")
     plain = pc.replace_substring_regex(broken, r"[^\pL\pM\pN\s]+", "")
@@ -36,9 +38,28 @@ def split_sentences(texts: pa.Array) -> Sentences:
     lengths = np.diff(words.offsets)
     first_sentence = ragged.offsets_of(-(-lengths // MAX_WORDS))
     sentence = ragged.ranges(first_sentence[:-1] * MAX_WORDS, lengths) // MAX_WORDS
-    sentence, codes, _ = ragged.distinct_pairs(sentence, words.codes)
+    at, whole = _split_words_of(sought, words)
+    sentence, codes, _ = ragged.distinct_pairs(
+        np.append(sentence, sentence[at]), np.append(words.codes, len(words.distinct) + whole)
+    )
+    distinct = pa.concat_arrays([words.distinct, pa.array(sought, words.distinct.type)])
     of_text = first_sentence[ragged.offsets_of(lines.value_lengths().to_numpy())]
-    return Sentences(words.distinct, codes, ragged.run_offsets(sentence), of_text)
+    return Sentences(distinct, codes, ragged.run_offsets(sentence), of_text)
+
+
+def _split_words_of(sought: Collection[str], words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where two neighbours in a line spell one of the sought words, and which."""
+    cuts = [(n, one[:at], one[at:]) for n, one in enumerate(sought) for at in range(1, len(one))]
+    if not cuts:
+        return np.zeros((2, 0), np.int64)
+    numbers, heads, tails = zip(*cuts)
+    halves = pa.array(heads + tails).dictionary_encode()
+    head, tail = halves.indices.to_numpy().astype(np.int64).reshape(2, -1)
+    own = pc.index_in(words.distinct, halves.dictionary).fill_null(-1).to_numpy()[words.codes]
+    at = np.setdiff1d(np.flatnonzero((own[:-1] >= 0) & (own[1:] >= 0)), words.offsets - 1)
+    pairs = own[at].astype(np.int64) << 32 | own[at + 1]
+    cut = pc.index_in(pairs, pa.array(head << 32 | tail)).fill_null(-1).to_numpy()
+    return at[cut >= 0], np.take(numbers, cut[cut >= 0])
 
 
 def _closed_up(lines: pa.Array) -> pa.Array:

@@ -2,7 +2,8 @@
 
 The kernel of two sentences is the sum of the ``SubsequenceKernel`` over their pairs of words, so an
 insult with a letter added, dropped or swapped stays close to the plain one. Nyström landmarks make
-the machine linear; a sentence's margin is then a sum of one number per word.
+the machine linear; a sentence's margin is then a sum of one number per word. Two neighbouring words
+also count closed up, where that spells a landmark that is toxic on its own.
 
 Labels may be on single sentences or on whole documents, whose sentences are then labelled as in
 multiple-instance learning (Andrews et al., 2002). The toxic ones are those with the words that set
@@ -33,18 +34,14 @@ from tickerloom.workspace import materialize, materialized_for_now
 
 _WORD_BYTES_AT_ONCE = 1 << 12
 _STEM_LETTERS = 5
-_MAX_CUES = 20_000
-# The most examples taken from one text in a round.
-_TOXIC_SENTENCES, _CLEAN_SENTENCES = 8, 2
 _CLOSE = 0.7
 # A sentence earns points between these margins. Nearly clean ones earn none, however many they are.
 _MARGINS, _POINTS = (-0.6, 3.0), (0, 10)
 # From about this length on, a text gathers some evidence by chance.
 _LONG_TEXT_WORDS = 500
-_MAX_EXAMPLE_WORD = 64
 _EXAMPLE_WORDS_AT_ONCE = 1024
 # No word has this character, so it stands for any inserted one.
-_STRAY_LETTER = "_"
+_STRAY_LETTER, _MOST_STRAY_LETTERS = "_", 2
 
 WordScores = Callable[[pa.Array], np.ndarray]
 
@@ -68,10 +65,11 @@ class SentenceMachine:
 
     def evidence(self) -> Callable[[pa.Array], np.ndarray]:
         """A function for tasks: per text, the logarithms of its points and of its length."""
-        word_scores, intercept = self.word_scores(), self.svm.intercept
+        word_scores, intercept, known = self.word_scores(), self.svm.intercept, self.landmarks.words
+        insults = known.filter(self.svm.margins(self.landmarks.similarities(known)) > 0).to_pylist()
 
         def of_texts(texts: pa.Array) -> np.ndarray:
-            found = split_sentences(texts)
+            found = split_sentences(texts, insults)
             scores = word_scores(found.distinct)[found.codes]
             margins = ragged.per_list(np.add, scores, found.offsets) + intercept
             total = ragged.per_list(np.add, np.interp(margins, _MARGINS, _POINTS), found.of_text)
@@ -96,20 +94,29 @@ class ToxicityModel:
         return over_texts(of_texts, text, "double", 4 << 20)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``score`` and ``predicted`` (1 from 0.5 up) for every row."""
+        """``doc_id``, ``score`` and ``predicted`` (1 from 0.5 up) for every row, if there are any.
+
+        A very long text is scored whole, in about twenty times its size of memory.
+        """
         scored = docs.select("doc_id", self.predict("text").alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 @dataclass(frozen=True)
 class ToxicityTrainer:
-    """Fits on at most ``max_texts`` labelled texts of each class, chosen by a seeded hash."""
+    """Fits on a bounded sample of labelled sentences.
+
+    They come from at most ``max_texts`` texts of each class, chosen by a seeded hash. In a round, a
+    text gives up to ``toxic_sentences`` or ``clean_sentences`` of them.
+    """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     n_landmarks: int = 384
     rounds: int = 3
     penalty: float = 1.0
     max_texts: int = 2_000
+    toxic_sentences: int = 8
+    clean_sentences: int = 2
     seed: int = 42
 
     def fit(self, docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
@@ -118,12 +125,11 @@ class ToxicityTrainer:
         With labels of one class that class is predicted; with none, every score is 0.5.
         """
         with materialized_for_now(self._sample(docs, labels, label)) as sample:
-            examples = _telling_sentences(sample, _cue_scores(sample), np.maximum)
+            telling = partial(_telling_sentences, self.toxic_sentences, self.clean_sentences)
+            examples = telling(sample, _cue_scores(sample), np.maximum)
             clean = sample.where(F.col("label") == 0)
             for _ in range(1, self.rounds):
-                hardest = _telling_sentences(
-                    clean, self._fit_machine(examples).word_scores(), np.add
-                )
+                hardest = telling(clean, self._fit_machine(examples).word_scores(), np.add)
                 examples = pa.concat_tables([examples, hardest])
             blind = [
                 self._fit_machine(examples.filter(pc.field("half") != half)) for half in (0, 1)
@@ -148,12 +154,14 @@ class ToxicityTrainer:
         return first_per_group(spread, ["content"], [F.col("doc_id")], 1, "rank")
 
     def _with_disguises(self, examples: pa.Table) -> list[tuple[str, int]]:
-        """The distinct examples, and the top word of each toxic one with a letter put in."""
+        """The distinct examples, and the top word of each toxic one with letters put in."""
         distinct = sorted(set(zip(*(examples[name].to_pylist() for name in ("sentence", "label")))))
         draw, disguised = random.Random(self.seed), []
         for word in [sentence.partition(" ")[0] for sentence, label in distinct if label]:
-            at = draw.randint(1, max(1, len(word) - 1))
-            disguised.append((word[:at] + _STRAY_LETTER + word[at:], 1))
+            for _ in range(draw.randint(1, _MOST_STRAY_LETTERS)):
+                at = draw.randint(1, max(1, len(word) - 1))
+                word = word[:at] + _STRAY_LETTER + word[at:]
+            disguised.append((word, 1))
         # Blank examples make clean the default. Otherwise harmless words would have to argue for
         # it, and enough of them could outweigh an insult.
         n_blank = sum(not label for _, label in distinct) // 10
@@ -224,16 +232,9 @@ def _cue_scores(sample: DataFrame) -> WordScores:
     toxic, n = F.sum("label"), F.count("*")
     bound = (toxic + 2 - 2 * F.sqrt(toxic * (n - toxic) / n + 1)) / (n + 4)
     cue = F.explode_outer(over_texts(_cue_lists, "text", "array<string>"))
-    best = (
-        sample.select("label", cue.alias("cue"))
-        .groupBy("cue")
-        .agg(bound.alias("bound"))
-        .where(F.length("cue") <= _MAX_EXAMPLE_WORD)
-        .orderBy(F.desc("bound"), "cue")
-        .limit(_MAX_CUES)
-        .toArrow()
-    )
-    known, bounds = best["cue"].combine_chunks(), np.append(best["bound"].to_numpy(), 0.0)
+    listed = sample.select("label", cue.alias("cue"))
+    cues = listed.groupBy("cue").agg(bound.alias("bound")).toArrow()
+    known, bounds = cues["cue"].combine_chunks(), np.append(cues["bound"].to_numpy(), 0.0)
 
     def scores(words: pa.Array) -> np.ndarray:
         places = [pc.index_in(cue, known).fill_null(-1).to_numpy() for cue in _cues(words)]
@@ -242,32 +243,35 @@ def _cue_scores(sample: DataFrame) -> WordScores:
     return scores
 
 
-def _top_sentences(word_scores: WordScores, pooling: np.ufunc, texts: pa.Array) -> pa.Array:
+def _top_sentences(
+    most: int, word_scores: WordScores, pooling: np.ufunc, texts: pa.Array
+) -> pa.Array:
     """Each text's highest-scoring sentences, with their words in descending order of score."""
     found = split_sentences(texts)
     scores = word_scores(found.distinct)[found.codes]
     pooled = ragged.per_list(pooling, scores, found.offsets)
-    counts = np.minimum(np.diff(found.of_text), _TOXIC_SENTENCES)
+    counts = np.minimum(np.diff(found.of_text), most)
     ranked = np.lexsort((-pooled, ragged.owners(found.of_text)))
     chosen = ranked[ragged.ranges(found.of_text[:-1], counts)]
     lengths = np.diff(found.offsets)[chosen]
     offsets, at = ragged.offsets_of(lengths), ragged.ranges(found.offsets[chosen], lengths)
     at = at[np.lexsort((-scores[at], ragged.owners(offsets)))]
-    words = pc.utf8_slice_codeunits(found.distinct.take(found.codes[at]), 0, _MAX_EXAMPLE_WORD)
-    sentences = pc.binary_join(ragged.to_lists(words, offsets), " ")
+    sentences = pc.binary_join(ragged.to_lists(found.distinct.take(found.codes[at]), offsets), " ")
     scored = ragged.to_structs(sentence=sentences, score=pooled[chosen])
     return ragged.to_lists(scored, ragged.offsets_of(counts))
 
 
-def _telling_sentences(sample: DataFrame, word_scores: WordScores, pooling: np.ufunc) -> pa.Table:
+def _telling_sentences(
+    n_toxic: int, n_clean: int, sample: DataFrame, word_scores: WordScores, pooling: np.ufunc
+) -> pa.Table:
     """A few of each text's ``_top_sentences``, with its label."""
-    of_texts = partial(_top_sentences, word_scores, pooling)
+    of_texts = partial(_top_sentences, max(n_toxic, n_clean), word_scores, pooling)
     top = over_texts(of_texts, "text", "array<struct<sentence string, score double>>")
     listed = sample.select("label", "half", top.alias("top")).select("*", F.posexplode_outer("top"))
     # A toxic text need not have a second toxic sentence, so others must be nearly as telling.
     is_close = F.col("col.score") >= _CLOSE * F.get("top", 0)["score"]
     place = F.col("pos")
-    is_kept = F.when(F.col("label") == 1, (place == 0) | is_close).otherwise(
-        place < _CLEAN_SENTENCES
+    is_kept = F.when(F.col("label") == 1, (place == 0) | is_close & (place < n_toxic)).otherwise(
+        place < n_clean
     )
     return listed.where(is_kept).select("label", "half", "col.sentence").dropna().toArrow()
