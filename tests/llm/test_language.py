@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_rows, plan_of
-from tickerloom.llm import jobs
+from tickerloom.llm import jobs, language
 from tickerloom.llm.segmentation import Lattice, Vocabulary
 
 SYLLABLES = {"aa": "the ing and er on st", "bb": "der ung sch ei en er", "cc": "на ст ов то ни"}
@@ -69,3 +69,8 @@ def test_empty_tables(spark, model):
     assert model.identify(documents(spark, [])).isEmpty()
     untrained = jobs.fit_languages(documents(spark, []))
     assert_rows(untrained.identify(documents(spark, [(1, "the")])), [(1, "und", 0.0)])
+
+
+def test_the_limit_on_languages_is_a_parameter(spark):
+    with pytest.raises(ValueError, match="more than 2 values"):
+        language.fit(documents(spark, corpus(0, 3)), Vocabulary([b" "]), max_languages=2)

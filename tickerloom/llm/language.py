@@ -21,7 +21,6 @@ from tickerloom.llm.words import matches, split_terms
 from tickerloom.workspace import scratch_tables
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 # The share of every language's probability that is spread evenly over the vocabulary.
 _SMOOTHING = 1e-3
 _CHUNK_BYTES = 4 << 20
@@ -90,15 +89,19 @@ class LanguageModel:
         return docs.where(guess["lang_pred"].isin(sorted(wanted)) & (guess["score"] >= min_score))
 
 
-def fit(docs: DataFrame, vocabulary: Vocabulary, iterations: int = 4) -> LanguageModel:
+def fit(
+    docs: DataFrame, vocabulary: Vocabulary, iterations: int = 4, max_languages: int = 500
+) -> LanguageModel:
     """Learn from the ``text`` of all rows with a ``lang``. Repeated rows count each time.
 
-    The texts are read once, into word counts. Only expected piece counts are collected.
+    The texts are read once, into word counts. Only expected piece counts are collected. Every task
+    gets four bytes per piece and language, so more than ``max_languages`` are refused with an
+    error. From an empty table no language is learned.
     """
     labelled = docs.select("lang", "text").dropna()
-    found = docs.select("lang").dropna().distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    found = docs.select("lang").dropna().distinct().limit(max_languages + 1).collect()
+    if len(found) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages")
     languages = sorted(row.lang for row in found)
     counts = np.ones((vocabulary.size, len(languages)))
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
