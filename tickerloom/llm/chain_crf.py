@@ -82,7 +82,8 @@ def fit(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = chain_at(point).loss(renumbered, offsets, labels)
-        return value + penalty * _dot(point, point) / 2, np.vstack(gradient).ravel() + penalty * point
+        slopes = np.vstack(gradient).ravel() + penalty * point
+        return value + penalty * _dot(point, point) / 2, slopes
 
     fitted = chain_at(_minimum(objective, np.zeros((len(seen) + n_labels) * n_labels)))
     weights = np.zeros(shape)

@@ -155,7 +155,7 @@ def score(counts: PhraseCounts, nested_percent: int = 100) -> DataFrame:
 
 
 def best_per_language(scored: DataFrame, limit: int = 2000) -> DataFrame:
-    """Each lang's first phrases by ``score``, then by count, then in byte order, with a ``rank``."""
+    """Each lang's first phrases by ``score``, then count, then byte order, with a ``rank``."""
     order = [F.desc("score"), F.desc("a"), F.col("phrase")]
     ranked = first_per_group(materialize_packed(scored), ["lang"], order, limit, "rank")
     return ranked.select("lang", F.col("rank").cast("bigint"), *scored.columns[1:])

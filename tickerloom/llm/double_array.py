@@ -2,7 +2,8 @@
 
 From state ``s`` the digit ``d`` leads to ``t = base[s] + d``, provided that ``check[t] == s``.
 Symbols are spelled in hexadecimal digits. The children of a state are then one of 65,536 patterns,
-and states with the same pattern interleave at a fixed stride, so no search for free slots is needed.
+and states with the same pattern interleave at a fixed stride, so no search for free slots is
+needed.
 """
 
 from collections.abc import Iterator
