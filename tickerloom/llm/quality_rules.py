@@ -22,7 +22,7 @@ from tickerloom.llm import chain_crf, ragged
 from tickerloom.llm.labels import agreed_labels
 from tickerloom.llm.line_features import FEATURES_PER_LINE, N_FEATURES, measure_lines
 from tickerloom.llm.tasks import over_texts
-from tickerloom.operators.partitioning import computed_once, first_per_group
+from tickerloom.operators.partitioning import computed_once, first_per_group, lookup_join
 from tickerloom.workspace import materialize, materialize_packed
 
 CONTENT, BOILERPLATE = 0, 1
@@ -156,19 +156,17 @@ class LabellerTrainer:
             "doc_id", "at", F.length("line").alias("size"), F.xxhash64("line").alias("line")
         )
 
-        def recurring(among: DataFrame, n_documents: int) -> DataFrame:
+        def with_holders(among: DataFrame, at_least: int, how: str) -> DataFrame:
             holders = among.groupBy("line").agg(F.count_distinct("doc_id").alias("n"))
-            return holders.where(F.col("n") >= n_documents).hint("merge")
+            recurring = materialize_packed(holders.where(F.col("n") >= at_least))
+            return lookup_join(lines, recurring, ["line"], how, spread_by=["doc_id", "at"])
 
         own_less_shared = F.sum(F.when(F.isnull("n"), 1).otherwise(-1) * F.col("size"))
-        originals = (
-            lines.join(recurring(lines, 2), "line", "left")
-            .groupBy("doc_id")
-            .agg(own_less_shared.alias("balance"))
-            .where(F.col("balance") > 0)
-        )
-        stock = recurring(lines.join(originals, "doc_id", "left_semi"), self.stock_documents)
-        marked = lines.join(stock, "line").groupBy("doc_id").agg(F.collect_set("at").alias("stock"))
+        counted = with_holders(lines, 2, "left")
+        balances = counted.groupBy("doc_id").agg(own_less_shared.alias("own"))
+        of_originals = lines.join(balances.where(F.col("own") > 0), "doc_id", "left_semi")
+        stock = with_holders(of_originals, self.stock_documents, "inner")
+        marked = stock.groupBy("doc_id").agg(F.collect_set("at").alias("stock"))
         is_content = F.transform(
             F.split("text", "\n"),
             lambda _, at: (F.col("label") == 1) & ~F.array_contains("stock", at).eqNullSafe(True),
