@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, bars_of, day, setting, table
+from tests.support import assert_rows, bars_of, day, plan_of, setting, table
 from tickerloom.errors import BadKeyError, MissingColumnsError
 from tickerloom.operators import indicators, news_features
 from tickerloom.operators.sentiment import Lexicon
@@ -55,7 +55,7 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(spark, stored):
     assert_rows(stored.read(), expected)
     assert stored.read(day(31)).inputFiles() == february and "2024-02" in february[0]
     unused = [path.rpartition("/")[2] for path in stored.superseded()]
-    assert unused == ["period=2024-01", "000000000001.json"]
+    assert unused == ["period=2024-01-01", "000000000001.json"]
     assert_rows(before, [("A", day(0), 1), ("B", day(0), 2), ("A", day(40), 3)])
 
 
@@ -75,6 +75,32 @@ def test_a_one_row_upsert_rewrites_only_its_date(spark, tmp_path, monkeypatch, b
     assert_rows(store.read(), [(*key, value) for key, value in rows.items()])
 
 
+@pytest.mark.parametrize("period, n_folders", [("day", 3), ("month", 2), ("year", 1)])
+def test_a_read_is_a_plain_scan_of_the_current_folders(spark, tmp_path, period, n_folders):
+    store = Values(spark, tmp_path, period)
+    store.upsert(values(spark, ("A", day(0), 1), ("A", day(1), 2), ("A", day(40), 3)))
+    store.upsert(values(spark, ("A", day(1), 4)))
+    files = store.read().inputFiles()
+    assert len(files) == n_folders and "Filter " not in plan_of(store.read())
+    assert_rows(spark.read.parquet(*files), [("A", day(0), 1), ("A", day(1), 4), ("A", day(40), 3)])
+    for one_date in (store.read(day(1), day(1)), store.read_dates([day(1), day(700)])):
+        assert len(one_date.inputFiles()) == 1
+        assert_rows(one_date, [("A", day(1), 4)])
+
+
+@pytest.mark.parametrize("period", ["day", "month"])
+def test_rewriting_dates_deletes_rows_and_folders_but_no_others(spark, tmp_path, period):
+    store = Values(spark, tmp_path, period)
+    rows = [(t, day(i), i) for t in "AB" for i in (0, 1, 70)]
+    store.upsert(values(spark, *rows, ("A", day(40), 9)))
+    store.rewrite_dates([day(0), day(40)], lambda stored: stored.where("ticker = 'B'"))
+    assert_rows(store.read(), rows[1:])
+    assert not store.read(day(31), day(59)).inputFiles()
+    with pytest.raises(ValueError, match="outside the dates"):
+        store.rewrite_dates([day(0)], lambda stored: stored.withColumn("date", F.lit(day(70))))
+    assert_rows(store.read(), rows[1:])
+
+
 def test_repeating_the_feature_job_later_changes_nothing(spark, tiny_dir, tmp_path):
     first = news.upsert_news_features(spark, tiny_dir, output=tmp_path)
     again = news.upsert_news_features(spark, tiny_dir, run_time="2024-12-01", output=tmp_path)
@@ -103,7 +129,7 @@ def test_a_large_period_is_written_by_several_tasks(spark, tmp_path):
 
 def test_a_table_keeps_the_period_it_was_created_with(spark, tmp_path):
     Values(spark, tmp_path, period="day").upsert(values(spark, ("A", day(0), 1), ("A", day(1), 2)))
-    reopened = Values(spark, tmp_path)
+    reopened = Values(spark, tmp_path, period="month")
     reopened.upsert(values(spark, ("A", day(1), 3)))
     assert_rows(reopened.read(), [("A", day(0), 1), ("A", day(1), 3)])
     assert len(reopened.read(day(1), day(1)).inputFiles()) == 1
@@ -232,7 +258,8 @@ def test_refreshed_indicators_equal_a_rebuild(spark, tmp_path):
 def test_a_refresh_opens_old_months_only_for_tickers_that_need_them(spark, tmp_path, monkeypatch):
     closes = [10.0 + i * i % 7 for i in range(120)]
     bars = bars_of(spark, {"A": closes, "B": [None if i % 9 == 0 else 5.0 + i for i in range(120)]})
-    history, stored = PriceStore(spark, tmp_path / "bars"), IndicatorStore(spark, tmp_path / "ta")
+    history = PriceStore(spark, tmp_path / "bars", "month")
+    stored = IndicatorStore(spark, tmp_path / "ta", "month")
     history.load(bars, "database")
     stored.rebuild(history.read(end=day(118)))
     read, opened = history.read, []

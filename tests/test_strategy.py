@@ -222,9 +222,11 @@ def test_the_nightly_run_covers_the_new_dates_and_can_be_repeated(spark, data_di
 
     stored = SignalStore(spark, tmp_path / "signals").read()
     assert given.subtract(stored).isEmpty() and stored.count() == given.count() + len(picked)
+    written = set(tmp_path.rglob("*.parquet"))
     assert_rows(
         models.end_of_day_signals(spark, data_dir, settings=SAPLINGS, output=tmp_path), first
     )
+    assert set(tmp_path.rglob("*.parquet")) == written
     assert_rows(SignalStore(spark, tmp_path / "signals").read(), stored)
 
 

@@ -1,7 +1,7 @@
-"""Upserts by key on plain Parquet.
+"""Upserts by key on plain Parquet, with a folder per date.
 
 An upsert joins the batch with the stored dates that it touches and writes those dates anew, into
-a fresh folder. One small manifest then names the current write of every date. Nothing stored is
+fresh folders. One small file then points from every date to its current folder. Nothing stored is
 overwritten, so a run that stops at any point leaves the table as it was, and running readers are
 not disturbed. A table takes one writer at a time.
 """
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.errors import BadKeyError
-from tickerloom.functions.times import Day, as_date, within
+from tickerloom.functions.times import Day, among, as_date, within
 from tickerloom.operators.partitioning import BROADCAST_BYTES, row_bytes
 from tickerloom.schemas import require_columns
 from tickerloom.storage import Location
-from tickerloom.workspace import materialized_for_now, small_table
+from tickerloom.workspace import materialized_for_now, scanned_bytes, small_table, split_bytes
 
 # Both take structs of a key's stored and incoming values. A merge gives the columns that are not
 # simply the incoming ones, and a condition says whether the row is to change at all.
@@ -31,42 +31,53 @@ Condition = Callable[[Column, Column], Column]
 Marks = Mapping[str, int | str]
 # How much of an ISO date names a period.
 _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
-# Stands for the date of a row with a null in its key.
+# Stands for the period of a row with a null in its key.
 _NO_KEY = "none"
 
 
+def is_different(stored: Column, incoming: Column) -> Column:
+    """The ``Condition`` that any value has changed."""
+    return stored != incoming
+
+
 @dataclass
 class _Manifest:
     period: str
     version: int = 0
-    writes: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
 
-    def folder(self, day: str) -> str:
-        return f"{self.writes[day]}/period={day[: _PERIOD_LENGTHS[self.period]]}"
+    def period_of(self, day: Day) -> str:
+        return str(as_date(day))[: _PERIOD_LENGTHS[self.period]]
 
 
 class _Staged(NamedTuple):
-    """A checked batch, its dates, their stored rows if any, and whether its keys are few."""
+    """A checked batch, its periods, their stored rows if any, and whether its keys are few."""
 
     rows: DataFrame
-    days: set[str]
+    periods: set[str]
     stored: DataFrame | None
     is_small: bool
 
+    @property
+    def fits_one_task(self) -> bool:
+        stored_bytes = 0 if self.stored is None else scanned_bytes(self.stored)
+        return self.is_small and stored_bytes <= split_bytes(self.rows.sparkSession)
+
 
 class KeyedTable:
     """A stored table with one row per ``key``; subclasses declare ``schema`` and ``key``.
 
-    ``period`` says which dates of a write share their files: those of a ``year``, a ``month`` or,
-    for very large tables, a ``day``. A key must determine its ``date_column``.
+    ``period`` says what a folder holds, and so what is read or rewritten together: a ``day`` or,
+    where days would make tiny files, a ``month`` or a ``year``. A key must determine its
+    ``date_column``.
     """
 
     schema: str
     key: Sequence[str]
     date_column = "date"
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, path: str, period: str = "day"):
         if period not in _PERIOD_LENGTHS:
             raise ValueError(f"unknown period {period!r}; use one of {list(_PERIOD_LENGTHS)}")
         self.spark = spark
@@ -77,15 +88,21 @@ class KeyedTable:
         self._casts = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._fields]
 
     def read(self, start: Day | None = None, end: Day | None = None) -> DataFrame:
-        """The rows as stored now. With date bounds, the other periods are not even listed."""
+        """The rows as stored now. With date bounds, the other folders are not even listed."""
         manifest = self._manifest()
-        days = [
-            day
-            for day in manifest.writes
-            if (start is None or day >= str(as_date(start)))
-            and (end is None or day <= str(as_date(end)))
+        periods = [
+            period
+            for period in manifest.folders
+            if (start is None or period >= manifest.period_of(start))
+            and (end is None or period <= manifest.period_of(end))
         ]
-        return self._read_days(manifest, days)
+        return self._read(manifest, periods).where(within(self._day(), start, end))
+
+    def read_dates(self, days: Collection[Day]) -> DataFrame:
+        """The rows of just these dates."""
+        manifest = self._manifest()
+        rows = self._read(manifest, set(map(manifest.period_of, days)))
+        return rows.where(among(self._day(), days))
 
     def upsert(
         self,
@@ -97,14 +114,14 @@ class KeyedTable:
     ) -> None:
         """Insert new keys, and replace or ``merge`` stored ones. Refuses null or repeated keys.
 
-        Stored rows that fail ``only_if`` stay as they are, and a date without any change is not
+        Stored rows that fail ``only_if`` stay as they are, and a folder without any change is not
         rewritten. ``marks`` record progress, such as a batch number, in the same step as the rows.
         A batch that is ``known_unique``, like an aggregate by key, is spared a shuffle of its keys.
         """
         manifest = self._manifest()
-        if known_unique and not manifest.writes:
+        if known_unique and not manifest.folders:
             # With nothing to check or merge, a first load is read once and needs no checkpoint.
-            self._commit(manifest, self._typed(batch), None, marks)
+            self._commit(manifest, self._typed(batch), (), marks)
             return
         with ExitStack() as cleanup:
             staged = cleanup.enter_context(self._staged(batch, manifest, known_unique))
@@ -115,17 +132,34 @@ class KeyedTable:
             if staged.stored is not None:
                 touched, untouched = self._split(staged)
                 rows = self._merged(touched, rows, merge).unionByName(untouched)
-            self._commit(manifest, rows, staged.days, marks)
+            if staged.periods or marks:
+                self._commit(manifest, rows, staged.periods, marks, staged.fits_one_task)
+
+    def rewrite_dates(
+        self,
+        days: Collection[Day],
+        change: Callable[[DataFrame], DataFrame],
+        marks: Marks | None = None,
+    ) -> None:
+        """Store what ``change`` makes of the rows of these dates, which is how rows are deleted.
+
+        Its result must keep to these dates and have sound keys.
+        """
+        manifest, is_meant = self._manifest(), among(self._day(), days)
+        periods = set(map(manifest.period_of, days))
+        stored = self._read(manifest, periods)
+        rows = self._typed(change(stored.where(is_meant))).union(stored.where(~is_meant))
+        self._commit(manifest, rows, periods, marks)
 
     def replace_dates(self, batch: DataFrame, known_unique: bool = False) -> None:
         """Store the batch in place of all rows of the dates that occur in it."""
         manifest = self._manifest()
-        with self._staged(batch, manifest, known_unique) as (rows, days, stored, _):
-            if stored is not None:
+        with self._staged(batch, manifest, known_unique) as (rows, periods, stored, _):
+            if stored is not None and manifest.period != "day":
                 one_row_per_date = F.broadcast(rows.select(self.date_column).distinct())
                 kept = stored.join(one_row_per_date, self.date_column, "left_anti")
                 rows = rows.unionByName(kept)
-            self._commit(manifest, rows, days, None)
+            self._commit(manifest, rows, periods, None)
 
     def marks(self) -> Marks:
         """The progress that earlier upserts have recorded."""
@@ -137,14 +171,13 @@ class KeyedTable:
         Call it while no writer is running, since an unfinished write is listed too.
         """
         writes = [name for name in self._root.names() if name.startswith("write-")]
-        written = {folder for write in writes for folder in self._folders_of(write)}
-        manifest = self._manifest()
-        unused = sorted(written.difference(map(manifest.folder, manifest.writes)))
+        written = {folder for write in writes for folder in self._folders_of(write).values()}
+        unused = sorted(written.difference(self._manifest().folders.values()))
         return [str(self._root / name) for name in (*unused, *self._manifest_names()[:-1])]
 
-    def _folders_of(self, write: str) -> list[str]:
-        names = (self._root / write).names()
-        return [f"{write}/{name}" for name in names if name.startswith("period=")]
+    def _folders_of(self, write: str) -> dict[str, str]:
+        names = [name for name in (self._root / write).names() if name.startswith("period=")]
+        return {name.removeprefix("period="): f"{write}/{name}" for name in names}
 
     def _manifest_names(self) -> list[str]:
         names = (self._root / "manifests").names()
@@ -156,43 +189,36 @@ class KeyedTable:
             return _Manifest(self._period)
         return _Manifest(**json.loads((self._root / names[-1]).read_text()))
 
-    def _day_of_row(self) -> Column:
-        day = F.col(self.date_column).cast("date").cast("string")
+    def _day(self) -> Column:
+        return F.col(self.date_column).cast("date")
+
+    def _period_of_row(self, manifest: _Manifest) -> Column:
+        period = self._day().cast("string").substr(1, _PERIOD_LENGTHS[manifest.period])
         lacks_key = F.greatest(*map(F.isnull, (*self.key, self.date_column)))
-        return F.when(lacks_key, _NO_KEY).otherwise(day).alias("day")
+        return F.when(lacks_key, _NO_KEY).otherwise(period).alias("period")
 
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        schema, root = f"{self.schema}, _write string", self._root.pattern
+    def _read(self, manifest: _Manifest, periods: Collection[str]) -> DataFrame:
+        folders = [manifest.folders[one] for one in sorted(periods) if one in manifest.folders]
         if not folders:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*[f"{root}/{folder}" for folder in sorted(folders)])
-
-    def _read_days(self, manifest: _Manifest, days: Collection[str]) -> DataFrame:
-        """The current rows of some dates. Their files may also hold dates written anew since."""
-        rows = self._read_folders({manifest.folder(day) for day in days})
-        if days:
-            day = f"CAST({self.date_column} AS date)"
-            current = ", ".join(f"'{one}{manifest.writes[one]}'" for one in days)
-            in_bounds = within(F.expr(day), min(days), max(days))
-            rows = rows.where(in_bounds & F.expr(f"concat({day}, _write) IN ({current})"))
-        return rows.drop("_write")
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        root = self._root.pattern
+        return reader.parquet(*[f"{root}/{folder}" for folder in folders])
 
     @contextmanager
     def _staged(self, batch: DataFrame, manifest: _Manifest, unique: bool) -> Iterator[_Staged]:
         """The batch, computed once, provided that its keys are sound."""
         with materialized_for_now(self._typed(batch)) as rows:
-            keys = rows.select(*self.key, self._day_of_row())
+            keys = rows.select(*self.key, self._period_of_row(manifest))
             if not unique:
                 keys = keys.groupBy(keys.columns).count()
             most_copies = F.lit(1) if unique else F.max("count")
-            found = keys.groupBy("day").agg(most_copies, F.sum(row_bytes(*self.key))).collect()
-            if any(day == _NO_KEY or copies > 1 for day, copies, _ in found):
+            found = keys.groupBy("period").agg(most_copies, F.sum(row_bytes(*self.key))).collect()
+            if any(period == _NO_KEY or copies > 1 for period, copies, _ in found):
                 raise self._refusal()
-            days = {day for day, _, _ in found}
-            known = days & manifest.writes.keys()
-            stored = self._read_days(manifest, known) if known else None
-            yield _Staged(rows, days, stored, sum(size for *_, size in found) <= BROADCAST_BYTES)
+            periods = {period for period, _, _ in found}
+            stored = self._read(manifest, periods) if periods & manifest.folders.keys() else None
+            yield _Staged(rows, periods, stored, sum(n for *_, n in found) <= BROADCAST_BYTES)
 
     def _split(self, staged: _Staged) -> tuple[DataFrame, DataFrame]:
         """The stored rows that have to meet the batch, and those that are just carried over."""
@@ -230,26 +256,32 @@ class KeyedTable:
         return self._typed(rows.select(*self.key, "_row.*"))
 
     def _commit(
-        self, manifest: _Manifest, rows: DataFrame, days: set[str] | None, marks: Marks | None
+        self,
+        manifest: _Manifest,
+        rows: DataFrame,
+        replaced: Collection[str],
+        marks: Marks | None,
+        is_small: bool = False,
     ) -> None:
-        """Make ``rows`` the content of their dates, which are read back unless given."""
+        """Put ``rows`` in place of the ``replaced`` periods, or in periods that are new."""
         write = f"write-{uuid.uuid4().hex[:12]}"
-        period = self._day_of_row().substr(1, _PERIOD_LENGTHS[manifest.period])
-        # Rebalancing splits a large period over tasks, and gathers a small one in one file.
-        laid_out = (
-            rows.withColumn("period", period)
-            .hint("rebalance", "period")
-            .sortWithinPartitions("period", self.date_column, *self.key)
-            .withColumn("_write", F.lit(write))
-        )
+        labelled = rows.select("*", self._period_of_row(manifest))
+        if is_small:
+            # The time then goes into creating files, which rebalancing would leave to one task.
+            dealt = labelled.repartition(self.spark.sparkContext.defaultParallelism, "period")
+        else:
+            # Rebalancing splits a large period over tasks, and gathers a small one in one file.
+            dealt = labelled.hint("rebalance", "period")
+        laid_out = dealt.sortWithinPartitions("period", self.date_column, *self.key)
         laid_out.write.partitionBy("period").parquet(str(self._root / write))
-        if days is None:
-            written = self._read_folders(self._folders_of(write))
-            days = {day for (day,) in written.select(self._day_of_row()).distinct().collect()}
-        if _NO_KEY in days:
+        written = self._folders_of(write)
+        kept = {one: folder for one, folder in manifest.folders.items() if one not in replaced}
+        if _NO_KEY in written:
             raise self._refusal()
+        if strays := sorted(written.keys() & kept.keys()):
+            raise ValueError(f"rows for {self._root} lie outside the dates given: {strays}")
         manifest.version += 1
-        manifest.writes.update(dict.fromkeys(days, write))
+        manifest.folders = kept | written
         manifest.marks.update(marks or {})
         target = self._root / f"manifests/{manifest.version:012d}.json"
         target.create_text(json.dumps(asdict(manifest), indent=1, sort_keys=True))

@@ -26,7 +26,7 @@ from tickerloom.schemas import (
     TABLES,
 )
 from tickerloom.settings import MARKET_CLOSE, STRATEGY, Periods
-from tickerloom.sinks.keyed_table import KeyedTable, Marks
+from tickerloom.sinks.keyed_table import KeyedTable, Marks, is_different
 from tickerloom.workspace import materialize
 
 TONE_FEATURES = ("sent_mean", "sent_pos_ratio", "sent_std")
@@ -38,6 +38,20 @@ def _any_differs(left: Column, right: Column, names: Sequence[str]) -> Column:
     return reduce(or_, (differs(left[name], right[name]) for name in names))
 
 
+def _changed(stored: DataFrame, revised: DataFrame, how: str) -> DataFrame:
+    """The ticker-days whose features differ, with those as the structs ``old`` and ``new``."""
+    sides = [
+        daily.select(*BAR_KEY, F.struct(*NEWS_FEATURES).alias(age))
+        for daily, age in ((stored, "old"), (revised, "new"))
+    ]
+    is_changed = _any_differs(F.col("old"), F.col("new"), NEWS_FEATURES)
+    return materialize(join_ticker_days(*sides, how).where(is_changed))
+
+
+def _stamped(changed: DataFrame, run_time: datetime | str) -> DataFrame:
+    return changed.select(*BAR_KEY, "new.*", wall_clock(run_time).alias("updated_at"))
+
+
 class NewsFeatureStore(KeyedTable):
     """Daily news features, with the time at which each row last changed."""
 
@@ -54,6 +68,22 @@ class NewsFeatureStore(KeyedTable):
             stamped, only_if=lambda old, new: _any_differs(old, new, NEWS_FEATURES), marks=marks
         )
 
+    def revise(self, touched: DataFrame, daily: DataFrame, run_time: datetime | str) -> DataFrame:
+        """Make ``daily`` the features of the ``touched`` ticker-days; those that it lacks go.
+
+        Returns those of them whose ``change`` is ``added``, ``removed`` or ``changed``.
+        """
+        dates = [day for (day,) in touched.select("date").distinct().collect()]
+        stored = join_ticker_days(self.read_dates(dates), touched, "left_semi")
+        changed, old, new = _changed(stored, daily, "full"), F.col("old"), F.col("new")
+        stamped = _stamped(changed.where(new.isNotNull()), run_time)
+        if dates := [day for (day,) in changed.select("date").distinct().collect()]:
+            self.rewrite_dates(
+                dates, lambda rows: join_ticker_days(rows, changed, "left_anti").union(stamped)
+            )
+        change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+        return changed.select(*BAR_KEY, change.alias("change"))
+
     def rescore(
         self,
         articles: DataFrame,
@@ -66,15 +96,8 @@ class NewsFeatureStore(KeyedTable):
         Returns the ones whose tone moved, with the ``old_`` and ``new_`` values.
         """
         revised = news_features.daily_features(articles, lexicon, market_close)
-        old, new = F.col("old"), F.col("new")
-        sides = [
-            daily.select(*BAR_KEY, F.struct(*NEWS_FEATURES).alias(age))
-            for daily, age in ((self.read(), "old"), (revised, "new"))
-        ]
-        compared = join_ticker_days(*sides, "inner")
-        changed = materialize(compared.where(_any_differs(old, new, NEWS_FEATURES)))
-        stamped = changed.select(*BAR_KEY, "new.*", wall_clock(run_time).alias("updated_at"))
-        self.upsert(stamped, known_unique=True)
+        changed, old, new = _changed(self.read(), revised, "inner"), F.col("old"), F.col("new")
+        self.upsert(_stamped(changed, run_time), known_unique=True)
         both = [F.col(age)[n].alias(f"{age}_{n}") for n in TONE_FEATURES for age in ("old", "new")]
         return changed.where(_any_differs(old, new, TONE_FEATURES)).select(*BAR_KEY, *both)
 
@@ -92,14 +115,15 @@ class SignalStore(KeyedTable):
         strategy: str = STRATEGY,
         marks: Marks | None = None,
     ) -> None:
-        """Upsert the picks. Earlier picks that were not chosen again stay."""
+        """Upsert the picks that differ. Earlier picks that were not chosen again stay."""
         added = {"strategy": F.lit(strategy), "created_at": wall_clock(run_time)}
         if "model_id" not in buy_lists.columns:
             added["model_id"] = F.lit(None)
         self.upsert(
             buy_lists.withColumns(added),
             lambda stored, incoming: {"created_at": stored["created_at"]},
-            marks=marks,
+            lambda *both: is_different(*(one.dropFields("created_at") for one in both)),
+            marks,
         )
 
     def picks(self, day: Day, strategy: str = STRATEGY) -> DataFrame:
@@ -130,7 +154,11 @@ class PriceStore(KeyedTable):
 
     def load(self, bars: DataFrame, source: str) -> None:
         """Store bars in place of earlier ones; rows of one ticker and date must be copies."""
-        self.upsert(unique_bars(bars).withColumn("source", F.lit(source)), known_unique=True)
+        rows = unique_bars(bars).withColumn("source", F.lit(source))
+        self.upsert(rows, only_if=is_different, marks={f"loaded {source}": 1}, known_unique=True)
+
+    def has_loaded(self, source: str) -> bool:
+        return f"loaded {source}" in self.marks()
 
     def merge_feed(self, fetched: DataFrame, quarantine: Quarantine) -> DataFrame:
         """Store the accepted bars in place of earlier ones, and quarantine all other rows.
@@ -139,8 +167,11 @@ class PriceStore(KeyedTable):
         """
         checked = materialize(feed.validate(fetched))
         accepted = checked.where(F.col("problem").isNull())
-        quarantine.upsert(checked.where(F.col("problem").isNotNull()), known_unique=True)
-        self.upsert(accepted.withColumn("source", F.lit("feed")), known_unique=True)
+        for store, rows in (
+            (quarantine, checked.where(F.col("problem").isNotNull())),
+            (self, accepted.withColumn("source", F.lit("feed"))),
+        ):
+            store.upsert(rows, only_if=is_different, known_unique=True)
         return accepted
 
 

@@ -57,6 +57,11 @@ def split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain read."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def _checkpoint_of(stored: DataFrame) -> Location:
     folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
     return Location(stored.sparkSession, folder)
