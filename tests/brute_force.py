@@ -238,10 +238,12 @@ def best_logit(x, y):
     return beta[:-1], beta[-1]
 
 
-def exact_svm_margins(x, y, unseen, gamma, cost=2.0):
+def exact_svm_margins(x, y, unseen, gamma, cost=2.0, degree=None):
     """The margins of ``unseen`` under the full-kernel machine, by ascent on pairs of weights."""
 
     def kernel(left):
+        if degree:
+            return (gamma * left @ x.T) ** degree
         return np.exp(-gamma * ((left[:, None] - x[None]) ** 2).sum(axis=2))
 
     gram, signs, limits = kernel(x), 2.0 * y - 1, cost * len(y) / (2 * np.bincount(y)[y])
@@ -252,7 +254,7 @@ def exact_svm_margins(x, y, unseen, gamma, cost=2.0):
         down = np.argmin(np.where(weights > low, slopes, np.inf))
         if slopes[up] - slopes[down] < 1e-3:
             return kernel(unseen) @ weights
-        best = (slopes[up] - slopes[down]) / (2 - 2 * gram[up, down])
+        best = (slopes[up] - slopes[down]) / (gram[up, up] + gram[down, down] - 2 * gram[up, down])
         step = min(best, high[up] - weights[up], weights[down] - low[down])
         weights[[up, down]] += step, -step
         slopes -= step * (gram[up] - gram[down])
@@ -284,3 +286,10 @@ def held_portfolios(signals, bars):
                 cash = 0 if held else wealth
             if when >= min(own):
                 yield strategy, when, bought, sold, wealth
+
+
+def change_of(old, new):
+    """What became of a ticker-day's features; None stands for none."""
+    if old is None or new is None:
+        return "added" if old is None else "removed"
+    return "same" if np.allclose(old, new, rtol=0, atol=1e-9) else "changed"

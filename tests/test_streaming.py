@@ -1,5 +1,6 @@
 """Whatever the batches, order or stops, a drained stream equals its batch job."""
 
+import os
 import random
 import shutil
 from datetime import datetime
@@ -92,6 +93,31 @@ def test_files_landing_in_a_tree_are_loaded_once(spark, tmp_path):
     assert sorted(folder.name for folder in out.iterdir()) == ["batch=0", "batch=1"]
 
 
+def test_a_tick_reads_no_old_articles_and_still_finds_late_hidden_and_empty_files(spark, tmp_path):
+    folder_map = table(spark, "folder_map", odd_archive.FOLDERS)
+    root, out = tmp_path / "root", tmp_path / "out [1]"
+
+    def tick_with_spoiled(*kinds):
+        stored = [file for kind in kinds for file in out.glob(f"*/kind={kind}/*.parquet")]
+        contents = {file: file.read_bytes() for file in stored}
+        write_tree(out, dict.fromkeys(contents, b"spoiled for the test"))
+        news.load_new_files(root, folder_map, out, ingest_date=odd_archive.INGESTED)
+        write_tree(out, contents)
+
+    late = ["data/acme/void.csv", "data/_quiet/.old/_2023/.b.csv", "data/acme/score.csv"]
+    write_tree(root, {path: one for path, one in odd_archive.FILES.items() if path not in late})
+    tick_with_spoiled()
+    for path in late:
+        write_tree(root, {path: odd_archive.FILES[path]})
+        os.utime(root / path, (0, 0))
+        tick_with_spoiled("article", "reject")
+    tick_with_spoiled("article", "reject", "file")
+    stored = landing.read_news(spark, out)
+    assert_rows(stored.articles, odd_archive.ARTICLES)
+    assert_rows(stored.rejects, odd_archive.REJECTS)
+    assert len(list(out.iterdir())) == 4
+
+
 def test_signals_survive_a_lexicon_that_outgrows_the_plan_and_shrinks(spark, tables, tmp_path):
     inbox = Inbox(tables, "news_articles", tmp_path)
     for inline_terms in (1_000, 0, 1_000):

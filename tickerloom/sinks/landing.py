@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.sources import news_archive
@@ -20,19 +20,19 @@ class NewsTables(NamedTuple):
     paths: DataFrame
 
 
-def _is_first_row() -> Column:
-    return F.col("row_no").isNull() | (F.col("row_no") == 1)
-
-
 def by_kind(unpacked: DataFrame) -> DataFrame:
     """The rows of ``news_archive.unpack`` worth storing, with ``kind`` article or reject.
 
-    So that every file leaves a trace, its first row is kept in any case, if need be as ``other``.
+    Every file also gets one row of the kind ``file``, so that it is known without its articles.
     """
     is_reject, is_article = news_archive.is_reject(), news_archive.is_article()
-    kind = F.when(is_reject, "reject").when(is_article, "article").otherwise("other")
-    kept = unpacked.where(is_article | _is_first_row())
-    return kept.select("status", *news_archive.ARTICLE_COLUMNS, kind.alias("kind"))
+    kinds = F.array(
+        F.when(is_reject, "reject").when(is_article, "article"),
+        F.when(F.col("row_no").isNull() | (F.col("row_no") == 1), "file"),
+    )
+    texts = {name: F.when(F.col("kind") == "article", F.col(name)) for name in ("title", "body")}
+    rows = unpacked.select("status", *news_archive.ARTICLE_COLUMNS, F.explode(kinds).alias("kind"))
+    return rows.dropna(subset="kind").withColumns(texts)
 
 
 def write_news(unpacked: DataFrame, path: str) -> NewsTables:
@@ -47,7 +47,7 @@ def read_news(spark: SparkSession, path: str) -> NewsTables:
     return NewsTables(
         news_archive.articles(stored.where(F.col("kind") == "article")),
         news_archive.rejects(stored.where(F.col("kind") == "reject")),
-        stored.where(_is_first_row()).select("path"),
+        stored.where(F.col("kind") == "file").select("path"),
     )
 
 

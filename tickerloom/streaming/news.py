@@ -12,7 +12,7 @@ from tickerloom.schemas import BAR_KEY, BAR_KEY_DDL, NEWS_FEATURES_DDL
 from tickerloom.settings import MARKET_CLOSE
 from tickerloom.sinks import landing
 from tickerloom.sinks.keyed_table import KeyedTable
-from tickerloom.sources import news_archive
+from tickerloom.sources import discovery, news_archive, news_pieces
 from tickerloom.sources.trees import Tree
 from tickerloom.storage import Location
 from tickerloom.streaming import running
@@ -56,18 +56,28 @@ def load_files(
 def load_new_files(root: str, folder_map: DataFrame, path: str, **reading) -> None:
     """Like ``load_files``, for the files in a folder tree that the table at ``path`` lacks.
 
-    The table itself records what has been loaded, so this can be stopped and repeated at will.
-    ``reading`` are the options of ``news_archive.unpack``.
+    Each load stores its files' paths and their folders' digests together with the articles, so this
+    can be stopped and repeated at will, and never reads an article again. ``reading`` are the
+    options of ``news_archive.unpack``. For files that change or go, see ``ArchiveMirror``.
     """
     spark = folder_map.sparkSession
     tree, table = Tree(spark, root), Location(spark, path)
     files = news_archive.list_tree(tree, folder_map)
+
+    def stored(kind: str, schema: str) -> DataFrame:
+        reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{table.pattern}/batch=*/kind={kind}")
+
     if n_loads := sum(name.startswith("batch=") for name in table.names()):
-        files = files.join(landing.read_news(spark, path).paths, "path", "left_anti")
+        digests = stored("folder", "path string, digest bigint")
+        files = discovery.unseen(files, digests, stored("file", "path string"))
     with materialized_for_now(files) as new_files:
         if not new_files.isEmpty():
-            unpacked = news_archive.unpack(tree.read(new_files), folder_map, **reading)
-            running.write_once(landing.by_kind(unpacked), table / f"batch={n_loads}", "kind")
+            contents = news_pieces.read_files(tree, new_files)
+            rows = landing.by_kind(news_archive.unpack(contents, folder_map, **reading))
+            folders = discovery.folder_digests(new_files).withColumn("kind", F.lit("folder"))
+            both = rows.unionByName(folders, allowMissingColumns=True)
+            running.write_once(both, table / f"batch={n_loads}", "kind")
 
 
 def watch_tree(
