@@ -1,6 +1,4 @@
-"""A task's share of the smoothed hinge loss and its derivatives."""
-
-from collections.abc import Iterator
+"""A batch's share of the smoothed hinge loss and its derivatives."""
 
 import numpy as np
 import pyarrow as pa
@@ -9,44 +7,28 @@ from tickerloom.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SUMS_DDL = ", ".join(f"{n} array<double>" for n in ("losses", "excess", "gradient", "hessian"))
-
 
 def hinge_sums(
-    batches: Iterator[pa.RecordBatch], points: np.ndarray, width: float
-) -> Iterator[pa.RecordBatch]:
-    """One row of sums over examples with ``features``, a 0/1 ``label`` and a ``weight``.
+    batch: pa.RecordBatch, points: np.ndarray, width: float, without_part: int
+) -> np.ndarray:
+    """Sums over examples with ``features``, a 0/1 ``label``, a ``weight`` and a ``part``.
 
-    The hinge's corner is rounded over about ``width``. The loss is taken at every row of ``points``
-    (weights, then the intercept), and its derivatives at the first. ``excess`` is by how much the
-    true hinge lies above the dual bound that the rounded one gives there.
+    The hinge's corner is rounded over about ``width``. First come the losses at every row of
+    ``points`` (weights, then the intercept). Then, for the first point, come the excess of the true
+    hinge over the dual bound that the rounded one gives, the gradient and the Hessian.
     """
-
-    def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-        signs, weights = 2 * batch["label"].to_numpy() - 1, batch["weight"].to_numpy()
-        signed = np.c_[values, np.ones(len(batch))] * signs[:, None]
-        slacks = 1 - points @ signed.T
-        pull = (1 + np.tanh(slacks[0] / (2 * width))) / 2
-        curvature = weights * pull * (1 - pull) / width
-        curved = signed[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
-        sums = {
-            "losses": width * np.logaddexp(0, slacks / width) @ weights,
-            "excess": (np.maximum(slacks[:1], 0) - pull * slacks[:1]) @ weights,
-            "gradient": -(weights * pull) @ signed,
-            "hessian": (curved.T @ curved).ravel(),
-        }
-        return pa.record_batch({name: [value] for name, value in sums.items()})
-
-    return added_up(map(of_batch, filter(len, batches)))
-
-
-def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of equally long arrays, summed element by element into one row."""
-    totals = {}
-    for batch in filter(len, batches):
-        for name, column in zip(batch.column_names, batch.columns):
-            rows = column.flatten().to_numpy().reshape(len(batch), -1)
-            totals[name] = totals.get(name, 0) + rows.sum(axis=0)
-    if totals:
-        yield pa.record_batch({name: [total] for name, total in totals.items()})
+    values = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+    signs = 2 * batch["label"].to_numpy() - 1
+    weights = batch["weight"].to_numpy() * (batch["part"].to_numpy() != without_part)
+    slacks = 1 - (points[:, :-1] @ values.T + points[:, -1:]) * signs
+    pull = (1 + np.tanh(slacks[0] / (2 * width))) / 2
+    slopes, curvature = -weights * pull * signs, weights * pull * (1 - pull) / width
+    near = np.flatnonzero(curvature)
+    curved = np.c_[values[near], np.ones(len(near))] * np.sqrt(curvature[near, None])
+    return np.r_[
+        width * np.logaddexp(0, slacks / width) @ weights,
+        (np.maximum(slacks[0], 0) - pull * slacks[0]) @ weights,
+        slopes @ values,
+        slopes.sum(),
+        (curved.T @ curved).ravel(),
+    ]

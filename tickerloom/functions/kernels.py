@@ -1,4 +1,8 @@
-"""Kernel values against a fixed set of landmark rows, computed per Arrow batch inside tasks."""
+"""Maps of rows under which a kernel is a dot product, computed per Arrow batch inside tasks."""
+
+from collections import Counter
+from collections.abc import Callable
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +15,8 @@ ship_with_tasks(__name__)
 
 POLYNOMIAL_DEGREE = 3
 
+Embedding = Callable[[np.ndarray], np.ndarray]
+
 
 def kernel_matrix(rows: np.ndarray, landmarks: np.ndarray, kernel: str, gamma: float) -> np.ndarray:
     """The ``rbf``, ``poly``, ``sigmoid`` or ``linear`` kernel of each row with each landmark."""
@@ -23,15 +29,45 @@ def kernel_matrix(rows: np.ndarray, landmarks: np.ndarray, kernel: str, gamma: f
     return np.tanh(gamma * products) if kernel == "sigmoid" else products
 
 
-def kernel_projection(
-    values: Column, landmarks: np.ndarray, kernel: str, gamma: float, onto: np.ndarray
+def landmark_embedding(
+    landmarks: np.ndarray, kernel: str, gamma: float, rank_cutoff: float
+) -> Embedding:
+    """Coordinates in the span of the landmarks, without its directions below the cutoff."""
+    strengths, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks, kernel, gamma))
+    strengths = np.maximum(strengths, np.finfo(float).eps)
+    kept = strengths >= rank_cutoff * strengths.max()
+    basis = axes[:, kept] / np.sqrt(strengths[kept])
+    return lambda rows: kernel_matrix(rows, landmarks, kernel, gamma) @ basis
+
+
+def polynomial_embedding(n_features: int, gamma: float) -> Embedding:
+    """The exact map of the ``poly`` kernel: all monomials of its degree, 680 for 15 features.
+
+    By the multinomial theorem, each is scaled by the root of the number of orders of its factors.
+    """
+    orders = product(range(n_features), repeat=POLYNOMIAL_DEGREE)
+    monomials = Counter(tuple(sorted(factors)) for factors in orders)
+    factors = np.array(list(monomials)).T
+    scales = np.sqrt(gamma**POLYNOMIAL_DEGREE * np.array(list(monomials.values())))
+
+    def embed(rows: np.ndarray) -> np.ndarray:
+        mapped = np.tile(scales, (len(rows), 1))
+        for columns in factors:
+            mapped *= rows.take(columns, axis=1)
+        return mapped
+
+    return embed
+
+
+def embedded(
+    values: Column, n_features: int, embed: Embedding, onto: np.ndarray | None = None
 ) -> Column:
-    """An array column: the kernel values of the array ``values``, times the matrix ``onto``."""
+    """An array column: the coordinates of the array ``values``, times any matrix ``onto``."""
 
     def project(batch: pa.Array) -> pa.Array:
-        rows = batch.flatten().to_numpy(zero_copy_only=False).reshape(-1, landmarks.shape[1])
-        mapped = kernel_matrix(rows, landmarks, kernel, gamma) @ onto
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * onto.shape[1]
+        mapped = embed(batch.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features))
+        mapped = mapped if onto is None else mapped @ onto
+        offsets = np.arange(len(mapped) + 1, dtype=np.int32) * mapped.shape[1]
         return pa.ListArray.from_arrays(offsets, mapped.ravel())
 
     return F.arrow_udf(project, "array<double>")(values)

@@ -51,6 +51,10 @@ class Profile:
         ]
         return cls(row["n_rows"], row["n_gains"], *scales)
 
+    @property
+    def n_others(self) -> int:
+        return self.n_rows - self.n_gains
+
     @property
     def has_both_classes(self) -> bool:
         return 0 < self.n_gains < self.n_rows
@@ -79,14 +83,16 @@ def _measured(groups: GroupedData, scaled: Sequence[str]) -> DataFrame:
 class Training(ExitStack):
     """The ``rows`` that one or more models learn from. Closing it removes the stored examples."""
 
-    def __init__(self, rows: DataFrame, profile: Profile):
+    def __init__(self, rows: DataFrame, profile: Profile, fold: int = 0):
         super().__init__()
-        self.rows, self.profile = rows, profile
+        self.rows, self.profile, self.fold = rows, profile, fold
         self._examples: dict[Hashable, DataFrame] = {}
         self._lock = Lock()
 
-    def examples(self, values: Column, key: Hashable, as_vector: bool = True) -> DataFrame:
-        """``features`` (from the array ``values``), ``label`` and the class's ``weight``.
+    def examples(
+        self, values: Column, key: Hashable, as_vector: bool = True, **extras: Column
+    ) -> DataFrame:
+        """``features`` (from the array ``values``), ``label``, the class's ``weight`` and extras.
 
         They are stored once for all models that give the same ``key``. MLlib's random draws follow
         the position of a row. The rows are laid out by ticker and date and by their number alone,
@@ -100,6 +106,7 @@ class Training(ExitStack):
                     (array_to_vector(values) if as_vector else values).alias("features"),
                     F.col("y").cast("double").alias("label", metadata=_TWO_CLASSES),
                     self.profile.class_weight().alias("weight"),
+                    *[column.alias(name) for name, column in extras.items()],
                 )
                 self._examples[key] = self.enter_context(materialized_for_now(examples))
             return self._examples[key]

@@ -1,16 +1,23 @@
 """A class-balanced elastic-net logistic regression on the standardised features."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.log_loss import LogLoss
+from tickerloom.models import proximal_newton
 from tickerloom.models.inputs import Profile, Training
+from tickerloom.models.passes import Solver, solve_together
 from tickerloom.schemas import require_columns
 from tickerloom.settings import ModelSettings
 
+log = logging.getLogger(__name__)
+
 # With one class the best intercept is infinite; at these log-odds the loss is below 1e-13.
 _CERTAIN = 30.0
 
@@ -27,6 +34,7 @@ class Logit:
     coefficients: Mapping[str, float]
     intercept: float
     objective: float
+    n_passes: int
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_prob``, as a plain column expression."""
@@ -36,26 +44,47 @@ class Logit:
         return rows.withColumn("pred_prob", sigmoid(sum(terms, F.lit(self.intercept))))
 
 
-def of_one_class(profile: Profile, settings: ModelSettings) -> Logit:
-    """The model for training rows that are all gains or all non-gains."""
-    intercept = _CERTAIN if profile.n_gains else -_CERTAIN
-    return Logit(profile, dict.fromkeys(settings.features, 0.0), intercept, 0.0)
+class Problem(NamedTuple):
+    """A model to fit on the rows of some ``dates``, by default all, with their ``profile``."""
+
+    settings: ModelSettings
+    profile: Profile
+    dates: tuple[date, date] | None = None
 
 
 def fit(training: Training, settings: ModelSettings) -> Logit:
-    """Minimise the summed log loss plus the elastic-net penalty over ``logit_c``."""
-    profile = training.profile
+    return fit_together(training.rows, [Problem(settings, training.profile)])[0]
+
+
+def fit_together(rows: DataFrame, problems: Sequence[Problem]) -> list[Logit]:
+    """For each problem, minimise the summed log loss plus the elastic-net penalty over ``logit_c``.
+
+    Every pass reads the stored ``rows`` once for all problems, and scales them within the tasks. So
+    no fold needs a shuffle or a copy of its own.
+    """
+    used = sorted({name for problem in problems for name in problem.settings.features})
+    return solve_together(rows.select("date", "y", *used), [_solver(*one) for one in problems])
+
+
+def _solver(
+    settings: ModelSettings, profile: Profile, dates: tuple[date, date] | None
+) -> Solver[Logit]:
+    features = settings.features
     if not profile.has_both_classes:
-        return of_one_class(profile, settings)
-    estimator = LogisticRegression(
-        # MLlib penalises the mean loss rather than the sum.
-        regParam=1 / (settings.logit_c * profile.n_rows),
-        elasticNetParam=settings.logit_l1_ratio,
-        maxIter=settings.logit_iterations,
-        standardization=False,
-        weightCol="weight",
+        intercept = _CERTAIN if profile.n_gains else -_CERTAIN
+        return Logit(profile, dict.fromkeys(features, 0.0), intercept, 0.0, 0)
+    loss = LogLoss(
+        features,
+        centres=[profile.means[name] for name in features],
+        scales=[profile.deviations[name] or 1.0 for name in features],
+        weights=[profile.n_rows / (2 * n) for n in (profile.n_others, profile.n_gains)],
+        dates=dates,
     )
-    z_scores = F.array(*profile.z_scores(settings.features))
-    model = estimator.fit(training.examples(z_scores, ("scaled", *settings.features)))
-    coefficients = dict(zip(settings.features, model.coefficients.toArray().tolist()))
-    return Logit(profile, coefficients, model.intercept, model.summary.objectiveHistory[-1])
+    l1 = settings.logit_l1_ratio / settings.logit_c
+    l2 = 1 / settings.logit_c - l1
+    best = yield from proximal_newton.solver(loss, l1, l2, settings.logit_iterations)
+    if not best.converged:
+        log.warning("the logit has not converged after %d iterations", best.n_passes)
+    coefficients = dict(zip(features, best.coefficients.tolist()))
+    per_row = best.objective / profile.n_rows
+    return Logit(profile, coefficients, best.intercept, per_row, best.n_passes)

@@ -2,7 +2,7 @@
 
 MLlib's quasi-Newton solver needs hundreds of passes over the rows for this loss, which has a
 corner. With the corner rounded, and the rounding narrowed step by step, a few dozen passes reach
-the optimum, and the duality gap proves it. Each pass is a Spark job of which only sums come back.
+the optimum, and the duality gap proves it.
 """
 
 import math
@@ -10,13 +10,12 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from tickerloom.functions.hinge import SUMS_DDL, added_up, hinge_sums
+from tickerloom.functions.hinge import hinge_sums
+from tickerloom.models.passes import Request, Solver
 
 _STEP_SHARES = 0.5 ** np.arange(14)
 _NARROWING = 6
-_MOST_SUMS_COLLECTED = 64
 # Keeps the Newton system solvable when no row is near the margin.
 _DAMPING = 1e-6
 
@@ -27,10 +26,10 @@ class Hyperplane(NamedTuple):
     converged: bool
 
 
-def fit(
-    examples: DataFrame, n_features: int, tasks: int, c: float, tolerance: float, max_passes: int
-) -> Hyperplane:
-    """Minimise half the squared weights plus ``c`` times the weighted hinge losses.
+def solver(
+    n_features: int, without_part: int, c: float, tolerance: float, max_passes: int
+) -> Solver[Hyperplane]:
+    """Minimise half the squared weights plus ``c`` times the weighted hinge losses of other parts.
 
     The result has ``converged`` if its objective is within ``tolerance`` of the lowest, relatively.
     """
@@ -39,9 +38,9 @@ def fit(
     width, value, last_optimum = 0.5, math.inf, None
     for _ in range(max_passes):
         trials = point + _STEP_SHARES[:, None] * step
-        losses, (excess,), gradient, hessian = (
-            c * one for one in _sums(examples, tasks, trials, width)
-        )
+        term = partial(hinge_sums, points=trials, width=width, without_part=without_part)
+        sums = yield Request(term, (len(trials), 1, len(point), len(point) ** 2))
+        losses, (excess,), gradient, hessian = (c * one for one in sums)
         values = losses + trials**2 @ penalised / 2
         if values[0] > (value + values.min()) / 2:
             # The full step gains less than half of what a shorter one does.
@@ -59,11 +58,3 @@ def fit(
             step = 0 * step if last_optimum is None else (point - last_optimum) / _NARROWING
             width, value, last_optimum = width / _NARROWING, math.inf, point
     return Hyperplane(point[:-1], float(point[-1]), False)
-
-
-def _sums(examples: DataFrame, tasks: int, points: np.ndarray, width: float) -> list[np.ndarray]:
-    parts = examples.mapInArrow(partial(hinge_sums, points=points, width=width), SUMS_DDL)
-    if tasks > _MOST_SUMS_COLLECTED:
-        parts = parts.repartition(_MOST_SUMS_COLLECTED).mapInArrow(added_up, SUMS_DDL)
-    (total,) = added_up(parts.toArrow().to_batches())
-    return [column.flatten().to_numpy() for column in total.columns]

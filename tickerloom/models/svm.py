@@ -1,24 +1,30 @@
 """A class-balanced kernel support vector machine with calibrated probabilities.
 
-An exact kernel machine needs the kernel of every pair of rows. Here each row is mapped into the
-span of a fixed number of landmark rows (the Nystroem method; Williams and Seeger, 2001), where
-a linear machine learns from all rows at a cost linear in their number. A logistic curve
-fitted to the training margins (Platt, 1999) turns margins into probabilities.
+An exact kernel machine needs the kernel of every pair of rows. Here each row is mapped to
+coordinates in which a linear machine learns from all rows at a cost linear in their number. For the
+linear and polynomial kernels that map is exact. For the others it is into the span of a fixed
+number of landmark rows (the Nystroem method; Williams and Seeger, 2001).
+
+A machine is too sure of the rows that it was fitted on. So the training rows are dealt into parts,
+each part gets its margins from a machine fitted on the others, and the curve from margins to
+probabilities is fitted to those (Platt, 1999). All the machines share their passes over the rows.
 """
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.kernels import kernel_matrix, kernel_projection
-from tickerloom.models import logit, max_margin
+from tickerloom.functions import kernels
+from tickerloom.functions.log_loss import LogLoss
+from tickerloom.models import max_margin, proximal_newton
 from tickerloom.models.inputs import Profile, Training
+from tickerloom.models.logit import sigmoid
+from tickerloom.models.max_margin import Hyperplane
+from tickerloom.models.passes import solve_together
 from tickerloom.schemas import BAR_KEY, require_columns
 from tickerloom.settings import ModelSettings
 from tickerloom.workspace import materialized_for_now
@@ -31,53 +37,80 @@ _RANK_CUTOFF = 1e-10
 
 @dataclass(frozen=True)
 class KernelSpace:
-    """Coordinates in which the dot product of two rows approximates their kernel."""
+    """Coordinates in which the dot product of two rows is their kernel, or approximates it."""
 
     profile: Profile
     features: Sequence[str]
-    kernel: str
     gamma: float
-    landmarks: np.ndarray
-    basis: np.ndarray
+    embed: kernels.Embedding
 
-    def coordinates(self) -> Column:
-        return self._project(self.basis)
-
-    def dot(self, direction: np.ndarray) -> Column:
-        """The coordinates times ``direction``, without sending them back from the task."""
-        return self._project(self.basis @ direction[:, None])[0]
+    @property
+    def size(self) -> int:
+        return self.embed(np.zeros((1, len(self.features)))).shape[1]
 
-    def _project(self, onto: np.ndarray) -> Column:
+    def coordinates(self, onto: np.ndarray | None = None) -> Column:
+        """A row's coordinates, or only their products with the columns of ``onto``."""
         z_scores = F.array(*self.profile.z_scores(self.features))
-        return kernel_projection(z_scores, self.landmarks, self.kernel, self.gamma, onto)
+        return kernels.embedded(z_scores, len(self.features), self.embed, onto)
 
 
 @dataclass(frozen=True)
 class Svm:
-    """The calibrated log-odds of a gain, as a linear function in a kernel space."""
+    """``planes[0]`` is fitted on all training rows, and ``planes[k]`` on all but part ``k``.
+
+    The log-odds of a gain are ``slope * margin + shift``.
+    """
 
     space: KernelSpace
-    direction: np.ndarray
-    offset: float
-    converged: bool
+    planes: Sequence[Hyperplane]
+    seed: int
+    slope: float = 1.0
+    shift: float = 0.0
 
     @property
     def profile(self) -> Profile:
         return self.space.profile
 
+    @property
+    def converged(self) -> bool:
+        return all(plane.converged for plane in self.planes)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_prob``, a monotone function of the margin."""
         require_columns(rows, self.space.features, "rows to score")
-        log_odds = self.space.dot(self.direction) + self.offset
-        return rows.withColumn("pred_prob", logit.sigmoid(log_odds))
+        return rows.withColumn("pred_prob", self.probability(self.margin()))
+
+    def score_held_out(self, training_rows: DataFrame) -> DataFrame:
+        """Add each row's ``part``, with ``margin`` and ``pred_prob`` by the machine without it."""
+        dealt = training_rows.withColumn("part", part_of_row(len(self.planes) - 1, self.seed))
+        margins = dealt.withColumn("margin", self.margin(F.col("part")))
+        return margins.withColumn("pred_prob", self.probability(F.col("margin")))
+
+    def margin(self, without_part: Column | int = 0) -> Column:
+        weights, intercepts, _ = zip(*self.planes)
+        products = self.space.coordinates(np.column_stack(weights))
+        return products[without_part] + F.lit(list(intercepts))[without_part]
+
+    def probability(self, margin: Column) -> Column:
+        return sigmoid(self.slope * margin + self.shift)
+
+
+def part_of_row(n_parts: int, seed: int) -> Column:
+    """A number from 1 to ``n_parts`` that follows from the seed and the row's key alone."""
+    return (F.pmod(F.xxhash64(F.lit(f"part {seed}"), *BAR_KEY), F.lit(n_parts)) + 1).cast("int")
 
 
 def kernel_space(rows: DataFrame, profile: Profile, settings: ModelSettings) -> KernelSpace:
-    """Span a space by the training rows of smallest hash; the linear kernel's is exact."""
-    features = settings.features
+    """The kernel's own space if that is finite, else the span of the rows of smallest hash."""
+    features, kernel = settings.features, settings.svm_kernel
     # Standardised, a varying feature has variance 1 and a constant one 0.
-    gamma = settings.svm_gamma or 1 / max(1, sum(profile.deviations[n] > 0 for n in features))
-    if settings.svm_kernel == "linear":
+    varying = [name for name in features if profile.deviations[name] > 0]
+    gamma = settings.svm_gamma or 1 / max(1, len(varying))
+    if kernel == "poly":
+        # Monomials of a constant feature are 0 on all training rows, and so get no weight.
+        used = varying or features[:1]
+        return KernelSpace(profile, used, gamma, kernels.polynomial_embedding(len(used), gamma))
+    if kernel == "linear":
         landmarks = np.eye(len(features))
     else:
         drawn = (
@@ -86,37 +119,40 @@ def kernel_space(rows: DataFrame, profile: Profile, settings: ModelSettings) ->
             .select(*profile.z_scores(features))
         )
         landmarks = np.array(drawn.collect(), dtype=float)
-    among_landmarks = kernel_matrix(landmarks, landmarks, settings.svm_kernel, gamma)
-    strengths, axes = np.linalg.eigh(among_landmarks)
-    strengths = np.maximum(strengths, np.finfo(float).eps)
-    kept = strengths >= _RANK_CUTOFF * strengths.max()
-    basis = axes[:, kept] / np.sqrt(strengths[kept])
-    return KernelSpace(profile, features, settings.svm_kernel, gamma, landmarks, basis)
+    embed = kernels.landmark_embedding(landmarks, kernel, gamma, _RANK_CUTOFF)
+    return KernelSpace(profile, features, gamma, embed)
 
 
-def fit(training: Training, settings: ModelSettings) -> Svm | logit.Logit:
-    profile = training.profile
-    if not profile.has_both_classes:
-        return logit.of_one_class(profile, settings)
-    space = kernel_space(training.rows, profile, settings)
-    key = (space.kernel, space.gamma, settings.svm_landmarks, settings.seed, *space.features)
-    examples = training.examples(space.coordinates(), key, as_vector=False)
-    limits = settings.svm_tolerance, settings.svm_iterations
-    plane = max_margin.fit(examples, space.basis.shape[1], profile.tasks, settings.svm_c, *limits)
-    if not plane.converged:
+def fit(training: Training, settings: ModelSettings) -> Svm:
+    space = kernel_space(training.rows, training.profile, settings)
+    machine = Svm(space, _planes(training, space, settings), settings.seed)
+    if not machine.converged:
         log.warning("the SVM has not converged after %d iterations", settings.svm_iterations)
-    slope, shift = _calibrate(examples, plane, profile)
-    return Svm(space, slope * plane.weights, slope * plane.intercept + shift, plane.converged)
-
-
-def _calibrate(
-    examples: DataFrame, plane: max_margin.Hyperplane, profile: Profile
-) -> tuple[float, float]:
-    """The slope and shift from margins to log-odds; unweighted, to reflect the real gain share."""
-    weights = F.from_json(F.lit(str(plane.weights.tolist())), "array<double>")
-    terms = F.zip_with("features", weights, lambda value, weight: value * weight)
-    margin = F.aggregate(terms, F.lit(plane.intercept), lambda total, term: total + term)
-    scored = examples.select(array_to_vector(F.array(margin)).alias("features"), "label")
-    with materialized_for_now(scored) as margins:
-        curve = LogisticRegression(regParam=1 / profile.n_rows).fit(margins)
-    return float(curve.coefficients[0]), curve.intercept
+    return _calibrated(machine, training)
+
+
+def _planes(training: Training, space: KernelSpace, settings: ModelSettings) -> list[Hyperplane]:
+    profile, parts = training.profile, range(settings.svm_parts + 1)
+    if not profile.has_both_classes:
+        constant = Hyperplane(np.zeros(space.size), 1.0 if profile.n_gains else -1.0, True)
+        return [constant] * len(parts)
+    key = (settings.svm_kernel, space.gamma, settings.svm_landmarks, settings.seed, len(parts))
+    examples = training.examples(
+        space.coordinates(),
+        (*key, *space.features),
+        as_vector=False,
+        part=part_of_row(settings.svm_parts, settings.seed),
+    )
+    options = settings.svm_c, settings.svm_tolerance, settings.svm_iterations
+    solvers = [max_margin.solver(space.size, part, *options) for part in parts]
+    return solve_together(examples, solvers)
+
+
+def _calibrated(machine: Svm, training: Training) -> Svm:
+    """The loss is unweighted, to reflect the real share of gains, and its targets are smoothed."""
+    n_gains, n_others = training.profile.n_gains, training.profile.n_others
+    loss = LogLoss(["margin"], targets=(1 / (n_others + 2), (n_gains + 1) / (n_gains + 2)))
+    with materialized_for_now(machine.score_held_out(training.rows).select("margin", "y")) as rows:
+        margins = rows.coalesce(training.profile.tasks)
+        (curve,) = solve_together(margins, [proximal_newton.solver(loss)])
+    return replace(machine, slope=float(curve.coefficients[0]), shift=curve.intercept)

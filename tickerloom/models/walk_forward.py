@@ -122,9 +122,12 @@ class WalkForward(ExitStack):
         if not fits_left:
             return
         profiles = Profile.per_fold(self.rows, list(fits_left), _scaled(one for one, _ in work))
+        logits = self._fit_logits(work, profiles)
         with ExitStack() as cleanup:
             training = {
-                fold: cleanup.push(Training(self.rows.where(fold.trains_on()), profiles[fold.fold]))
+                fold: cleanup.push(
+                    Training(self.rows.where(fold.trains_on()), profiles[fold.fold], fold.fold)
+                )
                 for fold in fits_left
             }
             pool = ThreadPoolExecutor(self._concurrent_fits)
@@ -133,15 +136,32 @@ class WalkForward(ExitStack):
             for settings, fold in work:
                 # Each fit gets its own copy of the caller's job group and other local properties.
                 fit = inheritable_thread_target(self.rows.sparkSession)(self._fit)
-                pending.append((fold, pool.submit(fit, settings, fold, training[fold])))
+                ready = logits.get((settings, fold))
+                pending.append((fold, pool.submit(fit, settings, fold, training[fold], ready)))
             for fold, future in pending:
                 yield future.result()
                 fits_left[fold] -= 1
                 if not fits_left[fold]:
                     training[fold].close()
 
-    def _fit(self, settings: ModelSettings, fold: Fold, training: Training) -> FoldResult:
-        model = TRAINERS[settings.algorithm](training, settings)
+    def _fit_logits(
+        self, work: Sequence[tuple[ModelSettings, Fold]], profiles: Mapping[int, Profile]
+    ) -> dict[tuple[ModelSettings, Fold], Model]:
+        """The logistic models of all folds and settings, which share their passes over the rows."""
+        own = [(settings, fold) for settings, fold in work if settings.algorithm == "logit"]
+        if not own:
+            return {}
+        problems = [
+            logit.Problem(settings, profiles[fold.fold], (fold.train_start, fold.train_end))
+            for settings, fold in own
+        ]
+        rows = self.rows.where(max(fold for _, fold in own).trains_on())
+        return dict(zip(own, logit.fit_together(rows, problems)))
+
+    def _fit(
+        self, settings: ModelSettings, fold: Fold, training: Training, ready: Model | None
+    ) -> FoldResult:
+        model = ready or TRAINERS[settings.algorithm](training, settings)
         scored = model.score(self.rows.where(fold.validates_on())).withColumns(
             {"fold": F.lit(fold.fold), "pred": metrics.signal(settings.threshold)}
         )

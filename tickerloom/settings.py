@@ -81,8 +81,12 @@ class ModelSettings:
     """Which classifier is fitted, and how.
 
     ``max_depth=None`` grows trees as deep as MLlib allows. A leaf holds at least ``min_leaf_rows``.
-    ``svm_gamma=None`` derives the kernel width from the training data, and ``svm_landmarks`` is
-    the rank of the kernel approximation.
+    With ``balance_per_tree``, classes weigh the same in each tree's own sample and depth is truly
+    unlimited; one task then finishes a branch of up to ``branch_rows``.
+
+    ``svm_gamma=None`` derives the kernel width from the training data, ``svm_landmarks`` is the
+    rank of the kernel approximation, and probabilities are calibrated on ``svm_parts`` held-out
+    parts.
     """
 
     algorithm: str = "rf"
@@ -92,10 +96,13 @@ class ModelSettings:
     trees: int = 300
     max_depth: int | None = None
     min_leaf_rows: int = 1
+    balance_per_tree: bool = False
+    branch_rows: int = 500_000
     svm_c: float = 2.0
     svm_gamma: float | None = None
     svm_kernel: str = "rbf"
     svm_landmarks: int = 128
+    svm_parts: int = 5
     svm_iterations: int = 200
     svm_tolerance: float = 1e-6
     logit_c: float = 1.0
@@ -107,6 +114,8 @@ class ModelSettings:
             raise ValueError(f"unknown algorithm {self.algorithm!r}; use one of {ALGORITHMS}")
         if self.svm_kernel not in KERNELS:
             raise ValueError(f"unknown kernel {self.svm_kernel!r}; use one of {KERNELS}")
+        if self.svm_parts < 2 or min(self.trees, self.min_leaf_rows, self.logit_iterations) < 1:
+            raise ValueError(f"counts must be positive, and svm_parts at least 2: {self}")
 
     @property
     def features(self) -> list[str]:
