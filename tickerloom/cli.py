@@ -97,6 +97,13 @@ def _parser() -> argparse.ArgumentParser:
 def _add_forest_options(group) -> None:
     group.add_argument("--trees", type=int, default=ModelSettings.trees)
     group.add_argument("--max-depth", type=int, default=ModelSettings.max_depth)
+    group.add_argument(
+        "--balance-per-tree", action="store_true", help="balance classes in each tree's own sample"
+    )
+
+
+def _forest_options(options: argparse.Namespace) -> dict:
+    return {name: getattr(options, name) for name in ("trees", "max_depth", "balance_per_tree")}
 
 
 def _price_sources(spark: SparkSession, options: argparse.Namespace) -> dict[str, PriceSource]:
@@ -128,9 +135,7 @@ def _write_buy_list(spark: SparkSession, options: argparse.Namespace) -> None:
         tickers=options.tickers,
         time_formats=options.time_formats,
     )
-    model = ModelSettings(
-        options.algo, options.threshold, trees=options.trees, max_depth=options.max_depth
-    )
+    model = ModelSettings(options.algo, options.threshold, **_forest_options(options))
     strategy = Strategy(model, PortfolioRules(top_k=options.top_k))
     if options.as_of is None:
         strategy.daily_buy_list(inputs, options.output, options.source)
@@ -141,7 +146,7 @@ def _write_buy_list(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, forest = jobs()[options.name], {"trees": options.trees, "max_depth": options.max_depth}
+    job, forest = jobs()[options.name], _forest_options(options)
     if settings := inspect.signature(job).parameters.get("settings"):
         job = partial(job, settings=replace(settings.default, **forest))
     elif ModelSettings(**forest) != ModelSettings():

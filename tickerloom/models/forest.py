@@ -5,12 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.models import bagged_forest
 from tickerloom.models.inputs import Profile, Training
 from tickerloom.schemas import require_columns
 from tickerloom.settings import ModelSettings
+from tickerloom.storage import Location
 
 # MLlib's limit, which stands in for unlimited depth.
 DEEPEST = 30
@@ -35,8 +37,20 @@ class Forest:
         """Each feature's share of the decrease in impurity."""
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
+    def save(self, folder: Location) -> None:
+        self.trees.write().save(str(folder))
 
-def fit(training: Training, settings: ModelSettings) -> Forest:
+    @classmethod
+    def load(
+        cls, spark: SparkSession, folder: Location, profile: Profile, features: Sequence[str]
+    ) -> "Forest":
+        trees = RandomForestClassificationModel.read().session(spark).load(str(folder))
+        return cls(profile, features, trees)
+
+
+def fit(training: Training, settings: ModelSettings) -> Forest | bagged_forest.BaggedForest:
+    if settings.balance_per_tree:
+        return bagged_forest.fit(training, settings)
     depth = DEEPEST if settings.max_depth is None else settings.max_depth
     estimator = RandomForestClassifier(
         numTrees=settings.trees,

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import feature_reports, folds, indicators, training_set
+from tickerloom.operators import bootstrap, feature_reports, folds, indicators, training_set
 from tickerloom.plans.inputs import Tables
 from tickerloom.schemas import BAR_KEY, FEATURES
-from tickerloom.settings import Costs, FoldPlan, Periods
+from tickerloom.settings import Costs, FoldPlan, ModelSettings, Periods
 from tickerloom.sinks.stores import IndicatorStore, PriceStore, Quarantine
 from tickerloom.workspace import materialize, new_folder
 
@@ -92,6 +92,17 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.class_weights(_assigned(_usable(spark, data_dir).select("date", "y")))
 
 
+def tree_bootstrap_samples(
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = ModelSettings.trees,
+    seed: int = ModelSettings.seed,
+) -> DataFrame:
+    """Per fold and tree, the gains and non-gains drawn, and the weights that even them out."""
+    rows = folds.training_rows(_assigned(_usable(spark, data_dir).select(*BAR_KEY, "y")))
+    return bootstrap.class_weights(bootstrap.samples(rows, range(1, trees + 1), seed))
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's rows with the 15 features scaled by that fold's training rows."""
     rows = Tables(spark, data_dir).training_set().select(*BAR_KEY, *FEATURES)

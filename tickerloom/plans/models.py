@@ -19,10 +19,12 @@ from tickerloom.plans.inputs import Tables
 from tickerloom.schemas import BAR_KEY
 from tickerloom.settings import Costs, FoldPlan, ModelSettings, PortfolioRules
 from tickerloom.sinks import buy_list_file
+from tickerloom.sinks.keyed_table import is_different
 from tickerloom.sinks.stores import PriceStore, Quarantine, ScoreStore, SignalStore
 from tickerloom.strategy import Strategy
 from tickerloom.workspace import materialize, new_folder
 
+BAGGED = ModelSettings(balance_per_tree=True)
 SVM = ModelSettings(algorithm="svm")
 LOGIT = ModelSettings(algorithm="logit")
 SVM_SEARCH = studies.grid(SVM, svm_c=(0.5, 2.0), svm_gamma=(1 / 60, 1 / 15))
@@ -50,6 +52,13 @@ def walk_forward_forest(
     return _predict(Tables(spark, data_dir), replace(settings, algorithm="rf"), costs)
 
 
+def walk_forward_bagged_forest(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = BAGGED, costs: Costs = Costs()
+) -> DataFrame:
+    """Out-of-sample probabilities from fully grown trees, each balanced on its own sample."""
+    return walk_forward_forest(spark, data_dir, replace(settings, balance_per_tree=True), costs)
+
+
 def walk_forward_svm(
     spark: SparkSession, data_dir: str, settings: ModelSettings = SVM, costs: Costs = Costs()
 ) -> DataFrame:
@@ -57,6 +66,14 @@ def walk_forward_svm(
     return _predict(Tables(spark, data_dir), replace(settings, algorithm="svm"), costs)
 
 
+def svm_held_out_calibration(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = SVM
+) -> DataFrame:
+    """Each fold's SVM margins from machines that never saw the row, with their probabilities."""
+    with _study(spark, data_dir) as study:
+        return studies.svm_margins(study, settings)
+
+
 def walk_forward_logit(
     spark: SparkSession, data_dir: str, settings: ModelSettings = LOGIT, costs: Costs = Costs()
 ) -> DataFrame:
@@ -198,12 +215,14 @@ def end_of_day_signals(
     """The nightly run: take in the feed, retrain, and store picks for the days not yet covered.
 
     Only the bars from ``start`` on and of ``tickers``, by default those in ``sectors``, are used.
-    Prices, quarantine, scores and a copy of ``signals`` are kept under ``output``; every step is an
-    upsert, so a run can be repeated. Gives each new row's probability and its weight, if picked.
+    Prices, quarantine, scores and a copy of ``signals`` are kept under ``output``; history is
+    copied there once, and later runs rewrite only the dates that change. A run can be repeated.
+    Gives each new row's probability and its weight, if picked.
     """
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "end-of-day")
     history, strategy = PriceStore(spark, f"{output}/prices"), Strategy(settings)
-    history.load(tables.bar_rows(), "database")
+    if not history.has_loaded("database"):
+        history.load(tables.bar_rows(), "database")
     history.merge_feed(tables["feed_bars"], Quarantine(spark, f"{output}/quarantine"))
     universe = tables["sectors"] if tickers is None else tickers
     bars = restrict(history.read(start).drop("source"), tickers=universe)
@@ -212,8 +231,10 @@ def end_of_day_signals(
     scored = strategy.score_after(attach_news(bars, tables.daily_news()), covered_until)
 
     scores, signals = ScoreStore(spark, f"{output}/scores"), SignalStore(spark, f"{output}/signals")
-    scores.upsert(scored.withColumn("strategy", F.lit(strategy.name)), known_unique=True)
-    signals.upsert(tables["signals"])
+    named = scored.withColumn("strategy", F.lit(strategy.name))
+    scores.upsert(named, only_if=is_different, known_unique=True)
+    if "copied" not in signals.marks():
+        signals.upsert(tables["signals"], marks={"copied": 1})
     signals.publish(strategy.buy_lists(scored), datetime.now(), strategy.name)
     weights = signals.read(covered_until).where(is_own).select(*BAR_KEY, "weight")
     return scored.join(weights, BAR_KEY, "left").select(
