@@ -65,7 +65,8 @@ def test_rows_that_a_retried_task_staged_twice_count_once(spark, url, send, monk
 
 
 @pytest.mark.parametrize(
-    "ticker, error", [(None, BadKeyError), ("7", BadKeyError), ("7 ", BadKeyError), ("7" * 17, Exception)]
+    "ticker, error",
+    [(None, BadKeyError), ("7", BadKeyError), ("7 ", BadKeyError), ("7" * 17, Exception)],
 )
 def test_a_refused_or_failed_export_leaves_no_trace(spark, url, send, ticker, error):
     send(PICKS[:1])

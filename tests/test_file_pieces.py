@@ -98,7 +98,8 @@ def test_what_only_the_end_of_a_file_shows_holds_for_all_of_it(spark, folder_map
     }
     pieces = in_pieces(spark, "tree", tmp_path / "root", files, 64)
     stored = landing.write_news(news_archive.unpack(pieces, folder_map, INGESTED), tmp_path / "out")
-    assert_rows(stored.articles, brute_force.archive_articles(files.items(), dict(FOLDERS), INGESTED))
+    articles = brute_force.archive_articles(files.items(), dict(FOLDERS), INGESTED)
+    assert_rows(stored.articles, articles)
     reasons = {"mixed": "undecodable", "wide": "malformed", "open": "malformed", "blank": "empty"}
     expected = [(f"data/acme/{name}.csv", "000100", why) for name, why in reasons.items()]
     assert_rows(stored.rejects, expected)
@@ -143,4 +144,5 @@ def test_a_record_longer_than_many_pieces_stays_in_one_range(spark, tmp_path):
 
 def test_the_given_archive_loads_alike_in_pieces(spark, data_dir):
     assert Tables(spark, data_dir)["news_files"].where(f"length(content) > {PIECE_BYTES}").count()
-    assert_rows(archive.load_news_in_pieces(spark, data_dir), archive.load_news_corpus(spark, data_dir))
+    whole = archive.load_news_corpus(spark, data_dir)
+    assert_rows(archive.load_news_in_pieces(spark, data_dir), whole)

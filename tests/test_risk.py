@@ -1,4 +1,4 @@
-"""A buy list's volatility against the full covariance matrix. The bars are made up for the tests."""
+"""A list's volatility against the covariance matrix. The bars are made up for the tests."""
 
 import numpy as np
 import pytest
@@ -31,7 +31,8 @@ def test_short_windows_flat_prices_holes_and_closed_days(spark):
     picks = [(day(-1), "A", 1.0), (day(0), "A", 1.0), (day(2), "flat", 0.5), (day(2), "a", 0.5)]
     picks += [(day(9), "A", 0.4), (day(9), "flat", 0.6)]
     # On the four market days before the last list, A returns 0, 0.1, 0 and 0.
-    outcomes = [(None, None, 1.0)] * 2 + [(0.0, None, 0.5)] * 2 + [(0.02, 1.0, 0.2), (0.02, 0.0, 0.3)]
+    outcomes = [(None, None, 1.0)] * 2 + [(0.0, None, 0.5)] * 2
+    outcomes += [(0.02, 1.0, 0.2), (0.02, 0.0, 0.3)]
     scaled = scale_to_volatility(lists(spark, *picks), bars)
     assert_rows(scaled, [pick + outcome for pick, outcome in zip(picks, outcomes)])
     with pytest.raises(ValueError, match="must be positive"):

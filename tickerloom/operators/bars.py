@@ -103,7 +103,7 @@ def market_days(bars: DataFrame) -> DataFrame:
 
 
 def market_returns(bars: DataFrame, days: DataFrame) -> DataFrame:
-    """``ticker, day_index, ret`` where unique bars close above 0 on two ``market_days`` in a row."""
+    """``ticker, day_index, ret`` where unique bars close above 0 on two ``days`` in a row."""
     day, previous = F.col("day_index"), F.lag(F.struct("day_index", "close")).over(history())
     change = F.when(previous["day_index"] == day - 1, relative_change("close", previous["close"]))
     priced = bars.where(F.col("close") > 0).join(F.broadcast(days), "date")

@@ -20,12 +20,13 @@ def scale_to_volatility(
     """Per pick: its ``weight``, its list's ``port_vol``, its ``risk_share`` and ``target_weight``.
 
     ``port_vol`` is the sample deviation of what the list would have returned on each of the last
-    ``window_days`` market days up to its date; a missing return counts as 0. Risk shares add up to 1,
-    and are negative for a pick that offsets the others. Target weights are not capped. A list whose
-    volatility is unknown or 0 has no shares and keeps its weights.
+    ``window_days`` market days up to its date; a missing return counts as 0. Risk shares add up to
+    1, and are negative for a pick that offsets the others. Target weights are not capped. A list
+    whose volatility is unknown or 0 has no shares and keeps its weights.
 
-    A pick's covariance with the list is its weighted covariance with all picks together, so no pairs
-    of picks are formed. Only the bars of picked tickers are shuffled, and they may be repeated.
+    A pick's covariance with the list is its weighted covariance with all picks together, so no
+    pairs of picks are formed. Only the bars of picked tickers are shuffled, and they may be
+    repeated.
     """
     if target <= 0 or window_days < 1:
         raise ValueError(f"the target and the window must be positive: {target}, {window_days}")
@@ -36,8 +37,10 @@ def scale_to_volatility(
     # A list may be dated on a closed day. The unpartitioned window sees one row per date.
     last = F.max("day_index").over(Window.orderBy("date"))
     window = F.sequence(F.greatest(last - window_days + 1, F.lit(0)), last).alias("window")
-    one_row_per_date = picks.select("date").distinct().join(days, "date", "full").select("date", window)
-    list_return = F.sum(F.col("weight") * F.col("ret")).over(Window.partitionBy("date", "day_index"))
+    all_dates = picks.select("date").distinct().join(days, "date", "full")
+    one_row_per_date = all_dates.select("date", window)
+    weight, risk = F.col("weight"), F.col("port_vol")
+    list_return = F.sum(weight * F.col("ret")).over(Window.partitionBy("date", "day_index"))
     moments = (
         picks.join(F.broadcast(one_row_per_date), "date")
         .withColumn("day_index", F.explode_outer("window"))
@@ -52,10 +55,10 @@ def scale_to_volatility(
     )
     # Each pick has summed the list's returns in its own order; one result stands for all.
     port_vol = snap_to_zero(F.max("deviation").over(Window.partitionBy("date")))
-    weight, risk = F.col("weight"), F.col("port_vol")
+    scaled = snap_to_zero(F.try_divide(weight * target, risk))
     return moments.withColumn("port_vol", port_vol).select(
         *picks.columns,
         risk,
         snap_to_zero(F.try_divide(weight * F.col("covariance"), risk**2)).alias("risk_share"),
-        F.coalesce(snap_to_zero(F.try_divide(weight * target, risk)), weight).alias("target_weight"),
+        F.coalesce(scaled, weight).alias("target_weight"),
     )

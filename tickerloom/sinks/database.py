@@ -54,7 +54,7 @@ def export(
     connections: int = 8,
     append: bool = False,
 ) -> None:
-    """Insert ``rows`` over at most ``connections`` JDBC connections, into a new table by default."""
+    """Insert ``rows`` over up to ``connections`` connections, into a new table by default."""
     settings = {"batchsize": "10000", **(options or {}), "url": url, "dbtable": table}
     writer = rows.write.format("jdbc").options(**settings).option("numPartitions", connections)
     writer.mode("append" if append else "errorifexists").save()
@@ -141,7 +141,7 @@ def _count_sound_keys(batch: DataFrame, table: DatabaseTable) -> int:
 
 
 class _Session:
-    """One connection, opened with Spark's own JDBC settings, for the statements that Spark lacks."""
+    """One connection, with Spark's own JDBC settings, for the statements that Spark lacks."""
 
     def __init__(
         self, spark: SparkSession, url: str, table: DatabaseTable, options: Mapping[str, str] | None

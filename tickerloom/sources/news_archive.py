@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.csv_bytes import SPLIT_DDL, split_files
 from tickerloom.functions.csv_text import cell_at, position_of, unless_empty
-from tickerloom.functions.times import Day, as_date, is_day, parse_time
+from tickerloom.functions.times import Day, as_date, parse_time
 from tickerloom.operators.partitioning import computed_once, lookup_join
 from tickerloom.sources.news_pieces import PIECE_TYPE, count_days, read_files
 from tickerloom.sources.trees import Tree

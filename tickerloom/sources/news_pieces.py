@@ -47,7 +47,7 @@ def count_days(rows: Column | str, position: Column) -> Column:
 
 
 def _survey(reader: FileReader, ranges: DataFrame) -> DataFrame:
-    """Add each range's ``n_rows``, its ``first_row``, its ``widest`` and its ``days`` per column."""
+    """Add each range's ``n_rows``, ``first_row``, ``widest`` row and ``days`` per column."""
     # A quote that is never closed makes one range of the rest of the file, which stays unread.
     is_readable = F.col("encoding").isNotNull() & ~F.col("ends_in_quotes")
     ranges = ranges.withColumn("stop", F.when(is_readable, F.col("stop")).otherwise(F.col("start")))

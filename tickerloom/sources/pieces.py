@@ -31,7 +31,7 @@ class FileReader(Protocol):
 
 @dataclass(frozen=True)
 class HeldFiles:
-    """Files in a table of ``path`` and ``content``. One task cuts a file, and many get its ranges."""
+    """Files in a table of ``path`` and ``content``. One task cuts a file for many others."""
 
     table: DataFrame
 
@@ -74,7 +74,8 @@ def record_ranges(
     starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))).alias("start")
     pieces = files.where(size > piece_bytes).select("path", starts)
     lines = reader.read_ranges(pieces.withColumn("stop", start + piece_bytes))
-    scanned = _with_quote_states(lines.mapInArrow(partial(scan_quotes, encodings=encodings), SCAN_DDL))
+    summaries = lines.mapInArrow(partial(scan_quotes, encodings=encodings), SCAN_DDL)
+    scanned = _with_quote_states(summaries)
 
     file = Window.partitionBy("path")
     in_order = file.orderBy("start")
