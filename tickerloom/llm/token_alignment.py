@@ -12,6 +12,7 @@ where they are level, and drops the documents that are finished.
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,14 +37,17 @@ _ALIGNED = (
     "doc_id bigint, a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>,"
     " links array<bigint>, groups string"
 )
+_ENCODED = pa.struct(dict.fromkeys("ab", pa.list_(pa.int32())))
 # The first bytes of characters that are surely not white space.
 _WORD_STARTS = bytes({*range(0x21, 0x7F), *range(0xC3, 0xF5)} - {0xE1, 0xE2, 0xE3})
+_STARTS_WORD = np.isin(np.arange(256), list(_WORD_STARTS))
 _SPANS_WORDS = re.compile(b"[^ ] (?:[%s]|\\Z)" % re.escape(_WORD_STARTS))
 _PROBE = " It's 12  words,\n\n or  so: \tüber 한국어 's (x)  "
 # A long document enters the merge in stretches of this many words, so that it holds up no batch.
-_LANE_WORDS = 256
+_LANE_WORDS = 32
+_WORDS_PER_CALL = 32
 _WORDS_AT_ONCE = 1 << 16
-_WORD_BYTES_AT_ONCE = 1 << 13
+_WORD_BYTES_AT_ONCE = 1 << 15
 _REMEMBERED_BYTES = 24 << 20
 _LINKS_AT_ONCE = 1 << 20
 _ID_BITS = 32
@@ -83,7 +87,7 @@ def align(docs: DataFrame, a: SpellingTokenizer, b: SpellingTokenizer) -> DataFr
     text is aligned whole, in about forty times its size of memory.
     """
     by_word = _keeps_words_apart(a) and _keeps_words_apart(b)
-    encode = _encoder(a, b)
+    encode = _encoder(a, b, by_word)
     sizes = [pc.binary_length(one.token_bytes).to_numpy() for one in (a, b)]
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,30 +167,42 @@ def _spaced_words(texts: pa.Array, by_word: bool) -> Words:
     """Each text after a space: whole, or cut before every single space that leads a word."""
     spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
     data, offsets = utf8_bytes(spaced)
-    starts = np.zeros(len(data) + 1, bool)
-    if by_word:
-        is_space, leads = data == ord(" "), np.isin(np.arange(256), list(_WORD_STARTS))
-        starts[1:-2] = is_space[1:-1] & ~is_space[:-2] & leads[data[2:]]
+    starts = _word_starts(data) & by_word
     starts[offsets] = True
-    cuts = np.flatnonzero(starts).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    encoded = words.dictionary_encode()
+    cuts = np.flatnonzero(starts)
+    encoded = _strings(data, cuts).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 
-def _encoder(a: SpellingTokenizer, b: SpellingTokenizer) -> ArrayFunction:
-    """For tasks: the ids of words in ``a`` and ``b``, and whether both spell them ``exactly``."""
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    starts, is_space = np.zeros(len(data) + 1, bool), data == ord(" ")
+    starts[1:-2] = is_space[1:-1] & ~is_space[:-2] & _STARTS_WORD[data[2:]]
+    return starts
+
+
+def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    buffers = map(pa.py_buffer, (cuts.astype(np.int32), data))
+    return pa.StringArray.from_buffers(len(cuts) - 1, *buffers)
+
+
+def _encoder(a: SpellingTokenizer, b: SpellingTokenizer, by_word: bool) -> ArrayFunction:
+    """For tasks: the ids of words in ``a`` and ``b``; null unless both spell the word exactly."""
     loaded = once_per_worker(lambda: [(one.load(), one.token_bytes) for one in (a, b)])
 
     def of_few(words: pa.Array) -> pa.Array:
-        listed, exactly, sides = words.to_pylist(), pa.scalar(True), []
+        # A call costs more than a word, so words that would be cut apart again are strung together.
+        data, offsets = utf8_bytes(words)
+        is_joined = _word_starts(data)[offsets] & by_word
+        is_joined[::_WORDS_PER_CALL] = False
+        strung, sides = _strings(data, offsets[~is_joined]).to_pylist(), []
         for encode, token_bytes in loaded():
-            ids = pa.array(encode(listed), pa.list_(pa.int32()))
-            spelled = pa.ListArray.from_arrays(ids.offsets, token_bytes.take(ids.values))
-            same = pc.equal(pc.binary_join(spelled, b""), words.cast(pa.binary()))
-            exactly = pc.and_(exactly, same)
-            sides.append(ids)
-        return pa.StructArray.from_arrays([*sides, exactly], ["a", "b", "exactly"])
+            ids = np.fromiter(chain.from_iterable(encode(strung)), np.int32)
+            spelled, ends = utf8_bytes(token_bytes.take(ids))
+            if not np.array_equal(spelled, data):
+                halves = map(of_few, (words[: len(words) // 2], words[len(words) // 2 :]))
+                return pa.concat_arrays(halves) if len(words) > 1 else pa.nulls(1, _ENCODED)
+            sides.append(ragged.to_lists(ids, np.searchsorted(ends, offsets)))
+        return pa.StructArray.from_arrays(sides, fields=_ENCODED)
 
     return remembering(partial(in_chunks, of_few, limit=_WORD_BYTES_AT_ONCE), _REMEMBERED_BYTES)
 
@@ -195,7 +211,7 @@ def _aligned(
     codes: np.ndarray, offsets: np.ndarray, encoded: pa.Array, sizes: list[np.ndarray]
 ) -> dict[str, pa.Array]:
     """The columns of ``align`` for texts that are given as numbers of ``encoded`` words."""
-    exactly = encoded.field("exactly").to_numpy(zero_copy_only=False)[codes]
+    exactly = encoded.is_valid().to_numpy(zero_copy_only=False)[codes]
     is_spelled = ragged.per_list(np.logical_and, exactly, offsets)
     codes = codes[np.repeat(is_spelled, np.diff(offsets))]
     first_words = ragged.offsets_of(np.diff(offsets) * is_spelled)
