@@ -13,11 +13,15 @@ from tickerloom.workspace import scratch_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter, or no language that is likelier than all others together.
+    """Drop null and letterless texts, gibberish, and texts whose language is unknown or unclear.
 
-    The languages are learned from the documents that declare one; if none does, all texts go.
+    The languages are learned from the documents that declare one. If none does, there is nothing to
+    judge by, and all texts with a letter stay. Repeated rows share their fate.
     """
-    return jobs.fit_languages(docs).keep_identified(docs)
+    model = jobs.fit_languages(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    return model.keep_identified(docs, familiar_only=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,9 +62,8 @@ def test_the_pipeline_writes_only_clean_originals_at_most_three_times(spark, tin
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_each_stage_takes_effect_on_odd_rows(spark, tiny_dir, is_empty):
     leak = given(tiny_dir, "benchmark")["text"][0]
-    rows = [
-        (1, prose(1, 80), "xx", "a"), (2, f"{prose(1, 80)} more", None, "a"), (3, leak), *ODD_ROWS
-    ]
+    rows = [(1, prose(1, 80), "xx", "a"), (2, f"{prose(1, 80)} more", None, "a"), (3, leak, "xx")]
+    rows += [(4, "Η γρήγορη καφέ αλεπού"), *[(*row, f"of {row[0]}") for row in ODD_ROWS]]
     docs = documents(spark, [] if is_empty else rows)
     *cleaning, (_, write) = corpus_pipeline.STAGES
     left = [Counter(doc_id for (doc_id,) in rows_of(docs.select("doc_id")))]
@@ -76,4 +75,9 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tiny_dir, is_empty):
     assert Counter(doc_id for doc_id, *_ in rows_of(write(spark, docs, tiny_dir))) == left[-1]
     if not is_empty:
         dropped = [set(before - after) for before, after in zip(left, left[1:4])]
-        assert dropped == [{-1, -2, -3, -4, None}, {2, -8, -9}, {3}] and left[-1][1] == 3
+        assert dropped == [{4, -1, -2, -3, -4, None}, {2, -8, -9}, {3}] and left[-1][1] == 3
+
+
+def test_without_a_declared_language_all_texts_with_a_letter_stay(spark, tiny_dir):
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, ODD_ROWS), tiny_dir)
+    assert kept.count() == len(ODD_ROWS) - 5

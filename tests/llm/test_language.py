@@ -74,3 +74,35 @@ def test_empty_tables(spark, model):
 def test_the_limit_on_languages_is_a_parameter(spark):
     with pytest.raises(ValueError, match="more than 2 values"):
         language.fit(documents(spark, corpus(0, 3)), Vocabulary([b" "]), max_languages=2)
+
+
+def test_other_scripts_and_gibberish_are_unfamiliar(spark, model):
+    strange = [(900, "Η γρήγορη καφέ αλεπού"), (901, "qxzv kkjw pfft brrzk"), (902, "오늘 날씨")]
+    docs = documents(spark, corpus(100, 8) + strange)
+    assert_rows(model.keep_identified(docs, 0, familiar_only=True), docs.where("doc_id < 900"))
+
+
+def test_fit_and_scores_equal_plain_expectation_maximisation(spark):
+    pieces = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"bb"]
+    vocabulary, texts = Vocabulary(pieces), {"x": "abab ab a ab", "y": "bba bb ba ab"}
+
+    def paths(word, chances):
+        listed = list(segmentations(f" {word}".encode(), pieces))
+        return listed, np.array([math.prod(chances[path]) for path in listed])
+
+    def learned(text):
+        chances = np.full(vocabulary.size, 1 / vocabulary.size)
+        for _ in range(2):
+            counts = np.zeros(vocabulary.size)
+            for listed, weights in (paths(word, chances) for word in text.split()):
+                for path, weight in zip(listed, weights / weights.sum()):
+                    np.add.at(counts, path, weight)
+            chances = 0.999 * counts / counts.sum() + 0.001 / vocabulary.size
+        return chances
+
+    plain = [learned(text) for text in texts.values()]
+    fitted = language.fit(documents(spark, zip((1, 2), texts.values(), texts)), vocabulary, 2)
+    assert np.exp(fitted.log_probabilities.T) == pytest.approx(np.array(plain), rel=1e-4)
+    x, y = (paths("aba", own)[1].sum() * paths("ab", own)[1].sum() for own in plain)
+    (row,) = fitted.identify(documents(spark, [(1, "Aba, ab!")])).collect()
+    assert row == (1, "xy"[int(y > x)], pytest.approx(max(x, y) / (x + y), rel=1e-4))

@@ -21,6 +21,7 @@ from tickerloom.llm.words import matches, split_terms
 from tickerloom.workspace import scratch_tables
 
 UNDETERMINED = "und"
+_GUESS = "struct<lang_pred string, score double, is_familiar boolean>"
 # The share of every language's probability that is spread evenly over the vocabulary.
 _SMOOTHING = 1e-3
 _CHUNK_BYTES = 4 << 20
@@ -41,52 +42,60 @@ class LanguageModel:
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no
         language was learned. All languages are equally likely beforehand, and the first by name
-        wins a tie.
+        wins a tie. A text ``is_familiar`` if its language explains it better than equally likely
+        pieces would, which other scripts and gibberish are not. A very long text is scored whole.
         """
-        vocabulary, table = self.vocabulary, self.log_probabilities
+        vocabulary, background = self.vocabulary, np.ones((self.vocabulary.size, 1))
+        table = np.hstack([self.log_probabilities, _log_probabilities(background)])
         names, n_languages = pa.array([*self.languages, UNDETERMINED]), len(self.languages)
         if not n_languages:
-            return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+            return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(False)).cast(_GUESS)
 
         def of_words(words: pa.Array) -> pa.Array:
             lattice = Lattice(vocabulary, words)
             logs = lattice.log_likelihoods(table.take(lattice.pieces, axis=0))
             evidence = (logs * _has_letter(words)[:, None]).astype(np.float32)
-            return pa.FixedSizeListArray.from_arrays(evidence.ravel(), n_languages)
+            return pa.FixedSizeListArray.from_arrays(evidence.ravel(), n_languages + 1)
 
         recall = remembering(
             lambda words: in_chunks(of_words, words, _LATTICE_CELLS // n_languages)
         )
 
         def of_texts(texts: pa.Array) -> pa.Array:
-            words, logs = split_terms(texts), np.zeros((n_languages, len(texts)))
+            words, logs = split_terms(texts), np.zeros((n_languages + 1, len(texts)))
             if len(words.distinct):
-                by_word = recall(words.distinct).flatten().to_numpy().reshape(-1, n_languages)
+                by_word = recall(words.distinct).flatten().to_numpy().reshape(-1, len(logs))
                 for own, column in zip(logs, by_word.T):
                     own[:] = ragged.per_list(
                         np.add, column.astype(float)[words.codes], words.offsets
                     )
-            readable_text = _has_letter(texts)
+            readable_text, logs, by_chance = _has_letter(texts), logs[:-1], logs[-1]
             return ragged.to_structs(
                 lang_pred=names.take(np.where(readable_text, logs.argmax(axis=0), n_languages)),
                 score=readable_text / np.exp(logs - logs.max(axis=0)).sum(axis=0),
+                is_familiar=logs.max(axis=0) > by_chance,
             )
 
-        return over_texts(of_texts, text, "lang_pred string, score double", _CHUNK_BYTES)
+        return over_texts(of_texts, text, _GUESS, _CHUNK_BYTES)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` for every row, with no shuffle."""
         return docs.select("doc_id", self.predict("text").alias("guess")).select(
-            "doc_id", "guess.*"
+            "doc_id", "guess.lang_pred", "guess.score"
         )
 
     def keep_identified(
-        self, docs: DataFrame, min_score: float = 0.5, languages: Collection[str] | None = None
+        self,
+        docs: DataFrame,
+        min_score: float = 0.5,
+        languages: Collection[str] | None = None,
+        familiar_only: bool = False,
     ) -> DataFrame:
         """The rows in one of ``languages``, by default any, with at least ``min_score``."""
         guess = self.predict("text")
         wanted = set(self.languages if languages is None else languages) - {UNDETERMINED}
-        return docs.where(guess["lang_pred"].isin(sorted(wanted)) & (guess["score"] >= min_score))
+        is_kept = guess["lang_pred"].isin(sorted(wanted)) & (guess["score"] >= min_score)
+        return docs.where(is_kept & guess["is_familiar"] if familiar_only else is_kept)
 
 
 def fit(
