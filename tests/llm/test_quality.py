@@ -6,7 +6,8 @@ import pytest
 from tests.llm.corpora import ODD_IDS, ODD_ROWS, documents, labels, prose, words
 from tests.support import assert_rows, rows_of
 from tickerloom.llm import linear
-from tickerloom.llm.quality import CoTraining
+from tickerloom.llm.quality import VIEWS, CoTraining
+from tickerloom.workspace import small_table
 
 
 def shouting(seed):
@@ -66,3 +67,29 @@ def test_the_solver_reaches_a_minimum(loss):
 
     nearby = fitted.weights + draw.normal(scale=0.01, size=(50, 3))
     assert objective(fitted.weights) < min(map(objective, nearby))
+
+
+def test_the_rounds_equal_plain_co_training(spark):
+    draw = np.random.default_rng(5)
+    y = draw.integers(2, size=300)
+    views = [draw.normal(size=(300, 2)) + 1.5 * y[:, None] for _ in VIEWS]
+    trainer, taught = CoTraining(rounds=2, per_round=10, confidence=0.9, penalty=1.0), [{}, {}]
+
+    def fitted(x, given):
+        rows, truth = map(list, zip(*enumerate(y[:40]), *given.items()))
+        return linear.fit_linear(x[rows], np.array(truth), linear.logistic_loss, 1.0)
+
+    def surest(margins, n):
+        sure = [at for at in np.argsort(-abs(margins)) if at >= 40 and abs(margins[at]) > np.log(9)]
+        by_class = [[at for at in sure if (margins[at] > 0) == own][:n] for own in (0, 1)]
+        return {at: own for own in (0, 1) for at in by_class[own]}
+
+    for n in (10, 20):
+        taught = [surest(fitted(x, given).margins(x), n) for x, given in zip(views, taught)][::-1]
+    ddl = "content array<double>, metadata array<double>, label int, draw bigint"
+    table = small_table(spark, zip(*(x.tolist() for x in views), y.tolist(), range(300)), ddl)
+    models, _ = trainer.fit(table.where("draw < 40").toArrow(), table.where("draw >= 40"))
+    for name, x, given in zip(VIEWS, views, taught):
+        # Calibration only scales a view's weights.
+        ratios = models[name].weights / fitted(x, given).weights
+        assert len(given) == 40 and ratios[0] == pytest.approx(ratios[1], rel=1e-6)

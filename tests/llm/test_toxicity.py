@@ -91,3 +91,23 @@ def test_too_few_labels_give_one_verdict(spark, given, predicted):
     docs = documents(spark, ODD_ROWS)
     scored = ToxicityTrainer(rounds=2).fit(docs, labels(spark, "toxic", given)).score(docs)
     assert_rows(scored.select("predicted").distinct(), [(predicted,)])
+
+
+def test_with_every_word_a_landmark_the_margins_are_those_of_the_plain_kernel_machine(monkeypatch):
+    labelled = [(" ".join(words(n, 3) + INSULTS[n : n + 1]), int(n < 4)) for n in range(14)]
+    monkeypatch.setattr(ToxicityTrainer, "_with_disguises", lambda _, examples: examples)
+    machine, kernel = ToxicityTrainer()._fit_machine(labelled), SubsequenceKernel()
+    sentences, signs = [text.split() for text, _ in labelled], np.sign(3.5 - np.arange(14))
+    own = {word: subsequences(word, kernel) for sentence in sentences for word in sentence}
+
+    def between(one, other):
+        return sum(sum(own[a][k] * own[b][k] for k in own[a]) ** 2 for a in one for b in other)
+
+    # The dual of the squared hinge, by coordinate ascent; the constant stands for the intercept.
+    gram = np.array([[between(one, other) for other in sentences] for one in sentences]) + 100
+    dual, weights = gram * np.outer(signs, signs) + np.eye(14) / 2, np.zeros(14)
+    for at in [*range(14)] * 3_000:
+        weights[at] = max(0, weights[at] + (1 - dual[at] @ weights) / dual[at, at])
+    summed = [machine.landmarks.similarities(pa.array(one)).sum(axis=0) for one in sentences]
+    exact = gram @ (weights * signs)
+    assert machine.svm.margins(np.array(summed)) == pytest.approx(exact, abs=1e-4)

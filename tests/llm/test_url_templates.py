@@ -1,5 +1,9 @@
 """Rules, wildcards, merged branches and smoothing. The URLs are made up for the tests."""
 
+import random
+from collections import defaultdict
+from statistics import fmean
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +63,47 @@ def test_templates_generalise_to_unlabelled_urls(spark):
 
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge(spark, [], RULES).isEmpty()
+
+
+def plain_tree(pages, template, purity, level):
+    """The id, template and purity of pages of an id, segments and a label, by recursion."""
+
+    def tally(group):
+        known = [bad for *_, bad in group if bad is not None]
+        return len(known), sum(known)
+
+    def differ(one, other):
+        (n, bad), (m, their_bad) = tally(one), tally(other)
+        if not n or not m:
+            return False
+        pooled, gap = (bad + their_bad) / (n + m), abs(bad / n - their_bad / m)
+        return gap > max(0.1, 2.58 * (pooled * (1 - pooled) * (1 / n + 1 / m)) ** 0.5)
+
+    segments, branches = defaultdict(list), defaultdict(list)
+    for page in pages:
+        segments[page[1][level] if level < len(page[1]) else None].append(page)
+    yield from ((page[0], template, purity) for page in segments.pop(None, []))
+    for segment, group in segments.items():
+        branches[segment if tally(group)[0] >= 5 else "*"] += group
+    while branches:
+        leader = max(branches, key=lambda name: (*tally(branches[name]), name))
+        alike = [name for name in branches if not differ(branches[name], branches[leader])]
+        merged = [page for name in alike for page in branches.pop(name)]
+        name = "*" if "*" in alike else f"{{{leader}+{len(alike) - 1}}}" if alike[1:] else leader
+        n, bad = tally(merged)
+        yield from plain_tree(merged, f"{template}/{name}", (bad + 4 * purity) / (n + 4), level + 1)
+
+
+def test_the_tree_equals_a_plain_recursive_one(spark):
+    draw, pages = random.Random(6), []
+    for page_id in range(900):
+        path = draw.choices("ghijklmn", [30, 20, 12, 8, 2, 1, 1, 1], k=draw.randint(0, 3))
+        bad = int(draw.random() < (0.85 if "h" in path else 0.1))
+        pages.append((page_id, [draw.choice("xy"), *path], draw.choice([bad, bad, None])))
+    expected, known = [], [page for page in pages if page[2] is not None]
+    for host in "xy":
+        own = [bad for _, parts, bad in known if parts[0] == host]
+        purity = (sum(own) + 4 * fmean(page[2] for page in known)) / (len(own) + 4)
+        expected += plain_tree([page for page in pages if page[1][0] == host], "", purity, 1)
+    judged = judge(spark, [(n, f"https://{'/'.join(parts)}", bad) for n, parts, bad in pages])
+    assert_rows(judged.select("page_id", "template", "purity"), expected)

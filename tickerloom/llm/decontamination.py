@@ -163,7 +163,7 @@ def _n_words(*hashed: Column | str) -> Column:
 
 def _postings(items: DataFrame, rules: LeakRules) -> DataFrame:
     """Each ``term``'s ``count`` and BM25 ``impact`` in each entry, whose impacts add up to 1."""
-    runs_of = F.arrow_udf(lambda words: word_runs.run_lists(words, rules.run_words), "array<bigint>")
+    runs_of = F.arrow_udf(lambda part: word_runs.run_lists(part, rules.run_words), "array<bigint>")
     parts = items.select("item", F.posexplode(F.array(*map(runs_of, _PARTS))).alias("part", "runs"))
     listed = parts.select(
         "item", "part", F.size("runs").alias("n"), F.posexplode("runs").alias("at", "term")
