@@ -146,3 +146,5 @@ def test_the_given_archive_loads_alike_in_pieces(spark, data_dir):
     assert Tables(spark, data_dir)["news_files"].where(f"length(content) > {PIECE_BYTES}").count()
     whole = archive.load_news_corpus(spark, data_dir)
     assert_rows(archive.load_news_in_pieces(spark, data_dir), whole)
+    for job in (archive.decode_news_files, archive.detect_news_layout):
+        assert_rows(job(spark, data_dir, piece_bytes=300), job(spark, data_dir))

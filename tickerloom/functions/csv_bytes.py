@@ -10,7 +10,9 @@ import re
 from collections.abc import Iterator
 from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tickerloom.functions.shipping import ship_with_tasks
 
@@ -20,6 +22,7 @@ ship_with_tasks(__name__)
 ENCODINGS = ("utf-8", "cp949")
 SPLIT_DDL = "encoding string, status string, header array<string>, records array<array<string>>"
 
+_BYTES_AT_ONCE = 4 << 20
 _CELLS = pa.list_(pa.string())
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 # The csv module would end a record at a lone carriage return, so meanwhile a surrogate, which no
@@ -32,10 +35,9 @@ def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A row with a ``piece`` is part of a file, of which all but the records is known already.
     """
-    csv.field_size_limit(2**31 - 1)
     kinds = {"encoding": pa.string(), "status": pa.string(), "header": _CELLS}
     kinds["records"] = pa.list_(_CELLS)
-    for batch in batches:
+    for batch in _in_portions(batches):
         pieces = batch["piece"].to_pylist() if "piece" in batch.column_names else repeat(None)
         files = [
             _split_piece(content, piece) if piece else _split(content or b"")
@@ -49,13 +51,20 @@ def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def split_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a ``content`` of whole records, from byte ``start`` in ``encoding``, by ``rows``."""
-    csv.field_size_limit(2**31 - 1)
-    for batch in batches:
+    for batch in _in_portions(batches):
         ranges = batch.select(["content", "encoding", "start"]).to_pylist()
         rows = pa.array([_range_rows(**one) for one in ranges], pa.list_(_CELLS))
         yield batch.drop_columns("content").append_column("rows", rows)
 
 
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose contents end within the same ``_BYTES_AT_ONCE`` of their batch."""
+    for batch in filter(len, batches):
+        ends = pc.binary_length(batch["content"]).fill_null(0).to_numpy().cumsum()
+        _, firsts, counts = np.unique(ends // _BYTES_AT_ONCE, return_index=True, return_counts=True)
+        yield from map(batch.slice, firsts, counts)
+
+
 def _split_piece(content: bytes, piece: dict) -> tuple:
     if piece["status"] != "ok":
         return piece["encoding"], piece["status"], None, None
@@ -86,6 +95,7 @@ def _rows(text: str) -> list[list[str]] | None:
     """The records that are not blank; None if a quote is left open."""
     text, n_lone = _LONE_RETURN.subn(_STAND_IN, text)
     lines = [*io.StringIO(text, newline=""), "\n"]
+    csv.field_size_limit(2**31 - 1)
     reader = csv.reader(lines)
     # The added blank line comes back as an empty record unless an open quote swallows it.
     *records, (added, _) = [(row, reader.line_num) for row in reader]

@@ -15,17 +15,33 @@ from tickerloom.sources.pieces import HeldFiles
 from tickerloom.workspace import materialize, new_folder
 
 
-def decode_news_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _files(tables: Tables, tree: str | None, piece_bytes: int | None) -> DataFrame:
+    if tree:
+        return news_archive.read_tree(tables.spark, tree, tables["folder_map"], piece_bytes)
+    if not piece_bytes:
+        return tables["news_files"]
+    held = HeldFiles(news_archive.in_folders(tables["news_files"]))
+    return news_pieces.read_files(held, materialize(held.listing()), piece_bytes)
+
+
+def _decoded(tables: Tables, tree: str | None, piece_bytes: int | None) -> DataFrame:
+    files = news_archive.one_row_per_file(_files(tables, tree, piece_bytes))
+    return news_archive.decode(files, tables["folder_map"])
+
+
+def decode_news_files(
+    spark: SparkSession, data_dir: str, tree: str | None = None, piece_bytes: int | None = None
+) -> DataFrame:
     """Each mapped news file's encoding, header and record count, or why it is rejected."""
-    tables = Tables(spark, data_dir)
-    decoded = news_archive.decode(tables["news_files"], tables["folder_map"])
+    decoded = _decoded(Tables(spark, data_dir), tree, piece_bytes)
     return decoded.select("path", "ticker", "encoding", "status", "header", "n_records")
 
 
-def detect_news_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_news_layout(
+    spark: SparkSession, data_dir: str, tree: str | None = None, piece_bytes: int | None = None
+) -> DataFrame:
     """Each readable news file's layout, and the columns that hold its time, title and body."""
-    tables = Tables(spark, data_dir)
-    decoded = news_archive.decode(tables["news_files"], tables["folder_map"])
+    decoded = _decoded(Tables(spark, data_dir), tree, piece_bytes)
     laid_out = news_archive.detect_layout(decoded.where(~news_archive.is_reject()))
     return laid_out.select("path", "layout", "time_col", "title_col", "body_col")
 
@@ -46,15 +62,8 @@ def load_news_corpus(
     that limit, only the large files of a tree are.
     """
     tables = Tables(spark, data_dir)
-    folder_map = tables["folder_map"]
-    if tree:
-        files = news_archive.read_tree(spark, tree, folder_map, piece_bytes)
-    elif piece_bytes:
-        held = HeldFiles(tables["news_files"])
-        files = news_pieces.read_files(held, materialize(held.listing()), piece_bytes)
-    else:
-        files = tables["news_files"]
-    unpacked = news_archive.unpack(files, folder_map, ingest_date, time_formats)
+    files = _files(tables, tree, piece_bytes)
+    unpacked = news_archive.unpack(files, tables["folder_map"], ingest_date, time_formats)
     stored = landing.write_news(unpacked, output or new_folder(spark, "news-corpus"))
     return stored.articles.orderBy("date_time", "path", "row_no")
 

@@ -62,6 +62,11 @@ def mapped(files: DataFrame, folder_map: DataFrame) -> DataFrame:
     return lookup_join(rows, tickers, ["folder"], "inner", spread_by=["path", "piece.start"])
 
 
+def one_row_per_file(files: DataFrame) -> DataFrame:
+    """The whole files, and the first piece of each other one."""
+    return _with_piece(files).where(_records_before() == 0)
+
+
 def _with_piece(files: DataFrame) -> DataFrame:
     if "piece" in files.columns:
         return files
@@ -220,8 +225,7 @@ def rejects(unpacked: DataFrame) -> DataFrame:
 
 def audit(files: DataFrame, folder_map: DataFrame) -> DataFrame:
     """Per folder that has files or is mapped: files found and rejected, records and articles."""
-    n_files = F.count_if(_records_before() == 0).alias("n_files")
-    found = in_folders(_with_piece(files)).groupBy("folder").agg(n_files)
+    found = in_folders(one_row_per_file(files)).groupBy("folder").agg(F.count("*").alias("n_files"))
     loaded = (
         unpack(files, folder_map)
         .groupBy("folder")
