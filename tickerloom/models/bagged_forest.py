@@ -96,14 +96,13 @@ class BaggedForest:
 
 
 def fit(training: Training, settings: ModelSettings) -> BaggedForest:
-    def times_drawn(tree):
-        return bootstrap.times_drawn(F.lit(training.fold), tree, settings.seed).cast("tinyint")
-
+    seeds = F.array_repeat(bootstrap.row_seed(F.lit(training.fold), settings.seed), settings.trees)
+    draws = F.transform(seeds, lambda seed, index: bootstrap.times_drawn(seed, index + 1))
     examples = training.examples(
         F.array(*settings.features),
         ("bagged", settings.trees, settings.seed, *settings.features),
         as_vector=False,
-        draws=F.transform(F.sequence(F.lit(1), F.lit(settings.trees)), times_drawn),
+        draws=draws.cast("array<tinyint>"),
     )
     crowns = _grown_crowns(_roots(training, settings), examples)
     blocks = examples.mapInArrow(crowns.deal_examples, tasks.BLOCKS_DDL)

@@ -19,9 +19,14 @@ from tickerloom.schemas import BAR_KEY
 MOST_DRAWS = 15
 
 
-def times_drawn(fold: Column, tree: Column, seed: int) -> Column:
-    """How often a row, which its ticker and date identify, is in the sample of a fold's tree."""
-    uniform = F.xxhash64(F.lit(seed).cast("bigint"), fold.cast("int"), tree.cast("int"), *BAR_KEY)
+def row_seed(fold: Column, seed: int) -> Column:
+    """The source of a row's draws in a fold; its ticker and date identify it."""
+    return F.xxhash64(F.lit(seed).cast("bigint"), fold.cast("int"), *BAR_KEY)
+
+
+def times_drawn(own_seed: Column, tree: Column) -> Column:
+    """How often the row with this ``row_seed`` is in the sample of a tree."""
+    uniform = F.xxhash64(own_seed, tree.cast("int"))
     chances = accumulate(1 / math.e / math.factorial(n) for n in range(MOST_DRAWS))
     first, *others = [int((chance - 0.5) * 2**64) for chance in chances]
     drawn = F.when(uniform < first, 0)
@@ -32,9 +37,12 @@ def times_drawn(fold: Column, tree: Column, seed: int) -> Column:
 
 def samples(rows: DataFrame, trees: Sequence[int], seed: int) -> DataFrame:
     """Each row of a ``fold`` once for every ``tree`` that draws it, with its ``n_draws``."""
-    per_tree = rows.withColumn("tree", F.explode(F.lit(list(trees)).cast("array<int>")))
-    drawn = per_tree.withColumn("n_draws", times_drawn(F.col("fold"), F.col("tree"), seed))
-    return drawn.where(F.col("n_draws") > 0)
+    return (
+        rows.withColumn("_seed", row_seed(F.col("fold"), seed))
+        .withColumn("tree", F.explode(F.from_json(F.lit(str(list(trees))), "array<int>")))
+        .select(*rows.columns, "tree", times_drawn(F.col("_seed"), F.col("tree")).alias("n_draws"))
+        .where(F.col("n_draws") > 0)
+    )
 
 
 def class_weights(drawn: DataFrame) -> DataFrame:
