@@ -198,7 +198,7 @@ def test_panel_whichever_stream_comes_first(spark, tables, tmp_path, drain_with_
 def test_late_candidates_displace_picks(spark, data_dir, tmp_path, drain_with_a_stop):
     tables, rules = Tables(spark, data_dir), PortfolioRules(top_k=6, per_sector_cap=1)
     inbox, sectors = Inbox(tables, "candidates", tmp_path), tables["sectors"]
-    live = buy_lists.LiveBuyLists(spark, tmp_path / "out")
+    live = buy_lists.LiveBuyLists(spark, tmp_path / "out", period="month")
     while inbox.deliver():
         drain_with_a_stop(
             lambda: buy_lists.maintain_lists(inbox.stream, sectors, live, tmp_path / "log", rules)

@@ -154,12 +154,13 @@ class KeyedTable:
     def replace_dates(self, batch: DataFrame, known_unique: bool = False) -> None:
         """Store the batch in place of all rows of the dates that occur in it."""
         manifest = self._manifest()
-        with self._staged(batch, manifest, known_unique) as (rows, periods, stored, _):
-            if stored is not None and manifest.period != "day":
+        with self._staged(batch, manifest, known_unique) as staged:
+            rows = staged.rows
+            if staged.stored is not None and manifest.period != "day":
                 one_row_per_date = F.broadcast(rows.select(self.date_column).distinct())
-                kept = stored.join(one_row_per_date, self.date_column, "left_anti")
+                kept = staged.stored.join(one_row_per_date, self.date_column, "left_anti")
                 rows = rows.unionByName(kept)
-            self._commit(manifest, rows, periods, None)
+            self._commit(manifest, rows, staged.periods, None, staged.fits_one_task)
 
     def marks(self) -> Marks:
         """The progress that earlier upserts have recorded."""
