@@ -13,18 +13,20 @@ from tickerloom.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving, far from the exchange's, exposes any dependence on it.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving, far from the exchange's, exposes any dependence on it.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    # Started from elsewhere, the workers cannot import the package, as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(scratch)
+        patch.delenv("PYTHONPATH", raising=False)
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

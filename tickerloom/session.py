@@ -12,6 +12,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
             "spark.ui.enabled": "false",
             # Recording the Python call site of every Column makes wide plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Folds and batches repeat their plans, and the default keeps only 100 compiled stages.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            # One session needs no isolation, which makes compiling fetch its classes by RPC.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(conf or {}),
         }
