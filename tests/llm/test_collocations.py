@@ -89,6 +89,12 @@ def test_candidates_beyond_the_bound_are_dealt_into_several_tries(spark, monkeyp
     assert len(sizes) > 5 and max(sizes) < 110
 
 
+def test_with_too_many_tries_the_phrases_are_shuffled_instead(spark, monkeypatch):
+    monkeypatch.delattr(phrase_scan, "compile_candidates")
+    rows = mixed_rows()
+    assert_rows(mined(spark, rows, PhraseMiner(9, max_tries=0)), by_counting_all(rows, 9))
+
+
 def test_a_common_word_does_not_pair_all_its_neighbours(spark, monkeypatch):
     sizes, compile_all = [], phrase_scan.compile_candidates
     monkeypatch.setattr(

@@ -47,12 +47,14 @@ class PhraseMiner:
     """Counts the phrases of up to ``max_words`` that occur ``min_count`` times, overlaps included.
 
     A trie holds about ``trie_bytes`` of candidates. More are dealt into several tries, each with
-    its own pass over the texts and the same result; a higher ``min_count`` saves such passes.
+    its own pass over the texts. Beyond ``max_tries`` such passes would cost more than one shuffle
+    of the phrases to their candidates, so that is done instead. The result is always the same.
     """
 
     min_count: int = 100
     max_words: int = 5
     trie_bytes: int = 128 << 20
+    max_tries: int = 16
 
     def __post_init__(self):
         if min(self.min_count, self.max_words, self.trie_bytes) < 1:
@@ -85,6 +87,11 @@ class PhraseMiner:
     ) -> DataFrame:
         spark = texts.sparkSession
         n_tries = math.ceil(measured_bytes(candidates) / self.trie_bytes)
+        if n_tries > self.max_tries:
+            listing = partial(phrase_scan.list_windows, length=length, n_cells=n_cells)
+            windows = texts.mapInArrow(listing, phrase_scan.WINDOWS).groupBy(*_PHRASE, "cell")
+            common = windows.agg(F.count("*").alias("n")).where(F.col("n") >= self.min_count)
+            return common.join(candidates.hint("merge"), _PHRASE).select("id", "cell", "n")
         frequent = spark.createDataFrame([], phrase_scan.TALLIES).limit(0)
         for number in range(n_tries):
             own = candidates.where(F.pmod(F.xxhash64(*_PHRASE), F.lit(n_tries)) == number)

@@ -16,6 +16,7 @@ from tickerloom.llm.words import Words, split_words, utf8_bytes
 
 WORD_COUNTS = "lang string, phrase string, n bigint"
 TALLIES = "id bigint, cell int, n bigint"
+WINDOWS = "lang string, phrase string, cell int"
 # The cell of the tally that counts all occurrences of a phrase, whatever follows them.
 ANY_CELL = -1
 
@@ -103,6 +104,22 @@ def tally(
     yield _tallies(ids, seen, np.full(len(seen), ANY_CELL), totals[seen])
 
 
+def list_windows(
+    batches: Iterator[pa.RecordBatch], length: int, n_cells: int
+) -> Iterator[pa.RecordBatch]:
+    """``WINDOWS``: a row for each thing that ``tally`` would count if all were candidates."""
+    for words, languages, language in _pieces(batches):
+        at = ragged.ranges(words.offsets[:-1], np.maximum(0, np.diff(words.offsets) - length + 1))
+        parts = [words.distinct.take(words.codes[at + step]) for step in range(length)]
+        phrases = pc.binary_join_element_wise(*parts, " ")
+        windows = pa.record_batch({"lang": languages.take(language[at]), "phrase": phrases})
+        yield windows.append_column("cell", pa.array(np.full(len(at), ANY_CELL, np.int32)))
+        if n_cells:
+            followed = ~np.isin(at + length, words.offsets)
+            cells = _cells(words, at[followed] + length, n_cells).astype(np.int32)
+            yield windows.filter(followed).append_column("cell", pa.array(cells))
+
+
 def _cells(words: Words, at: np.ndarray, n_cells: int) -> np.ndarray:
     codes, cells = words.codes[at], np.zeros(len(words.distinct), np.int64)
     needed = np.flatnonzero(np.bincount(codes))
