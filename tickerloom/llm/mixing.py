@@ -9,7 +9,8 @@ at most.
 A null source is a source like any other. A null or empty text has size 0, and a source without
 words or without a positive weight gets nothing. Repeated rows count each time and are drawn
 together, as one larger document. Null ids are allowed. If the caps add up to less than the budget,
-every source stops at its cap.
+every source stops at its cap. An empty table gives an empty mix, and a very long text is taken
+whole or not at all.
 """
 
 from dataclasses import dataclass

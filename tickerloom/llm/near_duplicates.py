@@ -36,7 +36,8 @@ def find_groups(docs: DataFrame, threshold: float = 0.75, scheme: MinHash = MinH
     Documents are linked if the Jaccard similarity of their shingles is at least ``threshold``. A
     component is named after its smallest id, which is the one kept. Null and blank texts are linked
     with nothing. So are rows without an id; they have no component and are kept. Rows with the same
-    id are one document, with the links of all their texts.
+    id are one document, with the links of all their texts. An empty table has no groups, and a very
+    long text is compared whole, in memory proportional to its size.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

@@ -45,6 +45,8 @@ class CoTraining:
 
         A null text counts as empty. Repeated rows get the same scores, and rows without an id are
         unlabelled. With labels of one class that class is predicted; with none, all scores are 0.5.
+        Equally sure rows are chosen by the seeded hash. An empty table has no scores, and a very
+        long text is read whole, in memory proportional to its size.
         """
         views = [content_view("text"), metadata_view("text", self.metadata)]
         with scratch_tables(docs.sparkSession) as store:

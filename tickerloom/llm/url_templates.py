@@ -89,7 +89,8 @@ class TemplateFilter:
 
         ``labels`` has a ``page_id`` and ``bad`` (0 or 1) for any share of the pages; with none, the
         tree blocks nothing. Null and malformed URLs share the empty host. Repeated rows count each
-        time, and rows without an id are unlabelled.
+        time, and rows without an id are unlabelled. Of equally labelled siblings the last by name
+        leads. An empty table has no verdicts, and URLs may have any length.
         """
         urls = pages.select("page_id", *split_url("url")).withColumn("shape", self._shape())
         known = materialize(agreed_labels(labels, "page_id", "bad"))
