@@ -2,12 +2,14 @@
 
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from tests import brute_force, odd_archive
 from tests.odd_archive import FOLDERS, INGESTED
 from tests.support import assert_rows, rows_of, setting, table, write_tree
+from tickerloom import cli
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.sinks.archive_mirror import ArchiveMirror
 from tickerloom.sinks.keyed_table import KeyedTable
@@ -147,3 +149,19 @@ def test_a_file_may_grow_unstamped_but_the_tree_may_not_vanish(spark, mirror, sy
     with pytest.raises(FileNotFoundError):
         mirror.sync_tree(tmp_path / "lost", table(spark, "folder_map", FOLDERS), JULY)
     assert_mirrors(mirror, state)
+
+
+def test_the_command_line_syncs_a_tree_and_exports_its_features(spark, url, tmp_path, capsys):
+    files = {"news/data/acme/a.csv": stories((1, "x"), (2, "x"))}
+    write_tree(tmp_path, {**files, "map.yml": b"folder_to_ticker:\n  acme: '007'\n"})
+    lexicon = Path(__file__).parents[1] / "examples" / "lexicon.yml"
+    paths = [f"--news-root={tmp_path}/news", f"--folder-map={tmp_path}/map.yml"]
+    for _ in range(2):
+        cli.main(["sync-news", *paths, f"--lexicon={lexicon}", f"--mirror={tmp_path}/mirror"])
+    assert capsys.readouterr().out == "ticker-days: 2 added\nticker-days: no change\n"
+    export = ["export", "features", f"--database={url}", "--start=2024-03-02"]
+    cli.main([*export, f"--store={tmp_path}/mirror/features"])
+    exported = spark.read.jdbc(url, "news_daily_features")
+    assert_rows(exported.select("ticker", "news_count"), [("007", 1)])
+    with pytest.raises(SystemExit, match="holds no table"):
+        cli.main([*export, f"--store={tmp_path}/typo"])

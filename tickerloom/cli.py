@@ -6,21 +6,30 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tickerloom.errors import NoPriceSourceError, ShortHistoryError
 from tickerloom.functions.times import as_date
+from tickerloom.operators.sentiment import Lexicon
 from tickerloom.session import build_session
 from tickerloom.settings import ALGORITHMS, ModelSettings, PortfolioRules
-from tickerloom.sinks import buy_list_file
+from tickerloom.sinks import buy_list_file, database
+from tickerloom.sinks.archive_mirror import ArchiveMirror
+from tickerloom.sinks.stores import NewsFeatureStore, SignalStore
 from tickerloom.sources import config_files, news_archive
 from tickerloom.sources.price_exports import ExportedPrices
 from tickerloom.sources.prices import AcceptedFeed, JdbcPrices, PriceSource, StoredPrices
+from tickerloom.storage import Location
 from tickerloom.strategy import Inputs, Strategy
 
 _JOB_MODULES = ("prices", "archive", "news", "features", "evaluation", "portfolio", "models")
+_EXPORTS = {
+    "features": (NewsFeatureStore, database.NEWS_FEATURES_TABLE),
+    "signals": (SignalStore, database.SIGNALS_TABLE),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -62,11 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--check-bars", action="store_true", help="refuse conflicting bars")
     data.add_argument("--start", type=as_date, help="use only the bars from this day on")
     data.add_argument("--tickers", nargs="+", help="use only the bars of these tickers")
-    news = run.add_argument_group("news")
-    news.add_argument("--news-root", required=True, help="the folder that holds data/FOLDER/")
-    news.add_argument("--folder-map", required=True, help="YAML file mapping folders to tickers")
-    news.add_argument("--lexicon", required=True, help="YAML file of weighted terms")
-    news.add_argument("--time-formats", nargs="+", default=(), help="such as 'yyyy.MM.dd HH:mm'")
+    _add_news_options(run.add_argument_group("news"))
     model = run.add_argument_group("model and list")
     model.add_argument("--algo", choices=ALGORITHMS, default=ModelSettings.algorithm)
     model.add_argument("--threshold", type=float, default=ModelSettings.threshold)
@@ -77,6 +82,19 @@ def _parser() -> argparse.ArgumentParser:
     )
     model.add_argument("--output", required=True, help="the CSV file to write or replace")
 
+    sync = commands.add_parser("sync-news", help="bring stored articles and features up to date")
+    sync.set_defaults(run=_sync_news)
+    _add_news_options(sync)
+    sync.add_argument("--mirror", required=True, help="the folder of the stored tables")
+
+    export = commands.add_parser("export", help="copy a stored table into a database, by key")
+    export.set_defaults(run=_export)
+    export.add_argument("table", choices=_EXPORTS)
+    export.add_argument("--store", required=True, help="the folder of the stored table")
+    export.add_argument("--start", type=as_date, help="export only the rows from this day on")
+    export.add_argument("--database", required=True, help="a JDBC URL")
+    export.add_argument("--jdbc-options", help="YAML file of JDBC options")
+
     listing = "\n".join(
         f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in sorted(jobs().items())
     )
@@ -94,6 +112,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_news_options(group) -> None:
+    group.add_argument("--news-root", required=True, help="the folder that holds data/FOLDER/")
+    group.add_argument("--folder-map", required=True, help="YAML file mapping folders to tickers")
+    group.add_argument("--lexicon", required=True, help="YAML file of weighted terms")
+    group.add_argument("--time-formats", nargs="+", default=(), help="such as 'yyyy.MM.dd HH:mm'")
+
+
 def _add_forest_options(group) -> None:
     group.add_argument("--trees", type=int, default=ModelSettings.trees)
     group.add_argument("--max-depth", type=int, default=ModelSettings.max_depth)
@@ -106,13 +131,16 @@ def _forest_options(options: argparse.Namespace) -> dict:
     return {name: getattr(options, name) for name in ("trees", "max_depth", "balance_per_tree")}
 
 
+def _jdbc_options(spark: SparkSession, options: argparse.Namespace) -> dict:
+    return config_files.read_yaml(spark, options.jdbc_options) if options.jdbc_options else {}
+
+
 def _price_sources(spark: SparkSession, options: argparse.Namespace) -> dict[str, PriceSource]:
     sources: dict[str, PriceSource] = {}
     if options.database:
         table, columns = config_files.read_price_table(spark, options.schema)
         if options.database.startswith("jdbc:"):
-            path = options.jdbc_options
-            settings = config_files.read_yaml(spark, path) if path else {}
+            settings = _jdbc_options(spark, options)
             sources["database"] = JdbcPrices(options.database, table, columns, settings)
         else:
             sources["database"] = StoredPrices(options.database, columns)
@@ -145,6 +173,23 @@ def _write_buy_list(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"wrote {options.output}")
 
 
+def _sync_news(spark: SparkSession, options: argparse.Namespace) -> None:
+    lexicon = Lexicon(config_files.read_lexicon(spark, options.lexicon))
+    folder_map = config_files.read_folder_map(spark, options.folder_map)
+    mirror = ArchiveMirror(spark, options.mirror, lexicon, time_formats=options.time_formats)
+    changes = mirror.sync_tree(options.news_root, folder_map, datetime.now())
+    counts = [f"{n} {change}" for change, n in sorted(changes.groupBy("change").count().collect())]
+    print(f"ticker-days: {', '.join(counts) or 'no change'}")
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    store, table = _EXPORTS[options.table]
+    if not Location(spark, options.store).is_folder():
+        raise SystemExit(f"{options.store} holds no table")
+    rows = store(spark, options.store).read(options.start)
+    database.upsert(rows, options.database, table, _jdbc_options(spark, options))
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job, forest = jobs()[options.name], _forest_options(options)
     if settings := inspect.signature(job).parameters.get("settings"):

@@ -2,8 +2,6 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,14 +75,10 @@ def within(day: Column, start: Day | None = None, end: Day | None = None) -> Col
     return condition
 
 
-def among(day: Column, days: Collection[Day]) -> Column:
-    """Whether ``day`` is one of ``days``. Runs of dates become ranges, which keeps plans small."""
-    numbers = {as_date(one).toordinal() for one in days}
-    firsts, lasts = (sorted(n for n in numbers if n + step not in numbers) for step in (-1, 1))
-    terms = [within(day, *map(date.fromordinal, run)) for run in zip(firsts, lasts)]
-    while len(terms) > 1:
-        terms = [reduce(or_, terms[at : at + 2]) for at in range(0, len(terms), 2)]
-    return terms[0] if terms else F.lit(False)
+def among(column: str, days: Collection[Day]) -> Column:
+    """Whether a date or a timestamp falls on one of ``days``."""
+    listed = ", ".join(f"DATE '{as_date(day)}'" for day in days)
+    return F.expr(f"CAST({column} AS date) IN ({listed})") if days else F.lit(False)
 
 
 def as_date(day: Day) -> date:

@@ -129,7 +129,8 @@ class ArchiveMirror:
         if not digests:
             return small_table(self._spark, [], f"{BAR_KEY_DDL}, change string")
 
-        present, known = present.where(among(_day(), digests)), self._listing.read_dates(digests)
+        present = present.where(among("modified_at", digests))
+        known = self._listing.read_dates(digests)
         arrived = materialize(present.join(known, ["path", "version"], "left_anti"))
         retired = materialize(known.join(present, ["path", "version"], "left_anti"))
         with scratch_tables(self._spark) as store:

@@ -102,7 +102,7 @@ class KeyedTable:
         """The rows of just these dates."""
         manifest = self._manifest()
         rows = self._read(manifest, set(map(manifest.period_of, days)))
-        return rows.where(among(self._day(), days))
+        return rows.where(among(self.date_column, days))
 
     def upsert(
         self,
@@ -145,7 +145,7 @@ class KeyedTable:
 
         Its result must keep to these dates and have sound keys.
         """
-        manifest, is_meant = self._manifest(), among(self._day(), days)
+        manifest, is_meant = self._manifest(), among(self.date_column, days)
         periods = set(map(manifest.period_of, days))
         stored = self._read(manifest, periods)
         rows = self._typed(change(stored.where(is_meant))).union(stored.where(~is_meant))
