@@ -103,7 +103,7 @@ class PhraseMiner:
             partials = texts.mapInArrow(scan, phrase_scan.TALLIES)
             summed = partials.groupBy("id", "cell").agg(F.sum("n").alias("n"))
             frequent = frequent.union(store(summed.where(F.col("n") >= self.min_count)))
-            compiled.unpersist()
+            compiled.destroy()
         return frequent
 
 
