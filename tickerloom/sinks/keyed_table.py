@@ -22,7 +22,13 @@ from tickerloom.functions.times import Day, among, as_date, within
 from tickerloom.operators.partitioning import BROADCAST_BYTES, row_bytes
 from tickerloom.schemas import require_columns
 from tickerloom.storage import Location
-from tickerloom.workspace import materialized_for_now, scanned_bytes, small_table, split_bytes
+from tickerloom.workspace import (
+    advisory_bytes,
+    checkpoint_bytes,
+    estimated_bytes,
+    materialized_for_now,
+    small_table,
+)
 
 # Both take structs of a key's stored and incoming values. A merge gives the columns that are not
 # simply the incoming ones, and a condition says whether the row is to change at all.
@@ -60,9 +66,9 @@ class _Staged(NamedTuple):
     is_small: bool
 
     @property
-    def fits_one_task(self) -> bool:
-        stored_bytes = 0 if self.stored is None else scanned_bytes(self.stored)
-        return self.is_small and stored_bytes <= split_bytes(self.rows.sparkSession)
+    def size(self) -> int:
+        stored_bytes = 0 if self.stored is None else estimated_bytes(self.stored)
+        return checkpoint_bytes(self.rows) + stored_bytes
 
 
 class KeyedTable:
@@ -133,7 +139,7 @@ class KeyedTable:
                 touched, untouched = self._split(staged)
                 rows = self._merged(touched, rows, merge).unionByName(untouched)
             if staged.periods or marks:
-                self._commit(manifest, rows, staged.periods, marks, staged.fits_one_task)
+                self._commit(manifest, rows, staged.periods, marks, staged.size)
 
     def rewrite_dates(
         self,
@@ -160,7 +166,7 @@ class KeyedTable:
                 one_row_per_date = F.broadcast(rows.select(self.date_column).distinct())
                 kept = staged.stored.join(one_row_per_date, self.date_column, "left_anti")
                 rows = rows.unionByName(kept)
-            self._commit(manifest, rows, staged.periods, None, staged.fits_one_task)
+            self._commit(manifest, rows, staged.periods, None, staged.size)
 
     def marks(self) -> Marks:
         """The progress that earlier upserts have recorded."""
@@ -262,12 +268,12 @@ class KeyedTable:
         rows: DataFrame,
         replaced: Collection[str],
         marks: Marks | None,
-        is_small: bool = False,
+        size: int | None = None,
     ) -> None:
         """Put ``rows`` in place of the ``replaced`` periods, or in periods that are new."""
         write = f"write-{uuid.uuid4().hex[:12]}"
         labelled = rows.select("*", self._period_of_row(manifest))
-        if is_small:
+        if (size or estimated_bytes(rows)) <= advisory_bytes(self.spark):
             # The time then goes into creating files, which rebalancing would leave to one task.
             dealt = labelled.repartition(self.spark.sparkContext.defaultParallelism, "period")
         else:

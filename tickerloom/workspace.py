@@ -47,7 +47,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_packed(frame: DataFrame) -> DataFrame:
     """``materialize``, with small partitions read together as small files are in a scan."""
     spark, stored = frame.sparkSession, materialize(frame)
-    size = _checkpoint_of(stored).size()
+    size = checkpoint_bytes(stored)
     per_core = max(size / spark.sparkContext.defaultParallelism, _FEWEST_BYTES_PER_TASK)
     return stored.coalesce(int(size / min(per_core, split_bytes(spark))) + 1)
 
@@ -57,9 +57,19 @@ def split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def scanned_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a plain read."""
-    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def advisory_bytes(spark: SparkSession) -> int:
+    """How much of a shuffle one task is meant to get."""
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+
+
+def checkpoint_bytes(stored: DataFrame) -> int:
+    return _checkpoint_of(stored).size()
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size of ``frame`` as Spark guesses it from the files behind it."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _checkpoint_of(stored: DataFrame) -> Location:
