@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.workspace import materialize, materialize_packed
+from tickerloom.workspace import materialize, materialize_packed, stored_bytes
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 # A stream's keys cannot be counted beforehand, so all of them get this many salts.
@@ -25,6 +25,11 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(row_bytes("*"))).first()[0] or 0
 
 
+def fits_in(frame: DataFrame, limit: int) -> bool:
+    """Whether ``frame`` measures at most ``limit``. It is not read if its files are larger."""
+    return (stored_bytes(frame) or 0) <= limit and measured_bytes(frame) <= limit
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -38,7 +43,7 @@ def lookup_join(
     The lookup is broadcast if it measures at most ``broadcast_bytes``. Otherwise this is a
     ``salted_join``. Rows whose keys cannot be hot need no ``spread_by``, and get a plain join.
     """
-    if measured_bytes(lookup) <= broadcast_bytes:
+    if fits_in(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
     if not spread_by:
         return rows.join(lookup, list(on), how)

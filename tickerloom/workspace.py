@@ -67,6 +67,18 @@ def checkpoint_bytes(stored: DataFrame) -> int:
     return _checkpoint_of(stored).size()
 
 
+def stored_bytes(frame: DataFrame) -> int | None:
+    """The size of its files if ``frame`` is a whole checkpoint or a whole table of files."""
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Repartition":
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRDD" and (folder := plan.rdd().getCheckpointFile()).isDefined():
+        return Location(frame.sparkSession, folder.get()).size()
+    if plan.nodeName() == "LogicalRelation" and not frame.isStreaming and frame.inputFiles():
+        return estimated_bytes(frame)
+    return None
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The size of ``frame`` as Spark guesses it from the files behind it."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
