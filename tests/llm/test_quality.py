@@ -1,12 +1,14 @@
 """Co-training judges unseen documents, and each view teaches the other."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_IDS, ODD_ROWS, documents, labels, prose, words
 from tests.support import assert_rows, rows_of
-from tickerloom.llm import linear
+from tickerloom.llm import linear, word_grams
 from tickerloom.llm.quality import VIEWS, CoTraining
+from tickerloom.llm.words import split_words
 from tickerloom.workspace import small_table
 
 
@@ -30,6 +32,32 @@ def test_pseudo_labels_teach_the_metadata_view_a_source_without_labels(spark):
     assert on_the_farm(rounds=2) < 0.1 < 0.3 < on_the_farm(rounds=0)
 
 
+def test_pseudo_labels_teach_the_content_view_a_vocabulary_without_labels(spark):
+    # The four vocabularies differ in their letters alone, and only the first two have labels.
+    topics = ["ka lo mi", "nu pe ra", "si to vu", "be do fa"]
+    rows = [(n, prose(n, 60, topics[n // 60]), "en", f"site {n // 60 % 2}") for n in range(240)]
+    rows += [(1000 + n, prose(-n, 60, topics[n % 4]), "en", "elsewhere") for n in range(40)]
+    docs = documents(spark, rows)
+    known = labels(spark, "quality", [(n, n // 60) for n in range(120)])
+
+    def by_topic(rounds):
+        scored = CoTraining(rounds=rounds).score(docs, known).where("doc_id >= 1000")
+        scores = np.array(sorted(rows_of(scored.select("doc_id", "content_score"))))[:, 1]
+        return scores.reshape(-1, 4).mean(axis=0)
+
+    assert by_topic(rounds=0) == pytest.approx([0, 1, 0.5, 0.5], abs=0.1)
+    assert by_topic(rounds=1) == pytest.approx([0, 1, 0, 1], abs=0.1)
+
+
+def grams_of(texts):
+    return word_grams.of_words(split_words(pa.array(texts, pa.string()))).to_pylist()
+
+
+def test_grams_tell_word_order_but_not_case_or_punctuation():
+    plain, marked, turned, single, empty = grams_of(["ka lo", "Ka, LO!", "lo ka", "ka", ""])
+    assert plain == marked != turned and [len(plain), len(single), len(empty)] == [6, 2, 0]
+
+
 def test_odd_rows_and_labels(spark):
     rows = [(n, prose(n, 60) if n % 2 else shouting(n)) for n in range(60)]
     given = [(n, n % 2) for n in range(30)] * 2 + [(30, 0), (30, 1), (31, None), (None, 1), (32, 7)]
@@ -75,9 +103,26 @@ def test_the_rounds_equal_plain_co_training(spark):
     views = [draw.normal(size=(300, 2)) + 1.5 * y[:, None] for _ in VIEWS]
     trainer, taught = CoTraining(rounds=2, per_round=10, confidence=0.9, penalty=1.0), [{}, {}]
 
+    grams = grams_of([prose(n, 6, ["ka lo mi", "ka lo nu"][own]) for n, own in enumerate(y)])
+    sets = [set(np.frombuffer(packed, "<u2")) for packed in grams]
+
+    def said(at, examples, left_out=None):
+        sizes = [1 + sum(len(sets[n]) for n, own in examples if own == one) for one in (0, 1)]
+        priors = word_grams.PRIOR_TEXTS * np.array(sizes) / sum(sizes)
+        others = [(sets[n], own) for n, own in examples if n != left_out]
+        votes = [[own for held, own in others if gram in held] for gram in sets[at]]
+        odds = [(np.bincount(own + [0, 1]) - 1 + priors) / priors for own in votes]
+        return np.mean([np.log(good / bad) for bad, good in odds])
+
     def fitted(x, given):
-        rows, truth = map(list, zip(*enumerate(y[:40]), *given.items()))
-        return linear.fit_linear(x[rows], np.array(truth), linear.logistic_loss, 1.0)
+        examples = [*enumerate(y[:40]), *given.items()]
+        rows, truth = map(list, zip(*examples))
+        seen = x[rows]
+        if x is views[0]:
+            seen = np.column_stack([seen, [said(at, examples, left_out=at) for at in rows]])
+            x = np.column_stack([x, [said(at, examples) for at in range(300)]])
+        model = linear.fit_linear(seen, np.array(truth), linear.logistic_loss, 1.0)
+        return model.weights, model.margins(x)
 
     def surest(margins, n):
         sure = [at for at in np.argsort(-abs(margins)) if at >= 40 and abs(margins[at]) > np.log(9)]
@@ -85,11 +130,12 @@ def test_the_rounds_equal_plain_co_training(spark):
         return {at: own for own in (0, 1) for at in by_class[own]}
 
     for n in (10, 20):
-        taught = [surest(fitted(x, given).margins(x), n) for x, given in zip(views, taught)][::-1]
-    ddl = "content array<double>, metadata array<double>, label int, draw bigint"
-    table = small_table(spark, zip(*(x.tolist() for x in views), y.tolist(), range(300)), ddl)
+        taught = [surest(fitted(x, given)[1], n) for x, given in zip(views, taught)][::-1]
+    ddl = "content array<double>, metadata array<double>, grams binary, label int, draw bigint"
+    columns = *(x.tolist() for x in views), grams, y.tolist(), range(300)
+    table = small_table(spark, zip(*columns), ddl)
     models, _ = trainer.fit(table.where("draw < 40").toArrow(), table.where("draw >= 40"))
     for name, x, given in zip(VIEWS, views, taught):
         # Calibration only scales a view's weights.
-        ratios = models[name].weights / fitted(x, given).weights
-        assert len(given) == 40 and ratios[0] == pytest.approx(ratios[1], rel=1e-6)
+        ratios = models[name].weights / fitted(x, given)[0]
+        assert len(given) == 40 and ratios == pytest.approx(ratios[0], rel=1e-6)

@@ -3,20 +3,25 @@
 One classifier reads a document's words, and another only its metadata. In every round each scores
 all unlabelled documents, and hands those it is surest of to the other as further examples. At the
 end each is calibrated on true labels that neither has seen, and the two are combined.
+
+Both are logistic regressions. One feature of the first is the naive Bayes evidence of the words and
+word pairs, which is learned anew in every round. So the metadata can teach it a new vocabulary.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.llm import word_grams
 from tickerloom.llm.labels import agreed_labels
 from tickerloom.llm.linear import Linear, fit_linear, logistic_loss
-from tickerloom.llm.quality_features import content_view, metadata_view
-from tickerloom.operators.partitioning import first_per_group, lookup_join
+from tickerloom.llm.quality_features import N_SHARES, content_view, metadata_view
+from tickerloom.operators.partitioning import computed_once, first_per_group, lookup_join
 from tickerloom.workspace import materialize, scratch_tables
 
 VIEWS = ("content", "metadata")
@@ -24,11 +29,41 @@ _CALIBRATION_FOLDS = 4
 _GRADES_PER_UNIT = 200
 
 
+class Classifier(NamedTuple):
+    """A view's linear model. With a ``vocabulary``, the last weight is that of its evidence."""
+
+    weights: np.ndarray
+    intercept: float
+    vocabulary: np.ndarray | None = None
+
+    def log_odds(self, view: str) -> Column:
+        features = F.col(view).cast("array<double>")
+        if self.vocabulary is not None:
+            said = word_grams.evidence(self.vocabulary, F.col("grams"))
+            features = F.concat(features, F.array(said))
+        return _margin(Linear(self.weights, self.intercept), features)
+
+    def margins(self, view: str, rows: pa.Table) -> np.ndarray:
+        """``log_odds`` for the rows of a sample."""
+        features = _matrix(rows[view])
+        if self.vocabulary is not None:
+            said = word_grams.mean_ratios(self.vocabulary, rows["grams"].combine_chunks())
+            features = np.column_stack([features, said])
+        return features @ self.weights + self.intercept
+
+    def score_texts(self, rows: DataFrame, key: str = "doc_id") -> DataFrame:
+        """Each row's ``key``, and the ``score`` that this content classifier gives its ``text``."""
+        read = computed_once(rows.select(key, "text"), words=content_view("text"))
+        score = _probability(self.log_odds("content"))
+        return computed_once(read.select(key, "words.*"), score=score).select(key, "score")
+
+
 @dataclass(frozen=True)
 class CoTraining:
     """The classifiers are fitted on at most ``max_labelled`` labelled rows, chosen by a seeded
     hash, and on the pseudo-labels. In each round a view gives up to ``per_round`` more of those for
-    each class, where its probability for the class is at least ``confidence``.
+    each class, where its probability for the class is at least ``confidence``. An example takes
+    about four bytes a word, and never much more than 128 KB.
     """
 
     metadata: Sequence[str] = ("source", "lang")
@@ -48,16 +83,17 @@ class CoTraining:
         Equally sure rows are chosen by the seeded hash. An empty table has no scores, and a very
         long text is read whole, in memory proportional to its size.
         """
-        views = [content_view("text"), metadata_view("text", self.metadata)]
+        views = content_view("text"), metadata_view("text", self.metadata)
         with scratch_tables(docs.sparkSession) as store:
-            features = store(docs.select("doc_id", *views).toDF("doc_id", *VIEWS))
+            both = docs.select("doc_id", *views).toDF("doc_id", "words", "metadata")
+            features = store(both.select("doc_id", "words.*", "metadata"))
             known = materialize(agreed_labels(labels, "doc_id", label))
             rows = lookup_join(features, known, ["doc_id"], "left")
             rows = rows.withColumn("draw", F.xxhash64(F.lit(self.seed), "doc_id", *VIEWS))
             sample = self._sample(rows.dropna(subset="label"))
             if len(sample):
                 models, combiner = self.fit(sample, rows.where(F.col("label").isNull()))
-                logits = {view: _margin(models[view], F.col(view)) for view in VIEWS}
+                logits = {view: models[view].log_odds(view) for view in VIEWS}
             else:
                 logits, combiner = dict.fromkeys(VIEWS, F.lit(0.0)), Linear(np.zeros(2), 0.0)
             scored = features.withColumns(logits).select(
@@ -67,13 +103,30 @@ class CoTraining:
             )
             return materialize(scored.withColumn("kept", F.col("score") >= 0.5))
 
+    def fit_content(self, docs: DataFrame, labels: DataFrame, label: str = "quality") -> Classifier:
+        """The content classifier from true labels alone, for texts without such metadata.
+
+        Only the sampled documents are split into words. Without labels it gives every text 0.5.
+        """
+        ids = docs.select("doc_id").hint("merge")
+        known = agreed_labels(labels, "doc_id", label).join(ids, "doc_id", "left_semi")
+        draw = F.xxhash64(F.lit(self.seed), "doc_id")
+        drawn = F.broadcast(materialize(known.orderBy(draw).limit(self.max_labelled)))
+        texts = docs.select("doc_id", "text").join(drawn, "doc_id")
+        read = texts.select(draw.alias("draw"), "label", content_view("text").alias("words"))
+        rows = materialize(read.select("draw", "label", "words.*"))
+        sample = rows.orderBy("draw", "grams", "content").limit(self.max_labelled).toArrow()
+        if not len(sample):
+            return Classifier(np.zeros(N_SHARES), 0.0)
+        return self._fit_view("content", sample)
+
     def _sample(self, labelled: DataFrame) -> pa.Table:
         """The rows of lowest ``draw``. Those far too high are not even sorted."""
         share = (1.2 * self.max_labelled + 100) / max(1, labelled.count())
         low = labelled.where(F.col("draw") / 2.0**64 + 0.5 <= share)
         return low.orderBy("draw").limit(self.max_labelled).toArrow()
 
-    def fit(self, sample: pa.Table, unlabelled: DataFrame) -> tuple[dict[str, Linear], Linear]:
+    def fit(self, sample: pa.Table, unlabelled: DataFrame) -> tuple[dict[str, Classifier], Linear]:
         """Each view's calibrated classifier, and the combiner of their two log odds."""
         taught = dict.fromkeys(VIEWS, sample[:0])
         for done in range(self.rounds):
@@ -86,32 +139,36 @@ class CoTraining:
             for held in (fold == number for number in np.unique(fold)):
                 if len(sample) > 1:
                     model = self._fit_view(view, sample.filter(~held), taught[view])
-                    unseen[held, 0] = model.margins(_matrix(sample.filter(held)[view]))
+                    unseen[held, 0] = model.margins(view, sample.filter(held))
             scaling = fit_linear(unseen, truth, logistic_loss, penalty=1.0)
-            weights, intercept = self._fit_view(view, sample, taught[view])
+            weights, intercept, vocabulary = self._fit_view(view, sample, taught[view])
             slope = float(scaling.weights[0])
-            calibrated[view] = Linear(weights * slope, intercept * slope + scaling.intercept)
+            shifted = intercept * slope + scaling.intercept
+            calibrated[view] = Classifier(weights * slope, shifted, vocabulary)
             log_odds.append(scaling.margins(unseen))
         return calibrated, fit_linear(np.column_stack(log_odds), truth, logistic_loss, penalty=1.0)
 
-    def _fit_view(self, view: str, *tables: pa.Table) -> Linear:
+    def _fit_view(self, view: str, *tables: pa.Table) -> Classifier:
         filled = [table for table in tables if len(table)]
         features = np.vstack([_matrix(table[view]) for table in filled])
         truth = np.concatenate([table["label"].to_numpy() for table in filled])
-        return fit_linear(features, truth, logistic_loss, self.penalty)
+        vocabulary = None
+        if view == "content":
+            grams = pa.concat_arrays([part for table in filled for part in table["grams"].chunks])
+            vocabulary, said = word_grams.learn(grams, truth)
+            features = np.column_stack([features, said])
+        return Classifier(*fit_linear(features, truth, logistic_loss, self.penalty), vocabulary)
 
     def _exchange(
-        self, models: dict[str, Linear], unlabelled: DataFrame, per_class: int
+        self, models: dict[str, Classifier], unlabelled: DataFrame, per_class: int
     ) -> dict[str, pa.Table]:
         """For each view, the rows of which the other view is surest, with that view's label."""
         opinions = [
-            F.struct(
-                F.lit(pupil).alias("pupil"), _margin(models[view], F.col(view)).alias("margin")
-            )
+            F.struct(F.lit(pupil).alias("pupil"), models[view].log_odds(view).alias("margin"))
             for view, pupil in zip(VIEWS, reversed(VIEWS))
         ]
         sure = (
-            unlabelled.select(*VIEWS, "draw", F.inline(F.array(*opinions)))
+            unlabelled.select(*VIEWS, "grams", "draw", F.inline(F.array(*opinions)))
             .where(_probability(F.abs("margin")) >= self.confidence)
             .withColumn("label", (F.col("margin") > 0).cast("int"))
         )

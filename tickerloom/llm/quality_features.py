@@ -4,13 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.llm import ragged
+from tickerloom.llm import ragged, word_grams
 from tickerloom.llm.tasks import over_texts
-from tickerloom.llm.words import hash_words, matches, split_words
+from tickerloom.llm.words import matches, split_words
 
 # Kinds of words: without a letter, with a digit, in capitals, capitalised, with a symbol, with a
 # run of marks, ending a sentence, ending a clause, short and very long.
@@ -26,12 +25,13 @@ _WORD_KINDS = (
     r"^\pL\pL?\pL?$",
     r"^.{20}",
 )
-_WORD_BUCKETS, _VALUE_BUCKETS = 32, 64
+N_SHARES = len(_WORD_KINDS) + 3
+_VALUE_BUCKETS = 64
 
 
 def content_view(text: Column | str) -> Column:
-    """What the words are like: the shares of their kinds and hash buckets, and their repetition."""
-    return over_texts(_content, text, "array<float>")
+    """The words: shares of their kinds and repetitions as ``content``, and their ``grams``."""
+    return over_texts(_content, text, "content array<float>, grams binary")
 
 
 def _content(texts: pa.Array) -> pa.Array:
@@ -49,22 +49,19 @@ def _content(texts: pa.Array) -> pa.Array:
         ragged.per_list(np.maximum, count, offsets),
         np.bincount(owner[said_again], minlength=n_texts),
     ]
-    bucket = (hash_words(pc.utf8_lower(words.distinct)) % _WORD_BUCKETS).astype(np.int64)[code]
-    bag = np.bincount(text * _WORD_BUCKETS + bucket, count, n_texts * _WORD_BUCKETS)
-    shares = np.column_stack([*counts, bag.reshape(n_texts, _WORD_BUCKETS)])
-    shares = shares / np.maximum(np.diff(words.offsets), 1)[:, None]
-    return ragged.rows_to_lists(np.sqrt(shares).astype(np.float32))
+    shares = np.column_stack(counts) / np.maximum(np.diff(words.offsets), 1)[:, None]
+    content = ragged.rows_to_lists(np.sqrt(shares).astype(np.float32))
+    return ragged.to_structs(content=content, grams=word_grams.of_words(words))
 
 
 def metadata_view(text: Column | str, columns: Sequence[str]) -> Column:
-    """What is known of the page without reading it: its size and layout, and the hashed values of
+    """What is known of the page without reading it: its size and lines, and the hashed values of
     ``columns``, such as its source or host. A null is a value like any other.
     """
     text = F.coalesce(text, F.lit(""))
     size = F.octet_length(text)
-    lines, fields = (size - F.octet_length(F.replace(text, F.lit(gap))) + 1 for gap in "\n ")
-    field_width = F.log1p(size / fields)
-    layout = [F.log1p(size) / 4, F.log(lines) / 4, field_width, field_width**2 / 2]
+    lines = size - F.octet_length(F.replace(text, F.lit("\n"))) + 1
+    layout = [F.log1p(size) / 4, F.log(lines) / 4]
     buckets = [F.pmod(F.xxhash64(F.lit(name), name), F.lit(_VALUE_BUCKETS)) for name in columns]
     one_hot = F.transform(
         F.sequence(F.lit(0), F.lit(_VALUE_BUCKETS - 1)),
