@@ -2,21 +2,26 @@
 
 - ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``;
 - ``labels``: ``doc_id``, ``quality`` and ``toxic`` (0 or 1), for some of the documents;
-- ``benchmark``: ``item_id`` and ``text`` of the test items that must stay out of training.
+- ``benchmark``: ``item_id`` and ``text`` of the test items that must stay out of training;
+- ``pages``: ``page_id``, ``url`` and ``html`` of crawled web pages.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm import collocations, decontamination, language, near_duplicates, token_alignment
 from tickerloom.llm.line_templates import TemplateTree
 from tickerloom.llm.mixing import Mixture, cyclic_weights
+from tickerloom.llm.page_labels import label_pages
 from tickerloom.llm.quality import CoTraining
 from tickerloom.llm.quality_rules import LabellerTrainer, QualityRules
 from tickerloom.llm.segmentation import Vocabulary
 from tickerloom.llm.token_bytes import ByteLevelTokenizer, PieceTokenizer
 from tickerloom.llm.token_files import holds_id_ranges, read_tokens, write_tokens
 from tickerloom.llm.toxicity import ToxicityTrainer
+from tickerloom.llm.url_templates import ALLOW, BLOCK, TemplateFilter
 from tickerloom.llm.words import tokenizer_file
 from tickerloom.sources.tables import table_path
 from tickerloom.workspace import materialize, new_folder, scratch_tables
@@ -24,6 +29,13 @@ from tickerloom.workspace import materialize, new_folder, scratch_tables
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
+URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,9 +48,9 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores) if docs.rdd.getNumPartitions() <= cores // 2 else docs
 
 
-def _in_fold(fold: int, of: int) -> Column:
-    """Whether a document is in one fold of a split that any other tool can reproduce."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(False))
+def _in_fold(fold: int, of: int, key: str = "doc_id") -> Column:
+    """Whether a row is in one fold of a split that any other tool can reproduce."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % of == fold, F.lit(False))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +81,24 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def rate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages are ``bad``, by a classifier of text that the labelled documents have taught."""
+    classifier = CoTraining().fit_content(
+        documents(spark, data_dir), read(spark, data_dir, "labels")
+    )
+    return label_pages(read(spark, data_dir, "pages"), classifier)
+
+
+def filter_urls(
+    spark: SparkSession, data_dir: str, rules: Mapping[str, str] = URL_RULES
+) -> DataFrame:
+    """Each page's verdict by the rules, or by a tree that has not seen the ``held_out`` fifth."""
+    held_out = _in_fold(0, of=5, key="page_id")
+    labels = rate_pages(spark, data_dir).where(~held_out)
+    judged = TemplateFilter().judge(read(spark, data_dir, "pages"), labels, rules)
+    return judged.withColumn("held_out", held_out)
+
+
 def benchmark_leaks(docs: DataFrame, data_dir: str) -> DataFrame:
     items = decontamination.items_from_texts(read(docs.sparkSession, data_dir, "benchmark"))
     return decontamination.find_leaks(docs, items)
