@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_rows, plan_of, rows_of
@@ -57,6 +58,27 @@ def test_the_mix_meets_the_water_filled_targets(spark):
     assert_rows(mixed.select("doc_id"), [row[:1] for row in rows_of(plan) for _ in range(row[4])])
 
 
+def first_fit(queue, gap):
+    """The ids that one walk through ``(draw, id, size)`` takes, and then the best closing one."""
+    taken = set()
+    for _, doc_id, size in sorted(queue):
+        if size <= gap:
+            taken, gap = taken | {doc_id}, gap - size
+    closing = [(abs(size - gap), draw, n) for draw, n, size in queue if n not in taken]
+    return taken | {doc_id for miss, _, doc_id in sorted(closing)[:1] if miss < gap}
+
+
+def test_documents_that_overshoot_are_passed_over_as_in_a_plain_walk(spark):
+    rows = [(n, prose(n, 3 + n * 7 % 60 if n % 7 else 2_000), None, str(n % 4)) for n in range(160)]
+    docs = documents(spark, rows)
+    plan = Mixture(cyclic_weights(docs), tolerance=0).plan(docs)
+    drawn = docs.select("doc_id", "source", F.xxhash64(F.lit(42), "doc_id", "text").alias("draw"))
+    for _, own in plan.join(drawn, "doc_id").toArrow().to_pandas().groupby("source"):
+        epochs, gap = divmod(own["target"].max(), own["source_size"].max())
+        chosen = first_fit(list(zip(own["draw"], own["doc_id"], own["size"])), gap)
+        assert list(own["copies"]) == [epochs + (doc_id in chosen) for doc_id in own["doc_id"]]
+
+
 def test_an_unreachable_budget_stops_at_the_caps_and_unweighted_sources_get_nothing(spark):
     given = [("a", 1.0), ("b", 0.5), ("b", 0.5), ("B", float("nan")), ("é", -1.0), ("ｚ", None)]
     weights = small_table(spark, given, "source string, weight double")

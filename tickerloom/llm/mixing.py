@@ -3,8 +3,9 @@
 Sources share a budget of words by weight. A source's target stops at ``max_epochs`` times its size,
 and the excess goes to the others by weight, again and again, until no target is above its cap.
 Every document is then repeated for each whole epoch of its source. The remaining fraction of an
-epoch is filled with documents in a seeded random order, which misses the target by half a document
-at most.
+epoch is filled with documents in a seeded random order, passing over those that no longer fit. Last
+comes the one document that brings the source nearest to its target, if any brings it nearer. So a
+target is missed by half a document at most, and mostly by a few words.
 
 A null source is a source like any other. A null or empty text has size 0, and a source without
 words or without a positive weight gets nothing. Repeated rows count each time and are drawn
@@ -19,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.partitioning import lookup_join, running_sums
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, materialize_packed
 
 WORD = r"[^\x20\x09-\x0D]+"
+_DRAW = ["key", "draw"]
 
 
 def _source_key() -> Column:
@@ -40,24 +42,26 @@ def cyclic_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
 class Mixture:
     """``weights`` has a ``source`` and a ``weight``; the weights of a repeated source add up.
 
-    ``budget`` is the size of the mix, as a multiple of the size of all documents.
+    ``budget`` is the size of the mix, as a multiple of the size of all documents. The search for
+    smaller documents ends once a source lacks at most the share ``tolerance`` of its target.
     """
 
     weights: DataFrame
     budget: float = 1.0
     max_epochs: float = 3.0
     seed: int = 42
+    tolerance: float = 0.001
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``copies``."""
         measured = self._measure(docs)
-        planned = self._with_copies(measured, self._quotas(measured))
+        planned = self._with_copies(measured, *self._quotas(measured))
         return planned.select("doc_id", "size", "source_size", "target", "copies")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, each as many times as the ``plan`` says."""
         rows = docs.select(F.struct("*").alias("row"), _source_key(), self._draw())
-        planned = self._with_copies(rows, self._quotas(self._measure(docs)))
+        planned = self._with_copies(rows, *self._quotas(self._measure(docs)))
         return planned.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
     def _draw(self) -> Column:
@@ -93,23 +97,59 @@ class Mixture:
             to_share = state.all_words * self.budget - state.full_words * self.max_epochs
             level, n_full = max(level, to_share / state.open_weight), state.n_full
 
-    def _quotas(self, measured: DataFrame) -> DataFrame:
-        """Per source: its target, its whole ``epochs`` and the ``last_draw`` that gets one more."""
+    def _quotas(self, measured: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Per source its target, its whole ``epochs`` and the ``last_draw`` up to which all get one
+        more; and the later draws that get one more as well.
+        """
+        size, gap, draw = F.col("size"), F.col("gap"), F.col("draw")
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-        targets = self._targets(measured).withColumn("epochs", epochs)
-        draws = measured.groupBy("key", "draw").agg(F.sum("size").alias("size"))
-        queue = running_sums(draws, ["key"], [F.col("draw")], {"reached": F.col("size")})
-        remainder = F.col("target") - F.col("epochs") * F.col("source_size")
-        last_draws = (
-            lookup_join(queue, targets, ["key"], "inner", ["draw"])
-            .where(F.col("reached") - F.col("size") / 2 < remainder)
+        remainder = F.col("target") - epochs * F.col("source_size")
+        start = {"epochs": epochs, "gap": remainder, "at": F.lit(None).cast("bigint")}
+        sources = self._targets(measured).withColumns(start)
+        draws = materialize_packed(measured.groupBy(*_DRAW).agg(F.sum(size).alias("size")))
+        sources = _advanced(sources, _fitting_run(draws, sources, gap > 0))
+        sources = sources.withColumn("last_draw", F.col("at"))
+
+        # A gap shrinks by a random share in each turn, so the turns grow with its logarithm.
+        is_open = gap > self.tolerance * F.col("target")
+        fits = is_open & (size > 0) & (size <= gap) & _is_after("at")
+        later = draws.select(*_DRAW).limit(0)
+        while not (run := materialize_packed(_fitting_run(draws, sources, fits))).isEmpty():
+            sources, later = _advanced(sources, run), later.union(run.select(*_DRAW))
+
+        miss = F.abs(size - gap)
+        spare = lookup_join(draws, later, _DRAW, "left_anti")
+        closing = (
+            lookup_join(spare, sources, ["key"], "inner", ["draw"])
+            .where(_is_after("last_draw") & (miss < gap))
             .groupBy("key")
-            .agg(F.max("draw").alias("last_draw"))
+            .agg(F.min(F.struct(miss, draw))["draw"].alias("draw"))
         )
-        return materialize(targets.join(last_draws, "key", "left"))
+        return sources, materialize_packed(later.union(closing))
 
     @staticmethod
-    def _with_copies(rows: DataFrame, quotas: DataFrame) -> DataFrame:
-        one_more = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    def _with_copies(rows: DataFrame, quotas: DataFrame, later: DataFrame) -> DataFrame:
+        marked = later.withColumn("is_later", F.lit(True))
         joined = lookup_join(rows, quotas, ["key"], "inner", ["draw"])
+        joined = lookup_join(joined, marked, _DRAW, "left")
+        one_more = F.when(~_is_after("last_draw") | F.col("is_later"), 1).otherwise(0)
         return joined.withColumn("copies", (F.col("epochs") + one_more).cast("int"))
+
+
+def _is_after(bound: str) -> Column:
+    return F.isnull(bound) | (F.col("draw") > F.col(bound))
+
+
+def _fitting_run(draws: DataFrame, sources: DataFrame, is_eligible: Column) -> DataFrame:
+    """Each source's first eligible draws, as far as they fit into its ``gap`` together."""
+    eligible = lookup_join(draws, sources, ["key"], "inner", ["draw"]).where(is_eligible)
+    waiting = eligible.select(*_DRAW, "size", "gap")
+    queue = running_sums(waiting, ["key"], [F.col("draw")], {"reached": F.col("size")})
+    return queue.where(F.col("reached") <= F.col("gap"))
+
+
+def _advanced(sources: DataFrame, run: DataFrame) -> DataFrame:
+    """The sources with the ``gap`` that ``run`` leaves, and the draw that they are then ``at``."""
+    ends = run.groupBy("key").agg(F.max("reached").alias("filled"), F.max("draw").alias("end"))
+    moved = {"gap": F.col("gap") - F.coalesce("filled", F.lit(0)), "at": F.coalesce("end", "at")}
+    return materialize(sources.join(ends, "key", "left").withColumns(moved).drop("filled", "end"))
