@@ -14,7 +14,7 @@ from tickerloom.llm import near_duplicates
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.minhash import MinHash
 from tickerloom.llm.near_duplicates import find_groups, keep_one_per_group
-from tickerloom.workspace import small_table
+from tickerloom.workspace import estimated_bytes, small_table
 
 
 def shingles(text):
@@ -102,3 +102,18 @@ def test_components_of_long_chains_spread_over_partitions(spark):
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         found = connected_components(small_table(spark, links, "one bigint, other bigint"), 30)
     assert_rows(found, [(node, min(chain)) for chain in chains for node in sorted(chain)[1:]])
+
+
+def test_size_estimates_do_not_compound_from_pivots_to_pivots(spark, monkeypatch):
+    bits, hopeful = [], near_duplicates._Search._still_hopeful
+
+    def measuring(search, members):
+        bits.append(estimated_bytes(members).bit_length())
+        return hopeful(search, members)
+
+    monkeypatch.setattr(near_duplicates._Search, "_still_hopeful", measuring)
+    monkeypatch.setattr(near_duplicates, "_MAX_PIVOTS", 4)
+    base = words(0, 120)
+    rows = [(seed, edited(base, seed, 3)) for seed in range(40)]
+    assert_rows(find_groups(documents(spark, rows)), groups_by_all_pairs(rows))
+    assert len(bits) > 1 and max(bits[1:]) < 24

@@ -25,7 +25,13 @@ from tickerloom.operators.partitioning import (
     salted_join,
     splittable_join,
 )
-from tickerloom.workspace import Store, materialize, materialize_packed, scratch_tables
+from tickerloom.workspace import (
+    Store,
+    materialize,
+    materialize_measured,
+    materialize_packed,
+    scratch_tables,
+)
 
 _PIVOT_GROWTH, _MAX_PIVOTS = 16, 512
 
@@ -123,7 +129,7 @@ class _Search:
         facing = splittable_join(members, pivots, "bucket")
         groups = connected_components(groups.union(self._confirm(self._likely_pairs(facing), sets)))
         staying = facing.where(~F.array_contains("pivots", self.as_pivot)).drop("pivots")
-        return groups, _in_mixed_buckets(_with_component(staying, groups))
+        return groups, materialize_measured(_in_mixed_buckets(_with_component(staying, groups)))
 
     def _candidates(self, originals: DataFrame) -> DataFrame:
         """The nodes that share some ``buckets`` with others; ``company`` sums their sizes."""
