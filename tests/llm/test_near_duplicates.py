@@ -104,6 +104,18 @@ def test_components_of_long_chains_spread_over_partitions(spark):
     assert_rows(found, [(node, min(chain)) for chain in chains for node in sorted(chain)[1:]])
 
 
+def test_size_estimates_do_not_compound_over_the_steps_of_components(spark):
+    nodes = random.Random(3).sample(range(10_000), 60)
+    links = small_table(spark, zip(nodes, nodes[1:]), "one bigint, other bigint")
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.files.maxPartitionBytes", 1024),
+    ):
+        found = connected_components(links, 30)
+    assert estimated_bytes(found) < 1 << 20
+    assert_rows(found, [(node, min(nodes)) for node in sorted(nodes)[1:]])
+
+
 def test_size_estimates_do_not_compound_from_pivots_to_pivots(spark, monkeypatch):
     bits, hopeful = [], near_duplicates._Search._still_hopeful
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.partitioning import splittable_join
-from tickerloom.workspace import materialize, materialize_packed
+from tickerloom.workspace import materialize_measured, materialize_packed
 
 _BATCHES_AT_ONCE = 50
 
@@ -26,7 +26,8 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     tasks = edges.count() // links_per_task + 1
     for step in cycle((_large_star, _small_star)):
         proper = edges.where(F.col("node") != F.col("component")).distinct().coalesce(tasks)
-        edges = materialize(proper.mapInArrow(_local_stars, "node bigint, component bigint"))
+        stars = proper.mapInArrow(_local_stars, "node bigint, component bigint")
+        edges = materialize_measured(stars)
         if _are_stars(edges):
             return edges
         edges = step(edges)
