@@ -1,34 +1,90 @@
 """A batch's share of the smoothed hinge loss and its derivatives."""
 
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
+from tickerloom.functions.kernels import Embedding
 from tickerloom.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# So few that their coordinates stay in the processor's cache while all machines use them.
+_ROWS_AT_ONCE = 2500
+# This many widths from its corner, the rounded hinge equals the true one in double precision.
+_REACH = 38
+
+
+class Examples(NamedTuple):
+    """Per row its coordinates, -1 or 1 for its class, its class's weight and its part."""
+
+    values: np.ndarray
+    signs: np.ndarray
+    weights: np.ndarray
+    parts: np.ndarray
+
+
+class Mapper(NamedTuple):
+    """Maps ``(columns - centres) / scales`` to coordinates. Each class has one of ``weights``."""
+
+    columns: Sequence[str]
+    centres: Sequence[float]
+    scales: Sequence[float]
+    weights: Sequence[float]
+    embed: Embedding
+
+    def examples(self, batch: pa.RecordBatch) -> Iterator[Examples]:
+        """From rows with a 0/1 ``y`` and a ``part``."""
+        raw = np.column_stack([batch[name].to_numpy() for name in self.columns])
+        z_scores, y = (raw - self.centres) / self.scales, batch["y"].to_numpy()
+        facts = 2.0 * y - 1, np.take(self.weights, y), batch["part"].to_numpy()
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            yield Examples(self.embed(z_scores[some]), *(one[some] for one in facts))
+
 
 def hinge_sums(
-    batch: pa.RecordBatch, points: np.ndarray, width: float, without_part: int
+    examples: Examples,
+    point: np.ndarray,
+    step: np.ndarray,
+    shares: np.ndarray,
+    width: float,
+    without_part: int,
 ) -> np.ndarray:
-    """Sums over examples with ``features``, a 0/1 ``label``, a ``weight`` and a ``part``.
+    """Sums over the examples of all other parts, with the corner rounded over about ``width``.
 
-    The hinge's corner is rounded over about ``width``. First come the losses at every row of
-    ``points`` (weights, then the intercept). Then, for the first point, come the excess of the true
-    hinge over the dual bound that the rounded one gives, the gradient and the Hessian.
+    First come the losses at ``point`` (weights, then the intercept) plus each of the descending
+    ``shares`` of ``step``. Then, for the first of those, come the excess of the true hinge over the
+    dual bound that the rounded one gives, the gradient and the Hessian.
     """
-    values = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-    signs = 2 * batch["label"].to_numpy() - 1
-    weights = batch["weight"].to_numpy() * (batch["part"].to_numpy() != without_part)
-    slacks = 1 - (points[:, :-1] @ values.T + points[:, -1:]) * signs
-    pull = (1 + np.tanh(slacks[0] / (2 * width))) / 2
+    values, signs = examples.values, examples.signs
+    weights = examples.weights * (examples.parts != without_part)
+    line = np.array([point, step])
+    margins, gains = (line[:, :-1] @ values.T + line[:, -1:]) * signs
+    slacks = (1 - margins) - shares[:, None] * gains
+    first, last, reach = slacks[0], slacks[-1], _REACH * width
+
+    close = np.flatnonzero((np.minimum(first, last) < reach) & (np.maximum(first, last) > -reach))
+    distances = np.minimum(np.abs(slacks.take(close, axis=1)), reach)
+    rounding = width * (np.log1p(np.exp(distances / -width)) @ weights[close])
+    hinges = np.maximum(slacks, 0)
+
+    pull = (1 + np.tanh(first / (2 * width))) / 2
     slopes, curvature = -weights * pull * signs, weights * pull * (1 - pull) / width
     near = np.flatnonzero(curvature)
-    curved = np.c_[values[near], np.ones(len(near))] * np.sqrt(curvature[near, None])
-    return np.r_[
-        width * np.logaddexp(0, slacks / width) @ weights,
-        (np.maximum(slacks[0], 0) - pull * slacks[0]) @ weights,
-        slopes @ values,
-        slopes.sum(),
-        (curved.T @ curved).ravel(),
-    ]
+    curved, roots = values.take(near, axis=0), np.sqrt(curvature[near])
+    curved *= roots[:, None]
+    hessian = np.empty((len(point), len(point)))
+    hessian[:-1, :-1] = curved.T @ curved
+    hessian[-1] = hessian[:, -1] = np.append(roots @ curved, roots @ roots)
+    return np.concatenate(
+        [
+            hinges @ weights + rounding,
+            [(hinges[0] - pull * first) @ weights],
+            slopes @ values,
+            [slopes.sum()],
+            hessian.ravel(),
+        ]
+    )

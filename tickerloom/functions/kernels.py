@@ -20,10 +20,13 @@ Embedding = Callable[[np.ndarray], np.ndarray]
 
 def kernel_matrix(rows: np.ndarray, landmarks: np.ndarray, kernel: str, gamma: float) -> np.ndarray:
     """The ``rbf``, ``poly``, ``sigmoid`` or ``linear`` kernel of each row with each landmark."""
-    products = rows @ landmarks.T
     if kernel == "rbf":
-        distances = (rows**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * products
-        return np.exp(-gamma * np.maximum(distances, 0))
+        # With the squared lengths as two more columns, one product gives the whole exponent.
+        left = np.column_stack([rows, (rows**2).sum(axis=1), np.ones(len(rows))])
+        right = np.vstack([-2 * landmarks.T, np.ones(len(landmarks)), (landmarks**2).sum(axis=1)])
+        exponents = left @ (-gamma * right)
+        return np.exp(np.minimum(exponents, 0, out=exponents), out=exponents)
+    products = rows @ landmarks.T
     if kernel == "poly":
         return (gamma * products) ** POLYNOMIAL_DEGREE
     return np.tanh(gamma * products) if kernel == "sigmoid" else products

@@ -1,6 +1,8 @@
 """Adding up long vectors of per-batch sums, inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +15,18 @@ ship_with_tasks(__name__)
 BLOCKS_DDL = "start bigint, sums array<double>"
 _BLOCK_LENGTH = 4096
 
-Term = Callable[[pa.RecordBatch], np.ndarray]
+# A term takes a batch, or each of the pieces that a preparation makes of it for all terms.
+Term = Callable[[Any], np.ndarray]
+Preparation = Callable[[pa.RecordBatch], Iterable]
 
 
-def task_sums(batches: Iterator[pa.RecordBatch], terms: Sequence[Term]) -> Iterator[pa.RecordBatch]:
+def task_sums(
+    batches: Iterator[pa.RecordBatch], terms: Sequence[Term], prepare: Preparation | None = None
+) -> Iterator[pa.RecordBatch]:
     """The vectors of all ``terms`` one after the other, summed over the batches, in blocks."""
-    total = sum(np.concatenate([term(one) for term in terms]) for one in filter(len, batches))
+    filled = filter(len, batches)
+    pieces = chain.from_iterable(map(prepare, filled)) if prepare else filled
+    total = sum(np.concatenate([term(one) for term in terms]) for one in pieces)
     if np.ndim(total):
         starts = range(0, len(total), _BLOCK_LENGTH)
         yield pa.record_batch({"start": starts, "sums": np.split(total, starts[1:])})

@@ -38,7 +38,8 @@ def solver(
     width, value, last_optimum = 0.5, math.inf, None
     for _ in range(max_passes):
         trials = point + _STEP_SHARES[:, None] * step
-        term = partial(hinge_sums, points=trials, width=width, without_part=without_part)
+        line = {"point": point, "step": step, "shares": _STEP_SHARES}
+        term = partial(hinge_sums, **line, width=width, without_part=without_part)
         sums = yield Request(term, (len(trials), 1, len(point), len(point) ** 2))
         losses, (excess,), gradient, hessian = (c * one for one in sums)
         values = losses + trials**2 @ penalised / 2

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.sums import BLOCKS_DDL, Term, added_up, task_sums
+from tickerloom.functions.sums import BLOCKS_DDL, Preparation, Term, added_up, task_sums
 
 # If the tasks' sums come to more numbers than this, they are first added up on the executors.
 MOST_NUMBERS_COLLECTED = 4 << 20
@@ -31,7 +31,9 @@ class Request(NamedTuple):
 Solver = Generator[Request, list[np.ndarray], T]
 
 
-def solve_together(rows: DataFrame, solvers: Sequence[Solver[T]]) -> list[T]:
+def solve_together(
+    rows: DataFrame, solvers: Sequence[Solver[T]], prepare: Preparation | None = None
+) -> list[T]:
     """The solvers' results. ``rows`` are read again and again, so they should be stored."""
     tasks = rows.rdd.getNumPartitions()
     results, answers = [None] * len(solvers), dict.fromkeys(range(len(solvers)))
@@ -44,13 +46,15 @@ def solve_together(rows: DataFrame, solvers: Sequence[Solver[T]]) -> list[T]:
                 results[number] = finished.value
         if not requests:
             return results
-        answers = dict(zip(requests, _one_pass(rows, tasks, list(requests.values()))))
+        answers = dict(zip(requests, _one_pass(rows, tasks, list(requests.values()), prepare)))
 
 
-def _one_pass(rows: DataFrame, tasks: int, requests: Sequence[Request]) -> list[list[np.ndarray]]:
+def _one_pass(
+    rows: DataFrame, tasks: int, requests: Sequence[Request], prepare: Preparation | None
+) -> list[list[np.ndarray]]:
     ends = np.cumsum([size for request in requests for size in request.sizes])
     terms = [request.term for request in requests]
-    blocks = rows.mapInArrow(partial(task_sums, terms=terms), BLOCKS_DDL)
+    blocks = rows.mapInArrow(partial(task_sums, terms=terms, prepare=prepare), BLOCKS_DDL)
     if (copies := max(1, MOST_NUMBERS_COLLECTED // int(ends[-1]))) < tasks:
         dealt = blocks.withColumn("copy", F.spark_partition_id() % copies)
         blocks = dealt.repartition("start", "copy").mapInArrow(added_up, BLOCKS_DDL)

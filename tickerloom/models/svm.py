@@ -3,7 +3,8 @@
 An exact kernel machine needs the kernel of every pair of rows. Here each row is mapped to
 coordinates in which a linear machine learns from all rows at a cost linear in their number. For the
 linear and polynomial kernels that map is exact. For the others it is into the span of a fixed
-number of landmark rows (the Nystroem method; Williams and Seeger, 2001).
+number of landmark rows (the Nystroem method; Williams and Seeger, 2001). Coordinates are many times
+larger than their rows, so they are never stored; every pass derives them within its tasks.
 
 A machine is too sure of the rows that it was fitted on. So the training rows are dealt into parts,
 each part gets its margins from a machine fitted on the others, and the curve from margins to
@@ -18,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions import kernels
+from tickerloom.functions import hinge, kernels
 from tickerloom.functions.log_loss import LogLoss
 from tickerloom.models import max_margin, proximal_newton
 from tickerloom.models.inputs import Profile, Training
@@ -27,7 +28,7 @@ from tickerloom.models.max_margin import Hyperplane
 from tickerloom.models.passes import solve_together
 from tickerloom.schemas import BAR_KEY, require_columns
 from tickerloom.settings import ModelSettings
-from tickerloom.workspace import materialized_for_now
+from tickerloom.workspace import scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -136,23 +137,26 @@ def _planes(training: Training, space: KernelSpace, settings: ModelSettings) ->
     if not profile.has_both_classes:
         constant = Hyperplane(np.zeros(space.size), 1.0 if profile.n_gains else -1.0, True)
         return [constant] * len(parts)
-    key = (settings.svm_kernel, space.gamma, settings.svm_landmarks, settings.seed, len(parts))
-    examples = training.examples(
-        space.coordinates(),
-        (*key, *space.features),
-        as_vector=False,
-        part=part_of_row(settings.svm_parts, settings.seed),
+    mapper = hinge.Mapper(
+        space.features,
+        centres=[profile.means[name] for name in space.features],
+        scales=[profile.deviations[name] or 1.0 for name in space.features],
+        weights=[profile.n_rows / (2 * n) for n in (profile.n_others, profile.n_gains)],
+        embed=space.embed,
     )
+    own_part = part_of_row(settings.svm_parts, settings.seed).alias("part")
+    rows = training.rows.select(*space.features, F.col("y").cast("int"), own_part)
     options = settings.svm_c, settings.svm_tolerance, settings.svm_iterations
     solvers = [max_margin.solver(space.size, part, *options) for part in parts]
-    return solve_together(examples, solvers)
+    return solve_together(rows, solvers, mapper.examples)
 
 
 def _calibrated(machine: Svm, training: Training) -> Svm:
     """The loss is unweighted, to reflect the real share of gains, and its targets are smoothed."""
     n_gains, n_others = training.profile.n_gains, training.profile.n_others
     loss = LogLoss(["margin"], targets=(1 / (n_others + 2), (n_gains + 1) / (n_gains + 2)))
-    with materialized_for_now(machine.score_held_out(training.rows).select("margin", "y")) as rows:
+    with scratch_tables(training.rows.sparkSession) as store:
+        rows = store(machine.score_held_out(training.rows).select("margin", "y"))
         margins = rows.coalesce(training.profile.tasks)
         (curve,) = solve_together(margins, [proximal_newton.solver(loss)])
     return replace(machine, slope=float(curve.coefficients[0]), shift=curve.intercept)
