@@ -22,6 +22,8 @@ from tickerloom.workspace import materialize, scratch_tables
 
 # A fit is a long chain of short jobs, so several fits at once keep the executors busy.
 CONCURRENT_FITS = 8
+# Forests cache their rows. Beyond this many, more fits at once only push each other out of memory.
+FOREST_ROWS_PER_CORE = 500_000
 
 
 class Model(Protocol):
@@ -130,7 +132,7 @@ class WalkForward(ExitStack):
                 )
                 for fold in fits_left
             }
-            pool = ThreadPoolExecutor(self._concurrent_fits)
+            pool = ThreadPoolExecutor(self._fits_at_once(work, profiles))
             cleanup.callback(pool.shutdown, cancel_futures=True)
             pending = []
             for settings, fold in work:
@@ -144,6 +146,14 @@ class WalkForward(ExitStack):
                 if not fits_left[fold]:
                     training[fold].close()
 
+    def _fits_at_once(
+        self, work: Sequence[tuple[ModelSettings, Fold]], profiles: Mapping[int, Profile]
+    ) -> int:
+        """Fewer for large forests, each of which has enough tasks for all cores."""
+        sizes = [profiles[fold.fold].n_rows for one, fold in work if one.algorithm == "rf"]
+        room = FOREST_ROWS_PER_CORE * self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(self._concurrent_fits, max(1, room // max(sizes, default=1)))
+
     def _fit_logits(
         self, work: Sequence[tuple[ModelSettings, Fold]], profiles: Mapping[int, Profile]
     ) -> dict[tuple[ModelSettings, Fold], Model]:
