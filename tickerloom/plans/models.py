@@ -38,7 +38,7 @@ def _study(spark: SparkSession, data_dir: str, carried: Sequence[str] | None = N
 
 def _predict(tables: Tables, settings: ModelSettings, costs: Costs) -> DataFrame:
     rows = Strategy(settings, costs=costs).training_set(tables.panel())
-    with WalkForward(rows) as study:
+    with WalkForward(rows, carried=()) as study:
         return study.evaluate(settings).predictions.select(*PREDICTION_COLUMNS)
 
 
