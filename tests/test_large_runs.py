@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.planted import PLAN, planted
 from tests.support import assert_rows
 from tickerloom.models import forest, walk_forward
-from tickerloom.operators import training_set
+from tickerloom.operators import portfolio_reports, training_set
 from tickerloom.plans import models
 from tickerloom.plans.inputs import Tables
 from tickerloom.settings import ModelSettings, PortfolioRules
@@ -53,3 +53,10 @@ def test_the_forest_job_stores_just_its_result(spark, outcome, stored, monkeypat
     predictions = models.walk_forward_forest(spark, "unread", SMALL)
     assert_rows(predictions, outcome.predictions.select(models.PREDICTION_COLUMNS))
     assert stored == set(models.PREDICTION_COLUMNS)
+
+
+def test_a_backtest_earns_the_same_from_narrow_predictions(rows, outcome, stored):
+    lists = STRATEGY.buy_lists(outcome.predictions)
+    expected = portfolio_reports.earnings(lists, outcome.predictions)
+    assert_rows(STRATEGY.backtest(rows).drop("market_ret"), expected)
+    assert stored & {"close", "open", "ret1"} == {"close"}

@@ -14,6 +14,8 @@ from tickerloom.schemas import require_columns
 from tickerloom.settings import PortfolioRules
 
 LIST_COLUMNS = ("date", "ticker", "pred_prob", "weight", "atr_pct", "value_traded_ma20", "sector")
+# What a list uses of its candidates, besides their key and probability.
+LIST_INPUTS = ("close", "atr14", "value_traded_ma20", "sector")
 # Where traded value is not measured, this many shares are assumed to trade each day.
 ASSUMED_DAILY_SHARES = 1_000_000
 

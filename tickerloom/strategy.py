@@ -147,6 +147,9 @@ class Strategy:
         buy_list = self._closing_list(study, evaluation.results[-1])
         return Outcome(evaluation.metrics, evaluation.predictions, buy_list)
 
+    def _study_for_lists(self, panel: DataFrame, plan: FoldPlan) -> WalkForward:
+        return WalkForward(self.training_set(panel), plan, carried=portfolio.LIST_INPUTS)
+
     def _closing_list(self, study: WalkForward, last: FoldResult) -> DataFrame:
         closing_day = F.lit(study.folds[-1].val_end)
         return self.buy_lists(last.predictions.where(F.col("date") == closing_day))
@@ -157,7 +160,7 @@ class Strategy:
         The fold metrics measure the threshold's signals instead, without filters or weights.
         ``market_ret`` is the mean net return of all scored tickers, for comparison.
         """
-        with WalkForward(self.training_set(panel), self.folds) as study:
+        with self._study_for_lists(panel, self.folds) as study:
             predictions = study.evaluate(self.model).predictions
         market = predictions.groupBy("date").agg(F.avg("ret_net_t1").alias("market_ret"))
         earned = portfolio_reports.earnings(self.buy_lists(predictions), predictions)
