@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.planted import PLAN, planted
+from tests.planted import PLAN, auc_of, planted
 from tests.support import assert_rows
 from tickerloom.models import forest, walk_forward
 from tickerloom.operators import portfolio_reports, training_set
@@ -60,3 +60,10 @@ def test_a_backtest_earns_the_same_from_narrow_predictions(rows, outcome, stored
     expected = portfolio_reports.earnings(lists, outcome.predictions)
     assert_rows(STRATEGY.backtest(rows).drop("market_ret"), expected)
     assert stored & {"close", "open", "ret1"} == {"close"}
+
+
+def test_one_packed_forest_gives_all_three_outputs_of_a_run(rows, outcome):
+    assert outcome.predictions.columns == [*rows.columns, "pred_prob", "fold", "pred"]
+    figures = outcome.metrics.select("fold", "n_train", "n_valid", "auc")
+    assert_rows(figures, [(1, 1500, 450, auc_of(outcome))])
+    assert outcome.buy_list.join(outcome.predictions, ["ticker", "date", "pred_prob"]).count() == 12
