@@ -12,11 +12,13 @@ from tickerloom.operators import portfolio_reports, training_set
 from tickerloom.plans import models
 from tickerloom.plans.inputs import Tables
 from tickerloom.settings import ModelSettings, PortfolioRules
+from tickerloom.sinks.stores import SignalStore
 from tickerloom.strategy import Strategy
 
 SMALL = ModelSettings(trees=4, max_depth=2)
 ONE_FOLD = replace(PLAN, first_train=50)
 STRATEGY = Strategy(SMALL, PortfolioRules(top_k=12), folds=ONE_FOLD)
+PICK = ["date", "ticker", "pred_prob", "weight"]
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +69,10 @@ def test_one_packed_forest_gives_all_three_outputs_of_a_run(rows, outcome):
     figures = outcome.metrics.select("fold", "n_train", "n_valid", "auc")
     assert_rows(figures, [(1, 1500, 450, auc_of(outcome))])
     assert outcome.buy_list.join(outcome.predictions, ["ticker", "date", "pred_prob"]).count() == 12
+
+
+def test_a_backfill_picks_the_same_from_narrow_predictions(spark, rows, outcome, stored, tmp_path):
+    signals = SignalStore(spark, tmp_path / "signals")
+    assert STRATEGY.backfill(rows, signals, "2024-10-01 06:00:00") == [1]
+    assert_rows(signals.read().select(PICK), STRATEGY.buy_lists(outcome.predictions).select(PICK))
+    assert stored & {"close", "open", "ret1"} == {"close"}

@@ -213,7 +213,7 @@ class Strategy:
         marks = store.marks()
         if marks.get(begun_with, settings) != settings:
             raise ValueError(f"{self.name} was begun with other settings: {marks[begun_with]}")
-        with WalkForward(self.training_set(panel), plan) as study:
+        with self._study_for_lists(panel, plan) as study:
             missing = [fold for fold in study.folds if fold.fold > marks.get(progress, 0)]
             with closing(study.fit_each([(self.model, fold) for fold in missing])) as results:
                 for fold, _, _, predictions in results:
