@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.planted import PLAN, auc_of, planted
-from tests.support import assert_rows
+from tests.support import assert_rows, day
 from tickerloom.models import forest, walk_forward
 from tickerloom.operators import portfolio_reports, training_set
 from tickerloom.plans import models
@@ -76,3 +76,9 @@ def test_a_backfill_picks_the_same_from_narrow_predictions(spark, rows, outcome,
     assert STRATEGY.backfill(rows, signals, "2024-10-01 06:00:00") == [1]
     assert_rows(signals.read().select(PICK), STRATEGY.buy_lists(outcome.predictions).select(PICK))
     assert stored & {"close", "open", "ret1"} == {"close"}
+
+
+def test_new_days_score_the_same_without_their_spare_columns(rows):
+    narrow = STRATEGY.score_after(rows, day(70), ["close"])
+    assert narrow.columns == ["ticker", "date", "ret_net_t1", "y", "close", "pred_prob"]
+    assert_rows(narrow, STRATEGY.score_after(rows, day(70)).select(narrow.columns))

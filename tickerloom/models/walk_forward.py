@@ -18,8 +18,8 @@ from tickerloom.models import forest, logit, svm
 from tickerloom.models.inputs import Profile, Training
 from tickerloom.operators import folds, metrics
 from tickerloom.operators.folds import Fold
-from tickerloom.operators.training_set import LABELS
-from tickerloom.schemas import BAR_KEY, FEATURES
+from tickerloom.operators.training_set import spare_columns
+from tickerloom.schemas import FEATURES
 from tickerloom.settings import FoldPlan, ModelSettings
 from tickerloom.workspace import materialize, scratch_tables
 
@@ -102,9 +102,8 @@ class WalkForward(ExitStack):
         carried: Sequence[str] | None = None,
     ):
         super().__init__()
-        wanted = training_set.columns if carried is None else [*BAR_KEY, *LABELS, *carried]
-        self._unwanted = [name for name in training_set.columns if name not in wanted]
-        training_set = training_set.drop(*[name for name in self._unwanted if name not in FEATURES])
+        self._spare = spare_columns(training_set, carried)
+        training_set = training_set.drop(*self._spare.difference(FEATURES))
         with ExitStack() as unless_ready:
             store = unless_ready.enter_context(scratch_tables(training_set.sparkSession))
             self.rows = store(training_set.sortWithinPartitions("date"))
@@ -190,7 +189,7 @@ class WalkForward(ExitStack):
         scored = model.score(self.rows.where(fold.validates_on())).withColumns(
             {"fold": F.lit(fold.fold), "pred": metrics.signal(settings.threshold)}
         )
-        predictions = materialize(scored.drop(*self._unwanted))
+        predictions = materialize(scored.drop(*self._spare))
         return FoldResult(fold.fold, model.profile.n_rows, model, predictions)
 
 

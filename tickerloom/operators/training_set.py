@@ -1,5 +1,7 @@
 """Cost-aware labels, and the table that the models learn from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,11 @@ def build(
     )
 
 
+def spare_columns(rows: DataFrame, carried: Sequence[str] | None) -> set[str]:
+    """The columns besides the key, the labels and those ``carried``; none if that is not given."""
+    return set() if carried is None else set(rows.columns) - {*BAR_KEY, *LABELS, *carried}
+
+
 def usable_labels(
     bars: DataFrame, costs: Costs = Costs(), periods: Periods = Periods()
 ) -> DataFrame:

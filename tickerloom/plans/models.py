@@ -15,6 +15,7 @@ from tickerloom.models import release, studies
 from tickerloom.models.walk_forward import WalkForward
 from tickerloom.operators.bars import restrict
 from tickerloom.operators.news_features import attach_news
+from tickerloom.operators.portfolio import LIST_INPUTS
 from tickerloom.plans.inputs import Tables
 from tickerloom.schemas import BAR_KEY
 from tickerloom.settings import Costs, FoldPlan, ModelSettings, PortfolioRules
@@ -228,7 +229,8 @@ def end_of_day_signals(
     bars = restrict(history.read(start).drop("source"), tickers=universe)
     is_own = F.col("strategy") == strategy.name
     covered_until = tables["signals"].where(is_own).agg(F.max("date")).first()[0]
-    scored = strategy.score_after(attach_news(bars, tables.daily_news()), covered_until)
+    panel = attach_news(bars, tables.daily_news())
+    scored = strategy.score_after(panel, covered_until, LIST_INPUTS)
 
     scores, signals = ScoreStore(spark, f"{output}/scores"), SignalStore(spark, f"{output}/signals")
     named = scored.withColumn("strategy", F.lit(strategy.name))

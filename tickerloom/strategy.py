@@ -23,6 +23,7 @@ from tickerloom.operators import (
 )
 from tickerloom.operators.bars import require_copies, unique_bars
 from tickerloom.operators.sentiment import Lexicon
+from tickerloom.schemas import FEATURES
 from tickerloom.settings import (
     MARKET_CLOSE,
     STRATEGY,
@@ -184,20 +185,28 @@ class Strategy:
         """
         return self.buy_lists(self.score_after(build_panel(inputs, source, until=as_of).rows))
 
-    def score_after(self, panel: DataFrame, covered_until: Day | None = None) -> DataFrame:
+    def score_after(
+        self,
+        panel: DataFrame,
+        covered_until: Day | None = None,
+        carried: Sequence[str] | None = None,
+    ) -> DataFrame:
         """The usable rows after a day, by default those of the last one, with ``pred_prob``.
 
-        One model learns from all earlier dates but for the gap.
+        One model learns from all earlier dates but for the gap. The rows have all columns of the
+        training set, or only the key, the labels and those in ``carried``.
         """
+        usable = self.training_set(panel)
+        spare = training_set.spare_columns(usable, carried)
         with scratch_tables(panel.sparkSession) as store:
-            rows = store(self.training_set(panel).sortWithinPartitions("date"))
+            rows = store(usable.drop(*spare.difference(FEATURES)).sortWithinPartitions("date"))
             last_day = rows.agg(F.max("date")).first()[0]
             if last_day is None:
                 raise ShortHistoryError("there is no usable bar")
             first_day = as_date(covered_until) + timedelta(days=1) if covered_until else last_day
             known, _ = release.rows_before(rows, first_day, self.folds)
             new_rows = rows.where(within(F.col("date"), first_day))
-            return materialize(fit_model(known, self.model).score(new_rows))
+            return materialize(fit_model(known, self.model).score(new_rows).drop(*spare))
 
     def backfill(self, panel: DataFrame, store: SignalStore, run_time: datetime | str) -> list[int]:
         """Store the buy list of every validation date, with the fold's number as ``model_id``.
