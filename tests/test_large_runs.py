@@ -13,7 +13,7 @@ from tickerloom.plans import models
 from tickerloom.plans.inputs import Tables
 from tickerloom.settings import ModelSettings, PortfolioRules
 from tickerloom.sinks.stores import SignalStore
-from tickerloom.strategy import Strategy
+from tickerloom.strategy import Panel, Strategy
 
 SMALL = ModelSettings(trees=4, max_depth=2)
 ONE_FOLD = replace(PLAN, first_train=50)
@@ -82,3 +82,10 @@ def test_new_days_score_the_same_without_their_spare_columns(rows):
     narrow = STRATEGY.score_after(rows, day(70), ["close"])
     assert narrow.columns == ["ticker", "date", "ret_net_t1", "y", "close", "pred_prob"]
     assert_rows(narrow, STRATEGY.score_after(rows, day(70)).select(narrow.columns))
+
+
+def test_the_daily_list_needs_only_narrow_predictions(rows, outcome, stored, monkeypatch, tmp_path):
+    monkeypatch.setattr("tickerloom.strategy.build_panel", lambda *_: Panel(rows, None))
+    written = STRATEGY.daily_buy_list(None, str(tmp_path / "list.csv"))
+    assert_rows(written.select(PICK), outcome.buy_list.select(PICK))
+    assert stored & {"close", "open", "ret1"} == {"close"}

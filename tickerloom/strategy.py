@@ -172,7 +172,7 @@ class Strategy:
 
         Folds are fitted independently and the list comes from the last, so only that one is fitted.
         """
-        with WalkForward(self.training_set(build_panel(inputs, source).rows), self.folds) as study:
+        with self._study_for_lists(build_panel(inputs, source).rows, self.folds) as study:
             last = study.fit(self.model, study.folds[-1])
         return buy_list_file.publish(self._closing_list(study, last), output)
 
