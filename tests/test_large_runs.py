@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.planted import PLAN, auc_of, planted
 from tests.support import assert_rows, day
-from tickerloom.models import forest, walk_forward
+from tickerloom.models import forest, release, walk_forward
 from tickerloom.operators import portfolio_reports, training_set
 from tickerloom.plans import models
 from tickerloom.plans.inputs import Tables
-from tickerloom.settings import ModelSettings, PortfolioRules
+from tickerloom.settings import FoldPlan, ModelSettings, PortfolioRules
 from tickerloom.sinks.stores import SignalStore
 from tickerloom.strategy import Panel, Strategy
 
@@ -89,3 +89,16 @@ def test_the_daily_list_needs_only_narrow_predictions(rows, outcome, stored, mon
     written = STRATEGY.daily_buy_list(None, str(tmp_path / "list.csv"))
     assert_rows(written.select(PICK), outcome.buy_list.select(PICK))
     assert stored & {"close", "open", "ret1"} == {"close"}
+
+
+def test_a_saved_model_learns_from_files_of_just_its_columns(spark, rows, monkeypatch):
+    train = release.train_before
+    expected = train(rows, day(60), SMALL, FoldPlan(first_train=1)).score(rows)
+
+    def watched(given, *options):
+        assert given.inputFiles() and "open" not in given.columns
+        return train(given, *options)
+
+    monkeypatch.setattr(release, "train_before", watched)
+    scored = models.score_with_saved_model(spark, "unread", day(60), SMALL)
+    assert_rows(scored, expected.where(F.col("date") >= F.lit(day(60))).select(scored.columns))

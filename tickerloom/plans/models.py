@@ -23,7 +23,7 @@ from tickerloom.sinks import buy_list_file
 from tickerloom.sinks.keyed_table import is_different
 from tickerloom.sinks.stores import PriceStore, Quarantine, ScoreStore, SignalStore
 from tickerloom.strategy import Strategy
-from tickerloom.workspace import materialize, new_folder
+from tickerloom.workspace import materialize, new_folder, scratch_tables
 
 BAGGED = ModelSettings(balance_per_tree=True)
 SVM = ModelSettings(algorithm="svm")
@@ -185,12 +185,14 @@ def score_with_saved_model(
     output: str | None = None,
 ) -> DataFrame:
     """Train a forest once, save it, and score from ``first_day`` on with the loaded copy."""
-    rows = materialize(Tables(spark, data_dir).training_set())
+    usable = Tables(spark, data_dir).training_set().select(*BAR_KEY, "y", *settings.features)
     output = output or new_folder(spark, "model")
-    release.train_before(rows, first_day, settings, FoldPlan(first_train=1)).save(spark, output)
-    later = rows.where(within(F.col("date"), first_day))
-    scored = release.Release.load(spark, output).score(later, settings.threshold)
-    return scored.select(*BAR_KEY, "y", "pred_prob", "pred")
+    with scratch_tables(spark) as store:
+        rows = store(usable.sortWithinPartitions("date"))
+        release.train_before(rows, first_day, settings, FoldPlan(first_train=1)).save(spark, output)
+        later = rows.where(within(F.col("date"), first_day))
+        scored = release.Release.load(spark, output).score(later, settings.threshold)
+        return materialize(scored.select(*BAR_KEY, "y", "pred_prob", "pred"))
 
 
 def backfill_model_signals(
