@@ -3,6 +3,8 @@
 A packed row has a *code* of one byte for each feature: twice its bin, plus the row's class.
 Trees are complete. Node ``n`` of a level has nodes ``2n`` and ``2n + 1`` of the next below it, and
 a leaf hands all of its rows down to the first of them.
+
+All indices are in range; ``take`` is told to wrap them only because that is its quickest mode.
 """
 
 import math
@@ -18,9 +20,11 @@ ship_with_tasks(__name__)
 
 N_BINS = 32
 N_CODES = 2 * N_BINS
-BLOCKS_DDL = "codes binary, seeds binary"
-# Few enough to stay in the processor's cache while all trees count them.
-_BLOCK_ROWS = 40_000
+BLOCKS_DDL = "forest int, codes binary, seeds binary"
+# Enough to outweigh a block's histograms, and few enough for the processor's caches.
+_BLOCK_ROWS = 120_000
+# Up to this many nodes, the joint histograms of two features are small next to a block.
+_FEW_NODES = 8
 
 
 class Level(NamedTuple):
@@ -38,25 +42,39 @@ class Block(NamedTuple):
 
 
 def pack(
-    batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray]
+    batches: Iterator[pa.RecordBatch], edges: Sequence[Sequence[np.ndarray]]
 ) -> Iterator[pa.RecordBatch]:
-    """From rows of the features, then a 0/1 class and then a seed, to blocks."""
-    codes, seeds = bytearray(), bytearray()
+    """From rows of the features, then a 0/1 class and then a seed per forest, to blocks.
+
+    Every forest has its own ``edges``, and takes the rows that have a seed for it.
+    """
+    n_features, waiting = len(edges[0]), [[] for _ in edges]
     for batch in filter(len, batches):
-        *features, y, seed = batch.columns
-        codes += (_codes(features, edges) | y.to_numpy().astype(np.uint8)[:, None]).tobytes()
-        seeds += seed.to_numpy().astype("<i8").tobytes()
-        if len(codes) >= _BLOCK_ROWS * len(edges):
-            yield pa.record_batch({"codes": [bytes(codes)], "seeds": [bytes(seeds)]})
-            codes, seeds = bytearray(), bytearray()
-    if codes:
-        yield pa.record_batch({"codes": [bytes(codes)], "seeds": [bytes(seeds)]})
+        for forest, (own, pieces) in enumerate(zip(edges, waiting)):
+            rows = batch.select([*range(n_features + 1), n_features + 1 + forest])
+            if (seed := rows.columns[-1]).null_count:
+                rows = rows.filter(seed.is_valid())
+            if len(rows):
+                *features, y, seed = rows.columns
+                codes = _codes(features, own) | y.to_numpy().astype(np.uint8)
+                pieces.append(Block(codes.T, seed.to_numpy().astype("<i8")))
+            if sum(len(piece.seeds) for piece in pieces) >= _BLOCK_ROWS:
+                yield _joined(forest, pieces)
+                pieces.clear()
+    yield from (_joined(forest, pieces) for forest, pieces in enumerate(waiting) if pieces)
+
+
+def _joined(forest: int, pieces: Sequence[Block]) -> pa.RecordBatch:
+    """One stored block, whose codes lie feature by feature."""
+    codes = np.hstack([piece.codes.T for piece in pieces]).tobytes()
+    seeds = np.hstack([piece.seeds for piece in pieces]).tobytes()
+    return pa.record_batch({"forest": np.int32([forest]), "codes": [codes], "seeds": [seeds]})
 
 
 def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
     for codes, seeds in zip(batch["codes"], batch["seeds"]):
-        seeds = np.frombuffer(seeds.as_py(), "<u8")
-        yield Block(np.frombuffer(codes.as_py(), np.uint8).reshape(len(seeds), -1), seeds)
+        seeds = np.frombuffer(seeds.as_buffer(), "<u8")
+        yield Block(np.frombuffer(codes.as_buffer(), np.uint8).reshape(-1, len(seeds)).T, seeds)
 
 
 def poisson_quantiles() -> np.ndarray:
@@ -67,7 +85,9 @@ def poisson_quantiles() -> np.ndarray:
 
 def times_drawn(seeds: np.ndarray, key: np.uint64, quantiles: np.ndarray) -> np.ndarray:
     """How often the tree with this odd ``key`` draws each row, by multiply-shift hashing."""
-    return quantiles.take((seeds * key >> np.uint64(48)).view(np.int64))
+    hashes = seeds * key
+    hashes >>= np.uint64(48)
+    return quantiles.take(hashes.view(np.int64), mode="wrap")
 
 
 def count_draws(
@@ -78,21 +98,48 @@ def count_draws(
     tried: np.ndarray,
 ) -> np.ndarray:
     """The draws by tree, turn, node below ``levels`` and code of the feature ``tried`` there."""
-    counts = np.empty((*tried.shape[:2], tried.shape[2] * N_CODES))
-    for tree, key in enumerate(keys):
-        draws = times_drawn(block.seeds, key, quantiles)
-        drawn = np.flatnonzero(draws > 0)
-        starts, draws = drawn * block.codes.shape[1], draws.take(drawn).astype(float)
-        nodes = _nodes_reached(levels, tree, block.codes, starts)
-        first_cells = nodes * N_CODES
-        for turn, features in enumerate(tried[tree]):
-            cells = features.take(nodes)
-            cells += starts
-            np.add(first_cells, block.codes.take(cells), out=cells)
-            counts[tree, turn] = np.bincount(cells, draws, counts.shape[2])
+    counts = np.empty((*tried.shape, N_CODES))
+    columns = np.ascontiguousarray(block.codes.T)
+    count = _count_in_pairs if tried.shape[2] <= _FEW_NODES else _count_singly
+    for tree, nodes in enumerate(_nodes_reached(levels, len(keys), columns)):
+        draws = times_drawn(block.seeds, keys[tree], quantiles)
+        for turn, histograms in zip(counts[tree], count(columns, nodes, draws, tried[tree])):
+            turn[:] = histograms.reshape(turn.shape)
     return counts.ravel()
 
 
+def _count_singly(
+    columns: np.ndarray, nodes: np.ndarray, draws: np.ndarray, tried: np.ndarray
+) -> Iterator[np.ndarray]:
+    """One tree's histograms turn by turn, from the codes that each drawn row looks up."""
+    drawn = np.flatnonzero(draws > 0)
+    draws, nodes = draws.take(drawn, mode="wrap").astype(float), nodes.take(drawn, mode="wrap")
+    n_cells = tried.shape[1] * N_CODES
+    first_cells, nodes = nodes.astype(np.min_scalar_type(n_cells)) * N_CODES, nodes.astype(np.intp)
+    for starts in tried * columns.shape[1]:
+        cells = starts.take(nodes, mode="wrap")
+        cells += drawn
+        cells[:] = first_cells + columns.take(cells, mode="wrap")
+        yield np.bincount(cells, draws, n_cells)
+
+
+def _count_in_pairs(
+    columns: np.ndarray, nodes: np.ndarray, draws: np.ndarray, tried: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The same for few nodes, as the margins of joint histograms of two turns at a time."""
+    n_nodes, draws = tried.shape[1], draws.astype(float)
+    codes = np.zeros((len(tried) + len(tried) % 2, len(nodes)), np.uint8)
+    for node, features in enumerate(tried.T):
+        is_here = (nodes == node).view(np.uint8)
+        for own, feature in zip(codes, features):
+            own |= columns[feature] * is_here
+    for first, second in zip(codes[::2], codes[1::2]):
+        cells = (nodes * N_BINS + second // 2).astype(np.uint16) * N_CODES + first
+        joint = np.bincount(cells, draws, n_nodes * N_BINS * N_CODES)
+        yield joint.reshape(n_nodes, N_BINS, N_CODES).sum(axis=1)
+        yield np.stack([joint[y::2].reshape(-1, N_BINS).sum(axis=1) for y in (0, 1)], axis=1)
+
+
 def mean_votes(
     features: Sequence[pa.Array],
     edges: Sequence[np.ndarray],
@@ -100,29 +147,45 @@ def mean_votes(
     votes: np.ndarray,
 ) -> pa.Array:
     """Each row's mean over the trees of the ``votes`` at the nodes below ``levels``."""
-    codes = _codes(features, edges)
-    starts, total = np.arange(len(codes)) * len(edges), np.zeros(len(codes))
-    for tree, own in enumerate(votes):
-        total += own.take(_nodes_reached(levels, tree, codes, starts))
+    columns, total = _codes(features, edges), np.zeros(len(features[0]))
+    for own, nodes in zip(votes, _nodes_reached(levels, len(votes), columns)):
+        total += own.take(nodes)
     return pa.array(total / len(votes))
 
 
 def _codes(features: Sequence[pa.Array], edges: Sequence[np.ndarray]) -> np.ndarray:
-    bins = np.empty((len(features[0]), len(edges)), np.uint8)
+    """Twice the bin, by feature and row."""
+    bins = np.empty((len(edges), len(features[0])), np.uint8)
     for place, (column, own) in enumerate(zip(features, edges)):
         at_or_below = column.to_numpy(zero_copy_only=False) <= own[:, None]
-        bins[:, place] = len(own) - at_or_below.sum(axis=0, dtype=np.uint8)
+        bins[place] = len(own) - at_or_below.view(np.uint8).sum(axis=0, dtype=np.uint8)
     return 2 * bins
 
 
 def _nodes_reached(
-    levels: Sequence[Level], tree: int, codes: np.ndarray, starts: np.ndarray
-) -> np.ndarray:
-    nodes = np.zeros(len(starts), np.intp)
+    levels: Sequence[Level], n_trees: int, columns: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Tree by tree, each row's node below ``levels``.
+
+    Trees share most of their cuts, so each cut is tested once. The rows that it sends right, and
+    the rows in a node, are sets with a bit per row.
+    """
+    n_rows = columns.shape[1]
+    above = np.empty((len(columns), N_BINS + 1, math.ceil(n_rows / 8)), np.uint8)
+    is_used = np.zeros(above.shape[:2], bool)
     for feature, highest in levels:
-        places = feature[tree].take(nodes)
-        places += starts
-        goes_right = codes.take(places) > highest[tree].take(nodes)
-        nodes += nodes
-        nodes += goes_right
-    return nodes
+        is_used[feature, highest // 2] = True
+    for feature, last_bin in np.argwhere(is_used).tolist():
+        above[feature, last_bin] = np.packbits(columns[feature] > 2 * last_bin + 1)
+    for tree in range(n_trees):
+        nodes = np.zeros(n_rows, np.min_scalar_type(2 ** len(levels) - 1))
+        members = np.full((1, above.shape[2]), 0xFF, np.uint8)
+        for depth, (feature, highest) in enumerate(levels, 1):
+            right = above[feature[tree], highest[tree] // 2]
+            right &= members
+            nodes += nodes
+            nodes += np.unpackbits(np.bitwise_or.reduce(right), count=n_rows)
+            if depth < len(levels):
+                members ^= right
+                members = np.concatenate([members, right], axis=1).reshape(2**depth, -1)
+        yield nodes

@@ -2,7 +2,8 @@
 
 MLlib needs its rows shuffled and stored as vectors, and then caches several objects for each. Here
 a row is a byte per feature and a seed, packed where it is read. One pass over all rows sums the
-histograms of a level of all trees, and only those sums are collected.
+histograms of a level of all trees, and only those sums are collected. Forests that learn from
+overlapping rows, as those of expanding folds do, have them read and packed together.
 
 The method is MLlib's: Poisson samples, 32 bins, the root of the number of features at each node,
 weighted Gini impurity, and leaves of one class merged. The random draws are not. They follow from
@@ -11,14 +12,17 @@ the seed and a row's key, so the forest does not depend on the layout of the row
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions import shallow_trees as tasks
@@ -29,7 +33,7 @@ from tickerloom.operators import bootstrap
 from tickerloom.schemas import BAR_KEY, require_columns
 from tickerloom.settings import ModelSettings
 from tickerloom.storage import Location
-from tickerloom.workspace import materialized_for_now
+from tickerloom.workspace import materialized_for_now, partitioned_for_now
 
 # A level with more histogram cells than this is counted in several passes, some trees in each.
 MOST_CELLS = 6 << 20
@@ -37,6 +41,8 @@ MOST_CELLS = 6 << 20
 _ROWS_FOR_EDGES = 20_000
 # Every task delivers whole histograms, so it should count many rows into them.
 _ROWS_PER_TASK = 1_000_000
+# A task holds the blocks of one file at a time.
+_BLOCKS_PER_FILE = 4
 # A smaller decrease in impurity than this share of a node's weight is rounding.
 _LEAST_DECREASE = 1e-14
 
@@ -89,32 +95,87 @@ class _Splits(NamedTuple):
     children: np.ndarray
 
 
+class Subset(NamedTuple):
+    """The rows that one forest learns from: those that meet ``condition``."""
+
+    condition: Column
+    profile: Profile
+    fold: int
+
+    @property
+    def class_weights(self) -> np.ndarray:
+        sizes = [self.profile.n_others, self.profile.n_gains]
+        return self.profile.n_rows / (2 * np.maximum(sizes, 1))
+
+
 def fit(training: Training, settings: ModelSettings) -> PackedForest:
-    profile, rows = training.profile, training.rows
-    weights = profile.n_rows / (2 * np.maximum([profile.n_others, profile.n_gains], 1))
-    edges = _bin_edges(training, settings, weights)
+    whole = Subset(F.lit(True), training.profile, training.fold)
+    return fit_together(training.rows, [whole], settings)[0]
+
+
+def fit_together(
+    rows: DataFrame, subsets: Sequence[Subset], settings: ModelSettings
+) -> list[PackedForest]:
+    """The forest that ``fit`` would give for each subset, from two readings of ``rows`` in all."""
+    edges = [
+        _bin_edges(sample, subset.class_weights)
+        for sample, subset in zip(_samples(rows, subsets, settings), subsets)
+    ]
+    seeds = [
+        F.when(condition, bootstrap.row_seed(F.lit(fold), settings.seed)).alias(f"seed{n}")
+        for n, (condition, _, fold) in enumerate(subsets)
+    ]
     blocks = rows.select(
         *[F.col(name).cast("double") for name in settings.features],
         F.col("y").cast("tinyint"),
-        bootstrap.row_seed(F.lit(training.fold), settings.seed).alias("seed"),
+        *seeds,
     ).mapInArrow(partial(tasks.pack, edges=edges), tasks.BLOCKS_DDL)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    with _stored_apart(blocks, len(subsets)) as stored, ThreadPoolExecutor(len(subsets)) as pool:
+        pending = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(_grow), *own, settings)
+            for own in zip(stored, subsets, edges)
+        ]
+        return [future.result() for future in pending]
+
+
+@contextmanager
+def _stored_apart(blocks: DataFrame, n_forests: int) -> Iterator[list[DataFrame]]:
+    """Each forest's blocks, stored so that its passes read no others."""
+    if n_forests == 1:
+        with materialized_for_now(blocks.drop("forest")) as stored:
+            yield [stored]
+    else:
+        with partitioned_for_now(blocks, "forest", _BLOCKS_PER_FILE) as stored:
+            yield [stored.where(F.col("forest") == n).drop("forest") for n in range(n_forests)]
+
+
+def _grow(
+    blocks: DataFrame, subset: Subset, edges: Sequence[np.ndarray], settings: ModelSettings
+) -> PackedForest:
+    profile, cores = subset.profile, blocks.sparkSession.sparkContext.defaultParallelism
     n_tasks = cores * math.ceil(max(1, profile.n_rows) / (cores * _ROWS_PER_TASK))
-    with materialized_for_now(blocks) as stored:
-        solver = _solver(settings, weights)
-        (grown,) = solve_together(stored.coalesce(n_tasks), [solver], tasks.unpack)
+    solver = _solver(settings, subset.class_weights)
+    (grown,) = solve_together(blocks.coalesce(n_tasks), [solver], tasks.unpack)
     votes, shares = _pruned(grown, len(edges))
     levels = [splits.level for splits in grown]
     return PackedForest(profile, settings.features, edges, levels, votes, shares.tolist())
 
 
-def _bin_edges(
-    training: Training, settings: ModelSettings, weights: np.ndarray
-) -> list[np.ndarray]:
-    """Per feature, the midpoints between values that come closest to bins of equal weight."""
+def _samples(rows: DataFrame, subsets: Sequence[Subset], settings: ModelSettings) -> list[pa.Table]:
+    """The class and the features of about ``_ROWS_FOR_EDGES`` rows of each subset."""
     draw = F.xxhash64(F.lit(f"edges {settings.seed}"), *BAR_KEY)
-    is_drawn = F.pmod(draw, F.lit(max(1, training.profile.n_rows))) < _ROWS_FOR_EDGES
-    y, *columns = training.rows.where(is_drawn).select("y", *settings.features).toArrow().columns
+    is_drawn = {
+        f"_drawn{n}": condition & (F.pmod(draw, F.lit(max(1, profile.n_rows))) < _ROWS_FOR_EDGES)
+        for n, (condition, profile, _) in enumerate(subsets)
+    }
+    marked = rows.withColumns(is_drawn).where(F.array_contains(F.array(*is_drawn), True))
+    drawn = marked.select("y", *settings.features, *is_drawn).toArrow()
+    return [drawn.filter(drawn[name]).drop_columns(list(is_drawn)) for name in is_drawn]
+
+
+def _bin_edges(sample: pa.Table, weights: np.ndarray) -> list[np.ndarray]:
+    """Per feature, the midpoints between values that come closest to bins of equal weight."""
+    y, *columns = sample.columns
     masses, edges = weights[y.to_numpy().astype(int)], []
     for column in columns:
         values, places = np.unique(column.to_numpy().astype(float), return_inverse=True)

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import or_
 from typing import NamedTuple, Protocol
 
 from pyspark import inheritable_thread_target
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.errors import ShortHistoryError
-from tickerloom.models import forest, logit, svm
+from tickerloom.models import forest, logit, packed_forest, svm
 from tickerloom.models.inputs import Profile, Training
 from tickerloom.operators import folds, metrics
 from tickerloom.operators.folds import Fold
@@ -130,11 +132,24 @@ class WalkForward(ExitStack):
 
     def fit_each(self, work: Sequence[tuple[ModelSettings, Fold]]) -> Iterator[FoldResult]:
         """Fit several models at a time, each on the whole cluster, and yield them in order."""
-        fits_left = Counter(fold for _, fold in work)
-        if not fits_left:
+        places = {fold: n for n, fold in enumerate(dict.fromkeys(fold for _, fold in work))}
+        if not places:
             return
-        profiles = Profile.per_fold(self.rows, list(fits_left), _scaled(one for one, _ in work))
+        profiles = Profile.per_fold(self.rows, list(places), _scaled(one for one, _ in work))
         logits = self._fit_logits(work, profiles)
+        # However long the history, only this many folds have their packed rows stored at a time.
+        for _, group in groupby(work, lambda fit: places[fit[1]] // self._concurrent_fits):
+            some = list(group)
+            yield from self._fit_rest(some, profiles, logits | self._fit_packed(some, profiles))
+
+    def _fit_rest(
+        self,
+        work: Sequence[tuple[ModelSettings, Fold]],
+        profiles: Mapping[int, Profile],
+        fitted: Mapping[tuple[ModelSettings, Fold], Model],
+    ) -> Iterator[FoldResult]:
+        """Fit the models that are not yet ``fitted``, and score with all of them."""
+        fits_left = Counter(fold for _, fold in work)
         with ExitStack() as cleanup:
             training = {
                 fold: cleanup.push(
@@ -148,7 +163,7 @@ class WalkForward(ExitStack):
             for settings, fold in work:
                 # Each fit gets its own copy of the caller's job group and other local properties.
                 fit = inheritable_thread_target(self.rows.sparkSession)(self._fit)
-                ready = logits.get((settings, fold))
+                ready = fitted.get((settings, fold))
                 pending.append((fold, pool.submit(fit, settings, fold, training[fold], ready)))
             for fold, future in pending:
                 yield future.result()
@@ -182,6 +197,21 @@ class WalkForward(ExitStack):
         rows = self.rows.where(max(fold for _, fold in own).trains_on())
         return dict(zip(own, logit.fit_together(rows, problems)))
 
+    def _fit_packed(
+        self, work: Sequence[tuple[ModelSettings, Fold]], profiles: Mapping[int, Profile]
+    ) -> dict[tuple[ModelSettings, Fold], Model]:
+        """The packed forests; those with equal settings share their reading of the rows."""
+        subsets, fitted = {}, {}
+        for settings, fold in work:
+            if settings.algorithm == "rf" and forest.is_packed(profiles[fold.fold], settings):
+                subset = packed_forest.Subset(fold.trains_on(), profiles[fold.fold], fold.fold)
+                subsets.setdefault(settings, {})[fold] = subset
+        for settings, own in subsets.items():
+            rows = self.rows.where(reduce(or_, (subset.condition for subset in own.values())))
+            forests = packed_forest.fit_together(rows, list(own.values()), settings)
+            fitted |= {(settings, fold): model for fold, model in zip(own, forests)}
+        return fitted
+
     def _fit(
         self, settings: ModelSettings, fold: Fold, training: Training, ready: Model | None
     ) -> FoldResult:

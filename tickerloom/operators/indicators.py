@@ -4,14 +4,16 @@ Lookbacks count a ticker's rows, not calendar days, and never look ahead. The ``
 functions keep the columns that they are given.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickerloom.functions.moving import MOVING, with_moving_figures
 from tickerloom.functions.numbers import floor_at_zero, relative_change, snap_to_zero
 from tickerloom.functions.smoothing import AVERAGES, SEEDS, smooth_partition
 from tickerloom.operators.bars import history, restrict
@@ -61,16 +63,19 @@ def smoothing_masses(periods: Periods) -> dict[str, float]:
     }
 
 
+def _previous_values() -> dict[str, Column]:
+    earlier = history().rowsBetween(Window.unboundedPreceding, -1)
+    return {f"previous_{n}": F.last(n, ignorenulls=True).over(earlier) for n in ("close", "volume")}
+
+
 def with_lookbacks(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
     """Add ``LOOKBACKS``. The previous close and volume are the last ones that were not null."""
-    earlier = history().rowsBetween(Window.unboundedPreceding, -1)
     return bars.withColumns(
         {
             "ma20": _over_full_window(F.avg, F.col("close"), periods.band),
             "std20": _over_full_window(F.stddev_samp, F.col("close"), periods.band),
             "atr14": average_range(periods),
-            "previous_close": F.last("close", ignorenulls=True).over(earlier),
-            "previous_volume": F.last("volume", ignorenulls=True).over(earlier),
+            **_previous_values(),
         }
     )
 
@@ -93,10 +98,14 @@ def with_recursive_averages(bars: DataFrame, periods: Periods = Periods()) -> Da
 
 
 def _smoothed(by_ticker: DataFrame, periods: Periods) -> DataFrame:
-    added = [StructField(name, DoubleType()) for name in AVERAGES]
+    smooth = partial(smooth_partition, masses=smoothing_masses(periods))
+    return _appended(by_ticker, smooth, AVERAGES)
+
+
+def _appended(by_ticker: DataFrame, append: Callable, names: tuple[str, ...]) -> DataFrame:
+    added = [StructField(name, DoubleType()) for name in names]
     return by_ticker.sortWithinPartitions("ticker", "date").mapInArrow(
-        partial(smooth_partition, masses=smoothing_masses(periods)),
-        StructType([*by_ticker.schema.fields, *added]),
+        append, StructType([*by_ticker.schema.fields, *added])
     )
 
 
@@ -136,10 +145,17 @@ def with_price_features(
     """Add band position, MACD with signal and histogram, RSI, return, range and volume change.
 
     The windows and the smoothing share one shuffle and one sort, as do any further columns
-    ``over_history``.
+    ``over_history``. The sliding windows are taken in the smoothing's pass, a batch at a time.
     """
-    by_ticker = bars.repartition("ticker").withColumns(over_history)
-    return to_price_features(_smoothed(with_lookbacks(by_ticker, periods), periods), periods)
+    slide = partial(with_moving_figures, band=periods.band, average_range=periods.average_range)
+    masses = smoothing_masses(periods)
+
+    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return smooth_partition(slide(batches), masses)
+
+    by_ticker = bars.repartition("ticker").withColumns({**over_history, **_previous_values()})
+    averaged = _appended(by_ticker.drop(*MOVING), append, (*MOVING, *AVERAGES))
+    return to_price_features(averaged, periods)
 
 
 def price_features(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:

@@ -4,19 +4,25 @@ import json
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import clamp, snap_to_zero
+from tickerloom.functions.term_tallies import sums_over_hits
 from tickerloom.functions.text import TOKEN, tokens, tokens_sql
 from tickerloom.operators.partitioning import computed_once, lookup_join
-from tickerloom.workspace import materialize
+from tickerloom.workspace import estimated_bytes, materialize
 
 POLARITIES = ("positive", "negative")
 TEXT_COLUMNS = ("title", "body")
 # A lexicon of up to this many terms travels inside the plan; a larger one is joined.
 INLINE_TERMS = 20_000
+# From this size on, articles are worth starting Python workers for, which match them in batches.
+BATCHED_FROM_BYTES = 32 << 20
 _HIT = "struct<term: string, positive: double, negative: double>"
+_TALLY = "struct<pos_hits: bigint, neg_hits: bigint, _sum: double>"
 
 
 def entries_in_force(lexicon: DataFrame) -> DataFrame:
@@ -37,7 +43,8 @@ class Lexicon:
     """A lexicon table, prepared once for matching any number of article tables.
 
     A small lexicon becomes a hash set inside the plan, so articles are scored where they are read
-    and no text is shuffled. Beyond ``inline_terms`` the tokens are joined to it instead.
+    and no text is shuffled. Beyond ``inline_terms`` the tokens are joined to it instead. Large
+    tables are scored against a small lexicon a batch at a time, with the same result.
     """
 
     def __init__(self, table: DataFrame, inline_terms: int = INLINE_TERMS):
@@ -63,6 +70,31 @@ class Lexicon:
             return computed_once(articles, hits=self._inline_hits()).drop(*TEXT_COLUMNS)
         return self._joined_hits(articles)
 
+    def tally_hits(self, articles: DataFrame) -> DataFrame:
+        """Replace the text by ``pos_hits``, ``neg_hits`` and the ``_sum`` of their weights."""
+        can_batch = self.is_inline and not articles.isStreaming
+        if can_batch and estimated_bytes(articles) >= BATCHED_FROM_BYTES:
+            rows, tally, spent = articles, self._batched_tally(), TEXT_COLUMNS
+        else:
+            nothing = F.expr("struct(0L AS pos_hits, 0L AS neg_hits, 0D AS _sum)")
+            rows, spent = self.find_hits(articles), ["hits"]
+            tally = F.aggregate("hits", nothing, _with_hit)
+        return rows.select("*", F.inline(F.array(tally))).drop(*spent)
+
+    def _batched_tally(self) -> Column:
+        terms = pa.array([term.encode() for term in self._weights], pa.binary())
+        listed = [[name in own for own in self._weights.values()] for name in POLARITIES]
+        amounts = np.array([*listed, [sum(own.values()) for own in self._weights.values()]], float)
+
+        def tally(texts: pa.Array) -> pa.Array:
+            *counts, total = sums_over_hits(texts, terms, amounts)
+            columns = [*(count.astype(np.int64) for count in counts), total.astype(float)]
+            return pa.StructArray.from_arrays(columns, ["pos_hits", "neg_hits", "_sum"])
+
+        # The closing space keeps an article's last token apart from the next one's first.
+        text = F.concat_ws(" ", *TEXT_COLUMNS, F.lit(""))
+        return F.arrow_udf(tally, _TALLY)(text.cast("binary"))
+
     def _inline_hits(self) -> Column:
         # The terms are tokens, so they hold no quote, and no token is empty.
         terms = "', '".join(self._weights)
@@ -96,6 +128,15 @@ class Lexicon:
         )
 
 
+def _with_hit(so_far: Column, hit: Column) -> Column:
+    positive, negative = hit["positive"], hit["negative"]
+    return F.struct(
+        (so_far["pos_hits"] + positive.isNotNull().cast("bigint")).alias("pos_hits"),
+        (so_far["neg_hits"] + negative.isNotNull().cast("bigint")).alias("neg_hits"),
+        (so_far["_sum"] + F.coalesce(positive + negative, positive, negative)).alias("_sum"),
+    )
+
+
 def tokenize(articles: DataFrame) -> DataFrame:
     """Replace title and body by ``tokens`` and ``n_tokens``."""
     return (
@@ -135,22 +176,11 @@ def score(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     The score is half the mean weight of the hits, limited to [-1, 1], and 0 without hits. An
     article has a signal as soon as it has a hit, even if the weights cancel.
     """
-
-    def tally(so_far: Column, hit: Column) -> Column:
-        positive, negative = hit["positive"], hit["negative"]
-        return F.struct(
-            (so_far["pos_hits"] + positive.isNotNull().cast("bigint")).alias("pos_hits"),
-            (so_far["neg_hits"] + negative.isNotNull().cast("bigint")).alias("neg_hits"),
-            (so_far["_sum"] + F.coalesce(positive + negative, positive, negative)).alias("_sum"),
-        )
-
-    nothing = F.expr("struct(0L AS pos_hits, 0L AS neg_hits, 0D AS _sum)")
     n_hits = F.col("pos_hits") + F.col("neg_hits")
     half_mean = F.col("_sum") / F.greatest(n_hits, F.lit(1)) / 2
     return (
-        lexicon.find_hits(articles.withColumn("has_title", F.col("title").isNotNull()))
-        .select("*", F.inline(F.array(F.aggregate("hits", nothing, tally))))
+        lexicon.tally_hits(articles.withColumn("has_title", F.col("title").isNotNull()))
         .withColumn("sent_score", clamp(half_mean, -1.0, 1.0))
         .withColumns({"sent_score": snap_to_zero(F.col("sent_score")), "has_signal": n_hits > 0})
-        .drop("hits", "_sum")
+        .drop("_sum")
     )

@@ -134,7 +134,8 @@ def run_strategy(
     """The fold metrics of one run, whose predictions and latest buy list go under ``output``."""
     outcome = Strategy(settings, rules).run(Tables(spark, data_dir).panel())
     output = output or new_folder(spark, "strategy")
-    outcome.predictions.hint("rebalance").write.parquet(f"{output}/predictions")
+    cores = spark.sparkContext.defaultParallelism
+    outcome.predictions.coalesce(cores).write.parquet(f"{output}/predictions")
     buy_list_file.write(outcome.buy_list, f"{output}/buy_list.csv")
     return outcome.metrics
 

@@ -116,6 +116,19 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         folder.discard()
 
 
+@contextmanager
+def partitioned_for_now(frame: DataFrame, by: str, rows_per_file: int) -> Iterator[DataFrame]:
+    """Large binary rows as a table for one ``with`` block, with a folder per value of ``by``."""
+    spark = frame.sparkSession
+    folder = (Location(spark, shared_folder(spark)) / "tables").scratch_sibling()
+    try:
+        writer = frame.write.option("parquet.enable.dictionary", False)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/rows", partitionBy=by)
+        yield spark.read.schema(frame.schema).parquet((folder / "rows").pattern)
+    finally:
+        folder.discard()
+
+
 def materialize_measured(frame: DataFrame) -> DataFrame:
     """``materialize`` for what one turn of a loop hands to the next. The layout is not kept.
 
