@@ -9,11 +9,13 @@ All indices are in range; ``take`` is told to wrap them only because that is its
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from tickerloom.functions.read_ahead import kept_flowing
 from tickerloom.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -25,6 +27,8 @@ BLOCKS_DDL = "forest int, codes binary, seeds binary"
 _BLOCK_ROWS = 120_000
 # Up to this many nodes, the joint histograms of two features are small next to a block.
 _FEW_NODES = 8
+# The look-ups of this many rows fit into a core's own cache.
+_STRETCH_ROWS = 20_000
 
 
 class Level(NamedTuple):
@@ -44,20 +48,21 @@ class Block(NamedTuple):
 def pack(
     batches: Iterator[pa.RecordBatch], edges: Sequence[Sequence[np.ndarray]]
 ) -> Iterator[pa.RecordBatch]:
-    """From rows of the features, then a 0/1 class and then a seed per forest, to blocks.
+    """From rows of ``features``, a 0/1 class ``y`` and ``seeds``, one per forest, to blocks.
 
     Every forest has its own ``edges``, and takes the rows that have a seed for it.
     """
-    n_features, waiting = len(edges[0]), [[] for _ in edges]
-    for batch in filter(len, batches):
-        for forest, (own, pieces) in enumerate(zip(edges, waiting)):
-            rows = batch.select([*range(n_features + 1), n_features + 1 + forest])
-            if (seed := rows.columns[-1]).null_count:
-                rows = rows.filter(seed.is_valid())
-            if len(rows):
-                *features, y, seed = rows.columns
-                codes = _codes(features, own) | y.to_numpy().astype(np.uint8)
-                pieces.append(Block(codes.T, seed.to_numpy().astype("<i8")))
+    waiting = [[] for _ in edges]
+    for batch in filter(len, kept_flowing(batches)):
+        seeds, y = batch["seeds"].flatten(), batch["y"].to_numpy().astype(np.uint8)
+        features, has_seed, seeds = (
+            _by_place(values, len(batch))
+            for values in (batch["features"].flatten(), seeds.is_valid(), seeds.fill_null(0))
+        )
+        for forest, (own, pieces, taken) in enumerate(zip(edges, waiting, has_seed)):
+            if taken.any():
+                codes = _codes(features if taken.all() else features.compress(taken, axis=1), own)
+                pieces.append(Block((codes | y[taken]).T, seeds[forest][taken].astype("<i8")))
             if sum(len(piece.seeds) for piece in pieces) >= _BLOCK_ROWS:
                 yield _joined(forest, pieces)
                 pieces.clear()
@@ -100,27 +105,41 @@ def count_draws(
     """The draws by tree, turn, node below ``levels`` and code of the feature ``tried`` there."""
     counts = np.empty((*tried.shape, N_CODES))
     columns = np.ascontiguousarray(block.codes.T)
-    count = _count_in_pairs if tried.shape[2] <= _FEW_NODES else _count_singly
+    if tried.shape[2] <= _FEW_NODES:
+        count = partial(_count_in_pairs, columns)
+    else:
+        count = partial(_count_singly, np.ascontiguousarray(block.codes))
     for tree, nodes in enumerate(_nodes_reached(levels, len(keys), columns)):
         draws = times_drawn(block.seeds, keys[tree], quantiles)
-        for turn, histograms in zip(counts[tree], count(columns, nodes, draws, tried[tree])):
+        for turn, histograms in zip(counts[tree], count(nodes, draws, tried[tree])):
             turn[:] = histograms.reshape(turn.shape)
     return counts.ravel()
 
 
 def _count_singly(
-    columns: np.ndarray, nodes: np.ndarray, draws: np.ndarray, tried: np.ndarray
-) -> Iterator[np.ndarray]:
-    """One tree's histograms turn by turn, from the codes that each drawn row looks up."""
-    drawn = np.flatnonzero(draws > 0)
-    draws, nodes = draws.take(drawn, mode="wrap").astype(float), nodes.take(drawn, mode="wrap")
-    n_cells = tried.shape[1] * N_CODES
-    first_cells, nodes = nodes.astype(np.min_scalar_type(n_cells)) * N_CODES, nodes.astype(np.intp)
-    for starts in tried * columns.shape[1]:
-        cells = starts.take(nodes, mode="wrap")
-        cells += drawn
-        cells[:] = first_cells + columns.take(cells, mode="wrap")
-        yield np.bincount(cells, draws, n_cells)
+    rows: np.ndarray, nodes: np.ndarray, draws: np.ndarray, tried: np.ndarray
+) -> np.ndarray:
+    """One tree's histograms turn by turn, from the codes that each drawn row looks up.
+
+    Neighbouring rows ask for different features, so here the codes lie row by row.
+    """
+    n_features, n_cells = rows.shape[1], tried.shape[1] * N_CODES
+    features = np.ascontiguousarray(tried.T, np.min_scalar_type(n_features))
+    histograms = np.zeros((len(tried), n_cells))
+    stretch = max(_STRETCH_ROWS, 4 * n_cells)
+    for first in range(0, len(rows), stretch):
+        some = slice(first, first + stretch)
+        drawn = np.flatnonzero(draws[some] > 0)
+        times = draws[some].take(drawn, mode="wrap").astype(float)
+        reached = nodes[some].take(drawn, mode="wrap")
+        first_cells = reached.astype(np.min_scalar_type(n_cells)) * N_CODES
+        starts, cells = np.multiply(drawn, n_features, out=drawn), np.empty_like(drawn)
+        for total, asked in zip(histograms, features.take(reached, axis=0, mode="wrap").T):
+            cells[:] = asked
+            cells += starts
+            cells[:] = first_cells + rows[some].take(cells, mode="wrap")
+            total += np.bincount(cells, times, n_cells)
+    return histograms
 
 
 def _count_in_pairs(
@@ -141,23 +160,29 @@ def _count_in_pairs(
 
 
 def mean_votes(
-    features: Sequence[pa.Array],
+    features: pa.ListArray,
     edges: Sequence[np.ndarray],
     levels: Sequence[Level],
     votes: np.ndarray,
 ) -> pa.Array:
     """Each row's mean over the trees of the ``votes`` at the nodes below ``levels``."""
-    columns, total = _codes(features, edges), np.zeros(len(features[0]))
+    columns = _codes(_by_place(features.flatten(), len(features)), edges)
+    total = np.zeros(len(features))
     for own, nodes in zip(votes, _nodes_reached(levels, len(votes), columns)):
         total += own.take(nodes)
     return pa.array(total / len(votes))
 
 
-def _codes(features: Sequence[pa.Array], edges: Sequence[np.ndarray]) -> np.ndarray:
+def _by_place(elements: pa.Array, n_rows: int) -> np.ndarray:
+    """The ``elements`` of the rows' equally long arrays, by place and row."""
+    return elements.to_numpy(zero_copy_only=False).reshape(n_rows, -1).T.copy()
+
+
+def _codes(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     """Twice the bin, by feature and row."""
     bins = np.empty((len(edges), len(features[0])), np.uint8)
     for place, (column, own) in enumerate(zip(features, edges)):
-        at_or_below = column.to_numpy(zero_copy_only=False) <= own[:, None]
+        at_or_below = column <= own[:, None]
         bins[place] = len(own) - at_or_below.view(np.uint8).sum(axis=0, dtype=np.uint8)
     return 2 * bins
 

@@ -34,15 +34,19 @@ class Profile:
     @classmethod
     def of(cls, rows: DataFrame, scaled: Sequence[str] = ()) -> "Profile":
         """Measure ``rows`` in one pass, with the statistics of the features to be ``scaled``."""
-        return cls._from(_measured(rows.groupBy(), scaled).first(), scaled)
+        return cls._from(_measured(rows.groupBy(), scaled, F.lit(1)).first(), scaled)
 
     @classmethod
     def per_fold(
         cls, rows: DataFrame, folds: Sequence[Fold], scaled: Sequence[str] = ()
     ) -> dict[int, "Profile"]:
         """The profiles of all folds' training rows, from one pass."""
-        groups = training_rows(assign(rows.where(max(folds).trains_on()), folds)).groupBy("fold")
-        return {row["fold"]: cls._from(row, scaled) for row in _measured(groups, scaled).collect()}
+        rows, copies = rows.where(max(folds).trains_on()), F.lit(1)
+        if not scaled:
+            # Folds are made of whole dates, so only the dates' counts are repeated for each.
+            rows, copies = rows.groupBy("date", "y").count(), F.col("count")
+        measured = _measured(training_rows(assign(rows, folds)).groupBy("fold"), scaled, copies)
+        return {row["fold"]: cls._from(row, scaled) for row in measured.collect()}
 
     @classmethod
     def _from(cls, row: Row, scaled: Sequence[str]) -> "Profile":
@@ -73,11 +77,14 @@ class Profile:
         return [(F.col(n) - self.means[n]) / (self.deviations[n] or 1.0) for n in features]
 
 
-def _measured(groups: GroupedData, scaled: Sequence[str]) -> DataFrame:
-    n_gains = F.count_if(F.col("y") == 1).alias("n_gains")
+def _measured(groups: GroupedData, scaled: Sequence[str], copies: Column) -> DataFrame:
+    def total(counts: Column) -> Column:
+        return F.coalesce(F.sum(counts), F.lit(0))
+
+    n_gains = total(F.when(F.col("y") == 1, copies)).alias("n_gains")
     if scaled:
         return feature_statistics(groups, scaled, n_gains)
-    return groups.agg(F.count("*").alias("n_rows"), n_gains)
+    return groups.agg(total(copies).alias("n_rows"), n_gains)
 
 
 class Training(ExitStack):

@@ -16,7 +16,8 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions import shallow_trees as tasks
+from tickerloom.functions.read_ahead import kept_flowing
 from tickerloom.functions.shallow_trees import N_BINS, N_CODES, Level
 from tickerloom.models.inputs import Profile, Training
 from tickerloom.models.passes import Request, Solver, solve_together
@@ -63,11 +65,10 @@ class PackedForest:
         require_columns(rows, self.features, "rows to score")
         vote = partial(tasks.mean_votes, edges=self.edges, levels=self.levels, votes=self.votes)
 
-        def chance(*features: pa.Array) -> pa.Array:
-            return vote(features)
+        def chances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(vote, filter(len, kept_flowing(batches)))
 
-        values = [F.col(name).cast("double") for name in self.features]
-        return rows.withColumn("pred_prob", F.arrow_udf(chance, "double")(*values))
+        return rows.withColumn("pred_prob", F.arrow_udf(chances, "double")(_values(self.features)))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity."""
@@ -86,6 +87,10 @@ class PackedForest:
         return cls(profile, features, list(map(np.array, edges)), levels, np.array(votes), shares)
 
 
+def _values(features: Sequence[str]) -> Column:
+    return F.array(*[F.col(name).cast("double") for name in features])
+
+
 class _Splits(NamedTuple):
     """Per tree and node of a level: the weight of each class in it and in its two children."""
 
@@ -122,13 +127,13 @@ def fit_together(
         for sample, subset in zip(_samples(rows, subsets, settings), subsets)
     ]
     seeds = [
-        F.when(condition, bootstrap.row_seed(F.lit(fold), settings.seed)).alias(f"seed{n}")
-        for n, (condition, _, fold) in enumerate(subsets)
+        F.when(condition, bootstrap.row_seed(F.lit(fold), settings.seed))
+        for condition, _, fold in subsets
     ]
     blocks = rows.select(
-        *[F.col(name).cast("double") for name in settings.features],
+        _values(settings.features).alias("features"),
         F.col("y").cast("tinyint"),
-        *seeds,
+        F.array(*seeds).alias("seeds"),
     ).mapInArrow(partial(tasks.pack, edges=edges), tasks.BLOCKS_DDL)
     with _stored_apart(blocks, len(subsets)) as stored, ThreadPoolExecutor(len(subsets)) as pool:
         pending = [
@@ -168,7 +173,7 @@ def _samples(rows: DataFrame, subsets: Sequence[Subset], settings: ModelSettings
         f"_drawn{n}": condition & (F.pmod(draw, F.lit(max(1, profile.n_rows))) < _ROWS_FOR_EDGES)
         for n, (condition, profile, _) in enumerate(subsets)
     }
-    marked = rows.withColumns(is_drawn).where(F.array_contains(F.array(*is_drawn), True))
+    marked = rows.withColumns(is_drawn).where(reduce(or_, map(F.col, is_drawn)))
     drawn = marked.select("y", *settings.features, *is_drawn).toArrow()
     return [drawn.filter(drawn[name]).drop_columns(list(is_drawn)) for name in is_drawn]
 

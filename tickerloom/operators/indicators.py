@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickerloom.functions.moving import MOVING, with_moving_figures
 from tickerloom.functions.numbers import floor_at_zero, relative_change, snap_to_zero
+from tickerloom.functions.read_ahead import kept_flowing
 from tickerloom.functions.smoothing import AVERAGES, SEEDS, smooth_partition
 from tickerloom.operators.bars import history, restrict
 from tickerloom.operators.partitioning import lookup_join
@@ -105,7 +106,8 @@ def _smoothed(by_ticker: DataFrame, periods: Periods) -> DataFrame:
 def _appended(by_ticker: DataFrame, append: Callable, names: tuple[str, ...]) -> DataFrame:
     added = [StructField(name, DoubleType()) for name in names]
     return by_ticker.sortWithinPartitions("ticker", "date").mapInArrow(
-        append, StructType([*by_ticker.schema.fields, *added])
+        lambda batches: append(kept_flowing(batches)),
+        StructType([*by_ticker.schema.fields, *added]),
     )
 
 

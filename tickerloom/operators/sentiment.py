@@ -3,6 +3,7 @@
 import json
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import clamp, snap_to_zero
+from tickerloom.functions.read_ahead import kept_flowing
 from tickerloom.functions.term_tallies import sums_over_hits
 from tickerloom.functions.text import TOKEN, tokens, tokens_sql
 from tickerloom.operators.partitioning import computed_once, lookup_join
@@ -91,9 +93,12 @@ class Lexicon:
             columns = [*(count.astype(np.int64) for count in counts), total.astype(float)]
             return pa.StructArray.from_arrays(columns, ["pos_hits", "neg_hits", "_sum"])
 
+        def tallies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(tally, kept_flowing(batches))
+
         # The closing space keeps an article's last token apart from the next one's first.
         text = F.concat_ws(" ", *TEXT_COLUMNS, F.lit(""))
-        return F.arrow_udf(tally, _TALLY)(text.cast("binary"))
+        return F.arrow_udf(tallies, _TALLY)(text.cast("binary"))
 
     def _inline_hits(self) -> Column:
         # The terms are tokens, so they hold no quote, and no token is empty.
